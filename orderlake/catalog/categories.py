@@ -1,0 +1,23 @@
+"""A product's categories as columns. A level is a position in the list, not a depth in the tree."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.lists import length_or_zero
+from orderlake.operators.columns import derive
+from orderlake.sources.entities import CATEGORIES
+from orderlake.sources.responses import follow
+
+CATEGORY_NAMES_ONLY = CATEGORIES.only("category_name")
+LEVELS = 6
+
+
+def level_columns(levels: int = LEVELS) -> dict[str, str]:
+    """``level_1`` and onwards, from a ``supercategories`` column."""
+    return {f"level_{n + 1}": f"get(supercategories, {n}).category_name" for n in range(levels)}
+
+
+def with_category_levels(rows: DataFrame, responses: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """Add the levels and the number of categories to any rows that have a ``product_key``."""
+    categorised = follow(rows, responses, "product_key", CATEGORY_NAMES_ONLY)
+    spread = derive(categorised, **level_columns(levels), category_count=length_or_zero("supercategories"))
+    return spread.drop("supercategories")

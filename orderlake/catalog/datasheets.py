@@ -1,0 +1,36 @@
+"""A product's datasheet, from its features.
+
+A feature's qualifier reads ``<system>/1.0/<class>Classificacao.<attribute>``. The version holds a
+dot, so the attribute is the third piece between dots.
+"""
+
+from pyspark.sql import DataFrame
+
+from orderlake.operators.columns import derive
+
+# Each datasheet column, and the attribute that the shop's classification system calls it by.
+ATTRIBUTES = {"brand": "marca", "model": "modelo", "manufacturer_code": "codigofabricante", "ean": "ean"}
+CLASS_SUFFIX = "Classificacao"
+
+
+def read_datasheet(products: DataFrame) -> DataFrame:
+    """Replace a ``features`` column by the datasheet's columns and ``product_class``.
+
+    Malformed qualifiers are ignored. A repeated qualifier keeps its first value, but of different
+    qualifiers for one attribute the last wins, and the last of all names the class.
+    """
+    well_formed = "size(split(name, '/')) >= 3 and size(split(name, '[.]')) >= 3"
+    qualifiers = f"filter(array_distinct(features.qualifier), name -> {well_formed})"
+    last_class = f"substring_index(split_part(try_element_at(qualifiers, -1), '/', 3), '{CLASS_SUFFIX}', 1)"
+    datasheet = derive(
+        derive(products, qualifiers=qualifiers),
+        **{column: _value_of(attribute) for column, attribute in ATTRIBUTES.items()},
+        product_class=f"coalesce({last_class}, 'NA')",
+    )
+    return datasheet.drop("features", "qualifiers")
+
+
+def _value_of(attribute: str) -> str:
+    qualifier = f"try_element_at(filter(qualifiers, name -> split_part(name, '.', 3) = '{attribute}'), -1)"
+    feature = f"get(features, cast(array_position(features.qualifier, {qualifier}) as int) - 1)"
+    return f"if({qualifier} is null, '', {feature}.value)"

@@ -1,0 +1,53 @@
+"""The product table: everything known about each online product, in one row."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.catalog.categories import CATEGORY_NAMES_ONLY, level_columns
+from orderlake.catalog.datasheets import read_datasheet
+from orderlake.catalog.prices import winning_price
+from orderlake.catalog.products import online_products, resolve_catalog, with_records
+from orderlake.catalog.stock import sellable_by_sku
+from orderlake.functions.lists import length_or_zero
+from orderlake.functions.values import MONEY
+from orderlake.operators.columns import conform, derive
+from orderlake.operators.joins import lookup
+from orderlake.sources import entities
+
+PRODUCT_SCHEMA = {
+    "product_key": "string",
+    "sku": "string",
+    "product_name": "string",
+    "approval_status": "string",
+    "catalog_id": "string",
+    "level_1": "string",
+    "level_2": "string",
+    "brand": "string",
+    "model": "string",
+    "product_class": "string",
+    "price": MONEY,
+    "barcodes": "bigint",
+    "sellable": "bigint",
+}
+
+
+def product_master(records: DataFrame, responses: DataFrame, lookups: DataFrame, stock: DataFrame) -> DataFrame:
+    """One row per online product. Its six entities are gathered in a single pass over the responses."""
+    products = with_records(
+        online_products(records),
+        responses,
+        entities.APPROVAL_STATUS,
+        entities.CATALOG_VERSION,
+        CATEGORY_NAMES_ONLY,
+        entities.FEATURES,
+        entities.PRICES.only("priority", "price"),
+        entities.BARCODES,
+    )
+    described = derive(
+        read_datasheet(products),
+        **level_columns(2),
+        approval_status="approvalStatus.approval_status",
+        price=winning_price("prices"),
+        barcodes=length_or_zero("array_distinct(array_compact(barcodes.barcode))"),
+    )
+    stocked = lookup(resolve_catalog(described, lookups), sellable_by_sku(stock), "sku")
+    return conform(derive(stocked, sellable="coalesce(sellable, 0)"), PRODUCT_SCHEMA)

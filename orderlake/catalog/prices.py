@@ -1,0 +1,40 @@
+"""Price rows. A product has several, which compete by priority and may overlap in time."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.catalog.products import SKU_OF_PRODUCT_KEY
+from orderlake.functions.keys import online_product_key
+from orderlake.functions.lists import at_greatest
+from orderlake.functions.values import MONEY
+from orderlake.operators.columns import derive
+from orderlake.sources.entities import PRICES
+from orderlake.sources.responses import current_records, follow
+
+
+def winning_price(prices: str) -> str:
+    """The price of the first row with the greatest priority."""
+    return f"get({at_greatest(prices, 'priority')}, 0).price"
+
+
+def top_priority_prices(responses: DataFrame) -> DataFrame:
+    """Each product's price rows of the greatest priority. Their validity is shown, not checked."""
+    prices = current_records(responses, "product_key", PRICES)
+    top = prices.selectExpr("product_key", f"inline({at_greatest('prices', 'priority')})")
+    return top.selectExpr("product_key", "pos", f"{SKU_OF_PRODUCT_KEY} as sku", *PRICES.fields)
+
+
+def with_list_price(lines: DataFrame, responses: DataFrame, catalog: str) -> DataFrame:
+    """Add the price in force at each line's ``created_at``, and the line's distance from it.
+
+    A product's prices stay one list, so this as-of lookup is an equi-join that multiplies no rows.
+    """
+    keyed = derive(lines, product_key=online_product_key("sku", catalog))
+    priced = follow(keyed, responses, "product_key", PRICES.only("priority", "price", "valid_from", "valid_to"))
+    in_force = """filter(prices, offer -> offer.price is not null and created_at
+                      between coalesce(offer.valid_from, created_at) and coalesce(offer.valid_to, created_at))"""
+    return (
+        priced.transform(derive, prices=in_force)
+        .transform(derive, list_price=winning_price("prices"))
+        .transform(derive, price_gap=f"try_cast(base_price - list_price as {MONEY})")
+        .drop("product_key", "prices")
+    )

@@ -1,0 +1,56 @@
+"""What promotion rules ask for and what they grant.
+
+Conditions and actions are JSON whose layout differs by kind of rule, so they are matched as raw,
+compact text: case and white space matter.
+"""
+
+import re
+
+from pyspark.sql import DataFrame
+
+from orderlake.catalog.products import RECORD_ORDER
+from orderlake.functions.values import literal
+from orderlake.operators.columns import derive
+from orderlake.operators.groups import newest
+
+# A character of a word: any letter or digit, or an underscore.
+_WORD = r"[\p{L}\p{N}_]"
+
+# What introduces a list of values and a single value, and the form of a coupon code: the start of a
+# word up to its last digit, or else a word with an underscore inside.
+_FIRST_OF_LIST = rf'"value":\["({_WORD}+)'
+_VALUE = '"value":'
+_COUPON_CODE = rf"(?<!{_WORD})(?:{_WORD}+\p{{Nd}}|{_WORD}+_{_WORD}+)"
+
+
+def current_rules(records: DataFrame) -> DataFrame:
+    return newest(records, ["rule_code"], RECORD_ORDER, ["conditions", "actions"])
+
+
+def read_conditions(rules: DataFrame, catalog: str) -> DataFrame:
+    """Replace ``conditions`` by the coupon and the first product of ``catalog`` that they name."""
+    list_heads = f"array_join(regexp_extract_all(conditions, {literal(_FIRST_OF_LIST)}, 1), ' ')"
+    product = f"regexp_substr(conditions, {literal(f'(?<!{_WORD}){_WORD}++::{re.escape(catalog)}')})"
+    return derive(
+        rules,
+        coupon_flag="if(contains(conditions, 'coupons'), 'S', 'N')",
+        coupon_code=f"regexp_substr({list_heads}, {literal(_COUPON_CODE)})",
+        product_ref=product,
+        sku=f"substring_index({product}, ':', 1)",
+    ).drop("conditions")
+
+
+def read_actions(rules: DataFrame, currency: str) -> DataFrame:
+    """Replace ``actions`` by the whole part of their first amount, and the kind of discount.
+
+    Any bare number makes it a percentage; otherwise an amount in ``currency`` makes it money off.
+    """
+    in_currency = re.escape(f'{{"{currency}":')
+    amount = literal(f"{_VALUE}(?:{in_currency})?([0-9]+)")
+    return derive(
+        rules,
+        discount_amount=f"try_cast(regexp_extract(actions, {amount}, 1) as bigint)",
+        discount_kind=f"""case when actions rlike {literal(f"{_VALUE}[0-9]")} then 'Percentil'
+                               when actions rlike {literal(f"{_VALUE}{in_currency}[0-9]")} then 'Real'
+                               else 'na' end""",
+    ).drop("actions")

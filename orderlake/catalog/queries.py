@@ -1,0 +1,110 @@
+"""Ready-made queries on the catalog in a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import demo
+from orderlake.catalog import categories, datasheets, master, prices, products, promotions, stock
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import Table
+from orderlake.sources import entities
+from orderlake.sources.responses import scan_children
+from orderlake.sources.tables import (
+    CATALOG_RESPONSES,
+    LOOKUP_RESPONSES,
+    PRODUCT_RECORDS,
+    PROMOTION_RULES,
+    STOCK_LEVELS,
+)
+from orderlake.warehouse.schema import LOADED_LINES
+
+
+def online_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products of the online catalog version, with names and rating."""
+    return products.online_products(PRODUCT_RECORDS.read(spark, folder))
+
+
+def _online_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return online_products(spark, folder).select("product_key", "sku")
+
+
+def capped_scan(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
+    """A preview of the product collection: its first records in source order."""
+    return products.first_records(PRODUCT_RECORDS.read(spark, folder), limit)
+
+
+def lookup_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sold SKU with its online product, flagged where the catalog lacks it."""
+    return products.lookup_products(LOADED_LINES.read(spark, folder), online_products(spark, folder))
+
+
+def product_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every barcode of every product."""
+    return scan_children(CATALOG_RESPONSES.read(spark, folder), "product_key", entities.BARCODES)
+
+
+def product_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Every video of every product."""
+    return products.videos(CATALOG_RESPONSES.read(spark, folder))
+
+
+def product_approval(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's approval status."""
+    return products.approvals(CATALOG_RESPONSES.read(spark, folder))
+
+
+def product_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classification classes of each online product."""
+    return products.classes(_online_skus(spark, folder), CATALOG_RESPONSES.read(spark, folder))
+
+
+def product_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's catalog version and catalog."""
+    tables = (PRODUCT_RECORDS, CATALOG_RESPONSES, LOOKUP_RESPONSES)
+    return products.catalogs(*(table.read(spark, folder) for table in tables))
+
+
+def category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each online product's categories, spread over six level columns."""
+    return categories.with_category_levels(_online_skus(spark, folder), CATALOG_RESPONSES.read(spark, folder))
+
+
+def product_datasheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each online product's brand, model, manufacturer code, EAN and class."""
+    responses = CATALOG_RESPONSES.read(spark, folder)
+    featured = products.with_records(_online_skus(spark, folder), responses, entities.FEATURES)
+    return datasheets.read_datasheet(featured)
+
+
+def top_priority_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's price rows of the greatest priority."""
+    return prices.top_priority_prices(CATALOG_RESPONSES.read(spark, folder))
+
+
+def localized_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The names of regions and categories in each language."""
+    return products.localized_names(LOOKUP_RESPONSES.read(spark, folder))
+
+
+def stock_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """The sellable stock per SKU and warehouse."""
+    return stock.stock_availability(STOCK_LEVELS.read(spark, folder))
+
+
+def promotion_conditions(spark: SparkSession, folder: str, catalog: str = demo.CATALOG) -> DataFrame:
+    """The coupon and the product that each promotion rule asks for."""
+    rules = promotions.current_rules(PROMOTION_RULES.read(spark, folder))
+    return promotions.read_conditions(rules.drop("actions"), catalog)
+
+
+def promotion_discounts(spark: SparkSession, folder: str, currency: str = demo.CURRENCY) -> DataFrame:
+    """The amount and the kind of discount that each promotion rule grants."""
+    rules = promotions.current_rules(PROMOTION_RULES.read(spark, folder))
+    return promotions.read_actions(rules.drop("conditions"), currency)
+
+
+def product_master(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the product table, replacing the previous one, and return it."""
+    sources = (PRODUCT_RECORDS, CATALOG_RESPONSES, LOOKUP_RESPONSES, STOCK_LEVELS)
+    table = Table(spark, target or Scratch(spark).path("products"), master.PRODUCT_SCHEMA)
+    table.overwrite(master.product_master(*(source.read(spark, folder) for source in sources)))
+    return table.read()

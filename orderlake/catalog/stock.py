@@ -1,0 +1,29 @@
+"""Stock per SKU and warehouse."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.catalog.products import RECORD_ORDER
+from orderlake.functions.keys import segment
+from orderlake.functions.values import read_time
+from orderlake.operators.groups import aggregate, newest
+
+_COUNTS = ("available", "over_selling", "reserved")
+
+
+def stock_availability(levels: DataFrame) -> DataFrame:
+    """The current counts of each stock key. ``sellable`` is negative where a SKU is oversold."""
+    columns = ["product_code", *_COUNTS, "creation_time", "delivery_time"]
+    return newest(levels, ["integration_key"], RECORD_ORDER, columns).selectExpr(
+        "integration_key as stock_key",
+        "product_code as sku",
+        f"{segment('integration_key', 1)} as warehouse",
+        *_COUNTS,
+        "over_selling + available - reserved as sellable",
+        f"{read_time('creation_time')} as created_at",
+        "delivery_time",
+    )
+
+
+def sellable_by_sku(levels: DataFrame) -> DataFrame:
+    """Each stocked SKU's sellable units over all warehouses."""
+    return aggregate(stock_availability(levels), ["sku"], sellable="coalesce(sum(sellable), 0)")

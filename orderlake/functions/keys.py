@@ -1,0 +1,25 @@
+"""The shop's composite keys, whose pieces are separated by ``|``."""
+
+from orderlake.functions.values import literal
+
+ONLINE_VERSION = "Online"
+
+
+def shop_or_null(shop: str) -> str:
+    """The shop code, with the text ``None`` that some sources send for "no shop" made null."""
+    return f"nullif({shop}, 'None')"
+
+
+def order_key(number: str = "order_number", shop: str = "shop_code") -> str:
+    """``number|shop``. Order numbers recur across shops, so only the pair names an order."""
+    return f"concat({number}, '|', coalesce({shop_or_null(shop)}, 'null'))"
+
+
+def online_product_key(sku: str, catalog: str) -> str:
+    """The key of a SKU in the online version of the named catalog."""
+    return f"concat({literal(f'{ONLINE_VERSION}|{catalog}|')}, {sku})"
+
+
+def segment(key: str, index: int) -> str:
+    """A key's piece at ``index``, counted from 0; null if the key is shorter."""
+    return f"get(split({key}, '[|]'), {index})"

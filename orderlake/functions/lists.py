@@ -1,0 +1,23 @@
+"""Expressions over the list of records in one response.
+
+A list arrives in a single body, so it can be reduced where it lies, without a window or a shuffle.
+"""
+
+
+def at_greatest(records: str, field: str) -> str:
+    """The records that tie for the greatest ``field``, in list order.
+
+    A null loses to any value; if all are null, all tie.
+    """
+    # The outer transform names the maximum, which is otherwise computed again for every record.
+    greatest = f"array(array_max({records}.{field}))"
+    return f"transform({greatest}, best -> filter({records}, item -> item.{field} <=> best))[0]"
+
+
+def pipe_joined(values: str) -> str:
+    """Values joined with ``|``. Nulls are written ``na`` so that parallel lists stay aligned."""
+    return f"array_join({values}, '|', 'na')"
+
+
+def length_or_zero(records: str) -> str:
+    return f"coalesce(array_size({records}), 0)"

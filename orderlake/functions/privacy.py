@@ -1,0 +1,8 @@
+"""Pseudonyms for personal identifiers."""
+
+from orderlake.functions.values import literal
+
+
+def salted_hash(value: str, salt: str) -> str:
+    """Hex SHA-256 of the value, exactly as sent, followed by the salt. Null stays null."""
+    return f"sha2(concat({value}, {literal(salt)}), 256)"

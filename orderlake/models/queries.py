@@ -1,0 +1,36 @@
+"""Ready-made models on the order-line table in a data folder."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import demo
+from orderlake.models import baskets, predictions
+from orderlake.sinks.scratch import Scratch
+from orderlake.warehouse.schema import LOADED_LINES
+
+
+def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """The sets of SKUs that are often bought together, for bundles and accessory promotions."""
+    return baskets.frequent_sets(LOADED_LINES.read(spark, folder), Scratch(spark))
+
+
+def sku_recommendations(spark: SparkSession, folder: str, cutoff: date = demo.TRAINING_CUTOFF) -> DataFrame:
+    """Five products to suggest alongside each SKU."""
+    return baskets.recommendations(LOADED_LINES.read(spark, folder), cutoff, Scratch(spark))
+
+
+def payment_decline_model(
+    spark: SparkSession, folder: str, cutoff: date = demo.TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """Learn which payments get rejected, and score the orders from ``cutoff`` on."""
+    lines = LOADED_LINES.read(spark, folder)
+    return predictions.payment_declines(lines, cutoff, model_path or Scratch(spark).path("model"))
+
+
+def delivery_days_model(
+    spark: SparkSession, folder: str, cutoff: date = demo.TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """Learn the promised delivery time, to fill it in where the source gave none."""
+    lines = LOADED_LINES.read(spark, folder)
+    return predictions.delivery_days(lines, cutoff, model_path or Scratch(spark).path("model"))

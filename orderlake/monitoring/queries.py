@@ -1,0 +1,73 @@
+"""Ready-made checks on the tables in a data folder."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import demo
+from orderlake.functions.times import DayRange
+from orderlake.monitoring import audits, runs
+from orderlake.orders.headers import order_headers
+from orderlake.orders.lines import order_lines
+from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES, STOCK_LEVELS
+from orderlake.warehouse.schema import LOAD_RUNS, LOADED_LINES
+
+
+def load_freshness(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK) -> DataFrame:
+    """Whether the incremental load is stuck, judged by the age of its newest logged run."""
+    return runs.freshness(LOAD_RUNS.read(spark, folder), clock)
+
+
+def load_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which the incremental load was silent for too long."""
+    return runs.load_gaps(LOAD_RUNS.read(spark, folder))
+
+
+def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, failures, volume and duration per day and job."""
+    return runs.run_health(LOAD_RUNS.read(spark, folder))
+
+
+def source_counts(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK) -> DataFrame:
+    """How many orders the source holds in each load's window, and how many stock keys."""
+    today = clock.date()
+    windows = {
+        "orders_today": DayRange.single(today),
+        "orders_15_days": DayRange.lookback(today, 15),
+        "orders_30_days": DayRange.lookback(today, 30),
+    }
+    headers = order_headers(ORDER_PAGES.read(spark, folder), ["business_date"])
+    return audits.source_counts(headers, STOCK_LEVELS.read(spark, folder), windows)
+
+
+def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the orders at the source against the orders in the warehouse."""
+    headers = order_headers(ORDER_PAGES.read(spark, folder), ["business_date"])
+    return audits.reconcile_counts(headers, LOADED_LINES.read(spark, folder))
+
+
+def lookup_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored order looked up at the source, to validate its id and total."""
+    headers = order_headers(ORDER_PAGES.read(spark, folder), ["order_guid", "order_total", "business_date"])
+    return audits.lookup_orders(headers, LOADED_LINES.read(spark, folder))
+
+
+def order_total_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's total checked against its lines and its discount."""
+    headers = order_headers(ORDER_PAGES.read(spark, folder), ["order_total", "order_discount"])
+    return audits.order_totals(headers, order_lines(ORDER_RESPONSES.read(spark, folder)))
+
+
+def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The creation days and the volume of every load found in the warehouse."""
+    return audits.date_bounds(LOADED_LINES.read(spark, folder))
+
+
+def dedup_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The real lines that the removal of duplicates would merge."""
+    return audits.dedup_loss(LOADED_LINES.read(spark, folder))
+
+
+def fact_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls and placeholder values per day and column."""
+    return audits.quality_profile(LOADED_LINES.read(spark, folder))

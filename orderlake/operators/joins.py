@@ -1,0 +1,22 @@
+"""A join for keys that many rows may share."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, whose key may be very hot, to a ``table`` that has few rows per key.
+
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a
+    shuffle and nothing downstream relies on the join's partitioning. A side that was just grouped
+    by the same key, which is the usual case here, would switch that off without notice. Comparing
+    the keys null-safely gives the join shuffles of its own, so the split is always possible. It
+    also means that a null key matches a null key.
+
+    Nothing is hinted: Spark broadcasts ``table`` only when it finds it small.
+    """
+    aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    same_key = " and ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())

@@ -1,0 +1,112 @@
+"""Order-dependent operators that never put all of a key's rows in one task.
+
+A plain window sorts a whole key in one task. These operators cut the order into buckets, solve each
+bucket by itself, and pass only a row or two per bucket through the step that spans the key.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.times import EPOCH, whole_seconds
+from orderlake.operators.columns import derive
+from orderlake.operators.groups import aggregate
+from orderlake.operators.joins import lookup
+
+
+def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
+    """Each key's runs of one non-null value, in the order of ``time`` and then ``tiebreak``.
+
+    A run has its number ``seq``, ``valid_from``, ``valid_to`` (the next run's start) and ``length``.
+    """
+    days = _runs_within_days(rows, key, time, tiebreak, value)
+    # Only a day's first and last piece can belong to a run that crosses midnight.
+    by_key = f"over (partition by {key} order by day, piece)"
+    edges = days.where("piece = 1 or valid_to is null").selectExpr(
+        key,
+        value,
+        "day",
+        "piece",
+        "length",
+        "valid_from",
+        f"coalesce(valid_to, lead(valid_from) {by_key}) as valid_to",
+        f"if(piece > 1, piece - 1, if({value} = lag({value}) {by_key}, 0, 1)) as runs_begun",
+    )
+    edges = derive(edges, seq=f"cast(sum(runs_begun) {by_key} as int)")
+    stitched = aggregate(
+        edges,
+        [key, "seq", value],
+        valid_from="min(valid_from)",
+        valid_to="max_by(valid_to, day)",
+        length="sum(length)",
+    )
+    first_numbers = edges.where("piece = 1").selectExpr(key, "day", "seq as first_seq")
+    inner = lookup(days.where("piece > 1 and valid_to is not null"), first_numbers, [key, "day"])
+    return stitched.unionByName(derive(inner, seq="first_seq + piece - 1").select(stitched.columns))
+
+
+def _runs_within_days(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
+    by_day = f"partition by {key}, day order by {time}, {tiebreak}"
+    numbered = derive(
+        derive(rows, day=f"cast({time} as date)"),
+        position=f"row_number() over ({by_day})",
+        previous=f"lag({value}) over ({by_day})",
+        day_length=f"count(*) over ({by_day} rows between unbounded preceding and unbounded following)",
+    )
+    return numbered.where(f"not (previous <=> {value})").selectExpr(
+        key,
+        value,
+        "day",
+        f"row_number() over ({by_day}) as piece",
+        f"{time} as valid_from",
+        f"lead({time}) over ({by_day}) as valid_to",
+        f"coalesce(lead(position) over ({by_day}), day_length + 1) - position as length",
+    )
+
+
+def time_gaps(rows: DataFrame, time: str, seconds: int) -> DataFrame:
+    """Neighbouring times more than ``seconds`` apart: ``gap_start``, ``gap_end``, ``gap_seconds``."""
+    # No gap fits inside a slot this short, so a slot's first and last time stand for all of it.
+    slot = f"floor({whole_seconds(EPOCH, time)} / {max(seconds, 1)}) as slot"
+    slots = aggregate(rows, [f"cast({time} as date) as day", slot], opened=f"min({time})", closed=f"max({time})")
+    days = aggregate(rows, [f"cast({time} as date) as day"], opened=f"min({time})", closed=f"max({time})")
+    within_days = slots.selectExpr("lag(closed) over (partition by day order by slot)", "opened")
+    across_days = days.selectExpr("lag(closed) over (order by day)", "opened")
+    pauses = within_days.union(across_days).toDF("gap_start", "gap_end")
+    return derive(pauses, gap_seconds=whole_seconds("gap_start", "gap_end")).where(f"gap_seconds > {seconds}")
+
+
+def trailing_day_totals(rows: DataFrame, key: str, time: str, amounts: Mapping[str, str]) -> DataFrame:
+    """Add to each row the sums of ``amounts`` over its key's rows in ``(time - 24 hours, time]``.
+
+    An amount enters at its own time, is carried over at the next midnight and leaves a day after it
+    entered. A running sum per key and day then gives the totals in linear time, where a sliding
+    frame would add up every window anew.
+    """
+    tomorrow = f"{time} + interval 24 hours"
+    changes = rows.selectExpr(
+        key,
+        *(f"{amount} as {name}" for name, amount in amounts.items()),
+        f"""inline(array(struct({time} as moment, 1 as sign),
+                         struct(cast(cast({tomorrow} as date) as timestamp_ntz) as moment, 1 as sign),
+                         struct({tomorrow} as moment, -1 as sign)))""",
+    )
+    net = aggregate(changes, [key, f"moment as {time}"], **{name: f"sum(if(sign > 0, {name}, -{name}))" for name in amounts})
+    so_far = f"over (partition by {key}, cast({time} as date) order by {time} rows unbounded preceding)"
+    return lookup(rows, derive(net, **{name: f"sum({name}) {so_far}" for name in amounts}), [key, time])
+
+
+def rank_descending(rows: DataFrame, group: str, value: str, into: str = "place") -> DataFrame:
+    """Add 1 plus the number of the group's rows with a greater non-null ``value``.
+
+    Rows are ranked within bands of similar size, and each band is offset by the bands above it.
+    """
+    banded = derive(rows, band=f"cast(signum({value}) * log1p(abs({value})) * 16 as int)")
+    ties = aggregate(banded, [group, "band", value], tied="count(*)")
+    bands = aggregate(banded, [group, "band"], tied="count(*)")
+    in_band = f"sum(tied) over (partition by {group}, band order by {value} desc) - tied as ahead"
+    above_band = f"sum(tied) over (partition by {group} order by band desc) - tied as above"
+    places = lookup(
+        ties.selectExpr(group, "band", value, in_band), bands.selectExpr(group, "band", above_band), [group, "band"]
+    ).selectExpr(group, value, f"cast(above + ahead + 1 as int) as {into}")
+    return lookup(rows, places, [group, value])

@@ -1,0 +1,66 @@
+"""What an order has one of: customer, payment plan, status codes, coupons and delivery region."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.keys import segment
+from orderlake.functions.privacy import salted_hash
+from orderlake.operators.columns import derive
+from orderlake.sources import entities
+from orderlake.sources.entities import Entity
+from orderlake.sources.responses import current_records, follow, scan_entities, unpack
+
+CODE_ENTITIES = (
+    entities.STATUS,
+    entities.SALES_APPLICATION,
+    entities.DELIVERY_STATUS,
+    entities.ORDER_TYPE,
+    entities.VENDOR,
+    entities.DELIVERY_INFO,
+)
+
+
+def with_entities(orders: DataFrame, responses: DataFrame, *wanted: Entity) -> DataFrame:
+    """Add several entities in one join. Single records become columns; lists stay lists."""
+    joined = orders.join(current_records(responses, "order_key", *wanted), "order_key", "left")
+    return unpack(joined, *(entity for entity in wanted if not entity.many))
+
+
+def hash_identifiers(rows: DataFrame, columns: Sequence[str], salt: str) -> DataFrame:
+    """Replace each personal identifier ``x`` by ``x_hash``."""
+    return derive(rows, **{f"{name}_hash": salted_hash(name, salt) for name in columns}).drop(*columns)
+
+
+def split_coupons(orders: DataFrame) -> DataFrame:
+    """Turn the list of applied coupons into two slots: the internal coupon, then the cart's.
+
+    An empty list leaves the first slot blank. A missing list, or one with a null code, gives ``na``.
+    """
+    codes = "appliedCouponCodes.coupon_code"
+    joined = f"if(exists({codes}, code -> code is null), null, array_join({codes}, '|'))"
+    return derive(
+        orders,
+        internal_coupon=f"coalesce({segment(joined, 0)}, 'na')",
+        cart_coupon=f"coalesce({segment(joined, 1)}, 'na')",
+    ).drop("appliedCouponCodes")
+
+
+def with_region(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the address's id and key and its region's short code. The street is never decoded."""
+    address = entities.DELIVERY_ADDRESS.only("address_id", "address_key")
+    region = entities.REGION.only("region_code")
+    addresses = derive(current_records(responses, "order_key", address), link="deliveryAddress.address_id")
+    located = follow(addresses, links, "link", region).drop("link")
+    return unpack(orders.join(located, "order_key", "left"), address, region)
+
+
+def order_countries(responses: DataFrame, links: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each known delivery address in full, with its region and country as far as they resolve."""
+    address = entities.DELIVERY_ADDRESS.only(
+        "address_id", "street", "street_number", "complement", "postal_code", "town"
+    )
+    region = entities.REGION.only("region_key", "region_iso", "region_name")
+    addresses = scan_entities(responses, "order_key", address)
+    located = unpack(follow(addresses, links, "address_id", region), region)
+    return unpack(follow(located, lookups, "region_key", entities.COUNTRY), entities.COUNTRY)

@@ -1,0 +1,160 @@
+"""Which responses an order needs, and whether they landed in a usable state."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.times import DayRange, to_second_text
+from orderlake.functions.values import literal
+from orderlake.operators.columns import derive
+from orderlake.operators.groups import aggregate
+from orderlake.operators.joins import lookup
+from orderlake.orders.attributes import CODE_ENTITIES
+from orderlake.orders.payments import deciding_code
+from orderlake.sinks.scratch import Scratch
+from orderlake.sources import entities
+from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, is_valid, payload
+from orderlake.sources.responses import current_responses, is_about, of_current
+
+REQUIRED_ENTITIES = (
+    *CODE_ENTITIES,
+    entities.USER,
+    entities.PAYMENT_INFO,
+    entities.DELIVERY_ADDRESS,
+    entities.ENTRIES,
+    entities.PAYMENT_TRANSACTIONS,
+    entities.CONSIGNMENTS,
+    entities.COUPON_CODES,
+)
+
+# The fields that hold or select the keys of follow-up requests, over all entities.
+_LINK_SHAPE = (
+    "struct<id: string,"
+    " results: array<struct<integrationKey: string, code: string, VAPaymentTransactionTime: string>>>"
+)
+
+
+def _follow_ups(body: str) -> str:
+    """The entity that a response links to, with the keys to request it for."""
+    entries = entities.ENTRIES.only("entry_key")
+    transactions = entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at")
+    consignments = entities.CONSIGNMENTS.only("consignment_code")
+    address = entities.DELIVERY_ADDRESS.only("address_id")
+    links = [
+        (entries, entities.LINE_PRODUCT, f"{entries.typed(body)}.entry_key"),
+        (transactions, entities.PAYMENT_ENTRIES, f"array({deciding_code(transactions.typed(body))})"),
+        (consignments, entities.CONSIGNMENT_STATUS, f"{consignments.typed(body)}.consignment_code"),
+        (address, entities.REGION, f"array({address.typed(body)}.address_id)"),
+    ]
+    cases = (
+        f"when {is_about(parent)} then struct({literal(child.name)} as entity, array_compact({keys}) as keys)"
+        for parent, child, keys in links
+    )
+    return f"case {' '.join(cases)} end"
+
+
+def mark_corrupt(responses: DataFrame) -> DataFrame:
+    """Replace each body by the flag ``corrupt``."""
+    return decode_bodies(responses, {"body": ANY_PAYLOAD}, corrupt=f"not {is_valid()}")
+
+
+def inspect_responses(responses: DataFrame) -> DataFrame:
+    """The current response for each required entity, with ``corrupt`` and its ``follow_ups``."""
+    current = current_responses(responses.where(is_about(*REQUIRED_ENTITIES)))
+    return decode_bodies(
+        derive(current, json="body"),
+        {"json": _LINK_SHAPE},
+        corrupt=f"not {is_valid('json')}",
+        follow_ups=_follow_ups(payload("json")),
+    )
+
+
+def link_requests(inspected: DataFrame) -> DataFrame:
+    """The distinct follow-up requests, as ``entity`` and ``parent_key``."""
+    return inspected.selectExpr("follow_ups.entity", "explode(follow_ups.keys) as parent_key").distinct()
+
+
+def corrupt_orders(inspected: DataFrame, links: DataFrame) -> DataFrame:
+    """The keys of orders that need a response, direct or follow-up, whose current body is corrupt."""
+    needs = inspected.where("corrupt or size(follow_ups.keys) > 0").selectExpr(
+        "parent_key as order_key", "corrupt", "follow_ups.entity", "explode_outer(follow_ups.keys) as link"
+    )
+    corrupt_links = (
+        mark_corrupt(current_responses(links))
+        .where("corrupt")
+        .selectExpr("entity", "parent_key as link", "corrupt as corrupt_link")
+    )
+    checked = lookup(needs, corrupt_links, ["entity", "link"])
+    return checked.where("corrupt or corrupt_link").select("order_key").distinct()
+
+
+@dataclass(frozen=True)
+class Dossier:
+    """Only the responses that some orders need, so that loading them costs no more than they do."""
+
+    responses: DataFrame
+    links: DataFrame
+
+    @classmethod
+    def gather(cls, orders: DataFrame, responses: DataFrame, links: DataFrame, scratch: Scratch) -> "Dossier":
+        """Scan each landed table once and store what belongs to ``orders``."""
+        keys = orders.selectExpr("order_key as parent_key")
+        inspected = scratch.keep(inspect_responses(lookup(responses, keys, "parent_key", "left_semi")))
+        requested = lookup(links, link_requests(inspected), ["entity", "parent_key"], "left_semi")
+        return cls(inspected, scratch.keep(requested))
+
+    def corrupt_orders(self) -> DataFrame:
+        return corrupt_orders(self.responses, self.links)
+
+
+def refetch_list(orders: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requests to repeat: required entities that never landed or whose current body is corrupt."""
+    names = ", ".join(literal(entity.name) for entity in REQUIRED_ENTITIES)
+    expected = orders.selectExpr("order_key", "business_date", f"explode(array({names})) as entity")
+    landed = aggregate(
+        mark_corrupt(responses.where(is_about(*REQUIRED_ENTITIES))),
+        ["parent_key as order_key", "entity"],
+        attempts="count(distinct response_id)",
+        last_fetched_at="max(fetched_at)",
+        corrupt=of_current("corrupt"),
+    )
+    return (
+        expected.join(landed, ["order_key", "entity"], "left")
+        .where("corrupt is not false")
+        .selectExpr(
+            "order_key",
+            "entity",
+            "business_date",
+            "if(corrupt, 'corrupt', 'absent') as reason",
+            "coalesce(attempts, 0) as attempts",
+            "last_fetched_at",
+        )
+    )
+
+
+def in_batches(orders: DataFrame, days: DayRange, batch_days: int) -> DataFrame:
+    """The orders of some days, each with the ``batch_start`` and ``batch_end`` it falls between."""
+    start, end = days.batch_bounds(batch_days)
+    return derive(orders.where(days.contains()), batch_start=start, batch_end=end)
+
+
+def failed_batches(batched_orders: DataFrame, corrupt: DataFrame) -> DataFrame:
+    """One row per batch with a corrupt order, listing the creation times of all its orders.
+
+    The times are distinct seconds, so the batch's length bounds the list however many orders it has.
+    """
+    created = f"replace({to_second_text('created_at')}, ' ', 'T')"
+    flagged = batched_orders.join(derive(corrupt, corrupt="true"), "order_key", "left")
+    seconds = aggregate(
+        flagged,
+        ["batch_start", "batch_end", f"{created} as created"],
+        orders="count(*)",
+        corrupt_orders="count(corrupt)",
+    )
+    return aggregate(
+        seconds,
+        ["batch_start", "batch_end"],
+        orders="sum(orders)",
+        corrupt_orders="sum(corrupt_orders)",
+        failed_dates="array_join(sort_array(collect_list(created)), ',')",
+    ).where("corrupt_orders > 0")

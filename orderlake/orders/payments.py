@@ -1,0 +1,63 @@
+"""How each order's payment ended. An order has transactions (attempts), and each has entries."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.lists import at_greatest
+from orderlake.operators.columns import derive
+from orderlake.operators.joins import lookup
+from orderlake.sources.entities import PAYMENT_ENTRIES, PAYMENT_TRANSACTIONS
+from orderlake.sources.responses import current_records
+
+
+def latest(transactions: str) -> str:
+    return at_greatest(transactions, "payment_at")
+
+
+def deciding_code(transactions: str) -> str:
+    """The code of the transaction whose entries settle the order: the first of the latest."""
+    return f"get({latest(transactions)}, 0).transaction_code"
+
+
+def latest_transactions(responses: DataFrame) -> DataFrame:
+    """Each order's most recent transactions, ties included."""
+    transactions = current_records(responses, "order_key", PAYMENT_TRANSACTIONS)
+    return transactions.selectExpr("order_key", f"inline({latest('paymentTransactions')})")
+
+
+def latest_payment_entries(links: DataFrame) -> DataFrame:
+    """Each transaction's most recent entries, ties included."""
+    entries = current_records(links, "transaction_code", PAYMENT_ENTRIES)
+    final = at_greatest("paymentEntries", "payment_entry_at")
+    return entries.selectExpr("transaction_code", f"inline({final})")
+
+
+def paid_orders(responses: DataFrame, links: DataFrame) -> DataFrame:
+    """The keys of orders whose deciding transaction has an accepted entry among its final ones."""
+    lists = current_records(responses, "order_key", PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"))
+    deciding = derive(lists, transaction_code=deciding_code("paymentTransactions"))
+    accepted = latest_payment_entries(links).where("payment_status = 'ACCEPTED'")
+    return lookup(deciding, accepted, "transaction_code", "left_semi").select("order_key")
+
+
+def with_payments(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Repeat each order for each latest transaction and each final entry of the deciding one.
+
+    Without ties that is one row. A side that has no rows is filled with placeholders.
+    """
+    lists = current_records(responses, "order_key", PAYMENT_TRANSACTIONS)
+    transactions = (
+        derive(lists, deciding_code=deciding_code("paymentTransactions"))
+        .selectExpr("order_key", "deciding_code", f"inline({latest('paymentTransactions')})")
+        .withColumnRenamed("pos", "transaction_pos")
+    )
+    entries = latest_payment_entries(links).withColumnsRenamed(
+        {"transaction_code": "deciding_code", "pos": "entry_pos"}
+    )
+    payments = lookup(transactions, entries, "deciding_code").selectExpr(
+        "order_key", "transaction_pos", "entry_pos", *PAYMENT_TRANSACTIONS.fields, *PAYMENT_ENTRIES.fields
+    )
+    return derive(
+        orders.join(payments, "order_key", "left"),
+        **PAYMENT_TRANSACTIONS.or_placeholders("transaction_pos is null"),
+        **PAYMENT_ENTRIES.or_placeholders("entry_pos is null"),
+    )

@@ -1,0 +1,135 @@
+"""Ready-made queries on the orders in a data folder."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import demo
+from orderlake.catalog.categories import with_category_levels
+from orderlake.functions.times import SHOP_ZONE
+from orderlake.orders import attributes, completeness, fact, headers, history, lines, payments, shipments
+from orderlake.sources import entities
+from orderlake.sources.responses import scan_children
+from orderlake.sources.tables import (
+    CATALOG_RESPONSES,
+    LINK_RESPONSES,
+    LOOKUP_RESPONSES,
+    ORDER_PAGES,
+    ORDER_RESPONSES,
+)
+
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    return headers.listed_orders(ORDER_PAGES.read(spark, folder))
+
+
+def _responses_and_links(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder)
+
+
+def order_fact(
+    spark: SparkSession, folder: str, salt: str = demo.SALT, clock: datetime = demo.CLOCK, zone: str = SHOP_ZONE
+) -> DataFrame:
+    """The 48-column order-line table for every listed order, with personal identifiers hashed."""
+    orders = fact.fact_headers(ORDER_PAGES.read(spark, folder), salt, zone)
+    return fact.fact_rows(orders, *_responses_and_links(spark, folder), salt=salt, clock=clock)
+
+
+def order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed header per order, from the last listing page that shows it."""
+    return headers.order_headers(ORDER_PAGES.read(spark, folder))
+
+
+def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's distinct lines with SKU, amounts, discounts and the order's gift mask."""
+    return lines.order_lines(ORDER_RESPONSES.read(spark, folder))
+
+
+def line_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each listed order with their products, or one line of zeros."""
+    return lines.with_lines(_listed(spark, folder), *_responses_and_links(spark, folder))
+
+
+def order_category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The category levels of every line whose product is known."""
+    sold = lines.with_lines(_listed(spark, folder), *_responses_and_links(spark, folder), ["product_key"])
+    known = sold.where("product_key is not null").select("order_key", "pos", "sku", "product_key")
+    return with_category_levels(known, CATALOG_RESPONSES.read(spark, folder)).drop("product_key")
+
+
+def order_customers(spark: SparkSession, folder: str, salt: str = demo.SALT) -> DataFrame:
+    """Each order's customer, with tax id, mobile, e-mail and phone replaced by salted hashes."""
+    orders = headers.order_headers(ORDER_PAGES.read(spark, folder), ["email", "phone"])
+    customers = attributes.with_entities(orders, ORDER_RESPONSES.read(spark, folder), entities.USER)
+    return attributes.hash_identifiers(customers, ["tax_id", "mobile", "email", "phone"], salt)
+
+
+def order_payment_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's payment code, instalments and card brand."""
+    responses = ORDER_RESPONSES.read(spark, folder)
+    return attributes.with_entities(_listed(spark, folder), responses, entities.PAYMENT_INFO)
+
+
+def order_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's status, channel, delivery status, type, seller and promised delivery days."""
+    responses = ORDER_RESPONSES.read(spark, folder)
+    return attributes.with_entities(_listed(spark, folder), responses, *attributes.CODE_ENTITIES)
+
+
+def coupon_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's internal coupon and cart coupon."""
+    responses = ORDER_RESPONSES.read(spark, folder)
+    orders = attributes.with_entities(_listed(spark, folder), responses, entities.COUPON_CODES)
+    return attributes.split_coupons(orders)
+
+
+def order_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per discount applied to an order."""
+    return scan_children(ORDER_RESPONSES.read(spark, folder), "order_key", entities.DISCOUNTS)
+
+
+def order_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """The region that each order is delivered to, without the street."""
+    return attributes.with_region(_listed(spark, folder), *_responses_and_links(spark, folder))
+
+
+def order_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's full delivery address, resolved to region and country."""
+    lookups = LOOKUP_RESPONSES.read(spark, folder)
+    return attributes.order_countries(*_responses_and_links(spark, folder), lookups)
+
+
+def latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's most recent payment transactions, ties included."""
+    return payments.latest_transactions(ORDER_RESPONSES.read(spark, folder))
+
+
+def latest_payment_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment transaction's most recent entries, ties included."""
+    return payments.latest_payment_entries(LINK_RESPONSES.read(spark, folder))
+
+
+def payment_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's latest transactions, with the final entries of the first of them."""
+    return payments.with_payments(_listed(spark, folder), *_responses_and_links(spark, folder))
+
+
+def consignment_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shipment with its status, tracking, invoice and open ERP error."""
+    return shipments.consignment_status(*_responses_and_links(spark, folder))
+
+
+def consignment_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's shipments as aligned pipe-joined lists, once per distinct pair of dates."""
+    return shipments.with_shipments(_listed(spark, folder), *_responses_and_links(spark, folder))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods that each order spent in each status, rebuilt from repeated fetches."""
+    return history.status_history(ORDER_RESPONSES.read(spark, folder))
+
+
+def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests to repeat because an entity of a listed order is absent or corrupt."""
+    orders = headers.order_headers(ORDER_PAGES.read(spark, folder), ["business_date"])
+    return completeness.refetch_list(orders, ORDER_RESPONSES.read(spark, folder))

@@ -1,0 +1,47 @@
+"""Consignments: the parcels in which an order is shipped."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.lists import pipe_joined
+from orderlake.operators.columns import derive
+from orderlake.operators.groups import aggregate
+from orderlake.sources.entities import CONSIGNMENT_STATUS, CONSIGNMENTS
+from orderlake.sources.responses import follow, scan_children, unpack
+
+# Each pipe-joined column of an order, and the consignment column that it lists.
+SHIPMENT_LISTS = {
+    "consignment_codes": "consignment_code",
+    "erp_codes": "erp_code",
+    "tracking_ids": "tracking_id",
+    "invoice_numbers": "invoice_number",
+    "invoice_series": "invoice_series",
+    "erp_messages": "erp_message",
+    "consignment_status": "status",
+}
+
+
+def consignments(responses: DataFrame) -> DataFrame:
+    """Every consignment. An ERP error is history once there is a tracking id, and is then dropped."""
+    parcels = scan_children(responses, "order_key", CONSIGNMENTS)
+    return derive(parcels, erp_message="if(tracking_id is null, erp_message, null)")
+
+
+def consignment_status(responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Every consignment with its own status."""
+    parcels = follow(consignments(responses), links, "consignment_code", CONSIGNMENT_STATUS)
+    return unpack(parcels, CONSIGNMENT_STATUS)
+
+
+def with_shipments(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Repeat each order for each distinct pair of consignment dates, with aligned lists of all."""
+    # What is collected here came out of one response body, so it is never larger than that body.
+    gathered = aggregate(
+        consignment_status(responses, links),
+        ["order_key"],
+        parcels=f"sort_array(collect_list(struct(pos, {', '.join(SHIPMENT_LISTS.values())})))",
+        dates="collect_set(struct(consignment_created_at, shipped_at))",
+    )
+    lists = {name: pipe_joined(f"parcels.{column}") for name, column in SHIPMENT_LISTS.items()}
+    rollup = derive(gathered, **lists).selectExpr("order_key", "inline(dates)", *SHIPMENT_LISTS)
+    joined = orders.join(rollup, "order_key", "left")
+    return derive(joined, **{name: f"coalesce({name}, 'na')" for name in SHIPMENT_LISTS})

@@ -1,0 +1,83 @@
+"""Rebuilding whole days, to pick up late orders and changes of status.
+
+A corrupt response would load as placeholders and overwrite good data. So days are checked first,
+and those that cannot be rebuilt keep their stored rows.
+"""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.times import DayRange
+from orderlake.operators.columns import derive
+from orderlake.operators.groups import newest
+from orderlake.orders.completeness import failed_batches, in_batches
+from orderlake.plans.source import OrderSource
+from orderlake.sinks.scratch import Scratch
+from orderlake.warehouse.duplicates import replace_days_and_deduplicate
+from orderlake.warehouse.store import Run, Warehouse
+from orderlake.warehouse.stored import LOAD_ORDER, with_order_key
+
+BATCH_DAYS = 3
+
+
+def backfill(
+    source: OrderSource, warehouse: Warehouse, clock: datetime, lookback_days: int, batch_days: int = BATCH_DAYS
+) -> Run:
+    """Rebuild the ``lookback_days`` before the day of ``clock``, and remove duplicates table-wide.
+
+    The days form batches, each of which is replaced whole or, if one of its orders is corrupt, not
+    at all. Failed batches are recorded and make the run count as failed. A batch is only the unit
+    of failure: all of them are built together, in one pass.
+    """
+    with warehouse.logged_run(f"D-{lookback_days}", clock) as run, Scratch(warehouse.spark) as scratch:
+        days = DayRange.lookback(clock.date(), lookback_days)
+        orders = scratch.keep(in_batches(source.headers(), days, batch_days))
+        dossier = source.dossier(orders, scratch)
+
+        failures = scratch.keep(failed_batches(orders, dossier.corrupt_orders()))
+        failed = [DayRange(*bounds) for bounds in sorted(failures.select("batch_start", "batch_end").collect())]
+        good_days = set(days.days())
+        for batch in failed:
+            good_days -= set(batch.days())
+            orders = orders.where(f"not {batch.contains()}")
+        if failed:
+            warehouse.record_failed_batches(failures, clock)
+            run.error = f"Corrupt responses in the batches {', '.join(map(str, failed))}"
+
+        rebuilt = scratch.keep(source.rows(orders, dossier, clock))
+        run.records = rebuilt.count()
+        replace_days_and_deduplicate(warehouse.lines(), good_days, rebuilt)
+        run.replaced_days = good_days
+    return run
+
+
+def reload_day(source: OrderSource, warehouse: Warehouse, clock: datetime, day: date) -> Run:
+    """Replace one day by its rebuilt rows, unless one of its orders is corrupt. Duplicates stay."""
+    with warehouse.logged_run("Reload", clock) as run, Scratch(warehouse.spark) as scratch:
+        orders = scratch.keep(source.headers().where(DayRange.single(day).contains()))
+        dossier = source.dossier(orders, scratch)
+        run.counts = {"corrupt_orders": dossier.corrupt_orders().count()}
+        if run.counts["corrupt_orders"]:
+            run.error = f"Corrupt responses for {run.counts['corrupt_orders']} orders of {day}"
+        else:
+            run.records = warehouse.lines().replace_days([day], source.rows(orders, dossier, clock))
+            run.replaced_days = {day}
+    return run
+
+
+def preview_replacement(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per day and order, what putting ``rebuilt`` in place of ``stored`` would do."""
+    key = ["business_date", "order_key"]
+    old = newest(with_order_key(stored), key, LOAD_ORDER, ["order_status as old_status"], old_rows="count(*)")
+    new = newest(with_order_key(rebuilt), key, ["loaded_at"], ["order_status as new_status"], new_rows="count(*)")
+    compared = old.join(new, key, "full").selectExpr(
+        *key, "coalesce(old_rows, 0) as old_rows", "coalesce(new_rows, 0) as new_rows", "old_status", "new_status"
+    )
+    return derive(
+        compared,
+        effect="""case when old_rows = 0 then 'added'
+                       when new_rows = 0 then 'removed'
+                       when old_rows = new_rows and old_status <=> new_status then 'same'
+                       else 'changed' end""",
+    )

@@ -1,0 +1,49 @@
+"""The frequent load: append today's orders that are not stored yet.
+
+It never revisits a stored order or an earlier day. Late orders and later changes of status are the
+backfill's business.
+"""
+
+import logging
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.values import literal
+from orderlake.operators.columns import derive
+from orderlake.operators.groups import aggregate
+from orderlake.plans.source import OrderSource
+from orderlake.sinks.scratch import Scratch
+from orderlake.warehouse.store import Run, Warehouse
+from orderlake.warehouse.stored import loaded_keys
+
+JOB_NAME = "Realtime"
+
+log = logging.getLogger(__name__)
+
+
+def match_day(headers: DataFrame, lines: DataFrame, day: date) -> DataFrame:
+    """One day's orders from both sides, flagged ``listed`` and ``stored``."""
+    on_day = f"business_date = {literal(day)}"
+    stored = loaded_keys(lines.where(on_day)).selectExpr("order_key", "true as stored")
+    matched = headers.where(on_day).join(stored, "order_key", "full")
+    return derive(matched, listed="business_date is not null", stored="stored is not null")
+
+
+def incremental_load(source: OrderSource, warehouse: Warehouse, clock: datetime) -> Run:
+    """Load the new orders of the day of ``clock`` (local time). Finding none is a success."""
+    with warehouse.logged_run(JOB_NAME, clock) as run, Scratch(warehouse.spark) as scratch:
+        table, today = warehouse.lines(), clock.date()
+        orders = scratch.keep(match_day(source.headers(), table.read([today]), today))
+        run.counts = aggregate(
+            orders,
+            [],
+            source_orders="count_if(listed)",
+            stored_orders="count_if(stored)",
+            new_orders="count_if(not stored)",
+        ).first().asDict()
+        log.info("orders of %s: %s", today, run.counts)
+        if run.counts["new_orders"]:
+            new = orders.where("not stored")
+            run.records = table.append(source.rows(new, source.dossier(new, scratch), clock), based_on=[today])
+    return run

@@ -1,0 +1,47 @@
+"""A lighter alternative to the backfill: replace only the orders that are late or have changed."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from orderlake.operators.columns import derive
+from orderlake.operators.joins import lookup
+from orderlake.orders.attributes import with_entities
+from orderlake.plans.source import OrderSource
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import days_of
+from orderlake.sources.entities import STATUS
+from orderlake.sources.tables import ORDER_RESPONSES
+from orderlake.warehouse.store import Run, Warehouse
+from orderlake.warehouse.stored import stored_orders, with_order_key
+
+
+def changed_orders(headers: DataFrame, responses: DataFrame, lines: DataFrame) -> DataFrame:
+    """The headers of orders that are not stored, or whose known status differs from the stored one.
+
+    ``action`` is ``inserted`` or ``updated``, and ``stored_days`` lists the days that hold the order.
+    """
+    stored = stored_orders(
+        lines, ["order_status as stored_status"], stored_days="collect_set(struct(business_date)).business_date"
+    )
+    compared = with_entities(headers, responses, STATUS).join(stored, "order_key", "left")
+    action = """case when stored_days is null then 'inserted'
+                     when order_status <> 'na' and not order_status <=> stored_status then 'updated' end"""
+    return derive(compared, action=action).where("action is not null").drop("order_status", "stored_status")
+
+
+def merge_changed_orders(source: OrderSource, warehouse: Warehouse, clock: datetime) -> Run:
+    """Replace all rows of each changed order, on any day. Only the days they touch are rewritten."""
+    with warehouse.logged_run("Merge", clock) as run, Scratch(warehouse.spark) as scratch:
+        table = warehouse.lines()
+        changed = scratch.keep(changed_orders(source.headers(), source.read(ORDER_RESPONSES), table.read()))
+        touched = "array_append(coalesce(stored_days, array()), business_date)"
+        days = days_of(changed.selectExpr(f"explode({touched}) as business_date"))
+        if days:
+            rebuilt = scratch.keep(source.rows(changed, source.dossier(changed, scratch), clock))
+            others = lookup(with_order_key(table.read(days)), changed.select("order_key"), "order_key", "left_anti")
+            run.records = rebuilt.count()
+            table.replace_days(days, others.drop("order_key").unionByName(rebuilt))
+            run.replaced_days = days
+        warehouse.last_merge().overwrite(changed)
+    return run

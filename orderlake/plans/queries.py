@@ -1,0 +1,143 @@
+"""Trial runs of the loads: each works on a copy of a data folder's table and shows the result."""
+
+from contextlib import suppress
+from datetime import date, datetime, timedelta
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import demo
+from orderlake.functions.times import DayRange
+from orderlake.functions.values import literal
+from orderlake.operators.groups import aggregate
+from orderlake.orders import completeness
+from orderlake.orders.fact import fact_headers, fact_rows
+from orderlake.orders.headers import order_headers
+from orderlake.plans import backfill, incremental, merge
+from orderlake.plans.source import OrderSource
+from orderlake.sinks.scratch import Scratch
+from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES
+from orderlake.warehouse.schema import LOAD_RUNS, LOADED_LINES
+from orderlake.warehouse.store import Warehouse
+from orderlake.warehouse.stored import stored_orders, with_order_key
+from orderlake.warehouse.text import ADDED_COLUMNS
+
+
+def _trial(spark: SparkSession, folder: str, salt: str) -> tuple[OrderSource, Warehouse]:
+    return OrderSource(spark, folder, salt), Warehouse.trial_copy(spark, folder)
+
+
+def new_orders(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK) -> DataFrame:
+    """The orders that the next incremental load would append."""
+    columns = ["business_date", "created_at", "order_total"]
+    headers = order_headers(ORDER_PAGES.read(spark, folder), columns)
+    orders = incremental.match_day(headers, LOADED_LINES.read(spark, folder), clock.date())
+    return orders.where("not stored").select("order_key", *columns)
+
+
+def incremental_load(
+    spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
+) -> DataFrame:
+    """Today's rows, old and new, after today's new orders have been appended."""
+    source, warehouse = _trial(spark, folder, salt)
+    incremental.incremental_load(source, warehouse, clock)
+    return warehouse.lines().read([clock.date()])
+
+
+def backfill_15_days(
+    spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
+) -> DataFrame:
+    """The whole table after the last 15 days have been rebuilt and duplicates removed."""
+    source, warehouse = _trial(spark, folder, salt)
+    backfill.backfill(source, warehouse, clock, lookback_days=15)
+    return warehouse.lines().read()
+
+
+def backfill_30_days(
+    spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
+) -> DataFrame:
+    """Rows, orders and units per day after the last 30 days have been rebuilt."""
+    source, warehouse = _trial(spark, folder, salt)
+    run = backfill.backfill(source, warehouse, clock, lookback_days=30)
+    orders = aggregate(
+        with_order_key(warehouse.lines().read()),
+        ["business_date", "order_key"],
+        stored_rows="count(*)",
+        completed="bool_or(order_status = 'COMPLETED')",
+        units="sum(quantity)",
+    )
+    rebuilt = f"array_contains(array({', '.join(map(literal, sorted(run.replaced_days)))}), business_date)"
+    return aggregate(
+        orders,
+        ["business_date"],
+        stored_rows="sum(stored_rows)",
+        rebuilt_rows=f"sum(if({rebuilt}, stored_rows, 0))",
+        orders="count(*)",
+        completed_orders="count_if(completed)",
+        units="coalesce(sum(units), 0)",
+    )
+
+
+def reload_one_day(
+    spark: SparkSession, folder: str, day: date | None = None, clock: datetime = demo.CLOCK, salt: str = demo.SALT
+) -> DataFrame:
+    """One day, by default today, after it has been reloaded, in the old table's 42 columns."""
+    day = day or clock.date()
+    source, warehouse = _trial(spark, folder, salt)
+    backfill.reload_day(source, warehouse, clock, day)
+    return warehouse.lines().read([day]).drop(*ADDED_COLUMNS)
+
+
+def backfill_dry_run(
+    spark: SparkSession, folder: str, lookback_days: int = 30, clock: datetime = demo.CLOCK
+) -> DataFrame:
+    """Per order, what rebuilding the last days would add, remove or change. Nothing is written."""
+    in_range = DayRange.lookback(clock.date(), lookback_days).contains()
+    # The comparison uses no hashed column, so the salt plays no part.
+    orders = fact_headers(ORDER_PAGES.read(spark, folder), salt="").where(in_range)
+    responses, links = ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder)
+    rebuilt = fact_rows(orders, responses, links, salt="", clock=clock)
+    return backfill.preview_replacement(LOADED_LINES.read(spark, folder).where(in_range), rebuilt)
+
+
+def failed_batches(
+    spark: SparkSession, folder: str, lookback_days: int = 30, clock: datetime = demo.CLOCK
+) -> DataFrame:
+    """Record and return the batches that a backfill could not rebuild because of corrupt responses."""
+    headers = order_headers(ORDER_PAGES.read(spark, folder), ["business_date", "created_at"])
+    orders = completeness.in_batches(headers, DayRange.lookback(clock.date(), lookback_days), backfill.BATCH_DAYS)
+    inspected = completeness.inspect_responses(ORDER_RESPONSES.read(spark, folder))
+    corrupt = completeness.corrupt_orders(inspected, LINK_RESPONSES.read(spark, folder))
+    warehouse = Warehouse(spark, Scratch(spark).path("warehouse"))
+    warehouse.record_failed_batches(completeness.failed_batches(orders, corrupt), clock)
+    return warehouse.failed_batches().read().drop("checked_at")
+
+
+def changed_orders_upsert(
+    spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
+) -> DataFrame:
+    """Every stored order after late and changed ones have been merged in, and what was done to it."""
+    source, warehouse = _trial(spark, folder, salt)
+    merge.merge_changed_orders(source, warehouse, clock)
+    columns = ["order_status", "order_total", "loaded_at"]
+    orders = stored_orders(warehouse.lines().read(), columns, stored_rows="count(*)")
+    return orders.join(warehouse.last_merge().read(), "order_key", "left").selectExpr(
+        "order_key", "coalesce(action, 'kept') as action", *columns, "stored_rows"
+    )
+
+
+def run_log(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT) -> DataFrame:
+    """A drill for the run log: two loads, a backfill, then a load whose source is gone.
+
+    The runs start five minutes apart. Returns the rows that they add to the log.
+    """
+    source, warehouse = _trial(spark, folder, salt)
+    warehouse.runs().append(LOAD_RUNS.read(spark, folder))
+    earlier_runs = warehouse.runs().read()
+    starts = (clock + timedelta(minutes=minutes) for minutes in (0, 5, 10, 15))
+    incremental.incremental_load(source, warehouse, next(starts))
+    incremental.incremental_load(source, warehouse, next(starts))
+    backfill.backfill(source, warehouse, next(starts), lookback_days=15)
+    with suppress(AnalysisException):
+        incremental.incremental_load(OrderSource(spark, Scratch(spark).path("gone"), salt), warehouse, next(starts))
+    return warehouse.runs().read().exceptAll(earlier_runs)

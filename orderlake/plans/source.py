@@ -1,0 +1,41 @@
+"""Where a load reads from, and how the shop's data is to be interpreted."""
+
+from dataclasses import dataclass, field
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.functions.times import SHOP_ZONE
+from orderlake.functions.values import literal
+from orderlake.orders.completeness import Dossier
+from orderlake.orders.fact import fact_headers, fact_rows
+from orderlake.sinks.scratch import Scratch
+from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES, SourceTable
+
+
+@dataclass(frozen=True)
+class OrderSource:
+    """A landing folder, with the salt for personal identifiers and the shop's time zone.
+
+    ``fetched_since`` (UTC) reaches the Parquet scans, so that a load of recent days can skip the
+    files of a long history.
+    """
+
+    spark: SparkSession
+    folder: str
+    salt: str = field(repr=False)
+    zone: str = SHOP_ZONE
+    fetched_since: datetime | None = None
+
+    def read(self, table: SourceTable) -> DataFrame:
+        rows = table.read(self.spark, self.folder)
+        return rows.where(f"fetched_at >= {literal(self.fetched_since)}") if self.fetched_since else rows
+
+    def headers(self) -> DataFrame:
+        return fact_headers(self.read(ORDER_PAGES), self.salt, self.zone)
+
+    def dossier(self, orders: DataFrame, scratch: Scratch) -> Dossier:
+        return Dossier.gather(orders, self.read(ORDER_RESPONSES), self.read(LINK_RESPONSES), scratch)
+
+    def rows(self, headers: DataFrame, dossier: Dossier, clock: datetime) -> DataFrame:
+        return fact_rows(headers, dossier.responses, dossier.links, salt=self.salt, clock=clock)

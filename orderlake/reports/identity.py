@@ -1,0 +1,46 @@
+"""Customers and households: orders that are joined by chains of shared identifiers."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.operators.columns import derive
+from orderlake.operators.components import connected_components
+from orderlake.operators.groups import aggregate
+from orderlake.operators.joins import lookup
+from orderlake.sinks.scratch import Scratch
+from orderlake.warehouse.stored import stored_orders
+
+IDENTIFIERS = ("tax_id_hash", "mobile_hash", "email_hash")
+MAX_EMAILS = 20
+
+
+def identity_groups(lines: DataFrame, scratch: Scratch, max_emails: int = MAX_EMAILS) -> DataFrame:
+    """Each order with its group's least order key and number of orders. Reads from ``scratch``.
+
+    A tax or mobile hash seen with more than ``max_emails`` addresses is a placeholder and links
+    nothing. Orders with the same three hashes form one *profile*, and only profiles enter the graph.
+    """
+    orders = scratch.keep(stored_orders(lines, IDENTIFIERS))
+    identified = orders.where(f"coalesce({', '.join(IDENTIFIERS)}) is not null")
+    profiles = scratch.keep(aggregate(identified, IDENTIFIERS, profile="min(order_key)", orders="count(*)"))
+    links = scratch.keep(_links(profiles, max_emails))
+    components = connected_components(links, scratch).withColumnRenamed("node", "profile")
+
+    # A profile without any link has only placeholders, so even its own orders stay apart.
+    linked = profiles.join(links.selectExpr("a as profile"), "profile", "left_semi")
+    members = scratch.keep(
+        derive(linked.join(components, "profile", "left"), component="coalesce(component, profile)")
+    )
+    groups = aggregate(members, ["component"], group_key="min(profile)", group_orders="sum(orders)")
+    return lookup(orders, lookup(members, groups, "component"), IDENTIFIERS).selectExpr(
+        "order_key", "coalesce(group_key, order_key) as group_key", "coalesce(group_orders, 1) as group_orders"
+    )
+
+
+def _links(profiles: DataFrame, max_emails: int) -> DataFrame:
+    """An edge from each profile to the least one that shares an identifier: a star, not all pairs."""
+    held = profiles.selectExpr(
+        "profile", "email_hash", f"posexplode(array({', '.join(IDENTIFIERS)})) as (kind, identifier)"
+    ).where("identifier is not null")
+    hubs = aggregate(held, ["kind", "identifier"], hub="min(profile)", emails="count(distinct email_hash)")
+    spokes = lookup(held, hubs.where(f"emails <= {max_emails}"), ["kind", "identifier"], "inner")
+    return spokes.selectExpr("profile as a", "hub as b")

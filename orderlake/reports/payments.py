@@ -1,0 +1,45 @@
+"""How often payments succeed."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.times import exact_seconds
+from orderlake.functions.values import total
+from orderlake.operators.groups import aggregate
+from orderlake.sources.entities import PAYMENT_TRANSACTIONS
+from orderlake.sources.responses import scan_children
+from orderlake.warehouse.stored import IS_PAID, IS_REJECTED, stored_orders
+
+
+def approval_rates(lines: DataFrame) -> DataFrame:
+    """Approval by provider, card brand and instalments, over the orders whose outcome is known."""
+    groups = ["payment_provider", "card_brand", "installments"]
+    orders = stored_orders(lines, [*groups, "payment_status", "order_total"])
+    return aggregate(
+        orders.where("payment_status <> 'na'"),
+        groups,
+        orders="count(*)",
+        accepted=f"count_if({IS_PAID})",
+        rejected=f"count_if({IS_REJECTED})",
+        approval_rate=f"count_if({IS_PAID}) / count(*)",
+        rejected_value=total("order_total", where=IS_REJECTED),
+    )
+
+
+def retries(responses: DataFrame) -> DataFrame:
+    """How orders whose first attempt was declined fare later, by that attempt's provider and code."""
+    fields = PAYMENT_TRANSACTIONS.only("payment_at", "issuer_status", "issuer_code", "payment_provider")
+    orders = aggregate(
+        scan_children(responses, "order_key", fields).where("payment_at is not null"),
+        ["order_key"],
+        opening="min(struct(payment_at, pos, issuer_status, issuer_code, payment_provider))",
+        attempts="count(*)",
+        approved_at="min(payment_at) filter (where issuer_status = 'APPROVED')",
+    )
+    return aggregate(
+        orders.selectExpr("opening.*", "attempts", "approved_at").where("issuer_status = 'DECLINED'"),
+        ["payment_provider", "issuer_code"],
+        declined_orders="count(*)",
+        retried_orders="count_if(attempts > 1)",
+        recovered_orders="count(approved_at)",
+        mean_recovery_seconds=f"avg(double({exact_seconds('payment_at', 'approved_at')}))",
+    )

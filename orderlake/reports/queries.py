@@ -1,0 +1,117 @@
+"""Ready-made reports on the tables in a data folder."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import demo
+from orderlake.catalog import prices, promotions
+from orderlake.functions.times import DayRange
+from orderlake.orders.headers import order_headers
+from orderlake.reports import customers, fulfilment, identity, payments, sales, sketches
+from orderlake.sinks.scratch import Scratch
+from orderlake.sources.tables import (
+    CATALOG_RESPONSES,
+    LINK_RESPONSES,
+    ORDER_PAGES,
+    ORDER_RESPONSES,
+    PRODUCT_RECORDS,
+    PROMOTION_RULES,
+    STOCK_LEVELS,
+)
+from orderlake.warehouse.schema import LOADED_LINES
+from orderlake.warehouse.stored import stored_lines
+
+
+def daily_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue by day, channel and region, with subtotals."""
+    return sales.daily_rollup(LOADED_LINES.read(spark, folder))
+
+
+def top_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling SKUs of each day."""
+    return sales.top_skus(LOADED_LINES.read(spark, folder))
+
+
+def category_revenue(spark: SparkSession, folder: str, catalog: str = demo.CATALOG) -> DataFrame:
+    """Monthly sales by top category and brand."""
+    tables = (LOADED_LINES, PRODUCT_RECORDS, CATALOG_RESPONSES)
+    return sales.category_revenue(*(table.read(spark, folder) for table in tables), catalog)
+
+
+def seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The assisted-sales sellers of each month, ranked by paid revenue."""
+    return sales.seller_ranking(LOADED_LINES.read(spark, folder))
+
+
+def coupon_performance(
+    spark: SparkSession, folder: str, catalog: str = demo.CATALOG, currency: str = demo.CURRENCY
+) -> DataFrame:
+    """Each coupon's use, revenue and discount, next to the promotion rule that defines it."""
+    rules = promotions.current_rules(PROMOTION_RULES.read(spark, folder))
+    rules = promotions.read_actions(promotions.read_conditions(rules, catalog), currency)
+    return sales.coupon_performance(LOADED_LINES.read(spark, folder), rules)
+
+
+def stock_cover(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK) -> DataFrame:
+    """For how many days each SKU's stock lasts at the sales rate of the last 30 days."""
+    lines, stock = LOADED_LINES.read(spark, folder), STOCK_LEVELS.read(spark, folder)
+    return sales.stock_cover(lines, stock, DayRange.lookback(clock.date(), 30))
+
+
+def price_at_order_time(spark: SparkSession, folder: str, catalog: str = demo.CATALOG) -> DataFrame:
+    """Each sold line's unit price against the catalog price in force when it was ordered."""
+    sold = stored_lines(LOADED_LINES.read(spark, folder), ["created_at"])
+    return prices.with_list_price(sold, CATALOG_RESPONSES.read(spark, folder), catalog).drop("created_at")
+
+
+def payment_approval_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment approval by provider, card brand and number of instalments."""
+    return payments.approval_rates(LOADED_LINES.read(spark, folder))
+
+
+def payment_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """How often an order whose first payment was declined is recovered by a later attempt."""
+    return payments.retries(ORDER_RESPONSES.read(spark, folder))
+
+
+def fulfilment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many orders were paid, handed to shipping, invoiced and delivered."""
+    headers = order_headers(ORDER_PAGES.read(spark, folder), ["business_date"])
+    return fulfilment.funnel(headers, ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder))
+
+
+def erp_error_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ERP errors hold up shipments, and how much order value waits behind each."""
+    headers = order_headers(ORDER_PAGES.read(spark, folder), ["order_total"])
+    return fulfilment.erp_backlog(headers, ORDER_RESPONSES.read(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat purchases by the month of each customer's first order."""
+    return customers.cohorts(LOADED_LINES.read(spark, folder))
+
+
+def order_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with its customer's orders and spend over the last 24 hours, for fraud checks."""
+    return customers.order_velocity(LOADED_LINES.read(spark, folder))
+
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders grouped into customers or households by shared tax id, mobile and e-mail hashes."""
+    return identity.identity_groups(LOADED_LINES.read(spark, folder), Scratch(spark))
+
+
+def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per day and over the trailing 30 days."""
+    return sketches.distinct_buyers(LOADED_LINES.read(spark, folder))
+
+
+def approx_load_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quantiles, per day, of how long orders took to reach the warehouse."""
+    return sketches.load_lag(LOADED_LINES.read(spark, folder))
+
+
+def approx_heavy_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """The SKUs that dominate the order-line table, with estimated row counts."""
+    return sketches.heavy_skus(LOADED_LINES.read(spark, folder))

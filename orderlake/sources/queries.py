@@ -1,0 +1,46 @@
+"""Ready-made queries on the landed responses in a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import Table
+from orderlake.sources import audits, listings
+from orderlake.sources.tables import (
+    CATALOG_RESPONSES,
+    LINK_RESPONSES,
+    ORDER_PAGES,
+    ORDER_RESPONSES,
+    SourceTable,
+)
+
+
+def _tagged(spark: SparkSession, folder: str, *tables: SourceTable) -> DataFrame:
+    return audits.tag_sources({table.name: table.read(spark, folder) for table in tables})
+
+
+def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order on every listing page, typed and tagged with its page."""
+    return listings.scan_pages(ORDER_PAGES.read(spark, folder))
+
+
+def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages each listing should have, to find those that were lost, failed or came short."""
+    return listings.page_manifest(ORDER_PAGES.read(spark, folder))
+
+
+def current_responses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the newest response per entity and parent in a table, and return it."""
+    table = Table(spark, target or Scratch(spark).path("current_responses"), audits.COMPACTED_SCHEMA)
+    table.overwrite(audits.compact(_tagged(spark, folder, ORDER_RESPONSES, LINK_RESPONSES)))
+    return table.read()
+
+
+def response_outcomes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Count all entity responses by outcome, and quarantine the corrupt ones."""
+    responses = _tagged(spark, folder, ORDER_RESPONSES, LINK_RESPONSES, CATALOG_RESPONSES)
+    return audits.validate(responses, target or Scratch(spark).path("verdicts"))
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields each entity has carried and when, so that changes to the API are noticed."""
+    return audits.schema_drift(ORDER_RESPONSES.read(spark, folder))

@@ -1,0 +1,59 @@
+"""Trial runs of the streams: each drains a data folder into scratch space and shows the result."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import demo
+from orderlake.plans.source import OrderSource
+from orderlake.sinks.scratch import Scratch
+from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES
+from orderlake.streaming import listings, responses
+from orderlake.warehouse.store import Warehouse
+
+
+def stream_incremental_load(
+    spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
+) -> DataFrame:
+    """The rows that the streaming load appends for orders that the warehouse lacks."""
+    warehouse = Warehouse.trial_copy(spark, folder)
+    before = warehouse.lines().version
+    pages, source = ORDER_PAGES.stream(spark, folder), OrderSource(spark, folder, salt)
+    listings.start_incremental_load(pages, source, warehouse, lambda: clock).awaitTermination()
+    return warehouse.lines().read_since(before)
+
+
+def stream_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order once, as the polling of its own business day first saw it."""
+    path = Scratch(spark).path("first_seen")
+    listings.start_first_seen(ORDER_PAGES.stream(spark, folder), path).awaitTermination()
+    return listings.first_seen_table(spark, path).read()
+
+
+def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The running count of distinct orders per business day."""
+    path = Scratch(spark).path("daily_counts")
+    listings.start_daily_counts(ORDER_PAGES.stream(spark, folder), path).awaitTermination()
+    return listings.daily_counts_table(spark, path).read()
+
+
+def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's last known status."""
+    path = Scratch(spark).path("order_status")
+    responses.start_order_status(ORDER_RESPONSES.stream(spark, folder), path).awaitTermination()
+    return responses.order_status_table(spark, path).read()
+
+
+def stream_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The API's health: error and corrupt responses per entity and quarter of an hour."""
+    path = Scratch(spark).path("error_rates")
+    responses.start_error_rates(ORDER_RESPONSES.stream(spark, folder), path).awaitTermination()
+    return responses.error_rates_table(spark, path).read()
+
+
+def stream_order_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """When each listed order could first be loaded without gaps."""
+    path = Scratch(spark).path("readiness")
+    pages, answers = ORDER_PAGES.stream(spark, folder), ORDER_RESPONSES.stream(spark, folder)
+    responses.start_readiness(pages, answers, path).awaitTermination()
+    return responses.readiness_table(spark, path).read()

@@ -1,0 +1,50 @@
+"""Removal of duplicate lines from the whole table.
+
+The default key ignores shop and price, so it also merges some real lines:
+``monitoring.audits.dedup_loss`` shows which.
+"""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.keys import order_key
+from orderlake.operators.columns import derive
+from orderlake.operators.groups import aggregate
+from orderlake.operators.joins import lookup
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import Day, Table, days_of
+
+LINE_KEY = ("order_number", "sku", "quantity")
+
+
+def surplus_rows(lines: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
+    """The id and day of every row but the last of its key, by ``precedence`` and then ``row_id``."""
+    order = ", ".join([*precedence, "row_id"])
+    groups = aggregate(lines, key, survivor=f"max(struct({order})).row_id", copies="count(*)")
+    contested = lookup(lines, groups.where("copies > 1"), key, "inner")
+    return contested.where("row_id <> survivor").select("row_id", "business_date")
+
+
+def remove_duplicates(table: Table, key: Sequence[str] = LINE_KEY) -> None:
+    """Keep the row with the greatest id for each key."""
+    replace_days_and_deduplicate(table, (), table.read(()), key)
+
+
+def replace_days_and_deduplicate(
+    table: Table, days: Iterable[Day], rebuilt: DataFrame, key: Sequence[str] = LINE_KEY
+) -> None:
+    """Put ``rebuilt`` in place of ``days`` and leave one row per key, as a single change.
+
+    A rebuilt row beats a stored one, and among rebuilt rows the greatest order key wins. Duplicates
+    are found from the key columns alone, and only the days that lose a row are rewritten.
+    """
+    days = set(days)
+    stored = derive(table.read(table.days() - days), rebuilt_order="cast(null as string)")
+    contenders = stored.unionByName(derive(rebuilt, rebuilt_order=order_key()))
+    with Scratch(table.spark) as scratch:
+        surplus = scratch.keep(surplus_rows(contenders, key, ["rebuilt_order"]))
+        thinned_days = days_of(surplus) - days
+        if days or thinned_days:
+            rows = table.read(thinned_days).unionByName(rebuilt).join(surplus, "row_id", "left_anti")
+            table.replace_days(days | thinned_days, rows)

@@ -1,0 +1,61 @@
+"""Ready-made queries on the order-line table in a data folder.
+
+Those that change the table work on a copy in scratch space.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.functions.times import DayRange
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import Table
+from orderlake.warehouse import duplicates, stored, text
+from orderlake.warehouse.schema import LOADED_LINES
+from orderlake.warehouse.store import Warehouse
+
+DEMO_DELETIONS = (DayRange.single(date(2024, 5, 15)), DayRange(date(2024, 6, 10), date(2024, 6, 12)))
+
+
+def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stored order, from its newest load, so that order amounts count once."""
+    return stored.order_summary(LOADED_LINES.read(spark, folder))
+
+
+def stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The real order lines, without the copies made by reloads, tied payments and shipments."""
+    return stored.stored_lines(LOADED_LINES.read(spark, folder))
+
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after its duplicate lines have been removed."""
+    table = Warehouse.trial_copy(spark, folder).lines()
+    duplicates.remove_duplicates(table)
+    return table.read()
+
+
+def delete_days(spark: SparkSession, folder: str, ranges: Sequence[DayRange] = DEMO_DELETIONS) -> DataFrame:
+    """The rows that are left after some ranges of days have been deleted."""
+    table = Warehouse.trial_copy(spark, folder).lines()
+    for days in ranges:
+        table.delete_days(days.days())
+    return table.read().select(
+        "row_id", "order_number", "shop_code", "sku", "line_total", "created_at", "business_date"
+    )
+
+
+def export_strings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the all-text export, replacing the previous one, and return it as read back."""
+    export = Table(spark, target or Scratch(spark).path("export"), text.TEXT_SCHEMA)
+    export.overwrite(text.export_strings(LOADED_LINES.read(spark, folder)))
+    return export.read()
+
+
+def legacy_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after the rows of the old all-text table have been typed and appended."""
+    # Read with the files' own schema: a declared one would turn an absent column into nulls.
+    rows = text.import_legacy(spark.read.parquet(f"{folder}/legacy_lines.parquet"))
+    table = Warehouse.trial_copy(spark, folder).lines()
+    table.append(rows)
+    return table.read()

@@ -1,0 +1,91 @@
+"""The all-text form of the order-line table: exported for old consumers, imported from old loads."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.times import to_second_text
+from orderlake.functions.values import MONEY, MONEY_FORMAT, WHOLE_FORMAT, literal, read_as
+from orderlake.operators.columns import conform, derive, require_columns
+from orderlake.warehouse.schema import LINE_SCHEMA, LINE_VALUES
+
+TEXT_SCHEMA = dict.fromkeys(LINE_VALUES, "string")
+
+# The columns of the old table, and their names now.
+LEGACY_NAMES = {
+    "uuid": "row_id",
+    "id_sistema": "order_guid",
+    "data_criacao_pedido": "created_at",
+    "data_request": "loaded_at",
+    "numero_pedido": "order_number",
+    "status_pedido": "order_status",
+    "cpf": "tax_id_hash",
+    "celular": "mobile_hash",
+    "email_ordem": "email_hash",
+    "sku_produto": "sku",
+    "qtd_parcelas": "installments",
+    "valor_parcela": "installment_amount",
+    "valor_total_sku": "line_total",
+    "bandeira_cartao": "card_brand",
+    "valor_total_pedido": "order_total",
+    "total_desconto": "order_discount",
+    "data_transacao_pgto": "payment_at",
+    "fii_codigo": "issuer_code",
+    "fii_autorizacao": "authorization_code",
+    "fii_status": "issuer_status",
+    "token_requisicao": "request_token",
+    "provedor_pagamento": "payment_provider",
+    "status_transacao": "payment_status",
+    "valor_transacao": "payment_amount",
+    "data_transacao_final": "payment_entry_at",
+    "status_transacao_detalhada": "payment_status_detail",
+    "brinde": "gift_mask",
+    "cupom_interno": "internal_coupon",
+    "cupom_carrinho": "cart_coupon",
+    "codigo_erp": "erp_codes",
+    "ov": "tracking_ids",
+    "numero_serie_nf": "invoice_series",
+    "data_criacao_nf": "consignment_created_at",
+    "codigo_rastreio": "consignment_codes",
+    "dias_entrega": "delivery_days",
+    "erp_msg": "erp_messages",
+    "quantidade": "quantity",
+    "preco_base": "base_price",
+    "shop_code": "shop_code",
+    "login": "vendor_login",
+    "numero_nf": "invoice_numbers",
+    "nome_comercial": "commercial_name",
+}
+
+ADDED_COLUMNS = tuple(name for name in LINE_VALUES if name not in LEGACY_NAMES.values())
+"""The six columns that the old table lacks."""
+
+_LEGACY_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def export_strings(lines: DataFrame, null_text: str = "None") -> DataFrame:
+    """The 48 columns as text: money with two decimals, times to the second, and no nulls."""
+    texts = {
+        name: to_second_text(name) if sql_type == "timestamp_ntz" else f"cast({name} as string)"
+        for name, sql_type in LINE_VALUES.items()
+    }
+    return lines.selectExpr(*(f"coalesce({text}, {literal(null_text)}) as {name}" for name, text in texts.items()))
+
+
+def import_legacy(legacy: DataFrame) -> DataFrame:
+    """Rows of the old table with today's names and types. A bad value nulls only its own field."""
+    legacy = legacy.toDF(*(name.lower() for name in legacy.columns))
+    require_columns(legacy, LEGACY_NAMES)
+    typed = legacy.selectExpr(
+        *(f"{_typed(old, LINE_SCHEMA[new])} as {new}" for old, new in LEGACY_NAMES.items()),
+        *(f"null as {name}" for name in ADDED_COLUMNS),
+    )
+    return conform(derive(typed, business_date="cast(created_at as date)"), LINE_SCHEMA)
+
+
+def _typed(text: str, sql_type: str) -> str:
+    if sql_type == "string":
+        return f"if({text} in ('None', 'nan'), null, {text})"
+    if sql_type == "bigint":
+        # Whole numbers passed through floats, so they may end in ".0".
+        number = read_as(text, rf"{WHOLE_FORMAT}(\.0)?", "decimal(20,0)")
+        return f"try_cast({number} as bigint)"
+    return read_as(text, MONEY_FORMAT if sql_type == MONEY else _LEGACY_TIME, sql_type)
