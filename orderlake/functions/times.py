@@ -3,20 +3,37 @@
 All times are ``timestamp_ntz``, and nothing here depends on the session's time zone.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from orderlake.functions.values import literal
 
 SHOP_ZONE = "-03:00"
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
+DAY_SET = "collect_set(struct(business_date)).business_date"
+"""An aggregate of a group's distinct days. The struct keeps a null day in the set."""
+
+
+def local_now(zone: str = SHOP_ZONE) -> datetime:
+    """The shop's wall clock, to the second."""
+    offset = datetime.strptime(zone, "%z").tzinfo if zone[0] in "+-" else ZoneInfo(zone)
+    return datetime.now(offset).replace(tzinfo=None, microsecond=0)
+
 
 def business_day(utc_time: str, zone: str = SHOP_ZONE) -> str:
     """The shop's calendar day at a UTC time. ``zone`` is an offset or a region name."""
     return f"cast(convert_timezone('UTC', {literal(zone)}, {utc_time}) as date)"
 
 
+def on_days(days: Collection[date | None], day: str = "business_date") -> str:
+    """Whether ``day`` is one of ``days``, where ``None`` stands for a null day."""
+    dates = ", ".join(literal(known) for known in sorted(filter(None, days)))
+    return f"({day} in ({dates or 'null'}) or {day} is null and {None in days})"
+
+
 def whole_seconds(start: str, end: str) -> str:
     return f"cast({end} - {start} as bigint)"
 

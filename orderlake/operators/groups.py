@@ -4,7 +4,7 @@ These are aggregations rather than windows: each task sends on one row per key,
 most of the table costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +20,23 @@ def newest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], /, **measures: str
 ) -> DataFrame:
     """For each key, ``columns`` of the row that sorts last by ``order``, and any ``measures``."""
-    chosen = aggregate(rows, keys, _row=f"max_by({_struct(columns)}, {_struct(order)})", **measures)
-    return chosen.selectExpr(*keys, "_row.*", *measures)
+    return _extreme_row("max", rows, keys, order, columns, measures)
 
 
 def oldest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For each key, ``columns`` of the row that sorts first by ``order``."""
-    chosen = aggregate(rows, keys, _row=f"min_by({_struct(columns)}, {_struct(order)})")
-    return chosen.selectExpr(*keys, "_row.*")
+    return _extreme_row("min", rows, keys, order, columns, {})
 
 
-def _struct(columns: Sequence[str]) -> str:
-    return f"struct({', '.join(columns)})"
+def _extreme_row(
+    function: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    measures: Mapping[str, str],
+) -> DataFrame:
+    # One struct is faster than max_by's two, and it also settles ties the same way every time.
+    row = f"{function}(struct({', '.join(dict.fromkeys([*order, *columns]))}))"
+    chosen = aggregate(rows, keys, _row=row, **measures)
+    return chosen.selectExpr(*keys, *(f"_row.{name}" for name in columns), *measures)

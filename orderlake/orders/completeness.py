@@ -13,98 +13,97 @@ from orderlake.orders.attributes import CODE_ENTITIES
 from orderlake.orders.payments import deciding_code
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities
-from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, is_valid, payload
-from orderlake.sources.responses import current_responses, is_about, of_current
+from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, is_corrupt
+from orderlake.sources.responses import current_records, decode_current, is_about, of_current
 
+# What the order-line table is built from: the entities of an order, and those that they link to.
 REQUIRED_ENTITIES = (
     *CODE_ENTITIES,
-    entities.USER,
+    entities.USER.only("tax_id", "mobile"),
     entities.PAYMENT_INFO,
-    entities.DELIVERY_ADDRESS,
+    entities.DELIVERY_ADDRESS.only("address_id", "address_key"),
     entities.ENTRIES,
     entities.PAYMENT_TRANSACTIONS,
     entities.CONSIGNMENTS,
     entities.COUPON_CODES,
 )
-
-# The fields that hold or select the keys of follow-up requests, over all entities.
-_LINK_SHAPE = (
-    "struct<id: string,"
-    " results: array<struct<integrationKey: string, code: string, VAPaymentTransactionTime: string>>>"
+LINKED_ENTITIES = (
+    entities.LINE_PRODUCT.only("sku", "commercial_name"),
+    entities.PAYMENT_ENTRIES,
+    entities.CONSIGNMENT_STATUS,
+    entities.REGION.only("region_code"),
 )
 
+# The keys for which an order needs each linked entity.
+_LINK_KEYS = {
+    "product": "entries.entry_key",
+    "paymentEntries": f"array({deciding_code('paymentTransactions')})",
+    "consignmentStatus": "consignments.consignment_code",
+    "region": "array(deliveryAddress.address_id)",
+}
 
-def _follow_ups(body: str) -> str:
-    """The entity that a response links to, with the keys to request it for."""
-    entries = entities.ENTRIES.only("entry_key")
-    transactions = entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at")
-    consignments = entities.CONSIGNMENTS.only("consignment_code")
-    address = entities.DELIVERY_ADDRESS.only("address_id")
-    links = [
-        (entries, entities.LINE_PRODUCT, f"{entries.typed(body)}.entry_key"),
-        (transactions, entities.PAYMENT_ENTRIES, f"array({deciding_code(transactions.typed(body))})"),
-        (consignments, entities.CONSIGNMENT_STATUS, f"{consignments.typed(body)}.consignment_code"),
-        (address, entities.REGION, f"array({address.typed(body)}.address_id)"),
-    ]
-    cases = (
-        f"when {is_about(parent)} then struct({literal(child.name)} as entity, array_compact({keys}) as keys)"
-        for parent, child, keys in links
-    )
-    return f"case {' '.join(cases)} end"
-
-
-def mark_corrupt(responses: DataFrame) -> DataFrame:
-    """Replace each body by the flag ``corrupt``."""
-    return decode_bodies(responses, {"body": ANY_PAYLOAD}, corrupt=f"not {is_valid()}")
 
-
-def inspect_responses(responses: DataFrame) -> DataFrame:
-    """The current response for each required entity, with ``corrupt`` and its ``follow_ups``."""
-    current = current_responses(responses.where(is_about(*REQUIRED_ENTITIES)))
-    return decode_bodies(
-        derive(current, json="body"),
-        {"json": _LINK_SHAPE},
-        corrupt=f"not {is_valid('json')}",
-        follow_ups=_follow_ups(payload("json")),
+def _links_needed() -> str:
+    lists = (
+        f"transform(array_compact({keys}), key -> struct({literal(entity)} as entity, key as parent_key))"
+        for entity, keys in _LINK_KEYS.items()
     )
-
-
-def link_requests(inspected: DataFrame) -> DataFrame:
-    """The distinct follow-up requests, as ``entity`` and ``parent_key``."""
-    return inspected.selectExpr("follow_ups.entity", "explode(follow_ups.keys) as parent_key").distinct()
-
-
-def corrupt_orders(inspected: DataFrame, links: DataFrame) -> DataFrame:
-    """The keys of orders that need a response, direct or follow-up, whose current body is corrupt."""
-    needs = inspected.where("corrupt or size(follow_ups.keys) > 0").selectExpr(
-        "parent_key as order_key", "corrupt", "follow_ups.entity", "explode_outer(follow_ups.keys) as link"
+    return f"flatten(array_compact(array({', '.join(lists)})))"
+
+
+def link_requests(responses: DataFrame) -> DataFrame:
+    """The distinct follow-up requests that the responses call for: ``entity`` and ``parent_key``."""
+    linking = current_records(
+        responses,
+        "order_key",
+        entities.ENTRIES.only("entry_key"),
+        entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"),
+        entities.CONSIGNMENTS.only("consignment_code"),
+        entities.DELIVERY_ADDRESS.only("address_id"),
     )
-    corrupt_links = (
-        mark_corrupt(current_responses(links))
-        .where("corrupt")
-        .selectExpr("entity", "parent_key as link", "corrupt as corrupt_link")
-    )
-    checked = lookup(needs, corrupt_links, ["entity", "link"])
-    return checked.where("corrupt or corrupt_link").select("order_key").distinct()
+    return linking.selectExpr(f"inline({_links_needed()})").distinct()
 
 
 @dataclass(frozen=True)
 class Dossier:
-    """Only the responses that some orders need, so that loading them costs no more than they do."""
+    """The decoded responses of orders and of their links, with the corrupt ones named."""
 
     responses: DataFrame
     links: DataFrame
 
+    @classmethod
+    def of_all(cls, responses: DataFrame, links: DataFrame) -> "Dossier":
+        """For every order, and lazily."""
+        return cls(
+            decode_current(responses, REQUIRED_ENTITIES, list_corrupt=True),
+            decode_current(links, LINKED_ENTITIES, list_corrupt=True),
+        )
+
     @classmethod
     def gather(cls, orders: DataFrame, responses: DataFrame, links: DataFrame, scratch: Scratch) -> "Dossier":
-        """Scan each landed table once and store what belongs to ``orders``."""
-        keys = orders.selectExpr("order_key as parent_key")
-        inspected = scratch.keep(inspect_responses(lookup(responses, keys, "parent_key", "left_semi")))
-        requested = lookup(links, link_requests(inspected), ["entity", "parent_key"], "left_semi")
-        return cls(inspected, scratch.keep(requested))
+        """For some orders only, and stored.
+
+        Each landed table is scanned once, and what these orders do not need is dropped before it is
+        sorted or decoded. All later steps of a load then cost what the load holds, not the history.
+        """
+        wanted = lookup(responses, orders.selectExpr("order_key as parent_key"), "parent_key", "left_semi")
+        decoded = scratch.keep(decode_current(wanted, REQUIRED_ENTITIES, list_corrupt=True))
+        requested = lookup(links, link_requests(decoded), ["entity", "parent_key"], "left_semi")
+        return cls(decoded, scratch.keep(decode_current(requested, LINKED_ENTITIES, list_corrupt=True)))
 
     def corrupt_orders(self) -> DataFrame:
-        return corrupt_orders(self.responses, self.links)
+        """The keys of orders that need a response, direct or linked, whose current body is corrupt."""
+        needs = self.responses.selectExpr(
+            "parent_key as order_key", "size(corrupt) > 0 as corrupt_itself", f"inline_outer({_links_needed()})"
+        )
+        bad_links = self.links.selectExpr("explode(corrupt) as entity", "parent_key", "true as corrupt_link")
+        checked = lookup(needs, bad_links, ["entity", "parent_key"])
+        return checked.where("corrupt_itself or corrupt_link").select("order_key").distinct()
+
+
+def mark_corrupt(responses: DataFrame) -> DataFrame:
+    """Replace each body by the flag ``corrupt``."""
+    return decode_bodies(responses, {"body": ANY_PAYLOAD}, corrupt=is_corrupt())
 
 
 def refetch_list(orders: DataFrame, responses: DataFrame) -> DataFrame:

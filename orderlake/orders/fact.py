@@ -50,6 +50,15 @@ def fact_headers(pages: DataFrame, salt: str, zone: str = SHOP_ZONE) -> DataFram
     return hash_identifiers(order_headers(pages, FACT_HEADER_COLUMNS, zone), ["email"], salt)
 
 
+def fan_out(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Repeat each order for every combination of its payments, shipment dates and lines."""
+    return (
+        orders.transform(with_payments, responses, links)
+        .transform(with_shipments, responses, links)
+        .transform(with_lines, responses, links, ["commercial_name"])
+    )
+
+
 def fact_rows(
     headers: DataFrame, responses: DataFrame, links: DataFrame, *, salt: str, clock: datetime
 ) -> DataFrame:
@@ -63,9 +72,7 @@ def fact_rows(
         orders.transform(split_coupons)
         .transform(hash_identifiers, list(customer.fields), salt)
         .transform(with_region, responses, links)
-        .transform(with_payments, responses, links)
-        .transform(with_shipments, responses, links)
-        .transform(with_lines, responses, links, ["commercial_name"])
+        .transform(fan_out, responses, links)
         .transform(derive, loaded_at=literal(clock))
         .transform(derive, row_id=_ROW_ID)
     )

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 
 from orderlake.functions.times import DayRange
 from orderlake.operators.columns import derive
-from orderlake.operators.groups import newest
+from orderlake.operators.groups import aggregate, newest
+from orderlake.orders.attributes import with_entities
 from orderlake.orders.completeness import failed_batches, in_batches
+from orderlake.orders.fact import fan_out
 from orderlake.plans.source import OrderSource
 from orderlake.sinks.scratch import Scratch
+from orderlake.sources.entities import STATUS
 from orderlake.warehouse.duplicates import replace_days_and_deduplicate
 from orderlake.warehouse.store import Run, Warehouse
 from orderlake.warehouse.stored import LOAD_ORDER, with_order_key
@@ -66,13 +69,18 @@ def reload_day(source: OrderSource, warehouse: Warehouse, clock: datetime, day:
     return run
 
 
-def preview_replacement(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Per day and order, what putting ``rebuilt`` in place of ``stored`` would do."""
+def preview(stored: DataFrame, orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Per day and order, what putting the rebuilt ``orders`` in place of ``stored`` would do."""
+    rebuilt = fan_out(with_entities(orders, responses, STATUS), responses, links)
     key = ["business_date", "order_key"]
-    old = newest(with_order_key(stored), key, LOAD_ORDER, ["order_status as old_status"], old_rows="count(*)")
-    new = newest(with_order_key(rebuilt), key, ["loaded_at"], ["order_status as new_status"], new_rows="count(*)")
+    old = newest(with_order_key(stored), key, LOAD_ORDER, ["order_status"], old_rows="count(*)")
+    new = aggregate(rebuilt, [*key, "order_status as new_status"], new_rows="count(*)")
     compared = old.join(new, key, "full").selectExpr(
-        *key, "coalesce(old_rows, 0) as old_rows", "coalesce(new_rows, 0) as new_rows", "old_status", "new_status"
+        *key,
+        "coalesce(old_rows, 0) as old_rows",
+        "coalesce(new_rows, 0) as new_rows",
+        "order_status as old_status",
+        "new_status",
     )
     return derive(
         compared,

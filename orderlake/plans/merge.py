@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from orderlake.functions.times import DAY_SET
 from orderlake.operators.columns import derive
 from orderlake.operators.joins import lookup
 from orderlake.orders.attributes import with_entities
@@ -21,9 +22,8 @@ def changed_orders(headers: DataFrame, responses: DataFrame, lines: DataFrame) -
 
     ``action`` is ``inserted`` or ``updated``, and ``stored_days`` lists the days that hold the order.
     """
-    stored = stored_orders(
-        lines, ["order_status as stored_status"], stored_days="collect_set(struct(business_date)).business_date"
-    )
+    stored = stored_orders(lines, ["order_status"], stored_days=DAY_SET)
+    stored = stored.withColumnRenamed("order_status", "stored_status")
     compared = with_entities(headers, responses, STATUS).join(stored, "order_key", "left")
     action = """case when stored_days is null then 'inserted'
                      when order_status <> 'na' and not order_status <=> stored_status then 'updated' end"""

@@ -7,11 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import demo
-from orderlake.functions.times import DayRange
-from orderlake.functions.values import literal
+from orderlake.functions.times import DayRange, on_days
 from orderlake.operators.groups import aggregate
 from orderlake.orders import completeness
-from orderlake.orders.fact import fact_headers, fact_rows
 from orderlake.orders.headers import order_headers
 from orderlake.plans import backfill, incremental, merge
 from orderlake.plans.source import OrderSource
@@ -66,12 +64,11 @@ def backfill_30_days(
         completed="bool_or(order_status = 'COMPLETED')",
         units="sum(quantity)",
     )
-    rebuilt = f"array_contains(array({', '.join(map(literal, sorted(run.replaced_days)))}), business_date)"
     return aggregate(
         orders,
         ["business_date"],
         stored_rows="sum(stored_rows)",
-        rebuilt_rows=f"sum(if({rebuilt}, stored_rows, 0))",
+        rebuilt_rows=f"sum(if({on_days(run.replaced_days)}, stored_rows, 0))",
         orders="count(*)",
         completed_orders="count_if(completed)",
         units="coalesce(sum(units), 0)",
@@ -93,11 +90,9 @@ def backfill_dry_run(
 ) -> DataFrame:
     """Per order, what rebuilding the last days would add, remove or change. Nothing is written."""
     in_range = DayRange.lookback(clock.date(), lookback_days).contains()
-    # The comparison uses no hashed column, so the salt plays no part.
-    orders = fact_headers(ORDER_PAGES.read(spark, folder), salt="").where(in_range)
+    orders = order_headers(ORDER_PAGES.read(spark, folder), ["business_date"]).where(in_range)
     responses, links = ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder)
-    rebuilt = fact_rows(orders, responses, links, salt="", clock=clock)
-    return backfill.preview_replacement(LOADED_LINES.read(spark, folder).where(in_range), rebuilt)
+    return backfill.preview(LOADED_LINES.read(spark, folder).where(in_range), orders, responses, links)
 
 
 def failed_batches(
@@ -106,10 +101,9 @@ def failed_batches(
     """Record and return the batches that a backfill could not rebuild because of corrupt responses."""
     headers = order_headers(ORDER_PAGES.read(spark, folder), ["business_date", "created_at"])
     orders = completeness.in_batches(headers, DayRange.lookback(clock.date(), lookback_days), backfill.BATCH_DAYS)
-    inspected = completeness.inspect_responses(ORDER_RESPONSES.read(spark, folder))
-    corrupt = completeness.corrupt_orders(inspected, LINK_RESPONSES.read(spark, folder))
+    dossier = completeness.Dossier.of_all(ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder))
     warehouse = Warehouse(spark, Scratch(spark).path("warehouse"))
-    warehouse.record_failed_batches(completeness.failed_batches(orders, corrupt), clock)
+    warehouse.record_failed_batches(completeness.failed_batches(orders, dossier.corrupt_orders()), clock)
     return warehouse.failed_batches().read().drop("checked_at")
 
 

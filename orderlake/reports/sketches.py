@@ -56,10 +56,11 @@ def heavy_skus(lines: DataFrame) -> DataFrame:
         sketch=f"approx_top_k_accumulate(sku, {_TRACKED_SKUS})",
         all_rows="count(*)",
     )
+    # The constant key spares tasks without input from combining nothing, which Spark cannot do.
     merged = aggregate(
-        partial, [], sketch=f"approx_top_k_combine(sketch, {_TRACKED_SKUS})", all_rows="sum(all_rows)"
+        partial, ["'all' as scope"], sketch=f"approx_top_k_combine(sketch, {_TRACKED_SKUS})", all_rows="sum(all_rows)"
     )
-    skus = merged.where("all_rows > 0").selectExpr(
+    skus = merged.selectExpr(
         "all_rows", f"inline(approx_top_k_estimate(sketch, {_TRACKED_SKUS})) as (sku, estimated_rows)"
     )
     return skus.where("estimated_rows >= 0.009 * all_rows").drop("all_rows")

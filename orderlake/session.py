@@ -10,6 +10,16 @@ SETTINGS = {
     # operators.joins.lookup leaves the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON bodies compress more than tenfold and are slow to decode, so few bytes are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load generates more than the default 100 classes, which each micro-batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams keep a row of state per order, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

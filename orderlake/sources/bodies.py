@@ -21,56 +21,60 @@ _STRICT_JSON = (
 )
 
 
-def is_valid(column: str = "body") -> str:
-    return f"coalesce(`{column}`.closed and size(`{column}`.parts) = 1, false)"
+def is_corrupt(column: str = "body") -> str:
+    return f"(`{column}_is_valid` is not true)"
 
 
-def value(column: str = "body") -> str:
-    """The decoded value; null if the text is not valid JSON or not of the declared type."""
-    return f"if({is_valid(column)}, `{column}`.parts[0], null)"
+def is_damaged(column: str = "body") -> str:
+    """Whether there is a text that is not valid JSON. Unlike ``is_corrupt``, false for a null."""
+    return f"(`{column}_is_valid` is false)"
 
 
 def payload(column: str = "body") -> str:
     """The object ``d`` of a response; null for an error or a corrupt body."""
-    return f"{value(column)}.d"
+    return f"`{column}`.d"
 
 
 def outcome(column: str = "body") -> str:
-    return f"""case when not {is_valid(column)} then 'corrupt'
+    return f"""case when {is_corrupt(column)} then 'corrupt'
                     when {payload(column)} is null then 'error'
                     when array_size({payload(column)}.results) = 0 then 'empty'
                     else 'ok' end"""
 
 
-def decode_json(rows: DataFrame, types: Mapping[str, str], **results: str) -> DataFrame:
+def decode_json(rows: DataFrame, types: Mapping[str, str], /, **results: str) -> DataFrame:
     """Replace JSON text columns, declared by ``types``, with ``results`` computed from them.
 
-    The results reach the decoded text through ``is_valid``, ``value``, ``payload`` and ``outcome``.
+    In the results, a column's name stands for its decoded value, which is null if the text is not
+    valid JSON or not of the declared type. The functions above tell those cases apart.
 
     Spark's parsers stop after the first complete value and would read ``502 Bad Gateway`` as a
-    number. So the text is framed as ``{"parts":[<text>],"closed":true}``, and is valid as a whole
-    if the frame holds one part and is read to its end. ``from_json`` is the fastest parser, but
+    number. So the text is framed as ``{"text":[<text>],"end of text":[]}``, and is valid as a whole
+    if that frame comes back intact with one value in it. ``from_json`` is the fastest parser, but
     cannot tell bad syntax from an unexpected type; the few texts it objects to are read again by
     the variant parser, which can.
     """
-    others = [f"`{name}`" for name in rows.columns if name not in types]
-    first_reading, second_reading = [], []
+    first_reading, second_reading, verdicts = [], [], []
     for name, sql_type in types.items():
-        frame = f"'struct<parts: array<{sql_type}>, closed: boolean, unread: string>'"
-        framed = f"""concat('{{"parts":[', `{name}`, '],"closed":true}}')"""
-        reread = f"try_variant_get(try_parse_json(`{name}`.unread), '$', {frame})"
-        first_reading.append(f"from_json({framed}, {frame}, {_STRICT_JSON}) as `{name}`")
-        second_reading.append(f"if(`{name}`.unread is null, `{name}`, {reread}) as `{name}`")
+        column = f"`{name}`"
+        frame = f"'struct<frame: map<string, array<{sql_type}>>, unread: string>'"
+        framed = f"""concat('{{"frame":{{"text":[', {column}, '],"end of text":[]}}}}')"""
+        reread = f"try_variant_get(try_parse_json({column}.unread), '$', {frame})"
+        valid = f"""({column}.unread is null and size({column}.frame) = 2
+                     and size({column}.frame['text']) = 1 and size({column}.frame['end of text']) = 0)"""
+        first_reading.append(f"from_json({framed}, {frame}, {_STRICT_JSON}) as {column}")
+        second_reading.append(f"coalesce({reread}, {column}) as {column}")
+        verdicts.append(f"if({valid}, {column}.frame['text'][0], null) as {column}")
+        verdicts.append(f"if({column} is null, null, {valid} is true) as `{name}_is_valid`")
     # Filters do not move below a generator. Through a plain projection each filter on a result
     # would be pushed down with a copy of the parser inside it.
     computed = ", ".join(f"{sql} as `{name}`" for name, sql in results.items())
-    return (
-        rows.selectExpr(*others, *first_reading)
-        .selectExpr(*others, *second_reading)
-        .selectExpr(*others, f"inline(array(struct({computed})))")
-    )
+    others = [f"`{name}`" for name in rows.columns if name not in types]
+    for step in (first_reading, second_reading, verdicts, [f"inline(array(struct({computed})))"]):
+        rows = rows.selectExpr(*others, *step)
+    return rows
 
 
-def decode_bodies(rows: DataFrame, shapes: Mapping[str, str], **results: str) -> DataFrame:
+def decode_bodies(rows: DataFrame, shapes: Mapping[str, str], /, **results: str) -> DataFrame:
     """``decode_json`` for response bodies, given the type of each one's ``d``."""
     return decode_json(rows, {name: f"struct<d: {shape}>" for name, shape in shapes.items()}, **results)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.columns import derive
 from orderlake.operators.groups import aggregate
+from orderlake.sinks.files import SharedPath
 from orderlake.sinks.scratch import Scratch
-from orderlake.sources.bodies import decode_json, value
+from orderlake.sources.bodies import decode_json
 from orderlake.sources.tables import RESPONSE_SCHEMA
 
 FOLDER_COLUMNS = ("entity", "fetch_date")
-FILE_SCHEMA = "value string, entity string, fetch_date date"
+FILE_SCHEMA = "value string, entity string, fetch_date string"
 LINE_SCHEMA = "struct<response_id: bigint, parent_key: string, fetched_at: timestamp_ntz, body: string>"
 
 
@@ -19,8 +20,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     It is ``damaged`` if it is not a JSON object, and ``incomplete`` if it lacks an id, key or time.
     The files are read as text because Spark's JSON source skips blank lines and unrolls arrays.
     """
-    text = spark.read.schema(FILE_SCHEMA).text(folder)
-    decoded = decode_json(derive(text, line="value"), {"value": LINE_SCHEMA}, response=value("value"))
+    text = derive(spark.read.schema(FILE_SCHEMA).text(folder), fetch_date="cast(fetch_date as date)")
+    if all(name.startswith(("_", ".")) for name in SharedPath(spark, folder).names()):
+        # With nothing landed, Spark would look for the folder columns inside the files.
+        text = text.where("false")
+    decoded = decode_json(derive(text, line="value"), {"value": LINE_SCHEMA}, response="value")
     problem = """case when response is null then 'damaged'
                       when response.response_id is null or response.parent_key is null
                            or response.fetched_at is null then 'incomplete' end"""

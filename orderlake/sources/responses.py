@@ -5,55 +5,64 @@ the greatest id), whatever its outcome. An entity is *missing* if it has no resp
 one is an error or corrupt: an older good answer never stands in.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from orderlake.functions.values import literal
 from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate, newest
+from orderlake.operators.groups import aggregate
 from orderlake.operators.joins import lookup
-from orderlake.sources.bodies import decode_bodies, payload
+from orderlake.sources.bodies import decode_bodies, is_damaged, payload
 from orderlake.sources.entities import Entity
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
 
-def of_current(value: str) -> str:
-    """An aggregate that takes ``value`` from the group's current response."""
-    return f"max_by({value}, struct({', '.join(FETCH_ORDER)}))"
+def of_current(column: str, among: str = "true") -> str:
+    """An aggregate that takes ``column`` from the current one of the responses ``among`` selects."""
+    return f"(max(struct({', '.join(FETCH_ORDER)}, {column})) filter (where {among})).{column}"
 
 
 def is_about(*entities: Entity) -> str:
     return f"entity in ({', '.join(literal(entity.name) for entity in entities)})"
 
 
-def current_responses(responses: DataFrame) -> DataFrame:
-    """The current response for each entity and parent, not decoded."""
-    return newest(responses, ["parent_key", "entity"], FETCH_ORDER, [*FETCH_ORDER, "body"])
-
+def decode_current(responses: DataFrame, entities: Sequence[Entity], list_corrupt: bool = False) -> DataFrame:
+    """One row per ``parent_key``, with a column named after each entity.
 
-def current_records(responses: DataFrame, key: str, *entities: Entity) -> DataFrame:
-    """One row per parent, as ``key``, with a column named after each entity.
+    The column holds the typed record or list, or null if the entity is missing. With
+    ``list_corrupt``, the column ``corrupt`` names the entities whose current body is corrupt.
 
-    The column holds the typed record or list, or null if the entity is missing. However many
-    entities are asked for, this is one scan and one shuffle, which superseded responses barely
-    reach, and only current bodies are decoded.
+    However many entities are asked for, this is one scan and one shuffle, which superseded
+    responses barely reach, and only current bodies are decoded.
     """
+    # An empty body is as corrupt as a null one, and leaves null to mean that there is no response.
+    landed = derive(responses.where(is_about(*entities)), body="coalesce(body, '')")
     bodies = aggregate(
-        responses.where(is_about(*entities)),
-        [f"parent_key as {key}"],
-        **{entity.name: f"{of_current('body')} filter (where {is_about(entity)})" for entity in entities},
-    )
-    return decode_bodies(
-        bodies,
-        {entity.name: entity.shape for entity in entities},
-        **{entity.name: entity.typed(payload(entity.name)) for entity in entities},
+        landed, ["parent_key"], **{entity.name: of_current("body", is_about(entity)) for entity in entities}
     )
+    results = {entity.name: entity.typed(payload(entity.name)) for entity in entities}
+    if list_corrupt:
+        names = (f"if({is_damaged(entity.name)}, {literal(entity.name)}, null)" for entity in entities)
+        results["corrupt"] = f"array_compact(array({', '.join(names)}))"
+    return decode_bodies(bodies, {entity.name: entity.shape for entity in entities}, **results)
+
+
+def current_records(responses: DataFrame, key: str, *entities: Entity) -> DataFrame:
+    """``decode_current``, with the parent's key named ``key``.
+
+    In place of landed responses this also takes a stored result of ``decode_current``, so that a
+    job with several steps decodes each body once.
+    """
+    decoded = decode_current(responses, entities) if "body" in responses.columns else responses
+    return decoded.selectExpr(f"parent_key as {key}", *(f"`{entity.name}`" for entity in entities))
 
 
 def scan_entities(responses: DataFrame, key: str, entity: Entity) -> DataFrame:
     """The fields of a single-record entity, for each parent whose record is not missing."""
-    records = current_records(responses, key, entity)
-    return records.where(f"`{entity.name}` is not null").selectExpr(key, f"`{entity.name}`.*")
+    present = current_records(responses, key, entity).where(f"`{entity.name}` is not null")
+    return present.selectExpr(key, *(f"`{entity.name}`.{column}" for column in entity.fields))
 
 
 def scan_children(responses: DataFrame, key: str, entity: Entity) -> DataFrame:

@@ -9,21 +9,19 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from orderlake.functions.keys import order_key
+from orderlake.functions.times import on_days
 from orderlake.operators.columns import derive
 from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
-from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import Day, Table, days_of
 
 LINE_KEY = ("order_number", "sku", "quantity")
 
 
-def surplus_rows(lines: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
-    """The id and day of every row but the last of its key, by ``precedence`` and then ``row_id``."""
-    order = ", ".join([*precedence, "row_id"])
-    groups = aggregate(lines, key, survivor=f"max(struct({order})).row_id", copies="count(*)")
-    contested = lookup(lines, groups.where("copies > 1"), key, "inner")
-    return contested.where("row_id <> survivor").select("row_id", "business_date")
+def days_with_duplicates(lines: DataFrame, key: Sequence[str]) -> set[Day]:
+    """Every day that holds a row whose key occurs again, on that day or another."""
+    # Only a hash of the key is shuffled. A collision could at worst add a day that needs no change.
+    daily = aggregate(lines, [f"xxhash64({', '.join(key)}) as key_hash", "business_date"], copies="count(*)")
+    return days_of(derive(daily, copies="sum(copies) over (partition by key_hash)").where("copies > 1"))
 
 
 def remove_duplicates(table: Table, key: Sequence[str] = LINE_KEY) -> None:
@@ -36,15 +34,14 @@ def replace_days_and_deduplicate(
 ) -> None:
     """Put ``rebuilt`` in place of ``days`` and leave one row per key, as a single change.
 
-    A rebuilt row beats a stored one, and among rebuilt rows the greatest order key wins. Duplicates
-    are found from the key columns alone, and only the days that lose a row are rewritten.
+    A rebuilt row beats a stored one, and among rebuilt rows the greatest order key wins. Of the
+    whole table only the key columns are read; days without a duplicate are not rewritten.
     """
     days = set(days)
-    stored = derive(table.read(table.days() - days), rebuilt_order="cast(null as string)")
+    stored = derive(table.read(table.days() - days), rebuilt_order="string(null)")
     contenders = stored.unionByName(derive(rebuilt, rebuilt_order=order_key()))
-    with Scratch(table.spark) as scratch:
-        surplus = scratch.keep(surplus_rows(contenders, key, ["rebuilt_order"]))
-        thinned_days = days_of(surplus) - days
-        if days or thinned_days:
-            rows = table.read(thinned_days).unionByName(rebuilt).join(surplus, "row_id", "left_anti")
-            table.replace_days(days | thinned_days, rows)
+    days |= days_with_duplicates(contenders, key)
+    if days:
+        # Spark applies this limit within each task first, so a key with many copies skews nothing.
+        place = f"row_number() over (partition by {', '.join(key)} order by rebuilt_order desc, row_id desc)"
+        table.replace_days(days, derive(contenders.where(on_days(days)), place=place).where("place = 1"))

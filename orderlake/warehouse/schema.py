@@ -1,6 +1,11 @@
 """Schemas of the warehouse's tables."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
 from orderlake.functions.values import MONEY
+from orderlake.sinks.table import Table
 from orderlake.sources.tables import SourceTable
 
 LINE_SCHEMA = {
@@ -76,6 +81,20 @@ FAILED_BATCH_SCHEMA = {
     "checked_at": "timestamp_ntz",
 }
 
-# The order-line table and the run log as plain Parquet next to the landed responses.
-LOADED_LINES = SourceTable("loaded_lines", LINE_SCHEMA)
-LOAD_RUNS = SourceTable("load_runs", RUN_SCHEMA)
+
+@dataclass(frozen=True)
+class WarehouseTable(SourceTable):
+    """A table that the loads keep in ``<folder>/<name>``, or a plain Parquet extract of it."""
+
+    day_column: str | None = None
+
+    def open(self, spark: SparkSession, folder: str, version: int | None = None) -> Table:
+        return Table(spark, f"{folder}/{self.name}", self.schema, self.day_column, version)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        live = self.open(spark, folder)
+        return live.read() if live.version else super().read(spark, folder)
+
+
+LOADED_LINES = WarehouseTable("loaded_lines", LINE_SCHEMA, "business_date")
+LOAD_RUNS = WarehouseTable("load_runs", RUN_SCHEMA)

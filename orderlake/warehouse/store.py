@@ -14,7 +14,7 @@ from orderlake.operators.columns import derive
 from orderlake.sinks.journals import LogTable
 from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import Day, Table
-from orderlake.warehouse.schema import FAILED_BATCH_SCHEMA, LINE_SCHEMA, LOADED_LINES, RUN_SCHEMA
+from orderlake.warehouse.schema import FAILED_BATCH_SCHEMA, LOAD_RUNS, LOADED_LINES, RUN_SCHEMA
 
 
 @dataclass
@@ -45,10 +45,10 @@ class Warehouse:
         return warehouse
 
     def lines(self, version: int | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/order_lines", LINE_SCHEMA, "business_date", version)
+        return LOADED_LINES.open(self.spark, self.path, version)
 
     def runs(self) -> LogTable:
-        return LogTable(self.spark, f"{self.path}/load_runs", RUN_SCHEMA)
+        return LogTable(self.spark, f"{self.path}/{LOAD_RUNS.name}", RUN_SCHEMA)
 
     def failed_batches(self) -> LogTable:
         return LogTable(self.spark, f"{self.path}/failed_batches", FAILED_BATCH_SCHEMA)
