@@ -1,6 +1,7 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing Spark's results with DuckDB's and with plain Python's."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -33,6 +34,24 @@ def bag(table: pa.Table | DataFrame) -> Counter:
     )
 
 
+def rows_of(rows: DataFrame | Iterable[tuple], *columns: str) -> list[tuple]:
+    """Rows, or some of their columns, in the order of their text."""
+    if isinstance(rows, DataFrame):
+        rows = bag(rows.selectExpr(*columns) if columns else rows).elements()
+    return sorted(rows, key=str)
+
+
+def brute_force_groups(edges: Iterable[tuple]) -> list[list]:
+    """The connected components of a graph, sorted."""
+    group_of = {}
+    for a, b in edges:
+        smaller, larger = sorted((group_of.setdefault(a, [a]), group_of.setdefault(b, [b])), key=len)
+        if smaller is not larger:
+            larger += smaller
+            group_of.update(dict.fromkeys(smaller, larger))
+    return sorted(sorted(group) for node, group in group_of.items() if node == group[0])
+
+
 def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same column names, order and types, and the same rows in any order."""
     actual = actual.toArrow()
