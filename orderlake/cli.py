@@ -9,7 +9,7 @@ import os
 import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +43,12 @@ def extract_orders(spark: SparkSession, args: Namespace) -> None:
     _show(_extraction(spark, args).orders(windows))
 
 
+def refetch(spark: SparkSession, args: Namespace) -> None:
+    """Repeat the absent and corrupt requests for the orders of today and the days before."""
+    today = _clock(args).date()
+    _show(_extraction(spark, args).refetch(DayRange(today - timedelta(args.days), today), args.zone))
+
+
 def extract_catalog(spark: SparkSession, args: Namespace) -> None:
     """Land all products, stock levels and promotion rules."""
     _show(_extraction(spark, args).catalog())
@@ -50,8 +56,7 @@ def extract_catalog(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land responses from JSON Lines files, setting damaged lines aside."""
-    table = _RESPONSE_TABLES[args.table].path(args.folder)
-    _show(json_lines.ingest(spark, args.files, table, f"{args.folder}/damaged_lines.parquet"))
+    _show(json_lines.ingest(spark, args.files, _RESPONSE_TABLES[args.table], args.folder))
 
 
 def load(spark: SparkSession, args: Namespace) -> bool:
@@ -92,7 +97,8 @@ def import_lines(spark: SparkSession, args: Namespace) -> None:
 
 def export_text(spark: SparkSession, args: Namespace) -> None:
     """Write the table in its all-text form to a new Parquet folder."""
-    text.export_strings(_lines(spark, args).read()).write.parquet(args.target)
+    export = text.export_legacy if args.legacy else text.export_strings
+    export(_lines(spark, args).read()).write.parquet(args.target)
 
 
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +178,7 @@ def _lines(spark: SparkSession, args: Namespace) -> Table:
 
 
 def _load_arguments(spark: SparkSession, args: Namespace) -> tuple[OrderSource, Warehouse, datetime]:
-    source = OrderSource(spark, args.folder, _salt(spark), args.zone, args.fetched_since)
+    source = OrderSource(spark, args.folder, _salt(spark), args.zone, args.skip_history)
     return source, Warehouse(spark, args.folder), _clock(args)
 
 
@@ -202,7 +208,7 @@ def build_parser() -> ArgumentParser:
     common.add_argument("--clock", type=time, help="the local time to run at (default: now)")
     common.add_argument("--zone", default=SHOP_ZONE, help="the shop's time zone, as in --zone=%(default)s")
     loading = ArgumentParser(add_help=False)
-    loading.add_argument("--fetched-since", type=time, help="skip responses fetched before this UTC time")
+    loading.add_argument("--skip-history", action="store_true", help="read only responses as recent as the orders")
     calling = ArgumentParser(add_help=False)
     calling.add_argument("--api-url", required=True)
     calling.add_argument("--token-url", required=True)
@@ -219,6 +225,7 @@ def build_parser() -> ArgumentParser:
     options = add("extract-orders", extract_orders, calling)
     options.add_argument("--first", type=day)
     options.add_argument("--last", type=day)
+    add("refetch", refetch, calling).add_argument("--days", type=int, default=30)
     add("extract-catalog", extract_catalog, calling)
     options = add("ingest", ingest)
     options.add_argument("files", help="a folder of entity=<name>/fetch_date=<day>/ folders")
@@ -242,7 +249,9 @@ def build_parser() -> ArgumentParser:
     options = add("import", import_lines)
     options.add_argument("source")
     options.add_argument("--legacy", action="store_true")
-    add("export-text", export_text).add_argument("target")
+    options = add("export-text", export_text)
+    options.add_argument("target")
+    options.add_argument("--legacy", action="store_true", help="only the old table's columns, by their old names")
     add("unused-folders", unused_folders).add_argument("--keep-versions", type=int, default=1)
 
     add("check-freshness", check_freshness).add_argument("--limit", type=int, default=STALE_SECONDS)

@@ -19,13 +19,13 @@ def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, value: str)
 
     A run has its number ``seq``, ``valid_from``, ``valid_to`` (the next run's start) and ``length``.
     """
-    days = _runs_within_days(rows, key, time, tiebreak, value)
-    # Only a day's first and last piece can belong to a run that crosses midnight.
-    by_key = f"over (partition by {key} order by day, piece)"
-    edges = days.where("piece = 1 or valid_to is null").selectExpr(
+    pieces = _runs_within_hours(rows, key, time, tiebreak, value)
+    # Only the first and last piece of an hour can belong to a run that reaches beyond it.
+    by_key = f"over (partition by {key} order by hour, piece)"
+    edges = pieces.where("piece = 1 or valid_to is null").selectExpr(
         key,
         value,
-        "day",
+        "hour",
         "piece",
         "length",
         "valid_from",
@@ -37,30 +37,30 @@ def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, value: str)
         edges,
         [key, "seq", value],
         valid_from="min(valid_from)",
-        valid_to="max_by(valid_to, day)",
+        valid_to="max_by(valid_to, hour)",
         length="sum(length)",
     )
-    first_numbers = edges.where("piece = 1").selectExpr(key, "day", "seq as first_seq")
-    inner = lookup(days.where("piece > 1 and valid_to is not null"), first_numbers, [key, "day"])
+    first_numbers = edges.where("piece = 1").selectExpr(key, "hour", "seq as first_seq")
+    inner = lookup(pieces.where("piece > 1 and valid_to is not null"), first_numbers, [key, "hour"])
     return stitched.unionByName(derive(inner, seq="first_seq + piece - 1").select(stitched.columns))
 
 
-def _runs_within_days(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
-    by_day = f"partition by {key}, day order by {time}, {tiebreak}"
+def _runs_within_hours(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
+    by_hour = f"partition by {key}, hour order by {time}, {tiebreak}"
     numbered = derive(
-        derive(rows, day=f"cast({time} as date)"),
-        position=f"row_number() over ({by_day})",
-        previous=f"lag({value}) over ({by_day})",
-        day_length=f"count(*) over ({by_day} rows between unbounded preceding and unbounded following)",
+        derive(rows, hour=f"{whole_seconds(EPOCH, time)} div 3600"),
+        position=f"row_number() over ({by_hour})",
+        previous=f"lag({value}) over ({by_hour})",
+        hour_length=f"count(*) over ({by_hour} rows between unbounded preceding and unbounded following)",
     )
     return numbered.where(f"not (previous <=> {value})").selectExpr(
         key,
         value,
-        "day",
-        f"row_number() over ({by_day}) as piece",
+        "hour",
+        f"row_number() over ({by_hour}) as piece",
         f"{time} as valid_from",
-        f"lead({time}) over ({by_day}) as valid_to",
-        f"coalesce(lead(position) over ({by_day}), day_length + 1) - position as length",
+        f"lead({time}) over ({by_hour}) as valid_to",
+        f"coalesce(lead(position) over ({by_hour}), hour_length + 1) - position as length",
     )
 
 
@@ -91,7 +91,8 @@ def trailing_day_totals(rows: DataFrame, key: str, time: str, amounts: Mapping[s
                          struct(cast(cast({tomorrow} as date) as timestamp_ntz) as moment, 1 as sign),
                          struct({tomorrow} as moment, -1 as sign)))""",
     )
-    net = aggregate(changes, [key, f"moment as {time}"], **{name: f"sum(if(sign > 0, {name}, -{name}))" for name in amounts})
+    signed_sums = {name: f"sum(if(sign > 0, {name}, -{name}))" for name in amounts}
+    net = aggregate(changes, [key, f"moment as {time}"], **signed_sums)
     so_far = f"over (partition by {key}, cast({time} as date) order by {time} rows unbounded preceding)"
     return lookup(rows, derive(net, **{name: f"sum({name}) {so_far}" for name in amounts}), [key, time])
 

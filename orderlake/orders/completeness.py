@@ -44,15 +44,15 @@ _LINK_KEYS = {
 
 
 def _links_needed() -> str:
+    """An order's distinct follow-up requests, as an array."""
     lists = (
-        f"transform(array_compact({keys}), key -> struct({literal(entity)} as entity, key as parent_key))"
+        f"transform(array_distinct(array_compact({keys})), key -> struct('{entity}' as entity, key as parent_key))"
         for entity, keys in _LINK_KEYS.items()
     )
     return f"flatten(array_compact(array({', '.join(lists)})))"
 
 
-def link_requests(responses: DataFrame) -> DataFrame:
-    """The distinct follow-up requests that the responses call for: ``entity`` and ``parent_key``."""
+def _order_links(responses: DataFrame) -> DataFrame:
     linking = current_records(
         responses,
         "order_key",
@@ -61,7 +61,12 @@ def link_requests(responses: DataFrame) -> DataFrame:
         entities.CONSIGNMENTS.only("consignment_code"),
         entities.DELIVERY_ADDRESS.only("address_id"),
     )
-    return linking.selectExpr(f"inline({_links_needed()})").distinct()
+    return linking.selectExpr("order_key", f"inline({_links_needed()})")
+
+
+def link_requests(responses: DataFrame) -> DataFrame:
+    """The distinct follow-up requests that the responses call for: ``entity`` and ``parent_key``."""
+    return _order_links(responses).select("entity", "parent_key").distinct()
 
 
 @dataclass(frozen=True)
@@ -109,21 +114,30 @@ def mark_corrupt(responses: DataFrame) -> DataFrame:
 def refetch_list(orders: DataFrame, responses: DataFrame) -> DataFrame:
     """The requests to repeat: required entities that never landed or whose current body is corrupt."""
     names = ", ".join(literal(entity.name) for entity in REQUIRED_ENTITIES)
-    expected = orders.selectExpr("order_key", "business_date", f"explode(array({names})) as entity")
+    expected = orders.selectExpr("order_key as parent_key", f"explode(array({names})) as entity", "business_date")
+    required = responses.where(is_about(*REQUIRED_ENTITIES))
+    return _unanswered(expected, required).withColumnRenamed("parent_key", "order_key")
+
+
+def link_refetch_list(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
+    """The follow-up requests to repeat, each with the number of ``orders`` that wait for it."""
+    needed = _order_links(responses).join(orders, "order_key", "left_semi")
+    return _unanswered(aggregate(needed, ["parent_key", "entity"], orders="count(*)"), links)
+
+
+def _unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
     landed = aggregate(
-        mark_corrupt(responses.where(is_about(*REQUIRED_ENTITIES))),
-        ["parent_key as order_key", "entity"],
-        attempts="count(distinct response_id)",
+        mark_corrupt(responses).distinct(),
+        ["parent_key", "entity"],
+        attempts="count(*)",
         last_fetched_at="max(fetched_at)",
         corrupt=of_current("corrupt"),
     )
     return (
-        expected.join(landed, ["order_key", "entity"], "left")
+        requests.join(landed, ["parent_key", "entity"], "left")
         .where("corrupt is not false")
         .selectExpr(
-            "order_key",
-            "entity",
-            "business_date",
+            *requests.columns,
             "if(corrupt, 'corrupt', 'absent') as reason",
             "coalesce(attempts, 0) as attempts",
             "last_fetched_at",

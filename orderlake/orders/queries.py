@@ -133,3 +133,8 @@ def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
     """The requests to repeat because an entity of a listed order is absent or corrupt."""
     orders = headers.order_headers(ORDER_PAGES.read(spark, folder), ["business_date"])
     return completeness.refetch_list(orders, ORDER_RESPONSES.read(spark, folder))
+
+
+def link_refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The follow-up requests to repeat because their answer is absent or corrupt."""
+    return completeness.link_refetch_list(_listed(spark, folder), *_responses_and_links(spark, folder))

@@ -1,12 +1,5 @@
--- uses: required_requests, order_lines, latest_transactions, consignment_status, order_countries
-with needs (order_key, entity, parent_key) as (
-    select order_key, entity, order_key from required_requests
-    union all select order_key, 'product', entry_key from order_lines
-    union all select order_key, 'consignmentStatus', consignment_code from consignment_status
-    union all select order_key, 'region', address_id from order_countries
-    union all
-    select order_key, 'paymentEntries', first(transaction_code order by pos) from latest_transactions group by 1
-)
+-- uses: required_requests, order_links
 select distinct order_key
-from needs join decoded_responses using (entity, parent_key)
+from (select * from order_links union all select order_key, entity, order_key from required_requests)
+join decoded_responses using (entity, parent_key)
 where is_current and outcome = 'corrupt'

@@ -35,6 +35,7 @@ def backfill(
     """
     with warehouse.logged_run(f"D-{lookback_days}", clock) as run, Scratch(warehouse.spark) as scratch:
         days = DayRange.lookback(clock.date(), lookback_days)
+        source = source.from_day(days.first)
         orders = scratch.keep(in_batches(source.headers(), days, batch_days))
         dossier = source.dossier(orders, scratch)
 
@@ -57,6 +58,7 @@ def backfill(
 
 def reload_day(source: OrderSource, warehouse: Warehouse, clock: datetime, day: date) -> Run:
     """Replace one day by its rebuilt rows, unless one of its orders is corrupt. Duplicates stay."""
+    source = source.from_day(day)
     with warehouse.logged_run("Reload", clock) as run, Scratch(warehouse.spark) as scratch:
         orders = scratch.keep(source.headers().where(DayRange.single(day).contains()))
         dossier = source.dossier(orders, scratch)

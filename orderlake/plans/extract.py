@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.times import SHOP_ZONE, DayRange, to_second_text
 from orderlake.functions.values import literal
-from orderlake.operators.columns import conform, derive, stack
+from orderlake.operators.columns import derive, stack
 from orderlake.operators.groups import aggregate
-from orderlake.orders.completeness import REQUIRED_ENTITIES, link_requests
-from orderlake.orders.headers import listed_orders
+from orderlake.orders.completeness import REQUIRED_ENTITIES, link_refetch_list, link_requests, refetch_list
+from orderlake.orders.headers import listed_orders, order_headers
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities, tables
 from orderlake.sources.entities import Entity
@@ -92,12 +92,29 @@ class Extraction:
             regions = scan_entities(links, "address_id", entities.REGION.only("region_key")).select("region_key")
             lookups = self._fetch(_requests(regions, [entities.COUNTRY, entities.REGION_NAMES]), scratch)
             # The pages land last, so that no load sees an order before its responses.
-            self._land(lookups, tables.LOOKUP_RESPONSES)
-            self._land(links, tables.LINK_RESPONSES)
-            self._land(responses, tables.ORDER_RESPONSES)
-            self._land(pages, tables.ORDER_PAGES)
+            tables.LOOKUP_RESPONSES.append(lookups, self.folder)
+            tables.LINK_RESPONSES.append(links, self.folder)
+            tables.ORDER_RESPONSES.append(responses, self.folder)
+            tables.ORDER_PAGES.append(pages, self.folder)
             return self._tally(pages, responses, links, lookups)
 
+    def refetch(self, days: DayRange, zone: str = SHOP_ZONE) -> DataFrame:
+        """Repeat only the absent and corrupt requests of some days' orders, to mend failed batches."""
+
+        def landed(table: SourceTable) -> DataFrame:
+            return table.read(self.spark, self.folder)
+
+        with Scratch(self.spark) as scratch:
+            headers = order_headers(landed(tables.ORDER_PAGES), ["business_date"], zone)
+            orders = scratch.keep(headers.where(days.contains()))
+            gaps = refetch_list(orders, landed(tables.ORDER_RESPONSES))
+            responses = self._fetch(gaps.selectExpr("entity", "order_key as parent_key"), scratch)
+            tables.ORDER_RESPONSES.append(responses, self.folder)
+            link_gaps = link_refetch_list(orders, landed(tables.ORDER_RESPONSES), landed(tables.LINK_RESPONSES))
+            links = self._fetch(link_gaps.select("entity", "parent_key"), scratch)
+            tables.LINK_RESPONSES.append(links, self.folder)
+            return self._tally(responses, links)
+
     def catalog(self) -> DataFrame:
         """Land all products with their entities, stock levels and promotion rules. Returns a tally."""
         collections = self.spark.sql(
@@ -117,11 +134,11 @@ class Extraction:
                 _requests(versions, [entities.CATALOG]).union(_requests(categories, [entities.CATEGORY_NAMES])),
                 scratch,
             )
-            self._land(lookups, tables.LOOKUP_RESPONSES)
-            self._land(responses, tables.CATALOG_RESPONSES)
-            self._land(products, tables.PRODUCT_RECORDS)
-            self._land(stock, tables.STOCK_LEVELS)
-            self._land(rules, tables.PROMOTION_RULES)
+            tables.LOOKUP_RESPONSES.append(lookups, self.folder)
+            tables.CATALOG_RESPONSES.append(responses, self.folder)
+            tables.PRODUCT_RECORDS.append(products, self.folder)
+            tables.STOCK_LEVELS.append(stock, self.folder)
+            tables.PROMOTION_RULES.append(rules, self.folder)
             return self._tally(pages, responses, lookups)
 
     def _list(self, listings: DataFrame, scratch: Scratch) -> DataFrame:
@@ -150,10 +167,6 @@ class Extraction:
         elements = listed_elements(pages, collection).drop("fetched_at").join(counted, "listing_id")
         return derive(elements, record_id=f"listing_id + (page - 1L) * {self.page_size} + pos")
 
-    def _land(self, rows: DataFrame, table: SourceTable) -> None:
-        partition = "entity" if "entity" in table.schema else None
-        conform(rows, table.schema).write.parquet(table.path(self.folder), "append", partition)
-
     def _tally(self, *waves: DataFrame) -> DataFrame:
         fetched = stack(wave.select("entity", "attempts", "answered") for wave in waves)
         tally = aggregate(

@@ -19,6 +19,12 @@ from orderlake.warehouse.stored import loaded_keys
 
 JOB_NAME = "Realtime"
 
+_ORDER_COUNTS = {
+    "source_orders": "count_if(listed)",
+    "stored_orders": "count_if(stored)",
+    "new_orders": "count_if(not stored)",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -32,16 +38,12 @@ def match_day(headers: DataFrame, lines: DataFrame, day: date) -> DataFrame:
 
 def incremental_load(source: OrderSource, warehouse: Warehouse, clock: datetime) -> Run:
     """Load the new orders of the day of ``clock`` (local time). Finding none is a success."""
+    today = clock.date()
+    source = source.from_day(today)
     with warehouse.logged_run(JOB_NAME, clock) as run, Scratch(warehouse.spark) as scratch:
-        table, today = warehouse.lines(), clock.date()
+        table = warehouse.lines()
         orders = scratch.keep(match_day(source.headers(), table.read([today]), today))
-        run.counts = aggregate(
-            orders,
-            [],
-            source_orders="count_if(listed)",
-            stored_orders="count_if(stored)",
-            new_orders="count_if(not stored)",
-        ).first().asDict()
+        run.counts = aggregate(orders, [], **_ORDER_COUNTS).first().asDict()
         log.info("orders of %s: %s", today, run.counts)
         if run.counts["new_orders"]:
             new = orders.where("not stored")

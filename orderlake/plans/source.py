@@ -1,7 +1,7 @@
 """Where a load reads from, and how the shop's data is to be interpreted."""
 
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +17,23 @@ from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSE
 class OrderSource:
     """A landing folder, with the salt for personal identifiers and the shop's time zone.
 
-    ``fetched_since`` (UTC) reaches the Parquet scans, so that a load of recent days can skip the
-    files of a long history.
+    With ``skip_history``, a load reads nothing that was fetched before its first day, so it skips
+    most files of a long history. That is exact if each order's links are fetched along with the
+    order, as ``plans.extract`` does, and not taken over from an earlier order.
     """
 
     spark: SparkSession
     folder: str
     salt: str = field(repr=False)
     zone: str = SHOP_ZONE
+    skip_history: bool = False
     fetched_since: datetime | None = None
 
+    def from_day(self, day: date) -> "OrderSource":
+        """This source, for the orders created on ``day`` or later."""
+        # Fetch times are in UTC; a day's margin covers every time zone.
+        return replace(self, fetched_since=datetime.combine(day - timedelta(1), time())) if self.skip_history else self
+
     def read(self, table: SourceTable) -> DataFrame:
         rows = table.read(self.spark, self.folder)
         return rows.where(f"fetched_at >= {literal(self.fetched_since)}") if self.fetched_since else rows

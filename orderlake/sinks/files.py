@@ -26,6 +26,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry of this folder matches a glob pattern."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():

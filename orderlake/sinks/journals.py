@@ -25,9 +25,9 @@ class LogTable:
     def append(self, rows: DataFrame) -> None:
         self._table.append(rows)
         if len(self._table.folders) > self._fold_after:
-            # If another job appends meanwhile, the folding is left to the next one.
+            # A conflict only means that another job has just done the folding.
             with suppress(ConcurrentChange):
-                self._table.overwrite(self.read().hint("rebalance"))
+                self._table.replace_days((), self.read().hint("rebalance"), tidied=self._table.days())
 
 
 class KeyedTable:

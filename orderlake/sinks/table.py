@@ -12,7 +12,7 @@ versions stay readable. No file is ever deleted: see ``Table.unused_folders``.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from uuid import uuid4
 
@@ -66,34 +66,36 @@ class Table:
     def days(self) -> set[Day]:
         return set(map(_day_of, self.folders))
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of some days, whose folders alone are then listed and read."""
-        wanted = self.days() if days is None else set(days)
-        return self._scan(folder for folder in self.folders if _day_of(folder) in wanted)
+        return self._scan(self.folders if days is None else self._folders_of(days))
 
     def read_since(self, version: int) -> DataFrame:
         """The rows that were written after an earlier version."""
         return self._scan(self.folders - self._folders_at(version))
 
-    def append(self, rows: DataFrame, based_on: Iterable[Day] = ()) -> int:
+    def append(self, rows: DataFrame, based_on: Collection[Day] = ()) -> int:
         """Add rows and return how many, unless another job changed a day they are ``based_on``."""
         written, count = self._write(rows)
-        self._publish(written, dropped=set(), based_on=set(based_on))
+        self._publish(added=written, removed=set(), based_on=based_on)
         return count
 
-    def replace_days(self, days: Iterable[Day], rows: DataFrame) -> int:
-        """Drop ``days``, also those that ``rows`` leave empty, and add ``rows`` in the same step."""
-        days = set(days)
+    def replace_days(self, days: Collection[Day], rows: DataFrame, tidied: Collection[Day] = ()) -> int:
+        """Drop ``days``, also those that ``rows`` leave empty, and add ``rows`` in the same step.
+
+        The ``tidied`` days are replaced too, but keep whatever other jobs append to them meanwhile,
+        so that a long clean-up and a frequent load can run side by side.
+        """
         written, count = self._write(rows)
-        self._publish(written, dropped=days, based_on=days)
+        self._publish(added=written, removed=self._folders_of({*days, *tidied}), based_on=days)
         return count
 
     def overwrite(self, rows: DataFrame) -> int:
         return self.replace_days(self.days() | {None}, rows)
 
-    def delete_days(self, days: Iterable[Day]) -> None:
+    def delete_days(self, days: Collection[Day]) -> None:
         """Drop whole days without reading or writing any row."""
-        self._publish(set(), dropped=set(days), based_on=set())
+        self._publish(added=set(), removed=self._folders_of(days), based_on=days)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last versions needs, for the owner to expire between runs."""
@@ -124,14 +126,14 @@ class Table:
         count = written.get["count"]
         return (self._folders_in(name) if count else set()), count
 
-    def _publish(self, written: set[str], dropped: set[Day], based_on: set[Day]) -> None:
+    def _publish(self, added: set[str], removed: set[str], based_on: Collection[Day]) -> None:
         """Apply a change on top of the latest version, which may be newer than this one."""
         while True:
             version = self._latest_version()
             current = self._folders_at(version)
-            if based_on & set(map(_day_of, current ^ self.folders)):
+            if removed - current or any(_day_of(folder) in based_on for folder in current ^ self.folders):
                 raise ConcurrentChange(f"{self._data} has changed since version {self.version}")
-            folders = {folder for folder in current if _day_of(folder) not in dropped} | written
+            folders = (current - removed) | added
             if folders == current:
                 break
             version += 1
@@ -139,6 +141,9 @@ class Table:
                 break
         self.version, self.folders = version, folders
 
+    def _folders_of(self, days: Collection[Day]) -> set[str]:
+        return {folder for folder in self.folders if _day_of(folder) in days}
+
     def _folders_in(self, write: str) -> set[str]:
         if not self.day_column:
             return {write}

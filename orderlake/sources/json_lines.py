@@ -7,12 +7,17 @@ from orderlake.operators.groups import aggregate
 from orderlake.sinks.files import SharedPath
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources.bodies import decode_json
-from orderlake.sources.tables import RESPONSE_SCHEMA
+from orderlake.sources.tables import SourceTable
 
 FOLDER_COLUMNS = ("entity", "fetch_date")
 FILE_SCHEMA = "value string, entity string, fetch_date string"
 LINE_SCHEMA = "struct<response_id: bigint, parent_key: string, fetched_at: timestamp_ntz, body: string>"
 
+QUARANTINE = SourceTable(
+    "damaged_lines",
+    {"entity": "string", "fetch_date": "date", "problem": "string", "line": "string", "copies": "bigint"},
+)
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line. A line that is no response has a ``problem`` and keeps its text in ``line``.
@@ -21,7 +26,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     The files are read as text because Spark's JSON source skips blank lines and unrolls arrays.
     """
     text = derive(spark.read.schema(FILE_SCHEMA).text(folder), fetch_date="cast(fetch_date as date)")
-    if all(name.startswith(("_", ".")) for name in SharedPath(spark, folder).names()):
+    if not SharedPath(spark, folder).holds("[!_.]*"):
         # With nothing landed, Spark would look for the folder columns inside the files.
         text = text.where("false")
     decoded = decode_json(derive(text, line="value"), {"value": LINE_SCHEMA}, response="value")
@@ -33,20 +38,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest(spark: SparkSession, folder: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Append a folder's distinct responses and its bad lines to two tables; return counts per folder.
+def ingest(spark: SparkSession, files: str, table: SourceTable, folder: str) -> DataFrame:
+    """Append the distinct responses in ``files`` to a table of ``folder``, and quarantine bad lines.
 
-    The response table is partitioned by entity, so a job that needs one entity reads only that.
-    Ingesting a folder again is harmless: every reader treats rows with one response id as copies.
+    Returns counts per entity and day. Ingesting the same files again is harmless: every reader
+    treats rows with one response id as copies.
     """
-    lines = read_lines(spark, folder)
+    lines = read_lines(spark, files)
     # All three results come from this one, so the files are read and decoded once.
     distinct = aggregate(lines, lines.columns, copies="count(*)").persist()
     try:
-        good = distinct.where("problem is null").select(*RESPONSE_SCHEMA)
-        bad = distinct.where("problem is not null").select(*FOLDER_COLUMNS, "problem", "line", "copies")
-        good.sortWithinPartitions("entity", "fetched_at").write.parquet(table_path, "append", "entity")
-        bad.hint("rebalance").write.parquet(quarantine_path, "append")
+        table.append(distinct.where("problem is null").sortWithinPartitions("entity", "fetched_at"), folder)
+        QUARANTINE.append(distinct.where("problem is not null").hint("rebalance", "entity"), folder)
         return Scratch(spark).keep(_count_lines(distinct))
     finally:
         distinct.unpersist()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.columns import Schema, ddl
+from orderlake.operators.columns import Schema, conform, ddl
 from orderlake.sinks.files import SharedPath
 
 
@@ -32,6 +32,16 @@ class SourceTable:
         reader = spark.readStream.schema(ddl(self.schema)).option("maxFilesPerTrigger", files_per_batch)
         return self._without_extra_partitions(reader.parquet(path))
 
+    def append(self, rows: DataFrame, folder: str) -> None:
+        """Land more rows.
+
+        Responses go into a folder per entity, so that a job reads only the entities it needs. A table
+        that already holds loose files stays that way, because Spark cannot read a mixture.
+        """
+        path = self.path(folder)
+        by_entity = "entity" in self.schema and not SharedPath(rows.sparkSession, path).holds("*.parquet")
+        conform(rows, self.schema).write.parquet(path, "append", "entity" if by_entity else None)
+
     def _without_extra_partitions(self, rows: DataFrame) -> DataFrame:
         return rows if rows.columns == list(self.schema) else rows.select(*self.schema)
 

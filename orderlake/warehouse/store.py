@@ -54,11 +54,14 @@ class Warehouse:
         return LogTable(self.spark, f"{self.path}/failed_batches", FAILED_BATCH_SCHEMA)
 
     def last_merge(self) -> Table:
-        """The orders that the last merge of changed orders inserted or updated."""
+        """The orders that the last merge set out to insert or update."""
         return Table(self.spark, f"{self.path}/last_merge", {"order_key": "string", "action": "string"})
 
     def record_failed_batches(self, batches: DataFrame, clock: datetime) -> None:
-        self.failed_batches().append(derive(batches, checked_at=literal(clock)))
+        """Append the batches that a run found failed, except those it recorded before a restart."""
+        log = self.failed_batches()
+        stamped = derive(batches, checked_at=literal(clock))
+        log.append(stamped.join(log.read(), ["batch_start", "batch_end", "checked_at"], "left_anti"))
 
     @contextmanager
     def logged_run(self, job: str, clock: datetime) -> Iterator[Run]:

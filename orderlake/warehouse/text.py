@@ -70,6 +70,11 @@ def export_strings(lines: DataFrame, null_text: str = "None") -> DataFrame:
     return lines.selectExpr(*(f"coalesce({text}, {literal(null_text)}) as {name}" for name, text in texts.items()))
 
 
+def export_legacy(lines: DataFrame) -> DataFrame:
+    """The text export with just the old table's columns, by their old names."""
+    return export_strings(lines).selectExpr(*(f"{new} as {old}" for old, new in LEGACY_NAMES.items()))
+
+
 def import_legacy(legacy: DataFrame) -> DataFrame:
     """Rows of the old table with today's names and types. A bad value nulls only its own field."""
     legacy = legacy.toDF(*(name.lower() for name in legacy.columns))

@@ -18,7 +18,8 @@ def awkward_shop() -> Shop:
 
 def _listings(shop: Shop) -> None:
     shop.page(page=None, body="2001")
-    shop.page(listed("01", guid="first page"), listed("01", shop="shop1", email=" Ann@Example.com "), listed(None), None)
+    same_number = listed("01", shop="shop1", email=" Ann@Example.com ")
+    shop.page(listed("01", guid="first page"), same_number, listed(None), None)
     shop.page(listed("01", guid="second page", globalDiscountValuesInternal="[a#12.50#x, b#3#y]"), page=2)
     shop.page(listed("01", guid="fetched earlier, landed later"), page=2, at=EARLY)
     shop.page(
@@ -86,7 +87,8 @@ def _lines(shop: Shop) -> None:
     shop.answer("03|null", entries=many(entry("03", "key without shop")))
     shop.answer("07|null", entries=many(entry("07|null", "A")))
     shop.answer("07|shop1", entries=many(entry("07|shop1", "A")))
-    shop.link("Online|demoCatalog|01|null|A", product=one(code="A", commercialName="Phone", integrationKey="Online|demoCatalog|A"))
+    phone = one(code="A", commercialName="Phone", integrationKey="Online|demoCatalog|A")
+    shop.link("Online|demoCatalog|01|null|A", product=phone)
     shop.link("Online|demoCatalog|01|shop1|B", product=one(code="not B", commercialName="Other"))
     shop.link("Online|demoCatalog|03|key without shop", product=one(code=None, commercialName="Other"))
 

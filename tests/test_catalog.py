@@ -14,7 +14,8 @@ def test_datasheet_takes_the_first_value_of_the_last_qualifier(spark, awkward):
 
 
 def test_priorities_compare_as_numbers_and_tie(spark, awkward):
-    assert rows_of(queries.top_priority_prices(spark, awkward), "sku", "pos") == [("A", 1), ("A", 2), ("B", 0), ("B", 1)]
+    prices = queries.top_priority_prices(spark, awkward)
+    assert rows_of(prices, "sku", "pos") == [("A", 1), ("A", 2), ("B", 0), ("B", 1)]
 
 
 def test_the_price_in_force_includes_its_last_moment(spark, awkward):

@@ -58,6 +58,7 @@ def test_heavy_skus(spark, folder):
 
 def test_heavy_skus_among_far_more_skus_than_counters(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "50"})
-    sku = "case when id % 100 = 0 then 'heavy' when id % 127 = 1 then 'light' when id % 3 = 0 then '' else string(id) end"
+    sku = """case when id % 100 = 0 then 'heavy' when id % 127 = 1 then 'light' when id % 3 = 0 then ''
+                  else string(id) end"""
     lines = spark.range(300_000, numPartitions=12).selectExpr(f"{sku} as sku")
     assert_heavy(dict(sketches.heavy_skus(lines).collect()), Counter(lines.toArrow()["sku"].to_pylist()))

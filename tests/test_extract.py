@@ -11,14 +11,15 @@ import pytest
 from orderlake.catalog import queries as catalog
 from orderlake.functions.times import DayRange
 from orderlake.orders import queries as orders
+from orderlake.orders.completeness import REQUIRED_ENTITIES
 from orderlake.plans.extract import Extraction, day_windows
 from orderlake.sources import fetch
 from orderlake.sources.fetch import Fetcher, HttpApi
 from orderlake.sources.listings import page_manifest
-from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES
+from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES
 from orderlake.streaming.queries import stream_order_status
 from tests.comparison import rows_of
-from tests.shop import ERROR, HTML, entry, listed, many, one
+from tests.shop import ERROR, HTML, Shop, entry, listed, many, one
 
 
 def scripted(script):
@@ -68,6 +69,24 @@ def test_orders_are_paged_retried_followed_and_landed(spark, tmp_path):
     assert ORDER_RESPONSES.read(spark, folder).select("response_id").distinct().count() == 3 * 14
 
 
+def test_refetching_asks_only_for_the_gaps_and_what_they_lead_to(spark, tmp_path):
+    shop = Shop()
+    shop.page(listed("1"), listed("too old", "2024-05-01"))
+    shop.answer("1|null", **{entity.name: ERROR for entity in REQUIRED_ENTITIES})
+    shop.answer("1|null", deliveryAddress=HTML)
+    flat, folder = shop.land(tmp_path / "flat"), str(tmp_path / "landing")
+    for table in (ORDER_PAGES, ORDER_RESPONSES, LINK_RESPONSES):
+        table.append(table.read(spark, flat), folder)
+    fetcher = scripted(
+        {"Orders('1|null')/deliveryAddress": one(id="7"), "Addresses('7')/region": one(isocodeShort="QA")}
+    )
+
+    for landing in (folder, flat):
+        tally = Extraction(spark, landing, fetcher).refetch(DayRange.single(date(2024, 7, 1)))
+        assert rows_of(tally, "entity", "requests") == [("deliveryAddress", 1), ("region", 1)]
+        assert ("1|null", "QA") in rows_of(orders.order_regions(spark, landing), "order_key", "region_code")
+
+
 def test_the_catalog_is_landed_in_source_order(spark, tmp_path):
     def product(sku):
         return {"integrationKey": f"Online|demoCatalog|{sku}", "code": sku, "averageRating": 4.5}

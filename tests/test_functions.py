@@ -37,7 +37,8 @@ def test_readers(spark, read, text, expected):
 
 
 @pytest.mark.parametrize(
-    "value", ["it's", "back\\slash\\n", "${spark.app.name}", "100%_\n\t\"é🙂", date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)]
+    "value",
+    ["it's", "back\\slash\\n", "${spark.app.name}", "100%_\n\t\"é🙂", date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)],
 )
 def test_literals_come_back_unchanged(spark, value):
     assert evaluate(spark, literal(value)) == value

@@ -1,6 +1,6 @@
 import json
 
-from orderlake.sources.json_lines import ingest
+from orderlake.sources.json_lines import QUARANTINE, ingest
 from orderlake.sources.tables import ORDER_RESPONSES
 from tests.comparison import rows_of
 
@@ -18,14 +18,13 @@ def test_bodies_come_back_unchanged_and_bad_lines_are_set_aside(spark, tmp_path)
     folder.mkdir(parents=True)
     (folder / "part.jsonl").write_text("\n".join([*good, *damaged, incomplete, good[2]]))
 
-    quarantine = str(tmp_path / "quarantine")
-    counts = ingest(spark, str(tmp_path / "files"), ORDER_RESPONSES.path(tmp_path), quarantine)
+    counts = ingest(spark, str(tmp_path / "files"), ORDER_RESPONSES, str(tmp_path))
 
     assert rows_of(counts.drop("fetch_date")) == [("status", 12, 7, 3, sum(map(len, bodies)))]
     assert rows_of(ORDER_RESPONSES.read(spark, tmp_path), "response_id", "entity", "string(fetched_at)", "body") == [
         (n, "status", "2024-03-10 02:30:00.5", body) for n, body in enumerate(bodies)
     ]
-    assert set(rows_of(spark.read.parquet(quarantine), "line", "problem", "copies")) == {
+    assert set(rows_of(QUARANTINE.read(spark, tmp_path), "line", "problem", "copies")) == {
         (incomplete, "incomplete", 1),
         *((line, "damaged", damaged.count(line)) for line in damaged),
     }

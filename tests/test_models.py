@@ -103,8 +103,8 @@ def test_declines_are_ranked_well_on_later_orders(spark, folder):
 
 def test_later_labels_do_not_affect_the_scores(spark, tiny, tmp_path):
     lines = LOADED_LINES.read(spark, tiny)
-    is_later = f"business_date >= '{TRAINING_CUTOFF}'"
-    relabelled = derive(lines, payment_status=f"if({is_later} and payment_status = 'ACCEPTED', 'REJECTED', payment_status)")
+    accepted_later = f"payment_status = 'ACCEPTED' and business_date >= '{TRAINING_CUTOFF}'"
+    relabelled = derive(lines, payment_status=f"if({accepted_later}, 'REJECTED', payment_status)")
     original, changed = (
         dict(predictions.payment_declines(rows, TRAINING_CUTOFF, str(tmp_path / name)).drop("rejected").collect())
         for name, rows in {"original": lines, "changed": relabelled}.items()

@@ -75,6 +75,15 @@ def test_the_later_of_two_jobs_on_one_day_is_refused(open_table, rows):
     assert names(open_table().read()) == "abcq"
 
 
+def test_tidying_a_day_keeps_what_is_appended_meanwhile(open_table, rows):
+    slow, other_slow, quick = open_table(), open_table(), open_table()
+    quick.append(rows((MONDAY, "q")))
+    slow.replace_days((), rows((MONDAY, "A")), tidied=[MONDAY])
+    with pytest.raises(ConcurrentChange):
+        other_slow.replace_days((), rows((MONDAY, "A")), tidied=[MONDAY])
+    assert names(open_table().read()) == "Abcq"
+
+
 def test_replaced_folders_are_listed_but_not_deleted(open_table):
     open_table().delete_days([MONDAY])
     (unused,) = open_table().unused_folders()

@@ -49,8 +49,7 @@ def test_export_formats(spark, awkward):
 
 def test_an_export_imports_back(spark, tiny):
     lines = LOADED_LINES.read(spark, tiny).replace("None", None)
-    old_names = (f"{new} as {old.upper()}" for old, new in text.LEGACY_NAMES.items())
-    imported = text.import_legacy(text.export_strings(lines).selectExpr(*old_names))
+    imported = text.import_legacy(text.export_legacy(lines).withColumnRenamed("cpf", "CPF"))
     shared = list(text.LEGACY_NAMES.values())
     assert_same(imported.select(shared), lines.select(shared))
 
