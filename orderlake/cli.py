@@ -1,12 +1,11 @@
 """Run the jobs on a data folder, which holds both the landed responses and the warehouse.
 
 Secrets come from the environment: ORDERLAKE_SALT for the loads, and ORDERLAKE_CLIENT_ID and
-ORDERLAKE_CLIENT_SECRET for the API. The exit code is 1 if a run or a check failed.
+ORDERLAKE_CLIENT_SECRET for the API. The exit code is 1 if a run, a request or a check failed.
 """
 
 import inspect
 import os
-import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -36,22 +35,22 @@ _RESPONSE_TABLES = {
 _STREAMS = ("load", "first_seen", "daily_counts", "order_status", "error_rates", "readiness")
 
 
-def extract_orders(spark: SparkSession, args: Namespace) -> None:
+def extract_orders(spark: SparkSession, args: Namespace) -> bool:
     """Land the orders of some days, by default today, with all their entities."""
     first = args.first or _clock(args).date()
     windows = extract.day_windows(spark, DayRange(first, args.last or first), args.zone)
-    _show(_extraction(spark, args).orders(windows))
+    return _report_requests(_extraction(spark, args).orders(windows))
 
 
-def refetch(spark: SparkSession, args: Namespace) -> None:
+def refetch(spark: SparkSession, args: Namespace) -> bool:
     """Repeat the absent and corrupt requests for the orders of today and the days before."""
     today = _clock(args).date()
-    _show(_extraction(spark, args).refetch(DayRange(today - timedelta(args.days), today), args.zone))
+    return _report_requests(_extraction(spark, args).refetch(DayRange(today - timedelta(args.days), today), args.zone))
 
 
-def extract_catalog(spark: SparkSession, args: Namespace) -> None:
+def extract_catalog(spark: SparkSession, args: Namespace) -> bool:
     """Land all products, stock levels and promotion rules."""
-    _show(_extraction(spark, args).catalog())
+    return _report_requests(_extraction(spark, args).catalog())
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +147,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     function = all_queries()[args.name]
     parameters = inspect.signature(function).parameters
-    given = {**vars(args), "clock": _clock(args), "salt": "salt" in parameters and _salt(spark)}
+    given = {**vars(args), "clock": _clock(args), "salt": "salt" in parameters and _secret("ORDERLAKE_SALT")}
     result = function(spark, **{name: given[name] for name in parameters if given.get(name)})
     if args.out:
         result.write.parquet(args.out)
@@ -162,13 +161,6 @@ def _secret(name: str) -> str:
     return os.environ[name]
 
 
-def _salt(spark: SparkSession) -> str:
-    salt = _secret("ORDERLAKE_SALT")
-    # The salt is a literal in query plans, which Spark writes to its event log.
-    spark.conf.set("spark.sql.redaction.string.regex", re.escape(salt))
-    return salt
-
-
 def _clock(args: Namespace) -> datetime:
     return args.clock or local_now(args.zone)
 
@@ -178,7 +170,7 @@ def _lines(spark: SparkSession, args: Namespace) -> Table:
 
 
 def _load_arguments(spark: SparkSession, args: Namespace) -> tuple[OrderSource, Warehouse, datetime]:
-    source = OrderSource(spark, args.folder, _salt(spark), args.zone, args.skip_history)
+    source = OrderSource(spark, args.folder, _secret("ORDERLAKE_SALT"), args.zone, args.skip_history)
     return source, Warehouse(spark, args.folder), _clock(args)
 
 
@@ -194,6 +186,11 @@ def _report(run: Run) -> bool:
     return run.failed
 
 
+def _report_requests(tally: DataFrame) -> bool:
+    _show(tally)
+    return not tally.where("unanswered > 0").isEmpty()
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=40)
 

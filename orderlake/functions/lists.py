@@ -3,15 +3,15 @@
 A list arrives in a single body, so it can be reduced where it lies, without a window or a shuffle.
 """
 
+from orderlake.functions.values import let
+
 
 def at_greatest(records: str, field: str) -> str:
     """The records that tie for the greatest ``field``, in list order.
 
     A null loses to any value; if all are null, all tie.
     """
-    # The outer transform names the maximum, which is otherwise computed again for every record.
-    greatest = f"array(array_max({records}.{field}))"
-    return f"transform({greatest}, best -> filter({records}, item -> item.{field} <=> best))[0]"
+    return let("best", f"array_max({records}.{field})", f"filter({records}, item -> item.{field} <=> best)")
 
 
 def pipe_joined(values: str) -> str:

@@ -33,6 +33,11 @@ def literal(value: str | int | float | date | datetime | None) -> str:
     return repr(value)
 
 
+def let(name: str, value: str, expression: str) -> str:
+    """``expression``, in which ``name`` stands for a ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
 def read_as(text: str, pattern: str, sql_type: str) -> str:
     """``text`` cast to ``sql_type`` if all of it matches ``pattern``, else null."""
     return rf"try_cast(if({text} rlike r'^(?:{pattern})\z', {text}, null) as {sql_type})"

@@ -1,0 +1,16 @@
+"""Pseudonyms for personal identifiers."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hash_identifiers(rows: DataFrame, columns: Sequence[str], salt: str) -> DataFrame:
+    """Replace each column ``x`` by ``x_hash``: the hex SHA-256 of its exact value followed by the salt.
+
+    Null stays null. The salt enters as a row of data, because a literal would show in query plans
+    and so in Spark's event log.
+    """
+    secret = rows.sparkSession.sql("values (?)", args=[salt]).scalar()
+    return rows.withColumns({f"{name}_hash": F.sha2(F.concat(name, secret), 256) for name in columns}).drop(*columns)

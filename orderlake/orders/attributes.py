@@ -1,11 +1,8 @@
 """What an order has one of: customer, payment plan, status codes, coupons and delivery region."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from orderlake.functions.keys import segment
-from orderlake.functions.privacy import salted_hash
 from orderlake.operators.columns import derive
 from orderlake.sources import entities
 from orderlake.sources.entities import Entity
@@ -27,11 +24,6 @@ def with_entities(orders: DataFrame, responses: DataFrame, *wanted: Entity) -> D
     return unpack(joined, *(entity for entity in wanted if not entity.many))
 
 
-def hash_identifiers(rows: DataFrame, columns: Sequence[str], salt: str) -> DataFrame:
-    """Replace each personal identifier ``x`` by ``x_hash``."""
-    return derive(rows, **{f"{name}_hash": salted_hash(name, salt) for name in columns}).drop(*columns)
-
-
 def split_coupons(orders: DataFrame) -> DataFrame:
     """Turn the list of applied coupons into two slots: the internal coupon, then the cart's.
 

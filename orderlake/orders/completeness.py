@@ -1,5 +1,6 @@
 """Which responses an order needs, and whether they landed in a usable state."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from orderlake.orders.payments import deciding_code
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities
 from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, is_corrupt
+from orderlake.sources.entities import Entity
 from orderlake.sources.responses import current_records, decode_current, is_about, of_current
 
 # What the order-line table is built from: the entities of an order, and those that they link to.
@@ -34,7 +36,13 @@ LINKED_ENTITIES = (
     entities.REGION.only("region_code"),
 )
 
-# The keys for which an order needs each linked entity.
+# The entities that hold links, and the keys for which an order needs each linked entity.
+_LINKING_ENTITIES = (
+    entities.ENTRIES.only("entry_key"),
+    entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"),
+    entities.CONSIGNMENTS.only("consignment_code"),
+    entities.DELIVERY_ADDRESS.only("address_id"),
+)
 _LINK_KEYS = {
     "product": "entries.entry_key",
     "paymentEntries": f"array({deciding_code('paymentTransactions')})",
@@ -53,14 +61,7 @@ def _links_needed() -> str:
 
 
 def _order_links(responses: DataFrame) -> DataFrame:
-    linking = current_records(
-        responses,
-        "order_key",
-        entities.ENTRIES.only("entry_key"),
-        entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"),
-        entities.CONSIGNMENTS.only("consignment_code"),
-        entities.DELIVERY_ADDRESS.only("address_id"),
-    )
+    linking = current_records(responses, "order_key", *_LINKING_ENTITIES)
     return linking.selectExpr("order_key", f"inline({_links_needed()})")
 
 
@@ -77,12 +78,14 @@ class Dossier:
     links: DataFrame
 
     @classmethod
-    def of_all(cls, responses: DataFrame, links: DataFrame) -> "Dossier":
-        """For every order, and lazily."""
-        return cls(
-            decode_current(responses, REQUIRED_ENTITIES, list_corrupt=True),
-            decode_current(links, LINKED_ENTITIES, list_corrupt=True),
-        )
+    def outline(cls, responses: DataFrame, links: DataFrame) -> "Dossier":
+        """For every order, and lazily, but with no more fields than ``corrupt_orders`` needs."""
+        linking = {entity.name: entity for entity in _LINKING_ENTITIES}
+
+        def decoded(rows: DataFrame, wanted: Sequence[Entity]) -> DataFrame:
+            return decode_current(rows, [linking.get(one.name, one.only()) for one in wanted], list_corrupt=True)
+
+        return cls(decoded(responses, REQUIRED_ENTITIES), decoded(links, LINKED_ENTITIES))
 
     @classmethod
     def gather(cls, orders: DataFrame, responses: DataFrame, links: DataFrame, scratch: Scratch) -> "Dossier":

@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame
 from orderlake.functions.times import SHOP_ZONE
 from orderlake.functions.values import literal
 from orderlake.operators.columns import conform, derive
-from orderlake.orders.attributes import (
-    CODE_ENTITIES,
-    hash_identifiers,
-    split_coupons,
-    with_entities,
-    with_region,
-)
+from orderlake.operators.privacy import hash_identifiers
+from orderlake.orders.attributes import CODE_ENTITIES, split_coupons, with_entities, with_region
 from orderlake.orders.headers import order_headers
 from orderlake.orders.lines import with_lines
 from orderlake.orders.payments import with_payments

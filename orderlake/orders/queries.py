@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import demo
 from orderlake.catalog.categories import with_category_levels
 from orderlake.functions.times import SHOP_ZONE
+from orderlake.operators.privacy import hash_identifiers
 from orderlake.orders import attributes, completeness, fact, headers, history, lines, payments, shipments
 from orderlake.sources import entities
 from orderlake.sources.responses import scan_children
@@ -61,7 +62,7 @@ def order_customers(spark: SparkSession, folder: str, salt: str = demo.SALT) ->
     """Each order's customer, with tax id, mobile, e-mail and phone replaced by salted hashes."""
     orders = headers.order_headers(ORDER_PAGES.read(spark, folder), ["email", "phone"])
     customers = attributes.with_entities(orders, ORDER_RESPONSES.read(spark, folder), entities.USER)
-    return attributes.hash_identifiers(customers, ["tax_id", "mobile", "email", "phone"], salt)
+    return hash_identifiers(customers, ["tax_id", "mobile", "email", "phone"], salt)
 
 
 def order_payment_info(spark: SparkSession, folder: str) -> DataFrame:

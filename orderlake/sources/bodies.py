@@ -12,6 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from orderlake.functions.values import let
+
 ANY_PAYLOAD = "struct<results: array<struct<`_`: boolean>>>"
 """A shape that decodes no field, for when only the outcome and the length of a list matter."""
 
@@ -22,17 +24,22 @@ _STRICT_JSON = (
 
 
 def is_corrupt(column: str = "body") -> str:
-    return f"(`{column}_is_valid` is not true)"
+    return f"(`{column}`.is_valid is not true)"
 
 
 def is_damaged(column: str = "body") -> str:
     """Whether there is a text that is not valid JSON. Unlike ``is_corrupt``, false for a null."""
-    return f"(`{column}_is_valid` is false)"
+    return f"(`{column}`.is_valid is false)"
+
+
+def value(column: str = "body") -> str:
+    """The decoded value; null if the text is not valid JSON or not of the declared type."""
+    return f"`{column}`.value"
 
 
 def payload(column: str = "body") -> str:
     """The object ``d`` of a response; null for an error or a corrupt body."""
-    return f"`{column}`.d"
+    return f"{value(column)}.d"
 
 
 def outcome(column: str = "body") -> str:
@@ -45,36 +52,49 @@ def outcome(column: str = "body") -> str:
 def decode_json(rows: DataFrame, types: Mapping[str, str], /, **results: str) -> DataFrame:
     """Replace JSON text columns, declared by ``types``, with ``results`` computed from them.
 
-    In the results, a column's name stands for its decoded value, which is null if the text is not
-    valid JSON or not of the declared type. The functions above tell those cases apart.
-
-    Spark's parsers stop after the first complete value and would read ``502 Bad Gateway`` as a
-    number. So the text is framed as ``{"text":[<text>],"end of text":[]}``, and is valid as a whole
-    if that frame comes back intact with one value in it. ``from_json`` is the fastest parser, but
-    cannot tell bad syntax from an unexpected type; the few texts it objects to are read again by
-    the variant parser, which can.
+    The results reach a decoded column through ``value``, ``payload``, ``outcome`` and the like.
     """
-    first_reading, second_reading, verdicts = [], [], []
-    for name, sql_type in types.items():
-        column = f"`{name}`"
-        frame = f"'struct<frame: map<string, array<{sql_type}>>, unread: string>'"
-        framed = f"""concat('{{"frame":{{"text":[', {column}, '],"end of text":[]}}}}')"""
-        reread = f"try_variant_get(try_parse_json({column}.unread), '$', {frame})"
-        valid = f"""({column}.unread is null and size({column}.frame) = 2
-                     and size({column}.frame['text']) = 1 and size({column}.frame['end of text']) = 0)"""
-        first_reading.append(f"from_json({framed}, {frame}, {_STRICT_JSON}) as {column}")
-        second_reading.append(f"coalesce({reread}, {column}) as {column}")
-        verdicts.append(f"if({valid}, {column}.frame['text'][0], null) as {column}")
-        verdicts.append(f"if({column} is null, null, {valid} is true) as `{name}_is_valid`")
+    others = [f"`{name}`" for name in rows.columns if name not in types]
+    for step in (_read_in_frame, _take_from_frame):
+        rows = rows.selectExpr(*others, *(f"{step(f'`{name}`', kind)} as `{name}`" for name, kind in types.items()))
+    computed = ", ".join(f"{sql} as `{name}`" for name, sql in results.items())
     # Filters do not move below a generator. Through a plain projection each filter on a result
     # would be pushed down with a copy of the parser inside it.
-    computed = ", ".join(f"{sql} as `{name}`" for name, sql in results.items())
-    others = [f"`{name}`" for name in rows.columns if name not in types]
-    for step in (first_reading, second_reading, verdicts, [f"inline(array(struct({computed})))"]):
-        rows = rows.selectExpr(*others, *step)
-    return rows
+    return rows.selectExpr(*others, f"inline(array(struct({computed})))")
 
 
 def decode_bodies(rows: DataFrame, shapes: Mapping[str, str], /, **results: str) -> DataFrame:
     """``decode_json`` for response bodies, given the type of each one's ``d``."""
     return decode_json(rows, {name: f"struct<d: {shape}>" for name, shape in shapes.items()}, **results)
+
+
+def _frame_type(sql_type: str) -> str:
+    return f"'struct<frame: map<string, array<{sql_type}>>, unread: string>'"
+
+
+def _read_in_frame(text: str, sql_type: str) -> str:
+    """Parse ``{"text":[<text>],"end of text":[]}``, leaving it in ``unread`` if anything is amiss.
+
+    Spark's parsers stop after the first complete value and would read ``502 Bad Gateway`` as a
+    number. A text is valid as a whole if this frame comes back intact, with one value in it.
+    """
+    framed = f"""concat('{{"frame":{{"text":[', {text}, '],"end of text":[]}}}}')"""
+    return f"from_json({framed}, {_frame_type(sql_type)}, {_STRICT_JSON})"
+
+
+def _take_from_frame(reading: str, sql_type: str) -> str:
+    """A struct of the text's ``value`` and whether it ``is_valid``; null for a null text.
+
+    ``from_json`` is the fastest parser, but cannot tell bad syntax from an unexpected type. The few
+    texts that it objects to are read again by the variant parser, which can.
+    """
+
+    def verdict(frame: str) -> str:
+        intact = f"size({frame}) = 2 and size({frame}['text']) = 1 and size({frame}['end of text']) = 0"
+        return f"""if({intact},
+                      struct({frame}['text'][0] as value, true as is_valid),
+                      struct(null as value, false as is_valid))"""
+
+    again = f"try_variant_get(try_parse_json({reading}.unread), '$', {_frame_type(sql_type)})"
+    return f"""case when {reading}.unread is not null then {let("again", again, verdict("again.frame"))}
+                    when {reading} is not null then {verdict(f"{reading}.frame")} end"""

@@ -45,8 +45,8 @@ class Entity:
     def typed(self, payload: str) -> str:
         """``d`` as a typed struct, or as an array of them that also hold their position ``pos``."""
         if self.many:
-            return f"transform({payload}.results, (raw, i) -> struct(i as pos, {self._columns('raw')}))"
-        return f"if({payload} is null, null, struct({self._columns(payload)}))"
+            return f"transform({payload}.results, (raw, i) -> {self._struct('raw', 'i as pos')})"
+        return f"if({payload} is null, null, {self._struct(payload)})"
 
     def or_placeholders(self, is_missing: str, record: str | None = None) -> dict[str, str]:
         """Each column's value, or its placeholder if the entity is missing.
@@ -61,11 +61,9 @@ class Entity:
             columns[column] = value
         return columns
 
-    def _columns(self, record: str) -> str:
-        return ", ".join(
-            f"{field.read(f'{record}.`{field.source}`')} as {column}"
-            for column, field in self.fields.items()
-        )
+    def _struct(self, record: str, *leading: str) -> str:
+        columns = [field.read(f"{record}.`{field.source}`") + f" as {name}" for name, field in self.fields.items()]
+        return f"struct({', '.join([*leading, *columns])})"
 
 
 LISTED_ORDER = Entity(

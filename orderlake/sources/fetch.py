@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass, field
-from functools import partial
 from http.client import HTTPException
 from threading import Lock
 from urllib.error import HTTPError
@@ -94,13 +93,18 @@ class HttpApi:
 
 @dataclass(frozen=True)
 class Fetcher:
-    """How hard to press the API: at most ``tasks * threads`` requests are in flight."""
+    """How hard to press the API: at most ``tasks * threads`` requests are in flight.
+
+    After ``outage_after`` unanswered requests in a row, a task takes the API to be down. Until an
+    answer comes it then tries each request only once, instead of waiting out every backoff.
+    """
 
     connect: Callable[[], Send]
     tasks: int = 4
     threads: int = 5
     attempts: int = 6
     backoff_seconds: float = 3
+    outage_after: int = 20
 
     def __post_init__(self) -> None:
         if not 1 <= self.tasks <= MAX_TASKS or self.threads < 1 or self.attempts < 1:
@@ -116,8 +120,15 @@ class Fetcher:
         return spread.mapInArrow(self._fetch_all, StructType([*requests.schema, *added]))
 
     def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fetch_one = partial(self._fetch_one, self.connect())
-        task, micros = TaskContext.get().partitionId(), 0
+        send, task = self.connect(), TaskContext.get().partitionId()
+        micros = unanswered_in_a_row = 0
+
+        def fetch_one(request: dict) -> dict:
+            nonlocal unanswered_in_a_row
+            answer = self._ask(send, request, 1 if unanswered_in_a_row >= self.outage_after else self.attempts)
+            unanswered_in_a_row = 0 if answer["answered"] else unanswered_in_a_row + 1
+            return answer
+
         # Small slices, because a request is a few bytes but its answer may be a megabyte.
         size = max(256, 4 * self.threads)
         slices = (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
@@ -131,13 +142,13 @@ class Fetcher:
                 added = pa.RecordBatch.from_pylist(answers, ANSWER_SCHEMA)
                 yield pa.record_batch(requests.columns + added.columns, requests.schema.names + added.schema.names)
 
-    def _fetch_one(self, send: Send, request: dict) -> dict:
+    def _ask(self, send: Send, request: dict, attempts: int) -> dict:
         """Try until the API gives a JSON answer, be it an error such as "no such entity".
 
         A request that never gets one lands as corrupt, so that it is asked for again later instead
         of passing for a missing entity.
         """
-        for attempt in range(1, self.attempts + 1):
+        for attempt in range(1, attempts + 1):
             if attempt > 1:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
             body = None
@@ -147,4 +158,4 @@ class Fetcher:
                     body = text
                     json.loads(body or "")
                     return {"attempts": attempt, "answered": True, "body": body}
-        return {"attempts": self.attempts, "answered": False, "body": body}
+        return {"attempts": attempts, "answered": False, "body": body}

@@ -6,7 +6,7 @@ from orderlake.operators.columns import derive
 from orderlake.operators.groups import aggregate
 from orderlake.sinks.files import SharedPath
 from orderlake.sinks.scratch import Scratch
-from orderlake.sources.bodies import decode_json
+from orderlake.sources.bodies import decode_json, value
 from orderlake.sources.tables import SourceTable
 
 FOLDER_COLUMNS = ("entity", "fetch_date")
@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not SharedPath(spark, folder).holds("[!_.]*"):
         # With nothing landed, Spark would look for the folder columns inside the files.
         text = text.where("false")
-    decoded = decode_json(derive(text, line="value"), {"value": LINE_SCHEMA}, response="value")
+    decoded = decode_json(derive(text, line="value"), {"value": LINE_SCHEMA}, response=value("value"))
     problem = """case when response is null then 'damaged'
                       when response.response_id is null or response.parent_key is null
                            or response.fetched_at is null then 'incomplete' end"""
@@ -45,14 +45,12 @@ def ingest(spark: SparkSession, files: str, table: SourceTable, folder: str) ->
     treats rows with one response id as copies.
     """
     lines = read_lines(spark, files)
-    # All three results come from this one, so the files are read and decoded once.
-    distinct = aggregate(lines, lines.columns, copies="count(*)").persist()
-    try:
+    with Scratch(spark) as scratch:
+        # All three results come from this one, so the files are read and decoded once.
+        distinct = scratch.keep(aggregate(lines, lines.columns, copies="count(*)"))
         table.append(distinct.where("problem is null").sortWithinPartitions("entity", "fetched_at"), folder)
         QUARANTINE.append(distinct.where("problem is not null").hint("rebalance", "entity"), folder)
         return Scratch(spark).keep(_count_lines(distinct))
-    finally:
-        distinct.unpersist()
 
 
 def _count_lines(distinct: DataFrame) -> DataFrame:

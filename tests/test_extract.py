@@ -117,6 +117,12 @@ def test_the_catalog_is_landed_in_source_order(spark, tmp_path):
     assert rows_of(catalog.promotion_discounts(spark, folder)) == [("r", 10, "Percentil")]
 
 
+def test_during_an_outage_every_request_is_still_tried_once(spark):
+    fetcher = Fetcher(lambda: lambda request: (503, ERROR), 1, 1, attempts=4, backoff_seconds=0, outage_after=2)
+    fetched = fetcher.fetch(spark.range(5).selectExpr("string(id) as path"))
+    assert rows_of(fetched, "attempts", "answered", "body") == [(1, False, None)] * 3 + [(4, False, None)] * 2
+
+
 @pytest.fixture
 def api_replying(monkeypatch):
     def connect(*replies):

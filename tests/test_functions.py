@@ -1,11 +1,9 @@
-import hashlib
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from orderlake.functions import keys, lists, times, values
-from orderlake.functions.privacy import salted_hash
 from orderlake.functions.times import DayRange
 from orderlake.functions.values import literal
 
@@ -53,11 +51,6 @@ def test_a_blank_segment_differs_from_an_absent_one(spark):
     assert [evaluate(spark, keys.segment("'a|'", index)) for index in range(3)] == ["a", "", None]
 
 
-def test_hash_is_of_the_exact_value_followed_by_the_salt(spark):
-    assert evaluate(spark, salted_hash("' Zoë'", "s'")) == hashlib.sha256(" Zoës'".encode()).hexdigest()
-    assert evaluate(spark, salted_hash("null", "s")) is None
-
-
 @pytest.mark.parametrize(("ranks", "kept"), [("2, null, 1, 2", [0, 3]), ("int(null), null", [0, 1])])
 def test_ties_for_the_greatest_are_kept(spark, ranks, kept):
     records = f"transform(array({ranks}), (rank, i) -> struct(rank as rank, i as pos))"
