@@ -1,10 +1,15 @@
-"""A join for keys that many rows may share."""
+"""Joins on keys that many rows may share."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.columns import derive
+
+# About 60 MB as a hash table.
+BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose key may be very hot, to a ``table`` that has few rows per key.
@@ -20,3 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     same_key = " and ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
+
+
+def narrow(rows: DataFrame, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """A prefilter: all ``rows`` that match one of ``keys`` on its columns, and very rarely another.
+
+    Only hashes of the keys travel. If a count shows them to be few they are broadcast, and ``rows``
+    is filtered as it is read; otherwise both sides are shuffled. ``keys`` should be cheap to count.
+    """
+    fingerprint = f"xxhash64({', '.join(keys.columns)})"
+    wanted = keys.selectExpr(f"{fingerprint} as fingerprint")
+    wanted = wanted.hint("broadcast") if keys.count() <= broadcast_keys else wanted.distinct().hint("merge")
+    return lookup(derive(rows, fingerprint=fingerprint), wanted, "fingerprint", "left_semi").drop("fingerprint")

@@ -9,7 +9,7 @@ from orderlake.functions.times import DayRange, to_second_text
 from orderlake.functions.values import literal
 from orderlake.operators.columns import derive
 from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, narrow
 from orderlake.orders.attributes import CODE_ENTITIES
 from orderlake.orders.payments import deciding_code
 from orderlake.sinks.scratch import Scratch
@@ -94,16 +94,16 @@ class Dossier:
         Each landed table is scanned once, and what these orders do not need is dropped before it is
         sorted or decoded. All later steps of a load then cost what the load holds, not the history.
         """
-        wanted = lookup(responses, orders.selectExpr("order_key as parent_key"), "parent_key", "left_semi")
+        wanted = narrow(responses, orders.selectExpr("order_key as parent_key"))
         decoded = scratch.keep(decode_current(wanted, REQUIRED_ENTITIES, list_corrupt=True))
-        requested = lookup(links, link_requests(decoded), ["entity", "parent_key"], "left_semi")
+        requested = narrow(links, _order_links(decoded).drop("order_key"))
         return cls(decoded, scratch.keep(decode_current(requested, LINKED_ENTITIES, list_corrupt=True)))
 
     def corrupt_orders(self) -> DataFrame:
         """The keys of orders that need a response, direct or linked, whose current body is corrupt."""
         needs = self.responses.selectExpr(
             "parent_key as order_key", "size(corrupt) > 0 as corrupt_itself", f"inline_outer({_links_needed()})"
-        )
+        ).where("corrupt_itself or parent_key is not null")
         bad_links = self.links.selectExpr("explode(corrupt) as entity", "parent_key", "true as corrupt_link")
         checked = lookup(needs, bad_links, ["entity", "parent_key"])
         return checked.where("corrupt_itself or corrupt_link").select("order_key").distinct()

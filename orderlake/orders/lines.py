@@ -25,7 +25,7 @@ def order_lines(responses: DataFrame) -> DataFrame:
     gift_mask = pipe_joined("transform(entries.gift, gift -> if(gift, '1', '0'))")
     masked = derive(current_records(responses, "order_key", ENTRIES), gift_mask=gift_mask)
     entries = masked.selectExpr("order_key", "gift_mask", "inline(entries)")
-    # The entries are already partitioned by order, so this grouping adds no shuffle.
+    # Freshly decoded entries are partitioned by order, so this grouping adds no shuffle.
     lines = aggregate(entries, ["order_key", "gift_mask", "entry_key", *AMOUNTS, *DISCOUNTS], pos="min(pos)")
     return lines.selectExpr(
         "order_key", "pos", "entry_key", f"{segment('entry_key', 4)} as sku", *AMOUNTS, *DISCOUNTS, "gift_mask"
