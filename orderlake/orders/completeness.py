@@ -1,7 +1,4 @@
-"""Which responses an order needs, and whether they landed in a usable state."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+"""Whether the responses that orders need have landed in a usable state."""
 
 from pyspark.sql import DataFrame
 
@@ -9,109 +6,9 @@ from orderlake.functions.times import DayRange, to_second_text
 from orderlake.functions.values import literal
 from orderlake.operators.columns import derive
 from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup, narrow
-from orderlake.orders.attributes import CODE_ENTITIES
-from orderlake.orders.payments import deciding_code
-from orderlake.sinks.scratch import Scratch
-from orderlake.sources import entities
-from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, is_corrupt
-from orderlake.sources.entities import Entity
-from orderlake.sources.responses import current_records, decode_current, is_about, of_current
-
-# What the order-line table is built from: the entities of an order, and those that they link to.
-REQUIRED_ENTITIES = (
-    *CODE_ENTITIES,
-    entities.USER.only("tax_id", "mobile"),
-    entities.PAYMENT_INFO,
-    entities.DELIVERY_ADDRESS.only("address_id", "address_key"),
-    entities.ENTRIES,
-    entities.PAYMENT_TRANSACTIONS,
-    entities.CONSIGNMENTS,
-    entities.COUPON_CODES,
-)
-LINKED_ENTITIES = (
-    entities.LINE_PRODUCT.only("sku", "commercial_name"),
-    entities.PAYMENT_ENTRIES,
-    entities.CONSIGNMENT_STATUS,
-    entities.REGION.only("region_code"),
-)
-
-# The entities that hold links, and the keys for which an order needs each linked entity.
-_LINKING_ENTITIES = (
-    entities.ENTRIES.only("entry_key"),
-    entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"),
-    entities.CONSIGNMENTS.only("consignment_code"),
-    entities.DELIVERY_ADDRESS.only("address_id"),
-)
-_LINK_KEYS = {
-    "product": "entries.entry_key",
-    "paymentEntries": f"array({deciding_code('paymentTransactions')})",
-    "consignmentStatus": "consignments.consignment_code",
-    "region": "array(deliveryAddress.address_id)",
-}
-
-
-def _links_needed() -> str:
-    """An order's distinct follow-up requests, as an array."""
-    lists = (
-        f"transform(array_distinct(array_compact({keys})), key -> struct('{entity}' as entity, key as parent_key))"
-        for entity, keys in _LINK_KEYS.items()
-    )
-    return f"flatten(array_compact(array({', '.join(lists)})))"
-
-
-def _order_links(responses: DataFrame) -> DataFrame:
-    linking = current_records(responses, "order_key", *_LINKING_ENTITIES)
-    return linking.selectExpr("order_key", f"inline({_links_needed()})")
-
-
-def link_requests(responses: DataFrame) -> DataFrame:
-    """The distinct follow-up requests that the responses call for: ``entity`` and ``parent_key``."""
-    return _order_links(responses).select("entity", "parent_key").distinct()
-
-
-@dataclass(frozen=True)
-class Dossier:
-    """The decoded responses of orders and of their links, with the corrupt ones named."""
-
-    responses: DataFrame
-    links: DataFrame
-
-    @classmethod
-    def outline(cls, responses: DataFrame, links: DataFrame) -> "Dossier":
-        """For every order, and lazily, but with no more fields than ``corrupt_orders`` needs."""
-        linking = {entity.name: entity for entity in _LINKING_ENTITIES}
-
-        def decoded(rows: DataFrame, wanted: Sequence[Entity]) -> DataFrame:
-            return decode_current(rows, [linking.get(one.name, one.only()) for one in wanted], list_corrupt=True)
-
-        return cls(decoded(responses, REQUIRED_ENTITIES), decoded(links, LINKED_ENTITIES))
-
-    @classmethod
-    def gather(cls, orders: DataFrame, responses: DataFrame, links: DataFrame, scratch: Scratch) -> "Dossier":
-        """For some orders only, and stored.
-
-        Each landed table is scanned once, and what these orders do not need is dropped before it is
-        sorted or decoded. All later steps of a load then cost what the load holds, not the history.
-        """
-        wanted = narrow(responses, orders.selectExpr("order_key as parent_key"))
-        decoded = scratch.keep(decode_current(wanted, REQUIRED_ENTITIES, list_corrupt=True))
-        requested = narrow(links, _order_links(decoded).drop("order_key"))
-        return cls(decoded, scratch.keep(decode_current(requested, LINKED_ENTITIES, list_corrupt=True)))
-
-    def corrupt_orders(self) -> DataFrame:
-        """The keys of orders that need a response, direct or linked, whose current body is corrupt."""
-        needs = self.responses.selectExpr(
-            "parent_key as order_key", "size(corrupt) > 0 as corrupt_itself", f"inline_outer({_links_needed()})"
-        ).where("corrupt_itself or parent_key is not null")
-        bad_links = self.links.selectExpr("explode(corrupt) as entity", "parent_key", "true as corrupt_link")
-        checked = lookup(needs, bad_links, ["entity", "parent_key"])
-        return checked.where("corrupt_itself or corrupt_link").select("order_key").distinct()
-
-
-def mark_corrupt(responses: DataFrame) -> DataFrame:
-    """Replace each body by the flag ``corrupt``."""
-    return decode_bodies(responses, {"body": ANY_PAYLOAD}, corrupt=is_corrupt())
+from orderlake.orders.dossier import REQUIRED_ENTITIES, order_links
+from orderlake.sources.bodies import mark_corrupt
+from orderlake.sources.responses import is_about, of_current
 
 
 def refetch_list(orders: DataFrame, responses: DataFrame) -> DataFrame:
@@ -124,7 +21,7 @@ def refetch_list(orders: DataFrame, responses: DataFrame) -> DataFrame:
 
 def link_refetch_list(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
     """The follow-up requests to repeat, each with the number of ``orders`` that wait for it."""
-    needed = _order_links(responses).join(orders, "order_key", "left_semi")
+    needed = order_links(responses).join(orders, "order_key", "left_semi")
     return _unanswered(aggregate(needed, ["parent_key", "entity"], orders="count(*)"), links)
 
 

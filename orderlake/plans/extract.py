@@ -14,7 +14,8 @@ from orderlake.functions.times import SHOP_ZONE, DayRange, to_second_text
 from orderlake.functions.values import literal
 from orderlake.operators.columns import derive, stack
 from orderlake.operators.groups import aggregate
-from orderlake.orders.completeness import REQUIRED_ENTITIES, link_refetch_list, link_requests, refetch_list
+from orderlake.orders.completeness import link_refetch_list, refetch_list
+from orderlake.orders.dossier import REQUIRED_ENTITIES, order_links
 from orderlake.orders.headers import listed_orders, order_headers
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities, tables
@@ -88,7 +89,7 @@ class Extraction:
         with Scratch(self.spark) as scratch:
             pages = self._list(derive(windows, entity="'orders'", selection=selection), scratch)
             responses = self._fetch(_requests(listed_orders(pages), ORDER_ENTITIES), scratch)
-            links = self._fetch(link_requests(responses), scratch)
+            links = self._fetch(order_links(responses).drop("order_key").distinct(), scratch)
             regions = scan_entities(links, "address_id", entities.REGION.only("region_key")).select("region_key")
             lookups = self._fetch(_requests(regions, [entities.COUNTRY, entities.REGION_NAMES]), scratch)
             # The pages land last, so that no load sees an order before its responses.

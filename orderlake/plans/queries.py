@@ -10,6 +10,7 @@ from orderlake import demo
 from orderlake.functions.times import DayRange, on_days
 from orderlake.operators.groups import aggregate
 from orderlake.orders import completeness
+from orderlake.orders.dossier import Dossier
 from orderlake.orders.headers import order_headers
 from orderlake.plans import backfill, incremental, merge
 from orderlake.plans.source import OrderSource
@@ -101,7 +102,7 @@ def failed_batches(
     """Record and return the batches that a backfill could not rebuild because of corrupt responses."""
     headers = order_headers(ORDER_PAGES.read(spark, folder), ["business_date", "created_at"])
     orders = completeness.in_batches(headers, DayRange.lookback(clock.date(), lookback_days), backfill.BATCH_DAYS)
-    dossier = completeness.Dossier.outline(ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder))
+    dossier = Dossier.outline(ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder))
     warehouse = Warehouse(spark, Scratch(spark).path("warehouse"))
     warehouse.record_failed_batches(completeness.failed_batches(orders, dossier.corrupt_orders()), clock)
     return warehouse.failed_batches().read().drop("checked_at")

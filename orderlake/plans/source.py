@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.times import SHOP_ZONE
 from orderlake.functions.values import literal
-from orderlake.orders.completeness import Dossier
+from orderlake.orders.dossier import Dossier
 from orderlake.orders.fact import fact_headers, fact_rows
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES, SourceTable

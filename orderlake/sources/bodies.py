@@ -68,6 +68,11 @@ def decode_bodies(rows: DataFrame, shapes: Mapping[str, str], /, **results: str)
     return decode_json(rows, {name: f"struct<d: {shape}>" for name, shape in shapes.items()}, **results)
 
 
+def mark_corrupt(responses: DataFrame) -> DataFrame:
+    """Replace each body by the flag ``corrupt``."""
+    return decode_bodies(responses, {"body": ANY_PAYLOAD}, corrupt=is_corrupt())
+
+
 def _frame_type(sql_type: str) -> str:
     return f"'struct<frame: map<string, array<{sql_type}>>, unread: string>'"
 
@@ -90,7 +95,7 @@ def _take_from_frame(reading: str, sql_type: str) -> str:
     """
 
     def verdict(frame: str) -> str:
-        intact = f"size({frame}) = 2 and size({frame}['text']) = 1 and size({frame}['end of text']) = 0"
+        intact = f"map_keys({frame}) = array('text', 'end of text') and size({frame}['text']) = 1"
         return f"""if({intact},
                       struct({frame}['text'][0] as value, true as is_valid),
                       struct(null as value, false as is_valid))"""

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.times import EPOCH, exact_seconds
 from orderlake.operators.groups import aggregate, newest
-from orderlake.orders.completeness import REQUIRED_ENTITIES, mark_corrupt
+from orderlake.orders.dossier import REQUIRED_ENTITIES
 from orderlake.orders.headers import sightings
 from orderlake.orders.history import status_readings
 from orderlake.sinks.journals import KeyedTable
-from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, outcome
+from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, mark_corrupt, outcome
 from orderlake.sources.responses import FETCH_ORDER, is_about
 from orderlake.streaming.runner import start
 

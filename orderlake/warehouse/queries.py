@@ -4,10 +4,10 @@ Those that change the table work on a copy in scratch space.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake import demo
 from orderlake.functions.times import DayRange
 from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import Table
@@ -15,8 +15,6 @@ from orderlake.warehouse import duplicates, stored, text
 from orderlake.warehouse.schema import LOADED_LINES
 from orderlake.warehouse.store import Warehouse
 
-DEMO_DELETIONS = (DayRange.single(date(2024, 5, 15)), DayRange(date(2024, 6, 10), date(2024, 6, 12)))
-
 
 def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored order, from its newest load, so that order amounts count once."""
@@ -35,7 +33,7 @@ def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def delete_days(spark: SparkSession, folder: str, ranges: Sequence[DayRange] = DEMO_DELETIONS) -> DataFrame:
+def delete_days(spark: SparkSession, folder: str, ranges: Sequence[DayRange] = demo.DAYS_TO_DELETE) -> DataFrame:
     """The rows that are left after some ranges of days have been deleted."""
     table = Warehouse.trial_copy(spark, folder).lines()
     for days in ranges:

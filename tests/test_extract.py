@@ -11,7 +11,7 @@ import pytest
 from orderlake.catalog import queries as catalog
 from orderlake.functions.times import DayRange
 from orderlake.orders import queries as orders
-from orderlake.orders.completeness import REQUIRED_ENTITIES
+from orderlake.orders.dossier import REQUIRED_ENTITIES
 from orderlake.plans.extract import Extraction, day_windows
 from orderlake.sources import fetch
 from orderlake.sources.fetch import Fetcher, HttpApi
