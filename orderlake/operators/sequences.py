@@ -12,20 +12,23 @@ from orderlake.functions.times import EPOCH, whole_seconds
 from orderlake.operators.columns import derive
 from orderlake.operators.groups import aggregate
 from orderlake.operators.joins import lookup
+from orderlake.sinks.scratch import Scratch
 
 
-def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
+def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, value: str, scratch: Scratch) -> DataFrame:
     """Each key's runs of one non-null value, in the order of ``time`` and then ``tiebreak``.
 
     A run has its number ``seq``, ``valid_from``, ``valid_to`` (the next run's start) and ``length``.
+    The buckets are ranges of equal size, so it does not matter how a key's rows are spread in time.
+    Reads from ``scratch``.
     """
-    pieces = _runs_within_hours(rows, key, time, tiebreak, value)
-    # Only the first and last piece of an hour can belong to a run that reaches beyond it.
-    by_key = f"over (partition by {key} order by hour, piece)"
+    pieces = scratch.keep(_runs_within_buckets(rows, key, time, tiebreak, value))
+    # Only the first and last piece of a bucket can belong to a run that reaches beyond it.
+    by_key = f"over (partition by {key} order by bucket, piece)"
     edges = pieces.where("piece = 1 or valid_to is null").selectExpr(
         key,
         value,
-        "hour",
+        "bucket",
         "piece",
         "length",
         "valid_from",
@@ -37,30 +40,30 @@ def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, value: str)
         edges,
         [key, "seq", value],
         valid_from="min(valid_from)",
-        valid_to="max_by(valid_to, hour)",
+        valid_to="max_by(valid_to, bucket)",
         length="sum(length)",
     )
-    first_numbers = edges.where("piece = 1").selectExpr(key, "hour", "seq as first_seq")
-    inner = lookup(pieces.where("piece > 1 and valid_to is not null"), first_numbers, [key, "hour"])
+    first_numbers = edges.where("piece = 1").selectExpr(key, "bucket", "seq as first_seq")
+    inner = lookup(pieces.where("piece > 1 and valid_to is not null"), first_numbers, [key, "bucket"])
     return stitched.unionByName(derive(inner, seq="first_seq + piece - 1").select(stitched.columns))
 
 
-def _runs_within_hours(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
-    by_hour = f"partition by {key}, hour order by {time}, {tiebreak}"
+def _runs_within_buckets(rows: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
+    by_bucket = f"partition by {key}, bucket order by {time}, {tiebreak}"
     numbered = derive(
-        derive(rows, hour=f"{whole_seconds(EPOCH, time)} div 3600"),
-        position=f"row_number() over ({by_hour})",
-        previous=f"lag({value}) over ({by_hour})",
-        hour_length=f"count(*) over ({by_hour} rows between unbounded preceding and unbounded following)",
+        derive(rows.repartitionByRange(key, time, tiebreak), bucket="spark_partition_id()"),
+        position=f"row_number() over ({by_bucket})",
+        previous=f"lag({value}) over ({by_bucket})",
+        bucket_length=f"count(*) over ({by_bucket} rows between unbounded preceding and unbounded following)",
     )
     return numbered.where(f"not (previous <=> {value})").selectExpr(
         key,
         value,
-        "hour",
-        f"row_number() over ({by_hour}) as piece",
+        "bucket",
+        f"row_number() over ({by_bucket}) as piece",
         f"{time} as valid_from",
-        f"lead({time}) over ({by_hour}) as valid_to",
-        f"coalesce(lead(position) over ({by_hour}), hour_length + 1) - position as length",
+        f"lead({time}) over ({by_bucket}) as valid_to",
+        f"coalesce(lead(position) over ({by_bucket}), bucket_length + 1) - position as length",
     )
 
 

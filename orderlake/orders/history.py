@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from orderlake.operators.sequences import value_runs
+from orderlake.sinks.scratch import Scratch
 from orderlake.sources.bodies import decode_bodies, payload
 from orderlake.sources.entities import STATUS
 from orderlake.sources.responses import FETCH_ORDER, is_about
@@ -15,7 +16,7 @@ def status_readings(responses: DataFrame) -> DataFrame:
     return readings.where("order_status is not null")
 
 
-def status_history(responses: DataFrame) -> DataFrame:
-    """One row per period in which consecutive fetches of an order gave the same status."""
-    periods = value_runs(status_readings(responses).distinct(), "order_key", *FETCH_ORDER, "order_status")
+def status_history(responses: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per period in which consecutive fetches of an order gave one status. Reads from ``scratch``."""
+    periods = value_runs(status_readings(responses).distinct(), "order_key", *FETCH_ORDER, "order_status", scratch)
     return periods.withColumnRenamed("length", "fetches")

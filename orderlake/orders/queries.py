@@ -9,6 +9,7 @@ from orderlake.catalog.categories import with_category_levels
 from orderlake.functions.times import SHOP_ZONE
 from orderlake.operators.privacy import hash_identifiers
 from orderlake.orders import attributes, completeness, fact, headers, history, lines, payments, shipments
+from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities
 from orderlake.sources.responses import scan_children
 from orderlake.sources.tables import (
@@ -127,7 +128,7 @@ def consignment_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods that each order spent in each status, rebuilt from repeated fetches."""
-    return history.status_history(ORDER_RESPONSES.read(spark, folder))
+    return history.status_history(ORDER_RESPONSES.read(spark, folder), Scratch(spark))
 
 
 def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
