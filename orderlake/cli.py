@@ -24,6 +24,7 @@ from orderlake.sources.fetch import Fetcher, HttpApi
 from orderlake.streaming import listings, responses
 from orderlake.warehouse import duplicates, text
 from orderlake.warehouse.store import Run, Warehouse
+from orderlake.warehouse.stored import loaded_keys
 
 Command = Callable[[SparkSession, Namespace], bool | None]
 """Does the work of one command, and returns true if it failed."""
@@ -38,8 +39,9 @@ _STREAMS = ("load", "first_seen", "daily_counts", "order_status", "error_rates",
 def extract_orders(spark: SparkSession, args: Namespace) -> bool:
     """Land the orders of some days, by default today, with all their entities."""
     first = args.first or _clock(args).date()
-    windows = extract.day_windows(spark, DayRange(first, args.last or first), args.zone)
-    return _report_requests(_extraction(spark, args).orders(windows))
+    days = DayRange.lookback(first, args.days) if args.days else DayRange(first, args.last or first)
+    known = loaded_keys(_lines(spark, args).read(days.days())) if args.only_new else None
+    return _report_requests(_extraction(spark, args).orders(extract.day_windows(spark, days, args.zone), known))
 
 
 def refetch(spark: SparkSession, args: Namespace) -> bool:
@@ -220,8 +222,11 @@ def build_parser() -> ArgumentParser:
         return options
 
     options = add("extract-orders", extract_orders, calling)
-    options.add_argument("--first", type=day)
+    start = options.add_mutually_exclusive_group()
+    start.add_argument("--days", type=int, help="this many days before today, as for a backfill")
+    start.add_argument("--first", type=day)
     options.add_argument("--last", type=day)
+    options.add_argument("--only-new", action="store_true", help="skip the entities of orders already loaded")
     add("refetch", refetch, calling).add_argument("--days", type=int, default=30)
     add("extract-catalog", extract_catalog, calling)
     options = add("ingest", ingest)

@@ -81,14 +81,20 @@ class Extraction:
     routes: Mapping[str, str] = field(default_factory=ROUTES.copy)
     page_size: int = PAGE_SIZE
 
-    def orders(self, windows: DataFrame) -> DataFrame:
-        """Land the orders created in each window, with all their entities. Returns a tally."""
+    def orders(self, windows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """Land the orders created in each window, with all their entities. Returns a tally.
+
+        Orders whose key is among the ``known`` are only listed, which keeps frequent polls cheap.
+        """
         start, end = (f"replace({to_second_text(bound)}, ' ', 'T')" for bound in ("window_start", "window_end"))
         created = literal("creationtime ge datetime'%s' and creationtime lt datetime'%s'")
         selection = f"concat('$filter=', {_url_encoded(f'format_string({created}, {start}, {end})')})"
         with Scratch(self.spark) as scratch:
             pages = self._list(derive(windows, entity="'orders'", selection=selection), scratch)
-            responses = self._fetch(_requests(listed_orders(pages), ORDER_ENTITIES), scratch)
+            keys = listed_orders(pages)
+            if known is not None:
+                keys = keys.join(known, "order_key", "left_anti")
+            responses = self._fetch(_requests(keys, ORDER_ENTITIES), scratch)
             links = self._fetch(order_links(responses).drop("order_key").distinct(), scratch)
             regions = scan_entities(links, "address_id", entities.REGION.only("region_key")).select("region_key")
             lookups = self._fetch(_requests(regions, [entities.COUNTRY, entities.REGION_NAMES]), scratch)

@@ -1,12 +1,11 @@
 """Where a load reads from, and how the shop's data is to be interpreted."""
 
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.times import SHOP_ZONE
-from orderlake.functions.values import literal
 from orderlake.orders.dossier import Dossier
 from orderlake.orders.fact import fact_headers, fact_rows
 from orderlake.sinks.scratch import Scratch
@@ -27,16 +26,17 @@ class OrderSource:
     salt: str = field(repr=False)
     zone: str = SHOP_ZONE
     skip_history: bool = False
-    fetched_since: datetime | None = None
+    fetched_since: date | None = None
 
     def from_day(self, day: date) -> "OrderSource":
         """This source, for the orders created on ``day`` or later."""
         # Fetch times are in UTC; a day's margin covers every time zone.
-        return replace(self, fetched_since=datetime.combine(day - timedelta(1), time())) if self.skip_history else self
+        return replace(self, fetched_since=day - timedelta(1)) if self.skip_history else self
 
     def read(self, table: SourceTable) -> DataFrame:
-        rows = table.read(self.spark, self.folder)
-        return rows.where(f"fetched_at >= {literal(self.fetched_since)}") if self.fetched_since else rows
+        if self.fetched_since:
+            return table.read_since(self.spark, self.folder, self.fetched_since)
+        return table.read(self.spark, self.folder)
 
     def headers(self) -> DataFrame:
         return fact_headers(self.read(ORDER_PAGES), self.salt, self.zone)

@@ -48,7 +48,7 @@ def ingest(spark: SparkSession, files: str, table: SourceTable, folder: str) ->
     with Scratch(spark) as scratch:
         # All three results come from this one, so the files are read and decoded once.
         distinct = scratch.keep(aggregate(lines, lines.columns, copies="count(*)"))
-        table.append(distinct.where("problem is null").sortWithinPartitions("entity", "fetched_at"), folder)
+        table.append(distinct.where("problem is null"), folder)
         QUARANTINE.append(distinct.where("problem is not null").hint("rebalance", "entity"), folder)
         return Scratch(spark).keep(_count_lines(distinct))
 

@@ -1,13 +1,16 @@
-"""The tables of a landing folder, each stored as ``<name>.parquet`` (a file or a folder).
+"""The tables of a landing folder, each stored as ``<name>.parquet``. Schemas are never inferred.
 
-Schemas are declared, never inferred.
+Rows are landed under ``entity=<name>/fetch_month=<day>/``, so that a job opens only the entities and
+months it needs. A single file, or a folder of loose files, can be read just as well.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.columns import Schema, conform, ddl
+from orderlake.functions.values import literal
+from orderlake.operators.columns import Schema, conform, ddl, derive
 from orderlake.sinks.files import SharedPath
 
 
@@ -20,8 +23,13 @@ class SourceTable:
         return f"{folder}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        rows = spark.read.schema(ddl(self.schema)).parquet(self.path(folder))
-        return self._without_extra_partitions(rows)
+        return self._declared(spark.read.schema(self._stored_schema).parquet(self.path(folder)))
+
+    def read_since(self, spark: SparkSession, folder: str, day: date) -> DataFrame:
+        """The rows fetched on a UTC day or later."""
+        rows = spark.read.schema(self._stored_schema).parquet(self.path(folder))
+        recent_folders = f"fetch_month is null or fetch_month >= {literal(day.replace(day=1))}"
+        return self._declared(rows.where(recent_folders).where(f"fetched_at >= {literal(day)}"))
 
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream that picks up files as they land."""
@@ -29,21 +37,29 @@ class SourceTable:
         if SharedPath(spark, path).is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{folder}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(ddl(self.schema)).option("maxFilesPerTrigger", files_per_batch)
-        return self._without_extra_partitions(reader.parquet(path))
+        reader = spark.readStream.schema(self._stored_schema).option("maxFilesPerTrigger", files_per_batch)
+        return self._declared(reader.parquet(path))
 
     def append(self, rows: DataFrame, folder: str) -> None:
-        """Land more rows.
-
-        Responses go into a folder per entity, so that a job reads only the entities it needs. A table
-        that already holds loose files stays that way, because Spark cannot read a mixture.
-        """
-        path = self.path(folder)
-        by_entity = "entity" in self.schema and not SharedPath(rows.sparkSession, path).holds("*.parquet")
-        conform(rows, self.schema).write.parquet(path, "append", "entity" if by_entity else None)
-
-    def _without_extra_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows if rows.columns == list(self.schema) else rows.select(*self.schema)
+        """Land more rows. A table of loose files stays that way, because Spark cannot read a mixture."""
+        path, rows = self.path(folder), conform(rows, self.schema)
+        partitions = [] if SharedPath(rows.sparkSession, path).holds("*.parquet") else list(self._partitions)
+        if "fetch_month" in partitions:
+            rows = derive(rows, fetch_month="trunc(cast(fetched_at as date), 'month')")
+        rows.write.parquet(path, "append", partitions)
+
+    @property
+    def _partitions(self) -> Schema:
+        entity = {"entity": "string"} if "entity" in self.schema else {}
+        return entity | ({"fetch_month": "date"} if "fetched_at" in self.schema else {})
+
+    @property
+    def _stored_schema(self) -> str:
+        in_files = {name: sql_type for name, sql_type in self.schema.items() if name not in self._partitions}
+        return ddl(in_files | self._partitions)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema) if self._partitions else rows
 
 
 RESPONSE_SCHEMA = {

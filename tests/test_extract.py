@@ -21,6 +21,8 @@ from orderlake.streaming.queries import stream_order_status
 from tests.comparison import rows_of
 from tests.shop import ERROR, HTML, Shop, entry, listed, many, one
 
+TODAY = "$filter=creationtime ge datetime'2024-07-01T03:00:00' and creationtime lt datetime'2024-07-02T03:00:00'"
+
 
 def scripted(script):
     """A fetcher whose API answers each path with a body, or with one reply after the other."""
@@ -37,12 +39,11 @@ def scripted(script):
 
 
 def test_orders_are_paged_retried_followed_and_landed(spark, tmp_path):
-    day = "$filter=creationtime ge datetime'2024-07-01T03:00:00' and creationtime lt datetime'2024-07-02T03:00:00'"
     fetcher = scripted(
         {
-            f"Orders/$count?{day}": "3",
-            f"Orders?{day}&$top=2&$skiptoken=0": many(listed("1"), listed("2", shop="o'shop #2")),
-            f"Orders?{day}&$top=2&$skiptoken=2": [None, (200, HTML), (200, many(listed("3")))],
+            f"Orders/$count?{TODAY}": "3",
+            f"Orders?{TODAY}&$top=2&$skiptoken=0": many(listed("1"), listed("2", shop="o'shop #2")),
+            f"Orders?{TODAY}&$top=2&$skiptoken=2": [None, (200, HTML), (200, many(listed("3")))],
             "Orders('1|null')/status": [(429, ERROR), (200, one(code="PAID"))],
             "Orders('3|null')/status": [(503, ERROR)],
             "Orders('1|null')/entries": many(entry("1|null", "A")),
@@ -69,6 +70,14 @@ def test_orders_are_paged_retried_followed_and_landed(spark, tmp_path):
     assert ORDER_RESPONSES.read(spark, folder).select("response_id").distinct().count() == 3 * 14
 
 
+def test_a_poll_fetches_only_the_entities_of_unknown_orders(spark, tmp_path):
+    page = many(listed("known"), listed("new"))
+    fetcher = scripted({f"Orders/$count?{TODAY}": "2", f"Orders?{TODAY}&$top=1000&$skiptoken=0": page})
+    known = spark.sql("select 'known|null' as order_key")
+    Extraction(spark, str(tmp_path), fetcher).orders(day_windows(spark, DayRange.single(date(2024, 7, 1))), known)
+    assert set(rows_of(ORDER_RESPONSES.read(spark, tmp_path), "parent_key")) == {("new|null",)}
+
+
 def test_refetching_asks_only_for_the_gaps_and_what_they_lead_to(spark, tmp_path):
     shop = Shop()
     shop.page(listed("1"), listed("too old", "2024-05-01"))

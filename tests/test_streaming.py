@@ -89,6 +89,19 @@ def test_streaming_load_appends_each_unseen_order_once(spark, sample, tmp_path):
     assert warehouse.lines(version=1).folders <= warehouse.lines().folders
 
 
+def test_a_running_stream_picks_up_the_first_responses_ever_landed(spark, tiny, tmp_path):
+    landing, path = str(tmp_path), str(tmp_path / "out")
+    answers = ORDER_RESPONSES.read(spark, tiny)
+    ORDER_RESPONSES.append(answers.where("false"), landing)
+    stream = responses.start_order_status(ORDER_RESPONSES.stream(spark, landing), path, every="200 milliseconds")
+    try:
+        ORDER_RESPONSES.append(answers, landing)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same(responses.order_status_table(spark, path).read(), duck_table(tiny, statement("stream_order_status")))
+
+
 def test_lateness_bounds_the_state_of_the_error_rates(spark, tmp_path):
     shop, path = Shop(), str(tmp_path / "out")
     for at in ("2024-03-10 02:30:00", "2024-06-01 00:14:59", "2024-07-01 00:15:00"):
