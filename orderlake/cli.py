@@ -6,7 +6,7 @@ ORDERLAKE_CLIENT_SECRET for the API. The exit code is 1 if a run, a request or a
 
 import inspect
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -258,7 +258,9 @@ def build_parser() -> ArgumentParser:
 
     add("check-freshness", check_freshness).add_argument("--limit", type=int, default=STALE_SECONDS)
     options = add("query", query)
-    options.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    options.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name:26}{ready.__doc__.splitlines()[0]}" for name, ready in all_queries().items())
     options.add_argument("--out", help="a new folder to write the result to, as Parquet")
     options.add_argument("--catalog", help="the name of the shop's product catalog")
     options.add_argument("--currency")

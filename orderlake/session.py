@@ -4,17 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+AT_START = {
     "spark.ui.enabled": "false",
+    # A load generates more than the default 100 classes, which each micro-batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # operators.joins.lookup leaves the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Estimates from file sizes miss how far JSON expands, so larger broadcasts wait for a measured size.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # JSON bodies compress more than tenfold and are slow to decode, so few bytes are worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A load generates more than the default 100 classes, which each micro-batch would compile anew.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams keep a row of state per order, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +32,13 @@ SETTINGS = {
 def build_session(
     name: str = "orderlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Sizing (executors, shuffle partitions) is left to the cluster."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session, with ``DEFAULTS`` for what the cluster and ``settings`` leave open.
+
+    Sizing, such as executors and shuffle partitions, is left to the cluster.
+    """
+    builder = SparkSession.builder.appName(name).config(map={**AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

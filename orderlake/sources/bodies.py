@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.functions.values import let
 
-ANY_PAYLOAD = "struct<results: array<struct<`_`: boolean>>>"
+ANY_PAYLOAD = "struct<results: array<struct<>>>"
 """A shape that decodes no field, for when only the outcome and the length of a list matter."""
 
 _STRICT_JSON = (
@@ -70,7 +70,7 @@ def decode_bodies(rows: DataFrame, shapes: Mapping[str, str], /, **results: str)
 
 def mark_corrupt(responses: DataFrame) -> DataFrame:
     """Replace each body by the flag ``corrupt``."""
-    return decode_bodies(responses, {"body": ANY_PAYLOAD}, corrupt=is_corrupt())
+    return decode_json(responses, {"body": "struct<>"}, corrupt=is_corrupt())
 
 
 def _frame_type(sql_type: str) -> str:
