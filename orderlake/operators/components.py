@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node merges into the neighbour, or itself, that a fresh hash ranks first. The graph
-shrinks by a constant factor per pass whatever its shape, so long chains need few passes, and a hub
+pass every node merges into the neighbour, or itself, that a hash ranks first. The graph shrinks by a
+constant factor with each fresh hash whatever its shape, so long chains need few passes, and a hub
 is only ever aggregated, never collected.
 """
 
@@ -12,21 +12,28 @@ from orderlake.operators.groups import aggregate
 from orderlake.operators.joins import lookup
 from orderlake.sinks.scratch import Scratch
 
+# Under one ranking a star collapses in two passes, where a new ranking each time would only halve it.
+PASSES_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """For edges ``(a, b)``: each ``node`` linked to another, and one member naming its ``component``."""
-    edges = scratch.keep(_simplified(edges))
-    merges = []
-    while not edges.isEmpty():
-        merges.append(scratch.keep(_choose_representatives(edges, seed=len(merges))))
-        edges = scratch.keep(_simplified(_contracted(edges, merges[-1])))
-    components = merges.pop() if merges else edges.selectExpr("a as node", "b as component")
-    for earlier in reversed(merges):
-        later = components.selectExpr("node as component", "component as final")
-        components = lookup(earlier, later, "component").selectExpr(
-            "node", "coalesce(final, component) as component"
-        )
-    return components
+    """For edges ``(a, b)``: each ``node`` linked to another, and one member naming its ``component``.
+
+    Only the result is left in ``scratch``.
+    """
+    with Scratch(edges.sparkSession) as passes:
+        edges = passes.keep(_simplified(edges))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(passes.keep(_choose_representatives(edges, seed=len(merges) // PASSES_PER_HASH)))
+            edges = passes.keep(_simplified(_contracted(edges, merges[-1])))
+        components = merges.pop() if merges else edges.selectExpr("a as node", "b as component")
+        for earlier in reversed(merges):
+            later = components.selectExpr("node as component", "component as final")
+            components = lookup(earlier, later, "component").selectExpr(
+                "node", "coalesce(final, component) as component"
+            )
+        return scratch.keep(components)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
