@@ -1,0 +1,10 @@
+"""The tables of a corpus folder, each stored as ``<name>.parquet``."""
+
+from orderlake.sources.tables import SourceTable
+
+DOCUMENTS = SourceTable(
+    "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+)
+PAGES = SourceTable("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+LABELS = SourceTable("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
+BENCHMARK = SourceTable("benchmark", {"item_id": "bigint", "text": "string"})
