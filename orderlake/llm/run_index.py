@@ -1,0 +1,159 @@
+"""A run-length Burrows-Wheeler index of a few passages, for use inside one task.
+
+After Gagie, Navarro and Prezza, "Fully functional suffix trees and optimal text searching in BWT-runs
+bounded space" (2020), and Bannai, Gagie and I, "Refining the r-index" (2020). The transform of a
+repetitive collection has long runs of one symbol. The index keeps a few numbers per run, among them
+the text position of its last row, and needs no suffix array once it is built.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from orderlake.llm.arrays import bounds_of, changes, owners, runs
+
+_END = 0
+_COMPARED_AT_ONCE = 4
+
+
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """The suffixes in sorted order, by prefix doubling. An end mark sorts before all later end marks.
+
+    A suffix drops out of the sorting as soon as its place is settled, at the latest when the compared
+    prefix reaches its passage's end.
+    """
+    size = len(symbols)
+    order = np.arange(size, dtype=np.int32)
+    rank, open_rows, suffixes = np.empty_like(order), order.copy(), order.copy()
+    keys, depth, ended = _prefix_keys(symbols, 63 - size.bit_length())
+    while len(open_rows):
+        keys, suffixes = _sort_pairs(keys, suffixes, size.bit_length())
+        starts_group = changes(keys)
+        if ended is not None:
+            starts_group, ended = starts_group | ended[suffixes], None
+        order[open_rows] = suffixes
+        rank[suffixes] = ranks = np.maximum.accumulate(open_rows * starts_group)
+        tied = np.flatnonzero(~(starts_group & np.append(starts_group[1:], True)))
+        open_rows, suffixes = open_rows[tied], suffixes[tied]
+        keys = ranks[tied].astype(np.int64) * size + rank[suffixes + depth]
+        depth *= 2
+    return order
+
+
+def _prefix_keys(symbols: np.ndarray, bits: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """Each suffix's first symbols as one number, how many those are, and whether an end mark is among them."""
+    dense = (np.cumsum(np.bincount(symbols) > 0) - 1).astype(np.uint16)
+    width = max(1, int(dense[-1]).bit_length())
+    depth = bits // width
+    codes = np.append(dense[symbols], np.zeros(depth, np.uint16))
+    keys, going = np.zeros(len(symbols), np.int64), np.ones(len(symbols), bool)
+    for offset in range(depth):
+        code = codes[offset : offset + len(symbols)]
+        going &= code != _END
+        keys <<= width
+        keys |= code * going
+    return keys, depth, ~going
+
+
+def _sort_pairs(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by key, then value. Where both fit in one number, that is several times faster than an argsort."""
+    if int(keys.max()).bit_length() + value_bits > 63:
+        order = np.lexsort([values, keys])
+        return keys[order], values[order]
+    packed = keys << value_bits | values
+    packed.sort()
+    return packed >> value_bits, packed & (1 << value_bits) - 1
+
+
+@dataclass(frozen=True)
+class MatchingStatistics:
+    """For each position: its row of the transform, and its match with the suffix in the row above.
+
+    Among the suffixes that sort lower, that one shares the longest prefix with it.
+    """
+
+    rows: np.ndarray
+    pointers: np.ndarray
+    lengths: np.ndarray
+
+
+class RunIndex:
+    """The index of passages that lie end to end in ``data``. Positions count an end mark after each."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        self.bounds = bounds + np.arange(len(bounds))
+        self._symbols = np.insert(data.astype(np.uint16) + 1, bounds[1:], _END)
+        suffixes = suffix_array(self._symbols)
+        transform = self._symbols[suffixes - 1]
+        self.run_starts, run_sizes = runs(transform)
+        self.run_symbols = transform[self.run_starts]
+        self.end_samples = suffixes[self.run_starts + run_sizes - 1]
+
+        # One bit per row marks the starts of runs, so that a row's run is found by counting bits.
+        is_start = np.append(changes(transform), np.zeros(-len(transform) % 64, bool))
+        self._start_bits = np.packbits(is_start, bitorder="little").view("<i8")
+        self._run_before_word = bounds_of(np.bitwise_count(self._start_bits.view(np.uint64))) - 1
+
+        # A step back in the text moves each run as a block, into the order of the runs' symbols.
+        by_symbol = np.argsort(self.run_symbols, kind="stable")
+        self._shifts, self._run_above = np.empty((2, len(by_symbol)), np.int32)
+        self._shifts[by_symbol] = bounds_of(run_sizes[by_symbol])[:-1] - self.run_starts[by_symbol]
+        self._run_above[by_symbol] = np.roll(by_symbol, 1)
+
+    def matching_statistics(self, limit: int) -> MatchingStatistics:
+        """Stream all passages backwards through the index, side by side. Lengths are counted up to ``limit``.
+
+        Inside a run the match in the row above grows by the same byte. At the top of a run it breaks,
+        and the sample at the end of the previous run of that byte tells where the next one lies.
+        """
+        size, sizes = len(self._symbols), np.diff(self.bounds)
+        rows, broken_runs = np.empty(size, np.int32), np.zeros(size, np.int32)
+        # Row i holds the end mark of passage i. Longest first, the passages still going are a prefix.
+        row = np.argsort(-sizes, kind="stable")
+        position = self.bounds[1:][row] - 1
+        rows[position] = row
+        for going in len(sizes) - np.cumsum(np.bincount(sizes))[1:-1]:
+            row, position = row[:going], position[:going] - 1
+            run, at_top = self._run_of(row)
+            broken_runs[position] = np.where(at_top, run, -1)
+            rows[position] = row = row + self._shifts[run]
+
+        # A match also breaks at each end mark, which has the previous end mark in the row above.
+        restarted = (broken_runs >= 0).nonzero()[0]
+        sources = (self.end_samples[self._run_above[broken_runs[restarted]]] - 1) % size
+        sources[self._symbols[restarted] == _END] = np.roll(self.bounds[1:] - 1, 1)
+        stretch = np.diff(restarted, prepend=-1)
+        grown = np.repeat(restarted, stretch) - np.arange(size)
+        lengths = np.repeat(self._common_lengths(restarted, sources, limit), stretch) + grown
+        return MatchingStatistics(rows, np.repeat(sources, stretch) - grown, np.minimum(lengths, limit))
+
+    def _run_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The run that each row lies in, and whether it is that run's first row."""
+        words = rows >> 6
+        bits = self._start_bits[words] << (~rows & 63)
+        return self._run_before_word[words] + np.bitwise_count(bits.view(np.uint64)), bits < 0
+
+    def _common_lengths(self, first: np.ndarray, second: np.ndarray, limit: int) -> np.ndarray:
+        """How far the text agrees from each pair of positions on: exactly, or at least ``limit``."""
+        padded = np.append(self._symbols, np.zeros(_COMPARED_AT_ONCE, np.uint16))
+        quads = np.ndarray(len(self._symbols), "<u8", padded, strides=padded.strides)
+        stops = np.repeat(self.bounds[1:] - 1, np.diff(self.bounds))
+        room = np.minimum(np.minimum(stops[first] - first, stops[second] - second), limit)
+        lengths, agreeing = np.zeros(len(first), np.int64), np.arange(len(first))
+        for offset in range(0, limit, _COMPARED_AT_ONCE):
+            difference = quads[first[agreeing] + offset] ^ quads[second[agreeing] + offset]
+            lengths[agreeing] += np.bitwise_count((difference - 1) & ~difference) // 16
+            agreeing = agreeing[(difference == 0) & (room[agreeing] > offset + _COMPARED_AT_ONCE)]
+        return np.minimum(lengths, room)
+
+
+def repeats_of_earlier(statistics: MatchingStatistics, ages: np.ndarray, length: int) -> np.ndarray:
+    """True at each position whose next ``length`` bytes also start at a position with a lower number in ``ages``.
+
+    Long matches chain all occurrences of a string into adjacent rows.
+    """
+    age_by_row, starts_string = np.empty_like(ages), np.empty(len(ages), bool)
+    age_by_row[statistics.rows], starts_string[statistics.rows] = ages, statistics.lengths < length
+    starts = starts_string.nonzero()[0]
+    earliest = np.repeat(np.minimum.reduceat(age_by_row, starts), np.diff(starts, append=len(ages)))
+    return (age_by_row > earliest)[statistics.rows]
