@@ -1,0 +1,64 @@
+"""Each operator applied to a whole table of a corpus folder."""
+
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.llm import bpe, contamination, language, repeats, simhash
+from orderlake.llm.tables import BENCHMARK, DOCUMENTS
+from orderlake.sinks.scratch import Scratch
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that no model learns from, by the checksum of its id."""
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold} as held_out")
+
+
+def standard_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
+    """The byte-level vocabulary of 50,000 merges, from the given folder or that in ``TOKENIZER_DIR``."""
+    return bpe.Vocabulary.from_file(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document goes when every 100 bytes that occurred earlier are removed."""
+    return repeats.remove_repeats(DOCUMENTS.read(spark, folder), Scratch(spark), min_bytes=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) as n_removed",
+        "bigint(size(removed)) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group under links of up to four bits."""
+    docs = DOCUMENTS.read(spark, folder)
+    groups = simhash.near_duplicate_groups(docs, Scratch(spark), shingle_words=4, max_distance=4)
+    return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) as fingerprint", "component_id")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by profiles learned from three quarters of the documents."""
+    docs = DOCUMENTS.read(spark, folder).select("*", held_out(folds=4, fold=2))
+    profiles = language.learn_profiles(docs.where("not held_out"))
+    return language.identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its token ids and of the text they decode to."""
+    vocabulary = standard_vocabulary(tokenizer_folder)
+    return bpe.decode(bpe.encode(DOCUMENTS.read(spark, folder), vocabulary), vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) as n_tokens",
+        "sha2(array_join(cast(token_ids as array<string>), ','), 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document shares 13 words, at most two of them changed, with benchmark items, and with which."""
+    docs, benchmark = DOCUMENTS.read(spark, folder), BENCHMARK.read(spark, folder)
+    flagged = contamination.flag_contaminated(docs, benchmark, Scratch(spark))
+    return flagged.select("doc_id", "contaminated", "item_ids", "coverage")
