@@ -118,9 +118,10 @@ class RunIndex:
             broken_runs[position] = np.where(at_top, run, -1)
             rows[position] = row = row + self._shifts[run]
 
-        # A match also breaks at each end mark, which has the previous end mark in the row above.
         restarted = (broken_runs >= 0).nonzero()[0]
         sources = (self.end_samples[self._run_above[broken_runs[restarted]]] - 1) % size
+        # End marks, where matches break too, fill the first rows in the order of their passages.
+        sources[rows[restarted] == len(sizes)] = size - 1
         sources[self._symbols[restarted] == _END] = np.roll(self.bounds[1:] - 1, 1)
         stretch = np.diff(restarted, prepend=-1)
         grown = np.repeat(restarted, stretch) - np.arange(size)
