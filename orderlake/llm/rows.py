@@ -17,6 +17,7 @@ from orderlake.operators.columns import Schema, ddl
 
 # Small enough that the arrays made from a slice stay in the processor's cache.
 SLICE_BYTES = 1 << 17
+SLICE_ROWS = 512
 
 
 def text_of(column: str) -> Column:
@@ -39,8 +40,8 @@ def spare_name() -> str:
 
 
 def slices[T: (pa.Array, pa.RecordBatch)](values: T) -> Iterator[T]:
-    """``values`` in order, in pieces that hold at most ``SLICE_BYTES`` or a single row."""
-    if len(values) > 1 and values.nbytes > SLICE_BYTES:
+    """``values`` in order, in pieces that hold a single row, or at most ``SLICE_ROWS`` and ``SLICE_BYTES``."""
+    if len(values) > SLICE_ROWS or (len(values) > 1 and values.nbytes > SLICE_BYTES):
         yield from slices(values[: len(values) // 2])
         yield from slices(values[len(values) // 2 :])
     elif len(values):
