@@ -1,0 +1,143 @@
+"""Finding personal data in one text."""
+
+import ipaddress
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+
+from orderlake.llm.names import HAN_SURNAMES, HAN_TITLES, SCRIPTS, SURNAME_ENDING, TITLES
+
+
+class Mention(NamedTuple):
+    """A span of code points. ``value`` is the same however the entity is spaced or capitalised."""
+
+    start: int
+    stop: int
+    kind: str
+    value: str
+
+
+NUMBER_KINDS = ("card", "national_id", "phone")
+
+# Each alternative names the part to replace. Country codes and the names of secrets lie outside it.
+_STRUCTURED = regex.compile(
+    r"""(?<![A-Za-z0-9]) (?:
+        (?<![^\W\p{Han}]) (?P<email> [^\W\p{Han}][\w.+%'-]{0,127}+ @ (?:[\w-]{1,63}+\.){1,8} [^\W\d_\p{Han}]{2,24}+ )
+      | (?i: token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key ) \w{0,20}+ ["']? [ ]?[:=][ ]? ["']?
+        (?P<secret> (?=[A-Za-z_+/=-]{0,256}+[0-9]) [A-Za-z0-9_+/=-]{8,}+ (?:\.[A-Za-z0-9_-]{8,}+)*+ )
+      | (?: AKIA|gh[pousr]_|sk-|sk_live_|xox[abp]-|Bearer[ ] )
+        (?P<secret> (?=[A-Za-z_-]{0,256}+[0-9]) [A-Za-z0-9_-]{16,}+ (?:\.[A-Za-z0-9_-]{8,}+)*+ )
+      | (?P<iban> [A-Z]{2}[0-9]{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[0-9]{1,3})? ) (?!\w)
+      | (?<![\w:]) (?P<ipv6> (?:[0-9A-Fa-f]{0,4}+:){2,7} [0-9A-Fa-f]{1,4}+ ) (?![\w:])
+      | (?<![0-9][.-]) (?:
+            (?P<ipv4> [0-9]{1,3} (?:\.[0-9]{1,3}){3} )
+          | (?P<card> [0-9]{13,19}+ | [0-9]{4} (?:[ -][0-9]{4}){3} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5} )
+          | (?P<national_id> [0-9]{3}-[0-9]{2}-[0-9]{4} | [0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2} )
+          | (?:\+?1[ .-]?)? (?P<phone> (?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-]) [0-9]{3}[.-][0-9]{4} )
+          | \+ (?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2}) [ .-]?
+            (?P<phone> \(?[0-9] (?:\)?[ .-]?\(?[0-9]){6,11} )
+          | (?P<phone> \([0-9]{2,4}\)[ ]?[0-9]{3,5}[ -][0-9]{4} | 0[1-9] (?:[ .][0-9]{2}){4} )
+        ) (?![0-9]|[.-][0-9]|[A-Za-z]{1,16}+[0-9]) )""",
+    regex.VERBOSE,
+)
+
+_GIVEN_NAMES = {
+    name: kind
+    for script in SCRIPTS.values()
+    for kind in ("female_name", "male_name")
+    for name in getattr(script, kind).split()
+}
+_KIND_BY_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles}
+_ANY_GIVEN, _ANY_TITLE = "|".join(map(str.title, _GIVEN_NAMES)), "|".join(_KIND_BY_TITLE)
+_WORD = rf"(?!(?:{_ANY_TITLE})\b)" + r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?\b"
+_PERSON = regex.compile(
+    rf"""\b(?: (?:(?P<title>{_ANY_TITLE})\.?[ ]){{1,3}} (?P<part>{_WORD}) (?:[ ](?P<part>{_WORD}))?
+             | (?:(?P<part>{_ANY_GIVEN})[ ]){{1,2}} (?:\p{{Lu}}\.[ ])? (?:(?:van|von|da|dos)[ ])? (?P<part>{_WORD}) )""",
+    regex.VERBOSE,
+)
+_CAPITALISED = regex.compile(rf"\b(?:{_WORD}|\p{{Lu}}{{2,30}}+\b)")
+_HAN_PERSON = regex.compile(f"[{HAN_SURNAMES}](?={'|'.join(HAN_TITLES)})")
+_STEM = regex.compile(f"(.{{2,}}?)(?:{SURNAME_ENDING})?")
+
+# Cheap conditions that every match above meets, for an engine that scans at the speed of memory.
+_STRUCTURED_HINT = r"[0-9@]|:[A-Fa-f]*:"
+_PERSON_HINT = rf"(?:{_ANY_GIVEN}) |(?:{_ANY_TITLE})\.? |{'|'.join(HAN_TITLES)}"
+_HINTED_LINE = regex.compile(r"^[^\n0-9@:]*+[0-9@:].*+", regex.MULTILINE)
+
+
+def find_mentions(texts: pa.Array) -> list[list[Mention]]:
+    """The mentions in each text, in order and without overlaps."""
+    structured, personal = (pc.match_substring_regex(texts, hint).to_pylist() for hint in (_STRUCTURED_HINT, _PERSON_HINT))
+    results = []
+    for text, *wanted in zip(texts, structured, personal, strict=True):
+        finders = (finder for finder, hinted in zip((_structured, _people), wanted, strict=True) if hinted)
+        kept = []
+        for mention in sorted((m for finder in finders for m in finder(text.as_py())), key=lambda m: (m.start, -m.stop)):
+            if not kept or kept[-1].stop <= mention.start:
+                kept.append(mention)
+        results.append(kept)
+    return results
+
+
+def luhn_remainder(digits: str) -> int:
+    """0 for a number with a valid card check digit."""
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10
+
+
+def iban_remainder(account: str) -> int:
+    """1 for an account number with valid check digits."""
+    return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
+
+
+def _structured(text: str) -> Iterator[Mention]:
+    for line in _HINTED_LINE.finditer(text):
+        for match in _STRUCTURED.finditer(text, *line.span()):
+            kind = match.lastgroup
+            if value := _canonical(kind, match[kind]):
+                yield Mention(*match.span(kind), kind, value)
+
+
+def _canonical(kind: str, written: str) -> str | None:
+    """The one spelling of an entity, or None if a closer look shows that it is none."""
+    if kind in NUMBER_KINDS:
+        digits = "".join(filter(str.isdigit, written))
+        # Sixteen digits are taken for a card even with a typo. Other lengths are too often times or codes.
+        return digits if kind != "card" or len(digits) == 16 or (digits[0] in "3456" and not luhn_remainder(digits)) else None
+    if kind == "ipv4":
+        numbers = [int(number) for number in written.split(".")]
+        return ".".join(map(str, numbers)) if max(numbers) < 256 else None
+    if kind == "ipv6":
+        try:
+            return str(ipaddress.IPv6Address(written)) if len(written.partition(":")[0]) == 4 else None
+        except ValueError:
+            return None
+    if kind == "iban":
+        account = written.replace(" ", "")
+        return account if iban_remainder(account) == 1 else None
+    return written.lower() if kind == "email" else written
+
+
+def _people(text: str) -> Iterator[Mention]:
+    """Names are learned from full or titled mentions, and then found wherever the text uses them alone."""
+    kinds = {}
+    for person in _PERSON.finditer(text):
+        parts = [part.lower() for part in person.captures("part")]
+        implied = [_KIND_BY_TITLE[title] for title in person.captures("title")[:1] if len(parts) > 1]
+        for part, kind in zip(parts, implied + ["surname"] * len(parts), strict=False):
+            kinds.setdefault(part, _GIVEN_NAMES.get(part, kind))
+    stems = {_stem(part) for part, kind in kinds.items() if kind == "surname"}
+    for word in _CAPITALISED.finditer(text) if kinds else ():
+        name = word[0].lower()
+        if kinds.get(name, "surname") != "surname":
+            yield Mention(*word.span(), kinds[name], name)
+        elif (stem := _stem(name)) in stems:
+            yield Mention(word.start(), word.end() - len(name) + len(stem), "surname", stem)
+    for surname in _HAN_PERSON.finditer(text):
+        yield Mention(*surname.span(), "surname", surname[0])
+
+
+def _stem(surname: str) -> str:
+    return _STEM.fullmatch(surname)[1]

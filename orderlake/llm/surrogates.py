@@ -1,0 +1,123 @@
+"""Inventing a stand-in for one entity, and writing it the way the original was written."""
+
+import hmac
+import ipaddress
+import string
+import unicodedata
+from collections.abc import Sequence
+from itertools import chain, repeat
+
+from orderlake.llm.entities import NUMBER_KINDS, iban_remainder, luhn_remainder
+from orderlake.llm.names import HAN_SURNAMES, SCRIPTS, Script
+
+# After this many collisions a format is taken to be crowded, and each further attempt adds a character.
+ATTEMPTS_IN_FORMAT = 6
+
+
+class _Dice:
+    """Choices that depend only on the key and a label, and cannot be foreseen without the key."""
+
+    def __init__(self, key: bytes, *label: object):
+        self._state = hmac.digest(key, "\0".join(map(str, label)).encode(), "sha256")
+
+    def pick[T](self, options: Sequence[T]) -> T:
+        self._state = hmac.digest(self._state, b"", "sha256")
+        return options[int.from_bytes(self._state[:8]) % len(options)]
+
+    def scramble(self, text: str) -> str:
+        """Digits for digits, and letters of the same script and case for letters. Hex stays hex."""
+        is_hex = len(text) >= 16 and set(text) <= set(string.hexdigits + "-")
+        return "".join(self._like(character, is_hex) for character in text)
+
+    def _like(self, character: str, is_hex: bool) -> str:
+        if character.isdigit():
+            return self.pick(string.digits)
+        if not character.isalpha():
+            return character
+        if is_hex:
+            options = "abcdef"
+        elif script := _script(character):
+            options = script.vowels if character.lower() in script.vowels else script.consonants
+        else:
+            # Unicode keeps the letters of a script together.
+            options = list(filter(str.isalpha, map(chr, range(ord(character) & ~63, (ord(character) | 63) + 1))))
+        return self.pick(options).upper() if character.isupper() else self.pick(options).lower()
+
+
+def propose(key: bytes, kind: str, value: str, attempt: int) -> tuple[str, bool]:
+    """A surrogate for a canonical value, and whether it is a common name that identifies nobody by itself."""
+    if common := _common_names(kind, value):
+        # Each name gives way to the next in a secret circular order, so no two meet and none stays.
+        circle = sorted(common, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+        return circle[circle.index(value) - 1], True
+    dice, extra = _Dice(key, kind, value, attempt), max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
+    if kind in NUMBER_KINDS:
+        return _number(dice, kind, value + "0" * extra), False
+    if kind == "email":
+        return _email(dice, key, "a" * extra + value), False
+    if kind == "ipv4":
+        return _ipv4(dice, value, keep_widths=not extra), False
+    if kind == "ipv6":
+        return str(ipaddress.IPv6Address(":".join(part and f"{dice.pick(range(0x1000, 0x10000)):x}" for part in value.split(":")))), False
+    if kind == "iban":
+        account = dice.scramble(value[4:])
+        return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}", False
+    if kind == "secret":
+        return dice.scramble(value + "0" * extra), False
+    return _name(dice, kind, value, attempt), False
+
+
+def written_like(original: str, kind: str, surrogate: str) -> str:
+    """The surrogate with the original's separators or capitals."""
+    if kind in (*NUMBER_KINDS, "iban"):
+        characters = iter(surrogate)
+        return "".join(next(characters) if old.isalnum() else old for old in original) + "".join(characters)
+    if kind in ("secret", "ipv4"):
+        return surrogate
+    if original.isupper():
+        return surrogate.upper()
+    if kind in ("email", "ipv6"):
+        return "".join(new.upper() if old.isupper() else new for new, old in zip(surrogate, chain(original, repeat(""))))
+    return surrogate.capitalize()
+
+
+def _script(character: str) -> Script | None:
+    return SCRIPTS.get(unicodedata.name(character, "").partition(" ")[0])
+
+
+def _common_names(kind: str, value: str) -> list[str]:
+    """The listed names of the value's kind and script, if it is one of them."""
+    names = list(HAN_SURNAMES) if kind == "surname" else getattr(_script(value[0]), kind, "").split()
+    return names if value in names else []
+
+
+def _number(dice: _Dice, kind: str, digits: str) -> str:
+    """A card keeps the digit of its network and its check digit stays as right, or as wrong, as it was."""
+    first = digits[0] if kind == "card" or digits[0] == "0" else dice.pick("23456789")
+    number = first + dice.scramble(digits[1:])
+    if kind != "card":
+        return number
+    return number[:-1] + str((luhn_remainder(digits) - luhn_remainder(number[:-1] + "0")) % 10)
+
+
+def _email(dice: _Dice, key: bytes, address: str) -> str:
+    """Addresses at one domain stay at one domain, with the same top level."""
+    mailbox, _, domain = address.rpartition("@")
+    host, _, top_level = domain.rpartition(".")
+    return f"{dice.scramble(mailbox)}@{_Dice(key, 'domain', domain).scramble(host)}.{top_level}"
+
+
+def _ipv4(dice: _Dice, address: str, keep_widths: bool) -> str:
+    by_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
+    return ".".join(str(dice.pick(by_width[len(part)] if keep_widths else range(256))) for part in address.split("."))
+
+
+def _name(dice: _Dice, kind: str, name: str, attempt: int) -> str:
+    """A pronounceable name in the same script, about as long. A given name gets an ending of its gender."""
+    script = _script(name[0])
+    if script is None:
+        return dice.scramble(name + name[-1] * attempt)
+    ending = {"female_name": script.female_ending, "male_name": script.male_ending}.get(kind, "")
+    syllables = max(2, (len(name) - len(ending)) // 2) + attempt // 2
+    stem = "".join(dice.pick(script.consonants) + dice.pick(script.vowels) for _ in range(syllables))
+    return stem + dice.pick(script.consonants) + ending
