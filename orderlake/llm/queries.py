@@ -6,10 +6,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, contamination, language, repeats, simhash
-from orderlake.llm.tables import BENCHMARK, DOCUMENTS
+from orderlake.llm import bpe, contamination, language, licenses, main_text, pii, repeats, simhash, toxicity
+from orderlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from orderlake.sinks.scratch import Scratch
 
+DEMO_KEY = b"demo-key"
+
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that no model learns from, by the checksum of its id."""
@@ -21,6 +23,18 @@ def standard_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def pseudonymised_texts(spark: SparkSession, folder: str, key: bytes = DEMO_KEY) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and where they stand."""
+    replaced = pii.replace_personal_data(DOCUMENTS.read(spark, folder).select("doc_id", "text"), key, Scratch(spark))
+    return replaced.selectExpr("doc_id", "text", "size(surrogates) as n_surrogates", "surrogates")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = main_text.extract_main_text(PAGES.read(spark, folder))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document goes when every 100 bytes that occurred earlier are removed."""
     return repeats.remove_repeats(DOCUMENTS.read(spark, folder), Scratch(spark), min_bytes=100).selectExpr(
@@ -39,6 +53,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) as fingerprint", "component_id")
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence family, and the paragraphs that show it."""
+    return licenses.scan_licenses(DOCUMENTS.read(spark, folder)).select("doc_id", "license", "licenses", "notices")
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by profiles learned from three quarters of the documents."""
     docs = DOCUMENTS.read(spark, folder).select("*", held_out(folds=4, fold=2))
@@ -46,6 +65,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that learns from the labels of two thirds of the documents."""
+    docs = DOCUMENTS.read(spark, folder).select("*", held_out(folds=3, fold=1))
+    classifier = toxicity.train_classifier(docs.where("not held_out"), LABELS.read(spark, folder))
+    return toxicity.score_toxicity(docs, classifier, threshold=0.7).select("doc_id", "held_out", "score", "predicted")
+
+
 def byte_pair_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text they decode to."""
     vocabulary = standard_vocabulary(tokenizer_folder)
