@@ -1,0 +1,74 @@
+"""Naming every window of a text by its *anchor*, the substring in it with the least hash.
+
+These are the minimizers of Schleimer, Wilkerson and Aiken, "Winnowing" (2003). Equal windows have
+equal anchors, and neighbouring windows mostly share one, so they are handled as a *stretch*.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from orderlake.llm.arrays import GOLDEN_64, bounds_of, changes, flat_bytes, mix, owners, runs
+from orderlake.llm.rows import SLICE_BYTES
+
+SHORTEST_ANCHOR = 8
+BLOCK_BYTES = 1024
+_POSITION_BITS = 24
+
+
+class Stretches(NamedTuple):
+    """Per stretch: its text, its first window, how many it has, its anchor's hash and how often it holds that anchor."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    anchors: np.ndarray
+    uses: np.ndarray
+
+
+def stretches(texts: pa.Array, window_bytes: int, anchor_bytes: int) -> Iterator[Stretches]:
+    """Stretches that together hold every window of the texts once, a bounded number of bytes at a time."""
+    data, bounds = flat_bytes(texts)
+    for offset in range(0, len(data) - window_bytes + 1, SLICE_BYTES):
+        hashes = _substring_hashes(data[offset : offset + SLICE_BYTES + window_bytes - 1], anchor_bytes)
+        yield _group(hashes, _least_of(hashes, window_bytes - anchor_bytes + 1), bounds - offset, window_bytes)
+
+
+def _doublings(start: int, goal: int) -> Iterator[int]:
+    """The steps by which a length grows to the goal if each may at most double it."""
+    while start < goal:
+        yield (step := min(start, goal - start))
+        start += step
+
+
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    hashes = mix(np.ndarray(len(data) - SHORTEST_ANCHOR + 1, "<u8", data, strides=1).copy())
+    for step in _doublings(SHORTEST_ANCHOR, length):
+        hashes = hashes[:-step] * (GOLDEN_64 + 2 * step) + hashes[step:]
+    return hashes
+
+
+def _least_of(hashes: np.ndarray, choices: int) -> np.ndarray:
+    """For each start, the position of the least of so many hashes, the leftmost if several are."""
+    least = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+    for step in _doublings(1, choices):
+        least = np.minimum(least[:-step], least[step:])
+    return least & (1 << _POSITION_BITS) - 1
+
+
+def _group(hashes: np.ndarray, chosen: np.ndarray, bounds: np.ndarray, window_bytes: int) -> Stretches:
+    is_start = changes(chosen)
+    edges = bounds[bounds.searchsorted(0) : bounds.searchsorted(len(chosen) + window_bytes)]
+    edges = np.concatenate([edges, edges - window_bytes + 1])
+    is_start[edges[(edges >= 0) & (edges < len(chosen))]] = True
+    starts = is_start.nonzero()[0]
+    sizes, rows = np.diff(starts, append=len(chosen)), owners(bounds, starts)
+    inside = starts + window_bytes <= bounds[rows + 1]
+    starts, sizes, rows = starts[inside], sizes[inside], rows[inside]
+    anchors, starts = hashes[chosen[starts]].view(np.int64), starts - bounds[rows]
+    # Periodic text uses one anchor again and again. That is one stretch per block.
+    first, uses = runs(rows, anchors, starts // BLOCK_BYTES)
+    windows = np.diff(bounds_of(sizes)[bounds_of(uses)])
+    return Stretches(rows[first], np.int32(starts[first]), np.int32(windows), anchors[first], np.int32(uses))

@@ -3,14 +3,14 @@
 A *window* is a string of ``min_bytes`` bytes. No task could index a whole corpus, so the windows are
 dealt into small shards in a way that brings equal windows together:
 
-1. Each window is named by its *anchor*, the short substring in it with the least hash. Equal windows
-   have equal anchors and neighbours mostly share one, so only one row per stretch of windows is
-   shuffled, without any text. An anchor that occurs once rules out all its windows.
-2. The other anchors go to the shard of one place where they occur. So the copies of a page meet as
-   long passages, and a shard is the highly repetitive kind of text that a run-length index suits.
+1. The anchors of all windows are counted, without shuffling any text. An anchor that occurs once
+   rules out its windows.
+2. Each other anchor sends its windows to the shard of one place where it occurs. So the copies of a
+   page meet as long passages: the highly repetitive kind of text that a run-length index suits.
 3. Each shard is indexed, and its matching statistics mark the windows that are repeats.
 
-An anchor too frequent for one shard takes an exact detour on which its windows are aggregated singly.
+The passages around a *hot* anchor would overfill a shard. They are reduced to the distinct ones and
+dealt out by anchors nearly as long as a window. What is still hot then is aggregated window by window.
 """
 
 from collections.abc import Iterator
@@ -21,19 +21,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import GOLDEN_64, bounds_of, changes, flat_bytes, mix, owners, ranges, runs
-from orderlake.llm.rows import SLICE_BYTES, annotate, slices, whole_groups
-from orderlake.llm.run_index import RunIndex, repeats_of_earlier
+from orderlake.llm.anchors import BLOCK_BYTES, SHORTEST_ANCHOR, stretches
+from orderlake.llm.arrays import bounds_of, changes, flat_bytes, owners, ranges
+from orderlake.llm.rows import annotate, slices, whole_groups
+from orderlake.llm.run_index import RunIndex, earliest_occurrences
 from orderlake.operators.columns import derive, stack
 from orderlake.operators.groups import aggregate
 from orderlake.operators.joins import lookup
 from orderlake.sinks.scratch import Scratch
 
-BLOCK_BYTES = 1024
-INDEX_BYTES = 1 << 19
+INDEX_BYTES = 1 << 20
 
 _DOCUMENT = ["doc", "variant"]
 _PLACE = "doc bigint, variant bigint, start int"
+_PASSAGE = f"{_PLACE}, shard bigint, data binary"
+
+# What is known of a stretch of windows. Each finding overrules those before it.
+_HOT, _FIRST_OF_ITS_COPIES, _REPEATED = range(3)
 
 
 def remove_repeats(
@@ -42,8 +46,8 @@ def remove_repeats(
     min_bytes: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shared_shard_limit: int = 256,
-    own_shard_limit: int = 4096,
+    short_anchor_limit: int = 512,
+    long_anchor_limit: int = 2048,
 ) -> DataFrame:
     """Remove each byte of UTF-8 text that lies in a string of ``min_bytes`` which also starts earlier.
 
@@ -56,28 +60,28 @@ def remove_repeats(
     last, different texts under one id are ordered by their hash, and rows that repeat both id and text
     are one document with one result.
 
-    An anchor that occurs over ``shared_shard_limit`` times gets a shard to itself, and one over
-    ``own_shard_limit`` takes the detour. The limits bound a task's memory and never change the result.
+    The limits say from how many uses on an anchor is hot. They bound a task's memory and never change
+    the result.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be at least 8")
+    if min_bytes < SHORTEST_ANCHOR:
+        raise ValueError(f"min_bytes must be at least {SHORTEST_ANCHOR}")
     corpus = _corpus(docs, id_column, text_column)
-    passages = scratch.keep(_route(corpus, min_bytes, shared_shard_limit, own_shard_limit))
-    hot = passages.where("shard is null")
-    shards = _cut(corpus, passages.where("shard is not null"), min_bytes).repartition("shard")
-    marks = stack(
-        [
-            shards.sortWithinPartitions("shard").mapInArrow(
-                partial(_mark_shards, min_bytes=min_bytes), f"{_PLACE}, stop int, repeated boolean"
-            ),
-            derive(hot.drop("shard"), repeated="true"),
-            derive(_first_windows(_cut(corpus, hot, min_bytes), min_bytes), stop="start + 1", repeated="false"),
-        ]
-    )
-    marked = lookup(corpus, aggregate(marks, _DOCUMENT, marks="collect_list(struct(start, stop, repeated))"), _DOCUMENT)
+    routed = scratch.keep(_route(corpus, min_bytes, short_anchor_limit))
+    hot = routed.where("shard is null")
+    refined = _refine(_cut(corpus, hot, min_bytes), min_bytes)
+    cooled, still_hot = refined.where(f"uses <= {long_anchor_limit}"), refined.where(f"uses > {long_anchor_limit}")
+    shards = stack([_cut(corpus, routed.where("shard is not null"), min_bytes), cooled.where("uses > 1").drop("uses")])
+    findings = {
+        _HOT: hot,
+        _FIRST_OF_ITS_COPIES: derive(
+            stack([cooled, _first_windows(still_hot, min_bytes)]), stop=f"start + length(data) - {min_bytes - 1}"
+        ),
+        _REPEATED: _mark(shards, min_bytes),
+    }
+    marks = stack(rows.selectExpr(*_DOCUMENT, f"array({kind}, start, stop) as mark") for kind, rows in findings.items())
+    marked = lookup(corpus, aggregate(marks, _DOCUMENT, marks="collect_list(mark)"), _DOCUMENT)
     added = {"removed": "array<struct<start: int, stop: int>>", "kept": "binary"}
-    result = annotate(marked, F.struct("data", "marks"), added, partial(_excise, min_bytes=min_bytes))
-    return result.select(
+    return annotate(marked, F.struct("data", "marks"), added, partial(_excise, min_bytes=min_bytes)).select(
         F.col("doc").alias(id_column),
         F.length("data").cast("bigint").alias("n_bytes"),
         "removed",
@@ -94,95 +98,103 @@ def _corpus(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return derive(corpus, variant="0L" if ids_are_unique else "xxhash64(data)")
 
 
-def _route(corpus: DataFrame, min_bytes: int, shared_shard_limit: int, own_shard_limit: int) -> DataFrame:
-    """The stretches of windows, ``start`` to ``stop``, that may be repeats, with their ``shard`` or null if hot."""
-    stretches = corpus.mapInArrow(
+def _route(corpus: DataFrame, min_bytes: int, limit: int) -> DataFrame:
+    """The windows that may be repeats, from ``start`` to ``stop``, with their ``shard`` or null if they are hot."""
+    anchored = corpus.mapInArrow(
         partial(_anchor_batches, min_bytes=min_bytes), f"{_PLACE}, windows int, anchor bigint, uses int"
     )
-    # Any one of an anchor's places will do as its home, as long as all tasks pick the same.
+    # Any one of an anchor's places will do as its shard, as long as all tasks pick the same.
     place = f"shiftleft(coalesce(doc, 0) ^ variant, 21) ^ shiftright(coalesce(doc, 0), 43) ^ (start div {BLOCK_BYTES})"
-    counted = aggregate(stretches, ["anchor"], uses="sum(uses)", home=f"min({place})").where("uses > 1")
-    shards = counted.selectExpr(
-        "anchor", f"if(uses <= {own_shard_limit}, if(uses <= {shared_shard_limit}, home, anchor), null) as shard"
-    )
-    routed = lookup(stretches.drop("uses"), shards, "anchor", "inner")
-    # A passage may take in windows of other shards, which does no harm. The detour must not get any.
+    counted = aggregate(anchored, ["anchor"], uses="sum(uses)", place=f"min({place})").where("uses > 1")
+    shards = counted.selectExpr("anchor", f"if(uses <= {limit}, place, null) as shard")
+    routed = lookup(anchored.drop("uses"), shards, "anchor", "inner")
+    # A passage may take in windows of other shards, which does no harm. Hot stretches must stay exact.
     placed = derive(routed, block=f"if(shard is null, start, start div {BLOCK_BYTES})")
     merged = aggregate(placed, [*_DOCUMENT, "shard", "block"], start="min(start)", stop="max(start + windows)")
     return merged.drop("block")
 
 
+def _cut(corpus: DataFrame, routed: DataFrame, min_bytes: int) -> DataFrame:
+    """The passages that hold the routed windows."""
+    wanted = aggregate(routed, _DOCUMENT, wanted="collect_list(struct(start, stop, shard))")
+    return lookup(corpus, wanted, _DOCUMENT, "inner").mapInArrow(partial(_cut_batches, min_bytes=min_bytes), _PASSAGE)
+
+
+def _refine(passages: DataFrame, min_bytes: int) -> DataFrame:
+    """Shorter passages with a long anchor as their shard, each distinct one once, and that shard's ``uses``."""
+    refine = partial(_refine_batches, min_bytes=min_bytes)
+    pieces = _first_copies(_first_copies(passages).mapInArrow(refine, f"{_PASSAGE}, uses int"), "shard", "uses")
+    return lookup(pieces.drop("uses"), aggregate(pieces, ["shard"], uses="sum(uses)"), "shard", "inner")
+
+
+def _first_windows(passages: DataFrame, min_bytes: int) -> DataFrame:
+    windows = passages.selectExpr("*", f"explode(sequence(0, length(data) - {min_bytes})) as skipped")
+    return _first_copies(derive(windows, start="start + skipped", data=f"substring(data, skipped + 1, {min_bytes})"))
+
+
+def _first_copies(passages: DataFrame, *alike: str) -> DataFrame:
+    """Each distinct ``data`` at its earliest place, with the columns in which its copies are ``alike``."""
+    first = aggregate(passages, [*alike, "data"], first="min(struct(doc is null, doc, variant, start))")
+    return first.select("first.doc", "first.variant", "first.start", *alike, "data")
+
+
+def _mark(passages: DataFrame, min_bytes: int) -> DataFrame:
+    """The windows, from ``start`` to ``stop``, that their shard's index finds at an earlier place."""
+    shards = passages.repartition("shard").sortWithinPartitions("shard")
+    return shards.mapInArrow(partial(_mark_batches, min_bytes=min_bytes), f"{_PLACE}, stop int")
+
+
 def _anchor_batches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, bounds = flat_bytes(batch["data"])
-        for offset in range(0, len(data) - min_bytes + 1, SLICE_BYTES):
-            rows, found = _anchors(data[offset : offset + SLICE_BYTES + min_bytes - 1], bounds - offset, min_bytes)
-            yield pa.record_batch({name: batch[name].take(rows) for name in _DOCUMENT} | found)
-
-
-def _anchors(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The stretches of windows in ``data`` that share an anchor, and the document of each."""
-    hashes, anchor_bytes = mix(np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()), 8
-    while anchor_bytes * 6 <= min_bytes:
-        hashes = hashes[:-anchor_bytes] * (GOLDEN_64 + anchor_bytes) + hashes[anchor_bytes:]
-        anchor_bytes *= 2
-    # The low bits carry the position, so the least value also tells where it is, leftmost first.
-    least, reach, choices = hashes >> 24 << 24 | np.arange(len(hashes), dtype=np.uint64), 1, min_bytes - anchor_bytes + 1
-    while reach < choices:
-        step = min(reach, choices - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-
-    is_start = changes(least)
-    edges = bounds[bounds.searchsorted(0) : bounds.searchsorted(len(data), "right")]
-    edges = np.concatenate([edges, edges - min_bytes + 1])
-    is_start[edges[(edges >= 0) & (edges < len(least))]] = True
-    starts = is_start.nonzero()[0]
-    sizes, rows = np.diff(starts, append=len(least)), owners(bounds, starts)
-    inside = starts + min_bytes <= bounds[rows + 1]
-    starts, sizes, rows = starts[inside], sizes[inside], rows[inside]
-    anchors, starts = hashes[least[starts] & (1 << 24) - 1].view(np.int64), starts - bounds[rows]
-    # Periodic text uses one anchor again and again.
-    first, uses = runs(rows, anchors, starts // BLOCK_BYTES)
-    return rows[first], {
-        "start": starts[first].astype(np.int32),
-        "windows": np.diff(bounds_of(sizes)[bounds_of(uses)]).astype(np.int32),
-        "anchor": anchors[first],
-        "uses": uses.astype(np.int32),
-    }
+        for found in stretches(batch["data"], min_bytes, max(SHORTEST_ANCHOR, min(32, min_bytes // 3))):
+            yield _rows(batch, found.rows, found.starts, windows=found.windows, anchor=found.anchors, uses=found.uses)
 
 
-def _cut(corpus: DataFrame, passages: DataFrame, min_bytes: int) -> DataFrame:
-    """The passages with their bytes."""
-    wanted = aggregate(passages, _DOCUMENT, passages="collect_list(struct(start, stop, shard))")
-    return lookup(corpus, wanted, _DOCUMENT, "inner").mapInArrow(
-        partial(_cut_batches, min_bytes=min_bytes), f"{_PLACE}, shard bigint, data binary"
-    )
+def _cut_batches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in batches for piece in slices(batch)):
+        rows = piece["wanted"].value_parent_indices().to_numpy()
+        starts, stops, shards = piece["wanted"].flatten().flatten()
+        data = _substrings(piece["data"], rows, starts.to_numpy(), stops.to_numpy() + min_bytes - 1)
+        yield _rows(piece, rows, starts, shard=shards, data=data)
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _refine_batches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    anchor_bytes = max(SHORTEST_ANCHOR, min_bytes * 4 // 5)
     for piece in (piece for batch in batches for piece in slices(batch)):
-        rows, texts = piece["passages"].value_parent_indices(), piece["data"].to_pylist()
-        starts, stops, shards = piece["passages"].flatten().flatten()
-        places = zip(rows.to_pylist(), starts.to_pylist(), stops.to_pylist(), strict=True)
-        data = pa.array([texts[row][start : stop + min_bytes - 1] for row, start, stop in places], pa.binary())
-        documents = {name: piece[name].take(rows) for name in _DOCUMENT}
-        yield pa.record_batch(documents | {"start": starts, "shard": shards, "data": data})
+        for rows, starts, windows, anchors, uses in stretches(piece["data"], min_bytes, anchor_bytes):
+            data = _substrings(piece["data"], rows, starts, starts + windows + min_bytes - 1)
+            yield _rows(piece, rows, piece["start"].to_numpy()[rows] + starts, shard=anchors, data=data, uses=uses)
 
 
-def _mark_shards(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Index a few shards at a time, and return the stretches of windows that repeat earlier ones."""
+def _mark_batches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Index a few shards at a time. Equal passages have equal matching statistics, so only the first is indexed."""
     for passages in whole_groups(batches, "shard", lambda rows: np.diff(flat_bytes(rows["data"])[1]), INDEX_BYTES):
-        index, starts = RunIndex(*flat_bytes(passages["data"])), passages["start"].to_numpy()
-        ages = ranges(_document_ranks(passages) << 32 | starts, np.diff(index.bounds))
-        repeated = repeats_of_earlier(index.matching_statistics(min_bytes), ages, min_bytes)
-        first, last = _stretches(repeated)
-        rows = owners(index.bounds, first)
-        shift = starts[rows] - index.bounds[rows]
-        yield pa.record_batch(
-            {name: passages[name].take(rows) for name in _DOCUMENT}
-            | {"start": (first + shift).astype(np.int32), "stop": (last + shift).astype(np.int32)}
-            | {"repeated": np.ones(len(rows), bool)}
-        )
+        places = _document_ranks(passages) << 32 | passages["start"].to_numpy()
+        distinct = passages["data"].dictionary_encode()
+        twins, first_places = distinct.indices.to_numpy(), np.full(len(distinct.dictionary), places.max())
+        np.minimum.at(first_places, twins, places)
+        index = RunIndex(*flat_bytes(distinct.dictionary))
+        sizes = np.diff(index.bounds)
+        earliest = earliest_occurrences(index.matching_statistics(min_bytes), ranges(first_places, sizes), min_bytes)
+
+        # Each passage's windows, and one more position to keep the passages apart.
+        slots = sizes[twins] - min_bytes + 1
+        bounds, repeated = bounds_of(slots), earliest[ranges(index.bounds[twins], slots)] < ranges(places, slots)
+        repeated[bounds[1:] - 1] = False
+        starts, stops = _true_runs(repeated)
+        rows = owners(bounds, starts)
+        shifts = passages["start"].to_numpy()[rows] - bounds[rows]
+        yield _rows(passages, rows, np.int32(starts + shifts), stop=np.int32(stops + shifts))
+
+
+def _rows(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """Places in the documents of some of a batch's rows."""
+    return pa.record_batch({name: batch[name].take(rows) for name in _DOCUMENT} | {"start": starts} | more)
+
+
+def _substrings(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    values, spans = texts.to_pylist(), zip(rows.tolist(), starts.tolist(), stops.tolist(), strict=True)
+    return pa.array([values[row][start:stop] for row, start, stop in spans], pa.binary())
 
 
 def _document_ranks(passages: pa.RecordBatch) -> np.ndarray:
@@ -193,43 +205,29 @@ def _document_ranks(passages: pa.RecordBatch) -> np.ndarray:
     return ranks
 
 
-def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and stop of each run of true values."""
-    edges = np.diff(flags, prepend=False, append=False).nonzero()[0]
+def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    padded = np.concatenate([[False], flags, [False]])
+    edges = (padded[1:] != padded[:-1]).nonzero()[0]
     return edges[::2], edges[1::2]
 
 
-def _first_windows(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """Where each distinct window first occurs. Equal passages are reduced to one before they are taken apart."""
-    windows = _earliest(passages).selectExpr("*", f"explode(sequence(0, length(data) - {min_bytes})) as skipped")
-    single = derive(windows, start="start + skipped", data=f"substring(data, skipped + 1, {min_bytes})")
-    return _earliest(single).drop("data")
-
-
-def _earliest(passages: DataFrame) -> DataFrame:
-    first = aggregate(passages, ["data"], first="min(struct(doc is null, doc, variant, start))")
-    return first.select("first.doc", "first.variant", "first.start", "data")
-
-
 def _excise(documents: pa.StructArray, min_bytes: int) -> tuple[list, list]:
     removed, kept = [], []
-    for data, marks in zip(documents.field("data").to_pylist(), documents.field("marks"), strict=True):
-        spans = _removed_spans(len(data), marks.values, min_bytes) if marks.is_valid else []
+    for data, marks in zip(*(column.to_pylist() for column in documents.flatten()), strict=True):
+        spans = _removed_spans(len(data), marks, min_bytes) if marks else []
         edges = [0, *(edge for span in spans for edge in span), len(data)]
         removed.append(spans)
         kept.append(b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True)))
     return removed, kept
 
 
-def _removed_spans(size: int, marks: pa.StructArray, min_bytes: int) -> list[tuple[int, int]]:
-    """The maximal runs of bytes in windows that are marked as repeated and not as a first occurrence."""
-    starts, stops, repeated = (column.to_numpy(zero_copy_only=False) for column in marks.flatten())
-    windows = np.zeros(size, bool)
-    for value in (True, False):
-        for start, stop in zip(starts[repeated == value].tolist(), stops[repeated == value].tolist(), strict=True):
-            windows[start:stop] = value
+def _removed_spans(size: int, marks: list[list[int]], min_bytes: int) -> list[tuple[int, int]]:
+    """The maximal runs of bytes that lie in a repeated window."""
+    repeated = np.zeros(size, bool)
+    for finding, start, stop in sorted(marks):
+        repeated[start:stop] = finding != _FIRST_OF_ITS_COPIES
     spans = []
-    for start, stop in zip(*(edges.tolist() for edges in _stretches(windows)), strict=True):
+    for start, stop in zip(*(edges.tolist() for edges in _true_runs(repeated)), strict=True):
         joined = spans.pop()[0] if spans and spans[-1][1] >= start else start
         spans.append((joined, stop + min_bytes - 1))
     return spans

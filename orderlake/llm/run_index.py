@@ -148,13 +148,12 @@ class RunIndex:
         return np.minimum(lengths, room)
 
 
-def repeats_of_earlier(statistics: MatchingStatistics, ages: np.ndarray, length: int) -> np.ndarray:
-    """True at each position whose next ``length`` bytes also start at a position with a lower number in ``ages``.
+def earliest_occurrences(statistics: MatchingStatistics, places: np.ndarray, length: int) -> np.ndarray:
+    """For each position, the least of ``places`` among all positions where the same ``length`` bytes start.
 
     Long matches chain all occurrences of a string into adjacent rows.
     """
-    age_by_row, starts_string = np.empty_like(ages), np.empty(len(ages), bool)
-    age_by_row[statistics.rows], starts_string[statistics.rows] = ages, statistics.lengths < length
+    place_by_row, starts_string = np.empty_like(places), np.empty(len(places), bool)
+    place_by_row[statistics.rows], starts_string[statistics.rows] = places, statistics.lengths < length
     starts = starts_string.nonzero()[0]
-    earliest = np.repeat(np.minimum.reduceat(age_by_row, starts), np.diff(starts, append=len(ages)))
-    return (age_by_row > earliest)[statistics.rows]
+    return np.repeat(np.minimum.reduceat(place_by_row, starts), np.diff(starts, append=len(places)))[statistics.rows]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from orderlake.llm import queries
 from orderlake.llm.arrays import flat_bytes
 from orderlake.llm.repeats import remove_repeats
-from orderlake.llm.run_index import RunIndex, repeats_of_earlier, suffix_array
+from orderlake.llm.run_index import RunIndex, earliest_occurrences, suffix_array
 from orderlake.llm.tables import DOCUMENTS
 from orderlake.sinks.scratch import Scratch
 from tests.llm.corpus import column, numbered, prose, table, with_clashes
@@ -60,8 +60,8 @@ def test_matching_statistics_are_those_of_the_sorted_suffixes(passages, limit):
 
 def test_the_oldest_occurrence_stays_wherever_it_lies_in_the_index():
     statistics = index_of([b"abcx", b"abcy", b"abcz"]).matching_statistics(3)
-    ages = np.concatenate([np.arange(5) + 20, np.arange(5), np.arange(5) + 10])
-    assert np.flatnonzero(repeats_of_earlier(statistics, ages, 3)).tolist() == [0, 10]
+    places = np.concatenate([np.arange(5) + 20, np.arange(5), np.arange(5) + 10])
+    assert np.flatnonzero(earliest_occurrences(statistics, places, 3) < places).tolist() == [0, 10]
 
 
 def test_copies_add_no_runs_to_the_index():
@@ -94,7 +94,7 @@ def test_a_text_that_repeats_itself_keeps_one_period(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"shared_shard_limit": 3, "own_shard_limit": 10}, {"own_shard_limit": 1}, {"min_bytes": 13}],
+    [{}, {"short_anchor_limit": 6, "long_anchor_limit": 3}, {"short_anchor_limit": 1, "long_anchor_limit": 1}, {"min_bytes": 13}],
     ids=["defaults", "all three routes", "everything hot", "short strings"],
 )
 def test_every_route_gives_the_brute_force_result(spark, options):
