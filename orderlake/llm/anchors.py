@@ -19,7 +19,7 @@ _POSITION_BITS = 24
 
 
 class Stretches(NamedTuple):
-    """Per stretch: its text, its first window, how many it has, its anchor's hash and how often it holds that anchor."""
+    """Per stretch: its text, its first window, how many it has, its anchor's hash and how often it uses that."""
 
     rows: np.ndarray
     starts: np.ndarray

@@ -116,7 +116,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column
             position - back + width <= tokens and item_position - back + width <= item_tokens
             and bit_count(shiftright(differing, {overlap.lead} - back) & shiftleft(1L, width) - 1) <= allowed)""",
     )
-    windows = verified.selectExpr("key", "item", "item_tokens", "width", "position", "item_position", "explode(backs) back")
+    windows = verified.selectExpr("*", "explode(backs) as back")
     spans = aggregate(
         windows,
         ["key", "item", "item_tokens", "width"],

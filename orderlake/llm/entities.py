@@ -55,7 +55,8 @@ _ANY_GIVEN, _ANY_TITLE = "|".join(map(str.title, _GIVEN_NAMES)), "|".join(_KIND_
 _WORD = rf"(?!(?:{_ANY_TITLE})\b)" + r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?\b"
 _PERSON = regex.compile(
     rf"""\b(?: (?:(?P<title>{_ANY_TITLE})\.?[ ]){{1,3}} (?P<part>{_WORD}) (?:[ ](?P<part>{_WORD}))?
-             | (?:(?P<part>{_ANY_GIVEN})[ ]){{1,2}} (?:\p{{Lu}}\.[ ])? (?:(?:van|von|da|dos)[ ])? (?P<part>{_WORD}) )""",
+             | (?:(?P<part>{_ANY_GIVEN})[ ]){{1,2}} (?:\p{{Lu}}\.[ ])? (?:(?:van|von|da|dos)[ ])?
+               (?P<part>{_WORD}) )""",
     regex.VERBOSE,
 )
 _CAPITALISED = regex.compile(rf"\b(?:{_WORD}|\p{{Lu}}{{2,30}}+\b)")
@@ -70,16 +71,20 @@ _HINTED_LINE = regex.compile(r"^[^\n0-9@:]*+[0-9@:].*+", regex.MULTILINE)
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
     """The mentions in each text, in order and without overlaps."""
-    structured, personal = (pc.match_substring_regex(texts, hint).to_pylist() for hint in (_STRUCTURED_HINT, _PERSON_HINT))
-    results = []
-    for text, *wanted in zip(texts, structured, personal, strict=True):
-        finders = (finder for finder, hinted in zip((_structured, _people), wanted, strict=True) if hinted)
-        kept = []
-        for mention in sorted((m for finder in finders for m in finder(text.as_py())), key=lambda m: (m.start, -m.stop)):
-            if not kept or kept[-1].stop <= mention.start:
-                kept.append(mention)
-        results.append(kept)
-    return results
+    found = [[] for _ in range(len(texts))]
+    for finder, hint in ((_structured, _STRUCTURED_HINT), (_people, _PERSON_HINT)):
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
+            found[row] += finder(texts[row].as_py())
+    return [_without_overlaps(mentions) for mentions in found]
+
+
+def _without_overlaps(mentions: list[Mention]) -> list[Mention]:
+    """Of overlapping mentions the one that starts first stays, and of those the longest."""
+    kept = []
+    for mention in sorted(mentions, key=lambda mention: (mention.start, -mention.stop)):
+        if not kept or kept[-1].stop <= mention.start:
+            kept.append(mention)
+    return kept
 
 
 def luhn_remainder(digits: str) -> int:
@@ -105,7 +110,8 @@ def _canonical(kind: str, written: str) -> str | None:
     if kind in NUMBER_KINDS:
         digits = "".join(filter(str.isdigit, written))
         # Sixteen digits are taken for a card even with a typo. Other lengths are too often times or codes.
-        return digits if kind != "card" or len(digits) == 16 or (digits[0] in "3456" and not luhn_remainder(digits)) else None
+        is_card = len(digits) == 16 or (digits[0] in "3456" and not luhn_remainder(digits))
+        return digits if kind != "card" or is_card else None
     if kind == "ipv4":
         numbers = [int(number) for number in written.split(".")]
         return ".".join(map(str, numbers)) if max(numbers) < 256 else None

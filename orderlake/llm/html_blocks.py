@@ -18,7 +18,8 @@ _WITHOUT_END = frozenset("area base br col embed hr img input link meta param so
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
-# Words of class names, ids and roles.
+# The attributes that say what an element is for, and the words in them that matter.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
@@ -108,7 +109,7 @@ class _Page:
             self.close(tag if tag in ("li", "td", "dd", "dt") and self._stack[-1].tag == tag else "p")
         if tag in _WITHOUT_END or (tag in _INLINE and not (unseen or self._open[tag])) or source.endswith("/"):
             return
-        labels = "" if tag in ("html", "body") else " ".join(attributes.get(n, "") for n in ("class", "id", "role", "itemprop"))
+        labels = "" if tag in ("html", "body") else " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
         names, parent = {tag, *map(str.lower, _NAME_WORD.findall(labels))}, self._stack[-1]
         element = _Element(
             tag,
@@ -159,8 +160,8 @@ class _Page:
         for _, words, linked, element in self._found:
             words_by_mark[element.mark] += 0 if element.furniture else words - linked
         trusted = next((mark for mark in (2, 1) if 5 * sum(words_by_mark[mark:]) > sum(words_by_mark)), 0)
-        inside = ("unmarked", "main", "article")[trusted]
+        zone_by_mark = ["outside" if mark < trusted else ("unmarked", "main", "article")[trusted] for mark in range(3)]
         return [
-            Block(*block, element.heading, "furniture" if element.furniture else "outside" if element.mark < trusted else inside)
+            Block(*block, element.heading, "furniture" if element.furniture else zone_by_mark[element.mark])
             for *block, element in self._found
         ]

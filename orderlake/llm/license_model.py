@@ -70,7 +70,8 @@ def train_model(
     trial = _fit(_SparseRows([features[row] for row in fitted], len(grams)), labels[fitted], len(classes))
     temperature, threshold = _calibrate(_SparseRows(features[::5], len(grams)).times(trial), labels[::5], false_alarms)
     weights = _fit(_SparseRows(features, len(grams)), labels, len(classes)) / temperature
-    by_class = [[numbered(text) for text, family in templates if family == name and word_grams(text)] for name in classes]
+    usable = [(numbered(text), family) for text, family in templates if word_grams(text)]
+    by_class = [[template for template, family in usable if family == name] for name in classes]
     return LicenseModel(classes, grams, weights[:-1], weights[-1], threshold, by_class)
 
 
@@ -91,7 +92,8 @@ def standard_examples() -> tuple[Labelled, Labelled]:
         words = text.split()
         examples.append((" ".join(word for word in words if len(words) < 8 or chance.random() < 0.9), family))
     examples += [(f"{chance.choice(material['unrelated'])} {text}", family) for text, family in examples[::4]]
-    stray = sorted({gram for text, _ in examples for gram in word_grams(text) if " " not in gram} - {name.lower() for name, _ in names})
+    words = {gram for text, _ in examples for gram in word_grams(text) if " " not in gram}
+    stray = sorted(words - {name.lower() for name, _ in names})
     examples += [(" ".join(chance.sample(stray, size % 8)), UNKNOWN) for size in range(400)]
     chance.shuffle(examples)
     return examples, names + sentences

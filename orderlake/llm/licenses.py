@@ -62,7 +62,8 @@ def _predictions(texts: DataFrame, model: LicenseModel) -> DataFrame:
     def share_held(template: Column) -> Column:
         return F.size(F.array_intersect(template, "grams")) / F.size(template)
 
-    scored = _known_grams(texts, model).withColumn("logits", F.aggregate("grams", F.lit(model.bias.tolist()), add_weights))
+    logits = F.aggregate("grams", F.lit(model.bias.tolist()), add_weights)
+    scored = _known_grams(texts, model).withColumn("logits", logits)
     powers = derive(scored, powers="transform(logits, logit -> exp(logit - array_max(logits)))")
     classes = derive(powers, total="aggregate(powers, 0d, (total, power) -> total + power)").selectExpr(
         "key", "paragraph", "grams", "total", "posexplode(powers) as (class, power)"
@@ -81,7 +82,8 @@ def _known_grams(texts: DataFrame, model: LicenseModel) -> DataFrame:
     """The sparse feature vector of each paragraph that has one: the numbers of its distinct known ``grams``."""
     if len(model.grams) > MAX_BROADCAST_GRAMS:
         raise ValueError(f"a licence model has at most {MAX_BROADCAST_GRAMS} n-grams")
-    vocabulary = texts.sparkSession.range(1).select(F.posexplode(_constant(model.grams, "array<string>")).alias("number", "gram"))
+    numbered = F.posexplode(_constant(model.grams, "array<string>")).alias("number", "gram")
+    vocabulary = texts.sparkSession.range(1).select(numbered)
     paragraphs = texts.select("key", F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph", "text"))
     split = paragraphs.select("key", "paragraph", F.split(F.lower("text"), BETWEEN_WORDS).alias("words"))
     # Unlike a plain explode, an outer one does not make Spark split each paragraph again to see if it is empty.

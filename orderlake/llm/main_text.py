@@ -10,7 +10,6 @@ from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyarrow import csv
 from pyspark.sql import DataFrame
 
@@ -46,7 +45,8 @@ def train_tree(
     if labelled is None:
         table = csv.read_csv(Path(__file__).with_name("labelled_blocks.csv"))
     else:
-        table = labelled.dropna(subset=columns).orderBy("page", "position").select(columns).limit(max_blocks + 1).toArrow()
+        ordered = labelled.dropna(subset=columns).orderBy("page", "position")
+        table = ordered.select(columns).limit(max_blocks + 1).toArrow()
     if len(table) > max_blocks:
         raise ValueError(f"a tree is trained on at most {max_blocks} blocks")
     blocks = table.to_pydict()

@@ -42,7 +42,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, scratch: Scratch, text_co
     # Numbered names let any columns pass through Parquet and past the working columns.
     numbered = [f"column_{place}" for place in range(len(docs.columns))]
     text = numbered[[name.lower() for name in docs.columns].index(text_column.lower())]
-    scanned = annotate(docs.toDF(*numbered), text_of(text), {"mentions": _MENTIONS}, lambda texts: [find_mentions(texts)])
+    added = {"mentions": _MENTIONS}
+    scanned = annotate(docs.toDF(*numbered), text_of(text), added, lambda texts: [find_mentions(texts)])
     with Scratch(docs.sparkSession) as private:
         affected = private.keep(derive(scanned.where("size(mentions) > 0"), row="monotonically_increasing_id()"))
         mentions = affected.selectExpr("row", "inline(mentions)")

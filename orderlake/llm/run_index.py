@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from orderlake.llm.arrays import bounds_of, changes, owners, runs
+from orderlake.llm.arrays import bounds_of, changes, runs
 
 _END = 0
 _COMPARED_AT_ONCE = 4

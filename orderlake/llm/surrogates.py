@@ -5,7 +5,6 @@ import ipaddress
 import string
 import unicodedata
 from collections.abc import Sequence
-from itertools import chain, repeat
 
 from orderlake.llm.entities import NUMBER_KINDS, iban_remainder, luhn_remainder
 from orderlake.llm.names import HAN_SURNAMES, SCRIPTS, Script
@@ -58,7 +57,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> tuple[str, bool]
     if kind == "ipv4":
         return _ipv4(dice, value, keep_widths=not extra), False
     if kind == "ipv6":
-        return str(ipaddress.IPv6Address(":".join(part and f"{dice.pick(range(0x1000, 0x10000)):x}" for part in value.split(":")))), False
+        groups = (group and f"{dice.pick(range(0x1000, 0x10000)):x}" for group in value.split(":"))
+        return str(ipaddress.IPv6Address(":".join(groups))), False
     if kind == "iban":
         account = dice.scramble(value[4:])
         return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}", False
@@ -77,7 +77,8 @@ def written_like(original: str, kind: str, surrogate: str) -> str:
     if original.isupper():
         return surrogate.upper()
     if kind in ("email", "ipv6"):
-        return "".join(new.upper() if old.isupper() else new for new, old in zip(surrogate, chain(original, repeat(""))))
+        pairs = zip(surrogate, original.ljust(len(surrogate)), strict=False)
+        return "".join(new.upper() if old.isupper() else new for new, old in pairs)
     return surrogate.capitalize()
 
 

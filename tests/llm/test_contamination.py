@@ -83,7 +83,7 @@ def test_odd_rows_are_judged_by_their_own_texts(spark):
     result = contamination.flag_contaminated(docs, items, Scratch(spark))
     found = [tuple(row) for row in result.select("doc_id", "contaminated", "item_ids", "coverage").collect()]
     leaked, clean = (True, [4, 7], 1.0), (False, [], 0.0)
-    expected = [(1, *leaked), (1, *leaked), (1, *clean), (None, *leaked), (None, *clean), (2, *clean), (3, True, [], 1.0)]
+    expected = [(doc, *leaked) for doc in (1, 1, None)] + [(doc, *clean) for doc in (1, None, 2)] + [(3, True, [], 1.0)]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 

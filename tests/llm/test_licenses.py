@@ -9,7 +9,7 @@ from tests.llm.corpus import column, numbered, prose, table, with_clashes
 # None of these wordings is in the training table.
 UNSEEN = {
     "My little tool is offered to everyone under an MIT license": "MIT",
-    " * you can redistribute it and/or modify it under the terms of the GNU\n * Lesser General Public License as\n * published": "LGPL",
+    " * you can modify it under the terms of the GNU\n * Lesser General Public License as\n * published": "LGPL",
     "The server code falls under the GNU Affero General Public License v3.": "AGPL",
     "Photo by a reader, shared under CC BY-SA 2.5": "CC-BY-SA",
     "Copyright 2003 Someone. ALL RIGHTS RESERVED": "proprietary",
@@ -31,7 +31,7 @@ def test_unseen_notices_get_their_family_and_other_prose_does_not(spark):
     model = license_model.standard_model()
     for row, paragraph in zip(rows, UNSEEN):
         expected = dict(zip(model.classes[1:], probabilities(model, paragraph)[1:]))
-        predicted = {family: pytest.approx(chance, abs=0.01) for family, chance in expected.items() if chance > model.threshold}
+        predicted = {name: pytest.approx(p, abs=0.01) for name, p in expected.items() if p > model.threshold}
         assert {notice.family: notice.probability for notice in row.notices} == predicted
         assert all(notice.paragraph == 1 for notice in row.notices)
 
@@ -52,7 +52,8 @@ def test_held_out_paragraphs_are_classified_and_the_unknown_class_is_calibrated(
 
 
 def test_odd_rows_are_judged_by_their_own_texts(spark):
-    mit, both = "Released under the MIT License.", f"Licensed under GPLv3.\n{prose(2, 60_000)} Released under the MIT License."
+    mit = "Released under the MIT License."
+    both = f"Licensed under GPLv3.\n{prose(2, 60_000)} {mit}"
     docs = table(spark, [(None, mit), (None, None), (1, ""), (1, mit), (1, mit), (2, both)])
     found = licenses.scan_licenses(with_clashes(docs, "key", "license", "grams")).select("doc_id", "licenses").collect()
     expected = [(None, ["MIT"]), (None, []), (1, []), (1, ["MIT"]), (1, ["MIT"]), (2, ["GPL", "MIT"])]
@@ -64,4 +65,5 @@ def test_the_query_finds_the_notices_of_the_sample_without_python_workers(spark,
     phrases = {"Apache": "Apache L", "CC-BY-NC": "BY-NC", "GPL": "GNU G", "MIT": "MIT L", "proprietary": "All rights"}
     texts, result = column(DOCUMENTS.read(spark, sample), "text"), queries.license_notices(spark, sample)
     assert column(result, "licenses") == [[family for family in phrases if phrases[family] in text] for text in texts]
-    assert not any(word in result._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "RDD"))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Python", "Arrow", "RDD"))

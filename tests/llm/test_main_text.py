@@ -24,10 +24,11 @@ LAYOUTS = {
         <aside><p>{ASIDE}</p></aside><footer>{ASIDE}</footer>""",
     "named boxes": f"""<body class="has-sidebar"><div class="cookieBanner">{ASIDE}</div><div class="wrap with-sidebar">
         <div class="post-body">{STORY}<div class="ad-slot">{ASIDE}</div></div><div class=sidebar>{ASIDE}</div></div>""",
-    "one big form": f"<form><div id=content>{STORY}</div><form><label>Your name <input></label></form><div>© Us</div></form>",
+    "one big form": f"""<form><div id=content>{STORY}</div><form><label>Your name <input></label></form>
+        <div>© Us</div></form>""",
     "no marks": f"""<table><tr><td><ul>{MENU}</ul><td>{STORY}<td><ul>{MENU}</ul></table><p>© 2020 Example Ltd""",
     "teasers only are marked": f"<div>{STORY}</div><div><article><a href=x>Another story to read</a></article></div>",
-    "title in a header": f"<article><header>{STORY.replace('</h1>', '</h1><p class=byline>By Us</p></header>')}</article>",
+    "title in a header": "<article><header>" + STORY.replace("</h1>", "</h1><p class=byline>By Us</p></header>"),
     "menu never closed": f"<nav><ul>{MENU}<article>{STORY}</article><footer>{ASIDE}",
 }
 
@@ -49,7 +50,7 @@ def test_the_article_is_found_in_layouts_that_the_tree_has_not_seen(tree, layout
         ("<P>un<B>bro</b>ken<br>line<br> <BR/>next", ["unbroken line", "next"]),
         ('<title>t</title><script>x="</p>"</script>a<!-- <p> -->b<style>p{}</STYLE >c', ["abc"]),
         ('<p title="a > b">1 < 2 and 3 > 2<img alt=\'>\'>', ["1 < 2 and 3 > 2"]),
-        ("<p>a<span hidden>x<span>y</span>z</span>b<svg><text>x</text></svg><div style='display: none'>x</div>", ["ab"]),
+        ("<p>a<span hidden>x<span>y</span>z</span>b<svg><text>x</text></svg><p style='display: none'>x</p>", ["ab"]),
         ("</div></p>kept<script>never closed", ["kept"]),
         ("kept<a href='never closed", ["kept"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
@@ -77,7 +78,8 @@ def test_each_labelled_page_is_mostly_right_when_held_out(spark):
     rows = spark.createDataFrame(labelled.append_column("position", [list(range(len(labelled)))]))
     pages, content, right = np.array(labelled["page"]), np.array(labelled["content"], bool), 0
     for page in set(pages):
-        answers = ask_tree(main_text.train_tree(rows.where(rows.page != page)), main_text.block_features(labelled.to_pydict()))
+        held_out = main_text.train_tree(rows.where(rows.page != page))
+        answers = ask_tree(held_out, main_text.block_features(labelled.to_pydict()))
         right += (answers == content)[pages == page].sum()
     assert right >= 0.9 * len(labelled)
     with pytest.raises(ValueError, match="at most 10"):
@@ -98,5 +100,6 @@ def test_the_query_returns_exactly_the_articles_of_the_sample(spark, sample):
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)))
 
-    expected = [(page, url, article(source), len(article(source))) for page, url, source in PAGES.read(spark, sample).collect()]
+    pages = PAGES.read(spark, sample).collect()
+    expected = [(page, url, article(source), len(article(source))) for page, url, source in pages]
     assert sorted(map(tuple, queries.page_texts(spark, sample).collect())) == sorted(expected)

@@ -94,7 +94,12 @@ def test_a_text_that_repeats_itself_keeps_one_period(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"short_anchor_limit": 6, "long_anchor_limit": 3}, {"short_anchor_limit": 1, "long_anchor_limit": 1}, {"min_bytes": 13}],
+    [
+        {},
+        {"short_anchor_limit": 6, "long_anchor_limit": 3},
+        {"short_anchor_limit": 1, "long_anchor_limit": 1},
+        {"min_bytes": 13},
+    ],
     ids=["defaults", "all three routes", "everything hot", "short strings"],
 )
 def test_every_route_gives_the_brute_force_result(spark, options):
