@@ -33,7 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of texts whose SimHashes are linked within four bits."""
-    return simhash.drop_near_duplicates(conform(docs, DOCUMENTS.schema), Scratch(spark), shingle_words=4, max_distance=4)
+    docs = conform(docs, DOCUMENTS.schema)
+    return simhash.drop_near_duplicates(docs, Scratch(spark), shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
