@@ -81,15 +81,17 @@ def validate(responses: DataFrame, path: str) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per entity and top-level field: how many records have it, hold null or lack it, and when."""
     elements = f"try_variant_get({payload()}['results'], '$', 'array<map<string, variant>>')"
-    records = decode_bodies(
-        responses.select("response_id", "entity", "fetched_at", "body").distinct(),
+    records = f"if({payload()} is null, null, coalesce({elements}, array({payload()})))"
+    null_fields = "map_keys(map_filter(record, (name, content) -> content is null or is_variant_null(content)))"
+    # Bodies are reduced to their field names before repeated responses are dropped, so no body is shuffled.
+    named = decode_bodies(
+        responses.select("response_id", "entity", "fetched_at", "body"),
         {"body": "map<string, variant>"},
-        records=f"if({payload()} is null, null, coalesce({elements}, array({payload()})))",
-    ).selectExpr("entity", "fetched_at", "explode(records) as record")
+        layouts=f"transform({records}, record -> struct(map_keys(record) as fields, {null_fields} as null_fields))",
+    )
     # Records come in few layouts, so they are counted per layout before fields are taken apart.
-    null_fields = "map_keys(map_filter(record, (name, content) -> content is null or is_variant_null(content)))"
     layouts = aggregate(
-        derive(records, fields="map_keys(record)", null_fields=null_fields),
+        named.where("size(layouts) > 0").distinct().selectExpr("entity", "fetched_at", "inline(layouts)"),
         ["entity", "fields", "null_fields"],
         records="count(*)",
         first_seen="min(fetched_at)",
