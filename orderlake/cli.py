@@ -1,7 +1,8 @@
 """Run the jobs on a data folder, which holds both the landed responses and the warehouse.
 
 Secrets come from the environment: ORDERLAKE_SALT for the loads, and ORDERLAKE_CLIENT_ID and
-ORDERLAKE_CLIENT_SECRET for the API. The exit code is 1 if a run, a request or a check failed.
+ORDERLAKE_CLIENT_SECRET for the API. A header that is a secret too is given as --header-from NAME VARIABLE.
+The exit code is 1 if a run, a request or a check failed.
 """
 
 import inspect
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.functions.times import SHOP_ZONE, DayRange, local_now
 from orderlake.monitoring.runs import STALE_SECONDS, freshness
 from orderlake.plans import backfill, extract, incremental, merge
+from orderlake.plans.fold import FoldedLanding
 from orderlake.plans.source import OrderSource
 from orderlake.queries import all_queries
 from orderlake.session import build_session
 from orderlake.sinks.table import Table
 from orderlake.sources import json_lines, tables
 from orderlake.sources.fetch import Fetcher, HttpApi
+from orderlake.sources.routes import ROUTES
 from orderlake.streaming import listings, responses
 from orderlake.warehouse import duplicates, text
 from orderlake.warehouse.store import Run, Warehouse
@@ -44,10 +47,26 @@ def extract_orders(spark: SparkSession, args: Namespace) -> bool:
     return _report_requests(_extraction(spark, args).orders(extract.day_windows(spark, days, args.zone), known))
 
 
+def extract_keys(spark: SparkSession, args: Namespace) -> bool:
+    """Land the given orders, with all their entities, and the products of the given SKUs."""
+    keys = (spark.createDataFrame([(key,) for key in given], "key string") for given in (args.orders, args.skus))
+    tally, found = _extraction(spark, args).by_key(*keys)
+    unknown = found.where("record_key is null").select("kind", "request_key").collect()
+    for kind, key in unknown:
+        print(f"not found: {kind} {key}")
+    return _report_requests(tally) or bool(unknown)
+
+
+def repair_listings(spark: SparkSession, args: Namespace) -> bool:
+    """Fetch the lost, failed and short listing pages of today and the days before again."""
+    tally, pages = _extraction(spark, args).repair_listings(_recent_days(args), args.zone)
+    _show(pages.where("state <> 'intact'"))
+    return _report_requests(tally)
+
+
 def refetch(spark: SparkSession, args: Namespace) -> bool:
-    """Repeat the absent and corrupt requests for the orders of today and the days before."""
-    today = _clock(args).date()
-    return _report_requests(_extraction(spark, args).refetch(DayRange(today - timedelta(args.days), today), args.zone))
+    """Repair the listings of today and the days before, and repeat their orders' absent and corrupt requests."""
+    return _report_requests(_extraction(spark, args).refetch(_recent_days(args), args.zone))
 
 
 def extract_catalog(spark: SparkSession, args: Namespace) -> bool:
@@ -60,13 +79,23 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _show(json_lines.ingest(spark, args.files, _RESPONSE_TABLES[args.table], args.folder))
 
 
+def fold(spark: SparkSession, args: Namespace) -> None:
+    """Take newly landed files into the table of current headers and responses. Every load does this first."""
+    print(f"{FoldedLanding(spark, args.folder).update()} new files")
+
+
 def load(spark: SparkSession, args: Namespace) -> bool:
     """Append today's orders that are not stored yet."""
     return _report(incremental.incremental_load(*_load_arguments(spark, args)))
 
 
 def backfill_days(spark: SparkSession, args: Namespace) -> bool:
-    """Rebuild and replace the last days, and remove duplicates."""
+    """Rebuild and replace the last days, or any range of days, and remove duplicates."""
+    if args.first:
+        days = DayRange(args.first, args.last or args.first)
+        return _report(backfill.backfill_range(*_load_arguments(spark, args), days, args.batch_days))
+    if args.last:
+        raise SystemExit("--last needs --first")
     return _report(backfill.backfill(*_load_arguments(spark, args), args.days, args.batch_days))
 
 
@@ -87,7 +116,7 @@ def dedup(spark: SparkSession, args: Namespace) -> None:
 
 def delete_days(spark: SparkSession, args: Namespace) -> None:
     """Delete one day or an inclusive range of days."""
-    _lines(spark, args).delete_days(DayRange(args.first, args.last or args.first).days())
+    _lines(spark, args).delete(DayRange(args.first, args.last or args.first).days())
 
 
 def import_lines(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +168,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "order_status":
             running = responses.start_order_status(answers(), path, every)
         case "error_rates":
-            running = responses.start_error_rates(answers(), path, every, args.lateness)
+            running = responses.start_error_rates(answers(), path, every)
         case _:
             running = responses.start_readiness(pages(), answers(), path, every)
     running.awaitTermination()
@@ -167,19 +196,26 @@ def _clock(args: Namespace) -> datetime:
     return args.clock or local_now(args.zone)
 
 
+def _recent_days(args: Namespace) -> DayRange:
+    today = _clock(args).date()
+    return DayRange(today - timedelta(args.days), today)
+
+
 def _lines(spark: SparkSession, args: Namespace) -> Table:
     return Warehouse(spark, args.folder).lines()
 
 
 def _load_arguments(spark: SparkSession, args: Namespace) -> tuple[OrderSource, Warehouse, datetime]:
-    source = OrderSource(spark, args.folder, _secret("ORDERLAKE_SALT"), args.zone, args.skip_history)
+    source = OrderSource(spark, args.folder, _secret("ORDERLAKE_SALT"), args.zone)
     return source, Warehouse(spark, args.folder), _clock(args)
 
 
 def _extraction(spark: SparkSession, args: Namespace) -> extract.Extraction:
-    api = HttpApi(args.api_url, args.token_url, _secret("ORDERLAKE_CLIENT_ID"), _secret("ORDERLAKE_CLIENT_SECRET"))
-    routes = {**extract.ROUTES, **dict(args.route)}
-    return extract.Extraction(spark, args.folder, Fetcher(api.connect, args.tasks, args.threads), routes)
+    headers = dict(args.header) | {name: _secret(variable) for name, variable in args.header_from}
+    credentials = _secret("ORDERLAKE_CLIENT_ID"), _secret("ORDERLAKE_CLIENT_SECRET")
+    api = HttpApi(args.api_url, args.token_url, *credentials, headers)
+    fetcher = Fetcher(api.connect, args.tasks, args.threads, args.attempts, backoff_seconds=args.backoff)
+    return extract.Extraction(spark, args.folder, fetcher, ROUTES | dict(args.route))
 
 
 def _report(run: Run) -> bool:
@@ -206,13 +242,15 @@ def build_parser() -> ArgumentParser:
     common.add_argument("folder", help="the data folder, on any file system that Spark reaches")
     common.add_argument("--clock", type=time, help="the local time to run at (default: now)")
     common.add_argument("--zone", default=SHOP_ZONE, help="the shop's time zone, as in --zone=%(default)s")
-    loading = ArgumentParser(add_help=False)
-    loading.add_argument("--skip-history", action="store_true", help="read only responses as recent as the orders")
     calling = ArgumentParser(add_help=False)
     calling.add_argument("--api-url", required=True)
     calling.add_argument("--token-url", required=True)
     calling.add_argument("--tasks", type=int, default=Fetcher.tasks)
     calling.add_argument("--threads", type=int, default=Fetcher.threads, help="requests in flight per task")
+    calling.add_argument("--attempts", type=int, default=Fetcher.attempts, help="per entity; a listing gets 30")
+    calling.add_argument("--backoff", type=float, default=Fetcher.backoff_seconds, help="the first pause, in seconds")
+    calling.add_argument("--header", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    calling.add_argument("--header-from", nargs=2, action="append", default=[], metavar=("NAME", "VARIABLE"))
     calling.add_argument("--route", nargs=2, action="append", default=[], metavar=("ENTITY", "PATH"))
 
     def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
@@ -227,22 +265,29 @@ def build_parser() -> ArgumentParser:
     start.add_argument("--first", type=day)
     options.add_argument("--last", type=day)
     options.add_argument("--only-new", action="store_true", help="skip the entities of orders already loaded")
+    options = add("extract-keys", extract_keys, calling)
+    options.add_argument("--orders", nargs="+", default=[], metavar="NUMBER|SHOP")
+    options.add_argument("--skus", nargs="+", default=[], metavar="SKU")
+    add("repair-listings", repair_listings, calling).add_argument("--days", type=int, default=30)
     add("refetch", refetch, calling).add_argument("--days", type=int, default=30)
     add("extract-catalog", extract_catalog, calling)
     options = add("ingest", ingest)
     options.add_argument("files", help="a folder of entity=<name>/fetch_date=<day>/ folders")
     options.add_argument("--table", choices=_RESPONSE_TABLES, default=tables.ORDER_RESPONSES.name)
 
-    add("load", load, loading)
-    options = add("backfill", backfill_days, loading)
-    options.add_argument("--days", type=int, default=15)
+    add("fold", fold)
+    add("load", load)
+    options = add("backfill", backfill_days)
+    start = options.add_mutually_exclusive_group()
+    start.add_argument("--days", type=int, default=15, help="this many days before today")
+    start.add_argument("--first", type=day)
+    options.add_argument("--last", type=day)
     options.add_argument("--batch-days", type=int, default=backfill.BATCH_DAYS)
-    add("reload", reload_day, loading).add_argument("--day", type=day)
-    add("merge", merge_orders, loading)
-    options = add("stream", stream, loading)
+    add("reload", reload_day).add_argument("--day", type=day)
+    add("merge", merge_orders)
+    options = add("stream", stream)
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    options.add_argument("--lateness", help="for error_rates: forget what is older, such as '2 days'")
 
     add("dedup", dedup).add_argument("--key", nargs="+", default=duplicates.LINE_KEY)
     options = add("delete-days", delete_days)

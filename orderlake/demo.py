@@ -13,3 +13,4 @@ CURRENCY = "BRL"
 CLOCK = datetime(2024, 7, 1, 18, 0, 0)
 TRAINING_CUTOFF = date(2024, 6, 1)
 DAYS_TO_DELETE = (DayRange.single(date(2024, 5, 15)), DayRange(date(2024, 6, 10), date(2024, 6, 12)))
+DAYS_TO_RESTATE = DayRange(date(2024, 6, 3), date(2024, 6, 9))

@@ -23,3 +23,13 @@ def online_product_key(sku: str, catalog: str) -> str:
 def segment(key: str, index: int) -> str:
     """A key's piece at ``index``, counted from 0; null if the key is shorter."""
     return f"get(split({key}, '[|]'), {index})"
+
+
+def key_bucket(key: str, buckets: int = 1024) -> str:
+    """One of so many buckets, the same for 100,000 consecutive values of the first number in a key.
+
+    The shop numbers its orders, payments and addresses serially, so the keys that one load touches lie
+    in few buckets. Keys without a number are spread by their hash.
+    """
+    leading_digits = f"regexp_replace(regexp_substr({key}, '[0-9]+'), '[0-9]{{1,5}}$', '')"
+    return f"pmod(xxhash64(coalesce({leading_digits}, {key})), {buckets})"

@@ -3,6 +3,8 @@
 A list arrives in a single body, so it can be reduced where it lies, without a window or a shuffle.
 """
 
+from collections.abc import Sequence
+
 from orderlake.functions.values import let
 
 
@@ -14,6 +16,12 @@ def at_greatest(records: str, field: str) -> str:
     return let("best", f"array_max({records}.{field})", f"filter({records}, item -> item.{field} <=> best)")
 
 
+def first_of_each(records: str, fields: Sequence[str]) -> str:
+    """The records that do not repeat the ``fields`` of an earlier one. Nulls are equal."""
+    values = f"transform({records}, item -> struct({', '.join(f'item.{field}' for field in fields)}))"
+    return let("seen", values, f"filter({records}, (item, i) -> array_position(seen, seen[i]) = i + 1)")
+
+
 def pipe_joined(values: str) -> str:
     """Values joined with ``|``. Nulls are written ``na`` so that parallel lists stay aligned."""
     return f"array_join({values}, '|', 'na')"

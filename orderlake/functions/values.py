@@ -10,15 +10,12 @@ from datetime import date, datetime
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
-# The wire formats of money, whole numbers and times.
+# The wire formats of money, whole numbers, other numbers and times.
 MONEY_FORMAT = r"-?[0-9]+(\.[0-9]{1,2})?"
 WHOLE_FORMAT = r"-?[0-9]+"
+NUMBER_FORMAT = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 TIME_FORMAT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
-# Spark's JSON reader hands over an unquoted fraction of 10^7 or more in exponent form, which is
-# exact to the cent below 10^13.
-_LARGE_UNQUOTED_MONEY = r"-?[0-9]\.[0-9]+E([7-9]|1[0-2])"
-
 
 def literal(value: str | int | float | date | datetime | None) -> str:
     """A Python value as a SQL literal. Datetimes are wall-clock times without a zone."""
@@ -44,7 +41,19 @@ def read_as(text: str, pattern: str, sql_type: str) -> str:
 
 
 def read_money(text: str) -> str:
-    return read_as(text, f"{MONEY_FORMAT}|{_LARGE_UNQUOTED_MONEY}", MONEY)
+    return read_as(text, MONEY_FORMAT, MONEY)
+
+
+def read_json_money(variant: str) -> str:
+    """A quoted or bare amount. Decoded as text, a bare one would lose digits on its way through a double.
+
+    A variant keeps it as a decimal, and is a double only if it was written with an exponent.
+    """
+    return read_money(f"if(schema_of_variant({variant}) = 'DOUBLE', null, try_cast({variant} as string))")
+
+
+def read_number(text: str) -> str:
+    return read_as(text, NUMBER_FORMAT, "double")
 
 
 def read_whole(text: str) -> str:

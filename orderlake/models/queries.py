@@ -1,23 +1,24 @@
 """Ready-made models on the order-line table in a data folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import demo
 from orderlake.models import baskets, predictions
-from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.scratch import Scratch, with_scratch
 from orderlake.warehouse.schema import LOADED_LINES
 
 
 def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of SKUs that are often bought together, for bundles and accessory promotions."""
-    return baskets.frequent_sets(LOADED_LINES.read(spark, folder), Scratch(spark))
+    return with_scratch(spark, partial(baskets.frequent_sets, LOADED_LINES.read(spark, folder)))
 
 
 def sku_recommendations(spark: SparkSession, folder: str, cutoff: date = demo.TRAINING_CUTOFF) -> DataFrame:
     """Five products to suggest alongside each SKU."""
-    return baskets.recommendations(LOADED_LINES.read(spark, folder), cutoff, Scratch(spark))
+    return with_scratch(spark, partial(baskets.recommendations, LOADED_LINES.read(spark, folder), cutoff))
 
 
 def payment_decline_model(

@@ -9,7 +9,8 @@ from orderlake.functions.times import DayRange
 from orderlake.monitoring import audits, runs
 from orderlake.orders.headers import order_headers
 from orderlake.orders.lines import order_lines
-from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES, STOCK_LEVELS
+from orderlake.orders.payments import accepted_payments
+from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES, STOCK_LEVELS
 from orderlake.warehouse.schema import LOAD_RUNS, LOADED_LINES
 
 
@@ -58,6 +59,13 @@ def order_total_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.order_totals(headers, order_lines(ORDER_RESPONSES.read(spark, folder)))
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's total against all its accepted payments, also split ones that the order-line table leaves out."""
+    headers = order_headers(ORDER_PAGES.read(spark, folder), ["business_date", "order_total"])
+    payments = accepted_payments(ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder))
+    return audits.reconcile_payments(headers, payments)
+
+
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The creation days and the volume of every load found in the warehouse."""
     return audits.date_bounds(LOADED_LINES.read(spark, folder))

@@ -27,13 +27,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 
 
-def narrow(rows: DataFrame, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def narrow(
+    rows: DataFrame, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS, count: int | None = None
+) -> DataFrame:
     """A prefilter: all ``rows`` that match one of ``keys`` on its columns, and very rarely another.
 
     Only hashes of the keys travel. If a count shows them to be few they are broadcast, and ``rows``
-    is filtered as it is read; otherwise both sides are shuffled. ``keys`` should be cheap to count.
+    is filtered as it is read; otherwise both sides are shuffled. Unless the caller knows that ``count``,
+    ``keys`` should be cheap to count.
     """
     fingerprint = f"xxhash64({', '.join(keys.columns)})"
     wanted = keys.selectExpr(f"{fingerprint} as fingerprint")
-    wanted = wanted.hint("broadcast") if keys.count() <= broadcast_keys else wanted.distinct().hint("merge")
+    count = keys.count() if count is None else count
+    wanted = wanted.hint("broadcast") if count <= broadcast_keys else wanted.distinct().hint("merge")
     return lookup(derive(rows, fingerprint=fingerprint), wanted, "fingerprint", "left_semi").drop("fingerprint")

@@ -1,13 +1,17 @@
 """Whether the responses that orders need have landed in a usable state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from orderlake.functions.times import DayRange, to_second_text
+from orderlake.functions.times import DayRange, on_days, to_second_text
 from orderlake.functions.values import literal
-from orderlake.operators.columns import derive
+from orderlake.operators.columns import derive, stack
 from orderlake.operators.groups import aggregate
-from orderlake.orders.dossier import REQUIRED_ENTITIES, order_links
-from orderlake.sources.bodies import mark_corrupt
+from orderlake.operators.joins import lookup
+from orderlake.orders.dossier import REQUIRED_ENTITIES
+from orderlake.orders.links import order_links
+from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, mark_corrupt, payload
 from orderlake.sources.responses import is_about, of_current
 
 
@@ -25,6 +29,18 @@ def link_refetch_list(orders: DataFrame, responses: DataFrame, links: DataFrame)
     return _unanswered(aggregate(needed, ["parent_key", "entity"], orders="count(*)"), links)
 
 
+def count_answers(responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Per order, how many of the requests it needs, direct or linked, have current ``answers`` with a payload."""
+
+    def usable(rows: DataFrame) -> DataFrame:
+        current = aggregate(rows, ["parent_key", "entity"], body=of_current("body"))
+        return decode_bodies(current, {"body": ANY_PAYLOAD}, usable=f"{payload()} is not null")
+
+    own = derive(usable(responses.where(is_about(*REQUIRED_ENTITIES))), order_key="parent_key")
+    linked = lookup(order_links(responses), usable(links), ["parent_key", "entity"])
+    return aggregate(stack([own, linked]), ["order_key"], answers="count_if(usable)")
+
+
 def _unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
     landed = aggregate(
         mark_corrupt(responses).distinct(),
@@ -51,18 +67,23 @@ def in_batches(orders: DataFrame, days: DayRange, batch_days: int) -> DataFrame:
     return derive(orders.where(days.contains()), batch_start=start, batch_end=end)
 
 
-def failed_batches(batched_orders: DataFrame, corrupt: DataFrame) -> DataFrame:
-    """One row per batch with a corrupt order, listing the creation times of all its orders.
+def corrupt_batches(batched_dossiers: DataFrame) -> list[DayRange]:
+    """The batches that hold a ``corrupt`` order."""
+    bounds = batched_dossiers.where("corrupt").select("batch_start", "batch_end").distinct()
+    return [DayRange(*batch) for batch in sorted(bounds.collect())]
+
+
+def describe_batches(batched_dossiers: DataFrame, batches: Sequence[DayRange]) -> DataFrame:
+    """One row for each of the batches, with its counts and the creation times of all its orders.
 
     The times are distinct seconds, so the batch's length bounds the list however many orders it has.
     """
     created = f"replace({to_second_text('created_at')}, ' ', 'T')"
-    flagged = batched_orders.join(derive(corrupt, corrupt="true"), "order_key", "left")
     seconds = aggregate(
-        flagged,
+        batched_dossiers.where(on_days([batch.first for batch in batches], "batch_start")),
         ["batch_start", "batch_end", f"{created} as created"],
         orders="count(*)",
-        corrupt_orders="count(corrupt)",
+        corrupt_orders="count_if(corrupt)",
     )
     return aggregate(
         seconds,
@@ -70,4 +91,4 @@ def failed_batches(batched_orders: DataFrame, corrupt: DataFrame) -> DataFrame:
         orders="sum(orders)",
         corrupt_orders="sum(corrupt_orders)",
         failed_dates="array_join(sort_array(collect_list(created)), ',')",
-    ).where("corrupt_orders > 0")
+    )

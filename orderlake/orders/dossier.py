@@ -1,17 +1,20 @@
-"""Which responses an order needs, and gathering them for a load."""
+"""An order's *dossier*: one row with everything that its rows in the order-line table are built from.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+It has a column for each of the order's entities, a map for each linked entity, and the flag
+``corrupt`` if the current body of any of these is.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from orderlake.operators.joins import lookup, narrow
+from orderlake.operators.columns import derive
 from orderlake.orders.attributes import CODE_ENTITIES
-from orderlake.orders.payments import deciding_code
+from orderlake.orders.links import LINK_KEYS, LINKING_ENTITIES, with_links
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities
 from orderlake.sources.entities import Entity
-from orderlake.sources.responses import current_records, decode_current
+from orderlake.sources.responses import decode_current, link_requests
 
 # What the order-line table is built from: the entities of an order, and those that they link to.
 REQUIRED_ENTITIES = (
@@ -31,70 +34,41 @@ LINKED_ENTITIES = (
     entities.REGION.only("region_code"),
 )
 
-# The entities that hold links, and the keys for which an order needs each linked entity.
-_LINKING_ENTITIES = (
-    entities.ENTRIES.only("entry_key"),
-    entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"),
-    entities.CONSIGNMENTS.only("consignment_code"),
-    entities.DELIVERY_ADDRESS.only("address_id"),
-)
-_LINK_KEYS = {
-    "product": "entries.entry_key",
-    "paymentEntries": f"array({deciding_code('paymentTransactions')})",
-    "consignmentStatus": "consignments.consignment_code",
-    "region": "array(deliveryAddress.address_id)",
+# The same, with no more fields than it takes to tell whether a dossier is corrupt. Parquet needs one per record.
+_LINKING = {entity.name: entity for entity in LINKING_ENTITIES}
+OUTLINE = {
+    "own": [_LINKING.get(entity.name, entity.only(min(entity.fields))) for entity in REQUIRED_ENTITIES],
+    "linked": [entity.only() for entity in LINKED_ENTITIES],
 }
 
+Finder = Callable[[DataFrame], DataFrame]
+"""Takes a table of ``parent_key`` and returns at least all responses for those keys."""
 
-def _links_needed() -> str:
-    """An order's distinct follow-up requests, as an array."""
-    lists = (
-        f"transform(array_distinct(array_compact({keys})), key -> struct('{entity}' as entity, key as parent_key))"
-        for entity, keys in _LINK_KEYS.items()
-    )
-    return f"flatten(array_compact(array({', '.join(lists)})))"
-
-
-def order_links(responses: DataFrame) -> DataFrame:
-    """Each order's follow-up requests: ``order_key``, ``entity`` and ``parent_key``."""
-    linking = current_records(responses, "order_key", *_LINKING_ENTITIES)
-    return linking.selectExpr("order_key", f"inline({_links_needed()})")
-
-
-@dataclass(frozen=True)
-class Dossier:
-    """The decoded responses of orders and of their links, with the corrupt ones named."""
-
-    responses: DataFrame
-    links: DataFrame
 
-    @classmethod
-    def outline(cls, responses: DataFrame, links: DataFrame) -> "Dossier":
-        """For every order, and lazily, but with no more fields than ``corrupt_orders`` needs."""
-        linking = {entity.name: entity for entity in _LINKING_ENTITIES}
+def all_dossiers(responses: DataFrame, links: DataFrame) -> DataFrame:
+    """The dossier of every order that has a response, with one scan of each table."""
+    return _completed(decode_current(responses, REQUIRED_ENTITIES, list_corrupt=True), links, LINKED_ENTITIES)
 
-        def decoded(rows: DataFrame, wanted: Sequence[Entity]) -> DataFrame:
-            return decode_current(rows, [linking.get(one.name, one.only()) for one in wanted], list_corrupt=True)
 
-        return cls(decoded(responses, REQUIRED_ENTITIES), decoded(links, LINKED_ENTITIES))
+def gather_dossiers(
+    orders: DataFrame,
+    find_responses: Finder,
+    find_links: Finder,
+    scratch: Scratch,
+    own: Sequence[Entity] = REQUIRED_ENTITIES,
+    linked: Sequence[Entity] = LINKED_ENTITIES,
+) -> DataFrame:
+    """Add their dossiers to some stored ``orders``.
 
-    @classmethod
-    def gather(cls, orders: DataFrame, responses: DataFrame, links: DataFrame, scratch: Scratch) -> "Dossier":
-        """For some orders only, and stored.
+    What these do not need is dropped before it is shuffled or decoded, so a load costs what it holds.
+    """
+    responses = find_responses(orders.selectExpr("order_key as parent_key"))
+    records = scratch.keep(decode_current(responses, own, list_corrupt=True))
+    requests = link_requests({entity.name: LINK_KEYS[entity.name] for entity in linked})
+    links = find_links(records.selectExpr(f"explode({requests}.parent_key) as parent_key"))
+    return orders.join(_completed(records, links, linked), "order_key", "left")
 
-        Each landed table is scanned once, and what these orders do not need is dropped before it is
-        sorted or decoded. All later steps of a load then cost what the load holds, not the history.
-        """
-        wanted = narrow(responses, orders.selectExpr("order_key as parent_key"))
-        decoded = scratch.keep(decode_current(wanted, REQUIRED_ENTITIES, list_corrupt=True))
-        requested = narrow(links, order_links(decoded).drop("order_key"))
-        return cls(decoded, scratch.keep(decode_current(requested, LINKED_ENTITIES, list_corrupt=True)))
 
-    def corrupt_orders(self) -> DataFrame:
-        """The keys of orders that need a response, direct or linked, whose current body is corrupt."""
-        needs = self.responses.selectExpr(
-            "parent_key as order_key", "size(corrupt) > 0 as corrupt_itself", f"inline_outer({_links_needed()})"
-        ).where("corrupt_itself or parent_key is not null")
-        bad_links = self.links.selectExpr("explode(corrupt) as entity", "parent_key", "true as corrupt_link")
-        checked = lookup(needs, bad_links, ["entity", "parent_key"])
-        return checked.where("corrupt_itself or corrupt_link").select("order_key").distinct()
+def _completed(records: DataFrame, links: DataFrame, linked: Sequence[Entity]) -> DataFrame:
+    dossiers = with_links(records.withColumnRenamed("parent_key", "order_key"), links, linked)
+    return derive(dossiers, corrupt="size(corrupt) > 0 or corrupt_link").drop("corrupt_link")

@@ -9,16 +9,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from orderlake.functions.times import SHOP_ZONE
-from orderlake.functions.values import literal
+from orderlake.functions.values import let, literal
 from orderlake.operators.columns import conform, derive
 from orderlake.operators.privacy import hash_identifiers
-from orderlake.orders.attributes import CODE_ENTITIES, split_coupons, with_entities, with_region
-from orderlake.orders.headers import order_headers
-from orderlake.orders.lines import with_lines
-from orderlake.orders.payments import with_payments
-from orderlake.orders.shipments import with_shipments
-from orderlake.sources.entities import COUPON_CODES, PAYMENT_INFO, USER
+from orderlake.orders.attributes import CODE_ENTITIES, split_coupons
+from orderlake.orders.lines import DISTINCT_LINES, fan_out_lines
+from orderlake.orders.links import LATEST_TRANSACTIONS
+from orderlake.orders.payments import FINAL_ENTRIES, fan_out_payments
+from orderlake.orders.shipments import SHIPMENT_DATES, fan_out_shipments
+from orderlake.sources.entities import PAYMENT_INFO, REGION, USER
+from orderlake.sources.responses import unpack
 from orderlake.warehouse.schema import LINE_SCHEMA
 
 FACT_HEADER_COLUMNS = (
@@ -40,35 +40,26 @@ _ROW_ID = """left(sha2(concat_ws('|',
 ), 256), 32)"""
 
 
-def fact_headers(pages: DataFrame, salt: str, zone: str = SHOP_ZONE) -> DataFrame:
-    """The header columns that the table needs, with the e-mail address already hashed."""
-    return hash_identifiers(order_headers(pages, FACT_HEADER_COLUMNS, zone), ["email"], salt)
+def row_count() -> str:
+    """How many rows an order has: one for every combination of its shipment dates, payments and lines."""
+    final_entries = let("paymentEntries", "get(map_values(paymentEntries), 0)", FINAL_ENTRIES)
+    lists = (SHIPMENT_DATES, LATEST_TRANSACTIONS, final_entries, DISTINCT_LINES)
+    return " * ".join(f"greatest(array_size({records}), 1L)" for records in lists)
 
 
-def fan_out(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
-    """Repeat each order for every combination of its payments, shipment dates and lines."""
-    return (
-        orders.transform(with_payments, responses, links)
-        .transform(with_shipments, responses, links)
-        .transform(with_lines, responses, links, ["commercial_name"])
-    )
-
-
-def fact_rows(
-    headers: DataFrame, responses: DataFrame, links: DataFrame, *, salt: str, clock: datetime
-) -> DataFrame:
-    """The rows of the given orders, stamped with ``clock``. Every order gets at least one.
+def fact_rows(orders: DataFrame, *, salt: str, clock: datetime) -> DataFrame:
+    """The rows of some headers that are joined to their dossiers, stamped with ``clock``.
 
-    All five joins are on the order key and share one partitioning; the lines fan out last.
+    Every order gets at least one. Each is fanned out where it lies, with no further join or shuffle.
     """
     customer = USER.only("tax_id", "mobile")
-    orders = with_entities(headers, responses, *CODE_ENTITIES, customer, PAYMENT_INFO, COUPON_CODES)
     rows = (
-        orders.transform(split_coupons)
-        .transform(hash_identifiers, list(customer.fields), salt)
-        .transform(with_region, responses, links)
-        .transform(fan_out, responses, links)
-        .transform(derive, loaded_at=literal(clock))
-        .transform(derive, row_id=_ROW_ID)
+        derive(orders, region="region[deliveryAddress.address_id]", loaded_at=literal(clock))
+        .transform(unpack, *CODE_ENTITIES, customer, PAYMENT_INFO, REGION.only("region_code"))
+        .transform(split_coupons)
+        .transform(hash_identifiers, [*customer.fields, "email"], salt)
+        .transform(fan_out_shipments)
+        .transform(fan_out_payments)
+        .transform(fan_out_lines, ["commercial_name"])
     )
-    return conform(rows, LINE_SCHEMA)
+    return conform(derive(rows, row_id=_ROW_ID), LINE_SCHEMA)

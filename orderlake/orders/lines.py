@@ -5,45 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from orderlake.functions.keys import segment
-from orderlake.functions.lists import pipe_joined
+from orderlake.functions.lists import first_of_each, pipe_joined
 from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
+from orderlake.orders.links import with_linked_entity
 from orderlake.sources.entities import ENTRIES, LINE_PRODUCT
-from orderlake.sources.responses import current_records, scan_entities
+from orderlake.sources.responses import current_records
 
 AMOUNTS = ("quantity", "line_total", "base_price")
 DISCOUNTS = ("entry_discount", "internal_discount")
 PRODUCT_DETAILS = tuple(name for name in LINE_PRODUCT.fields if name != "sku")
 
+# Entries sent twice give one line, at the first position. The mask has a 1 or 0 for every entry as sent.
+DISTINCT_LINES = first_of_each("entries", ["entry_key", *AMOUNTS, *DISCOUNTS])
+_GIFT_MASK = pipe_joined("transform(entries.gift, gift -> if(gift, '1', '0'))")
+_SKU = segment("entry_key", 4)
 
-def order_lines(responses: DataFrame) -> DataFrame:
-    """The distinct lines of every order. Entries sent twice give one line, at the first position.
 
-    ``gift_mask`` has a 1 or 0 for every entry as sent, and is the same on all of an order's lines.
-    """
-    gift_mask = pipe_joined("transform(entries.gift, gift -> if(gift, '1', '0'))")
-    masked = derive(current_records(responses, "order_key", ENTRIES), gift_mask=gift_mask)
-    entries = masked.selectExpr("order_key", "gift_mask", "inline(entries)")
-    # Freshly decoded entries are partitioned by order, so this grouping adds no shuffle.
-    lines = aggregate(entries, ["order_key", "gift_mask", "entry_key", *AMOUNTS, *DISCOUNTS], pos="min(pos)")
-    return lines.selectExpr(
-        "order_key", "pos", "entry_key", f"{segment('entry_key', 4)} as sku", *AMOUNTS, *DISCOUNTS, "gift_mask"
-    )
+def order_lines(responses: DataFrame) -> DataFrame:
+    """The distinct lines of every order, each with its order's ``gift_mask``."""
+    masked = derive(current_records(responses, "order_key", ENTRIES), gift_mask=_GIFT_MASK)
+    lines = masked.selectExpr("order_key", "gift_mask", f"inline({DISTINCT_LINES})")
+    return lines.selectExpr("order_key", "pos", "entry_key", f"{_SKU} as sku", *AMOUNTS, *DISCOUNTS, "gift_mask")
 
 
 def with_lines(
     orders: DataFrame, responses: DataFrame, links: DataFrame, details: Sequence[str] = PRODUCT_DETAILS
 ) -> DataFrame:
-    """Repeat each order for each of its lines, with the product's ``details``.
+    """Repeat each order for each of its lines, with the product's ``details``."""
+    records = with_linked_entity(orders, responses, ENTRIES, links, LINE_PRODUCT.only("sku", *details))
+    return fan_out_lines(records, details).select(*orders.columns, "pos", "sku", *AMOUNTS, "gift_mask", *details)
+
+
+def fan_out_lines(orders: DataFrame, details: Sequence[str]) -> DataFrame:
+    """Turn ``entries`` and ``product`` into a row per line.
 
     An order without lines keeps one row of zeros. A product counts only if its code is the SKU.
     """
-    products = scan_entities(links, "entry_key", LINE_PRODUCT.only("sku", *details))
-    lines = lookup(order_lines(responses), products.where("sku is not null"), ["entry_key", "sku"])
-    joined = orders.join(lines.drop("entry_key", *DISCOUNTS), "order_key", "left")
+    masked = derive(orders, gift_mask=f"if(size(entries) > 0, {_GIFT_MASK}, 'na')")
+    lines = derive(masked.selectExpr("*", f"inline_outer({DISTINCT_LINES})"), sku=_SKU, product="product[entry_key]")
     return derive(
-        joined,
-        gift_mask="coalesce(gift_mask, 'na')",
+        lines,
+        **{name: f"if(product.sku = sku, product.{name}, null)" for name in details},
         **ENTRIES.only(*AMOUNTS).or_placeholders("pos is null"),
     )

@@ -1,0 +1,49 @@
+"""The follow-up requests of an order: which keys in its own responses lead to which further entities."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from orderlake.functions.lists import at_greatest
+from orderlake.sources import entities
+from orderlake.sources.entities import Entity
+from orderlake.sources.responses import current_records, follow_lists, link_requests
+
+LATEST_TRANSACTIONS = at_greatest("paymentTransactions", "payment_at")
+
+DECIDING_CODE = f"get({LATEST_TRANSACTIONS}, 0).transaction_code"
+"""The code of the transaction whose entries settle the order: the first of the latest."""
+
+LINK_KEYS = {
+    "product": "entries.entry_key",
+    "paymentEntries": f"array({DECIDING_CODE})",
+    "consignmentStatus": "consignments.consignment_code",
+    "region": "array(deliveryAddress.address_id)",
+}
+
+# The entities that hold those keys, with no other fields.
+LINKING_ENTITIES = (
+    entities.ENTRIES.only("entry_key"),
+    entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"),
+    entities.CONSIGNMENTS.only("consignment_code"),
+    entities.DELIVERY_ADDRESS.only("address_id"),
+)
+
+
+def order_links(responses: DataFrame) -> DataFrame:
+    """Each order's follow-up requests: ``order_key``, ``entity`` and ``parent_key``."""
+    linking = current_records(responses, "order_key", *LINKING_ENTITIES)
+    return linking.selectExpr("order_key", f"inline({link_requests(LINK_KEYS)})")
+
+
+def with_links(records: DataFrame, links: DataFrame, linked: Sequence[Entity]) -> DataFrame:
+    """Add to each order's own records a map from key to record for every ``linked`` entity."""
+    return follow_lists(records, "order_key", links, linked, LINK_KEYS)
+
+
+def with_linked_entity(
+    orders: DataFrame, responses: DataFrame, own: Entity, links: DataFrame, linked: Entity
+) -> DataFrame:
+    """Add one of an order's entities, and the map of the entity that it links to."""
+    records = with_links(current_records(responses, "order_key", own), links, [linked])
+    return orders.join(records.drop("corrupt_link"), "order_key", "left")

@@ -3,61 +3,78 @@
 from pyspark.sql import DataFrame
 
 from orderlake.functions.lists import at_greatest
+from orderlake.functions.values import MONEY_TOTAL
 from orderlake.operators.columns import derive
+from orderlake.operators.groups import aggregate
 from orderlake.operators.joins import lookup
+from orderlake.orders.links import DECIDING_CODE, LATEST_TRANSACTIONS, with_linked_entity
 from orderlake.sources.entities import PAYMENT_ENTRIES, PAYMENT_TRANSACTIONS
-from orderlake.sources.responses import current_records
+from orderlake.sources.responses import current_records, follow
 
-
-def latest(transactions: str) -> str:
-    return at_greatest(transactions, "payment_at")
-
-
-def deciding_code(transactions: str) -> str:
-    """The code of the transaction whose entries settle the order: the first of the latest."""
-    return f"get({latest(transactions)}, 0).transaction_code"
+FINAL_ENTRIES = at_greatest("paymentEntries", "payment_entry_at")
 
 
 def latest_transactions(responses: DataFrame) -> DataFrame:
     """Each order's most recent transactions, ties included."""
     transactions = current_records(responses, "order_key", PAYMENT_TRANSACTIONS)
-    return transactions.selectExpr("order_key", f"inline({latest('paymentTransactions')})")
+    return transactions.selectExpr("order_key", f"inline({LATEST_TRANSACTIONS})")
 
 
 def latest_payment_entries(links: DataFrame) -> DataFrame:
     """Each transaction's most recent entries, ties included."""
     entries = current_records(links, "transaction_code", PAYMENT_ENTRIES)
-    final = at_greatest("paymentEntries", "payment_entry_at")
-    return entries.selectExpr("transaction_code", f"inline({final})")
+    return entries.selectExpr("transaction_code", f"inline({FINAL_ENTRIES})")
 
 
 def paid_orders(responses: DataFrame, links: DataFrame) -> DataFrame:
     """The keys of orders whose deciding transaction has an accepted entry among its final ones."""
     lists = current_records(responses, "order_key", PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"))
-    deciding = derive(lists, transaction_code=deciding_code("paymentTransactions"))
+    deciding = derive(lists, transaction_code=DECIDING_CODE)
     accepted = latest_payment_entries(links).where("payment_status = 'ACCEPTED'")
     return lookup(deciding, accepted, "transaction_code", "left_semi").select("order_key")
 
 
 def with_payments(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
-    """Repeat each order for each latest transaction and each final entry of the deciding one.
+    """Repeat each order for each latest transaction and each final entry of the deciding one."""
+    payments = fan_out_payments(with_linked_entity(orders, responses, PAYMENT_TRANSACTIONS, links, PAYMENT_ENTRIES))
+    added = ["transaction_pos", "entry_pos", *PAYMENT_TRANSACTIONS.fields, *PAYMENT_ENTRIES.fields]
+    return payments.select(*orders.columns, *added)
+
+
+def fan_out_payments(orders: DataFrame) -> DataFrame:
+    """Turn ``paymentTransactions`` and the deciding one's ``paymentEntries`` into rows.
 
     Without ties that is one row. A side that has no rows is filled with placeholders.
     """
-    lists = current_records(responses, "order_key", PAYMENT_TRANSACTIONS)
-    transactions = (
-        derive(lists, deciding_code=deciding_code("paymentTransactions"))
-        .selectExpr("order_key", "deciding_code", f"inline({latest('paymentTransactions')})")
+    rows = (
+        derive(orders, paymentEntries="get(map_values(paymentEntries), 0)")
+        .selectExpr("*", f"inline_outer({LATEST_TRANSACTIONS})")
         .withColumnRenamed("pos", "transaction_pos")
-    )
-    entries = latest_payment_entries(links).withColumnsRenamed(
-        {"transaction_code": "deciding_code", "pos": "entry_pos"}
-    )
-    payments = lookup(transactions, entries, "deciding_code").selectExpr(
-        "order_key", "transaction_pos", "entry_pos", *PAYMENT_TRANSACTIONS.fields, *PAYMENT_ENTRIES.fields
+        .selectExpr("*", f"inline_outer({FINAL_ENTRIES})")
+        .withColumnRenamed("pos", "entry_pos")
     )
     return derive(
-        orders.join(payments, "order_key", "left"),
+        rows,
         **PAYMENT_TRANSACTIONS.or_placeholders("transaction_pos is null"),
         **PAYMENT_ENTRIES.or_placeholders("entry_pos is null"),
     )
+
+
+def accepted_payments(responses: DataFrame, links: DataFrame) -> DataFrame:
+    """For each order with any: its distinct ``transactions``, how many ended ``accepted``, and what those ``paid``.
+
+    That sum is null if it cannot be known, because an amount is unreadable or a transaction's entries are missing.
+    """
+    lists = current_records(responses, "order_key", PAYMENT_TRANSACTIONS.only("transaction_code"))
+    distinct = "array_distinct(array_compact(paymentTransactions.transaction_code))"
+    codes = lists.selectExpr("order_key", f"explode({distinct}) as code")
+    finals = derive(follow(codes, links, "code", PAYMENT_ENTRIES), final=f"try_element_at({FINAL_ENTRIES}, -1)")
+    accepted = "final.payment_status = 'ACCEPTED'"
+    amount = f"case when paymentEntries is null then null when {accepted} then final.payment_amount else 0 end"
+    return aggregate(
+        derive(finals, amount=amount),
+        ["order_key"],
+        transactions="count(*)",
+        accepted=f"count_if({accepted})",
+        paid=f"cast(if(count(amount) = count(*), sum(amount), null) as {MONEY_TOTAL})",
+    )

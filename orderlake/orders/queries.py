@@ -1,6 +1,7 @@
 """Ready-made queries on the orders in a data folder."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,8 @@ from orderlake.catalog.categories import with_category_levels
 from orderlake.functions.times import SHOP_ZONE
 from orderlake.operators.privacy import hash_identifiers
 from orderlake.orders import attributes, completeness, fact, headers, history, lines, payments, shipments
-from orderlake.sinks.scratch import Scratch
+from orderlake.orders.dossier import all_dossiers
+from orderlake.sinks.scratch import with_scratch
 from orderlake.sources import entities
 from orderlake.sources.responses import scan_children
 from orderlake.sources.tables import (
@@ -33,8 +35,9 @@ def order_fact(
     spark: SparkSession, folder: str, salt: str = demo.SALT, clock: datetime = demo.CLOCK, zone: str = SHOP_ZONE
 ) -> DataFrame:
     """The 48-column order-line table for every listed order, with personal identifiers hashed."""
-    orders = fact.fact_headers(ORDER_PAGES.read(spark, folder), salt, zone)
-    return fact.fact_rows(orders, *_responses_and_links(spark, folder), salt=salt, clock=clock)
+    orders = headers.order_headers(ORDER_PAGES.read(spark, folder), fact.FACT_HEADER_COLUMNS, zone)
+    dossiers = all_dossiers(*_responses_and_links(spark, folder))
+    return fact.fact_rows(orders.join(dossiers, "order_key", "left"), salt=salt, clock=clock)
 
 
 def order_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +131,7 @@ def consignment_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods that each order spent in each status, rebuilt from repeated fetches."""
-    return history.status_history(ORDER_RESPONSES.read(spark, folder), Scratch(spark))
+    return with_scratch(spark, partial(history.status_history, ORDER_RESPONSES.read(spark, folder)))
 
 
 def refetch_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,26 +4,29 @@ from pyspark.sql import DataFrame
 
 from orderlake.functions.lists import pipe_joined
 from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
+from orderlake.orders.links import with_linked_entity
 from orderlake.sources.entities import CONSIGNMENT_STATUS, CONSIGNMENTS
 from orderlake.sources.responses import follow, scan_children, unpack
 
-# Each pipe-joined column of an order, and the consignment column that it lists.
+# An ERP error is history once there is a tracking id.
+_OPEN_ERROR = "if(parcel.tracking_id is null, parcel.erp_message, null)"
+
+# Each pipe-joined column of an order, and what it lists of each parcel.
 SHIPMENT_LISTS = {
-    "consignment_codes": "consignment_code",
-    "erp_codes": "erp_code",
-    "tracking_ids": "tracking_id",
-    "invoice_numbers": "invoice_number",
-    "invoice_series": "invoice_series",
-    "erp_messages": "erp_message",
-    "consignment_status": "status",
+    "consignment_codes": "parcel.consignment_code",
+    "erp_codes": "parcel.erp_code",
+    "tracking_ids": "parcel.tracking_id",
+    "invoice_numbers": "parcel.invoice_number",
+    "invoice_series": "parcel.invoice_series",
+    "erp_messages": _OPEN_ERROR,
+    "consignment_status": "consignmentStatus[parcel.consignment_code].status",
 }
+SHIPMENT_DATES = "array_distinct(arrays_zip(consignments.consignment_created_at, consignments.shipped_at))"
 
 
 def consignments(responses: DataFrame) -> DataFrame:
-    """Every consignment. An ERP error is history once there is a tracking id, and is then dropped."""
-    parcels = scan_children(responses, "order_key", CONSIGNMENTS)
-    return derive(parcels, erp_message="if(tracking_id is null, erp_message, null)")
+    """Every consignment, with its ERP error only while that is open."""
+    return derive(scan_children(responses, "order_key", CONSIGNMENTS).alias("parcel"), erp_message=_OPEN_ERROR)
 
 
 def consignment_status(responses: DataFrame, links: DataFrame) -> DataFrame:
@@ -34,14 +37,14 @@ def consignment_status(responses: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_shipments(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
     """Repeat each order for each distinct pair of consignment dates, with aligned lists of all."""
-    # What is collected here came out of one response body, so it is never larger than that body.
-    gathered = aggregate(
-        consignment_status(responses, links),
-        ["order_key"],
-        parcels=f"sort_array(collect_list(struct(pos, {', '.join(SHIPMENT_LISTS.values())})))",
-        dates="collect_set(struct(consignment_created_at, shipped_at))",
-    )
-    lists = {name: pipe_joined(f"parcels.{column}") for name, column in SHIPMENT_LISTS.items()}
-    rollup = derive(gathered, **lists).selectExpr("order_key", "inline(dates)", *SHIPMENT_LISTS)
-    joined = orders.join(rollup, "order_key", "left")
-    return derive(joined, **{name: f"coalesce({name}, 'na')" for name in SHIPMENT_LISTS})
+    shipments = fan_out_shipments(with_linked_entity(orders, responses, CONSIGNMENTS, links, CONSIGNMENT_STATUS))
+    return shipments.select(*orders.columns, "consignment_created_at", "shipped_at", *SHIPMENT_LISTS)
+
+
+def fan_out_shipments(orders: DataFrame) -> DataFrame:
+    """Turn ``consignments`` and ``consignmentStatus`` into a row per pair of dates, or one of placeholders."""
+    lists = {
+        name: f"if(size(consignments) > 0, {pipe_joined(f'transform(consignments, parcel -> {value})')}, 'na')"
+        for name, value in SHIPMENT_LISTS.items()
+    }
+    return derive(orders, **lists).selectExpr("*", f"inline_outer({SHIPMENT_DATES})")

@@ -8,48 +8,67 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from orderlake.functions.times import DayRange
+from orderlake.functions.times import DayRange, on_days
 from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate, newest
-from orderlake.orders.attributes import with_entities
-from orderlake.orders.completeness import failed_batches, in_batches
-from orderlake.orders.fact import fan_out
+from orderlake.operators.groups import newest
+from orderlake.orders.completeness import corrupt_batches, describe_batches, in_batches
+from orderlake.orders.fact import row_count
 from orderlake.plans.source import OrderSource
 from orderlake.sinks.scratch import Scratch
-from orderlake.sources.entities import STATUS
+from orderlake.sources.entities import CONSIGNMENTS, ENTRIES, PAYMENT_ENTRIES, PAYMENT_TRANSACTIONS, STATUS
+from orderlake.sources.responses import unpack
 from orderlake.warehouse.duplicates import replace_days_and_deduplicate
 from orderlake.warehouse.store import Run, Warehouse
 from orderlake.warehouse.stored import LOAD_ORDER, with_order_key
 
 BATCH_DAYS = 3
 
+# What a dossier must hold for a preview: the status, and whatever multiplies an order's rows.
+PREVIEWED = {
+    "own": [
+        STATUS,
+        ENTRIES,
+        PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"),
+        CONSIGNMENTS.only("consignment_created_at", "shipped_at"),
+    ],
+    "linked": [PAYMENT_ENTRIES.only("payment_entry_at")],
+}
+
 
 def backfill(
     source: OrderSource, warehouse: Warehouse, clock: datetime, lookback_days: int, batch_days: int = BATCH_DAYS
 ) -> Run:
-    """Rebuild the ``lookback_days`` before the day of ``clock``, and remove duplicates table-wide.
+    """``backfill_range`` over the ``lookback_days`` before the day of ``clock``."""
+    days = DayRange.lookback(clock.date(), lookback_days)
+    return backfill_range(source, warehouse, clock, days, batch_days, job=f"D-{lookback_days}")
+
+
+def backfill_range(
+    source: OrderSource,
+    warehouse: Warehouse,
+    clock: datetime,
+    days: DayRange,
+    batch_days: int = BATCH_DAYS,
+    job: str = "Range",
+) -> Run:
+    """Rebuild any ``days``, stamp them with ``clock``, and remove duplicates table-wide.
 
     The days form batches, each of which is replaced whole or, if one of its orders is corrupt, not
     at all. Failed batches are recorded and make the run count as failed. A batch is only the unit
     of failure: all of them are built together, in one pass.
     """
-    with warehouse.logged_run(f"D-{lookback_days}", clock) as run, Scratch(warehouse.spark) as scratch:
-        days = DayRange.lookback(clock.date(), lookback_days)
-        source = source.from_day(days.first)
-        orders = scratch.keep(in_batches(source.headers(), days, batch_days))
-        dossier = source.dossier(orders, scratch)
-
-        failures = scratch.keep(failed_batches(orders, dossier.corrupt_orders()))
-        failed = [DayRange(*bounds) for bounds in sorted(failures.select("batch_start", "batch_end").collect())]
-        good_days = set(days.days())
-        for batch in failed:
-            good_days -= set(batch.days())
-            orders = orders.where(f"not {batch.contains()}")
+    with warehouse.logged_run(job, clock) as run, Scratch(warehouse.spark) as scratch:
+        source.folded.update()
+        headers = scratch.keep(in_batches(source.headers(days), days, batch_days))
+        orders = scratch.keep(source.with_dossiers(headers, scratch))
+
+        failed = corrupt_batches(orders)
+        good_days = set(days.days()).difference(*(batch.days() for batch in failed))
         if failed:
-            warehouse.record_failed_batches(failures, clock)
+            warehouse.record_failed_batches(describe_batches(orders, failed), clock)
             run.error = f"Corrupt responses in the batches {', '.join(map(str, failed))}"
 
-        rebuilt = scratch.keep(source.rows(orders, dossier, clock))
+        rebuilt = scratch.keep(source.rows(orders.where(on_days(good_days)), clock))
         run.records = rebuilt.count()
         replace_days_and_deduplicate(warehouse.lines(), good_days, rebuilt)
         run.replaced_days = good_days
@@ -58,25 +77,23 @@ def backfill(
 
 def reload_day(source: OrderSource, warehouse: Warehouse, clock: datetime, day: date) -> Run:
     """Replace one day by its rebuilt rows, unless one of its orders is corrupt. Duplicates stay."""
-    source = source.from_day(day)
     with warehouse.logged_run("Reload", clock) as run, Scratch(warehouse.spark) as scratch:
-        orders = scratch.keep(source.headers().where(DayRange.single(day).contains()))
-        dossier = source.dossier(orders, scratch)
-        run.counts = {"corrupt_orders": dossier.corrupt_orders().count()}
+        source.folded.update()
+        orders = scratch.keep(source.with_dossiers(scratch.keep(source.headers(DayRange.single(day))), scratch))
+        run.counts = {"corrupt_orders": orders.where("corrupt").count()}
         if run.counts["corrupt_orders"]:
             run.error = f"Corrupt responses for {run.counts['corrupt_orders']} orders of {day}"
         else:
-            run.records = warehouse.lines().replace_days([day], source.rows(orders, dossier, clock))
+            run.records = warehouse.lines().replace([day], source.rows(orders, clock))
             run.replaced_days = {day}
     return run
 
 
-def preview(stored: DataFrame, orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
-    """Per day and order, what putting the rebuilt ``orders`` in place of ``stored`` would do."""
-    rebuilt = fan_out(with_entities(orders, responses, STATUS), responses, links)
+def preview(stored: DataFrame, dossiers: DataFrame) -> DataFrame:
+    """Per day and order, what putting orders with ``PREVIEWED`` dossiers in place of ``stored`` would do."""
     key = ["business_date", "order_key"]
     old = newest(with_order_key(stored), key, LOAD_ORDER, ["order_status"], old_rows="count(*)")
-    new = aggregate(rebuilt, [*key, "order_status as new_status"], new_rows="count(*)")
+    new = unpack(dossiers, STATUS).selectExpr(*key, "order_status as new_status", f"{row_count()} as new_rows")
     compared = old.join(new, key, "full").selectExpr(
         *key,
         "coalesce(old_rows, 0) as old_rows",

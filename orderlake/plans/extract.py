@@ -10,19 +10,23 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.functions.times import SHOP_ZONE, DayRange, to_second_text
+from orderlake.functions.keys import ONLINE_VERSION, segment
+from orderlake.functions.times import SHOP_ZONE, DayRange
 from orderlake.functions.values import literal
 from orderlake.operators.columns import derive, stack
-from orderlake.operators.groups import aggregate
-from orderlake.orders.completeness import link_refetch_list, refetch_list
-from orderlake.orders.dossier import REQUIRED_ENTITIES, order_links
-from orderlake.orders.headers import listed_orders, order_headers
+from orderlake.operators.groups import aggregate, newest
+from orderlake.orders.attributes import with_entities
+from orderlake.orders.completeness import count_answers, link_refetch_list, refetch_list
+from orderlake.orders.dossier import REQUIRED_ENTITIES
+from orderlake.orders.headers import listed_orders, order_headers, sightings
+from orderlake.orders.links import order_links
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities, tables
-from orderlake.sources.entities import Entity
+from orderlake.sources.collections import COLLECTIONS, collection_records, land_records, with_completeness
 from orderlake.sources.fetch import Fetcher
-from orderlake.sources.listings import ANNOUNCED_COUNT, PAGE_SIZE, expected_pages, listed_elements
-from orderlake.sources.responses import scan_children, scan_entities
+from orderlake.sources.listings import ANNOUNCED_COUNT, PAGE_SIZE, expected_pages, page_summaries
+from orderlake.sources.responses import FETCH_ORDER, scan_children, scan_entities
+from orderlake.sources.routes import ROUTES, entity_path, listing_path
 from orderlake.sources.tables import SourceTable
 
 ORDER_ENTITIES = (*REQUIRED_ENTITIES, entities.DISCOUNTS)
@@ -37,43 +41,32 @@ PRODUCT_ENTITIES = (
     entities.PRICES,
 )
 
-# Where each collection and entity is found below the API's base URL; %s is the parent's key.
-ROUTES = {
-    "orders": "Orders",
-    "products": "Products",
-    "stockLevels": "StockLevels",
-    "promotionRules": "PromotionRules",
-    **{entity.name: f"Orders('%s')/{entity.name}" for entity in ORDER_ENTITIES},
-    **{entity.name: f"Products('%s')/{entity.name}" for entity in PRODUCT_ENTITIES},
-    "product": "OrderEntries('%s')/product",
-    "paymentEntries": "PaymentTransactions('%s')/entries",
-    "consignmentStatus": "Consignments('%s')/status",
-    "region": "Addresses('%s')/region",
-    "country": "Regions('%s')/country",
-    "regionNames": "Regions('%s')/localizedAttributes",
-    "catalog": "CatalogVersions('%s')/catalog",
-    "categoryNames": "Categories('%s')/localizedAttributes",
-}
+# An order fetched by key lands as a page with this number, which no listing has.
+BY_KEY_PAGE = 0
+
+_LISTING = ["entity", "listing_id", "window_start", "window_end"]
+_COUNT = {"page": "int(null)", "expected_size": "bigint(null)"}
 
 
 def day_windows(spark: SparkSession, days: DayRange, zone: str = SHOP_ZONE) -> DataFrame:
     """One listing window per business day, in UTC, with the end excluded."""
-
-    def midnight(offset: str) -> str:
-        day = f"date_add({literal(days.first)}, int({offset}))"
-        return f"convert_timezone({literal(zone)}, 'UTC', cast({day} as timestamp_ntz))"
-
     numbers = spark.range(len(days.days()), numPartitions=1)
-    return numbers.selectExpr(f"{midnight('id')} as window_start", f"{midnight('id + 1')} as window_end")
+    start, end = _midnight(days, "id", zone), _midnight(days, "id + 1", zone)
+    return numbers.selectExpr(f"{start} as window_start", f"{end} as window_end")
 
 
-def _url_encoded(text: str) -> str:
-    return f"replace(url_encode({text}), '+', '%20')"
+def _midnight(days: DayRange, offset: str, zone: str) -> str:
+    day = f"date_add({literal(days.first)}, int({offset}))"
+    return f"convert_timezone({literal(zone)}, 'UTC', cast({day} as timestamp_ntz))"
 
 
 @dataclass(frozen=True)
 class Extraction:
-    """Appends to the tables of a landing ``folder``. Running it again only adds newer responses."""
+    """Appends to the tables of a landing ``folder``. Running it again only adds newer responses.
+
+    Every job returns a *tally* of ``requests``, ``attempts`` and ``unanswered`` per entity, and has failed
+    if anything is unanswered. That includes a count or page that was an error or short.
+    """
 
     spark: SparkSession
     folder: str
@@ -82,97 +75,149 @@ class Extraction:
     page_size: int = PAGE_SIZE
 
     def orders(self, windows: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """Land the orders created in each window, with all their entities. Returns a tally.
+        """Land the orders created in each window, with all their entities.
 
         Orders whose key is among the ``known`` are only listed, which keeps frequent polls cheap.
         """
-        start, end = (f"replace({to_second_text(bound)}, ' ', 'T')" for bound in ("window_start", "window_end"))
-        created = literal("creationtime ge datetime'%s' and creationtime lt datetime'%s'")
-        selection = f"concat('$filter=', {_url_encoded(f'format_string({created}, {start}, {end})')})"
         with Scratch(self.spark) as scratch:
-            pages = self._list(derive(windows, entity="'orders'", selection=selection), scratch)
-            keys = listed_orders(pages)
+            listed = self._list(derive(windows, entity="'orders'"), scratch, whole_pages=True)
+            keys = listed_orders(_every_reply(listed))
             if known is not None:
                 keys = keys.join(known, "order_key", "left_anti")
-            responses = self._fetch(_requests(keys, ORDER_ENTITIES), scratch)
-            links = self._fetch(order_links(responses).drop("order_key").distinct(), scratch)
-            regions = scan_entities(links, "address_id", entities.REGION.only("region_key")).select("region_key")
-            lookups = self._fetch(_requests(regions, [entities.COUNTRY, entities.REGION_NAMES]), scratch)
+            related = self._land_entities(keys, scratch)
             # The pages land last, so that no load sees an order before its responses.
-            tables.LOOKUP_RESPONSES.append(lookups, self.folder)
-            tables.LINK_RESPONSES.append(links, self.folder)
-            tables.ORDER_RESPONSES.append(responses, self.folder)
+            tables.ORDER_PAGES.append(_every_reply(listed), self.folder)
+            return self._tally(listed, *related)
+
+    def by_key(self, order_keys: DataFrame, skus: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Land the given orders with all their entities, and the online products of the given SKUs.
+
+        Besides the tally this returns what was found for each ``request_key`` of the ``kind`` order or
+        sku. A key that the API does not know has a null ``record_key``.
+        """
+        with Scratch(self.spark) as scratch:
+            asked = self._fetch(_requests(order_keys, ["order"]).union(_requests(skus, ["sku"])), scratch)
+            pages = _as_pages(asked.where("entity = 'order'"))
+            orders = scratch.keep(sightings(pages, ["order_guid", "order_total"]))
+            responses, links, lookups = self._land_entities(orders.select("order_key"), scratch)
+            products = _online_products(asked.where("entity = 'sku'"))
             tables.ORDER_PAGES.append(pages, self.folder)
-            return self._tally(pages, responses, links, lookups)
+            tables.PRODUCT_RECORDS.append(products, self.folder)
 
-    def refetch(self, days: DayRange, zone: str = SHOP_ZONE) -> DataFrame:
-        """Repeat only the absent and corrupt requests of some days' orders, to mend failed batches."""
+            orders = with_entities(orders, responses, entities.STATUS)
+            orders = orders.join(count_answers(responses, links), "order_key")
+            found = stack([derive(orders, record_key="order_key"), derive(products, record_key="integration_key")])
+            keys = asked.selectExpr("entity as kind", "parent_key as request_key", "response_id")
+            details = ["product_name", "commercial_name", "order_guid", "order_total", "order_status", "answers"]
+            report = keys.join(found, "response_id", "left").select("kind", "request_key", "record_key", *details)
+            return self._tally(asked, responses, links, lookups), Scratch(self.spark).keep(report)
 
-        def landed(table: SourceTable) -> DataFrame:
-            return table.read(self.spark, self.folder)
+    def repair_listings(self, days: DayRange | None = None, zone: str = SHOP_ZONE) -> tuple[DataFrame, DataFrame]:
+        """Fetch again the counts and pages that are absent, failed or short, of all order listings or some days'.
 
+        Besides the tally this returns each count's and page's ``state`` (intact, mended or lost), its good
+        ``response_id``, the ``new_responses`` it took, and the ``recovered_orders`` that no page had listed.
+        """
+        landed = self._landed(tables.ORDER_PAGES)
+        pages = landed.where(f"not page <=> {BY_KEY_PAGE}")
+        if days:
+            start, end = (_midnight(days, str(offset), zone) for offset in (0, len(days.days())))
+            pages = pages.where(f"window_end > {start} and window_start < {end}")
         with Scratch(self.spark) as scratch:
-            headers = order_headers(landed(tables.ORDER_PAGES), ["business_date"], zone)
+            listings = aggregate(pages, ["listing_id"], window_start="min(window_start)", window_end="max(window_end)")
+            current = newest(pages.where("page is null"), ["listing_id"], FETCH_ORDER, ["response_id", "body"])
+            counts = derive(listings.join(current, "listing_id", "left"), entity="'orders'", **_COUNT)
+            counts = self._mend(derive(counts, intact=f"{ANNOUNCED_COUNT} is not null"), scratch)
+            expected = self._pages_of(counts).join(page_summaries(pages), ["listing_id", "page"], "left")
+            checked = stack([counts, self._mend(derive(expected, intact="listed <=> expected_size"), scratch)])
+            report = Scratch(self.spark).keep(_repair_report(checked, listed_orders(landed)))
+            tables.ORDER_PAGES.append(_every_reply(checked.where("replies > 0")), self.folder)
+            return self._tally(checked.where("not intact")), report
+
+    def refetch(self, days: DayRange, zone: str = SHOP_ZONE) -> DataFrame:
+        """Mend some days' listings, and then repeat only the absent and corrupt requests of their orders."""
+        listings, _ = self.repair_listings(days, zone)
+        with Scratch(self.spark) as scratch:
+            headers = order_headers(self._landed(tables.ORDER_PAGES), ["business_date"], zone)
             orders = scratch.keep(headers.where(days.contains()))
-            gaps = refetch_list(orders, landed(tables.ORDER_RESPONSES))
+            gaps = refetch_list(orders, self._landed(tables.ORDER_RESPONSES))
             responses = self._fetch(gaps.selectExpr("entity", "order_key as parent_key"), scratch)
             tables.ORDER_RESPONSES.append(responses, self.folder)
-            link_gaps = link_refetch_list(orders, landed(tables.ORDER_RESPONSES), landed(tables.LINK_RESPONSES))
-            links = self._fetch(link_gaps.select("entity", "parent_key"), scratch)
+            gaps = link_refetch_list(orders, self._landed(tables.ORDER_RESPONSES), self._landed(tables.LINK_RESPONSES))
+            links = self._fetch(gaps.select("entity", "parent_key"), scratch)
             tables.LINK_RESPONSES.append(links, self.folder)
-            return self._tally(responses, links)
+            return listings.union(self._tally(responses, links))
 
-    def catalog(self) -> DataFrame:
-        """Land all products with their entities, stock levels and promotion rules. Returns a tally."""
-        collections = self.spark.sql(
-            "select explode(array('products', 'stockLevels', 'promotionRules')) as entity, string(null) as selection"
-        )
+    def collections(self, listings: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Land the records of the collections named in ``entity``, by default products, stock and promotions.
+
+        Besides the tally this returns every listed record, flagged with whether its listing is ``complete``.
+        The count of one that is not, say because records moved between its pages, is tallied as unanswered.
+        """
+        if listings is None:
+            names = ", ".join(literal(entity.name) for entity, *_ in COLLECTIONS)
+            listings = self.spark.sql(f"select explode(array({names})) as entity")
+        unbounded = dict.fromkeys(["window_start", "window_end"], "cast(null as timestamp_ntz)")
         with Scratch(self.spark) as scratch:
-            pages = self._list(collections, scratch)
-            keyed = "integration_key is not null and product_code is not null"
-            products = self._records(pages, entities.LISTED_PRODUCT).where(keyed)
-            stock = self._records(pages, entities.LISTED_STOCK_LEVEL).where(keyed)
-            rules = self._records(pages, entities.LISTED_PROMOTION_RULE).where("rule_code is not null")
+            listed = self._list(derive(listings, **unbounded), scratch, whole_pages=False)
+            records = scratch.keep(collection_records(listed, self.page_size))
+            land_records(records, self.folder)
+            flagged = Scratch(self.spark).keep(with_completeness(records, listed))
+            verdicts = flagged.select("entity", "listing_id", "complete").distinct()
+            judged = listed.join(verdicts, ["entity", "listing_id"])
+            return self._tally(derive(judged, answered="if(page is null, complete, answered)")), flagged
 
-            responses = self._fetch(_requests(products.select("integration_key"), PRODUCT_ENTITIES), scratch)
+    def catalog(self) -> DataFrame:
+        """Land all ``collections``, and then the entities of every product."""
+        listings, records = self.collections()
+        with Scratch(self.spark) as scratch:
+            keys = records.where("entity = 'products'").select("record_key")
+            responses = self._fetch(_requests(keys, [entity.name for entity in PRODUCT_ENTITIES]), scratch)
             versions = scan_entities(responses, "product_key", entities.CATALOG_VERSION).select("version_key")
             categories = scan_children(responses, "product_key", entities.CATEGORIES).select("category_key")
-            lookups = self._fetch(
-                _requests(versions, [entities.CATALOG]).union(_requests(categories, [entities.CATEGORY_NAMES])),
-                scratch,
-            )
+            requests = _requests(versions, ["catalog"]).union(_requests(categories, ["categoryNames"]))
+            lookups = self._fetch(requests, scratch)
             tables.LOOKUP_RESPONSES.append(lookups, self.folder)
             tables.CATALOG_RESPONSES.append(responses, self.folder)
-            tables.PRODUCT_RECORDS.append(products, self.folder)
-            tables.STOCK_LEVELS.append(stock, self.folder)
-            tables.PROMOTION_RULES.append(rules, self.folder)
-            return self._tally(pages, responses, lookups)
-
-    def _list(self, listings: DataFrame, scratch: Scratch) -> DataFrame:
-        """Fetch each listing's count, and then as many pages as that calls for."""
-        count_path = f"concat_ws('?', concat({self._route()}, '/$count'), selection)"
-        counts = scratch.keep(self.fetcher.fetch(derive(listings, page="int(null)", path=count_path)))
-        counts = derive(counts, listing_id="response_id")
-        announced = counts.selectExpr(*listings.columns, "listing_id", f"{ANNOUNCED_COUNT} as announced")
-        options = f"concat_ws('&', selection, '$top={self.page_size}', concat('$skiptoken=', page_offset))"
-        pages = derive(expected_pages(announced, self.page_size), path=f"concat({self._route()}, '?', {options})")
-        return stack([counts, scratch.keep(self.fetcher.fetch(pages))])
+            return listings.union(self._tally(responses, lookups))
 
-    def _fetch(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
-        quote = literal("'")
-        key = _url_encoded(f"replace(parent_key, {quote}, repeat({quote}, 2))")
-        return scratch.keep(self.fetcher.fetch(derive(requests, path=f"replace({self._route()}, '%s', {key})")))
+    def _landed(self, table: SourceTable) -> DataFrame:
+        return table.read(self.spark, self.folder)
+
+    def _land_entities(self, order_keys: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Fetch and land the orders' own entities, those they link to, and the lookups for their regions."""
+        responses = self._fetch(_requests(order_keys, [entity.name for entity in ORDER_ENTITIES]), scratch)
+        links = self._fetch(order_links(responses).drop("order_key").distinct(), scratch)
+        regions = scan_entities(links, "address_id", entities.REGION.only("region_key")).select("region_key")
+        lookups = self._fetch(_requests(regions, ["country", "regionNames"]), scratch)
+        tables.LOOKUP_RESPONSES.append(lookups, self.folder)
+        tables.LINK_RESPONSES.append(links, self.folder)
+        tables.ORDER_RESPONSES.append(responses, self.folder)
+        return responses, links, lookups
+
+    def _list(self, listings: DataFrame, scratch: Scratch, whole_pages: bool) -> DataFrame:
+        """Fetch each listing's count, and then its pages. Without a ``listing_id`` it is named after its count."""
+        counts = self._fetch(derive(listings, **_COUNT), scratch)
+        if "listing_id" not in listings.columns:
+            counts = derive(counts, listing_id="response_id")
+        pages = self._pages_of(counts)
+        if not whole_pages:
+            pages = derive(pages, expected_size="bigint(null)")
+        return stack([counts, self._fetch(pages, scratch)])
+
+    def _pages_of(self, counts: DataFrame) -> DataFrame:
+        announced = counts.where("answered").selectExpr(*_LISTING, f"{ANNOUNCED_COUNT} as announced")
+        return expected_pages(announced, self.page_size)
 
-    def _route(self) -> str:
-        pairs = ", ".join(f"{literal(name)}, {literal(route)}" for name, route in self.routes.items())
-        return f"map({pairs})[entity]"
+    def _mend(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
+        """Keep the ``intact`` counts or pages, and fetch the others again."""
+        requests = scratch.keep(requests)
+        repeated = self._fetch(requests.where("not intact").select(*_LISTING, *_COUNT, "intact"), scratch)
+        return stack([derive(requests.where("intact"), answered="true", replies="0"), repeated])
 
-    def _records(self, pages: DataFrame, collection: Entity) -> DataFrame:
-        """A collection's elements, all stamped with its count's time and numbered in source order."""
-        pages = pages.where(f"entity = {literal(collection.name)}")
-        counted = pages.where("page is null").select("listing_id", "fetched_at")
-        elements = listed_elements(pages, collection).drop("fetched_at").join(counted, "listing_id")
-        return derive(elements, record_id=f"listing_id + (page - 1L) * {self.page_size} + pos")
+    def _fetch(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
+        path = listing_path(self.routes, self.page_size) if "page" in requests.columns else entity_path(self.routes)
+        return scratch.keep(self.fetcher.fetch(derive(requests, path=path)))
 
     def _tally(self, *waves: DataFrame) -> DataFrame:
         fetched = stack(wave.select("entity", "attempts", "answered") for wave in waves)
@@ -182,8 +227,44 @@ class Extraction:
         return Scratch(self.spark).keep(tally)
 
 
-def _requests(keys: DataFrame, wanted: Sequence[Entity]) -> DataFrame:
+def _requests(keys: DataFrame, entity_names: Sequence[str]) -> DataFrame:
     """A request for each entity and each distinct value in the only column of ``keys``."""
-    names = ", ".join(literal(entity.name) for entity in wanted)
     parents = keys.toDF("parent_key").where("parent_key is not null").distinct()
-    return parents.selectExpr(f"explode(array({names})) as entity", "parent_key")
+    return parents.selectExpr(f"explode(array({', '.join(map(literal, entity_names))})) as entity", "parent_key")
+
+
+def _every_reply(listed: DataFrame) -> DataFrame:
+    return listed.selectExpr(*_LISTING, "page", "inline(array_append(earlier, struct(response_id, fetched_at, body)))")
+
+
+def _as_pages(orders: DataFrame) -> DataFrame:
+    """Each order that was found by key, as a page that lists only it."""
+    found = derive(orders, record="to_json(try_variant_get(try_parse_json(body), '$.d', 'variant'))")
+    return derive(
+        found.where("startswith(record, '{')"),
+        body="""'{"d":{"results":[' || record || ']}}'""",
+        page=str(BY_KEY_PAGE),
+        listing_id="response_id",
+        window_start="fetched_at",
+        window_end="fetched_at",
+    )
+
+
+def _online_products(answers: DataFrame) -> DataFrame:
+    listed = scan_children(derive(answers, entity="'products'"), "parent_key", entities.LISTED_PRODUCT)
+    online = listed.where(f"{segment('integration_key', 0)} = '{ONLINE_VERSION}' and product_code is not null")
+    stamped = online.join(answers.select("parent_key", *FETCH_ORDER), "parent_key")
+    return derive(stamped, record_id="xxhash64(response_id, pos)")
+
+
+def _repair_report(checked: DataFrame, known_orders: DataFrame) -> DataFrame:
+    unknown = sightings(checked.where("answered and not intact"), ()).join(known_orders, "order_key", "left_anti")
+    recovered = aggregate(unknown, ["response_id"], recovered_orders="count(distinct order_key)")
+    return checked.join(recovered, "response_id", "left").selectExpr(
+        "listing_id",
+        "page",
+        "case when intact then 'intact' when answered then 'mended' else 'lost' end as state",
+        "if(answered, response_id, null) as response_id",
+        "bigint(replies) as new_responses",
+        "coalesce(recovered_orders, 0) as recovered_orders",
+    )

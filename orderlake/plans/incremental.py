@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from orderlake.functions.times import DayRange
 from orderlake.functions.values import literal
 from orderlake.operators.columns import derive
 from orderlake.operators.groups import aggregate
@@ -39,13 +40,13 @@ def match_day(headers: DataFrame, lines: DataFrame, day: date) -> DataFrame:
 def incremental_load(source: OrderSource, warehouse: Warehouse, clock: datetime) -> Run:
     """Load the new orders of the day of ``clock`` (local time). Finding none is a success."""
     today = clock.date()
-    source = source.from_day(today)
     with warehouse.logged_run(JOB_NAME, clock) as run, Scratch(warehouse.spark) as scratch:
+        source.folded.update()
         table = warehouse.lines()
-        orders = scratch.keep(match_day(source.headers(), table.read([today]), today))
+        orders = scratch.keep(match_day(source.headers(DayRange.single(today)), table.read([today]), today))
         run.counts = aggregate(orders, [], **_ORDER_COUNTS).first().asDict()
         log.info("orders of %s: %s", today, run.counts)
         if run.counts["new_orders"]:
-            new = orders.where("not stored")
-            run.records = table.append(source.rows(new, source.dossier(new, scratch), clock), based_on=[today])
+            new = source.with_dossiers(orders.where("not stored"), scratch)
+            run.records = table.append(source.rows(new, clock), based_on=[today])
     return run

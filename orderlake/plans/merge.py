@@ -33,15 +33,16 @@ def changed_orders(headers: DataFrame, responses: DataFrame, lines: DataFrame) -
 def merge_changed_orders(source: OrderSource, warehouse: Warehouse, clock: datetime) -> Run:
     """Replace all rows of each changed order, on any day. Only the days they touch are rewritten."""
     with warehouse.logged_run("Merge", clock) as run, Scratch(warehouse.spark) as scratch:
+        source.folded.update()
         table = warehouse.lines()
-        changed = scratch.keep(changed_orders(source.headers(), source.read(ORDER_RESPONSES), table.read()))
+        changed = scratch.keep(changed_orders(source.headers(), source.folded.responses(ORDER_RESPONSES), table.read()))
         warehouse.last_merge().overwrite(changed)
         touched = "array_append(coalesce(stored_days, array()), business_date)"
         days = days_of(changed.selectExpr(f"explode({touched}) as business_date"))
         if days:
-            rebuilt = scratch.keep(source.rows(changed, source.dossier(changed, scratch), clock))
+            rebuilt = scratch.keep(source.rows(source.with_dossiers(changed, scratch), clock))
             others = lookup(with_order_key(table.read(days)), changed.select("order_key"), "order_key", "left_anti")
             run.records = rebuilt.count()
-            table.replace_days(days, others.drop("order_key").unionByName(rebuilt))
+            table.replace(days, others.drop("order_key").unionByName(rebuilt))
             run.replaced_days = days
     return run

@@ -1,7 +1,9 @@
 """Trial runs of the loads: each works on a copy of a data folder's table and shows the result."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import demo
 from orderlake.functions.times import DayRange, on_days
 from orderlake.operators.groups import aggregate
+from orderlake.operators.joins import narrow
 from orderlake.orders import completeness
-from orderlake.orders.dossier import Dossier
+from orderlake.orders.dossier import OUTLINE, gather_dossiers
 from orderlake.orders.headers import order_headers
 from orderlake.plans import backfill, incremental, merge
 from orderlake.plans.source import OrderSource
+from orderlake.plans.trial import trial
 from orderlake.sinks.scratch import Scratch
+from orderlake.sources.entities import Entity
 from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES
+from orderlake.warehouse.duplicates import LINE_KEY
 from orderlake.warehouse.schema import LOAD_RUNS, LOADED_LINES
 from orderlake.warehouse.store import Warehouse
 from orderlake.warehouse.stored import stored_orders, with_order_key
 from orderlake.warehouse.text import ADDED_COLUMNS
 
 
-def _trial(spark: SparkSession, folder: str, salt: str) -> tuple[OrderSource, Warehouse]:
-    return OrderSource(spark, folder, salt), Warehouse.trial_copy(spark, folder)
+def _with_dossiers(folder: str, orders: DataFrame, scratch: Scratch, **wanted: Sequence[Entity]) -> DataFrame:
+    """For a one-off question the landed tables are narrowed directly, which is cheaper than folding them."""
+    finders = (partial(narrow, table.read(orders.sparkSession, folder)) for table in (ORDER_RESPONSES, LINK_RESPONSES))
+    return gather_dossiers(scratch.keep(orders), *finders, scratch, **wanted)
 
 
 def new_orders(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK) -> DataFrame:
@@ -38,7 +46,7 @@ def incremental_load(
     spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
 ) -> DataFrame:
     """Today's rows, old and new, after today's new orders have been appended."""
-    source, warehouse = _trial(spark, folder, salt)
+    source, warehouse = trial(spark, folder, salt)
     incremental.incremental_load(source, warehouse, clock)
     return warehouse.lines().read([clock.date()])
 
@@ -47,7 +55,7 @@ def backfill_15_days(
     spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
 ) -> DataFrame:
     """The whole table after the last 15 days have been rebuilt and duplicates removed."""
-    source, warehouse = _trial(spark, folder, salt)
+    source, warehouse = trial(spark, folder, salt)
     backfill.backfill(source, warehouse, clock, lookback_days=15)
     return warehouse.lines().read()
 
@@ -56,7 +64,7 @@ def backfill_30_days(
     spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
 ) -> DataFrame:
     """Rows, orders and units per day after the last 30 days have been rebuilt."""
-    source, warehouse = _trial(spark, folder, salt)
+    source, warehouse = trial(spark, folder, salt)
     run = backfill.backfill(source, warehouse, clock, lookback_days=30)
     orders = aggregate(
         with_order_key(warehouse.lines().read()),
@@ -76,12 +84,27 @@ def backfill_30_days(
     )
 
 
+def backfill_date_range(
+    spark: SparkSession,
+    folder: str,
+    days: DayRange = demo.DAYS_TO_RESTATE,
+    clock: datetime = demo.CLOCK,
+    salt: str = demo.SALT,
+) -> DataFrame:
+    """The main columns of the whole table after a past range of days has been restated."""
+    source, warehouse = trial(spark, folder, salt)
+    backfill.backfill_range(source, warehouse, clock, days)
+    identity = ["row_id", "shop_code", "order_guid", "business_date", "created_at", "loaded_at"]
+    restated = ["order_status", "order_total", "tax_id_hash", "region_code", "consignment_status"]
+    return warehouse.lines().read().select(*LINE_KEY, *identity, *restated)
+
+
 def reload_one_day(
     spark: SparkSession, folder: str, day: date | None = None, clock: datetime = demo.CLOCK, salt: str = demo.SALT
 ) -> DataFrame:
     """One day, by default today, after it has been reloaded, in the old table's 42 columns."""
     day = day or clock.date()
-    source, warehouse = _trial(spark, folder, salt)
+    source, warehouse = trial(spark, folder, salt)
     backfill.reload_day(source, warehouse, clock, day)
     return warehouse.lines().read([day]).drop(*ADDED_COLUMNS)
 
@@ -89,11 +112,12 @@ def reload_one_day(
 def backfill_dry_run(
     spark: SparkSession, folder: str, lookback_days: int = 30, clock: datetime = demo.CLOCK
 ) -> DataFrame:
-    """Per order, what rebuilding the last days would add, remove or change. Nothing is written."""
+    """Per order, what rebuilding the last days would add, remove or change. No table is changed."""
     in_range = DayRange.lookback(clock.date(), lookback_days).contains()
     orders = order_headers(ORDER_PAGES.read(spark, folder), ["business_date"]).where(in_range)
-    responses, links = ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder)
-    return backfill.preview(LOADED_LINES.read(spark, folder).where(in_range), orders, responses, links)
+    with Scratch(spark) as scratch:
+        dossiers = _with_dossiers(folder, orders, scratch, **backfill.PREVIEWED)
+        return Scratch(spark).keep(backfill.preview(LOADED_LINES.read(spark, folder).where(in_range), dossiers))
 
 
 def failed_batches(
@@ -102,9 +126,11 @@ def failed_batches(
     """Record and return the batches that a backfill could not rebuild because of corrupt responses."""
     headers = order_headers(ORDER_PAGES.read(spark, folder), ["business_date", "created_at"])
     orders = completeness.in_batches(headers, DayRange.lookback(clock.date(), lookback_days), backfill.BATCH_DAYS)
-    dossier = Dossier.outline(ORDER_RESPONSES.read(spark, folder), LINK_RESPONSES.read(spark, folder))
     warehouse = Warehouse(spark, Scratch(spark).path("warehouse"))
-    warehouse.record_failed_batches(completeness.failed_batches(orders, dossier.corrupt_orders()), clock)
+    with Scratch(spark) as scratch:
+        flagged = scratch.keep(_with_dossiers(folder, orders, scratch, **OUTLINE).select(*orders.columns, "corrupt"))
+        failed = completeness.corrupt_batches(flagged)
+        warehouse.record_failed_batches(completeness.describe_batches(flagged, failed), clock)
     return warehouse.failed_batches().read().drop("checked_at")
 
 
@@ -112,7 +138,7 @@ def changed_orders_upsert(
     spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
 ) -> DataFrame:
     """Every stored order after late and changed ones have been merged in, and what was done to it."""
-    source, warehouse = _trial(spark, folder, salt)
+    source, warehouse = trial(spark, folder, salt)
     merge.merge_changed_orders(source, warehouse, clock)
     columns = ["order_status", "order_total", "loaded_at"]
     orders = stored_orders(warehouse.lines().read(), columns, stored_rows="count(*)")
@@ -126,7 +152,7 @@ def run_log(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt
 
     The runs start five minutes apart. Returns the rows that they add to the log.
     """
-    source, warehouse = _trial(spark, folder, salt)
+    source, warehouse = trial(spark, folder, salt)
     warehouse.runs().append(LOAD_RUNS.read(spark, folder))
     earlier_runs = warehouse.runs().read()
     starts = (clock + timedelta(minutes=minutes) for minutes in (0, 5, 10, 15))

@@ -1,48 +1,42 @@
 """Where a load reads from, and how the shop's data is to be interpreted."""
 
-from dataclasses import dataclass, field, replace
-from datetime import date, datetime, timedelta
+from dataclasses import dataclass, field
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.functions.times import SHOP_ZONE
-from orderlake.orders.dossier import Dossier
-from orderlake.orders.fact import fact_headers, fact_rows
+from orderlake.functions.times import SHOP_ZONE, DayRange
+from orderlake.orders.dossier import gather_dossiers
+from orderlake.orders.fact import fact_rows
+from orderlake.plans.fold import FoldedLanding
 from orderlake.sinks.scratch import Scratch
-from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES, SourceTable
+from orderlake.sources.tables import LINK_RESPONSES, ORDER_RESPONSES
 
 
 @dataclass(frozen=True)
 class OrderSource:
     """A landing folder, with the salt for personal identifiers and the shop's time zone.
 
-    With ``skip_history``, a load reads nothing that was fetched before its first day, so it skips
-    most files of a long history. That is exact if each order's links are fetched along with the
-    order, as ``plans.extract`` does, and not taken over from an earlier order.
+    A load first folds what has newly landed into the table at ``folded_path``, and then reads only that.
     """
 
     spark: SparkSession
     folder: str
     salt: str = field(repr=False)
     zone: str = SHOP_ZONE
-    skip_history: bool = False
-    fetched_since: date | None = None
+    folded_path: str | None = None
 
-    def from_day(self, day: date) -> "OrderSource":
-        """This source, for the orders created on ``day`` or later."""
-        # Fetch times are in UTC; a day's margin covers every time zone.
-        return replace(self, fetched_since=day - timedelta(1)) if self.skip_history else self
+    @property
+    def folded(self) -> FoldedLanding:
+        return FoldedLanding(self.spark, self.folder, self.folded_path)
 
-    def read(self, table: SourceTable) -> DataFrame:
-        if self.fetched_since:
-            return table.read_since(self.spark, self.folder, self.fetched_since)
-        return table.read(self.spark, self.folder)
+    def headers(self, days: DayRange | None = None) -> DataFrame:
+        return self.folded.headers(days, self.zone)
 
-    def headers(self) -> DataFrame:
-        return fact_headers(self.read(ORDER_PAGES), self.salt, self.zone)
+    def with_dossiers(self, orders: DataFrame, scratch: Scratch) -> DataFrame:
+        finders = (partial(self.folded.responses, table) for table in (ORDER_RESPONSES, LINK_RESPONSES))
+        return gather_dossiers(orders, *finders, scratch)
 
-    def dossier(self, orders: DataFrame, scratch: Scratch) -> Dossier:
-        return Dossier.gather(orders, self.read(ORDER_RESPONSES), self.read(LINK_RESPONSES), scratch)
-
-    def rows(self, headers: DataFrame, dossier: Dossier, clock: datetime) -> DataFrame:
-        return fact_rows(headers, dossier.responses, dossier.links, salt=self.salt, clock=clock)
+    def rows(self, dossiers: DataFrame, clock: datetime) -> DataFrame:
+        return fact_rows(dossiers, salt=self.salt, clock=clock)

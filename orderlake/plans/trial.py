@@ -1,0 +1,19 @@
+"""A place to try loads without changing a data folder."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from orderlake.plans.source import OrderSource
+from orderlake.sinks.scratch import Scratch
+from orderlake.warehouse.store import Warehouse
+
+
+def trial(spark: SparkSession, folder: str, salt: str) -> tuple[OrderSource, Warehouse]:
+    """The folder's responses folded, and its order lines copied, into scratch space. The two run side by side."""
+    source = OrderSource(spark, folder, salt, folded_path=Scratch(spark).path("folded"))
+    with ThreadPoolExecutor(1) as background:
+        copy = background.submit(inheritable_thread_target(spark)(Warehouse.trial_copy), spark, folder)
+        source.folded.update()
+        return source, copy.result()

@@ -1,6 +1,7 @@
 """Ready-made reports on the tables in a data folder."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from orderlake.catalog import prices, promotions
 from orderlake.functions.times import DayRange
 from orderlake.orders.headers import order_headers
 from orderlake.reports import customers, fulfilment, identity, payments, sales, sketches
-from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.scratch import with_scratch
 from orderlake.sources.tables import (
     CATALOG_RESPONSES,
     LINK_RESPONSES,
@@ -99,7 +100,7 @@ def order_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Orders grouped into customers or households by shared tax id, mobile and e-mail hashes."""
-    return identity.identity_groups(LOADED_LINES.read(spark, folder), Scratch(spark))
+    return with_scratch(spark, partial(identity.identity_groups, LOADED_LINES.read(spark, folder)))
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:

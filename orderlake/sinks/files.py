@@ -1,9 +1,14 @@
 """Paths on whichever file system the cluster uses, through Hadoop's own client."""
 
+import random
+import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A draft lives for a moment. One this old was left by a job that died.
+ABANDONED_AFTER_SECONDS = 300
+
 
 class SharedPath:
     """A small ``pathlib`` look-alike for folder listings and marker files, not for data."""
@@ -34,7 +39,11 @@ class SharedPath:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # One call for the whole listing, since a call per entry would take seconds for a large folder.
+        java = self._spark._jvm
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -44,15 +53,32 @@ class SharedPath:
             stream.close()
 
     def add_file(self, name: str, text: str) -> bool:
-        """Put a file in this folder, whole or not at all. False if the name is already taken."""
-        draft, target = self / f"_draft-{uuid4()}", self / name
-        stream = self._fs.create(draft._path, False)
+        """Put a file in this folder, whole or not at all. False if the name is already taken.
+
+        Outside HDFS a rename overwrites, so it cannot settle a race. A writer therefore first shows its
+        draft and then looks for others: of two that overlap, at least one sees the other and steps back.
+        """
+        target = self / name
+        while True:
+            draft = self / f"_draft-{name}-{uuid4()}"
+            draft._write(text)
+            contested = self._has_rival(draft, f"_draft-{name}-*")
+            if not contested and not target.exists() and self._fs.rename(draft._path, target._path):
+                return True
+            self._fs.delete(draft._path, False)
+            if target.exists():
+                return False
+            if not contested:
+                raise OSError(f"cannot create {target}")
+            time.sleep(random.random())
+
+    def _write(self, text: str) -> None:
+        stream = self._fs.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not target.exists() and self._fs.rename(draft._path, target._path):
-            return True
-        if not target.exists():
-            raise OSError(f"cannot create {target}")
-        return False
+
+    def _has_rival(self, draft: "SharedPath", pattern: str) -> bool:
+        oldest = self._fs.getFileStatus(draft._path).getModificationTime() - 1000 * ABANDONED_AFTER_SECONDS
+        return sum(entry.getModificationTime() >= oldest for entry in self._fs.globStatus((self / pattern)._path)) > 1

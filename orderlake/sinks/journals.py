@@ -1,13 +1,13 @@
 """Tables that take many small changes: each is appended, and now and then all are folded into one."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.columns import Schema, conform, derive
 from orderlake.operators.groups import newest
-from orderlake.sinks.table import ConcurrentChange, Table
+from orderlake.sinks.table import ConcurrentChange, Partition, Table
 
 FOLD_AFTER = 64
 
@@ -19,6 +19,9 @@ class LogTable:
         self._table = Table(spark, path, schema)
         self._fold_after = fold_after
 
+    def is_empty(self) -> bool:
+        return not self._table.folders
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -27,36 +30,58 @@ class LogTable:
         if len(self._table.folders) > self._fold_after:
             # A conflict only means that another job has just done the folding.
             with suppress(ConcurrentChange):
-                self._table.replace_days((), self.read().hint("rebalance"), tidied=self._table.days())
+                self._table.replace((), self.read().hint("rebalance"), tidied=[None])
 
 
 class KeyedTable:
-    """A table with one row per key, for a single writer.
+    """A table with one row per key, partitioned by ``bucket``: SQL that names a bucket from the key's columns.
 
-    An upsert writes only the changed rows, and reading keeps each key's last revision. So a
-    micro-batch costs what it changes, not what the table holds.
+    An upsert writes only the changed rows, reading keeps each key's last revision, and only a bucket
+    that has taken many upserts is folded. So a micro-batch costs what it changes, not what the table holds.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], fold_after: int = FOLD_AFTER
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        bucket: str,
+        fold_after: int = FOLD_AFTER,
     ):
-        self._table = Table(spark, path, {**schema, "revision": "bigint"})
+        self._table = Table(spark, path, {**schema, "revision": "bigint", "bucket": "string"}, "bucket")
         self._schema = schema
-        self._key = key
+        self._key = list(key)
+        self._bucket = f"string({bucket})"
         self._fold_after = fold_after
 
-    def read(self) -> DataFrame:
-        rows = self._table.read()
-        if len(self._table.folders) > 1:
-            values = [name for name in self._schema if name not in self._key]
-            rows = newest(rows, self._key, ["revision"], values)
+    def is_empty(self) -> bool:
+        return not self._table.folders
+
+    def buckets_of(self, keys: DataFrame) -> dict[Partition, int]:
+        """The buckets that some keys belong in, with the number of keys for each."""
+        return dict(keys.selectExpr(f"{self._bucket} as bucket").groupBy("bucket").count().collect())
+
+    def revisions(self, buckets: Collection[Partition] | None = None) -> DataFrame:
+        """The stored rows without any shuffle, so including those that later upserts have replaced."""
+        return self._table.read(buckets)
+
+    def read(self, buckets: Collection[Partition] | None = None) -> DataFrame:
+        rows, writes = self.revisions(buckets), self._table.writes_per_partition()
+        if any(writes[bucket] > 1 for bucket in (writes if buckets is None else buckets)):
+            rows = newest(rows, self._key, ["revision"], [name for name in self._schema if name not in self._key])
         return conform(rows, self._schema)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of ``keys``, which should be cheap to compute twice."""
+        buckets = () if self.is_empty() else self.buckets_of(keys)
+        return self.read(buckets).join(keys, self._key, "left_semi")
+
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self._table.append(self._as_next_revision(rows))
-        if len(self._table.folders) > self._fold_after:
-            self._table.overwrite(self._as_next_revision(self.read()))
+        """Insert or replace ``rows``, which hold each key at most once, unless another job was quicker."""
+        self._table.append(self._as_next_revision(rows), based_on=None)
+        if crowded := [bucket for bucket, n in self._table.writes_per_partition().items() if n > self._fold_after]:
+            self._table.replace(crowded, self._as_next_revision(self.read(crowded)))
 
     def _as_next_revision(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, revision=f"{self._table.version + 1}L")
+        return derive(rows, revision=f"{self._table.version + 1}L", bucket=self._bucket)

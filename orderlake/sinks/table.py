@@ -11,7 +11,7 @@ A job that stops early has changed nothing, a job may read the days it is replac
 versions stay readable. No file is ever deleted: see ``Table.unused_folders``.
 """
 
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
 from uuid import uuid4
@@ -23,6 +23,7 @@ from orderlake.operators.columns import Schema, conform, ddl
 from orderlake.sinks.files import SharedPath
 
 Day = date | None
+Partition = Day | str
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -36,15 +37,10 @@ def days_of(rows: DataFrame, column: str = "business_date") -> set[Day]:
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
-def _day_of(folder: str) -> Day:
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
-
-
 class Table:
     """One version of a table, by default the latest, that follows the changes made through it.
 
-    Without a ``day_column`` the table is not partitioned, and all of it counts as the day ``None``.
+    The ``partition_column`` holds dates or plain names. Without one, all rows are in the partition ``None``.
     """
 
     def __init__(
@@ -52,56 +48,57 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        day_column: str | None = None,
+        partition_column: str | None = None,
         version: int | None = None,
     ):
         self.spark = spark
         self.schema = schema
-        self.day_column = day_column
+        self.partition_column = partition_column
         self._data = SharedPath(spark, f"{path}/data")
         self._versions = SharedPath(spark, f"{path}/versions")
         self.version = self._latest_version() if version is None else version
         self.folders = self._folders_at(self.version)
 
-    def days(self) -> set[Day]:
-        return set(map(_day_of, self.folders))
+    def partitions(self) -> set[Partition]:
+        return set(self.writes_per_partition())
+
+    def writes_per_partition(self) -> Counter[Partition]:
+        return Counter(map(self._partition_of, self.folders))
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """All rows, or those of some days, whose folders alone are then listed and read."""
-        return self._scan(self.folders if days is None else self._folders_of(days))
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, whose folders alone are then listed and read."""
+        return self._scan(self.folders if partitions is None else self._folders_of(partitions))
 
     def read_since(self, version: int) -> DataFrame:
         """The rows that were written after an earlier version."""
         return self._scan(self.folders - self._folders_at(version))
 
-    def append(self, rows: DataFrame, based_on: Collection[Day] = ()) -> int:
-        """Add rows and return how many, unless another job changed a day they are ``based_on``."""
+    def append(self, rows: DataFrame, based_on: Collection[Partition] | None = ()) -> int:
+        """Add rows and return how many, unless another job changed a partition they are ``based_on`` (None: any)."""
         written, count = self._write(rows)
         self._publish(added=written, removed=set(), based_on=based_on)
         return count
 
-    def replace_days(self, days: Collection[Day], rows: DataFrame, tidied: Collection[Day] = ()) -> int:
-        """Drop ``days``, also those that ``rows`` leave empty, and add ``rows`` in the same step.
+    def replace(self, partitions: Collection[Partition], rows: DataFrame, tidied: Collection[Partition] = ()) -> int:
+        """Drop ``partitions``, also those that ``rows`` leave empty, and add ``rows`` in the same step.
 
-        The ``tidied`` days are replaced too, but keep whatever other jobs append to them meanwhile,
+        The ``tidied`` partitions are replaced too, but keep whatever other jobs append to them meanwhile,
         so that a long clean-up and a frequent load can run side by side.
         """
         written, count = self._write(rows)
-        self._publish(added=written, removed=self._folders_of({*days, *tidied}), based_on=days)
+        self._publish(added=written, removed=self._folders_of({*partitions, *tidied}), based_on=partitions)
         return count
 
     def overwrite(self, rows: DataFrame) -> int:
-        return self.replace_days(self.days() | {None}, rows)
+        return self.replace(self.partitions() | {None}, rows)
 
-    def delete_days(self, days: Collection[Day]) -> None:
-        """Drop whole days without reading or writing any row."""
-        self._publish(added=set(), removed=self._folders_of(days), based_on=days)
+    def delete(self, partitions: Collection[Partition]) -> None:
+        """Drop whole partitions without reading or writing any row."""
+        self._publish(added=set(), removed=self._folders_of(partitions), based_on=partitions)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last versions needs, for the owner to expire between runs."""
-        latest = self._latest_version()
-        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        used = self._folders_at(latest).union(*map(self._folders_at, kept))
+        used = set().union(*map(self._folders_at, self._listed_versions()[-max(keep_versions, 1) :]))
         found = set().union(*map(self._folders_in, self._data.names()))
         return [f"{self._data}/{folder}" for folder in sorted(found - used)]
 
@@ -116,22 +113,23 @@ class Table:
     def _write(self, rows: DataFrame) -> tuple[set[str], int]:
         name = f"write={uuid4()}"
         rows = conform(rows, self.schema)
-        if self.day_column:
-            # Gathers each day into few files, and still splits a day that is too large for one task.
-            rows = rows.hint("rebalance", self.day_column)
+        if self.partition_column:
+            # Gathers each partition into few files, and still splits a partition that is too large for one task.
+            rows = rows.hint("rebalance", self.partition_column)
         written = Observation()
         rows.observe(written, F.expr("count(*) as count")).write.parquet(
-            f"{self._data}/{name}", partitionBy=self.day_column
+            f"{self._data}/{name}", partitionBy=self.partition_column
         )
         count = written.get["count"]
         return (self._folders_in(name) if count else set()), count
 
-    def _publish(self, added: set[str], removed: set[str], based_on: Collection[Day]) -> None:
+    def _publish(self, added: set[str], removed: set[str], based_on: Collection[Partition] | None) -> None:
         """Apply a change on top of the latest version, which may be newer than this one."""
         while True:
             version = self._latest_version()
             current = self._folders_at(version)
-            if removed - current or any(_day_of(folder) in based_on for folder in current ^ self.folders):
+            changed = map(self._partition_of, current ^ self.folders)
+            if removed - current or any(based_on is None or partition in based_on for partition in changed):
                 raise ConcurrentChange(f"{self._data} has changed since version {self.version}")
             folders = (current - removed) | added
             if folders == current:
@@ -141,25 +139,27 @@ class Table:
                 break
         self.version, self.folders = version, folders
 
-    def _folders_of(self, days: Collection[Day]) -> set[str]:
-        return {folder for folder in self.folders if _day_of(folder) in days}
+    def _folders_of(self, partitions: Collection[Partition]) -> set[str]:
+        return {folder for folder in self.folders if self._partition_of(folder) in partitions}
 
     def _folders_in(self, write: str) -> set[str]:
-        if not self.day_column:
+        if not self.partition_column:
             return {write}
         names = (self._data / write).names()
-        return {f"{write}/{name}" for name in names if name.startswith(f"{self.day_column}=")}
+        return {f"{write}/{name}" for name in names if name.startswith(f"{self.partition_column}=")}
 
     def _folders_at(self, version: int) -> set[str]:
         return set((self._versions / f"{version}.txt").read_text().split()) if version else set()
 
-    def _latest_version(self) -> int:
-        """Versions are numbered without gaps, so a search spares listing all of them."""
+    def _partition_of(self, folder: str) -> Partition:
+        value = folder.partition("/")[2].partition("=")[2]
+        if value in ("", _NULL_PARTITION):
+            return None
+        return date.fromisoformat(value) if self.schema[self.partition_column] == "date" else value
 
-        def is_free(version: int) -> bool:
-            return not (self._versions / f"{version}.txt").exists()
+    def _listed_versions(self) -> list[int]:
+        """In order. Old ones may have been expired, so there can be gaps."""
+        return sorted(int(name.removesuffix(".txt")) for name in self._versions.names() if name[0].isdigit())
 
-        limit = 1
-        while not is_free(limit):
-            limit *= 2
-        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
+    def _latest_version(self) -> int:
+        return max(self._listed_versions(), default=0)

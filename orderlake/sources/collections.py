@@ -1,0 +1,50 @@
+"""The product, stock and promotion collections, from their fetched counts and pages to typed records."""
+
+from pyspark.sql import DataFrame
+
+from orderlake.operators.columns import derive, stack
+from orderlake.operators.groups import aggregate
+from orderlake.operators.joins import lookup
+from orderlake.sources import entities, tables
+from orderlake.sources.listings import ANNOUNCED_COUNT, listed_elements
+from orderlake.sources.responses import is_about
+
+# Each collection, the table that its records land in, and the columns that they must have there.
+COLLECTIONS = (
+    (entities.LISTED_PRODUCT, tables.PRODUCT_RECORDS, ["integration_key", "product_code"]),
+    (entities.LISTED_STOCK_LEVEL, tables.STOCK_LEVELS, ["integration_key", "product_code"]),
+    (entities.LISTED_PROMOTION_RULE, tables.PROMOTION_RULES, ["rule_code"]),
+)
+
+_LISTING = ["entity", "listing_id"]
+
+
+def collection_records(fetched: DataFrame, page_size: int) -> DataFrame:
+    """One row per element of the answered pages, with a ``record_id`` that follows the source's order."""
+    answered = fetched.where("answered")
+    elements = stack(
+        derive(listed_elements(answered.where(is_about(entity)), entity), entity=f"'{entity.name}'", record_key=key)
+        for entity, _, (key, *_) in COLLECTIONS
+    )
+    counts = answered.where("page is null").selectExpr(*_LISTING, "response_id as count_id", "fetched_at as counted_at")
+    return derive(lookup(elements, counts, _LISTING), record_id=f"count_id + (page - 1L) * {page_size} + pos")
+
+
+def land_records(records: DataFrame, folder: str) -> None:
+    """Append the records that have their keys. Those of one listing all get the time of its count."""
+    for entity, table, required in COLLECTIONS:
+        table.append(derive(records.where(is_about(entity)).dropna(subset=required), fetched_at="counted_at"), folder)
+
+
+def with_completeness(records: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Add whether a record's listing is ``complete``: it lost no request and has the announced number of distinct keys.
+
+    A listing without records gives one row that says only that.
+    """
+    announced = f"max(if(page is null, {ANNOUNCED_COUNT}, null))"
+    listings = aggregate(fetched, _LISTING, answered="bool_and(answered)", announced=announced)
+    delivered = aggregate(records, _LISTING, keys="count(distinct record_key)")
+    verdicts = listings.join(delivered, _LISTING, "left").selectExpr(
+        *_LISTING, "answered and announced <=> coalesce(keys, 0) as complete", "keys is null as is_empty"
+    )
+    return stack([lookup(records, verdicts, _LISTING), verdicts.where("is_empty")]).drop("is_empty")

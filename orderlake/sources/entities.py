@@ -11,7 +11,8 @@ from orderlake.functions.values import (
     literal,
     read_first_discount,
     read_flag,
-    read_money,
+    read_json_money,
+    read_number,
     read_time,
     read_whole,
 )
@@ -22,6 +23,11 @@ class Field:
     source: str
     read: Callable[[str], str] = str
     missing: str | int | None = None
+    decoded_as: str = "string"
+
+
+def money(source: str, missing: int | None = None) -> Field:
+    return Field(source, read_json_money, missing, decoded_as="variant")
 
 
 @dataclass(frozen=True)
@@ -38,8 +44,8 @@ class Entity:
 
     @property
     def shape(self) -> str:
-        """The SQL type of ``d``. Every value is taken as text, so a bad one spoils only itself."""
-        record = f"struct<{', '.join(f'`{field.source}`: string' for field in self.fields.values())}>"
+        """The SQL type of ``d``. Every value is taken as it comes, so a bad one spoils only itself."""
+        record = f"struct<{', '.join(f'`{field.source}`: {field.decoded_as}' for field in self.fields.values())}>"
         return f"struct<results: array<{record}>>" if self.many else record
 
     def typed(self, payload: str) -> str:
@@ -78,8 +84,8 @@ LISTED_ORDER = Entity(
         "asb_id": Field("asbId"),
         "created_utc": Field("creationtime", read_time),
         "created_at": Field("VACreationTime", read_time),
-        "order_total": Field("totalPrice", read_money),
-        "order_discount": Field("totalDiscounts", read_money),
+        "order_total": money("totalPrice"),
+        "order_discount": money("totalDiscounts"),
         "cart_discount": Field("globalDiscountValuesInternal", read_first_discount),
     },
     many=True,
@@ -107,7 +113,7 @@ PAYMENT_INFO = Entity(
     {
         "payment_code": Field("code", missing="na"),
         "installments": Field("VAInstallment", read_whole),
-        "installment_amount": Field("VAInstallmentValue", read_money),
+        "installment_amount": money("VAInstallmentValue"),
         "card_brand": Field("VACardType", missing="na"),
     },
 )
@@ -128,9 +134,9 @@ ENTRIES = Entity(
     {
         "entry_key": Field("integrationKey"),
         "quantity": Field("quantity", read_whole, missing=0),
-        "line_total": Field("totalPrice", read_money, missing=0),
-        "base_price": Field("basePrice", read_money, missing=0),
-        "entry_discount": Field("VAEntryDiscount", read_money),
+        "line_total": money("totalPrice", missing=0),
+        "base_price": money("basePrice", missing=0),
+        "entry_discount": money("VAEntryDiscount"),
         "internal_discount": Field("discountValuesInternal", read_first_discount),
         "gift": Field("giveAway", read_flag),
     },
@@ -166,7 +172,7 @@ CONSIGNMENTS = Entity(
 COUPON_CODES = Entity("appliedCouponCodes", {"coupon_code": Field("value")}, many=True)
 DISCOUNTS = Entity(
     "discounts",
-    {"discount_code": Field("code"), "discount_value": Field("value", read_money)},
+    {"discount_code": Field("code"), "discount_value": money("value")},
     many=True,
 )
 
@@ -188,7 +194,7 @@ PAYMENT_ENTRIES = Entity(
     "paymentEntries",
     {
         "payment_status": Field("transactionStatus", missing="na"),
-        "payment_amount": Field("amount", read_money),
+        "payment_amount": money("amount"),
         "payment_entry_at": Field("VAPTTime", read_time),
         "payment_status_detail": Field("transactionStatusDetails", missing="na"),
     },
@@ -224,9 +230,9 @@ PRICES = Entity(
     "prices",
     {
         "priority": Field("priority", read_whole),
-        "price": Field("price", read_money),
-        "start_price": Field("VAPriceStart", read_money),
-        "end_price": Field("VAPriceEnd", read_money),
+        "price": money("price"),
+        "start_price": money("VAPriceStart"),
+        "end_price": money("VAPriceEnd"),
         "valid_from": Field("startTime", read_time),
         "valid_to": Field("endTime", read_time),
     },
@@ -251,12 +257,12 @@ LISTED_PRODUCT = Entity(
         "product_code": Field("code"),
         "product_name": Field("name"),
         "commercial_name": Field("commercialName"),
-        "average_rating": Field("averageRating", "try_cast({} as double)".format),
+        "average_rating": Field("averageRating", read_number),
     },
     many=True,
 )
 LISTED_STOCK_LEVEL = Entity(
-    "stockLevels",
+    "stock",
     {
         "integration_key": Field("integrationKey"),
         "product_code": Field("productCode"),
@@ -269,7 +275,7 @@ LISTED_STOCK_LEVEL = Entity(
     many=True,
 )
 LISTED_PROMOTION_RULE = Entity(
-    "promotionRules",
+    "promotions",
     {"rule_code": Field("code"), "conditions": Field("conditions"), "actions": Field("actions")},
     many=True,
 )

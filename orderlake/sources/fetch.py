@@ -1,7 +1,7 @@
 """Sending a table of API requests from the executors.
 
-This is the one place where rows pass through Python. The module travels to the executors with the
-job, so the library need not be installed there.
+This is the one place where order data passes through Python. The module travels to the executors with
+the job, so the library need not be installed there.
 """
 
 import json
@@ -11,8 +11,10 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 from http.client import HTTPException
 from threading import Lock
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -25,20 +27,32 @@ from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Send = Callable[[dict], tuple[int, str | None]]
-"""Takes a request row, which has at least a ``path``, and returns the HTTP status and the body."""
 
+class Reply(NamedTuple):
+    """What the API said. A gateway that stamps responses itself may add its id and its time in UTC."""
+
+    status: int
+    body: str | None
+    response_id: int | None = None
+    fetched_at: datetime | None = None
+
+
+Send = Callable[[dict], Reply | tuple[int, str | None]]
+"""Takes a request row, which has at least a ``path``. Raises ``OSError`` if there is no reply."""
+
+_RESPONSE = {"response_id": pa.int64(), "fetched_at": pa.timestamp("us"), "body": pa.string()}
 ANSWER_SCHEMA = pa.schema(
     {
-        "response_id": pa.int64(),
-        "fetched_at": pa.timestamp("us"),
+        **_RESPONSE,
         "attempts": pa.int32(),
+        "replies": pa.int32(),
         "answered": pa.bool_(),
-        "body": pa.string(),
+        "earlier": pa.list_(pa.struct(_RESPONSE)),
     }
 )
 
 MAX_TASKS = 1024
+LONGEST_PAUSE_SECONDS = 60
 
 # Statuses that say nothing about the entity: not authorised, timed out, throttled.
 _NO_ANSWER = {401, 403, 408, 429}
@@ -95,23 +109,26 @@ class HttpApi:
 class Fetcher:
     """How hard to press the API: at most ``tasks * threads`` requests are in flight.
 
-    After ``outage_after`` unanswered requests in a row, a task takes the API to be down. Until an
-    answer comes it then tries each request only once, instead of waiting out every backoff.
+    Every request gets all its attempts, however its neighbours fare. A count or a page gets more than
+    an entity does, because without it a whole listing is incomplete.
     """
 
     connect: Callable[[], Send]
     tasks: int = 4
     threads: int = 5
     attempts: int = 6
+    listing_attempts: int = 30
     backoff_seconds: float = 3
-    outage_after: int = 20
 
     def __post_init__(self) -> None:
-        if not 1 <= self.tasks <= MAX_TASKS or self.threads < 1 or self.attempts < 1:
+        if not 1 <= self.tasks <= MAX_TASKS or min(self.threads, self.attempts, self.listing_attempts) < 1:
             raise ValueError(f"a fetcher needs 1 to {MAX_TASKS} tasks, a thread and an attempt")
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Add the columns of ``ANSWER_SCHEMA`` to each request. ``fetched_at`` is in UTC.
+        """Add the columns of ``ANSWER_SCHEMA`` to each request: its last reply, and how it came about.
+
+        Requests with the columns ``page`` (null for the count) and ``expected_size`` (null for any) are
+        for a listing. These also keep their ``earlier`` replies, since even a short page lists real records.
 
         Every evaluation calls the API again, so store the result before using it.
         """
@@ -120,42 +137,58 @@ class Fetcher:
         return spread.mapInArrow(self._fetch_all, StructType([*requests.schema, *added]))
 
     def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        send, task = self.connect(), TaskContext.get().partitionId()
-        micros = unanswered_in_a_row = 0
-
-        def fetch_one(request: dict) -> dict:
-            nonlocal unanswered_in_a_row
-            answer = self._ask(send, request, 1 if unanswered_in_a_row >= self.outage_after else self.attempts)
-            unanswered_in_a_row = 0 if answer["answered"] else unanswered_in_a_row + 1
-            return answer
-
-        # Small slices, because a request is a few bytes but its answer may be a megabyte.
-        size = max(256, 4 * self.threads)
-        slices = (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+        send, task, lock, micros = self.connect(), TaskContext.get().partitionId(), Lock(), 0
+
+        def stamp(reply: Reply) -> dict:
+            nonlocal micros
+            # A strictly rising clock and the task's number make ids unique across runs.
+            with lock:
+                now = micros = max(micros + 1, time.time_ns() // 1000)
+            response_id = now * MAX_TASKS + task if reply.response_id is None else reply.response_id
+            return {"response_id": response_id, "fetched_at": reply.fetched_at or now, "body": reply.body}
+
         with ThreadPoolExecutor(self.threads) as pool:
-            for requests in slices:
-                answers = []
-                for answer in pool.map(fetch_one, requests.to_pylist()):
-                    # A strictly rising clock and the task's number make ids unique across runs.
-                    micros = max(micros + 1, time.time_ns() // 1000)
-                    answers.append({"response_id": micros * MAX_TASKS + task, "fetched_at": micros, **answer})
-                added = pa.RecordBatch.from_pylist(answers, ANSWER_SCHEMA)
-                yield pa.record_batch(requests.columns + added.columns, requests.schema.names + added.schema.names)
-
-    def _ask(self, send: Send, request: dict, attempts: int) -> dict:
-        """Try until the API gives a JSON answer, be it an error such as "no such entity".
+            for batch in batches:
+                # Small slices, because a request is a few bytes but a page may be a megabyte.
+                size = 2 * self.threads if "page" in batch.column_names else max(256, 4 * self.threads)
+                for requests in (batch.slice(start, size) for start in range(0, len(batch), size)):
+                    answers = pool.map(lambda request: self._ask(send, request, stamp), requests.to_pylist())
+                    added = pa.RecordBatch.from_pylist(list(answers), ANSWER_SCHEMA)
+                    yield pa.record_batch(requests.columns + added.columns, requests.column_names + added.column_names)
+
+    def _ask(self, send: Send, request: dict, stamp: Callable[[Reply], dict]) -> dict:
+        """Try until a reply answers the request.
 
         A request that never gets one lands as corrupt, so that it is asked for again later instead
         of passing for a missing entity.
         """
-        for attempt in range(1, attempts + 1):
+        is_listing, received, answered = "page" in request, [], False
+        for attempt in range(1, 1 + (self.listing_attempts if is_listing else self.attempts)):
             if attempt > 1:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
-            body = None
-            with suppress(OSError, HTTPException, json.JSONDecodeError):
-                status, text = send({**request, "attempt": attempt})
-                if status < 500 and status not in _NO_ANSWER:
-                    body = text
-                    json.loads(body or "")
-                    return {"attempts": attempt, "answered": True, "body": body}
-        return {"attempts": attempts, "answered": False, "body": body}
+                time.sleep(min(self.backoff_seconds * 2 ** (attempt - 2), LONGEST_PAUSE_SECONDS))
+            with suppress(OSError, HTTPException):
+                reply = Reply(*send({**request, "attempt": attempt}))
+                if reply.status >= 500 or reply.status in _NO_ANSWER:
+                    reply = reply._replace(body=None)
+                received.append(stamp(reply))
+                if answered := _answers(reply, request):
+                    break
+        *earlier, last = received or [stamp(Reply(0, None))]
+        outcome = {"attempts": attempt, "replies": len(received), "answered": answered}
+        return last | outcome | {"earlier": earlier if is_listing else []}
+
+
+def _answers(reply: Reply, request: dict) -> bool:
+    """Any JSON answers for an entity, even "no such entity". A listing needs its count, or a page of the right size."""
+    body = reply.body or ""
+    if "page" in request and request["page"] is None:
+        return reply.status == 200 and body.isascii() and body.isdigit()
+    try:
+        # NaN and Infinity are not JSON, and no whole numbers either.
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return False
+    match document:
+        case {"d": {"results": list(records)}} if "page" in request:
+            return reply.status == 200 and request["expected_size"] in (None, len(records))
+    return "page" not in request

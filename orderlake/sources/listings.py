@@ -34,31 +34,42 @@ def scan_pages(pages: DataFrame) -> DataFrame:
 
 
 def expected_pages(counts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """For each row with an ``announced`` count, the ``page`` and ``page_offset`` of its pages."""
-    pages = counts.where("announced > 0").selectExpr(
-        "*", f"explode(sequence(1, try_cast((announced - 1) div {page_size} + 1 as int))) as page"
-    )
-    return derive(pages, page_offset=f"(page - 1L) * {page_size}")
+    """For each row with an ``announced`` count: each ``page``, its ``page_offset`` and its ``expected_size``.
 
+    A count so absurd that its pages cannot be numbered is an error.
+    """
+    absurd = "raise_error(concat('a listing announces ', announced, ' records'))"
+    last = f"coalesce(try_cast((announced - 1) div {page_size} + 1 as int), {absurd})"
+    # Pages are numbered in blocks, so that no array is as long as the API says.
+    sized = derive(counts.where("announced > 0"), last=last)
+    blocks = sized.selectExpr("*", "explode(sequence(1, last, 50000)) as first")
+    pages = blocks.selectExpr(*counts.columns, "explode(sequence(first, first + least(last - first, 49999))) as page")
+    offset = f"(page - 1L) * {page_size}"
+    return derive(pages, page_offset=offset, expected_size=f"least({page_size}, announced - {offset})")
 
-def page_manifest(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The pages that each listing's count calls for, flagged where lost, failed or short."""
+
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """For each listing's current pages: ``response_id``, ``outcome`` and the number of elements ``listed``."""
     summaries = decode_bodies(
         pages.selectExpr("listing_id", "page", *FETCH_ORDER, "body").where("page is not null"),
         {"body": ANY_PAYLOAD},
         outcome=outcome(),
         listed=length_or_zero(f"{payload()}.results"),
     )
-    landed = newest(summaries, ["listing_id", "page"], FETCH_ORDER, ["outcome", "listed"])
+    return newest(summaries, ["listing_id", "page"], FETCH_ORDER, ["response_id", "outcome", "listed"])
+
+
+def page_manifest(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The pages that each listing's count calls for, flagged where lost, failed or short."""
     counts = pages.where("page is null").selectExpr(
         "listing_id", *FETCH_ORDER, f"{ANNOUNCED_COUNT} as announced"
     )
     expected = expected_pages(newest(counts, ["listing_id"], FETCH_ORDER, ["announced"]), page_size)
-    manifest = expected.join(landed, ["listing_id", "page"], "left").selectExpr(
+    manifest = expected.join(page_summaries(pages), ["listing_id", "page"], "left").selectExpr(
         "listing_id",
         "page",
         "page_offset",
-        f"least({page_size}, announced - page_offset) as expected_orders",
+        "expected_size as expected_orders",
         "coalesce(outcome, 'absent') as outcome",
         "coalesce(listed, 0L) as listed_orders",
     )

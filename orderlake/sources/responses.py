@@ -5,7 +5,7 @@ the greatest id), whatever its outcome. An entity is *missing* if it has no resp
 one is an error or corrupt: an older good answer never stands in.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -50,13 +50,8 @@ def decode_current(responses: DataFrame, entities: Sequence[Entity], list_corrup
 
 
 def current_records(responses: DataFrame, key: str, *entities: Entity) -> DataFrame:
-    """``decode_current``, with the parent's key named ``key``.
-
-    In place of landed responses this also takes a stored result of ``decode_current``, so that a
-    job with several steps decodes each body once.
-    """
-    decoded = decode_current(responses, entities) if "body" in responses.columns else responses
-    return decoded.selectExpr(f"parent_key as {key}", *(f"`{entity.name}`" for entity in entities))
+    """``decode_current``, with the parent's key named ``key``."""
+    return decode_current(responses, entities).withColumnRenamed("parent_key", key)
 
 
 def scan_entities(responses: DataFrame, key: str, entity: Entity) -> DataFrame:
@@ -75,6 +70,41 @@ def follow(rows: DataFrame, responses: DataFrame, key: str, *entities: Entity) -
     return lookup(rows, current_records(responses, key, *entities), key)
 
 
+def link_requests(keys: Mapping[str, str]) -> str:
+    """An array of the distinct (``entity``, ``parent_key``) to ask for, given an array of keys per entity."""
+    lists = (
+        f"transform(array_distinct(array_compact({array})), key -> struct('{entity}' as entity, key as parent_key))"
+        for entity, array in keys.items()
+    )
+    return f"flatten(array_compact(array({', '.join(lists)})))"
+
+
+def follow_lists(
+    rows: DataFrame, key: str, responses: DataFrame, entities: Sequence[Entity], keys: Mapping[str, str]
+) -> DataFrame:
+    """Add a column per entity that maps each of a row's ``keys`` for it to its record, unless that is missing.
+
+    ``corrupt_link`` tells whether any of those responses is corrupt. The rows must be unique by ``key``.
+    They travel beside their own requests, so however many entities there are, both sides are read once
+    and joined once, and a key that many rows ask for is split like any other hot key.
+    """
+    carried = [name for name in rows.columns if name != key]
+    itself = f"struct(string(null) as entity, {key} as parent_key)"
+    wanted = link_requests({entity.name: keys[entity.name] for entity in entities})
+    requests = rows.selectExpr("*", f"inline(array_append({wanted}, {itself}))").selectExpr(
+        key, "entity", "parent_key", f"if(entity is null, struct({', '.join(carried)}), null) as carried"
+    )
+    maps = {
+        entity.name: f"""map_from_entries(collect_list(struct(parent_key, {entity.name}))
+                         filter (where {is_about(entity)} and {entity.name} is not null))"""
+        for entity in entities
+    }
+    answered = lookup(requests, decode_current(responses, entities, list_corrupt=True), "parent_key")
+    corrupt = "count_if(array_contains(corrupt, entity)) > 0"
+    gathered = aggregate(answered, [key], carried="any_value(carried, true)", corrupt_link=corrupt, **maps)
+    return gathered.select(key, "carried.*", *maps, "corrupt_link")
+
+
 def unpack(rows: DataFrame, *entities: Entity) -> DataFrame:
     """Replace single-record columns by their fields, with placeholders for missing entities."""
     columns = {}

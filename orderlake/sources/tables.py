@@ -1,15 +1,15 @@
 """The tables of a landing folder, each stored as ``<name>.parquet``. Schemas are never inferred.
 
-Rows are landed under ``entity=<name>/fetch_month=<day>/``, so that a job opens only the entities and
-months it needs. A single file, or a folder of loose files, can be read just as well.
+Rows are landed under ``entity=<name>/fetch_month=<day>/``, so that a job opens only the entities it
+needs, and old months can be archived. A single file, or a folder of loose files, can be read just as well.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.functions.values import literal
 from orderlake.operators.columns import Schema, conform, ddl, derive
 from orderlake.sinks.files import SharedPath
 
@@ -25,11 +25,12 @@ class SourceTable:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return self._declared(spark.read.schema(self._stored_schema).parquet(self.path(folder)))
 
-    def read_since(self, spark: SparkSession, folder: str, day: date) -> DataFrame:
-        """The rows fetched on a UTC day or later."""
-        rows = spark.read.schema(self._stored_schema).parquet(self.path(folder))
-        recent_folders = f"fetch_month is null or fetch_month >= {literal(day.replace(day=1))}"
-        return self._declared(rows.where(recent_folders).where(f"fetched_at >= {literal(day)}"))
+    def read_files(self, spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, named as ``DataFrame.inputFiles`` names them."""
+        reader, path = spark.read.schema(self._stored_schema), self.path(folder)
+        if not SharedPath(spark, path).is_file():
+            reader = reader.option("basePath", path)
+        return self._declared(reader.parquet(*map(unquote, files)))
 
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream that picks up files as they land."""

@@ -20,12 +20,17 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The named statement as one self-contained query over the tables of a data folder."""
-    parts = ",\n".join(f"{part} as materialized (\n{_texts()[part]})" for part in dict.fromkeys(_with_uses(name)))
-    return f"with {parts}\nselect * from {name}"
+    return self_contained(_texts()[name])
 
 
-def _with_uses(name: str) -> list[str]:
-    heading = _texts()[name].partition("\n")[0]
+def self_contained(sql: str) -> str:
+    """A statement together with all those that it uses, as one query over the tables of a data folder."""
+    parts = {name: _texts()[name] for name in _uses(sql)} | {"result": sql}
+    definitions = ",\n".join(f"{name} as materialized (\n{text})" for name, text in parts.items())
+    return f"with {definitions}\nselect * from result"
+
+
+def _uses(sql: str) -> list[str]:
+    heading = sql.partition("\n")[0]
     used = heading.removeprefix(_USES).replace(",", " ").split() if heading.startswith(_USES) else []
-    return [part for other in used for part in _with_uses(other)] + [name]
+    return [part for name in used for part in (*_uses(_texts()[name]), name)]

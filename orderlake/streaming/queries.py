@@ -5,20 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import demo
-from orderlake.plans.source import OrderSource
+from orderlake.plans.trial import trial
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES
 from orderlake.streaming import listings, responses
-from orderlake.warehouse.store import Warehouse
 
 
 def stream_incremental_load(
     spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
 ) -> DataFrame:
     """The rows that the streaming load appends for orders that the warehouse lacks."""
-    warehouse = Warehouse.trial_copy(spark, folder)
-    before = warehouse.lines().version
-    pages, source = ORDER_PAGES.stream(spark, folder), OrderSource(spark, folder, salt)
+    source, warehouse = trial(spark, folder, salt)
+    pages, before = ORDER_PAGES.stream(spark, folder), warehouse.lines().version
     listings.start_incremental_load(pages, source, warehouse, lambda: clock).awaitTermination()
     return warehouse.lines().read_since(before)
 

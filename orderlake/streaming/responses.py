@@ -1,78 +1,83 @@
-"""Streaming aggregations over the entity responses, upserted into keyed tables.
+"""Live tables over the entity responses.
 
-Each task aggregates before the shuffle, so the state is one small row per key however often that
-key is fetched. For many orders use the RocksDB state store, as ``session.build_session`` does.
+A micro-batch is reduced to a row per key, merged with what the table holds for just those keys, and
+upserted. So a response may be arbitrarily late, and nothing is kept in Spark's state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.times import EPOCH, exact_seconds
+from orderlake.functions.keys import key_bucket
+from orderlake.operators.columns import derive, stack
 from orderlake.operators.groups import aggregate, newest
 from orderlake.orders.dossier import REQUIRED_ENTITIES
 from orderlake.orders.headers import sightings
 from orderlake.orders.history import status_readings
 from orderlake.sinks.journals import KeyedTable
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import Table
 from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, mark_corrupt, outcome
 from orderlake.sources.responses import FETCH_ORDER, is_about
-from orderlake.streaming.runner import start
+from orderlake.streaming.runner import append_unseen, start
+
+_TIME = "timestamp_ntz"
+
+
+def _by_order(spark: SparkSession, path: str, **columns: str) -> KeyedTable:
+    return KeyedTable(spark, path, {"order_key": "string", **columns}, ["order_key"], key_bucket("order_key"))
 
 
 def order_status_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = {"order_key": "string", "order_status": "string", "fetched_at": "timestamp_ntz", "response_id": "bigint"}
-    return KeyedTable(spark, path, schema, ["order_key"])
+    return _by_order(spark, path, order_status="string", fetched_at=_TIME, response_id="bigint")
 
 
 def start_order_status(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep each order's last known status. An old answer that lands late does not overwrite it."""
-    statuses = newest(status_readings(responses), ["order_key"], FETCH_ORDER, ["order_status", *FETCH_ORDER])
-    return start(statuses, order_status_table(responses.sparkSession, path).upsert, f"{path}/checkpoint", every)
+
+    def last(readings: DataFrame) -> DataFrame:
+        return newest(readings, ["order_key"], FETCH_ORDER, ["order_status", *FETCH_ORDER])
+
+    def merge(batch: DataFrame) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            table, arrived = order_status_table(batch.sparkSession, path), scratch.keep(last(status_readings(batch)))
+            table.upsert(last(stack([arrived, table.matching(arrived)])))
+
+    return start(responses, merge, f"{path}/checkpoint", every)
 
 
 def error_rates_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = {
-        "entity": "string",
-        "window_start": "timestamp_ntz",
-        "responses": "bigint",
-        "errors": "bigint",
-        "corrupt": "bigint",
-        "corrupt_rate": "double",
-    }
-    return KeyedTable(spark, path, schema, ["entity", "window_start"])
-
-
-def start_error_rates(
-    responses: DataFrame, path: str, every: str | None = None, lateness: str | None = None
-) -> StreamingQuery:
+    counts = dict.fromkeys(["responses", "errors", "corrupt"], "bigint")
+    schema = {"entity": "string", "window_start": _TIME, **counts, "corrupt_rate": "double"}
+    return KeyedTable(spark, path, schema, ["entity", "window_start"], bucket="trunc(date(window_start), 'month')")
+
+
+def start_error_rates(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Count error and corrupt responses per entity and quarter of an hour, each response once.
 
-    That takes remembering every response id. With ``lateness`` (say ``"2 days"``) older ids and
-    windows are forgotten, and responses that land later than that are not counted.
+    The ids seen are kept in a table partitioned by fetch day, and a micro-batch recounts only its own days.
     """
-    # Watermarks need an instant. Going through the epoch keeps the session's time zone out of it.
-    instant = f"timestamp_seconds({exact_seconds(EPOCH, 'fetched_at')}) as instant"
-    bodies = responses.selectExpr("response_id", "entity", instant, "body")
-    outcomes = decode_bodies(bodies, {"body": ANY_PAYLOAD}, outcome=outcome())
-    if lateness:
-        outcomes = outcomes.withWatermark("instant", lateness)
-    windows = aggregate(
-        outcomes.dropDuplicates(["response_id", "instant"]),
-        ["entity", "window(instant, '15 minutes')"],
-        responses="count(*)",
-        errors="count_if(outcome = 'error')",
-        corrupt="count_if(outcome = 'corrupt')",
-    )
-    rates = windows.selectExpr(
-        "*",
-        f"{EPOCH} + unix_seconds(window.start) * interval 1 second as window_start",
-        "corrupt / responses as corrupt_rate",
-    )
-    return start(rates, error_rates_table(responses.sparkSession, path).upsert, f"{path}/checkpoint", every)
+    schema = {"response_id": "bigint", "entity": "string", "window_start": _TIME, "outcome": "string", "day": "date"}
+    quarters = "4 * hour(fetched_at) + minute(fetched_at) div 15"
+    window_start = f"cast(date(fetched_at) as {_TIME}) + ({quarters}) * interval 15 minutes"
+
+    def recount(batch: DataFrame) -> None:
+        seen = Table(batch.sparkSession, f"{path}/seen_responses", schema, "day")
+        outcomes = decode_bodies(batch, {"body": ANY_PAYLOAD}, outcome=outcome())
+        arrived = derive(outcomes, window_start=window_start, day="date(fetched_at)").select(*schema).distinct()
+        windows = aggregate(
+            seen.read(append_unseen(seen, arrived, ["response_id"])),
+            ["entity", "window_start"],
+            responses="count(*)",
+            errors="count_if(outcome = 'error')",
+            corrupt="count_if(outcome = 'corrupt')",
+        )
+        error_rates_table(batch.sparkSession, path).upsert(derive(windows, corrupt_rate="corrupt / responses"))
+
+    return start(responses, recount, f"{path}/checkpoint", every)
 
 
 def readiness_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = {"order_key": "string", "listed_at": "timestamp_ntz", "answered": "int", "ready_at": "timestamp_ntz"}
-    return KeyedTable(spark, path, schema, ["order_key"])
+    return _by_order(spark, path, listed_at=_TIME, answered="int", ready_at=_TIME)
 
 
 def start_readiness(pages: DataFrame, responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -83,19 +88,22 @@ def start_readiness(pages: DataFrame, responses: DataFrame, path: str, every: st
     """
     answers = mark_corrupt(responses.where(is_about(*REQUIRED_ENTITIES))).where("not corrupt")
     events = answers.selectExpr("parent_key as order_key", "entity", "fetched_at").unionByName(
-        sightings(pages, ()).selectExpr("order_key", "'listing' as entity", "fetched_at")
-    )
-    first_answers = ", ".join(f"min(fetched_at) filter (where {is_about(entity)})" for entity in REQUIRED_ENTITIES)
-    orders = aggregate(
-        events,
-        ["order_key"],
-        listed_at="min(fetched_at) filter (where entity = 'listing')",
-        answers=f"array_compact(array({first_answers}))",
-    )
-    readiness = orders.where("listed_at is not null").selectExpr(
-        "order_key",
-        "listed_at",
-        "size(answers) as answered",
-        f"if(size(answers) = {len(REQUIRED_ENTITIES)}, greatest(listed_at, array_max(answers)), null) as ready_at",
+        sightings(pages, ()).selectExpr("order_key", "'listed_at' as entity", "fetched_at")
     )
-    return start(readiness, readiness_table(pages.sparkSession, path).upsert, f"{path}/checkpoint", every)
+    required = [entity.name for entity in REQUIRED_ENTITIES]
+    kinds = ["listed_at", *required]
+
+    def merge(batch: DataFrame) -> None:
+        first_times = _by_order(batch.sparkSession, f"{path}/first_times", **dict.fromkeys(kinds, _TIME))
+        with Scratch(batch.sparkSession) as scratch:
+            firsts = {kind: f"min(fetched_at) filter (where entity = '{kind}')" for kind in kinds}
+            arrived = scratch.keep(aggregate(batch, ["order_key"], **firsts))
+            known = stack([arrived, first_times.matching(arrived)])
+            merged = scratch.keep(aggregate(known, ["order_key"], **{kind: f"min({kind})" for kind in kinds}))
+            first_times.upsert(merged)
+            answered = f"size(array_compact(array({', '.join(required)})))"
+            listed = derive(merged.where("listed_at is not null"), answered=answered)
+            ready_at = f"if(answered = {len(required)}, greatest({', '.join(kinds)}), null)"
+            readiness_table(batch.sparkSession, path).upsert(derive(listed, ready_at=ready_at))
+
+    return start(events, merge, f"{path}/checkpoint", every)

@@ -5,20 +5,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import Day, Table, days_of
+
 
 def start(
     stream: DataFrame, store: Callable[[DataFrame], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``store`` with the new or changed rows of each micro-batch.
+    """Call ``store`` with the rows of each micro-batch.
 
     With ``every`` (say ``"1 minute"``) the stream keeps running. Without it, it works off what has
     landed and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: store(batch))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: store(batch))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
+
+
+def append_unseen(table: Table, rows: DataFrame, key: list[str]) -> set[Day]:
+    """Append the rows whose key a table of days lacks, and return the days of all ``rows``."""
+    with Scratch(table.spark) as scratch:
+        rows = scratch.keep(rows)
+        days = days_of(rows, table.partition_column)
+        table.append(rows.join(table.read(days), key, "left_anti"), based_on=days)
+    return days

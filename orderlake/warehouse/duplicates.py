@@ -38,11 +38,11 @@ def replace_days_and_deduplicate(
     whole table only the key columns are read; days without a duplicate are not rewritten.
     """
     days = set(days)
-    stored = derive(table.read(table.days() - days), rebuilt_order="string(null)")
+    stored = derive(table.read(table.partitions() - days), rebuilt_order="string(null)")
     contenders = stored.unionByName(derive(rebuilt, rebuilt_order=order_key()))
     thinned_days = days_with_duplicates(contenders, key)
     if days or thinned_days:
         # Spark applies this limit within each task first, so a key with many copies skews nothing.
         place = f"row_number() over (partition by {', '.join(key)} order by rebuilt_order desc, row_id desc)"
         ranked = derive(contenders.where(on_days(days | thinned_days)), place=place)
-        table.replace_days(days, ranked.where("place = 1"), tidied=thinned_days)
+        table.replace(days, ranked.where("place = 1"), tidied=thinned_days)

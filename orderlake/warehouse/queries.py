@@ -37,7 +37,7 @@ def delete_days(spark: SparkSession, folder: str, ranges: Sequence[DayRange] = d
     """The rows that are left after some ranges of days have been deleted."""
     table = Warehouse.trial_copy(spark, folder).lines()
     for days in ranges:
-        table.delete_days(days.days())
+        table.delete(days.days())
     return table.read().select(
         "row_id", "order_number", "shop_code", "sku", "line_total", "created_at", "business_date"
     )

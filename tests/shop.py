@@ -28,6 +28,7 @@ TABLES = (
     tables.PROMOTION_RULES,
     LOADED_LINES,
     LOAD_RUNS,
+    tables.SourceTable("collection_pages", tables.ORDER_PAGES.schema | {"collection": "string", "http_status": "int"}),
     tables.SourceTable("legacy_lines", dict.fromkeys(LEGACY_NAMES, "string")),
 )
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from decimal import Decimal
 
 from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, outcome, payload
 from orderlake.sources.entities import ENTRIES
@@ -67,3 +68,16 @@ def test_an_element_of_the_wrong_type_spoils_only_itself(spark):
         (1, None, None),
         (2, None, 2.5),
     ]
+
+
+def test_amounts_of_every_size_are_read_by_one_rule(spark):
+    exact = ["12345678901234.56", "9999999999999999.99", '"12345678.9"', "100.00", "-0.05", "0.00", "7"]
+    unreadable = ["12345678.999", "12.345", '"1.5E7"', '"1e3"', "1.5E7", "1e3", "1" * 17, "1" * 50]
+    unreadable += ["true", "null", "[1]"]
+    amounts = ", ".join(f'{{"totalPrice":{amount}}}' for amount in exact + unreadable)
+    # A stray element sends the body through the second parser.
+    for stray in ("", ',"stray"'):
+        body = f'{{"d":{{"results":[{amounts}{stray}]}}}}'
+        (row,) = decode(spark, [body], ENTRIES.shape, entries=ENTRIES.typed(payload()))
+        expected = [Decimal(amount.strip('"')) for amount in exact] + [None] * (len(unreadable) + bool(stray))
+        assert [item.line_total for item in row.entries] == expected

@@ -15,7 +15,7 @@ from orderlake.orders.dossier import REQUIRED_ENTITIES
 from orderlake.plans.extract import Extraction, day_windows
 from orderlake.sources import fetch
 from orderlake.sources.fetch import Fetcher, HttpApi
-from orderlake.sources.listings import page_manifest
+from orderlake.sources.listings import expected_pages, page_manifest
 from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES
 from orderlake.streaming.queries import stream_order_status
 from tests.comparison import rows_of
@@ -80,6 +80,7 @@ def test_a_poll_fetches_only_the_entities_of_unknown_orders(spark, tmp_path):
 
 def test_refetching_asks_only_for_the_gaps_and_what_they_lead_to(spark, tmp_path):
     shop = Shop()
+    shop.page(page=None, body="2")
     shop.page(listed("1"), listed("too old", "2024-05-01"))
     shop.answer("1|null", **{entity.name: ERROR for entity in REQUIRED_ENTITIES})
     shop.answer("1|null", deliveryAddress=HTML)
@@ -126,10 +127,51 @@ def test_the_catalog_is_landed_in_source_order(spark, tmp_path):
     assert rows_of(catalog.promotion_discounts(spark, folder)) == [("r", 10, "Percentil")]
 
 
-def test_during_an_outage_every_request_is_still_tried_once(spark):
-    fetcher = Fetcher(lambda: lambda request: (503, ERROR), 1, 1, attempts=4, backoff_seconds=0, outage_after=2)
-    fetched = fetcher.fetch(spark.range(5).selectExpr("string(id) as path"))
-    assert rows_of(fetched, "attempts", "answered", "body") == [(1, False, None)] * 3 + [(4, False, None)] * 2
+def test_requests_after_a_long_outage_still_get_all_their_attempts(spark):
+    def send(request):
+        return (200, ERROR) if int(request["path"]) >= 20 and request["attempt"] == 2 else (503, ERROR)
+
+    fetcher = Fetcher(lambda: send, tasks=1, threads=1, attempts=4, backoff_seconds=0)
+    fetched = fetcher.fetch(spark.range(100, numPartitions=1).selectExpr("string(id) as path"))
+    assert rows_of(fetched, "attempts", "answered", "body") == [(2, True, ERROR)] * 80 + [(4, False, None)] * 20
+
+
+@pytest.mark.parametrize(
+    ("count", "page"),
+    [([(400, ERROR)], many(listed("1"), listed("2"))), ("2", [(400, ERROR)]), ("2", many(listed("1")))],
+    ids=["error on the count", "error on the page", "short page"],
+)
+def test_an_incomplete_listing_is_a_failure_that_refetching_mends(spark, tmp_path, count, page):
+    def extraction(count, page):
+        script = {f"Orders/$count?{TODAY}": count, f"Orders?{TODAY}&$top=1000&$skiptoken=0": page}
+        return Extraction(spark, str(tmp_path), scripted(script | {"Orders('2|null')/status": one(code="PAID")}))
+
+    def listing_tally(tally):
+        return rows_of(tally.where("entity = 'orders'"), "attempts - requests", "unanswered")
+
+    today = DayRange.single(date(2024, 7, 1))
+    assert listing_tally(extraction(count, page).orders(day_windows(spark, today))) == [(29, 1)]
+    assert listing_tally(extraction("2", many(listed("1"), listed("2"))).refetch(today)) == [(0, 0)]
+    assert rows_of(orders.order_codes(spark, str(tmp_path)), "order_status") == [("PAID",), ("na",)]
+
+
+def test_a_collection_that_lists_a_record_twice_is_landed_but_fails(spark, tmp_path):
+    rules = many({"code": "r"}, {"code": "r"})
+    script = {"PromotionRules/$count": "2", "PromotionRules?$top=1000&$skiptoken=0": rules, "Products/$count": "0"}
+    tally, records = Extraction(spark, str(tmp_path), scripted(script)).collections()
+    assert rows_of(tally, "entity", "unanswered") == [("products", 0), ("promotions", 1), ("stock", 1)]
+    assert rows_of(records, "entity", "record_key", "complete") == [
+        ("products", None, True),
+        *[("promotions", "r", False)] * 2,
+        ("stock", None, False),
+    ]
+    assert catalog.promotion_discounts(spark, str(tmp_path)).count() == 1
+
+
+def test_a_count_too_large_to_page_is_an_error(spark):
+    assert expected_pages(spark.sql("select 100001L as announced"), page_size=1).distinct().count() == 100_001
+    with pytest.raises(Exception, match="announces 9000000000000 records"):
+        expected_pages(spark.sql("select 9000000000000 as announced")).count()
 
 
 @pytest.fixture

@@ -17,7 +17,7 @@ def evaluate(spark, sql):
     [
         (values.read_money, "12.5", Decimal("12.50")),
         (values.read_money, "-0.05", Decimal("-0.05")),
-        (values.read_money, "1.23456789E7", Decimal("12345678.90")),
+        (values.read_money, "1.23456789E7", None),
         *((values.read_money, text, None) for text in ("", "R$ 12,50", "1.234", " 1", "1\n", "1e3", "9" * 17, None)),
         (values.read_whole, "007", 7),
         *((values.read_whole, text, None) for text in ("n/d", "2.0", "+2", "٣", "9" * 20)),

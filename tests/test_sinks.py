@@ -1,9 +1,14 @@
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from orderlake.queries import all_queries
+from orderlake.sinks.files import SharedPath
 from orderlake.sinks.journals import KeyedTable, LogTable
 from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import ConcurrentChange, Table
@@ -39,7 +44,7 @@ def test_reading_some_days_touches_only_their_files(open_table):
 
 def test_a_day_can_be_replaced_from_itself_or_by_nothing(open_table):
     table = open_table()
-    table.replace_days([MONDAY, TUESDAY], table.read([MONDAY]).selectExpr("day", "upper(name) as name"))
+    table.replace([MONDAY, TUESDAY], table.read([MONDAY]).selectExpr("day", "upper(name) as name"))
     assert names(open_table().read()) == "Ac"
     assert names(open_table().read_since(1)) == "A"
     assert names(open_table(version=1).read()) == "abc"
@@ -47,21 +52,21 @@ def test_a_day_can_be_replaced_from_itself_or_by_nothing(open_table):
 
 def test_deleting_a_day_twice_makes_one_version(open_table):
     for _ in range(2):
-        open_table().delete_days([MONDAY])
+        open_table().delete([MONDAY])
     assert (open_table().version, names(open_table().read())) == (2, "bc")
 
 
 def test_a_failed_write_changes_nothing(open_table, rows):
     failing = rows((MONDAY, "x"), (TUESDAY, "y")).selectExpr("day", "if(name = 'y', raise_error('stop'), name) as name")
     with pytest.raises(Exception, match="stop"):
-        open_table().replace_days([MONDAY, TUESDAY], failing)
+        open_table().replace([MONDAY, TUESDAY], failing)
     assert names(open_table().read()) == "abc"
 
 
 def test_jobs_on_different_days_both_succeed(open_table, rows):
     slow, quick = open_table(), open_table()
     quick.append(rows((TUESDAY, "q")), based_on=[TUESDAY])
-    slow.replace_days([MONDAY], rows((MONDAY, "s")))
+    slow.replace([MONDAY], rows((MONDAY, "s")))
     assert names(open_table().read()) == "bcqs"
 
 
@@ -71,21 +76,21 @@ def test_the_later_of_two_jobs_on_one_day_is_refused(open_table, rows):
     with pytest.raises(ConcurrentChange):
         slow.append(rows((MONDAY, "q")), based_on=[MONDAY])
     with pytest.raises(ConcurrentChange):
-        slow.replace_days([MONDAY], rows())
+        slow.replace([MONDAY], rows())
     assert names(open_table().read()) == "abcq"
 
 
 def test_tidying_a_day_keeps_what_is_appended_meanwhile(open_table, rows):
     slow, other_slow, quick = open_table(), open_table(), open_table()
     quick.append(rows((MONDAY, "q")))
-    slow.replace_days((), rows((MONDAY, "A")), tidied=[MONDAY])
+    slow.replace((), rows((MONDAY, "A")), tidied=[MONDAY])
     with pytest.raises(ConcurrentChange):
-        other_slow.replace_days((), rows((MONDAY, "A")), tidied=[MONDAY])
+        other_slow.replace((), rows((MONDAY, "A")), tidied=[MONDAY])
     assert names(open_table().read()) == "Abcq"
 
 
 def test_replaced_folders_are_listed_but_not_deleted(open_table):
-    open_table().delete_days([MONDAY])
+    open_table().delete([MONDAY])
     (unused,) = open_table().unused_folders()
     assert unused.endswith("day=2024-07-01") and Path(unused).is_dir()
     assert open_table().unused_folders(keep_versions=2) == []
@@ -102,12 +107,57 @@ def test_a_log_keeps_every_row_of_overlapping_writers_through_folding(spark, tmp
 def test_upserts_keep_the_last_row_per_key_through_folding(spark, tmp_path, rows):
     expected = {}
     for day, name in [(MONDAY, "z"), (TUESDAY, "y"), (MONDAY, "b"), (MONDAY, "a"), (TUESDAY, None)]:
-        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], fold_after=2)
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], bucket="day", fold_after=2)
         table.upsert(rows((day, name)))
         expected[day] = name
         assert rows_of(table.read()) == rows_of(expected.items())
 
 
+def test_folding_rewrites_only_the_bucket_that_changed(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], bucket="day", fold_after=1)
+    table.upsert(rows((MONDAY, "a"), (TUESDAY, "b")))
+    quiet = table.read(["2024-07-02"]).inputFiles()
+    table.upsert(rows((MONDAY, "c")))
+    assert len(table.read(["2024-07-01"]).inputFiles()) == 1 and table.read(["2024-07-02"]).inputFiles() == quiet
+
+
+def test_expired_versions_do_not_hide_the_latest(open_table, rows, tmp_path):
+    for name in "de":
+        open_table().append(rows((MONDAY, name)))
+    (tmp_path / "a table/versions/1.txt").unlink()
+    assert (open_table().version, names(open_table().read())) == (3, "abcde")
+    assert open_table().unused_folders(keep_versions=3) == []
+
+
+def test_of_writers_that_race_for_a_name_exactly_one_wins(spark, tmp_path, monkeypatch):
+    exists = SharedPath.exists
+
+    def slow_to_act(path):
+        answer = exists(path)
+        time.sleep(0.1)
+        return answer
+
+    monkeypatch.setattr(SharedPath, "exists", slow_to_act)
+    with ThreadPoolExecutor(4) as writers:
+        won = list(writers.map(lambda text: SharedPath(spark, tmp_path).add_file("1.txt", text), "abcd"))
+    assert sum(won) == 1 and (tmp_path / "1.txt").read_text() == "abcd"[won.index(True)]
+    assert SharedPath(spark, tmp_path).names() == ["1.txt"]
+
+
+def test_the_draft_of_a_writer_that_died_blocks_nobody_for_long(spark, tmp_path):
+    (abandoned := tmp_path / "_draft-1.txt-old").touch()
+    os.utime(abandoned, (0, 0))
+    assert SharedPath(spark, tmp_path).add_file("1.txt", "new")
+
+
+@pytest.mark.parametrize("name", ["order_status_history", "customer_identity_groups", "sku_recommendations"])
+def test_a_query_leaves_only_its_result_in_scratch_space(spark, tiny, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    all_queries()[name](spark, tiny)
+    assert len(set(shared.glob("*/*")) - before) == 1
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     other = Scratch(spark).keep(spark.range(2))
     with Scratch(spark) as scratch:

@@ -9,11 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake import demo
-from orderlake.plans.source import OrderSource
+from orderlake.plans.trial import trial
 from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES
 from orderlake.statements import statement
 from orderlake.streaming import listings, responses
-from orderlake.warehouse.store import Warehouse
 from tests.comparison import assert_same, duck_table, rows_of
 from tests.faults import stop_on_publish
 from tests.shop import ERROR, Shop, listed
@@ -76,7 +75,7 @@ def test_the_sighting_that_arrives_first_stays(spark, tmp_path):
 
 
 def test_streaming_load_appends_each_unseen_order_once(spark, sample, tmp_path):
-    source, warehouse = OrderSource(spark, sample, demo.SALT), Warehouse.trial_copy(spark, sample)
+    source, warehouse = trial(spark, sample, demo.SALT)
 
     def start():
         pages = ORDER_PAGES.stream(spark, tmp_path)
@@ -102,15 +101,23 @@ def test_a_running_stream_picks_up_the_first_responses_ever_landed(spark, tiny,
     assert_same(responses.order_status_table(spark, path).read(), duck_table(tiny, statement("stream_order_status")))
 
 
-def test_lateness_bounds_the_state_of_the_error_rates(spark, tmp_path):
+def test_a_response_that_is_months_late_counts_once_in_its_own_window(spark, tmp_path):
     shop, path = Shop(), str(tmp_path / "out")
-    for at in ("2024-03-10 02:30:00", "2024-06-01 00:14:59", "2024-07-01 00:15:00"):
-        shop.answer("1|null", at, status=ERROR)
-        stream = responses.start_error_rates(ORDER_RESPONSES.stream(spark, shop.land(tmp_path)), path, lateness="1 day")
+
+    def drain():
+        stream = responses.start_error_rates(ORDER_RESPONSES.stream(spark, shop.land(tmp_path)), path)
         stream.awaitTermination()
-    assert [operator.numRowsTotal for operator in stream.lastProgress.stateOperators] == [1, 1]
-    assert set(rows_of(responses.error_rates_table(spark, path).read(), "window_start", "errors")) == {
-        (datetime(2024, 3, 10, 2, 30), 1),
-        (datetime(2024, 6, 1, 0, 0), 1),
-        (datetime(2024, 7, 1, 0, 15), 1),
-    }
+        assert not stream.lastProgress.stateOperators
+
+    late = {"response_id": 0, "entity": "status", "parent_key": "1|null", "fetched_at": "2024-03-10 02:44:59"}
+    shop.answer("1|null", "2024-07-01 00:15:00", status=ERROR)
+    drain()
+    shop.add("order_responses", **late)
+    with stop_on_publish("seen_responses", afterwards=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        drain()
+    shop.add("order_responses", **late)
+    drain()
+    assert rows_of(responses.error_rates_table(spark, path).read()) == [
+        ("status", datetime(2024, 3, 10, 2, 30), 1, 0, 1, 1.0),
+        ("status", datetime(2024, 7, 1, 0, 15), 1, 1, 0, 0.0),
+    ]

@@ -35,7 +35,7 @@ def test_a_wider_key_keeps_shops_apart(warehouse):
 
 
 def test_queries_read_a_live_warehouse_and_leave_it_alone(spark, warehouse):
-    warehouse.lines().delete_days([date(2024, 6, 1)])
+    warehouse.lines().delete([date(2024, 6, 1)])
     assert queries.delete_days(spark, warehouse.path, [DayRange.single(date(2024, 6, 2))]).count() == 1
     assert rows_of(queries.stored_orders(spark, warehouse.path), "order_key") == [("1|shop1",), ("2|null",)]
 
