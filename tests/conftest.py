@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from orderlake.session import build_session
 from tests.awkward_shop import awkward_shop
 from tests.shop import Shop
+from tests.worked import WorkedShop
 
 
 @pytest.fixture(scope="session")
@@ -49,19 +50,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(name, value)
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +79,8 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return Shop().land(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def shop(spark: SparkSession, tmp_path: Path) -> WorkedShop:
+    return WorkedShop(spark, tmp_path)
