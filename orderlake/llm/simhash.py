@@ -109,13 +109,18 @@ def _with_first_of_group(
     return lookup(rows, named, "fingerprint")
 
 
-def spanning_links(fingerprints: DataFrame, scratch: Scratch, max_distance: int = 4, block: int = 512) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, scratch: Scratch, max_distance: int = 4, block: int = 512, max_blocks: int = 64
+) -> DataFrame:
     """Edges ``(a, b)`` that connect the distinct ``fingerprint`` values exactly as all their near pairs do.
 
     A route has two positions, or more where cells would otherwise exceed ``block`` fingerprints on
     average. A cell that is larger anyway, around a text with very many near copies, is cut into blocks,
     and each pair of blocks is a *tile* of its own. So no task holds more than a few tiles, and a tile
     gives fewer edges than it has fingerprints, however many of them are near each other.
+
+    Tiles grow with the square of a cell, so one of over ``max_blocks`` blocks is linked through
+    midpoints instead. Neither bound changes the result.
     """
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"max_distance must be 0 to {BYTES - 1}, or near fingerprints need not share a byte")
@@ -125,15 +130,37 @@ def spanning_links(fingerprints: DataFrame, scratch: Scratch, max_distance: int
         for route in combinations(range(max_distance + route_size), route_size)
     ]
     entries = derive(fingerprints.selectExpr("*", f"inline(array({', '.join(routes)}))"), cell="fingerprint & route")
-    crowded = aggregate(entries, ["route", "cell"], blocks=f"ceil(count(*) / {block})").where("blocks > 1")
-    sized = lookup(entries, scratch.keep(crowded), ["route", "cell"])
-    blocked = derive(sized, own="pmod(xxhash64(fingerprint), blocks)")
+    cells = aggregate(entries, ["route", "cell"], blocks=f"ceil(count(*) / {block})")
+    crowded, is_huge = scratch.keep(cells.where("blocks > 1")), f"(blocks > {max_blocks}) is true"
+    sized = lookup(entries, crowded, ["route", "cell"])
+
+    blocked = derive(sized.where(f"not {is_huge}"), own="pmod(xxhash64(fingerprint), blocks)")
     paired = blocked.selectExpr("*", "explode_outer(array_remove(sequence(0, blocks - 1), own)) as other")
     tiles = paired.selectExpr(
         "xxhash64(route, cell, least(own, other), greatest(own, other)) as tile", "rest", "fingerprint"
     )
     link = partial(_link_tiles, max_distance=max_distance, min_shared=BYTES - max_distance - route_size)
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "a bigint, b bigint")
+    links = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "a bigint, b bigint")
+    if crowded.where(is_huge).isEmpty():
+        return links
+    return links.union(_link_through_midpoints(sized.where(is_huge).select("fingerprint"), max_distance))
+
+
+def _link_through_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Exact links without any pairs, at a fixed cost per fingerprint: 2,081 rows for a distance of four.
+
+    Two fingerprints are near just if flipping half that many bits of each leads to one *midpoint*. So
+    all that reach a midpoint can be linked to a single one that reaches it with the smaller half.
+    """
+    # The rows are few until they multiply, so adaptive execution must not merge their partitions.
+    parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reached = derive(fingerprints.repartition(parts, "fingerprint").distinct(), midpoint="fingerprint", bit="64")
+    for _ in range((max_distance + 1) // 2):
+        # Each step flips a lower bit than the last, or with -1 stops flipping.
+        flipped = reached.selectExpr("fingerprint", "midpoint", "explode(sequence(-1, greatest(bit - 1, -1))) as bit")
+        reached = derive(flipped, midpoint="if(bit < 0, midpoint, midpoint ^ shiftleft(1L, bit))")
+    close = f"if(bit_count(fingerprint ^ midpoint) <= {max_distance // 2}, fingerprint, null)"
+    return reached.selectExpr("fingerprint as a", f"min({close}) over (partition by midpoint) as b").where("a <> b")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int, min_shared: int) -> Iterator[pa.RecordBatch]:
