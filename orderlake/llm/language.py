@@ -24,7 +24,8 @@ UNDETERMINED = "und"
 
 # Four characters of 16 bits fill one number. Shorter n-grams are filled up with U+FFFF.
 LONGEST_GRAM = 4
-_BARE_SPACE = (1 << 48) - 1
+_FILLINGS = np.array([[(1 << 16 * unused) - 1] for unused in reversed(range(LONGEST_GRAM))], np.uint64)
+_BARE_SPACE = _FILLINGS[0, 0]
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -40,11 +41,12 @@ def count_grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     padded[1 : len(codes) + 1] = np.where(codes > 0xFFFF, 0xD800 | codes & 0x7FF, codes)
     pairs = padded[:-1] << 16 | padded[1:]
     longest = np.sort((pairs[:-2] << 32 | pairs[2:])[: len(codes)])
+    starts, counts = runs(longest)
     # In sorted order the prefixes of each length lie together too, so one sort counts them all.
-    grams = np.concatenate([longest | (1 << 16 * unused) - 1 for unused in reversed(range(LONGEST_GRAM))])
-    starts, counts = runs(grams)
-    telling = grams[starts] != _BARE_SPACE
-    return grams[starts[telling]], counts[telling]
+    grams = (longest[starts] | _FILLINGS).ravel()
+    starts, _ = runs(grams)
+    grams, counts = grams[starts], np.add.reduceat(np.concatenate([counts] * LONGEST_GRAM), starts)
+    return grams[grams != _BARE_SPACE], counts[grams != _BARE_SPACE]
 
 
 class Profiles:
