@@ -1,17 +1,20 @@
 """Each operator applied to a whole table of a corpus folder."""
 
+import logging
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, contamination, language, licenses, main_text, pii, repeats, simhash, toxicity
+from orderlake.llm import bpe, contamination, digests, language, licenses, main_text, pii, repeats, simhash, toxicity
 from orderlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from orderlake.sinks.scratch import Scratch
 
 DEMO_KEY = b"demo-key"
 
+log = logging.getLogger(__name__)
+
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that no model learns from, by the checksum of its id."""
@@ -23,9 +26,18 @@ def standard_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def pseudonymised_texts(spark: SparkSession, folder: str, key: bytes = DEMO_KEY) -> DataFrame:
+def surrogate_key() -> bytes:
+    """The key in ``ORDERLAKE_SURROGATE_KEY``, or else, with a warning, one that is no secret."""
+    if key := os.environ.get("ORDERLAKE_SURROGATE_KEY"):
+        return key.encode()
+    log.warning("ORDERLAKE_SURROGATE_KEY is not set, so anyone can recompute the surrogates")
+    return DEMO_KEY
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with surrogates in place of its personal data, and where they stand."""
-    replaced = pii.replace_personal_data(DOCUMENTS.read(spark, folder).select("doc_id", "text"), key, Scratch(spark))
+    docs = DOCUMENTS.read(spark, folder).select("doc_id", "text")
+    replaced = pii.replace_personal_data(docs, surrogate_key(), Scratch(spark))
     return replaced.selectExpr("doc_id", "text", "size(surrogates) as n_surrogates", "surrogates")
 
 
@@ -53,6 +65,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) as fingerprint", "component_id")
 
 
+def document_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's similarity digest."""
+    return digests.add_digests(DOCUMENTS.read(spark, folder), fingerprint="text").select("doc_id", "fingerprint")
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence family, and the paragraphs that show it."""
     return licenses.scan_licenses(DOCUMENTS.read(spark, folder)).select("doc_id", "license", "licenses", "notices")
