@@ -4,21 +4,25 @@ Each stage takes the session, the documents that the stage before kept, and the
 the last return the columns of ``documents``; other columns are dropped. An empty table stays empty.
 """
 
-import os
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm import bpe, contamination, language, pii, simhash
-from orderlake.llm.queries import DEMO_KEY, standard_vocabulary
+from orderlake.llm.queries import standard_vocabulary, surrogate_key
 from orderlake.llm.tables import BENCHMARK, DOCUMENTS
 from orderlake.operators.columns import conform, derive
+from orderlake.session import build_session
 from orderlake.sinks.scratch import Scratch
 
 # Text in a learned language scores well above this even if it is a few words; other scripts and gibberish do not.
 MIN_LANGUAGE_SCORE = 0.2
 
+Space = Scratch | None
+"""Where a stage stores what its result reads from, so that the caller can release it. By default a new folder."""
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble no language that ``lang`` teaches.
 
     A document with a null ``lang`` is judged like any other. If no document has one there is nothing to
@@ -31,30 +35,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language.identify_language(docs, profiles).where(f"score >= {MIN_LANGUAGE_SCORE}").select(*DOCUMENTS.schema)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of texts whose SimHashes are linked within four bits."""
     docs = conform(docs, DOCUMENTS.schema)
-    return simhash.drop_near_duplicates(docs, Scratch(spark), shingle_words=4, max_distance=4)
+    return simhash.drop_near_duplicates(docs, scratch or Scratch(spark), shingle_words=4, max_distance=4)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Drop each row whose text overlaps an item of the folder's benchmark. Null and empty texts stay."""
     benchmark = BENCHMARK.read(spark, sf_dir)
-    flagged = contamination.flag_contaminated(conform(docs, DOCUMENTS.schema), benchmark, Scratch(spark))
+    flagged = contamination.flag_contaminated(conform(docs, DOCUMENTS.schema), benchmark, scratch or Scratch(spark))
     return flagged.where("not contaminated").select(*DOCUMENTS.schema)
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changed. Every row stays.
-
-    The key is ``ORDERLAKE_SURROGATE_KEY``. Without it the demo key is used, which is no secret.
-    """
-    key = os.environ.get("ORDERLAKE_SURROGATE_KEY", "").encode() or DEMO_KEY
-    replaced = pii.replace_personal_data(conform(docs, DOCUMENTS.schema), key, Scratch(spark))
+def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
+    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changed. Every row stays."""
+    replaced = pii.replace_personal_data(conform(docs, DOCUMENTS.schema), surrogate_key(), scratch or Scratch(spark))
     return derive(replaced, n_chars="if(size(surrogates) > 0, length(text), n_chars)").select(*DOCUMENTS.schema)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text. A null text is empty."""
     vocabulary = standard_vocabulary()
     coded = bpe.decode(bpe.encode(conform(docs, DOCUMENTS.schema), vocabulary), vocabulary)
@@ -73,8 +73,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet, and only the last is kept."""
     docs = DOCUMENTS.read(spark, sf_dir)
-    *earlier, last = (stage for _, stage in STAGES)
-    with Scratch(spark) as between:
-        for stage in earlier:
-            docs = between.keep(stage(spark, docs, sf_dir))
-        return Scratch(spark).keep(last(spark, docs, sf_dir))
+    with Scratch(spark) as working:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            target = working if number < len(STAGES) else Scratch(spark)
+            docs = target.keep(stage(spark, docs, sf_dir, working))
+    return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the corpus folder, on any file system that Spark reaches")
+    parser.add_argument("out", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.folder).write.parquet(args.out)
