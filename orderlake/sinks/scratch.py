@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import setting
 from orderlake.sinks.files import SharedPath
 
 
@@ -43,10 +44,12 @@ class Scratch(SharedPath):
         """Compute ``rows`` once, and return them as a Parquet scan.
 
         That cuts the lineage, lets later steps read single columns, and shows the planner the real
-        size, so it broadcasts the result only if it is in fact small.
+        size, so it broadcasts the result only if it is in fact small. The shuffle files that led to it are
+        of no more use, and are released at once instead of at some later garbage collection.
         """
         path = self.path(uuid4().hex)
-        rows.write.parquet(path, partitionBy=partition_by)
+        with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows.write.parquet(path, partitionBy=partition_by)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

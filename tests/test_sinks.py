@@ -167,6 +167,13 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert other.count() == 2
 
 
+def test_keeping_a_result_leaves_the_sessions_settings_as_they_were(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    Scratch(spark).keep(spark.range(3))
+    assert spark.conf.get(name) == before
+
+
 def test_scratch_refuses_a_local_folder_on_a_cluster():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
