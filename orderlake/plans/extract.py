@@ -117,27 +117,18 @@ class Extraction:
 
         Besides the tally this returns each count's and page's ``state`` (intact, mended or lost), its good
         ``response_id``, the ``new_responses`` it took, and the ``recovered_orders`` that no page had listed.
+        The entities of those orders are left to ``refetch``.
         """
-        landed = self._landed(tables.ORDER_PAGES)
-        pages = landed.where(f"not page <=> {BY_KEY_PAGE}")
-        if days:
-            start, end = (_midnight(days, str(offset), zone) for offset in (0, len(days.days())))
-            pages = pages.where(f"window_end > {start} and window_start < {end}")
+        before = self._landed(tables.ORDER_PAGES)
         with Scratch(self.spark) as scratch:
-            listings = aggregate(pages, ["listing_id"], window_start="min(window_start)", window_end="max(window_end)")
-            current = newest(pages.where("page is null"), ["listing_id"], FETCH_ORDER, ["response_id", "body"])
-            counts = derive(listings.join(current, "listing_id", "left"), entity="'orders'", **_COUNT)
-            counts = self._mend(derive(counts, intact=f"{ANNOUNCED_COUNT} is not null"), scratch)
-            expected = self._pages_of(counts).join(page_summaries(pages), ["listing_id", "page"], "left")
-            checked = stack([counts, self._mend(derive(expected, intact="listed <=> expected_size"), scratch)])
-            report = Scratch(self.spark).keep(_repair_report(checked, listed_orders(landed)))
-            tables.ORDER_PAGES.append(_every_reply(checked.where("replies > 0")), self.folder)
+            checked = self._repair(before, days, zone, scratch)
+            report = Scratch(self.spark).keep(_repair_report(checked, listed_orders(before)))
             return self._tally(checked.where("not intact")), report
 
     def refetch(self, days: DayRange, zone: str = SHOP_ZONE) -> DataFrame:
         """Mend some days' listings, and then repeat only the absent and corrupt requests of their orders."""
-        listings, _ = self.repair_listings(days, zone)
         with Scratch(self.spark) as scratch:
+            checked = self._repair(self._landed(tables.ORDER_PAGES), days, zone, scratch)
             headers = order_headers(self._landed(tables.ORDER_PAGES), ["business_date"], zone)
             orders = scratch.keep(headers.where(days.contains()))
             gaps = refetch_list(orders, self._landed(tables.ORDER_RESPONSES))
@@ -146,9 +137,9 @@ class Extraction:
             gaps = link_refetch_list(orders, self._landed(tables.ORDER_RESPONSES), self._landed(tables.LINK_RESPONSES))
             links = self._fetch(gaps.select("entity", "parent_key"), scratch)
             tables.LINK_RESPONSES.append(links, self.folder)
-            return listings.union(self._tally(responses, links))
+            return self._tally(checked.where("not intact"), responses, links)
 
-    def collections(self, listings: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    def collections(self, keep_in: Scratch, listings: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Land the records of the collections named in ``entity``, by default products, stock and promotions.
 
         Besides the tally this returns every listed record, flagged with whether its listing is ``complete``.
@@ -162,15 +153,15 @@ class Extraction:
             listed = self._list(derive(listings, **unbounded), scratch, whole_pages=False)
             records = scratch.keep(collection_records(listed, self.page_size))
             land_records(records, self.folder)
-            flagged = Scratch(self.spark).keep(with_completeness(records, listed))
+            flagged = keep_in.keep(with_completeness(records, listed))
             verdicts = flagged.select("entity", "listing_id", "complete").distinct()
             judged = listed.join(verdicts, ["entity", "listing_id"])
             return self._tally(derive(judged, answered="if(page is null, complete, answered)")), flagged
 
     def catalog(self) -> DataFrame:
         """Land all ``collections``, and then the entities of every product."""
-        listings, records = self.collections()
         with Scratch(self.spark) as scratch:
+            listings, records = self.collections(scratch)
             keys = records.where("entity = 'products'").select("record_key")
             responses = self._fetch(_requests(keys, [entity.name for entity in PRODUCT_ENTITIES]), scratch)
             versions = scan_entities(responses, "product_key", entities.CATALOG_VERSION).select("version_key")
@@ -209,6 +200,21 @@ class Extraction:
         announced = counts.where("answered").selectExpr(*_LISTING, f"{ANNOUNCED_COUNT} as announced")
         return expected_pages(announced, self.page_size)
 
+    def _repair(self, landed: DataFrame, days: DayRange | None, zone: str, scratch: Scratch) -> DataFrame:
+        """Check every count, and then every page that it calls for. Land the replies to those not ``intact``."""
+        pages = landed.where(f"not page <=> {BY_KEY_PAGE}")
+        if days:
+            start, end = (_midnight(days, str(offset), zone) for offset in (0, len(days.days())))
+            pages = pages.where(f"window_end > {start} and window_start < {end}")
+        listings = aggregate(pages, ["listing_id"], window_start="min(window_start)", window_end="max(window_end)")
+        current = newest(pages.where("page is null"), ["listing_id"], FETCH_ORDER, ["response_id", "body"])
+        counts = derive(listings.join(current, "listing_id", "left"), entity="'orders'", **_COUNT)
+        counts = self._mend(derive(counts, intact=f"{ANNOUNCED_COUNT} is not null"), scratch)
+        expected = self._pages_of(counts).join(page_summaries(pages), ["listing_id", "page"], "left")
+        checked = stack([counts, self._mend(derive(expected, intact="listed <=> expected_size"), scratch)])
+        tables.ORDER_PAGES.append(_every_reply(checked.where("replies > 0")), self.folder)
+        return checked
+
     def _mend(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
         """Keep the ``intact`` counts or pages, and fetch the others again."""
         requests = scratch.keep(requests)

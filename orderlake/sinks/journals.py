@@ -55,8 +55,8 @@ class KeyedTable:
         self._bucket = f"string({bucket})"
         self._fold_after = fold_after
 
-    def is_empty(self) -> bool:
-        return not self._table.folders
+    def buckets(self) -> set[Partition]:
+        return self._table.partitions()
 
     def buckets_of(self, keys: DataFrame) -> dict[Partition, int]:
         """The buckets that some keys belong in, with the number of keys for each."""
@@ -74,7 +74,7 @@ class KeyedTable:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of ``keys``, which should be cheap to compute twice."""
-        buckets = () if self.is_empty() else self.buckets_of(keys)
+        buckets = self.buckets_of(keys) if self.buckets() else ()
         return self.read(buckets).join(keys, self._key, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:

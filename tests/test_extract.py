@@ -13,6 +13,7 @@ from orderlake.functions.times import DayRange
 from orderlake.orders import queries as orders
 from orderlake.orders.dossier import REQUIRED_ENTITIES
 from orderlake.plans.extract import Extraction, day_windows
+from orderlake.sinks.scratch import Scratch
 from orderlake.sources import fetch
 from orderlake.sources.fetch import Fetcher, HttpApi
 from orderlake.sources.listings import expected_pages, page_manifest
@@ -158,7 +159,7 @@ def test_an_incomplete_listing_is_a_failure_that_refetching_mends(spark, tmp_pat
 def test_a_collection_that_lists_a_record_twice_is_landed_but_fails(spark, tmp_path):
     rules = many({"code": "r"}, {"code": "r"})
     script = {"PromotionRules/$count": "2", "PromotionRules?$top=1000&$skiptoken=0": rules, "Products/$count": "0"}
-    tally, records = Extraction(spark, str(tmp_path), scripted(script)).collections()
+    tally, records = Extraction(spark, str(tmp_path), scripted(script)).collections(Scratch(spark))
     assert rows_of(tally, "entity", "unanswered") == [("products", 0), ("promotions", 1), ("stock", 1)]
     assert rows_of(records, "entity", "record_key", "complete") == [
         ("products", None, True),
