@@ -72,7 +72,7 @@ def train_model(
     weights = _fit(_SparseRows(features, len(grams)), labels, len(classes)) / temperature
     usable = [(numbered(text), family) for text, family in templates if word_grams(text)]
     by_class = [[template for template, family in usable if family == name] for name in classes]
-    return LicenseModel(classes, grams, weights[:-1], weights[-1], threshold, by_class)
+    return LicenseModel(classes, grams, weights[:-1].round(3), weights[-1], threshold, by_class)
 
 
 def standard_examples() -> tuple[Labelled, Labelled]:

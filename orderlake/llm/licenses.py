@@ -6,6 +6,7 @@ family's templates.
 """
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def scan_licenses(
 
 
 def _predictions(texts: DataFrame, model: LicenseModel) -> DataFrame:
-    weights = _constant(model.weights.round(3).tolist(), "array<array<double>>")
+    weights = _constant(model.weights.tolist(), "array<array<double>>")
     templates = _constant(model.templates, "array<array<array<int>>>")
 
     def add_weights(logits: Column, gram: Column) -> Column:
@@ -63,7 +64,7 @@ def _predictions(texts: DataFrame, model: LicenseModel) -> DataFrame:
         return F.size(F.array_intersect(template, "grams")) / F.size(template)
 
     logits = F.aggregate("grams", F.lit(model.bias.tolist()), add_weights)
-    scored = _known_grams(texts, model).withColumn("logits", logits)
+    scored = _known_grams(texts, model).where(_could_be_predicted(model)).withColumn("logits", logits)
     powers = derive(scored, powers="transform(logits, logit -> exp(logit - array_max(logits)))")
     classes = derive(powers, total="aggregate(powers, 0d, (total, power) -> total + power)").selectExpr(
         "key", "paragraph", "grams", "total", "posexplode(powers) as (class, power)"
@@ -78,6 +79,17 @@ def _predictions(texts: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
+def _could_be_predicted(model: LicenseModel) -> Column:
+    """An exact shortcut for paragraphs with a stray word or two: it takes one sum instead of one per class.
+
+    A family's probability is below its odds against the unknown class, and no n-gram raises those odds by
+    more than it does for the family that it suits best.
+    """
+    gains = _constant((model.weights.max(axis=1) - model.weights[:, 0]).round(3).tolist(), "array<double>")
+    start = float(model.bias[1:].max(initial=-math.inf) - model.bias[0])
+    return F.exp(F.aggregate("grams", F.lit(start), lambda total, gram: total + gains[gram])) > model.threshold
+
+
 def _known_grams(texts: DataFrame, model: LicenseModel) -> DataFrame:
     """The sparse feature vector of each paragraph that has one: the numbers of its distinct known ``grams``."""
     if len(model.grams) > MAX_BROADCAST_GRAMS:
