@@ -5,7 +5,7 @@ import re
 from array import array
 from collections.abc import Callable, Mapping, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -70,7 +70,10 @@ class Vocabulary:
     def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], special_ids: Mapping[str, int]):
         byte_of = _bytes_by_character()
         self._byte_ids = [ids[character] for character in sorted(byte_of, key=byte_of.get)]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        # The ranks by left and then right symbol. The last table is that of ``_GONE``, and stays empty.
+        self._ranks = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
         self._merged_ids = [ids[left + right] for left, right in merges]
         self._specials = {token: array("i", [number]).tobytes() for token, number in special_ids.items()}
         longest_first = sorted(special_ids, key=len, reverse=True)
@@ -108,24 +111,25 @@ class Vocabulary:
         leftmost first. Entries are never taken out when a merge changes their pair: they are
         recognised as stale when they surface.
         """
-        rank_of = self._ranks.get
+        ranks = self._ranks
         # One sentinel closes both ends, since index -1 is the last.
         symbols = [*map(self._byte_ids.__getitem__, word), _GONE]
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        pair_ranks = map(dict.get, map(ranks.__getitem__, symbols), symbols[1:])
+        queue = [(rank, left) for left, rank in enumerate(pair_ranks) if rank is not None]
         heapify(queue)
         while queue:
             rank, left = heappop(queue)
             right = after[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            if ranks[symbols[left]].get(symbols[right]) != rank:
                 continue
             merged = symbols[left] = self._merged_ids[rank]
             symbols[right] = _GONE
             previous, following = before[left], after[right]
             after[left], before[following] = following, left
-            if (rank := rank_of((symbols[previous], merged))) is not None:
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
                 heappush(queue, (rank, previous))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
+            if (rank := ranks[merged].get(symbols[following])) is not None:
                 heappush(queue, (rank, left))
         return [symbol for symbol in symbols if symbol != _GONE]
 
@@ -170,3 +174,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     shared = share(rows.sparkSession, vocabulary)
     ids = F.coalesce(F.col(ids_column).cast("array<int>"), F.array())
     return annotate(rows, ids, {"decoded": "string"}, lambda lists: [shared.value.decode(lists)])
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.ListArray, list[str]]:
+        ids = shared.value.encode(texts.to_pylist())
+        return ids, shared.value.decode(ids)
+
+    return annotate(docs, text_of(text_column), {"token_ids": "array<int>", "decoded": "string"}, there_and_back)

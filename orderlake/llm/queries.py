@@ -91,8 +91,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text they decode to."""
-    vocabulary = standard_vocabulary(tokenizer_folder)
-    return bpe.decode(bpe.encode(DOCUMENTS.read(spark, folder), vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(DOCUMENTS.read(spark, folder), standard_vocabulary(tokenizer_folder)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) as n_tokens",
         "sha2(array_join(cast(token_ids as array<string>), ','), 256) as ids_sha256",
