@@ -56,8 +56,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, scr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text. A null text is empty."""
-    vocabulary = standard_vocabulary()
-    coded = bpe.decode(bpe.encode(conform(docs, DOCUMENTS.schema), vocabulary), vocabulary)
+    coded = bpe.round_trip(conform(docs, DOCUMENTS.schema), standard_vocabulary())
     return derive(coded, n_tokens="bigint(size(token_ids))", round_trip="decoded = coalesce(text, '')").drop("decoded")
 
 
