@@ -49,6 +49,48 @@ def _bytes_by_character() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
 
+class MergeRules:
+    """Which pairs of tokens merge into which, in order of rank."""
+
+    def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]]):
+        byte_of = _bytes_by_character()
+        self._byte_ids = [ids[character] for character in sorted(byte_of, key=byte_of.get)]
+        # The ranks by left and then right symbol. The last table is that of ``_GONE``, and stays empty.
+        self._ranks = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
+        self._merged_ids = [ids[left + right] for left, right in merges]
+
+    def merge(self, word: bytes) -> list[int]:
+        """The token ids of one word, in O(n log n) for n bytes.
+
+        The symbols form a doubly linked list, and a heap offers the adjacent pair of the lowest rank,
+        leftmost first. Entries are never taken out when a merge changes their pair: they are
+        recognised as stale when they surface.
+        """
+        ranks = self._ranks
+        # One sentinel closes both ends, since index -1 is the last.
+        symbols = [*map(self._byte_ids.__getitem__, word), _GONE]
+        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
+        pair_ranks = map(dict.get, map(ranks.__getitem__, symbols), symbols[1:])
+        queue = [(rank, left) for left, rank in enumerate(pair_ranks) if rank is not None]
+        heapify(queue)
+        while queue:
+            rank, left = heappop(queue)
+            right = after[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            merged = symbols[left] = self._merged_ids[rank]
+            symbols[right] = _GONE
+            previous, following = before[left], after[right]
+            after[left], before[following] = following, left
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                heappush(queue, (rank, previous))
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                heappush(queue, (rank, left))
+        return [symbol for symbol in symbols if symbol != _GONE]
+
+
 class _Remembered(dict):
     """The packed token ids of recent words."""
 
@@ -65,16 +107,10 @@ class _Remembered(dict):
 
 
 class Vocabulary:
-    """Tokens, the merges that form them in order of rank, and special tokens that are matched literally."""
+    """Tokens, the merges that form them, and special tokens that are matched literally."""
 
     def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], special_ids: Mapping[str, int]):
         byte_of = _bytes_by_character()
-        self._byte_ids = [ids[character] for character in sorted(byte_of, key=byte_of.get)]
-        # The ranks by left and then right symbol. The last table is that of ``_GONE``, and stays empty.
-        self._ranks = [{} for _ in range(max(ids.values()) + 2)]
-        for rank, (left, right) in enumerate(merges):
-            self._ranks[ids[left]][ids[right]] = rank
-        self._merged_ids = [ids[left + right] for left, right in merges]
         self._specials = {token: array("i", [number]).tobytes() for token, number in special_ids.items()}
         longest_first = sorted(special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -84,7 +120,7 @@ class Vocabulary:
         self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.binary())
         # Without the ranges beyond 16 bits, which few texts need, the pattern is several times faster.
         self._common_word, self._any_word = _word_pattern(0x10000), _word_pattern(0x40000)
-        self._words = _Remembered(self.merge)
+        self._words = _Remembered(MergeRules(ids, merges).merge)
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
@@ -104,35 +140,6 @@ class Vocabulary:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         return cls(model["vocab"], merges, {token["content"]: token["id"] for token in added})
 
-    def merge(self, word: bytes) -> list[int]:
-        """The token ids of one word, in O(n log n) for n bytes.
-
-        The symbols form a doubly linked list, and a heap offers the adjacent pair of the lowest rank,
-        leftmost first. Entries are never taken out when a merge changes their pair: they are
-        recognised as stale when they surface.
-        """
-        ranks = self._ranks
-        # One sentinel closes both ends, since index -1 is the last.
-        symbols = [*map(self._byte_ids.__getitem__, word), _GONE]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        pair_ranks = map(dict.get, map(ranks.__getitem__, symbols), symbols[1:])
-        queue = [(rank, left) for left, rank in enumerate(pair_ranks) if rank is not None]
-        heapify(queue)
-        while queue:
-            rank, left = heappop(queue)
-            right = after[left]
-            if ranks[symbols[left]].get(symbols[right]) != rank:
-                continue
-            merged = symbols[left] = self._merged_ids[rank]
-            symbols[right] = _GONE
-            previous, following = before[left], after[right]
-            after[left], before[following] = following, left
-            if (rank := ranks[symbols[previous]].get(merged)) is not None:
-                heappush(queue, (rank, previous))
-            if (rank := ranks[merged].get(symbols[following])) is not None:
-                heappush(queue, (rank, left))
-        return [symbol for symbol in symbols if symbol != _GONE]
-
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text."""
         packed = [self._packed_ids(text) for text in texts]
