@@ -88,8 +88,9 @@ def drop_near_duplicates(
     """
     grouped = _with_first_of_group(docs, scratch, shingle_words, max_distance, id_column, text_column)
     key, copy = spare_name(), spare_name()
-    firsts = grouped.where("key = first").select(F.col("key").alias(key)).distinct()
-    kept = docs.withColumn(key, row_key(id_column, text_column)).join(firsts, key, "left_semi")
+    # As text the keys need no cast to match, so the window reuses the join's shuffle.
+    firsts = grouped.where("key = first").select(F.col("key").cast("string").alias(key)).distinct()
+    kept = docs.withColumn(key, row_key(id_column, text_column).cast("string")).join(firsts, key, "left_semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
