@@ -1,0 +1,32 @@
+"""Repeating each row for the records of lists that it holds."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class FanOut:
+    """SQL for an array of ``records``, each of which is called ``name`` in the ``columns`` taken from it.
+
+    If there is no record, it is null. The columns may also use ``shared`` values, computed once per row.
+    """
+
+    name: str
+    records: str
+    columns: Mapping[str, str]
+    shared: Mapping[str, str] = field(default_factory=dict)
+
+
+def fan_out(rows: DataFrame, kept: Mapping[str, str], *lists: FanOut) -> DataFrame:
+    """One row for each combination of the lists' records, with their columns and the ``kept`` ones.
+
+    All arrays are built in a first step. The generators then compile into one loop that copies none of them.
+    """
+    once = {name: sql for columns in (kept, *(part.shared for part in lists)) for name, sql in columns.items()}
+    arrays = {f"{part.name}_list": part.records for part in lists}
+    prepared = rows.selectExpr(*(f"{sql} as {name}" for name, sql in (once | arrays).items()))
+    repeated = prepared.selectExpr(*once, *(f"explode_outer({part.name}_list) as {part.name}" for part in lists))
+    taken = (f"{sql} as {name}" for part in lists for name, sql in part.columns.items())
+    return repeated.selectExpr(*kept, *taken)

@@ -17,6 +17,14 @@ CODE_ENTITIES = (
     entities.DELIVERY_INFO,
 )
 
+# An empty list of coupons leaves the first slot blank. A missing list, or one with a null code, gives ``na``.
+_CODES = "appliedCouponCodes.coupon_code"
+_JOINED_CODES = f"if(exists({_CODES}, code -> code is null), null, array_join({_CODES}, '|'))"
+COUPON_SLOTS = {
+    "internal_coupon": f"coalesce({segment(_JOINED_CODES, 0)}, 'na')",
+    "cart_coupon": f"coalesce({segment(_JOINED_CODES, 1)}, 'na')",
+}
+
 
 def with_entities(orders: DataFrame, responses: DataFrame, *wanted: Entity) -> DataFrame:
     """Add several entities in one join. Single records become columns; lists stay lists."""
@@ -25,17 +33,8 @@ def with_entities(orders: DataFrame, responses: DataFrame, *wanted: Entity) -> D
 
 
 def split_coupons(orders: DataFrame) -> DataFrame:
-    """Turn the list of applied coupons into two slots: the internal coupon, then the cart's.
-
-    An empty list leaves the first slot blank. A missing list, or one with a null code, gives ``na``.
-    """
-    codes = "appliedCouponCodes.coupon_code"
-    joined = f"if(exists({codes}, code -> code is null), null, array_join({codes}, '|'))"
-    return derive(
-        orders,
-        internal_coupon=f"coalesce({segment(joined, 0)}, 'na')",
-        cart_coupon=f"coalesce({segment(joined, 1)}, 'na')",
-    ).drop("appliedCouponCodes")
+    """Turn the list of applied coupons into two slots: the internal coupon, then the cart's."""
+    return derive(orders, **COUPON_SLOTS).drop("appliedCouponCodes")
 
 
 def with_region(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:

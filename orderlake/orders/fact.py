@@ -9,14 +9,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from orderlake.functions.values import let, literal
+from orderlake.functions.values import literal
 from orderlake.operators.columns import conform, derive
+from orderlake.operators.fan_out import fan_out
 from orderlake.operators.privacy import hash_identifiers
-from orderlake.orders.attributes import CODE_ENTITIES, split_coupons
-from orderlake.orders.lines import DISTINCT_LINES, fan_out_lines
-from orderlake.orders.links import LATEST_TRANSACTIONS
-from orderlake.orders.payments import FINAL_ENTRIES, fan_out_payments
-from orderlake.orders.shipments import SHIPMENT_DATES, fan_out_shipments
+from orderlake.orders.attributes import CODE_ENTITIES, COUPON_SLOTS
+from orderlake.orders.lines import DISTINCT_LINES, by_line
+from orderlake.orders.payments import BY_PAYMENT
+from orderlake.orders.shipments import BY_SHIPMENT_DATES
 from orderlake.sources.entities import PAYMENT_INFO, REGION, USER
 from orderlake.sources.responses import unpack
 from orderlake.warehouse.schema import LINE_SCHEMA
@@ -42,8 +42,7 @@ _ROW_ID = """left(sha2(concat_ws('|',
 
 def row_count() -> str:
     """How many rows an order has: one for every combination of its shipment dates, payments and lines."""
-    final_entries = let("paymentEntries", "get(map_values(paymentEntries), 0)", FINAL_ENTRIES)
-    lists = (SHIPMENT_DATES, LATEST_TRANSACTIONS, final_entries, DISTINCT_LINES)
+    lists = (BY_SHIPMENT_DATES.records, *(part.records for part in BY_PAYMENT), DISTINCT_LINES)
     return " * ".join(f"greatest(array_size({records}), 1L)" for records in lists)
 
 
@@ -53,13 +52,12 @@ def fact_rows(orders: DataFrame, *, salt: str, clock: datetime) -> DataFrame:
     Every order gets at least one. Each is fanned out where it lies, with no further join or shuffle.
     """
     customer = USER.only("tax_id", "mobile")
-    rows = (
-        derive(orders, region="region[deliveryAddress.address_id]", loaded_at=literal(clock))
-        .transform(unpack, *CODE_ENTITIES, customer, PAYMENT_INFO, REGION.only("region_code"))
-        .transform(split_coupons)
-        .transform(hash_identifiers, [*customer.fields, "email"], salt)
-        .transform(fan_out_shipments)
-        .transform(fan_out_payments)
-        .transform(fan_out_lines, ["commercial_name"])
-    )
+    hashed = hash_identifiers(unpack(orders, customer), [*customer.fields, "email"], salt)
+    own = {name: name for name in hashed.columns if name in LINE_SCHEMA or name == "order_key"}
+    for entity in (*CODE_ENTITIES, PAYMENT_INFO):
+        own |= entity.or_placeholders(f"{entity.name} is null", entity.name)
+    region = "region[deliveryAddress.address_id]"
+    own |= REGION.only("region_code").or_placeholders(f"{region} is null", region)
+    own |= COUPON_SLOTS | {"loaded_at": literal(clock)}
+    rows = fan_out(hashed, own, BY_SHIPMENT_DATES, *BY_PAYMENT, by_line(["commercial_name"]))
     return conform(derive(rows, row_id=_ROW_ID), LINE_SCHEMA)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from orderlake.functions.keys import segment
 from orderlake.functions.lists import first_of_each, pipe_joined
 from orderlake.operators.columns import derive
-from orderlake.orders.links import with_linked_entity
+from orderlake.operators.fan_out import FanOut
+from orderlake.orders.links import with_linked_lists
 from orderlake.sources.entities import ENTRIES, LINE_PRODUCT
 from orderlake.sources.responses import current_records
 
@@ -18,33 +19,35 @@ PRODUCT_DETAILS = tuple(name for name in LINE_PRODUCT.fields if name != "sku")
 # Entries sent twice give one line, at the first position. The mask has a 1 or 0 for every entry as sent.
 DISTINCT_LINES = first_of_each("entries", ["entry_key", *AMOUNTS, *DISCOUNTS])
 _GIFT_MASK = pipe_joined("transform(entries.gift, gift -> if(gift, '1', '0'))")
-_SKU = segment("entry_key", 4)
 
 
 def order_lines(responses: DataFrame) -> DataFrame:
     """The distinct lines of every order, each with its order's ``gift_mask``."""
     masked = derive(current_records(responses, "order_key", ENTRIES), gift_mask=_GIFT_MASK)
     lines = masked.selectExpr("order_key", "gift_mask", f"inline({DISTINCT_LINES})")
-    return lines.selectExpr("order_key", "pos", "entry_key", f"{_SKU} as sku", *AMOUNTS, *DISCOUNTS, "gift_mask")
+    sku = segment("entry_key", 4)
+    return lines.selectExpr("order_key", "pos", "entry_key", f"{sku} as sku", *AMOUNTS, *DISCOUNTS, "gift_mask")
 
 
 def with_lines(
     orders: DataFrame, responses: DataFrame, links: DataFrame, details: Sequence[str] = PRODUCT_DETAILS
 ) -> DataFrame:
     """Repeat each order for each of its lines, with the product's ``details``."""
-    records = with_linked_entity(orders, responses, ENTRIES, links, LINE_PRODUCT.only("sku", *details))
-    return fan_out_lines(records, details).select(*orders.columns, "pos", "sku", *AMOUNTS, "gift_mask", *details)
+    return with_linked_lists(orders, responses, ENTRIES, links, LINE_PRODUCT.only("sku", *details), by_line(details))
 
 
-def fan_out_lines(orders: DataFrame, details: Sequence[str]) -> DataFrame:
-    """Turn ``entries`` and ``product`` into a row per line.
+def by_line(details: Sequence[str]) -> FanOut:
+    """A row per line of ``entries``, with ``details`` from the map ``product``.
 
     An order without lines keeps one row of zeros. A product counts only if its code is the SKU.
     """
-    masked = derive(orders, gift_mask=f"if(size(entries) > 0, {_GIFT_MASK}, 'na')")
-    lines = derive(masked.selectExpr("*", f"inline_outer({DISTINCT_LINES})"), sku=_SKU, product="product[entry_key]")
-    return derive(
-        lines,
-        **{name: f"if(product.sku = sku, product.{name}, null)" for name in details},
-        **ENTRIES.only(*AMOUNTS).or_placeholders("pos is null"),
+    sku = segment("line.sent.entry_key", 4)
+    return FanOut(
+        "line",
+        f"transform({DISTINCT_LINES}, sent -> struct(sent as sent, product[sent.entry_key] as product))",
+        {"pos": "line.sent.pos", "sku": sku}
+        | ENTRIES.only(*AMOUNTS).or_placeholders("line is null", "line.sent")
+        | {"gift_mask": "if(line is null, 'na', gift_flags)"}
+        | {name: f"if(line.product.sku = {sku}, line.product.{name}, null)" for name in details},
+        shared={"gift_flags": _GIFT_MASK},
     )

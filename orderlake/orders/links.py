@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from orderlake.functions.lists import at_greatest
+from orderlake.operators.fan_out import FanOut, fan_out
 from orderlake.sources import entities
 from orderlake.sources.entities import Entity
 from orderlake.sources.responses import current_records, follow_lists, link_requests
@@ -41,9 +42,9 @@ def with_links(records: DataFrame, links: DataFrame, linked: Sequence[Entity]) -
     return follow_lists(records, "order_key", links, linked, LINK_KEYS)
 
 
-def with_linked_entity(
-    orders: DataFrame, responses: DataFrame, own: Entity, links: DataFrame, linked: Entity
+def with_linked_lists(
+    orders: DataFrame, responses: DataFrame, own: Entity, links: DataFrame, linked: Entity, *lists: FanOut
 ) -> DataFrame:
-    """Add one of an order's entities, and the map of the entity that it links to."""
+    """Fan orders out by ``lists`` that read one of their entities and the map of the entity that it links to."""
     records = with_links(current_records(responses, "order_key", own), links, [linked])
-    return orders.join(records.drop("corrupt_link"), "order_key", "left")
+    return fan_out(orders.join(records, "order_key", "left"), {name: name for name in orders.columns}, *lists)

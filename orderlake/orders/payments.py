@@ -3,16 +3,32 @@
 from pyspark.sql import DataFrame
 
 from orderlake.functions.lists import at_greatest
-from orderlake.functions.values import MONEY_TOTAL
+from orderlake.functions.values import MONEY_TOTAL, let
 from orderlake.operators.columns import derive
+from orderlake.operators.fan_out import FanOut
 from orderlake.operators.groups import aggregate
 from orderlake.operators.joins import lookup
-from orderlake.orders.links import DECIDING_CODE, LATEST_TRANSACTIONS, with_linked_entity
+from orderlake.orders.links import DECIDING_CODE, LATEST_TRANSACTIONS, with_linked_lists
 from orderlake.sources.entities import PAYMENT_ENTRIES, PAYMENT_TRANSACTIONS
 from orderlake.sources.responses import current_records, follow
 
 FINAL_ENTRIES = at_greatest("paymentEntries", "payment_entry_at")
 
+# A row per latest transaction and final entry of the deciding one, which is the only one in the map
+# ``paymentEntries``. Without ties that is one row. A side that has no rows is filled with placeholders.
+BY_PAYMENT = (
+    FanOut(
+        "attempt",
+        LATEST_TRANSACTIONS,
+        {"transaction_pos": "attempt.pos"} | PAYMENT_TRANSACTIONS.or_placeholders("attempt is null", "attempt"),
+    ),
+    FanOut(
+        "final",
+        let("paymentEntries", "get(map_values(paymentEntries), 0)", FINAL_ENTRIES),
+        {"entry_pos": "final.pos"} | PAYMENT_ENTRIES.or_placeholders("final is null", "final"),
+    ),
+)
+
 
 def latest_transactions(responses: DataFrame) -> DataFrame:
     """Each order's most recent transactions, ties included."""
@@ -36,27 +52,8 @@ def paid_orders(responses: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_payments(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
     """Repeat each order for each latest transaction and each final entry of the deciding one."""
-    payments = fan_out_payments(with_linked_entity(orders, responses, PAYMENT_TRANSACTIONS, links, PAYMENT_ENTRIES))
-    added = ["transaction_pos", "entry_pos", *PAYMENT_TRANSACTIONS.fields, *PAYMENT_ENTRIES.fields]
-    return payments.select(*orders.columns, *added)
-
-
-def fan_out_payments(orders: DataFrame) -> DataFrame:
-    """Turn ``paymentTransactions`` and the deciding one's ``paymentEntries`` into rows.
-
-    Without ties that is one row. A side that has no rows is filled with placeholders.
-    """
-    rows = (
-        derive(orders, paymentEntries="get(map_values(paymentEntries), 0)")
-        .selectExpr("*", f"inline_outer({LATEST_TRANSACTIONS})")
-        .withColumnRenamed("pos", "transaction_pos")
-        .selectExpr("*", f"inline_outer({FINAL_ENTRIES})")
-        .withColumnRenamed("pos", "entry_pos")
-    )
-    return derive(
-        rows,
-        **PAYMENT_TRANSACTIONS.or_placeholders("transaction_pos is null"),
-        **PAYMENT_ENTRIES.or_placeholders("entry_pos is null"),
+    return with_linked_lists(orders, responses, PAYMENT_TRANSACTIONS, links, PAYMENT_ENTRIES, *BY_PAYMENT).select(
+        *orders.columns, "transaction_pos", "entry_pos", *PAYMENT_TRANSACTIONS.fields, *PAYMENT_ENTRIES.fields
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from orderlake.functions.lists import pipe_joined
 from orderlake.operators.columns import derive
-from orderlake.orders.links import with_linked_entity
+from orderlake.operators.fan_out import FanOut
+from orderlake.orders.links import with_linked_lists
 from orderlake.sources.entities import CONSIGNMENT_STATUS, CONSIGNMENTS
 from orderlake.sources.responses import follow, scan_children, unpack
 
@@ -21,7 +22,15 @@ SHIPMENT_LISTS = {
     "erp_messages": _OPEN_ERROR,
     "consignment_status": "consignmentStatus[parcel.consignment_code].status",
 }
-SHIPMENT_DATES = "array_distinct(arrays_zip(consignments.consignment_created_at, consignments.shipped_at))"
+
+# A row per distinct pair of dates, or one of placeholders.
+BY_SHIPMENT_DATES = FanOut(
+    "dates",
+    "array_distinct(arrays_zip(consignments.consignment_created_at, consignments.shipped_at))",
+    {name: f"dates.{name}" for name in ("consignment_created_at", "shipped_at")}
+    | {name: f"if(dates is null, 'na', {name})" for name in SHIPMENT_LISTS},
+    shared={name: pipe_joined(f"transform(consignments, parcel -> {value})") for name, value in SHIPMENT_LISTS.items()},
+)
 
 
 def consignments(responses: DataFrame) -> DataFrame:
@@ -37,14 +46,4 @@ def consignment_status(responses: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_shipments(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
     """Repeat each order for each distinct pair of consignment dates, with aligned lists of all."""
-    shipments = fan_out_shipments(with_linked_entity(orders, responses, CONSIGNMENTS, links, CONSIGNMENT_STATUS))
-    return shipments.select(*orders.columns, "consignment_created_at", "shipped_at", *SHIPMENT_LISTS)
-
-
-def fan_out_shipments(orders: DataFrame) -> DataFrame:
-    """Turn ``consignments`` and ``consignmentStatus`` into a row per pair of dates, or one of placeholders."""
-    lists = {
-        name: f"if(size(consignments) > 0, {pipe_joined(f'transform(consignments, parcel -> {value})')}, 'na')"
-        for name, value in SHIPMENT_LISTS.items()
-    }
-    return derive(orders, **lists).selectExpr("*", f"inline_outer({SHIPMENT_DATES})")
+    return with_linked_lists(orders, responses, CONSIGNMENTS, links, CONSIGNMENT_STATUS, BY_SHIPMENT_DATES)

@@ -9,10 +9,14 @@ AT_START = {
     "spark.ui.enabled": "false",
     # A load generates more than the default 100 classes, which each micro-batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The plans here are large, and adaptive execution describes them anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # operators.joins.lookup leaves the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

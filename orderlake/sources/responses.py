@@ -91,8 +91,9 @@ def follow_lists(
     carried = [name for name in rows.columns if name != key]
     itself = f"struct(string(null) as entity, {key} as parent_key)"
     wanted = link_requests({entity.name: keys[entity.name] for entity in entities})
-    requests = rows.selectExpr("*", f"inline(array_append({wanted}, {itself}))").selectExpr(
-        key, "entity", "parent_key", f"if(entity is null, struct({', '.join(carried)}), null) as carried"
+    packed = rows.selectExpr(key, f"struct({', '.join(carried)}) as row", f"array_append({wanted}, {itself}) as wanted")
+    requests = packed.selectExpr(key, "row", "inline_outer(wanted)").selectExpr(
+        key, "entity", "parent_key", "if(entity is null, row, null) as carried"
     )
     maps = {
         entity.name: f"""map_from_entries(collect_list(struct(parent_key, {entity.name}))
