@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 _FILLINGS = np.array([[(1 << 16 * unused) - 1] for unused in reversed(range(LONGEST_GRAM))], np.uint64)
 _BARE_SPACE = _FILLINGS[0, 0]
+_PARTS_PER_LANGUAGE = 32
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -89,8 +90,11 @@ def learn_profiles(
     """
     labelled = examples.select(F.col(language_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
     counts = labelled.where("lang is not null").mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
-    totals = aggregate(counts, ["lang", "gram"], n="sum(n)")
-    ranked = derive(totals, rank="row_number() over (partition by lang order by n desc, gram)").where(f"rank <= {size}")
+    ranked = aggregate(counts, ["lang", "gram"], n="sum(n)")
+    # Each language is first ranked in parts, so that one task sees only the best of each.
+    for group in (f"lang, pmod(xxhash64(gram), {_PARTS_PER_LANGUAGE})", "lang"):
+        rank = f"row_number() over (partition by {group} order by n desc, gram)"
+        ranked = derive(ranked, rank=rank).where(f"rank <= {size}")
     lists = aggregate(ranked, ["lang"], grams="array_sort(collect_list(struct(rank, gram))).gram")
     found = lists.orderBy("lang").take(max_languages + 1)
     if len(found) > max_languages:
