@@ -3,20 +3,20 @@
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from orderlake.llm import queries
+from orderlake.llm import bpe, contamination, digests, language, licenses, main_text, pii, repeats, simhash, toxicity
 from orderlake.session import build_session
 
 QUERIES = (
-    queries.page_texts,
-    queries.languages,
-    queries.toxicity_scores,
-    queries.license_notices,
-    queries.simhash_groups,
-    queries.repeated_passages,
-    queries.document_digests,
-    queries.benchmark_contamination,
-    queries.pseudonymised_texts,
-    queries.byte_pair_tokens,
+    main_text.page_texts,
+    language.languages,
+    toxicity.toxicity_scores,
+    licenses.license_notices,
+    simhash.simhash_groups,
+    repeats.repeated_passages,
+    digests.document_digests,
+    contamination.benchmark_contamination,
+    pii.pseudonymised_texts,
+    bpe.byte_pair_tokens,
 )
 
 

@@ -1,6 +1,7 @@
 """Byte-level byte-pair encoding and decoding with a published vocabulary."""
 
 import json
+import os
 import re
 from array import array
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -192,3 +193,19 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text
         return ids, shared.value.decode(ids)
 
     return annotate(docs, text_of(text_column), {"token_ids": "array<int>", "decoded": "string"}, there_and_back)
+
+
+def standard_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
+    """The byte-level vocabulary of 50,000 merges, from the given folder or that in ``TOKENIZER_DIR``."""
+    return Vocabulary.from_file(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its token ids and of the text they decode to."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return round_trip(docs, standard_vocabulary(tokenizer_folder)).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

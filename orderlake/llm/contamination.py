@@ -14,21 +14,25 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import GOLDEN_64, owners
-from orderlake.llm.rows import attach, row_key, slices, text_of
+from orderlake.llm.rows import row_key, slices, spare_name, text_of
 from orderlake.llm.words import token_hashes
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
 from orderlake.sinks.scratch import Scratch
 
 # At most 32 MB. A benchmark that overfills the filter lets more seeds into the join, and loses none.
 MAX_FILTER_WORDS = 1 << 22
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document shares 13 words, at most two of them changed, with benchmark items, and with which."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return flag_contaminated(docs, benchmark, Scratch(spark)).select("doc_id", "contaminated", "item_ids", "coverage")
+
+
 @dataclass(frozen=True)
 class Overlap:
     """What counts as an overlap: ``window`` aligned tokens of which at most ``substitutions`` differ.
@@ -92,10 +96,17 @@ def flag_contaminated(
     empty. An item without an id flags a document but is not listed.
     """
     pairs = _overlaps(docs, benchmark, overlap, id_column, text_column)
-    found = aggregate(pairs, ["key"], item_ids="array_sort(collect_set(item_id))", coverage="max(coverage)")
-    flagged = derive(scratch.keep(found), contaminated="true")
-    return attach(
-        docs, row_key(id_column, text_column), flagged, contaminated="false", item_ids="array()", coverage="0d"
+    key, items, coverage = spare_name(), spare_name(), spare_name()
+    found = pairs.groupBy(F.col("key").alias(key)).agg(
+        F.array_sort(F.collect_set("item_id")).alias(items), F.max("coverage").alias(coverage)
+    )
+    return (
+        docs.withColumn(key, row_key(id_column, text_column))
+        .join(scratch.keep(found), key, "left")
+        .withColumn("contaminated", F.col(items).isNotNull())
+        .withColumn("item_ids", F.coalesce(items, F.array()))
+        .withColumn("coverage", F.coalesce(coverage, F.lit(0.0)))
+        .drop(key, items, coverage)
     )
 
 
@@ -103,29 +114,39 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column
     items = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", "text", overlap)
     hits = _seeds(docs, id_column, text_column, overlap, _seed_filter(items))
     items = items.toDF("item", "seed", "item_position", "item_tokens", "item_around")
-    joined = derive(
-        lookup(hits, items, "seed", "inner"),
-        width=f"least({overlap.window}, item_tokens)",
-        allowed=f"if(item_tokens < {overlap.window}, 0, {overlap.substitutions})",
-        differing="""aggregate(reverse(zip_with(around, item_around, (a, b) -> if(a = b, 0, 1))),
-                               0L, (bits, bit) -> shiftleft(bits, 1) | bit)""",
+    position, item_position, item_tokens = F.col("position"), F.col("item_position"), F.col("item_tokens")
+    width, zero, one = F.col("width"), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    # One bit for each token around a hit, set where the document and the item differ.
+    unequal = F.reverse(F.zip_with("around", "item_around", lambda a, b: F.when(a == b, 0).otherwise(1)))
+    joined = hits.join(items, "seed").withColumns(
+        {
+            "width": F.least(F.lit(overlap.window), item_tokens),
+            "allowed": F.when(item_tokens < overlap.window, 0).otherwise(overlap.substitutions),
+            "differing": F.aggregate(unequal, zero, lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit)),
+        }
     )
-    verified = derive(
-        joined,
-        backs=f"""filter(sequence(0, least({overlap.lead}, position, item_position)), back ->
-            position - back + width <= tokens and item_position - back + width <= item_tokens
-            and bit_count(shiftright(differing, {overlap.lead} - back) & shiftleft(1L, width) - 1) <= allowed)""",
-    )
-    windows = verified.selectExpr("*", "explode(backs) as back")
-    spans = aggregate(
-        windows,
-        ["key", "item", "item_tokens", "width"],
-        first_token="min(position - back)",
-        last_token="max(position - back) + width - 1",
-        starts="array_sort(collect_set(item_position - back))",
+
+    def is_overlap(back: Column) -> Column:
+        """Whether the window that starts ``back`` tokens before the hit fits both texts and differs little."""
+        fits = (position - back + width <= F.col("tokens")) & (item_position - back + width <= item_tokens)
+        from_start = F.call_function("shiftright", F.col("differing"), overlap.lead - back)
+        in_window = from_start.bitwiseAND(F.call_function("shiftleft", one, width) - 1)
+        return fits & (F.bit_count(in_window) <= F.col("allowed"))
+
+    backs = F.sequence(F.lit(0), F.least(F.lit(overlap.lead), position, item_position))
+    spans = (
+        joined.withColumn("back", F.explode(F.filter(backs, is_overlap)))
+        .groupBy("key", "item", "item_tokens", "width")
+        .agg(
+            F.min(position - F.col("back")).alias("first_token"),
+            (F.max(position - F.col("back")) + width - 1).alias("last_token"),
+            F.array_sort(F.collect_set(item_position - F.col("back"))).alias("starts"),
+        )
     )
-    covered = "transform(starts, (start, place) -> least(width, start - get(starts, place - 1)))"
-    return derive(spans, item_id="item.id", coverage=f"aggregate({covered}, 0, (total, n) -> total + n) / item_tokens")
+    newly_covered = F.transform("starts", lambda start, place: F.least(width, start - F.get("starts", place - 1)))
+    covered = F.aggregate(newly_covered, F.lit(0), lambda total, tokens: total + tokens)
+    return spans.withColumns({"item_id": F.col("item.id"), "coverage": covered / item_tokens})
 
 
 def _seeds(
@@ -177,8 +198,13 @@ def _seed_filter(items: DataFrame) -> Broadcast:
     A seed's low bits choose a word, and three groups of its high bits each set one bit there.
     """
     size = min(MAX_FILTER_WORDS, 4 << items.count().bit_length())
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in (46, 52, 58))
-    used = aggregate(derive(items, word=f"seed & {size - 1}"), ["word"], bits=f"bit_or({bits})").toArrow()
+    places = [F.shiftrightunsigned("seed", shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    used = (
+        items.groupBy(F.col("seed").bitwiseAND(size - 1).alias("word"))
+        .agg(F.bit_or(first.bitwiseOR(second).bitwiseOR(third)).alias("bits"))
+        .toArrow()
+    )
     words = np.zeros(size, np.int64)
     words[used["word"].to_numpy()] = used["bits"].to_numpy()
     return items.sparkSession.sparkContext.broadcast(words.view(np.uint64))

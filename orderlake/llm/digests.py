@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import GOLDEN_32
@@ -28,6 +28,12 @@ _HEADER_DIGITS = 8
 MAX_DIFFERENCE = BUCKETS * 13 // 8
 
 
+def document_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's similarity digest."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return add_digests(docs, fingerprint="text").select("doc_id", "fingerprint")
+
+
 def bucket_counts(data: bytes) -> np.ndarray:
     """How many triplets fall in each bucket. Every byte forms six, with two of the four bytes before it."""
     padded, counts = np.frombuffer(bytes(WINDOW - 1) + data, np.uint8), np.zeros(BUCKETS, np.int64)

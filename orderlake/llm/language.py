@@ -11,14 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import runs
 from orderlake.llm.rows import annotate, slices, text_of
 from orderlake.llm.words import LETTERS, fold
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
 
 UNDETERMINED = "und"
 
@@ -30,6 +28,15 @@ _PARTS_PER_LANGUAGE = 32
 _LETTER = regex.compile(r"\p{L}")
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by profiles learned from the three quarters that an id's checksum picks."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn(
+        "held_out", (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    )
+    profiles = learn_profiles(docs.where(~F.col("held_out")))
+    return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def count_grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of one to four characters and their counts, shortest first, then alphabetically.
 
@@ -89,13 +96,14 @@ def learn_profiles(
     than ``max_languages`` of them is an error.
     """
     labelled = examples.select(F.col(language_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
-    counts = labelled.where("lang is not null").mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
-    ranked = aggregate(counts, ["lang", "gram"], n="sum(n)")
+    counts = labelled.dropna(subset="lang").mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
+    ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # Each language is first ranked in parts, so that one task sees only the best of each.
-    for group in (f"lang, pmod(xxhash64(gram), {_PARTS_PER_LANGUAGE})", "lang"):
-        rank = f"row_number() over (partition by {group} order by n desc, gram)"
-        ranked = derive(ranked, rank=rank).where(f"rank <= {size}")
-    lists = aggregate(ranked, ["lang"], grams="array_sort(collect_list(struct(rank, gram))).gram")
+    part = F.pmod(F.xxhash64("gram"), F.lit(_PARTS_PER_LANGUAGE))
+    for group in (Window.partitionBy("lang", part), Window.partitionBy("lang")):
+        rank = F.row_number().over(group.orderBy(F.desc("n"), "gram"))
+        ranked = ranked.withColumn("rank", rank).where(F.col("rank") <= size)
+    lists = ranked.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "gram")))["gram"].alias("grams"))
     found = lists.orderBy("lang").take(max_languages + 1)
     if len(found) > max_languages:
         raise ValueError(f"{language_column} names more than {max_languages} languages")

@@ -8,13 +8,11 @@ family's templates.
 import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.license_model import BETWEEN_WORDS, UNKNOWN, LicenseModel, standard_model
-from orderlake.llm.rows import attach, row_key, text_of
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
+from orderlake.llm.rows import row_key, spare_name, text_of
 
 # A line break ends a paragraph unless it only wraps a sentence: before an empty line, after the end of
 # a sentence, or after a line too long to have been wrapped.
@@ -23,6 +21,12 @@ PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n)|(?<=[^\n]{100}\n))"
 MAX_BROADCAST_GRAMS = 100_000
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence family, and the paragraphs that show it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return scan_licenses(docs).select("doc_id", "license", "licenses", "notices")
+
+
 def scan_licenses(
     docs: DataFrame,
     model: LicenseModel | None = None,
@@ -41,16 +45,26 @@ def scan_licenses(
     one row and is judged by its own text, also if its id is null or repeated. An empty table stays empty.
     """
     texts = docs.select(row_key(id_column, text_column).alias("key"), text_of(text_column).alias("text"))
-    notices = derive(_predictions(texts, model or standard_model()), confirmed=f"similarity >= {min_similarity}d")
-    found = aggregate(
-        notices,
-        ["key"],
-        license="min(if(confirmed, struct(-probability, family), null)).family",
-        licenses="array_sort(collect_set(if(confirmed, family, null)))",
-        notices="array_sort(collect_list(struct(paragraph, family, probability, similarity, confirmed)))",
+    predicted = _predictions(texts, model or standard_model())
+    notices = predicted.withColumn("confirmed", F.col("similarity") >= min_similarity)
+
+    notice = F.struct("paragraph", "family", "probability", "similarity", "confirmed")
+    most_probable_first = F.struct((-F.col("probability")).alias("doubt"), "family")
+    summary = F.struct(
+        F.min(F.when(F.col("confirmed"), most_probable_first))["family"].alias("license"),
+        F.array_sort(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("licenses"),
+        F.array_sort(F.collect_list(notice)).alias("notices"),
+    )
+    key, found = spare_name(), spare_name()
+    summaries = notices.groupBy(F.col("key").alias(key)).agg(summary.alias(found))
+    return (
+        docs.withColumn(key, row_key(id_column, text_column))
+        .join(summaries, key, "left")
+        .withColumn("license", F.coalesce(F.col(found)["license"], F.lit(UNKNOWN)))
+        .withColumn("licenses", F.coalesce(F.col(found)["licenses"], F.array()))
+        .withColumn("notices", F.coalesce(F.col(found)["notices"], F.array()))
+        .drop(key, found)
     )
-    defaults = {"license": f"'{UNKNOWN}'", "licenses": "array()", "notices": "array()"}
-    return attach(docs, row_key(id_column, text_column), found, **defaults)
 
 
 def _predictions(texts: DataFrame, model: LicenseModel) -> DataFrame:
@@ -65,16 +79,18 @@ def _predictions(texts: DataFrame, model: LicenseModel) -> DataFrame:
 
     logits = F.aggregate("grams", F.lit(model.bias.tolist()), add_weights)
     scored = _known_grams(texts, model).where(_could_be_predicted(model)).withColumn("logits", logits)
-    powers = derive(scored, powers="transform(logits, logit -> exp(logit - array_max(logits)))")
-    classes = derive(powers, total="aggregate(powers, 0d, (total, power) -> total + power)").selectExpr(
-        "key", "paragraph", "grams", "total", "posexplode(powers) as (class, power)"
+    probability = F.col("power") / F.col("total")
+    predicted = (
+        scored.withColumn("powers", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
+        .withColumn("total", F.aggregate("powers", F.lit(0.0), lambda total, power: total + power))
+        .select("key", "paragraph", "grams", "total", F.posexplode("powers").alias("class", "power"))
+        .where((F.col("class") > 0) & (probability > float(model.threshold)))
     )
-    predicted = classes.where(f"class > 0 and power / total > {model.threshold}d")
     return predicted.select(
         "key",
         "paragraph",
         F.lit(model.classes)[F.col("class")].alias("family"),
-        F.expr("round(power / total, 6) as probability"),
+        F.round(probability, 6).alias("probability"),
         F.coalesce(F.array_max(F.transform(templates[F.col("class")], share_held)), F.lit(0.0)).alias("similarity"),
     )
 
@@ -99,10 +115,14 @@ def _known_grams(texts: DataFrame, model: LicenseModel) -> DataFrame:
     paragraphs = texts.select("key", F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph", "text"))
     split = paragraphs.select("key", "paragraph", F.split(F.lower("text"), BETWEEN_WORDS).alias("words"))
     # Unlike a plain explode, an outer one does not make Spark split each paragraph again to see if it is empty.
-    words = split.selectExpr("*", "posexplode_outer(words) as (place, word)")
-    grams = words.selectExpr("key", "paragraph", "explode(array(word, word || ' ' || get(words, place + 1))) as gram")
-    known = grams.join(F.broadcast(vocabulary), "gram")
-    return aggregate(known, ["key", "paragraph"], grams="array_sort(collect_set(number))")
+    words = split.select("*", F.posexplode_outer("words").alias("place", "word"))
+    word_pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
+    return (
+        words.select("key", "paragraph", F.explode(F.array("word", word_pair)).alias("gram"))
+        .join(F.broadcast(vocabulary), "gram")
+        .groupBy("key", "paragraph")
+        .agg(F.array_sort(F.collect_set("number")).alias("grams"))
+    )
 
 
 def _constant(value: list, sql_type: str) -> Column:

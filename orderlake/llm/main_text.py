@@ -5,20 +5,31 @@ A page is a flat list of text blocks. A decision tree tells content from boilerp
 words and the link density of a block and its two neighbours, and by what the markup says of its place.
 """
 
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from html import unescape
 from itertools import compress, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 from pyarrow import csv
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import bounds_of, changes
-from orderlake.llm.html_blocks import ZONES, Block, text_blocks
 from orderlake.llm.learning import Split, ask_tree, grow_tree
 from orderlake.llm.rows import annotate, text_of
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def block_features(blocks: Mapping[str, Sequence]) -> dict[str, np.ndarray]:
     """The features of blocks in page order. A page's first and last block have an empty neighbour."""
     words, zones = np.asarray(blocks["words"], float), np.asarray(blocks["zone"], str)
@@ -39,7 +50,7 @@ def train_tree(
     """Learn from labelled blocks, by default the hand-labelled page layouts in ``labelled_blocks.csv``.
 
     A table of one's own has that file's columns and a ``position`` within the ``page``; the blocks come
-    from ``html_blocks.text_blocks``. Rows with nulls are ignored, and over ``max_blocks`` is an error.
+    from ``text_blocks``. Rows with nulls are ignored, and over ``max_blocks`` is an error.
     """
     columns = ["page", "zone", "heading", "words", "linked_words", "content"]
     if labelled is None:
@@ -75,3 +86,166 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None, html_c
     """
     tree = train_tree() if tree is None else tree
     return annotate(pages, text_of(html_column), {"text": "string"}, lambda html: [main_texts(html.to_pylist(), tree)])
+
+
+# Cutting a web page, however badly formed, into a flat list of text blocks.
+
+# Where a block lies: in the article, in a region marked only as the main one, on a page that marks
+# neither, outside the region that the page marks, or in furniture such as menus, adverts and comments.
+ZONES = ("article", "main", "unmarked", "outside", "furniture")
+
+_INLINE = frozenset(
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
+    "small source span strike strong sub sup time tt u var wbr".split()
+)
+_WITHOUT_END = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+
+# The attributes that say what an element is for, and the words in them that matter.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_FURNITURE_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
+)
+_ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
+_MAIN_NAMES = frozenset("content main".split())
+
+# Comments, declarations, and elements whose content is neither markup nor shown; or else a tag.
+# Whatever is never closed runs to the end of the page, so no part is scanned twice.
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (script|style|title|textarea|iframe|noscript|noembed|noframes)(?=[\s/>]).*?(?:</\1\b[^>]*+>?|\Z)
+           | [!?][^>]*+>?
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
+
+
+class Block(NamedTuple):
+    text: str
+    words: int
+    linked_words: int
+    heading: int
+    zone: str
+
+
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    parent: "_Element | None"
+    mark: int
+    heading: int
+    unseen: bool
+    furniture: bool
+    holds_title: bool
+    words: int = 0
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The visible text between block-level tags, with references decoded and white space made single.
+
+    One line break is a space and two in a row end the block. The time is linear in the page's length.
+    """
+    page, position = _Page(), 0
+    for markup in _MARKUP.finditer(html):
+        page.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            page.close(markup["tag"].lower())
+        elif markup["tag"]:
+            page.open(markup["tag"].lower(), markup["attributes"])
+    page.add_text(html[position:])
+    return page.blocks()
+
+
+class _Page:
+    def __init__(self) -> None:
+        self._elements = [_Element("", None, 0, 0, False, False, False)]
+        self._stack, self._open = self._elements[:], Counter()
+        self._found: list[tuple[str, int, int, _Element]] = []
+        self._pieces: list[str] = []
+        self._linked_words, self._in_link, self._after_break = 0, False, False
+
+    def add_text(self, raw: str) -> None:
+        if raw and not self._stack[-1].unseen:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
+            self._pieces.append(text)
+            self._after_break &= text.isspace()
+            self._linked_words += len(text.split()) if self._in_link else 0
+
+    def open(self, tag: str, source: str) -> None:
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+        unseen = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        if tag == "a":
+            self._in_link = "href" in attributes
+        elif tag == "br" and not self._after_break:
+            self.add_text(" ")
+            self._after_break = True
+        elif tag == "br" or not (tag in _INLINE or unseen or self._stack[-1].unseen):
+            self._end_block()
+            self.close(tag if tag in ("li", "td", "dd", "dt") and self._stack[-1].tag == tag else "p")
+        if tag in _WITHOUT_END or (tag in _INLINE and not (unseen or self._open[tag])) or source.endswith("/"):
+            return
+        labels = "" if tag in ("html", "body") else " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
+        names, parent = {tag, *map(str.lower, _NAME_WORD.findall(labels))}, self._stack[-1]
+        element = _Element(
+            tag,
+            parent,
+            mark=max(parent.mark, 2 if names & _ARTICLE_NAMES else 1 if names & _MAIN_NAMES else 0),
+            heading=int(tag[1]) if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else 0,
+            unseen=unseen or parent.unseen,
+            furniture=tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES),
+            holds_title=tag in ("h1", "main"),
+        )
+        # The header of an article holds its title, unlike that of the page.
+        element.furniture &= not (names & _FURNITURE_NAMES == {"header"} and element.mark == 2)
+        self._elements.append(element)
+        self._stack.append(element)
+        self._open[tag] += 1
+
+    def close(self, tag: str) -> None:
+        self._in_link &= tag != "a"
+        if not (tag in _INLINE or self._stack[-1].unseen):
+            self._end_block()
+        while self._open[tag]:
+            closed = self._stack.pop().tag
+            self._open[closed] -= 1
+            if closed == tag:
+                break
+
+    def _end_block(self) -> None:
+        if words := "".join(self._pieces).split():
+            linked = min(self._linked_words, len(words))
+            self._found.append((" ".join(words), len(words), linked, self._stack[-1]))
+            self._stack[-1].words += len(words) - linked
+            self._in_link = False
+        self._pieces, self._linked_words, self._after_break = [], 0, False
+
+    def blocks(self) -> list[Block]:
+        self._end_block()
+        root, *elements = self._elements
+        for element in reversed(elements):
+            element.parent.words += element.words
+            element.parent.holds_title |= element.holds_title
+        for element in elements:
+            # A form or a "with-sidebar" box around the title and most of the text is only a wrapper.
+            wrapper = element.holds_title and 2 * element.words > root.words
+            element.furniture = element.parent.furniture or (element.furniture and not wrapper)
+
+        # A page's marks are trusted only if they cover a fair part of its text, which teasers do not.
+        words_by_mark = [0, 0, 0]
+        for _, words, linked, element in self._found:
+            words_by_mark[element.mark] += 0 if element.furniture else words - linked
+        trusted = next((mark for mark in (2, 1) if 5 * sum(words_by_mark[mark:]) > sum(words_by_mark)), 0)
+        zone_by_mark = ["outside" if mark < trusted else ("unmarked", "main", "article")[trusted] for mark in range(3)]
+        return [
+            Block(*block, element.heading, "furniture" if element.furniture else zone_by_mark[element.mark])
+            for *block, element in self._found
+        ]

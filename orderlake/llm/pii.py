@@ -6,20 +6,29 @@ text still reads naturally, and who is who stays intact: one entity has one surr
 no two entities share one.
 """
 
-from functools import partial
+import hmac
+import ipaddress
+import logging
+import os
+import string
+import unicodedata
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.entities import find_mentions
+from orderlake.llm.names import HAN_SURNAMES, HAN_TITLES, SCRIPTS, SURNAME_ENDING, TITLES, Script
 from orderlake.llm.rows import annotate, spare_name, text_of
-from orderlake.llm.surrogates import propose, written_like
-from orderlake.operators.columns import derive, stack
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
 from orderlake.sinks.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
+DEMO_KEY = b"demo-key"
 MAX_ATTEMPTS = 64
 
 _ENTITY = ["kind", "value"]
@@ -27,6 +36,21 @@ _MENTIONS = "array<struct<start: int, stop: int, kind: string, value: string>>"
 _SPANS = "array<struct<start: int, stop: int, kind: string>>"
 
 
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and where they stand."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    replaced = replace_personal_data(docs, surrogate_key(), Scratch(spark))
+    return replaced.select("doc_id", "text", F.size("surrogates").alias("n_surrogates"), "surrogates")
+
+
+def surrogate_key() -> bytes:
+    """The key in ``ORDERLAKE_SURROGATE_KEY``, or else, with a warning, one that is no secret."""
+    if key := os.environ.get("ORDERLAKE_SURROGATE_KEY"):
+        return key.encode()
+    log.warning("ORDERLAKE_SURROGATE_KEY is not set, so anyone can recompute the surrogates")
+    return DEMO_KEY
+
+
 def replace_personal_data(docs: DataFrame, key: bytes, scratch: Scratch, text_column: str = "text") -> DataFrame:
     """Rewrite the text column, and add ``surrogates``: the ``start``, ``stop`` and ``kind`` of each in the new text.
 
@@ -45,18 +69,19 @@ def replace_personal_data(docs: DataFrame, key: bytes, scratch: Scratch, text_co
     added = {"mentions": _MENTIONS}
     scanned = annotate(docs.toDF(*numbered), text_of(text), added, lambda texts: [find_mentions(texts)])
     with Scratch(docs.sparkSession) as private:
-        affected = private.keep(derive(scanned.where("size(mentions) > 0"), row="monotonically_increasing_id()"))
-        mentions = affected.selectExpr("row", "inline(mentions)")
+        affected = scanned.where(F.size("mentions") > 0)
+        affected = private.keep(affected.withColumn("row", F.monotonically_increasing_id()))
+        mentions = affected.select("row", F.inline("mentions"))
         assigned = assign_surrogates(mentions.select(*_ENTITY), key, private)
-        edits = aggregate(
-            lookup(mentions, assigned, _ENTITY),
-            ["row"],
-            edits="array_sort(collect_list(struct(start, stop, kind, surrogate)))",
+        edits = (
+            mentions.join(assigned, _ENTITY, "left")
+            .groupBy("row")
+            .agg(F.array_sort(F.collect_list(F.struct("start", "stop", "kind", "surrogate"))).alias("edits"))
         )
         source = F.struct(text_of(text).alias("text"), "edits")
         rewritten = annotate(affected.join(edits, "row"), source, {text: "string", "spans": _SPANS}, _rewrite)
         changed = scratch.keep(rewritten.select(*numbered, "spans"))
-    unchanged = scanned.where("size(mentions) = 0").select(*numbered, F.array().cast(_SPANS))
+    unchanged = scanned.where(F.size("mentions") == 0).select(*numbered, F.array().cast(_SPANS))
     spans = spare_name()
     return changed.union(unchanged).toDF(*docs.columns, spans).withColumn("surrogates", F.col(spans)).drop(spans)
 
@@ -73,17 +98,20 @@ def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Data
     for attempt in range(MAX_ATTEMPTS):
         added = {"surrogate": "string", "common": "boolean"}
         proposals = annotate(waiting, F.struct(*_ENTITY), added, partial(_propose_all, key=key, attempt=attempt))
-        claims = stack(
-            [
-                *(given.selectExpr("kind", "surrogate", "0 as precedence") for given in settled),
-                real.selectExpr("kind", "value as surrogate", "2 as precedence"),
-                proposals.selectExpr("kind", "surrogate", "if(common, 1, 3) as precedence", "value"),
-            ]
+        # The lowest claim wins: a surrogate already given, a common name, a real value, any other proposal.
+        proposed = proposals.withColumn("precedence", F.when(F.col("common"), 1).otherwise(3)).drop("common")
+        taken = real.select("kind", F.col("value").alias("surrogate"), F.lit(2).alias("precedence"))
+        for given in settled:
+            taken = taken.unionByName(given.select("kind", "surrogate", F.lit(0).alias("precedence")))
+        winners = (
+            proposed.unionByName(taken, allowMissingColumns=True)
+            .groupBy("kind", "surrogate")
+            .agg(F.min(F.struct("precedence", "value"))["value"].alias("value"))
+            .where(F.col("value").isNotNull())
         )
-        winners = aggregate(claims, ["kind", "surrogate"], value="min(struct(precedence, value)).value")
-        settled.append(scratch.keep(winners.where("value is not null")))
+        settled.append(scratch.keep(winners))
         if settled[-1].count() == waiting.count():
-            return stack(settled)
+            return reduce(DataFrame.unionByName, settled)
         waiting = scratch.keep(waiting.join(settled[-1], _ENTITY, "left_anti"))
     raise RuntimeError(f"{waiting.count()} entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
@@ -104,3 +132,261 @@ def _rewrite(rows: pa.StructArray) -> tuple[list[str], list[list]]:
         texts.append("".join(pieces) + old[position:])
         spans.append(placed)
     return texts, spans
+
+
+# Finding personal data in one text.
+
+
+class Mention(NamedTuple):
+    """A span of code points. ``value`` is the same however the entity is spaced or capitalised."""
+
+    start: int
+    stop: int
+    kind: str
+    value: str
+
+
+NUMBER_KINDS = ("card", "national_id", "phone")
+
+# Each alternative names the part to replace. Country codes and the names of secrets lie outside it.
+_STRUCTURED = regex.compile(
+    r"""(?<![A-Za-z0-9]) (?:
+        (?<![^\W\p{Han}]) (?P<email> [^\W\p{Han}][\w.+%'-]{0,127}+ @ (?:[\w-]{1,63}+\.){1,8} [^\W\d_\p{Han}]{2,24}+ )
+      | (?i: token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key ) \w{0,20}+ ["']? [ ]?[:=][ ]? ["']?
+        (?P<secret> (?=[A-Za-z_+/=-]{0,256}+[0-9]) [A-Za-z0-9_+/=-]{8,}+ (?:\.[A-Za-z0-9_-]{8,}+)*+ )
+      | (?: AKIA|gh[pousr]_|sk-|sk_live_|xox[abp]-|Bearer[ ] )
+        (?P<secret> (?=[A-Za-z_-]{0,256}+[0-9]) [A-Za-z0-9_-]{16,}+ (?:\.[A-Za-z0-9_-]{8,}+)*+ )
+      | (?P<iban> [A-Z]{2}[0-9]{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[0-9]{1,3})? ) (?!\w)
+      | (?<![\w:]) (?P<ipv6> (?:[0-9A-Fa-f]{0,4}+:){2,7} [0-9A-Fa-f]{1,4}+ ) (?![\w:])
+      | (?<![0-9][.-]) (?:
+            (?P<ipv4> [0-9]{1,3} (?:\.[0-9]{1,3}){3} )
+          | (?P<card> [0-9]{13,19}+ | [0-9]{4} (?:[ -][0-9]{4}){3} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5} )
+          | (?P<national_id> [0-9]{3}-[0-9]{2}-[0-9]{4} | [0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2} )
+          | (?:\+?1[ .-]?)? (?P<phone> (?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-]) [0-9]{3}[.-][0-9]{4} )
+          | \+ (?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2}) [ .-]?
+            (?P<phone> \(?[0-9] (?:\)?[ .-]?\(?[0-9]){6,11} )
+          | (?P<phone> \([0-9]{2,4}\)[ ]?[0-9]{3,5}[ -][0-9]{4} | 0[1-9] (?:[ .][0-9]{2}){4} )
+        ) (?![0-9]|[.-][0-9]|[A-Za-z]{1,16}+[0-9]) )""",
+    regex.VERBOSE,
+)
+
+_GIVEN_NAMES = {
+    name: kind
+    for script in SCRIPTS.values()
+    for kind in ("female_name", "male_name")
+    for name in getattr(script, kind).split()
+}
+_KIND_BY_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles}
+_ANY_GIVEN, _ANY_TITLE = "|".join(map(str.title, _GIVEN_NAMES)), "|".join(_KIND_BY_TITLE)
+_WORD = rf"(?!(?:{_ANY_TITLE})\b)" + r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?\b"
+_PERSON = regex.compile(
+    rf"""\b(?: (?:(?P<title>{_ANY_TITLE})\.?[ ]){{1,3}} (?P<part>{_WORD}) (?:[ ](?P<part>{_WORD}))?
+             | (?:(?P<part>{_ANY_GIVEN})[ ]){{1,2}} (?:\p{{Lu}}\.[ ])? (?:(?:van|von|da|dos)[ ])?
+               (?P<part>{_WORD}) )""",
+    regex.VERBOSE,
+)
+_CAPITALISED = regex.compile(rf"\b(?:{_WORD}|\p{{Lu}}{{2,30}}+\b)")
+_HAN_PERSON = regex.compile(f"[{HAN_SURNAMES}](?={'|'.join(HAN_TITLES)})")
+_STEM = regex.compile(f"(.{{2,}}?)(?:{SURNAME_ENDING})?")
+
+# Cheap conditions that every match above meets, for an engine that scans at the speed of memory.
+_STRUCTURED_HINT = r"[0-9@]|:[A-Fa-f]*:"
+_PERSON_HINT = rf"(?:{_ANY_GIVEN}) |(?:{_ANY_TITLE})\.? |{'|'.join(HAN_TITLES)}"
+_HINTED_LINE = regex.compile(r"^[^\n0-9@:]*+[0-9@:].*+", regex.MULTILINE)
+
+
+def find_mentions(texts: pa.Array) -> list[list[Mention]]:
+    """The mentions in each text, in order and without overlaps."""
+    found = [[] for _ in range(len(texts))]
+    for finder, hint in ((_structured, _STRUCTURED_HINT), (_people, _PERSON_HINT)):
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
+            found[row] += finder(texts[row].as_py())
+    return [_without_overlaps(mentions) for mentions in found]
+
+
+def _without_overlaps(mentions: list[Mention]) -> list[Mention]:
+    """Of overlapping mentions the one that starts first stays, and of those the longest."""
+    kept = []
+    for mention in sorted(mentions, key=lambda mention: (mention.start, -mention.stop)):
+        if not kept or kept[-1].stop <= mention.start:
+            kept.append(mention)
+    return kept
+
+
+def luhn_remainder(digits: str) -> int:
+    """0 for a number with a valid card check digit."""
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10
+
+
+def iban_remainder(account: str) -> int:
+    """1 for an account number with valid check digits."""
+    return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
+
+
+def _structured(text: str) -> Iterator[Mention]:
+    for line in _HINTED_LINE.finditer(text):
+        for match in _STRUCTURED.finditer(text, *line.span()):
+            kind = match.lastgroup
+            if value := _canonical(kind, match[kind]):
+                yield Mention(*match.span(kind), kind, value)
+
+
+def _canonical(kind: str, written: str) -> str | None:
+    """The one spelling of an entity, or None if a closer look shows that it is none."""
+    if kind in NUMBER_KINDS:
+        digits = "".join(filter(str.isdigit, written))
+        # Sixteen digits are taken for a card even with a typo. Other lengths are too often times or codes.
+        is_card = len(digits) == 16 or (digits[0] in "3456" and not luhn_remainder(digits))
+        return digits if kind != "card" or is_card else None
+    if kind == "ipv4":
+        numbers = [int(number) for number in written.split(".")]
+        return ".".join(map(str, numbers)) if max(numbers) < 256 else None
+    if kind == "ipv6":
+        try:
+            return str(ipaddress.IPv6Address(written)) if len(written.partition(":")[0]) == 4 else None
+        except ValueError:
+            return None
+    if kind == "iban":
+        account = written.replace(" ", "")
+        return account if iban_remainder(account) == 1 else None
+    return written.lower() if kind == "email" else written
+
+
+def _people(text: str) -> Iterator[Mention]:
+    """Names are learned from full or titled mentions, and then found wherever the text uses them alone."""
+    kinds = {}
+    for person in _PERSON.finditer(text):
+        parts = [part.lower() for part in person.captures("part")]
+        implied = [_KIND_BY_TITLE[title] for title in person.captures("title")[:1] if len(parts) > 1]
+        for part, kind in zip(parts, implied + ["surname"] * len(parts), strict=False):
+            kinds.setdefault(part, _GIVEN_NAMES.get(part, kind))
+    stems = {_stem(part) for part, kind in kinds.items() if kind == "surname"}
+    for word in _CAPITALISED.finditer(text) if kinds else ():
+        name = word[0].lower()
+        if kinds.get(name, "surname") != "surname":
+            yield Mention(*word.span(), kinds[name], name)
+        elif (stem := _stem(name)) in stems:
+            yield Mention(word.start(), word.end() - len(name) + len(stem), "surname", stem)
+    for surname in _HAN_PERSON.finditer(text):
+        yield Mention(*surname.span(), "surname", surname[0])
+
+
+def _stem(surname: str) -> str:
+    return _STEM.fullmatch(surname)[1]
+
+
+# Inventing a stand-in for one entity, and writing it the way the original was written.
+
+# After this many collisions a format is taken to be crowded, and each further attempt adds a character.
+ATTEMPTS_IN_FORMAT = 6
+
+
+class _Dice:
+    """Choices that depend only on the key and a label, and cannot be foreseen without the key."""
+
+    def __init__(self, key: bytes, *label: object):
+        self._state = hmac.digest(key, "\0".join(map(str, label)).encode(), "sha256")
+
+    def pick[T](self, options: Sequence[T]) -> T:
+        self._state = hmac.digest(self._state, b"", "sha256")
+        return options[int.from_bytes(self._state[:8]) % len(options)]
+
+    def scramble(self, text: str) -> str:
+        """Digits for digits, and letters of the same script and case for letters. Hex stays hex."""
+        is_hex = len(text) >= 16 and set(text) <= set(string.hexdigits + "-")
+        return "".join(self._like(character, is_hex) for character in text)
+
+    def _like(self, character: str, is_hex: bool) -> str:
+        if character.isdigit():
+            return self.pick(string.digits)
+        if not character.isalpha():
+            return character
+        if is_hex:
+            options = "abcdef"
+        elif script := _script(character):
+            options = script.vowels if character.lower() in script.vowels else script.consonants
+        else:
+            # Unicode keeps the letters of a script together.
+            options = list(filter(str.isalpha, map(chr, range(ord(character) & ~63, (ord(character) | 63) + 1))))
+        return self.pick(options).upper() if character.isupper() else self.pick(options).lower()
+
+
+def propose(key: bytes, kind: str, value: str, attempt: int) -> tuple[str, bool]:
+    """A surrogate for a canonical value, and whether it is a common name that identifies nobody by itself."""
+    if common := _common_names(kind, value):
+        # Each name gives way to the next in a secret circular order, so no two meet and none stays.
+        circle = sorted(common, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+        return circle[circle.index(value) - 1], True
+    dice, extra = _Dice(key, kind, value, attempt), max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
+    if kind in NUMBER_KINDS:
+        return _number(dice, kind, value + "0" * extra), False
+    if kind == "email":
+        return _email(dice, key, "a" * extra + value), False
+    if kind == "ipv4":
+        return _ipv4(dice, value, keep_widths=not extra), False
+    if kind == "ipv6":
+        groups = (group and f"{dice.pick(range(0x1000, 0x10000)):x}" for group in value.split(":"))
+        return str(ipaddress.IPv6Address(":".join(groups))), False
+    if kind == "iban":
+        account = dice.scramble(value[4:])
+        return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}", False
+    if kind == "secret":
+        return dice.scramble(value + "0" * extra), False
+    return _name(dice, kind, value, attempt), False
+
+
+def written_like(original: str, kind: str, surrogate: str) -> str:
+    """The surrogate with the original's separators or capitals."""
+    if kind in (*NUMBER_KINDS, "iban"):
+        characters = iter(surrogate)
+        return "".join(next(characters) if old.isalnum() else old for old in original) + "".join(characters)
+    if kind in ("secret", "ipv4"):
+        return surrogate
+    if original.isupper():
+        return surrogate.upper()
+    if kind in ("email", "ipv6"):
+        pairs = zip(surrogate, original.ljust(len(surrogate)), strict=False)
+        return "".join(new.upper() if old.isupper() else new for new, old in pairs)
+    return surrogate.capitalize()
+
+
+def _script(character: str) -> Script | None:
+    return SCRIPTS.get(unicodedata.name(character, "").partition(" ")[0])
+
+
+def _common_names(kind: str, value: str) -> list[str]:
+    """The listed names of the value's kind and script, if it is one of them."""
+    names = list(HAN_SURNAMES) if kind == "surname" else getattr(_script(value[0]), kind, "").split()
+    return names if value in names else []
+
+
+def _number(dice: _Dice, kind: str, digits: str) -> str:
+    """A card keeps the digit of its network and its check digit stays as right, or as wrong, as it was."""
+    first = digits[0] if kind == "card" or digits[0] == "0" else dice.pick("23456789")
+    number = first + dice.scramble(digits[1:])
+    if kind != "card":
+        return number
+    return number[:-1] + str((luhn_remainder(digits) - luhn_remainder(number[:-1] + "0")) % 10)
+
+
+def _email(dice: _Dice, key: bytes, address: str) -> str:
+    """Addresses at one domain stay at one domain, with the same top level."""
+    mailbox, _, domain = address.rpartition("@")
+    host, _, top_level = domain.rpartition(".")
+    return f"{dice.scramble(mailbox)}@{_Dice(key, 'domain', domain).scramble(host)}.{top_level}"
+
+
+def _ipv4(dice: _Dice, address: str, keep_widths: bool) -> str:
+    by_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
+    return ".".join(str(dice.pick(by_width[len(part)] if keep_widths else range(256))) for part in address.split("."))
+
+
+def _name(dice: _Dice, kind: str, name: str, attempt: int) -> str:
+    """A pronounceable name in the same script, about as long. A given name gets an ending of its gender."""
+    script = _script(name[0])
+    if script is None:
+        return dice.scramble(name + name[-1] * attempt)
+    ending = {"female_name": script.female_ending, "male_name": script.male_ending}.get(kind, "")
+    syllables = max(2, (len(name) - len(ending)) // 2) + attempt // 2
+    stem = "".join(dice.pick(script.consonants) + dice.pick(script.vowels) for _ in range(syllables))
+    return stem + dice.pick(script.consonants) + ending

@@ -11,23 +11,23 @@ dealt into small shards in a way that brings equal windows together:
 
 The passages around a *hot* anchor would overfill a shard. They are reduced to the distinct ones and
 dealt out by anchors nearly as long as a window. What is still hot then is aggregated window by window.
+
+Joins compare their keys null-safely. That keeps documents without an id, and it gives each join
+shuffles of its own, in which adaptive execution can split a hot key.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.anchors import BLOCK_BYTES, SHORTEST_ANCHOR, stretches
-from orderlake.llm.arrays import bounds_of, changes, flat_bytes, owners, ranges
-from orderlake.llm.rows import annotate, slices, whole_groups
-from orderlake.llm.run_index import RunIndex, earliest_occurrences
-from orderlake.operators.columns import derive, stack
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
+from orderlake.llm.arrays import GOLDEN_64, bounds_of, changes, flat_bytes, mix, owners, ranges, runs
+from orderlake.llm.rows import SLICE_BYTES, annotate, slices, whole_groups
 from orderlake.sinks.scratch import Scratch
 
 INDEX_BYTES = 1 << 20
@@ -40,6 +40,18 @@ _PASSAGE = f"{_PLACE}, shard bigint, data binary"
 _HOT, _FIRST_OF_ITS_COPIES, _REPEATED = range(3)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document goes when every 100 bytes that occurred earlier are removed."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return remove_repeats(docs, Scratch(spark), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def remove_repeats(
     docs: DataFrame,
     scratch: Scratch,
@@ -67,19 +79,25 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be at least {SHORTEST_ANCHOR}")
     corpus = _corpus(docs, id_column, text_column)
     routed = scratch.keep(_route(corpus, min_bytes, short_anchor_limit))
-    hot = routed.where("shard is null")
+    hot, uses = routed.where(F.col("shard").isNull()), F.col("uses")
     refined = _refine(_cut(corpus, hot, min_bytes), min_bytes)
-    cooled, still_hot = refined.where(f"uses <= {long_anchor_limit}"), refined.where(f"uses > {long_anchor_limit}")
-    shards = stack([_cut(corpus, routed.where("shard is not null"), min_bytes), cooled.where("uses > 1").drop("uses")])
-    findings = {
-        _HOT: hot,
-        _FIRST_OF_ITS_COPIES: derive(
-            stack([cooled, _first_windows(still_hot, min_bytes)]), stop=f"start + length(data) - {min_bytes - 1}"
-        ),
-        _REPEATED: _mark(shards, min_bytes),
-    }
-    marks = stack(rows.selectExpr(*_DOCUMENT, f"array({kind}, start, stop) as mark") for kind, rows in findings.items())
-    marked = lookup(corpus, aggregate(marks, _DOCUMENT, marks="collect_list(mark)"), _DOCUMENT)
+    cooled, still_hot = refined.where(uses <= long_anchor_limit), refined.where(uses > long_anchor_limit)
+    firsts = cooled.unionByName(_first_windows(still_hot, min_bytes), allowMissingColumns=True).withColumn(
+        "stop", F.col("start") + F.length("data") - (min_bytes - 1)
+    )
+    passages = _cut(corpus, routed.where(F.col("shard").isNotNull()), min_bytes)
+    repeated = _mark(passages.unionByName(cooled.where(uses > 1).drop("uses")), min_bytes)
+
+    findings = [
+        rows.select(*_DOCUMENT, F.array(F.lit(finding), "start", "stop").alias("mark"))
+        for finding, rows in ((_HOT, hot), (_FIRST_OF_ITS_COPIES, firsts), (_REPEATED, repeated))
+    ]
+    marks = (
+        reduce(DataFrame.unionByName, findings)
+        .groupBy(F.col("doc").alias("marked_doc"), F.col("variant").alias("marked_variant"))
+        .agg(F.collect_list("mark").alias("marks"))
+    )
+    marked = corpus.join(marks, [F.col(name).eqNullSafe(F.col(f"marked_{name}")) for name in _DOCUMENT], "left")
     added = {"removed": "array<struct<start: int, stop: int>>", "kept": "binary"}
     return annotate(marked, F.struct("data", "marks"), added, partial(_excise, min_bytes=min_bytes)).select(
         F.col("doc").alias(id_column),
@@ -94,8 +112,8 @@ def _corpus(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``variant`` tells apart texts that share an id. Where none do it is 0, which takes no room in a shuffle."""
     data = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
     corpus = docs.select(F.col(id_column).cast("bigint").alias("doc"), data.alias("data"))
-    ids_are_unique = corpus.groupBy("doc").count().where("count > 1").isEmpty()
-    return derive(corpus, variant="0L" if ids_are_unique else "xxhash64(data)")
+    ids_are_unique = corpus.groupBy("doc").count().where(F.col("count") > 1).isEmpty()
+    return corpus.withColumn("variant", F.lit(0).cast("bigint") if ids_are_unique else F.xxhash64("data"))
 
 
 def _route(corpus: DataFrame, min_bytes: int, limit: int) -> DataFrame:
@@ -104,37 +122,56 @@ def _route(corpus: DataFrame, min_bytes: int, limit: int) -> DataFrame:
         partial(_anchor_batches, min_bytes=min_bytes), f"{_PLACE}, windows int, anchor bigint, uses int"
     )
     # Any one of an anchor's places will do as its shard, as long as all tasks pick the same.
-    place = f"shiftleft(coalesce(doc, 0) ^ variant, 21) ^ shiftright(coalesce(doc, 0), 43) ^ (start div {BLOCK_BYTES})"
-    counted = aggregate(anchored, ["anchor"], uses="sum(uses)", place=f"min({place})").where("uses > 1")
-    shards = counted.selectExpr("anchor", f"if(uses <= {limit}, place, null) as shard")
-    routed = lookup(anchored.drop("uses"), shards, "anchor", "inner")
+    doc, block = F.coalesce("doc", F.lit(0)), F.floor(F.col("start") / BLOCK_BYTES)
+    place = F.shiftleft(doc.bitwiseXOR(F.col("variant")), 21).bitwiseXOR(F.shiftright(doc, 43)).bitwiseXOR(block)
+    shards = (
+        anchored.groupBy("anchor")
+        .agg(F.sum("uses").alias("uses"), F.min(place).alias("place"))
+        .where(F.col("uses") > 1)
+        .select(F.col("anchor").alias("shared_anchor"), F.when(F.col("uses") <= limit, F.col("place")).alias("shard"))
+    )
+    routed = anchored.drop("uses").join(shards, F.col("anchor").eqNullSafe(F.col("shared_anchor")))
     # A passage may take in windows of other shards, which does no harm. Hot stretches must stay exact.
-    placed = derive(routed, block=f"if(shard is null, start, start div {BLOCK_BYTES})")
-    merged = aggregate(placed, [*_DOCUMENT, "shard", "block"], start="min(start)", stop="max(start + windows)")
-    return merged.drop("block")
+    return (
+        routed.withColumn("block", F.when(F.col("shard").isNull(), F.col("start")).otherwise(block))
+        .groupBy(*_DOCUMENT, "shard", "block")
+        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("windows")).alias("stop"))
+        .drop("block")
+    )
 
 
 def _cut(corpus: DataFrame, routed: DataFrame, min_bytes: int) -> DataFrame:
     """The passages that hold the routed windows."""
-    wanted = aggregate(routed, _DOCUMENT, wanted="collect_list(struct(start, stop, shard))")
-    return lookup(corpus, wanted, _DOCUMENT, "inner").mapInArrow(partial(_cut_batches, min_bytes=min_bytes), _PASSAGE)
+    wanted = routed.groupBy(F.col("doc").alias("wanted_doc"), F.col("variant").alias("wanted_variant")).agg(
+        F.collect_list(F.struct("start", "stop", "shard")).alias("wanted")
+    )
+    return (
+        corpus.join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in _DOCUMENT])
+        .select(*_DOCUMENT, "data", "wanted")
+        .mapInArrow(partial(_cut_batches, min_bytes=min_bytes), _PASSAGE)
+    )
 
 
 def _refine(passages: DataFrame, min_bytes: int) -> DataFrame:
     """Shorter passages with a long anchor as their shard, each distinct one once, and that shard's ``uses``."""
     refine = partial(_refine_batches, min_bytes=min_bytes)
     pieces = _first_copies(_first_copies(passages).mapInArrow(refine, f"{_PASSAGE}, uses int"), "shard", "uses")
-    return lookup(pieces.drop("uses"), aggregate(pieces, ["shard"], uses="sum(uses)"), "shard", "inner")
+    totals = pieces.groupBy(F.col("shard").alias("anchor")).agg(F.sum("uses").alias("uses"))
+    return pieces.drop("uses").join(totals, F.col("shard").eqNullSafe(F.col("anchor"))).drop("anchor")
 
 
 def _first_windows(passages: DataFrame, min_bytes: int) -> DataFrame:
-    windows = passages.selectExpr("*", f"explode(sequence(0, length(data) - {min_bytes})) as skipped")
-    return _first_copies(derive(windows, start="start + skipped", data=f"substring(data, skipped + 1, {min_bytes})"))
+    skipped = F.col("skipped")
+    windows = passages.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("data") - min_bytes))).withColumns(
+        {"start": F.col("start") + skipped, "data": F.substring("data", skipped + 1, min_bytes)}
+    )
+    return _first_copies(windows)
 
 
 def _first_copies(passages: DataFrame, *alike: str) -> DataFrame:
     """Each distinct ``data`` at its earliest place, with the columns in which its copies are ``alike``."""
-    first = aggregate(passages, [*alike, "data"], first="min(struct(doc is null, doc, variant, start))")
+    place = F.struct(F.isnull("doc").alias("unnamed"), "doc", "variant", "start")
+    first = passages.groupBy(*alike, "data").agg(F.min(place).alias("first"))
     return first.select("first.doc", "first.variant", "first.start", *alike, "data")
 
 
@@ -231,3 +268,223 @@ def _removed_spans(size: int, marks: list[list[int]], min_bytes: int) -> list[tu
         joined = spans.pop()[0] if spans and spans[-1][1] >= start else start
         spans.append((joined, stop + min_bytes - 1))
     return spans
+
+
+# Naming every window of a text by its *anchor*, the substring in it with the least hash.
+#
+# These are the minimizers of Schleimer, Wilkerson and Aiken, "Winnowing" (2003). Equal windows have
+# equal anchors, and neighbouring windows mostly share one, so they are handled as a *stretch*.
+
+SHORTEST_ANCHOR = 8
+BLOCK_BYTES = 1024
+_POSITION_BITS = 24
+
+
+class Stretches(NamedTuple):
+    """Per stretch: its text, its first window, how many it has, its anchor's hash and how often it uses that."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    anchors: np.ndarray
+    uses: np.ndarray
+
+
+def stretches(texts: pa.Array, window_bytes: int, anchor_bytes: int) -> Iterator[Stretches]:
+    """Stretches that together hold every window of the texts once, a bounded number of bytes at a time."""
+    data, bounds = flat_bytes(texts)
+    for offset in range(0, len(data) - window_bytes + 1, SLICE_BYTES):
+        hashes = _substring_hashes(data[offset : offset + SLICE_BYTES + window_bytes - 1], anchor_bytes)
+        yield _group(hashes, _least_of(hashes, window_bytes - anchor_bytes + 1), bounds - offset, window_bytes)
+
+
+def _doublings(start: int, goal: int) -> Iterator[int]:
+    """The steps by which a length grows to the goal if each may at most double it."""
+    while start < goal:
+        yield (step := min(start, goal - start))
+        start += step
+
+
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    hashes = mix(np.ndarray(len(data) - SHORTEST_ANCHOR + 1, "<u8", data, strides=1).copy())
+    for step in _doublings(SHORTEST_ANCHOR, length):
+        hashes = hashes[:-step] * (GOLDEN_64 + 2 * step) + hashes[step:]
+    return hashes
+
+
+def _least_of(hashes: np.ndarray, choices: int) -> np.ndarray:
+    """For each start, the position of the least of so many hashes, the leftmost if several are."""
+    least = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+    for step in _doublings(1, choices):
+        least = np.minimum(least[:-step], least[step:])
+    return least & (1 << _POSITION_BITS) - 1
+
+
+def _group(hashes: np.ndarray, chosen: np.ndarray, bounds: np.ndarray, window_bytes: int) -> Stretches:
+    is_start = changes(chosen)
+    edges = bounds[bounds.searchsorted(0) : bounds.searchsorted(len(chosen) + window_bytes)]
+    edges = np.concatenate([edges, edges - window_bytes + 1])
+    is_start[edges[(edges >= 0) & (edges < len(chosen))]] = True
+    starts = is_start.nonzero()[0]
+    sizes, rows = np.diff(starts, append=len(chosen)), owners(bounds, starts)
+    inside = starts + window_bytes <= bounds[rows + 1]
+    starts, sizes, rows = starts[inside], sizes[inside], rows[inside]
+    anchors, starts = hashes[chosen[starts]].view(np.int64), starts - bounds[rows]
+    # Periodic text uses one anchor again and again. That is one stretch per block.
+    first, uses = runs(rows, anchors, starts // BLOCK_BYTES)
+    windows = np.diff(bounds_of(sizes)[bounds_of(uses)])
+    return Stretches(rows[first], np.int32(starts[first]), np.int32(windows), anchors[first], np.int32(uses))
+
+
+# A run-length Burrows-Wheeler index of a few passages, for use inside one task.
+#
+# After Gagie, Navarro and Prezza, "Fully functional suffix trees and optimal text searching in BWT-runs
+# bounded space" (2020), and Bannai, Gagie and I, "Refining the r-index" (2020). The transform of a
+# repetitive collection has long runs of one symbol. The index keeps a few numbers per run, among them
+# the text position of its last row, and needs no suffix array once it is built.
+
+_END = 0
+_COMPARED_AT_ONCE = 4
+
+
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """The suffixes in sorted order, by prefix doubling. An end mark sorts before all later end marks.
+
+    A suffix drops out of the sorting as soon as its place is settled, at the latest when the compared
+    prefix reaches its passage's end.
+    """
+    size = len(symbols)
+    order = np.arange(size, dtype=np.int32)
+    rank, open_rows, suffixes = np.empty_like(order), order.copy(), order.copy()
+    keys, depth, ended = _prefix_keys(symbols, 63 - size.bit_length())
+    while len(open_rows):
+        keys, suffixes = _sort_pairs(keys, suffixes, size.bit_length())
+        starts_group = changes(keys)
+        if ended is not None:
+            starts_group, ended = starts_group | ended[suffixes], None
+        order[open_rows] = suffixes
+        rank[suffixes] = ranks = np.maximum.accumulate(open_rows * starts_group)
+        tied = np.flatnonzero(~(starts_group & np.append(starts_group[1:], True)))
+        open_rows, suffixes = open_rows[tied], suffixes[tied]
+        keys = ranks[tied].astype(np.int64) * size + rank[suffixes + depth]
+        depth *= 2
+    return order
+
+
+def _prefix_keys(symbols: np.ndarray, bits: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """Each suffix's first symbols as one number, how many those are, and whether an end mark is among them."""
+    dense = (np.cumsum(np.bincount(symbols) > 0) - 1).astype(np.uint16)
+    width = max(1, int(dense[-1]).bit_length())
+    depth = bits // width
+    codes = np.append(dense[symbols], np.zeros(depth, np.uint16))
+    keys, going = np.zeros(len(symbols), np.int64), np.ones(len(symbols), bool)
+    for offset in range(depth):
+        code = codes[offset : offset + len(symbols)]
+        going &= code != _END
+        keys <<= width
+        keys |= code * going
+    return keys, depth, ~going
+
+
+def _sort_pairs(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by key, then value. Where both fit in one number, that is several times faster than an argsort."""
+    if int(keys.max()).bit_length() + value_bits > 63:
+        order = np.lexsort([values, keys])
+        return keys[order], values[order]
+    packed = keys << value_bits | values
+    packed.sort()
+    return packed >> value_bits, packed & (1 << value_bits) - 1
+
+
+@dataclass(frozen=True)
+class MatchingStatistics:
+    """For each position: its row of the transform, and its match with the suffix in the row above.
+
+    Among the suffixes that sort lower, that one shares the longest prefix with it.
+    """
+
+    rows: np.ndarray
+    pointers: np.ndarray
+    lengths: np.ndarray
+
+
+class RunIndex:
+    """The index of passages that lie end to end in ``data``. Positions count an end mark after each."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        self.bounds = bounds + np.arange(len(bounds))
+        self._symbols = np.insert(data.astype(np.uint16) + 1, bounds[1:], _END)
+        suffixes = suffix_array(self._symbols)
+        transform = self._symbols[suffixes - 1]
+        self.run_starts, run_sizes = runs(transform)
+        self.run_symbols = transform[self.run_starts]
+        self.end_samples = suffixes[self.run_starts + run_sizes - 1]
+
+        # One bit per row marks the starts of runs, so that a row's run is found by counting bits.
+        is_start = np.append(changes(transform), np.zeros(-len(transform) % 64, bool))
+        self._start_bits = np.packbits(is_start, bitorder="little").view("<i8")
+        self._run_before_word = bounds_of(np.bitwise_count(self._start_bits.view(np.uint64))) - 1
+
+        # A step back in the text moves each run as a block, into the order of the runs' symbols.
+        by_symbol = np.argsort(self.run_symbols, kind="stable")
+        self._shifts, self._run_above = np.empty((2, len(by_symbol)), np.int32)
+        self._shifts[by_symbol] = bounds_of(run_sizes[by_symbol])[:-1] - self.run_starts[by_symbol]
+        self._run_above[by_symbol] = np.roll(by_symbol, 1)
+
+    def matching_statistics(self, limit: int) -> MatchingStatistics:
+        """Stream all passages backwards through the index, side by side. Lengths are counted up to ``limit``.
+
+        Inside a run the match in the row above grows by the same byte. At the top of a run it breaks,
+        and the sample at the end of the previous run of that byte tells where the next one lies.
+        """
+        size, sizes = len(self._symbols), np.diff(self.bounds)
+        rows, broken_runs = np.empty(size, np.int32), np.zeros(size, np.int32)
+        # Row i holds the end mark of passage i. Longest first, the passages still going are a prefix.
+        row = np.argsort(-sizes, kind="stable")
+        position = self.bounds[1:][row] - 1
+        rows[position] = row
+        for going in len(sizes) - np.cumsum(np.bincount(sizes))[1:-1]:
+            row, position = row[:going], position[:going] - 1
+            run, at_top = self._run_of(row)
+            broken_runs[position] = np.where(at_top, run, -1)
+            rows[position] = row = row + self._shifts[run]
+
+        restarted = (broken_runs >= 0).nonzero()[0]
+        sources = (self.end_samples[self._run_above[broken_runs[restarted]]] - 1) % size
+        # End marks, where matches break too, fill the first rows in the order of their passages.
+        sources[rows[restarted] == len(sizes)] = size - 1
+        sources[self._symbols[restarted] == _END] = np.roll(self.bounds[1:] - 1, 1)
+        stretch = np.diff(restarted, prepend=-1)
+        grown = np.repeat(restarted, stretch) - np.arange(size)
+        lengths = np.repeat(self._common_lengths(restarted, sources, limit), stretch) + grown
+        return MatchingStatistics(rows, np.repeat(sources, stretch) - grown, np.minimum(lengths, limit))
+
+    def _run_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The run that each row lies in, and whether it is that run's first row."""
+        words = rows >> 6
+        bits = self._start_bits[words] << (~rows & 63)
+        return self._run_before_word[words] + np.bitwise_count(bits.view(np.uint64)), bits < 0
+
+    def _common_lengths(self, first: np.ndarray, second: np.ndarray, limit: int) -> np.ndarray:
+        """How far the text agrees from each pair of positions on: exactly, or at least ``limit``."""
+        padded = np.append(self._symbols, np.zeros(_COMPARED_AT_ONCE, np.uint16))
+        quads = np.ndarray(len(self._symbols), "<u8", padded, strides=padded.strides)
+        stops = np.repeat(self.bounds[1:] - 1, np.diff(self.bounds))
+        room = np.minimum(np.minimum(stops[first] - first, stops[second] - second), limit)
+        lengths, agreeing = np.zeros(len(first), np.int64), np.arange(len(first))
+        for offset in range(0, limit, _COMPARED_AT_ONCE):
+            difference = quads[first[agreeing] + offset] ^ quads[second[agreeing] + offset]
+            lengths[agreeing] += np.bitwise_count((difference - 1) & ~difference) // 16
+            agreeing = agreeing[(difference == 0) & (room[agreeing] > offset + _COMPARED_AT_ONCE)]
+        return np.minimum(lengths, room)
+
+
+def earliest_occurrences(statistics: MatchingStatistics, places: np.ndarray, length: int) -> np.ndarray:
+    """For each position, the least of ``places`` among all positions where the same ``length`` bytes start.
+
+    Long matches chain all occurrences of a string into adjacent rows.
+    """
+    place_by_row, starts_string = np.empty_like(places), np.empty(len(places), bool)
+    place_by_row[statistics.rows], starts_string[statistics.rows] = places, statistics.lengths < length
+    starts = starts_string.nonzero()[0]
+    return np.repeat(np.minimum.reduceat(place_by_row, starts), np.diff(starts, append=len(places)))[statistics.rows]

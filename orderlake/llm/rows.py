@@ -68,15 +68,6 @@ def annotate(rows: DataFrame, source: Column, added: Schema, compute: Callable[[
     return computed.withColumns({name: F.col(result)[name] for name in added}).drop(result)
 
 
-def attach(rows: DataFrame, key: Column, found: DataFrame, **defaults: str) -> DataFrame:
-    """Add columns of ``found``, which has one row per ``key`` at most; ``defaults`` is SQL for the other rows."""
-    name, values = spare_name(), spare_name()
-    packed = found.select(F.col("key").alias(name), F.struct(*defaults).alias(values))
-    joined = rows.withColumn(name, key).join(packed, name, "left")
-    filled = {column: F.coalesce(F.col(values)[column], F.expr(default)) for column, default in defaults.items()}
-    return joined.withColumns(filled).drop(name, values)
-
-
 def whole_groups(
     batches: Iterator[pa.RecordBatch], key: str, cost: Callable[[pa.RecordBatch], np.ndarray], budget: int
 ) -> Iterator[pa.RecordBatch]:

@@ -15,16 +15,13 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderlake.llm.arrays import changes, ranges, runs
 from orderlake.llm.rows import annotate, row_key, spare_name, text_of, whole_groups
-from orderlake.operators.columns import derive
 from orderlake.operators.components import connected_components
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
 from orderlake.sinks.scratch import Scratch
 
 SEED = 42
@@ -32,6 +29,13 @@ BYTES = 8
 PAIRS_AT_ONCE = 500_000
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group under links of up to four bits."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    groups = near_duplicate_groups(docs, Scratch(spark), shingle_words=4, max_distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in over half of the shingles' XXH64 hashes, as a signed number.
 
@@ -89,7 +93,7 @@ def drop_near_duplicates(
     grouped = _with_first_of_group(docs, scratch, shingle_words, max_distance, id_column, text_column)
     key, copy = spare_name(), spare_name()
     # As text the keys need no cast to match, so the window reuses the join's shuffle.
-    firsts = grouped.where("key = first").select(F.col("key").cast("string").alias(key)).distinct()
+    firsts = grouped.where(F.col("key") == F.col("first")).select(F.col("key").cast("string").alias(key)).distinct()
     kept = docs.withColumn(key, row_key(id_column, text_column).cast("string")).join(firsts, key, "left_semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
@@ -101,13 +105,17 @@ def _with_first_of_group(
     texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     rows = scratch.keep(add_fingerprints(texts, shingle_words).drop("text"))
     with Scratch(docs.sparkSession) as working:
-        distinct = working.keep(aggregate(rows, ["fingerprint"], first="min(key)"))
+        distinct = working.keep(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))
         links = spanning_links(distinct.select("fingerprint"), working, max_distance)
         components = connected_components(links, working).withColumnRenamed("node", "fingerprint")
-        members = derive(lookup(distinct, components, "fingerprint"), component="coalesce(component, fingerprint)")
-        firsts = aggregate(members, ["component"], first="min(first)")
-        named = scratch.keep(lookup(members.drop("first"), firsts, "component").drop("component"))
-    return lookup(rows, named, "fingerprint")
+        members = distinct.join(components, "fingerprint", "left").withColumn(
+            "component", F.coalesce("component", "fingerprint")
+        )
+        firsts = members.groupBy(F.col("component").alias("group")).agg(F.min("first").alias("first"))
+        # A null-safe join gets shuffles of its own, so adaptive execution can split a huge component.
+        named = members.drop("first").join(firsts, F.col("component").eqNullSafe(F.col("group")), "left")
+        named = scratch.keep(named.select("fingerprint", "first"))
+    return rows.join(named, "fingerprint", "left")
 
 
 def spanning_links(
@@ -127,18 +135,26 @@ def spanning_links(
         raise ValueError(f"max_distance must be 0 to {BYTES - 1}, or near fingerprints need not share a byte")
     route_size = min(BYTES - max_distance - 1, max(2, ((fingerprints.count() // block).bit_length() + 7) // 8))
     routes = [
-        f"struct({sum(0xFF << 8 * position for position in route)}L as route, {max(route, default=-1) + 1} as rest)"
+        F.struct(
+            F.lit(sum(0xFF << 8 * position for position in route)).cast("bigint").alias("route"),
+            F.lit(max(route, default=-1) + 1).alias("rest"),
+        )
         for route in combinations(range(max_distance + route_size), route_size)
     ]
-    entries = derive(fingerprints.selectExpr("*", f"inline(array({', '.join(routes)}))"), cell="fingerprint & route")
-    cells = aggregate(entries, ["route", "cell"], blocks=f"ceil(count(*) / {block})")
-    crowded, is_huge = scratch.keep(cells.where("blocks > 1")), f"(blocks > {max_blocks}) is true"
-    sized = lookup(entries, crowded, ["route", "cell"])
-
-    blocked = derive(sized.where(f"not {is_huge}"), own="pmod(xxhash64(fingerprint), blocks)")
-    paired = blocked.selectExpr("*", "explode_outer(array_remove(sequence(0, blocks - 1), own)) as other")
-    tiles = paired.selectExpr(
-        "xxhash64(route, cell, least(own, other), greatest(own, other)) as tile", "rest", "fingerprint"
+    entries = fingerprints.select("fingerprint", F.inline(F.array(*routes))).withColumn(
+        "cell", F.col("fingerprint").bitwiseAND(F.col("route"))
+    )
+    cells = entries.groupBy("route", "cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    crowded = scratch.keep(cells.where(F.col("blocks") > 1))
+    sized = entries.join(crowded, ["route", "cell"], "left")
+    is_huge = F.coalesce(F.col("blocks") > max_blocks, F.lit(False))
+
+    tiles = (
+        sized.where(~is_huge)
+        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
+        .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))))
+        .withColumn("tile", F.xxhash64("route", "cell", F.least("own", "other"), F.greatest("own", "other")))
+        .select("tile", "rest", "fingerprint")
     )
     link = partial(_link_tiles, max_distance=max_distance, min_shared=BYTES - max_distance - route_size)
     links = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "a bigint, b bigint")
@@ -155,13 +171,21 @@ def _link_through_midpoints(fingerprints: DataFrame, max_distance: int) -> DataF
     """
     # The rows are few until they multiply, so adaptive execution must not merge their partitions.
     parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    reached = derive(fingerprints.repartition(parts, "fingerprint").distinct(), midpoint="fingerprint", bit="64")
+    reached = (
+        fingerprints.repartition(parts, "fingerprint")
+        .distinct()
+        .withColumns({"midpoint": F.col("fingerprint"), "bit": F.lit(64)})
+    )
+    origin, midpoint, bit = F.col("fingerprint"), F.col("midpoint"), F.col("bit")
+    flipped = midpoint.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
     for _ in range((max_distance + 1) // 2):
         # Each step flips a lower bit than the last, or with -1 stops flipping.
-        flipped = reached.selectExpr("fingerprint", "midpoint", "explode(sequence(-1, greatest(bit - 1, -1))) as bit")
-        reached = derive(flipped, midpoint="if(bit < 0, midpoint, midpoint ^ shiftleft(1L, bit))")
-    close = f"if(bit_count(fingerprint ^ midpoint) <= {max_distance // 2}, fingerprint, null)"
-    return reached.selectExpr("fingerprint as a", f"min({close}) over (partition by midpoint) as b").where("a <> b")
+        lower_bits = F.sequence(F.lit(-1), F.greatest(bit - 1, F.lit(-1)))
+        reached = reached.select("fingerprint", "midpoint", F.explode(lower_bits).alias("bit"))
+        reached = reached.withColumn("midpoint", F.when(bit < 0, midpoint).otherwise(flipped))
+    close = F.when(F.bit_count(origin.bitwiseXOR(midpoint)) <= max_distance // 2, origin)
+    links = reached.select(origin.alias("a"), F.min(close).over(Window.partitionBy("midpoint")).alias("b"))
+    return links.where(F.col("a") != F.col("b"))
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int, min_shared: int) -> Iterator[pa.RecordBatch]:

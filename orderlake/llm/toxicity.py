@@ -14,15 +14,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import GOLDEN_32, bounds_of, owners
 from orderlake.llm.learning import descend, softmax
 from orderlake.llm.rows import annotate, share, slices, text_of
 from orderlake.llm.words import LETTERS_AND_DIGITS, fold
-from orderlake.operators.columns import derive, stack
-from orderlake.operators.groups import aggregate
 from orderlake.sinks.scratch import Scratch
 
 LONGEST_GRAM = 7
@@ -34,6 +32,16 @@ PADDING = 300
 HALF_PRESENT = 3e-4
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that learns from the two thirds that an id's checksum picks."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn(
+        "held_out", (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    )
+    classifier = train_classifier(docs.where(~F.col("held_out")), labels)
+    return score_toxicity(docs, classifier, threshold=0.7).select("doc_id", "held_out", "score", "predicted")
+
+
 def subwords(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from three on: where n-grams start, and their buckets. A word's two edges count as characters."""
     hashes = (codes[:-1] + 1) * GOLDEN_32 + codes[1:]
@@ -128,28 +136,38 @@ def score_toxicity(
 
 
 def _sample(texts: DataFrame, marks: DataFrame, max_per_class: int) -> DataFrame:
-    known = aggregate(marks.where("label in (0, 1)"), ["id"], label="max(label)").join(texts, "id", "left_semi")
-    chosen = stack(known.where(f"label = {label}").orderBy(F.xxhash64("id")).limit(max_per_class) for label in (0, 1))
-    return aggregate(texts.join(F.broadcast(chosen), "id"), ["id", "label"], text="max(text)")
+    known = (
+        marks.where(F.col("label").isin(0, 1))
+        .groupBy("id")
+        .agg(F.max("label").alias("label"))
+        .join(texts, "id", "left_semi")
+    )
+    clean = known.where(F.col("label") == 0).orderBy(F.xxhash64("id")).limit(max_per_class)
+    toxic = known.where(F.col("label") == 1).orderBy(F.xxhash64("id")).limit(max_per_class)
+    chosen = texts.join(F.broadcast(clean.unionByName(toxic)), "id")
+    return chosen.groupBy("id", "label").agg(F.max("text").alias("text"))
 
 
 def _telling_subwords(examples: DataFrame, toxic_share: float, vocabulary: int) -> DataFrame:
     """The n-grams whose presence leans most to toxic texts by the G-test, with the share that falls on those."""
     presence = examples.select("label", "text").mapInArrow(_presence, "label int, bucket bigint, n int, per_mille int")
-    totals = aggregate(
-        presence,
-        ["bucket"],
-        toxic_texts="sum(label * n)",
-        toxic="sum(label * per_mille) / 1000",
-        clean="sum((1 - label) * per_mille) / 1000",
-    ).where(f"toxic_texts > 1 and toxic > (toxic + clean) * {toxic_share}d")
-    tested = derive(
-        totals,
-        purity="toxic / (toxic + clean + 0.25)",
-        evidence=f"""2 * toxic * ln(try_divide(toxic, (toxic + clean) * {toxic_share}d))
-            + 2 * coalesce(clean * ln(try_divide(clean, (toxic + clean) * {1 - toxic_share}d)), 0)""",
+    label, toxic, clean = F.col("label"), F.col("toxic"), F.col("clean")
+    expected_toxic, expected_clean = (toxic + clean) * toxic_share, (toxic + clean) * (1 - toxic_share)
+    for_toxic = toxic * F.ln(F.try_divide(toxic, expected_toxic))
+    for_clean = F.coalesce(clean * F.ln(F.try_divide(clean, expected_clean)), F.lit(0))
+    return (
+        presence.groupBy("bucket")
+        .agg(
+            F.sum(label * F.col("n")).alias("toxic_texts"),
+            (F.sum(label * F.col("per_mille")) / 1000).alias("toxic"),
+            (F.sum((1 - label) * F.col("per_mille")) / 1000).alias("clean"),
+        )
+        .where((F.col("toxic_texts") > 1) & (toxic > expected_toxic))
+        .withColumns({"purity": toxic / (toxic + clean + 0.25), "evidence": 2 * (for_toxic + for_clean)})
+        .where(F.col("evidence") > 1)
+        .orderBy(F.desc("evidence"), "bucket")
+        .limit(vocabulary)
     )
-    return tested.where("evidence > 1").orderBy(F.desc("evidence"), "bucket").limit(vocabulary)
 
 
 def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,7 @@ import numpy as np
 import pytest
 import regex
 
-from orderlake.llm import contamination, queries
-from orderlake.llm.tables import BENCHMARK, DOCUMENTS
+from orderlake.llm import contamination
 from orderlake.sinks.scratch import Scratch
 from tests.llm.corpus import column, numbered, prose, table, with_clashes
 
@@ -98,9 +97,9 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample):
-    texts = column(DOCUMENTS.read(spark, sample), "text")
-    items = [row.text for row in sorted(BENCHMARK.read(spark, sample).collect())]
-    rows = queries.benchmark_contamination(spark, sample).collect()
+    texts = column(spark.read.parquet(f"{sample}/documents.parquet"), "text")
+    items = [row.text for row in sorted(spark.read.parquet(f"{sample}/benchmark.parquet").collect())]
+    rows = contamination.benchmark_contamination(spark, sample).collect()
     assert len(rows) == len(texts) and any(row.contaminated for row in rows)
     found = sorted((row.doc_id, item) for row in rows for item in row.item_ids)
     assert found == [overlap[:2] for overlap in brute_force(texts, items)]

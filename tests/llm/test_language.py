@@ -3,8 +3,7 @@ from collections import Counter
 import pytest
 import regex
 
-from orderlake.llm import language, queries
-from orderlake.llm.tables import DOCUMENTS
+from orderlake.llm import language
 from tests.llm.corpus import column, numbered, prose, table, with_clashes
 
 # Made-up languages: two that share some syllables, and one in another script.
@@ -70,7 +69,8 @@ def test_too_many_languages_are_an_error(spark):
 
 
 def test_held_out_documents_of_the_sample_are_identified(spark, sample):
-    rows = queries.languages(spark, sample).join(DOCUMENTS.read(spark, sample), "doc_id").collect()
+    documents = spark.read.parquet(f"{sample}/documents.parquet")
+    rows = language.languages(spark, sample).join(documents, "doc_id").collect()
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert 0.2 < len(right) / len(rows) < 0.3 and sum(right) >= 0.99 * len(right)
     assert all(0 <= row.score <= 1 for row in rows)

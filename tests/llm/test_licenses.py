@@ -1,9 +1,8 @@
 import numpy as np
 import pytest
 
-from orderlake.llm import license_model, licenses, queries
+from orderlake.llm import license_model, licenses
 from orderlake.llm.learning import softmax
-from orderlake.llm.tables import DOCUMENTS
 from tests.llm.corpus import column, numbered, prose, table, with_clashes
 
 # None of these wordings is in the training table.
@@ -63,7 +62,8 @@ def test_odd_rows_are_judged_by_their_own_texts(spark):
 
 def test_the_query_finds_the_notices_of_the_sample_without_python_workers(spark, sample):
     phrases = {"Apache": "Apache L", "CC-BY-NC": "BY-NC", "GPL": "GNU G", "MIT": "MIT L", "proprietary": "All rights"}
-    texts, result = column(DOCUMENTS.read(spark, sample), "text"), queries.license_notices(spark, sample)
+    texts = column(spark.read.parquet(f"{sample}/documents.parquet"), "text")
+    result = licenses.license_notices(spark, sample)
     assert column(result, "licenses") == [[family for family in phrases if phrases[family] in text] for text in texts]
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "RDD"))

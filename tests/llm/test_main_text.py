@@ -7,10 +7,9 @@ import numpy as np
 import pytest
 from pyarrow import csv
 
-from orderlake.llm import main_text, queries
-from orderlake.llm.html_blocks import text_blocks
+from orderlake.llm import main_text
 from orderlake.llm.learning import Split, ask_tree, grow_tree
-from orderlake.llm.tables import PAGES
+from orderlake.llm.main_text import text_blocks
 from tests.llm.corpus import column, prose, table, with_clashes
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 45), prose(3, 40)
@@ -100,6 +99,6 @@ def test_the_query_returns_exactly_the_articles_of_the_sample(spark, sample):
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)))
 
-    pages = PAGES.read(spark, sample).collect()
+    pages = spark.read.parquet(f"{sample}/pages.parquet").collect()
     expected = [(page, url, article(source), len(article(source))) for page, url, source in pages]
-    assert sorted(map(tuple, queries.page_texts(spark, sample).collect())) == sorted(expected)
+    assert sorted(map(tuple, main_text.page_texts(spark, sample).collect())) == sorted(expected)

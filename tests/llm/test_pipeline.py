@@ -1,16 +1,19 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from orderlake.llm.tables import BENCHMARK, DOCUMENTS
 from orderlake.operators.columns import ddl
 from orderlake.sinks.scratch import Scratch
 from tests.llm.corpus import prose, table, with_clashes
 
 ITEM = prose("item", 25)
 
+DOCUMENT_SCHEMA = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+
 
 def land(spark, folder, rows):
     documents = [(doc, text, lang, None, text and len(text) or None) for doc, text, lang in rows]
-    DOCUMENTS.append(table(spark, documents, ddl(DOCUMENTS.schema)), folder)
-    BENCHMARK.append(table(spark, [(0, ITEM)], ddl(BENCHMARK.schema)), folder)
+    table(spark, documents, ddl(DOCUMENT_SCHEMA)).write.parquet(f"{folder}/documents.parquet")
+    table(spark, [(0, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -28,9 +31,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         *((6 + n, text, None) for n, text in enumerate([None, "", "12345", "совсем другой язык"])),
     ]
     folder = land(spark, tmp_path, rows)
-    docs, kept = DOCUMENTS.read(spark, folder), []
+    docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == list(DOCUMENTS.schema.items())
+        assert docs.dtypes == list(DOCUMENT_SCHEMA.items())
         docs = Scratch(spark).keep(stage(spark, with_clashes(docs, "score", "contaminated"), folder))
         kept.append(sorted((row.doc_id for row in docs.collect()), key=str))
     assert kept == [[0, 1, 2, 2, 4, 5, None], [0, 2, 4, 5, None]] + [[0, 2, 5, None]] * 3
@@ -44,5 +47,5 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
 
 
 def test_most_of_the_sample_stays_and_no_text_twice(spark, tiny):
-    texts = [row.text for row in corpus_pipeline.run(spark, tiny).where("round_trip").collect()]
-    assert len(set(texts)) == len(texts) > 0.8 * DOCUMENTS.read(spark, tiny).count()
+    texts = [row.text for row in corpus_pipeline.run(spark, tiny).where(F.col("round_trip")).collect()]
+    assert len(set(texts)) == len(texts) > 0.8 * spark.read.parquet(f"{tiny}/documents.parquet").count()

@@ -7,11 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm import queries
 from orderlake.llm.arrays import flat_bytes
-from orderlake.llm.repeats import remove_repeats
-from orderlake.llm.run_index import RunIndex, earliest_occurrences, suffix_array
-from orderlake.llm.tables import DOCUMENTS
+from orderlake.llm.repeats import RunIndex, earliest_occurrences, remove_repeats, repeated_passages, suffix_array
 from orderlake.sinks.scratch import Scratch
 from tests.llm.corpus import column, numbered, prose, table, with_clashes
 
@@ -132,9 +129,9 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample):
-    texts = column(DOCUMENTS.read(spark, sample), "text")
+    texts = column(spark.read.parquet(f"{sample}/documents.parquet"), "text")
     expected = [
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for text, (spans, kept) in zip(texts, brute_force(texts, 100))
     ]
-    assert [row[1:] for row in sorted(queries.repeated_passages(spark, sample).collect())] == expected
+    assert [row[1:] for row in sorted(repeated_passages(spark, sample).collect())] == expected

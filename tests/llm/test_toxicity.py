@@ -2,9 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from orderlake.llm import queries, toxicity
-from orderlake.llm.tables import LABELS
+from orderlake.llm import toxicity
 from orderlake.llm.words import LETTERS_AND_DIGITS, fold
 from tests.llm.corpus import column, numbered, prose, table, with_clashes
 
@@ -60,6 +60,7 @@ def test_without_anything_to_learn_every_text_is_undecided(spark, marks):
 
 
 def test_held_out_documents_of_the_large_sample_are_classified(spark, large):
-    rows = queries.toxicity_scores(spark, large).where("held_out").join(LABELS.read(spark, large), "doc_id").collect()
+    labels = spark.read.parquet(f"{large}/labels.parquet")
+    rows = toxicity.toxicity_scores(spark, large).where(F.col("held_out")).join(labels, "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught > 0.9 * sum(row.toxic for row in rows) and caught > 0.95 * sum(row.predicted for row in rows)
