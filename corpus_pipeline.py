@@ -7,14 +7,14 @@ the last return the columns of ``documents``; other columns are dropped. An empt
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.llm import bpe, contamination, language, pii, simhash
-from orderlake.llm.queries import standard_vocabulary, surrogate_key
-from orderlake.llm.tables import BENCHMARK, DOCUMENTS
-from orderlake.operators.columns import conform, derive
 from orderlake.session import build_session
 from orderlake.sinks.scratch import Scratch
 
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 # Text in a learned language scores well above this even if it is a few words; other scripts and gibberish do not.
 MIN_LANGUAGE_SCORE = 0.2
 
@@ -28,36 +28,42 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, scra
     A document with a null ``lang`` is judged like any other. If no document has one there is nothing to
     resemble, and only the texts without a letter go.
     """
-    docs = conform(docs, DOCUMENTS.schema)
+    docs = docs.select(DOCUMENT_COLUMNS)
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(docs.text.rlike(r"\p{L}"))
-    return language.identify_language(docs, profiles).where(f"score >= {MIN_LANGUAGE_SCORE}").select(*DOCUMENTS.schema)
+    identified = language.identify_language(docs, profiles)
+    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of texts whose SimHashes are linked within four bits."""
-    docs = conform(docs, DOCUMENTS.schema)
+    docs = docs.select(DOCUMENT_COLUMNS)
     return simhash.drop_near_duplicates(docs, scratch or Scratch(spark), shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Drop each row whose text overlaps an item of the folder's benchmark. Null and empty texts stay."""
-    benchmark = BENCHMARK.read(spark, sf_dir)
-    flagged = contamination.flag_contaminated(conform(docs, DOCUMENTS.schema), benchmark, scratch or Scratch(spark))
-    return flagged.where("not contaminated").select(*DOCUMENTS.schema)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    flagged = contamination.flag_contaminated(docs.select(DOCUMENT_COLUMNS), benchmark, scratch or Scratch(spark))
+    return flagged.where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Put surrogates in place of personal data, and correct ``n_chars`` where a text changed. Every row stays."""
-    replaced = pii.replace_personal_data(conform(docs, DOCUMENTS.schema), surrogate_key(), scratch or Scratch(spark))
-    return derive(replaced, n_chars="if(size(surrogates) > 0, length(text), n_chars)").select(*DOCUMENTS.schema)
+    replaced = pii.replace_personal_data(docs.select(DOCUMENT_COLUMNS), pii.surrogate_key(), scratch or Scratch(spark))
+    n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return replaced.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text. A null text is empty."""
-    coded = bpe.round_trip(conform(docs, DOCUMENTS.schema), standard_vocabulary())
-    return derive(coded, n_tokens="bigint(size(token_ids))", round_trip="decoded = coalesce(text, '')").drop("decoded")
+    return (
+        bpe.round_trip(docs.select(DOCUMENT_COLUMNS), bpe.standard_vocabulary())
+        .withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+        .withColumn("round_trip", F.col("decoded") == F.coalesce("text", F.lit("")))
+        .drop("decoded")
+    )
 
 
 STAGES = [
@@ -71,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet, and only the last is kept."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with Scratch(spark) as working:
         for number, (_, stage) in enumerate(STAGES, 1):
             target = working if number < len(STAGES) else Scratch(spark)
