@@ -1,88 +1,237 @@
-"""The product collection and the simple things attached to a product."""
+"""Products and what is attached to them, up to the product table that gathers it all in one row.
 
-from pyspark.sql import DataFrame
+Many rows may share a product or a catalog version. Joins on those keys are null-safe, which gives them
+shuffles of their own in which adaptive execution can split a hot key.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import ONLINE_VERSION, segment
-from orderlake.operators.columns import derive
+from orderlake.catalog.offers import stock_availability, winning_price
+from orderlake.functions.values import MONEY, ONLINE_VERSION, segment
 from orderlake.operators.groups import newest
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import Table
 from orderlake.sources import entities
-from orderlake.sources.entities import Entity
-from orderlake.sources.responses import current_records, follow, scan_children, unpack
+from orderlake.sources.responses import current_records, scan_children
+from orderlake.sources.tables import PRODUCTS_DDL, RECORD_ORDER, RESPONSES_DDL
+from orderlake.warehouse.schema import LOADED_LINES
+
+CATEGORY_NAMES_ONLY = entities.CATEGORIES.only("category_name")
+LEVELS = 6
+
+# Each datasheet column, and the attribute that the shop's classification system calls it by.
+ATTRIBUTES = {"brand": "marca", "model": "modelo", "manufacturer_code": "codigofabricante", "ean": "ean"}
+CLASS_SUFFIX = "Classificacao"
+
+PRODUCT_SCHEMA = {
+    "product_key": "string",
+    "sku": "string",
+    "product_name": "string",
+    "approval_status": "string",
+    "catalog_id": "string",
+    "level_1": "string",
+    "level_2": "string",
+    "brand": "string",
+    "model": "string",
+    "product_class": "string",
+    "price": MONEY,
+    "barcodes": "bigint",
+    "sellable": "bigint",
+}
+
+_RECORD_NAMES = {"integration_key": "product_key", "product_code": "sku"}
+
+
+def online_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The current record of each product in the online catalog version, with names and rating."""
+    records = spark.read.schema(PRODUCTS_DDL).parquet(f"{folder}/product_records.parquet")
+    is_online = (F.col("product_key") == ONLINE_VERSION) | F.col("product_key").startswith(f"{ONLINE_VERSION}|")
+    online = records.withColumnsRenamed(_RECORD_NAMES).where(is_online)
+    return newest(online, ["product_key"], RECORD_ORDER, ["sku", "product_name", "commercial_name", "average_rating"])
+
+
+def capped_scan(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
+    """A preview of the product collection: its first records in source order, newest fetch first."""
+    records = spark.read.schema(PRODUCTS_DDL).parquet(f"{folder}/product_records.parquet")
+    source_order = [F.desc("fetched_at"), F.asc("record_id")]
+    return (
+        records.withColumnsRenamed(_RECORD_NAMES)
+        .select(*RECORD_ORDER, "product_key", "sku", "product_name")
+        .distinct()
+        .orderBy(source_order)
+        .limit(limit)
+        .withColumn("seq", F.row_number().over(Window.orderBy(source_order)))
+        .select("seq", "record_id", "product_key", "sku", "product_name")
+    )
+
 
-RECORD_ORDER = ("fetched_at", "record_id")
-SKU_OF_PRODUCT_KEY = segment("product_key", 2)
+def lookup_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sold SKU with its online product, flagged where the catalog lacks it."""
+    sold = LOADED_LINES.read(spark, folder).select("sku").where(F.col("sku").isNotNull()).distinct()
+    return sold.join(online_products(spark, folder), "sku", "left").select(
+        "sku", "product_key", "product_name", "commercial_name", F.col("product_key").isNotNull().alias("found")
+    )
 
 
-def _renamed(records: DataFrame) -> DataFrame:
-    return records.withColumnsRenamed({"integration_key": "product_key", "product_code": "sku"})
+def product_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every barcode of every product."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    return scan_children(responses, "product_key", entities.BARCODES)
 
 
-def online_products(records: DataFrame) -> DataFrame:
-    """The current record of each product in the online version of the catalog."""
-    online = f"product_key = '{ONLINE_VERSION}' or startswith(product_key, '{ONLINE_VERSION}|')"
-    columns = ["sku", "product_name", "commercial_name", "average_rating"]
-    return newest(_renamed(records).where(online), ["product_key"], RECORD_ORDER, columns)
+def product_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Every video of every product."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    clips = scan_children(responses, "product_key", entities.VIDEOS)
+    return clips.select("product_key", "pos", segment("product_key", 2).alias("sku"), "video_code")
 
 
-def first_records(records: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` records in source order, newest fetch first, numbered by ``seq``."""
-    distinct = _renamed(records).select(*RECORD_ORDER, "product_key", "sku", "product_name").distinct()
-    first = distinct.orderBy(F.desc("fetched_at"), "record_id").limit(limit)
-    number = "row_number() over (order by fetched_at desc, record_id) as seq"
-    return first.selectExpr(number, "record_id", "product_key", "sku", "product_name")
+def product_approval(spark: SparkSession, folder: str) -> DataFrame:
+    """The approval status of every product it was requested for, and whether an answer came."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    return current_records(responses, "product_key", entities.APPROVAL_STATUS).select(
+        "product_key", "approvalStatus.approval_status", F.col("approvalStatus").isNotNull().alias("answered")
+    )
 
 
-def with_records(products: DataFrame, responses: DataFrame, *wanted: Entity) -> DataFrame:
-    """Add each product's current entities, one column per entity, to distinct products."""
-    return products.join(current_records(responses, "product_key", *wanted), "product_key", "left")
+def product_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per classification class of each online product, or one ``na`` row if it has none."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    return (
+        online_products(spark, folder)
+        .join(current_records(responses, "product_key", entities.CLASSES), "product_key", "left")
+        .select("product_key", "sku", F.inline_outer("classificationClasses"))
+        .withColumn("class_name", F.when(F.col("pos").isNull(), "na").otherwise(F.col("class_name")))
+        .select("product_key", "pos", "sku", "class_name")
+    )
 
 
-def lookup_products(skus: DataFrame, products: DataFrame) -> DataFrame:
-    """The products with each distinct SKU, or one row that says that there is none."""
-    matches = skus.select("sku").where("sku is not null").distinct().join(products, "sku", "left")
-    return matches.selectExpr(
-        "sku", "product_key", "product_name", "commercial_name", "product_key is not null as found"
+def product_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog version and catalog of every product, online or not."""
+    records = spark.read.schema(PRODUCTS_DDL).parquet(f"{folder}/product_records.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    lookups = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/lookup_responses.parquet")
+
+    catalogs = current_records(lookups, "catalog_of", entities.CATALOG)
+    return (
+        records.select(F.col("integration_key").alias("product_key"))
+        .distinct()
+        .join(current_records(responses, "product_key", entities.CATALOG_VERSION), "product_key", "left")
+        .join(catalogs, F.col("catalogVersion.version_key").eqNullSafe(F.col("catalog_of")), "left")
+        .select("product_key", "catalogVersion.*", "catalog.catalog_id")
     )
 
 
-def approvals(responses: DataFrame) -> DataFrame:
-    """The approval status of every product it was requested for, and whether an answer came."""
-    return current_records(responses, "product_key", entities.APPROVAL_STATUS).selectExpr(
-        "product_key", "approvalStatus.approval_status", "approvalStatus is not null as answered"
+def localized_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The names of regions and categories in each language."""
+    lookups = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/lookup_responses.parquet")
+    kinds = F.stack(F.lit(2), F.lit("region"), "regionNames", F.lit("category"), "categoryNames")
+    return (
+        current_records(lookups, "owner_key", entities.REGION_NAMES, entities.CATEGORY_NAMES)
+        .select("owner_key", kinds.alias("kind", "names"))
+        .select("kind", "owner_key", F.inline("names"))
     )
 
 
-def videos(responses: DataFrame) -> DataFrame:
-    clips = scan_children(responses, "product_key", entities.VIDEOS)
-    return clips.selectExpr("product_key", "pos", f"{SKU_OF_PRODUCT_KEY} as sku", "video_code")
+def category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each online product's categories, spread over six level columns."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    return with_category_levels(online_products(spark, folder).select("product_key", "sku"), responses)
+
 
+def with_category_levels(rows: DataFrame, responses: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """Add the levels and the number of categories to any rows that have a ``product_key``.
 
-def classes(products: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per classification class of each product, or one ``na`` row if it has none."""
-    listed = with_records(products, responses, entities.CLASSES).selectExpr(
-        "product_key", "sku", "inline_outer(classificationClasses)"
+    A level is a position in the product's list, not a depth in the tree.
+    """
+    categories = current_records(responses, "categories_of", CATEGORY_NAMES_ONLY)
+    return rows.join(categories, F.col("product_key").eqNullSafe(F.col("categories_of")), "left").select(
+        *rows.columns,
+        *(F.get("supercategories", n)["category_name"].alias(f"level_{n + 1}") for n in range(levels)),
+        F.coalesce(F.array_size("supercategories"), F.lit(0)).alias("category_count"),
     )
-    named = derive(listed, **entities.CLASSES.or_placeholders("pos is null"))
-    return named.select("product_key", "pos", "sku", "class_name")
 
 
-def resolve_catalog(products: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Replace the ``catalogVersion`` record by its fields and the id of its catalog."""
-    versions = unpack(products, entities.CATALOG_VERSION)
-    return unpack(follow(versions, lookups, "version_key", entities.CATALOG), entities.CATALOG)
+def product_datasheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each online product's brand, model, manufacturer code, EAN and class."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    features = current_records(responses, "product_key", entities.FEATURES)
+    products = online_products(spark, folder).select("product_key", "sku")
+    return read_datasheet(products.join(features, "product_key", "left"))
 
 
-def catalogs(records: DataFrame, responses: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The catalog version and catalog of every product, online or not."""
-    products = _renamed(records).select("product_key").distinct()
-    return resolve_catalog(with_records(products, responses, entities.CATALOG_VERSION), lookups)
+def read_datasheet(products: DataFrame) -> DataFrame:
+    """Replace a ``features`` column by the datasheet's columns and ``product_class``.
+
+    A feature's qualifier reads ``<system>/1.0/<class>Classificacao.<attribute>``. The version holds a
+    dot, so the attribute is the third piece between dots.
+
+    Malformed qualifiers are ignored. A repeated qualifier keeps its first value, but of different
+    qualifiers for one attribute the last wins, and the last of all names the class.
+    """
 
+    def is_well_formed(qualifier: Column) -> Column:
+        return (F.size(F.split(qualifier, "/")) >= 3) & (F.size(F.split(qualifier, "[.]")) >= 3)
 
-def localized_names(lookups: DataFrame) -> DataFrame:
-    """The name of each region and category in each language."""
-    names = current_records(lookups, "owner_key", entities.REGION_NAMES, entities.CATEGORY_NAMES)
-    kinds = names.selectExpr(
-        "owner_key", "stack(2, 'region', regionNames, 'category', categoryNames) as (kind, names)"
+    def value_of(attribute: str) -> Column:
+        matching = F.filter("qualifiers", lambda name: F.split_part(name, F.lit("."), F.lit(3)) == attribute)
+        qualifier = F.try_element_at(matching, F.lit(-1))
+        feature = F.get("features", F.array_position("features.qualifier", qualifier).cast("int") - 1)
+        return F.when(qualifier.isNull(), "").otherwise(feature["value"])
+
+    last_class = F.split_part(F.try_element_at("qualifiers", F.lit(-1)), F.lit("/"), F.lit(3))
+    return (
+        products.withColumn("qualifiers", F.filter(F.array_distinct("features.qualifier"), is_well_formed))
+        .withColumns({column: value_of(attribute) for column, attribute in ATTRIBUTES.items()})
+        .withColumn("product_class", F.coalesce(F.substring_index(last_class, CLASS_SUFFIX, 1), F.lit("NA")))
+        .drop("features", "qualifiers")
     )
-    return kinds.selectExpr("kind", "owner_key", "inline(names)")
+
+
+def product_master(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the product table, replacing the previous one, and return it.
+
+    It has one row per online product, whose six entities are gathered in a single pass over the responses.
+    """
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    lookups = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/lookup_responses.parquet")
+
+    records = current_records(
+        responses,
+        "product_key",
+        entities.APPROVAL_STATUS,
+        entities.CATALOG_VERSION,
+        CATEGORY_NAMES_ONLY,
+        entities.FEATURES,
+        entities.PRICES.only("priority", "price"),
+        entities.BARCODES,
+    )
+    catalogs = current_records(lookups, "catalog_of", entities.CATALOG)
+    levels = stock_availability(spark, folder).withColumnRenamed("sku", "stock_of")
+    stock = levels.groupBy("stock_of").agg(F.sum("sellable").alias("sellable"))
+    barcodes = F.array_distinct(F.array_compact("barcodes.barcode"))
+    products = (
+        read_datasheet(online_products(spark, folder).join(records, "product_key", "left"))
+        .select(
+            "product_key",
+            "sku",
+            "product_name",
+            "approvalStatus.approval_status",
+            "catalogVersion.version_key",
+            F.get("supercategories", 0)["category_name"].alias("level_1"),
+            F.get("supercategories", 1)["category_name"].alias("level_2"),
+            "brand",
+            "model",
+            "product_class",
+            winning_price(F.col("prices")).alias("price"),
+            F.coalesce(F.array_size(barcodes), F.lit(0)).alias("barcodes"),
+        )
+        .join(catalogs, F.col("version_key").eqNullSafe(F.col("catalog_of")), "left")
+        .join(stock, F.col("sku").eqNullSafe(F.col("stock_of")), "left")
+        .withColumns({"catalog_id": F.col("catalog.catalog_id"), "sellable": F.coalesce("sellable", F.lit(0))})
+    )
+
+    table = Table(spark, target or Scratch(spark).path("products"), PRODUCT_SCHEMA)
+    table.overwrite(products)
+    return table.read()

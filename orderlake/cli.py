@@ -12,12 +12,13 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.functions.times import SHOP_ZONE, DayRange, local_now
 from orderlake.monitoring.runs import STALE_SECONDS, freshness
-from orderlake.plans import backfill, extract, incremental, merge
+from orderlake.plans import extract, loads
 from orderlake.plans.fold import FoldedLanding
-from orderlake.plans.source import OrderSource
+from orderlake.plans.loads import OrderSource
 from orderlake.queries import all_queries
 from orderlake.session import build_session
 from orderlake.sinks.table import Table
@@ -25,7 +26,7 @@ from orderlake.sources import json_lines, tables
 from orderlake.sources.fetch import Fetcher, HttpApi
 from orderlake.sources.routes import ROUTES
 from orderlake.streaming import listings, responses
-from orderlake.warehouse import duplicates, text
+from orderlake.warehouse import upkeep
 from orderlake.warehouse.store import Run, Warehouse
 from orderlake.warehouse.stored import loaded_keys
 
@@ -51,7 +52,7 @@ def extract_keys(spark: SparkSession, args: Namespace) -> bool:
     """Land the given orders, with all their entities, and the products of the given SKUs."""
     keys = (spark.createDataFrame([(key,) for key in given], "key string") for given in (args.orders, args.skus))
     tally, found = _extraction(spark, args).by_key(*keys)
-    unknown = found.where("record_key is null").select("kind", "request_key").collect()
+    unknown = found.where(F.col("record_key").isNull()).select("kind", "request_key").collect()
     for kind, key in unknown:
         print(f"not found: {kind} {key}")
     return _report_requests(tally) or bool(unknown)
@@ -60,7 +61,7 @@ def extract_keys(spark: SparkSession, args: Namespace) -> bool:
 def repair_listings(spark: SparkSession, args: Namespace) -> bool:
     """Fetch the lost, failed and short listing pages of today and the days before again."""
     tally, pages = _extraction(spark, args).repair_listings(_recent_days(args), args.zone)
-    _show(pages.where("state <> 'intact'"))
+    _show(pages.where(F.col("state") != "intact"))
     return _report_requests(tally)
 
 
@@ -86,32 +87,32 @@ def fold(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> bool:
     """Append today's orders that are not stored yet."""
-    return _report(incremental.incremental_load(*_load_arguments(spark, args)))
+    return _report(loads.load_new_orders(*_load_arguments(spark, args)))
 
 
 def backfill_days(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild and replace the last days, or any range of days, and remove duplicates."""
     if args.first:
         days = DayRange(args.first, args.last or args.first)
-        return _report(backfill.backfill_range(*_load_arguments(spark, args), days, args.batch_days))
+        return _report(loads.backfill_range(*_load_arguments(spark, args), days, args.batch_days))
     if args.last:
         raise SystemExit("--last needs --first")
-    return _report(backfill.backfill(*_load_arguments(spark, args), args.days, args.batch_days))
+    return _report(loads.backfill(*_load_arguments(spark, args), args.days, args.batch_days))
 
 
 def reload_day(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild and replace one day, by default today."""
-    return _report(backfill.reload_day(*_load_arguments(spark, args), args.day or _clock(args).date()))
+    return _report(loads.reload_day(*_load_arguments(spark, args), args.day or _clock(args).date()))
 
 
 def merge_orders(spark: SparkSession, args: Namespace) -> bool:
     """Insert late orders and replace those whose status has changed."""
-    return _report(merge.merge_changed_orders(*_load_arguments(spark, args)))
+    return _report(loads.merge_changed_orders(*_load_arguments(spark, args)))
 
 
 def dedup(spark: SparkSession, args: Namespace) -> None:
     """Remove duplicate lines from the whole table."""
-    duplicates.remove_duplicates(_lines(spark, args), args.key)
+    upkeep.remove_duplicates(_lines(spark, args), args.key)
 
 
 def delete_days(spark: SparkSession, args: Namespace) -> None:
@@ -122,12 +123,12 @@ def delete_days(spark: SparkSession, args: Namespace) -> None:
 def import_lines(spark: SparkSession, args: Namespace) -> None:
     """Append order lines from Parquet: typed ones, or those of the old all-text table."""
     rows = spark.read.parquet(args.source)
-    print(f"{_lines(spark, args).append(text.import_legacy(rows) if args.legacy else rows)} rows appended")
+    print(f"{_lines(spark, args).append(upkeep.import_legacy(rows) if args.legacy else rows)} rows appended")
 
 
 def export_text(spark: SparkSession, args: Namespace) -> None:
     """Write the table in its all-text form to a new Parquet folder."""
-    export = text.export_legacy if args.legacy else text.export_strings
+    export = upkeep.export_legacy if args.legacy else upkeep.as_text
     export(_lines(spark, args).read()).write.parquet(args.target)
 
 
@@ -226,7 +227,7 @@ def _report(run: Run) -> bool:
 
 def _report_requests(tally: DataFrame) -> bool:
     _show(tally)
-    return not tally.where("unanswered > 0").isEmpty()
+    return not tally.where(F.col("unanswered") > 0).isEmpty()
 
 
 def _show(rows: DataFrame) -> None:
@@ -282,14 +283,14 @@ def build_parser() -> ArgumentParser:
     start.add_argument("--days", type=int, default=15, help="this many days before today")
     start.add_argument("--first", type=day)
     options.add_argument("--last", type=day)
-    options.add_argument("--batch-days", type=int, default=backfill.BATCH_DAYS)
+    options.add_argument("--batch-days", type=int, default=loads.BATCH_DAYS)
     add("reload", reload_day).add_argument("--day", type=day)
     add("merge", merge_orders)
     options = add("stream", stream)
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    add("dedup", dedup).add_argument("--key", nargs="+", default=duplicates.LINE_KEY)
+    add("dedup", dedup).add_argument("--key", nargs="+", default=upkeep.LINE_KEY)
     options = add("delete-days", delete_days)
     options.add_argument("first", type=day)
     options.add_argument("last", type=day, nargs="?")

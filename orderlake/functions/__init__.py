@@ -1,7 +1 @@
-"""Row-level rules, written as Spark SQL expressions.
-
-Every function takes and returns SQL text, for use in ``selectExpr``, ``where`` or ``F.expr``. All
-of them are built from Spark's own functions, so no row leaves the JVM. They are text rather than
-``Column`` objects because those cost several calls into the JVM per operator, which for a plan as
-wide as the order-line table's adds seconds to every micro-batch.
-"""
+"""Row-level rules as Column expressions. All are built from Spark's own functions, so no row leaves the JVM."""

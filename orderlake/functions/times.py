@@ -8,13 +8,10 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from orderlake.functions.values import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SHOP_ZONE = "-03:00"
-EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
-
-DAY_SET = "collect_set(struct(business_date)).business_date"
-"""An aggregate of a group's distinct days. The struct keeps a null day in the set."""
 
 
 def local_now(zone: str = SHOP_ZONE) -> datetime:
@@ -23,28 +20,20 @@ def local_now(zone: str = SHOP_ZONE) -> datetime:
     return datetime.now(offset).replace(tzinfo=None, microsecond=0)
 
 
-def business_day(utc_time: str, zone: str = SHOP_ZONE) -> str:
+def business_day(utc_time: Column | str, zone: str = SHOP_ZONE) -> Column:
     """The shop's calendar day at a UTC time. ``zone`` is an offset or a region name."""
-    return f"cast(convert_timezone('UTC', {literal(zone)}, {utc_time}) as date)"
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time).cast("date")
 
 
-def on_days(days: Collection[date | None], day: str = "business_date") -> str:
+def on_days(days: Collection[date | None], day: str = "business_date") -> Column:
     """Whether ``day`` is one of ``days``, where ``None`` stands for a null day."""
-    dates = ", ".join(literal(known) for known in sorted(filter(None, days)))
-    return f"({day} in ({dates or 'null'}) or {day} is null and {None in days})"
-
-
-def whole_seconds(start: str, end: str) -> str:
-    return f"cast({end} - {start} as bigint)"
-
-
-def exact_seconds(start: str, end: str) -> str:
-    return f"cast({end} - {start} as decimal(20,6))"
+    on_a_date = F.col(day).isin(sorted(filter(None, days)))
+    return on_a_date | F.col(day).isNull() if None in days else on_a_date
 
 
-def to_second_text(time: str) -> str:
+def to_second_text(time: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``. Unlike ``date_format``, this never passes through a time zone."""
-    return f"substring_index(cast({time} as string), '.', 1)"
+    return F.substring_index(F.col(time).cast("string"), ".", 1)
 
 
 @dataclass(frozen=True)
@@ -73,12 +62,12 @@ class DayRange:
     def days(self) -> list[date]:
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
-    def contains(self, day: str = "business_date") -> str:
-        return f"{day} between {literal(self.first)} and {literal(self.last)}"
+    def contains(self, day: str = "business_date") -> Column:
+        return F.col(day).between(self.first, self.last)
 
-    def batch_bounds(self, batch_days: int, day: str = "business_date") -> tuple[str, str]:
+    def batch_bounds(self, batch_days: int, day: Column | str = "business_date") -> tuple[Column, Column]:
         """First and last day of the batch that holds ``day``. The last batch may be shorter."""
         if batch_days < 1:
             raise ValueError("a batch holds at least one day")
-        start = f"date_sub({day}, pmod(datediff({day}, {literal(self.first)}), {batch_days}))"
-        return start, f"least(date_add({start}, {batch_days - 1}), {literal(self.last)})"
+        start = F.date_sub(day, F.pmod(F.datediff(day, F.lit(self.first)), F.lit(batch_days)))
+        return start, F.least(F.date_add(start, batch_days - 1), F.lit(self.last))

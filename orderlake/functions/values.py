@@ -1,11 +1,11 @@
-"""Strict readers for the values the shop sends as text.
+"""Strict readers for the values the shop sends as text, and the shop's composite keys.
 
 Spark's casts accept far more than the shop's formats (``" 12"``, ``"1e3"``, a bare year as a time),
 so each reader checks the format first. An unreadable value becomes null and never stops a job.
 """
 
-import re
-from datetime import date, datetime
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
@@ -16,66 +16,88 @@ WHOLE_FORMAT = r"-?[0-9]+"
 NUMBER_FORMAT = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 TIME_FORMAT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
+ONLINE_VERSION = "Online"
 
-def literal(value: str | int | float | date | datetime | None) -> str:
-    """A Python value as a SQL literal. Datetimes are wall-clock times without a zone."""
-    if value is None:
-        return "null"
-    if isinstance(value, str):
-        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
-    if isinstance(value, datetime):
-        return f"timestamp_ntz'{value.replace(tzinfo=None).isoformat(sep=' ')}'"
-    if isinstance(value, date):
-        return f"date'{value.isoformat()}'"
-    return repr(value)
 
-
-def let(name: str, value: str, expression: str) -> str:
-    """``expression``, in which ``name`` stands for a ``value`` that is computed only once."""
-    return f"transform(array({value}), {name} -> {expression})[0]"
-
-
-def read_as(text: str, pattern: str, sql_type: str) -> str:
+def read_as(text: Column, pattern: str, sql_type: str) -> Column:
     """``text`` cast to ``sql_type`` if all of it matches ``pattern``, else null."""
-    return rf"try_cast(if({text} rlike r'^(?:{pattern})\z', {text}, null) as {sql_type})"
+    return F.when(text.rlike(rf"^(?:{pattern})\z"), text).try_cast(sql_type)
 
 
-def read_money(text: str) -> str:
+def read_money(text: Column) -> Column:
     return read_as(text, MONEY_FORMAT, MONEY)
 
 
-def read_json_money(variant: str) -> str:
+def read_json_money(variant: Column) -> Column:
     """A quoted or bare amount. Decoded as text, a bare one would lose digits on its way through a double.
 
     A variant keeps it as a decimal, and is a double only if it was written with an exponent.
     """
-    return read_money(f"if(schema_of_variant({variant}) = 'DOUBLE', null, try_cast({variant} as string))")
+    return read_money(F.when(F.schema_of_variant(variant) != "DOUBLE", variant.try_cast("string")))
 
 
-def read_number(text: str) -> str:
+def read_number(text: Column) -> Column:
     return read_as(text, NUMBER_FORMAT, "double")
 
 
-def read_whole(text: str) -> str:
+def read_whole(text: Column) -> Column:
     return read_as(text, WHOLE_FORMAT, "bigint")
 
 
-def read_time(text: str) -> str:
+def read_time(text: Column) -> Column:
     return read_as(text, TIME_FORMAT, "timestamp_ntz")
 
 
-def read_flag(text: str) -> str:
+def read_flag(text: Column) -> Column:
     """True for JSON ``true``; false for anything else, null included."""
-    return f"({text} <=> 'true')"
+    return text.eqNullSafe("true")
 
 
-def read_first_discount(text: str) -> str:
+def read_first_discount(text: Column) -> Column:
     """The first amount of a list like ``[cart#12.50#BRL, ...]``; 0 for ``[]`` or null."""
-    amount = read_money(f"split_part({text}, '#', 2)")
-    return f"if(length({text}) > 2, {amount}, cast(0 as {MONEY}))"
+    amount = read_money(F.split_part(text, F.lit("#"), F.lit(2)))
+    return F.when(F.length(text) > 2, amount).otherwise(0)
+
+
+def at_greatest(records: Column, field: str) -> Column:
+    """The records of a list that tie for the greatest ``field``, in list order.
+
+    A null loses to any value; if all are null, all tie. A list arrives in a single body, so it is reduced
+    where it lies, without a window or a shuffle.
+    """
+
+    def ties(best: Column) -> Column:
+        return F.filter(records, lambda record: record[field].eqNullSafe(best))
+
+    # Passed through an array of one, the maximum is computed once and not again for every record.
+    return F.transform(F.array(F.array_max(records[field])), ties)[0]
+
 
+def shop_or_null(shop: Column | str) -> Column:
+    """The shop code, with the text ``None`` that some sources send for "no shop" made null."""
+    return F.nullif(shop, F.lit("None"))
 
-def total(value: str, where: str | None = None) -> str:
-    """A sum that is 0, not null, when there is nothing to add up."""
-    condition = f" filter (where {where})" if where else ""
-    return f"coalesce(sum({value}){condition}, 0)"
+
+def order_key(number: Column | str = "order_number", shop: Column | str = "shop_code") -> Column:
+    """``number|shop``. Order numbers recur across shops, so only the pair names an order."""
+    return F.concat(number, F.lit("|"), F.coalesce(shop_or_null(shop), F.lit("null")))
+
+
+def online_product_key(sku: Column | str, catalog: str) -> Column:
+    """The key of a SKU in the online version of the named catalog."""
+    return F.concat(F.lit(f"{ONLINE_VERSION}|{catalog}|"), sku)
+
+
+def segment(key: Column | str, index: int) -> Column:
+    """The piece of a ``|``-separated key at ``index``, counted from 0; null if the key is shorter."""
+    return F.get(F.split(key, "[|]"), index)
+
+
+def key_bucket(key: Column | str, buckets: int = 1024) -> Column:
+    """One of so many buckets, the same for 100,000 consecutive values of the first number in a key.
+
+    The shop numbers its orders, payments and addresses serially, so the keys that one load touches lie
+    in few buckets. Keys without a number are spread by their hash.
+    """
+    leading_digits = F.regexp_replace(F.regexp_substr(key, F.lit("[0-9]+")), "[0-9]{1,5}$", "")
+    return F.pmod(F.xxhash64(F.coalesce(leading_digits, key)), F.lit(buckets))

@@ -5,64 +5,82 @@ from fractions import Fraction
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.values import literal
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
+from orderlake import demo
 from orderlake.sinks.scratch import Scratch
-from orderlake.warehouse.stored import stored_lines
+from orderlake.warehouse.schema import LOADED_LINES
+from orderlake.warehouse.stored import distinct_lines
 
 
-def frequent_sets(
-    lines: DataFrame, scratch: Scratch, min_baskets: int = 5, min_share: Fraction = Fraction(1, 500)
+def frequent_baskets(
+    spark: SparkSession, folder: str, min_baskets: int = 5, min_share: Fraction = Fraction(1, 500)
 ) -> DataFrame:
-    """Every set of two or more SKUs that enough baskets contain, by FP-growth. Reads from ``scratch``."""
-    items = scratch.keep(stored_lines(lines, ()).select("order_key", "sku").distinct())
-    all_baskets = items.select("order_key").distinct().count()
-    needed = max(min_baskets, ceil(all_baskets * min_share))
+    """Every set of two or more SKUs that enough baskets contain, for bundles and accessory promotions."""
+    lines = LOADED_LINES.read(spark, folder)
+    with Scratch(spark) as scratch:
+        items = scratch.keep(distinct_lines(lines, ()).select("order_key", "sku").distinct())
+        all_baskets = items.select("order_key").distinct().count()
+        needed = max(min_baskets, ceil(all_baskets * min_share))
 
-    # Only a frequent SKU can be in a frequent set, so even a huge order is collected as a short list.
-    frequent = aggregate(items, ["sku"], baskets="count(*)").where(f"baskets >= {needed}")
-    baskets = aggregate(lookup(items, frequent, "sku", "left_semi"), ["order_key"], items="collect_list(sku)")
-    baskets = scratch.keep(baskets.where("size(items) > 1").select("items"))
+        # Only a frequent SKU can be in a frequent set, so even a huge order is collected as a short list.
+        frequent = items.groupBy(F.col("sku").alias("frequent_sku")).count().where(F.col("count") >= needed)
+        baskets = scratch.keep(
+            # A null-safe join gets shuffles of its own, so adaptive execution can split a best seller.
+            items.join(frequent, F.col("sku").eqNullSafe(F.col("frequent_sku")), "left_semi")
+            .groupBy("order_key")
+            .agg(F.collect_list("sku").alias("items"))
+            .where(F.size("items") > 1)
+            .select("items")
+        )
 
-    # FP-growth takes its threshold as a share, and counts upwards from that share of its input.
-    share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    partitions = lines.sparkSession.sparkContext.defaultParallelism
-    sets = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
-    return sets.where(f"size(items) > 1 and freq >= {needed}").selectExpr(
-        "array_join(sort_array(items), '|') as skus",
-        "size(items) as set_size",
-        "freq as baskets",
-        f"freq / {all_baskets} as support",
-    )
+        # FP-growth takes its threshold as a share, and counts upwards from that share of its input.
+        share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
+        model = FPGrowth(minSupport=share, numPartitions=spark.sparkContext.defaultParallelism).fit(baskets)
+        sets = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+            F.array_join(F.sort_array("items"), "|").alias("skus"),
+            F.size("items").alias("set_size"),
+            F.col("freq").alias("baskets"),
+            (F.col("freq") / all_baskets).alias("support"),
+        )
+        return Scratch(spark).keep(sets)
 
 
-def recommendations(lines: DataFrame, cutoff: date, scratch: Scratch, places: int = 5) -> DataFrame:
-    """The SKUs to suggest next to each SKU, learned from the orders before ``cutoff``.
+def sku_recommendations(
+    spark: SparkSession, folder: str, cutoff: date = demo.TRAINING_CUTOFF, places: int = 5
+) -> DataFrame:
+    """Five products to suggest alongside each SKU, learned from the orders before ``cutoff``.
 
     A basket is read as one main product, its dearest, with the others bought to go with it. Each
     such attachment is a vote in both directions, so a basket's weight grows with its size and not
     with its square, and a bulk order cannot drown out the ordinary ones. Ties go to the better
-    seller, and best sellers fill the places that votes leave open. Reads from ``scratch``.
+    seller, and best sellers fill the places that votes leave open.
     """
-    sold = stored_lines(lines, ["business_date"]).where(f"business_date < {literal(cutoff)}")
-    items = scratch.keep(aggregate(sold, ["order_key", "sku"], price="max(base_price)"))
-    popularity = aggregate(items, ["sku"], baskets="count(*)")
-    best_sellers = popularity.orderBy(F.desc("baskets"), "sku").head(places + 1)
+    lines = LOADED_LINES.read(spark, folder)
+    sold = distinct_lines(lines, ["business_date"]).where(F.col("business_date") < cutoff)
+    with Scratch(spark) as scratch:
+        items = scratch.keep(sold.groupBy("order_key", "sku").agg(F.max("base_price").alias("price")))
+        popularity = items.groupBy("sku").agg(F.count("*").alias("baskets"))
+        best_sellers = [row.sku for row in popularity.orderBy(F.desc("baskets"), "sku").head(places + 1)]
+        fillers = F.explode(F.lit(best_sellers).cast("array<string>"))
+        fallbacks = popularity.select("sku", fillers.alias("suggested_sku"), F.lit(0).alias("vote"))
 
-    mains = aggregate(items, ["order_key"], main="max(struct(price, sku)).sku")
-    attachments = lookup(items, mains, "order_key").selectExpr(
-        "stack(2, sku, main, main, sku) as (sku, suggested_sku)", "1 as vote"
-    )
-    fillers = f"cast(array({', '.join(literal(row.sku) for row in best_sellers)}) as array<string>)"
-    fallbacks = popularity.selectExpr("sku", f"explode({fillers}) as suggested_sku", "0 as vote")
-    candidates = attachments.unionByName(fallbacks).where("sku <> suggested_sku")
-    votes = aggregate(candidates, ["sku", "suggested_sku"], votes="sum(vote)")
+        dearest = F.max(F.struct("price", "sku"))["sku"]
+        mains = items.groupBy(F.col("order_key").alias("basket")).agg(dearest.alias("main"))
+        attachments = items.join(mains, F.col("order_key").eqNullSafe(F.col("basket")), "left").select(
+            F.stack(F.lit(2), "sku", "main", "main", "sku").alias("sku", "suggested_sku"), F.lit(1).alias("vote")
+        )
 
-    rated = lookup(votes, popularity.withColumnRenamed("sku", "suggested_sku"), "suggested_sku")
-    place = "row_number() over (partition by sku order by votes desc, baskets desc, suggested_sku)"
-    return derive(rated, place=place).where(f"place <= {places}").select("sku", "place", "suggested_sku")
+        rated = popularity.withColumnRenamed("sku", "rated_sku")
+        best_first = Window.partitionBy("sku").orderBy(F.desc("votes"), F.desc("baskets"), "suggested_sku")
+        suggestions = (
+            attachments.unionByName(fallbacks)
+            .where(F.col("sku") != F.col("suggested_sku"))
+            .groupBy("sku", "suggested_sku")
+            .agg(F.sum("vote").alias("votes"))
+            .join(rated, F.col("suggested_sku").eqNullSafe(F.col("rated_sku")), "left")
+            .withColumn("place", F.row_number().over(best_first))
+            .where(F.col("place") <= places)
+        )
+        return Scratch(spark).keep(suggestions.select("sku", "place", "suggested_sku"))

@@ -11,44 +11,27 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.functions.keys import shop_or_null
-from orderlake.functions.values import literal
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
+from orderlake import demo
+from orderlake.functions.values import shop_or_null
 from orderlake.sinks.scratch import Scratch
-from orderlake.warehouse.stored import IS_PAID, IS_REJECTED, stored_orders
+from orderlake.warehouse.schema import LOADED_LINES
+from orderlake.warehouse.stored import ACCEPTED, REJECTED, distinct_orders
 
 _HASH_SLOTS = 2**14
 
-DECLINE_INPUTS = (
-    "payment_provider",
-    "card_brand",
-    "installments",
-    "order_total",
-    "sales_application",
-    "created_at",
-)
-DECLINE_FEATURES = {
-    "provider": "payment_provider",
-    "card": "coalesce(card_brand, 'no card')",
-    "channel": "sales_application",
-    "quarter_of_day": "string(hour(created_at) div 6)",
-    "installment_count": "double(least(coalesce(installments, 1), 48))",
-    # In steps of about a quarter of the amount, so that similar orders become one weighted example.
-    "log_total": "double(floor(4 * log1p(greatest(order_total, 0))))",
-    "total_unknown": "double(order_total is null)",
-}
-
+DECLINE_INPUTS = ("payment_provider", "card_brand", "installments", "order_total", "sales_application", "created_at")
 DELIVERY_INPUTS = ("region_code", "order_type", "sales_application", "shop_code")
-DELIVERY_FEATURES = {
-    "region": "region_code",
-    "type": "order_type",
-    "channel": "sales_application",
-    "shop": shop_or_null("shop_code"),
-    "partner_shop": f"double({shop_or_null('shop_code')} is not null)",
-}
+
+
+def payment_decline_model(
+    spark: SparkSession, folder: str, cutoff: date = demo.TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """Learn which payments get rejected, and score the orders from ``cutoff`` on."""
+    lines = LOADED_LINES.read(spark, folder)
+    return payment_declines(lines, cutoff, model_path or Scratch(spark).path("model"))
 
 
 def payment_declines(lines: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -56,37 +39,67 @@ def payment_declines(lines: DataFrame, cutoff: date, model_path: str) -> DataFra
 
     The model is saved in the new folder ``model_path``.
     """
-    orders = stored_orders(lines, ["business_date", "payment_status", *DECLINE_INPUTS])
-    decided = derive(orders.where(f"{IS_PAID} or {IS_REJECTED}"), rejected=IS_REJECTED, **DECLINE_FEATURES)
-    earlier, later = _split(decided, cutoff)
-    examples = aggregate(earlier, [*DECLINE_FEATURES, "double(rejected) as label"], weight="count(*)")
+    features = {
+        "provider": F.col("payment_provider"),
+        "card": F.coalesce("card_brand", F.lit("no card")),
+        "channel": F.col("sales_application"),
+        "quarter_of_day": F.floor(F.hour("created_at") / 6).cast("string"),
+        "installment_count": F.least(F.coalesce("installments", F.lit(1)), F.lit(48)).cast("double"),
+        # In steps of about a quarter of the amount, so that similar orders become one weighted example.
+        "log_total": F.floor(4 * F.log1p(F.greatest("order_total", F.lit(0)))).cast("double"),
+        "total_unknown": F.col("order_total").isNull().cast("double"),
+    }
+    decided = (
+        distinct_orders(lines, ["business_date", "payment_status", *DECLINE_INPUTS])
+        .where(F.col("payment_status").isin(ACCEPTED, REJECTED))
+        .withColumns({"rejected": F.col("payment_status") == REJECTED, **features})
+    )
+    examples = (
+        decided.where(F.col("business_date") < cutoff)
+        .groupBy(*features, F.col("rejected").cast("double").alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
+    later = decided.where(F.col("business_date") >= cutoff)
+
     learner = LogisticRegression(weightCol="weight", regParam=0.02, maxIter=50, tol=1e-4, family="binomial")
-    if not _train(examples, list(DECLINE_FEATURES), learner, model_path):
-        return later.selectExpr("order_key", "rejected", "0.5D as score")
+    if not _train(examples, list(features), learner, model_path):
+        return later.select("order_key", "rejected", F.lit(0.5).alias("score"))
     scored = PipelineModel.load(model_path).transform(later)
     return scored.select("order_key", "rejected", vector_to_array(scored.probability)[1].alias("score"))
 
 
-def delivery_days(lines: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """The predicted delivery time of each order from ``cutoff`` on, next to the known one if any.
+def delivery_days_model(
+    spark: SparkSession, folder: str, cutoff: date = demo.TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """Learn the promised delivery time, to fill it in where the source gave none.
 
-    The model is saved in the new folder ``model_path``.
+    Returns the prediction for each order from ``cutoff`` on, next to the known time if any. The model is
+    saved in the new folder ``model_path``.
     """
-    orders = stored_orders(lines, ["business_date", "delivery_days", *DELIVERY_INPUTS])
-    described = derive(orders, known_days="if(delivery_days > 0, delivery_days, null)", **DELIVERY_FEATURES)
-    earlier, later = _split(described, cutoff)
-    examples = aggregate(
-        earlier.where("known_days is not null"), list(DELIVERY_FEATURES), label="avg(known_days)", weight="count(*)"
+    lines = LOADED_LINES.read(spark, folder)
+    features = {
+        "region": F.col("region_code"),
+        "type": F.col("order_type"),
+        "channel": F.col("sales_application"),
+        "shop": shop_or_null("shop_code"),
+        "partner_shop": shop_or_null("shop_code").isNotNull().cast("double"),
+    }
+    orders = distinct_orders(lines, ["business_date", "delivery_days", *DELIVERY_INPUTS]).withColumns(
+        {"known_days": F.when(F.col("delivery_days") > 0, F.col("delivery_days")), **features}
+    )
+    examples = (
+        orders.where((F.col("business_date") < cutoff) & F.col("known_days").isNotNull())
+        .groupBy(*features)
+        .agg(F.avg("known_days").alias("label"), F.count("*").alias("weight"))
     )
+    later = orders.where(F.col("business_date") >= cutoff)
+
+    model_path = model_path or Scratch(spark).path("model")
     learner = LinearRegression(weightCol="weight", regParam=0.02, maxIter=50, tol=1e-4, solver="l-bfgs")
-    if not _train(examples, list(DELIVERY_FEATURES), learner, model_path):
-        return later.selectExpr("order_key", "known_days", "0D as predicted_days")
+    if not _train(examples, list(features), learner, model_path):
+        return later.select("order_key", "known_days", F.lit(0.0).alias("predicted_days"))
     scored = PipelineModel.load(model_path).transform(later)
-    return scored.selectExpr("order_key", "known_days", "greatest(prediction, 0D) as predicted_days")
-
-
-def _split(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    return orders.where(f"business_date < {literal(cutoff)}"), orders.where(f"business_date >= {literal(cutoff)}")
+    return scored.select("order_key", "known_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days"))
 
 
 def _train(examples: DataFrame, features: list[str], learner: Estimator, model_path: str) -> bool:

@@ -2,18 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from orderlake.functions.times import whole_seconds
-from orderlake.functions.values import literal
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
-from orderlake.operators.sequences import time_gaps
-from orderlake.plans.incremental import JOB_NAME
+from orderlake import demo
+from orderlake.plans.loads import INCREMENTAL_JOB
+from orderlake.warehouse.schema import LOAD_RUNS
 
 STALE_SECONDS = 900
 
-_IS_INCREMENTAL = f"contains(report, {literal(JOB_NAME)})"
+
+def load_freshness(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK) -> DataFrame:
+    """Whether the incremental load is stuck, judged by the age of its newest logged run."""
+    return freshness(LOAD_RUNS.read(spark, folder), clock)
 
 
 def freshness(runs: DataFrame, clock: datetime, limit: int = STALE_SECONDS) -> DataFrame:
@@ -21,26 +22,52 @@ def freshness(runs: DataFrame, clock: datetime, limit: int = STALE_SECONDS) -> D
 
     There is no row if no such run was ever logged.
     """
-    latest = aggregate(runs.where(_IS_INCREMENTAL), [], start_time="max(start_time)")
-    age = whole_seconds("start_time", literal(clock))
-    return derive(latest.where("start_time is not null"), age_seconds=age, blocked=f"{age} > {limit}")
+    now = F.lit(clock.isoformat()).cast("timestamp_ntz")
+    return (
+        runs.where(F.col("report").contains(INCREMENTAL_JOB))
+        .agg(F.max("start_time").alias("start_time"))
+        .where(F.col("start_time").isNotNull())
+        .withColumn("age_seconds", (now - F.col("start_time")).cast("bigint"))
+        .withColumn("blocked", F.col("age_seconds") > limit)
+    )
 
 
-def load_gaps(runs: DataFrame, limit: int = STALE_SECONDS) -> DataFrame:
+def load_gaps(spark: SparkSession, folder: str, limit: int = STALE_SECONDS) -> DataFrame:
     """Every period of more than ``limit`` seconds in which no incremental run started."""
-    return time_gaps(runs.where(_IS_INCREMENTAL), "start_time", limit)
+    runs = LOAD_RUNS.read(spark, folder)
+    return time_gaps(runs.where(F.col("report").contains(INCREMENTAL_JOB)), "start_time", limit)
+
+
+def time_gaps(rows: DataFrame, time: str, seconds: int) -> DataFrame:
+    """Neighbouring times more than ``seconds`` apart: ``gap_start``, ``gap_end``, ``gap_seconds``.
+
+    Each day is searched by itself, so only a row per day passes through the window that spans them all.
+    """
+    since_epoch = (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+    # No gap fits inside a slot this short, so a slot's first and last time stand for all of it.
+    placed = rows.withColumns({"day": F.col(time).cast("date"), "slot": F.floor(since_epoch / max(seconds, 1))})
+    slots = placed.groupBy("day", "slot").agg(F.min(time).alias("opened"), F.max(time).alias("closed"))
+    days = placed.groupBy("day").agg(F.min(time).alias("opened"), F.max(time).alias("closed"))
+    within_days = slots.select(F.lag("closed").over(Window.partitionBy("day").orderBy("slot")), "opened")
+    across_days = days.select(F.lag("closed").over(Window.orderBy("day")), "opened")
+    return (
+        within_days.union(across_days)
+        .toDF("gap_start", "gap_end")
+        .withColumn("gap_seconds", (F.col("gap_end") - F.col("gap_start")).cast("bigint"))
+        .where(F.col("gap_seconds") > seconds)
+    )
 
 
-def run_health(runs: DataFrame, limit: int = STALE_SECONDS) -> DataFrame:
+def run_health(spark: SparkSession, folder: str, limit: int = STALE_SECONDS) -> DataFrame:
     """Runs, failures, volume and duration per day and job. A row that was logged twice counts once."""
-    return aggregate(
-        runs.distinct(),
-        ["cast(start_time as date) as run_date", "substring_index(report, ' - ', 1) as job"],
-        runs="count(*)",
-        failed_runs="count_if(failed)",
-        empty_runs="count_if(not failed and records = 0)",
-        records="sum(records)",
-        mean_seconds="avg(execution_time)",
-        max_seconds="max(execution_time)",
-        slow_runs=f"count_if(execution_time > {limit})",
+    runs = LOAD_RUNS.read(spark, folder).distinct()
+    run_date, job = F.col("start_time").cast("date"), F.substring_index("report", " - ", 1)
+    return runs.groupBy(run_date.alias("run_date"), job.alias("job")).agg(
+        F.count("*").alias("runs"),
+        F.count_if("failed").alias("failed_runs"),
+        F.count_if(~F.col("failed") & (F.col("records") == 0)).alias("empty_runs"),
+        F.sum("records").alias("records"),
+        F.avg("execution_time").alias("mean_seconds"),
+        F.max("execution_time").alias("max_seconds"),
+        F.count_if(F.col("execution_time") > limit).alias("slow_runs"),
     )

@@ -1,7 +1,6 @@
-"""Adding, aligning and stacking columns by name."""
+"""Declared schemas, and checking rows against them before they are stored."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +13,6 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())
 
 
-def derive(rows: DataFrame, **columns: str) -> DataFrame:
-    """``withColumns`` with the expressions given as SQL text."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-
-
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     present = set(rows.columns)
     absent = [name for name in names if name not in present]
@@ -29,15 +23,7 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns, in its order and cast to its types."""
     require_columns(rows, schema)
+    if rows.dtypes == list(schema.items()):
+        return rows
     types = dict(rows.dtypes)
-    return rows.selectExpr(
-        *(
-            f"`{name}`" if types[name] == wanted else f"cast(`{name}` as {wanted}) as `{name}`"
-            for name, wanted in schema.items()
-        )
-    )
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    return rows.select([name if types[name] == wanted else F.col(name).cast(wanted) for name, wanted in schema.items()])

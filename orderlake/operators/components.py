@@ -7,9 +7,8 @@ is only ever aggregated, never collected.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
 from orderlake.sinks.scratch import Scratch
 
 # Under one ranking a star collapses in two passes, where a new ranking each time would only halve it.
@@ -27,25 +26,29 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         while not edges.isEmpty():
             merges.append(passes.keep(_choose_representatives(edges, seed=len(merges) // PASSES_PER_HASH)))
             edges = passes.keep(_simplified(_contracted(edges, merges[-1])))
-        components = merges.pop() if merges else edges.selectExpr("a as node", "b as component")
+        components = merges.pop() if merges else edges.toDF("node", "component")
         for earlier in reversed(merges):
-            later = components.selectExpr("node as component", "component as final")
-            components = lookup(earlier, later, "component").selectExpr(
-                "node", "coalesce(final, component) as component"
+            later = components.toDF("component", "final")
+            components = earlier.join(later, "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
             )
         return scratch.keep(components)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
+    loopless = edges.where(F.col("a") != F.col("b"))
+    return loopless.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = f"least(struct(xxhash64({seed}, a) as rank, a as id), struct(xxhash64({seed}, b) as rank, b as id))"
-    offers = edges.selectExpr("explode(array(a, b)) as node", f"{first_end} as offer")
-    return aggregate(offers, ["node"], component="min(offer).id")
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    half = lookup(edges, merge.toDF("a", "new_a"), "a")
-    return lookup(half, merge.toDF("b", "new_b"), "b").selectExpr("new_a as a", "new_b as b")
+    return (
+        edges.join(merge.toDF("a", "new_a"), "a", "left")
+        .join(merge.toDF("b", "new_b"), "b", "left")
+        .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+    )

@@ -4,39 +4,33 @@ These are aggregations rather than windows: each task sends on one row per key,
 most of the table costs no more than any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """``groupBy(keys).agg(...)`` with keys and named measures given as SQL text."""
-    named = [F.expr(f"{sql} as `{name}`") for name, sql in measures.items()]
-    return rows.groupBy(*map(F.expr, keys)).agg(*named)
-
-
 def newest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], /, **measures: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], /, **measures: Column
 ) -> DataFrame:
     """For each key, ``columns`` of the row that sorts last by ``order``, and any ``measures``."""
-    return _extreme_row("max", rows, keys, order, columns, measures)
+    return _extreme_row(F.max, rows, keys, order, columns, measures)
 
 
 def oldest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For each key, ``columns`` of the row that sorts first by ``order``."""
-    return _extreme_row("min", rows, keys, order, columns, {})
+    return _extreme_row(F.min, rows, keys, order, columns, {})
 
 
 def _extreme_row(
-    function: str,
+    extreme: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
-    measures: Mapping[str, str],
+    measures: Mapping[str, Column],
 ) -> DataFrame:
     # One struct is faster than max_by's two, and it also settles ties the same way every time.
-    row = f"{function}(struct({', '.join(dict.fromkeys([*order, *columns]))}))"
-    chosen = aggregate(rows, keys, _row=row, **measures)
-    return chosen.selectExpr(*keys, *(f"_row.{name}" for name in columns), *measures)
+    row = extreme(F.struct(*dict.fromkeys([*order, *columns])))
+    chosen = rows.groupBy(*keys).agg(row.alias("_row"), *(measure.alias(name) for name, measure in measures.items()))
+    return chosen.select(*keys, *(f"_row.{name}" for name in columns), *measures)

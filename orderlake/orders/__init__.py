@@ -1,6 +1,5 @@
 """From landed responses to orders, lines, payments, shipments and the order-line table.
 
-The ``with_*`` functions add columns to any frame that has an ``order_key``. Each reduces its own
-responses to few rows per order before it joins, so an order that was fetched millions of times
-never skews a join.
+Every job reduces its responses to one row per order before it joins, so an order that was fetched
+millions of times never skews a join.
 """

@@ -1,24 +1,31 @@
-"""An order's *dossier*: one row with everything that its rows in the order-line table are built from.
+"""Gathering the responses that an order needs, and finding those that have not landed in a usable state.
 
-It has a column for each of the order's entities, a map for each linked entity, and the flag
-``corrupt`` if the current body of any of these is.
+Keys in an order's own responses lead to follow-up requests, its *links*. An order's *dossier* is one row
+with everything that its rows in the order-line table are built from: a column for each of its entities,
+a map for each linked entity, and the flag ``corrupt`` if the current body of any of these is.
+
+Many orders may ask for one link. Joins on that key are null-safe, which gives them shuffles of their
+own in which adaptive execution can split a hot key.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.operators.columns import derive
-from orderlake.orders.attributes import CODE_ENTITIES
-from orderlake.orders.links import LINK_KEYS, LINKING_ENTITIES, with_links
+from orderlake.functions.values import at_greatest
+from orderlake.orders.headers import current_headers, listed_orders
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities
+from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, mark_corrupt, payload
 from orderlake.sources.entities import Entity
-from orderlake.sources.responses import decode_current, link_requests
+from orderlake.sources.responses import current_records, decode_current, is_about, of_current
+from orderlake.sources.tables import PAGES_DDL, RESPONSES_DDL
 
 # What the order-line table is built from: the entities of an order, and those that they link to.
 REQUIRED_ENTITIES = (
-    *CODE_ENTITIES,
+    *entities.CODE_ENTITIES,
     entities.USER.only("tax_id", "mobile"),
     entities.PAYMENT_INFO,
     entities.DELIVERY_ADDRESS.only("address_id", "address_key"),
@@ -34,7 +41,15 @@ LINKED_ENTITIES = (
     entities.REGION.only("region_code"),
 )
 
-# The same, with no more fields than it takes to tell whether a dossier is corrupt. Parquet needs one per record.
+# The entities that hold the keys of the links, with no other fields.
+LINKING_ENTITIES = (
+    entities.ENTRIES.only("entry_key"),
+    entities.PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"),
+    entities.CONSIGNMENTS.only("consignment_code"),
+    entities.DELIVERY_ADDRESS.only("address_id"),
+)
+
+# No more fields than it takes to tell whether a dossier is corrupt. Parquet needs one per record.
 _LINKING = {entity.name: entity for entity in LINKING_ENTITIES}
 OUTLINE = {
     "own": [_LINKING.get(entity.name, entity.only(min(entity.fields))) for entity in REQUIRED_ENTITIES],
@@ -45,9 +60,60 @@ Finder = Callable[[DataFrame], DataFrame]
 """Takes a table of ``parent_key`` and returns at least all responses for those keys."""
 
 
-def all_dossiers(responses: DataFrame, links: DataFrame) -> DataFrame:
-    """The dossier of every order that has a response, with one scan of each table."""
-    return _completed(decode_current(responses, REQUIRED_ENTITIES, list_corrupt=True), links, LINKED_ENTITIES)
+def deciding_code() -> Column:
+    """The code of the transaction whose entries settle the order: the first of the latest."""
+    return F.get(at_greatest(F.col("paymentTransactions"), "payment_at"), 0)["transaction_code"]
+
+
+@cache
+def link_requests(*linked: Entity) -> Column:
+    """An array of the distinct (``entity``, ``parent_key``) that an order's own records lead to."""
+    keys = {
+        "product": F.col("entries.entry_key"),
+        "paymentEntries": F.array(deciding_code()),
+        "consignmentStatus": F.col("consignments.consignment_code"),
+        "region": F.array("deliveryAddress.address_id"),
+    }
+
+    def requests(name: str) -> Column:
+        distinct = F.array_distinct(F.array_compact(keys[name]))
+        return F.transform(distinct, lambda key: F.struct(F.lit(name).alias("entity"), key.alias("parent_key")))
+
+    return F.flatten(F.array_compact(F.array(*(requests(entity.name) for entity in linked))))
+
+
+def order_links(responses: DataFrame) -> DataFrame:
+    """Each order's follow-up requests: ``order_key``, ``entity`` and ``parent_key``."""
+    linking = current_records(responses, "order_key", *LINKING_ENTITIES)
+    return linking.select("order_key", F.inline(link_requests(*LINKED_ENTITIES)))
+
+
+def with_links(records: DataFrame, links: DataFrame, linked: Sequence[Entity]) -> DataFrame:
+    """Add to each order's own records a map from key to record, unless that is missing, per ``linked`` entity.
+
+    ``corrupt_link`` tells whether any of those responses is corrupt. An order's records travel beside its
+    own requests, so however many entities there are, both sides are read once and joined once.
+    """
+    about, names = F.col("entity"), [entity.name for entity in linked]
+    own = F.struct(*(name for name in records.columns if name != "order_key"))
+    itself = F.struct(F.lit(None).cast("string").alias("entity"), F.col("order_key").alias("parent_key"))
+    requests = (
+        records.select("order_key", own.alias("own"), F.array_append(link_requests(*linked), itself).alias("wanted"))
+        .select("order_key", "own", F.inline_outer("wanted"))
+        .withColumn("own", F.when(about.isNull(), F.col("own")))
+    )
+    answers = decode_current(links, linked, list_corrupt=True).withColumnRenamed("parent_key", "answered_key")
+    pairs = {name: F.when((about == name) & F.col(name).isNotNull(), F.struct("parent_key", name)) for name in names}
+    return (
+        requests.join(answers, F.col("parent_key").eqNullSafe(F.col("answered_key")), "left")
+        .groupBy("order_key")
+        .agg(
+            F.any_value("own", True).alias("own"),
+            (F.count_if(F.array_contains("corrupt", about)) > 0).alias("corrupt_link"),
+            *(F.map_from_entries(F.collect_list(pair)).alias(name) for name, pair in pairs.items()),
+        )
+        .select("order_key", "own.*", *names, "corrupt_link")
+    )
 
 
 def gather_dossiers(
@@ -62,13 +128,74 @@ def gather_dossiers(
 
     What these do not need is dropped before it is shuffled or decoded, so a load costs what it holds.
     """
-    responses = find_responses(orders.selectExpr("order_key as parent_key"))
+    responses = find_responses(orders.select(F.col("order_key").alias("parent_key")))
     records = scratch.keep(decode_current(responses, own, list_corrupt=True))
-    requests = link_requests({entity.name: LINK_KEYS[entity.name] for entity in linked})
-    links = find_links(records.selectExpr(f"explode({requests}.parent_key) as parent_key"))
-    return orders.join(_completed(records, links, linked), "order_key", "left")
+    links = find_links(records.select(F.explode(link_requests(*linked)["parent_key"]).alias("parent_key")))
+    dossiers = (
+        with_links(records.withColumnRenamed("parent_key", "order_key"), links, linked)
+        .withColumn("corrupt", (F.size("corrupt") > 0) | F.col("corrupt_link"))
+        .drop("corrupt_link")
+    )
+    return orders.join(dossiers, "order_key", "left")
+
+
+def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests to repeat because an entity of a listed order is absent or corrupt."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    return unanswered_entities(current_headers(pages, ["business_date"]), responses)
+
+
+def link_refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The follow-up requests to repeat because their answer is absent or corrupt."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+    return unanswered_links(listed_orders(pages), responses, links)
+
+
+def unanswered_entities(orders: DataFrame, responses: DataFrame) -> DataFrame:
+    """The required entities of some orders that never landed or whose current body is corrupt."""
+    names = F.lit([entity.name for entity in REQUIRED_ENTITIES])
+    expected = orders.select(F.col("order_key").alias("parent_key"), F.explode(names).alias("entity"), "business_date")
+    required = responses.where(is_about(*REQUIRED_ENTITIES))
+    return _unanswered(expected, required).withColumnRenamed("parent_key", "order_key")
+
+
+def unanswered_links(orders: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
+    """The absent or corrupt links of some orders, each with the number of ``orders`` that wait for it."""
+    needed = order_links(responses).join(orders, "order_key", "left_semi")
+    return _unanswered(needed.groupBy("parent_key", "entity").agg(F.count("*").alias("orders")), links)
+
+
+def _unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    checked = mark_corrupt(responses).distinct()
+    landed = checked.groupBy("parent_key", "entity").agg(
+        F.count("*").alias("attempts"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        of_current("corrupt").alias("corrupt"),
+    )
+    return (
+        requests.join(landed, ["parent_key", "entity"], "left")
+        .where(F.col("corrupt").isNull() | F.col("corrupt"))
+        .select(
+            *requests.columns,
+            F.when(F.col("corrupt"), "corrupt").otherwise("absent").alias("reason"),
+            F.coalesce("attempts", F.lit(0)).alias("attempts"),
+            "last_fetched_at",
+        )
+    )
+
+
+def count_answers(responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Per order, how many of the requests it needs, direct or linked, have current ``answers`` with a payload."""
 
+    def usable(rows: DataFrame) -> DataFrame:
+        current = rows.groupBy("parent_key", "entity").agg(of_current("body").alias("body"))
+        return decode_bodies(current, {"body": ANY_PAYLOAD}, usable=payload().isNotNull())
 
-def _completed(records: DataFrame, links: DataFrame, linked: Sequence[Entity]) -> DataFrame:
-    dossiers = with_links(records.withColumnRenamed("parent_key", "order_key"), links, linked)
-    return derive(dossiers, corrupt="size(corrupt) > 0 or corrupt_link").drop("corrupt_link")
+    own = usable(responses.where(is_about(*REQUIRED_ENTITIES))).withColumnRenamed("parent_key", "order_key")
+    answers = usable(links).withColumnsRenamed({"parent_key": "answered_key", "entity": "answered_entity"})
+    same_request = F.col("parent_key").eqNullSafe(F.col("answered_key")) & (F.col("entity") == F.col("answered_entity"))
+    linked = order_links(responses).join(answers, same_request, "left").select(own.columns)
+    return own.unionByName(linked).groupBy("order_key").agg(F.count_if("usable").alias("answers"))

@@ -1,24 +1,39 @@
-"""The order-line table.
+"""The order-line table, and the lines, payments and shipments that it is made of.
 
 Usually an order has one row per line. Strictly it has one per line, tied latest transaction, tied
 final payment entry and distinct pair of shipment dates, so order amounts must not be summed over
 rows: ``warehouse.stored`` undoes the repetition.
+
+The larger expressions are cached, so that a streaming load does not build them anew for every micro-batch.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from orderlake.functions.values import literal
-from orderlake.operators.columns import conform, derive
-from orderlake.operators.fan_out import fan_out
-from orderlake.operators.privacy import hash_identifiers
-from orderlake.orders.attributes import CODE_ENTITIES, COUPON_SLOTS
-from orderlake.orders.lines import DISTINCT_LINES, by_line
-from orderlake.orders.payments import BY_PAYMENT
-from orderlake.orders.shipments import BY_SHIPMENT_DATES
-from orderlake.sources.entities import PAYMENT_INFO, REGION, USER
-from orderlake.sources.responses import unpack
+from orderlake import demo
+from orderlake.catalog.products import with_category_levels
+from orderlake.functions.times import SHOP_ZONE
+from orderlake.functions.values import at_greatest, segment
+from orderlake.orders.dossier import LINKED_ENTITIES, REQUIRED_ENTITIES, with_links
+from orderlake.orders.headers import coupon_columns, current_headers, hash_identifiers, listed_orders
+from orderlake.sources.entities import (
+    CODE_ENTITIES,
+    CONSIGNMENT_STATUS,
+    CONSIGNMENTS,
+    ENTRIES,
+    LINE_PRODUCT,
+    PAYMENT_ENTRIES,
+    PAYMENT_INFO,
+    PAYMENT_TRANSACTIONS,
+    REGION,
+    USER,
+)
+from orderlake.sources.responses import current_records, scan_children, unpack
+from orderlake.sources.tables import PAGES_DDL, RESPONSES_DDL
 from orderlake.warehouse.schema import LINE_SCHEMA
 
 FACT_HEADER_COLUMNS = (
@@ -33,17 +48,22 @@ FACT_HEADER_COLUMNS = (
     "order_discount",
 )
 
-# A hash of what tells rows apart, not a random id: a retried task must produce the same rows.
-_ROW_ID = """left(sha2(concat_ws('|',
-    order_key, coalesce(pos, -1), coalesce(transaction_pos, -1), coalesce(entry_pos, -1),
-    coalesce(string(consignment_created_at), ''), coalesce(string(shipped_at), ''), loaded_at, business_date
-), 256), 32)"""
+LINE_AMOUNTS = ("quantity", "line_total", "base_price")
+LINE_DISCOUNTS = ("entry_discount", "internal_discount")
+PRODUCT_DETAILS = tuple(name for name in LINE_PRODUCT.fields if name != "sku")
 
 
-def row_count() -> str:
-    """How many rows an order has: one for every combination of its shipment dates, payments and lines."""
-    lists = (BY_SHIPMENT_DATES.records, *(part.records for part in BY_PAYMENT), DISTINCT_LINES)
-    return " * ".join(f"greatest(array_size({records}), 1L)" for records in lists)
+def order_fact(
+    spark: SparkSession, folder: str, salt: str = demo.SALT, clock: datetime = demo.CLOCK, zone: str = SHOP_ZONE
+) -> DataFrame:
+    """The 48-column order-line table for every listed order, with personal identifiers hashed."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+
+    headers = current_headers(pages, FACT_HEADER_COLUMNS, zone)
+    dossiers = with_links(current_records(responses, "order_key", *REQUIRED_ENTITIES), links, LINKED_ENTITIES)
+    return fact_rows(headers.join(dossiers, "order_key", "left"), salt=salt, clock=clock)
 
 
 def fact_rows(orders: DataFrame, *, salt: str, clock: datetime) -> DataFrame:
@@ -52,12 +72,241 @@ def fact_rows(orders: DataFrame, *, salt: str, clock: datetime) -> DataFrame:
     Every order gets at least one. Each is fanned out where it lies, with no further join or shuffle.
     """
     customer = USER.only("tax_id", "mobile")
-    hashed = hash_identifiers(unpack(orders, customer), [*customer.fields, "email"], salt)
-    own = {name: name for name in hashed.columns if name in LINE_SCHEMA or name == "order_key"}
-    for entity in (*CODE_ENTITIES, PAYMENT_INFO):
-        own |= entity.or_placeholders(f"{entity.name} is null", entity.name)
-    region = "region[deliveryAddress.address_id]"
-    own |= REGION.only("region_code").or_placeholders(f"{region} is null", region)
-    own |= COUPON_SLOTS | {"loaded_at": literal(clock)}
-    rows = fan_out(hashed, own, BY_SHIPMENT_DATES, *BY_PAYMENT, by_line(["commercial_name"]))
-    return conform(derive(rows, row_id=_ROW_ID), LINE_SCHEMA)
+    located = orders.withColumn("region", F.col("region")[F.col("deliveryAddress.address_id")])
+    unpacked = unpack(located, customer, PAYMENT_INFO, REGION.only("region_code"), *CODE_ENTITIES)
+    hashed = hash_identifiers(unpacked, [*customer.fields, "email"], salt)
+    # All lists are built in one step, so that the generators below compile into one loop that copies none.
+    prepared = hashed.withColumns(
+        {
+            **coupon_columns(),
+            **_shipment_lists(),
+            "gift_mask": _gift_mask(),
+            "loaded_at": F.lit(clock.isoformat()).cast("timestamp_ntz"),
+            "date_pairs": _shipment_dates(),
+            "attempts": _latest_attempts(),
+            "finals": _deciding_entries(),
+            "lines": _lines_with_products(),
+        }
+    )
+    repeated = prepared.select(
+        "order_key",
+        *(name for name in prepared.columns if name in LINE_SCHEMA),
+        F.explode_outer("date_pairs").alias("dates"),
+        F.explode_outer("attempts").alias("attempt"),
+        F.explode_outer("finals").alias("final"),
+        F.explode_outer("lines").alias("line"),
+    )
+
+    # A hash of what tells rows apart, not a random id: a retried task must produce the same rows.
+    positions = [F.coalesce(f"{record}.pos", F.lit(-1)) for record in ("line.sent", "attempt", "final")]
+    created_at, shipped_at = F.col("dates.consignment_created_at"), F.col("dates.shipped_at")
+    dates = [F.coalesce(time.cast("string"), F.lit("")) for time in (created_at, shipped_at)]
+    identity = F.concat_ws("|", "order_key", *positions, *dates, "loaded_at", "business_date")
+    rows = repeated.withColumns(
+        {
+            **PAYMENT_TRANSACTIONS.or_placeholders("attempt"),
+            **PAYMENT_ENTRIES.or_placeholders("final"),
+            **_line_columns(["commercial_name"]),
+            "consignment_created_at": created_at,
+            "row_id": F.substring(F.sha2(identity, 256), 1, 32),
+        }
+    )
+    return rows.select(*LINE_SCHEMA)
+
+
+def row_count() -> Column:
+    """How many rows an order has: one for every combination of its shipment dates, payments and lines."""
+    dates, attempts, finals, lines = (
+        F.greatest(F.array_size(records), F.lit(1)).cast("bigint")
+        for records in (_shipment_dates(), _latest_attempts(), _deciding_entries(), _distinct_entries())
+    )
+    return dates * attempts * finals * lines
+
+
+# Lines and their products.
+
+
+def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's distinct lines with SKU, amounts, discounts and the order's gift mask."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    return (
+        current_records(responses, "order_key", ENTRIES)
+        .withColumn("gift_mask", _gift_mask())
+        .select("order_key", "gift_mask", F.inline(_distinct_entries()))
+        .withColumn("sku", segment("entry_key", 4))
+        .select("order_key", "pos", "entry_key", "sku", *LINE_AMOUNTS, *LINE_DISCOUNTS, "gift_mask")
+    )
+
+
+def line_products(spark: SparkSession, folder: str, details: Sequence[str] = PRODUCT_DETAILS) -> DataFrame:
+    """The lines of each listed order with their products' details, or one line of zeros."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+
+    records = with_links(current_records(responses, "order_key", ENTRIES), links, [LINE_PRODUCT.only("sku", *details)])
+    return (
+        listed_orders(pages)
+        .join(records, "order_key", "left")
+        .select("order_key", _gift_mask().alias("gift_mask"), _lines_with_products().alias("lines"))
+        .withColumn("line", F.explode_outer("lines"))
+        .withColumns(_line_columns(details))
+        .select("order_key", "line.sent.pos", "sku", *LINE_AMOUNTS, "gift_mask", *details)
+    )
+
+
+def order_category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The category levels of every line whose product is known."""
+    catalog = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+    sold = line_products(spark, folder, ["product_key"]).select("order_key", "pos", "sku", "product_key")
+    return with_category_levels(sold.where(F.col("product_key").isNotNull()), catalog).drop("product_key")
+
+
+@cache
+def _distinct_entries() -> Column:
+    """An order's entries without those that repeat an earlier one's key and amounts. Nulls are equal."""
+    fields = ("entry_key", *LINE_AMOUNTS, *LINE_DISCOUNTS)
+    compared = F.transform("entries", lambda entry: F.struct(*(entry[name] for name in fields)))
+
+    def first_of_each(seen: Column) -> Column:
+        return F.filter("entries", lambda _, pos: F.array_position(seen, seen[pos]) == pos + 1)
+
+    # Passed through an array of one, the compared values are built once and not again for every entry.
+    return F.transform(F.array(compared), first_of_each)[0]
+
+
+@cache
+def _lines_with_products() -> Column:
+    def with_product(sent: Column) -> Column:
+        return F.struct(sent.alias("sent"), F.col("product")[sent["entry_key"]].alias("product"))
+
+    return F.transform(_distinct_entries(), with_product)
+
+
+@cache
+def _gift_mask() -> Column:
+    """A 1 or 0 for every entry as it was sent, or ``na`` for an order without lines."""
+    flags = F.transform("entries.gift", lambda gift: F.when(gift, "1").otherwise("0"))
+    return F.when(F.array_size("entries") > 0, F.array_join(flags, "|")).otherwise("na")
+
+
+def _line_columns(details: Sequence[str]) -> dict[str, Column]:
+    """The columns of an exploded ``line``, with zeros if there is none. A product counts if its code is the SKU."""
+    sku, product = segment("line.sent.entry_key", 4), F.col("line.product")
+    return {
+        "sku": sku,
+        **ENTRIES.only(*LINE_AMOUNTS).or_placeholders("line.sent"),
+        **{name: F.when(product["sku"] == sku, product[name]) for name in details},
+    }
+
+
+# Payments. An order has transactions (attempts), and each of those has entries.
+
+
+def latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's most recent payment transactions, ties included."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    transactions = current_records(responses, "order_key", PAYMENT_TRANSACTIONS)
+    return transactions.select("order_key", F.inline(_latest_attempts()))
+
+
+def latest_payment_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment transaction's most recent entries, ties included."""
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+    entries = current_records(links, "transaction_code", PAYMENT_ENTRIES)
+    return entries.select("transaction_code", F.inline(at_greatest(F.col("paymentEntries"), "payment_entry_at")))
+
+
+def payment_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's latest transactions, with the final entries of the first of them.
+
+    Without ties that is one row. A side that has no rows is filled with placeholders.
+    """
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+
+    records = with_links(current_records(responses, "order_key", PAYMENT_TRANSACTIONS), links, [PAYMENT_ENTRIES])
+    return (
+        listed_orders(pages)
+        .join(records, "order_key", "left")
+        .select("order_key", _latest_attempts().alias("attempts"), _deciding_entries().alias("finals"))
+        .select("order_key", F.explode_outer("attempts").alias("attempt"), F.explode_outer("finals").alias("final"))
+        .withColumns({"transaction_pos": F.col("attempt.pos"), "entry_pos": F.col("final.pos")})
+        .withColumns(PAYMENT_TRANSACTIONS.or_placeholders("attempt"))
+        .withColumns(PAYMENT_ENTRIES.or_placeholders("final"))
+        .drop("attempt", "final")
+    )
+
+
+@cache
+def _latest_attempts() -> Column:
+    return at_greatest(F.col("paymentTransactions"), "payment_at")
+
+
+@cache
+def _deciding_entries() -> Column:
+    """The final entries of the deciding transaction, which is the only one in the map ``paymentEntries``."""
+    finals = F.transform(F.map_values("paymentEntries"), lambda entries: at_greatest(entries, "payment_entry_at"))
+    return F.get(finals, 0)
+
+
+# Consignments: the parcels in which an order is shipped.
+
+
+def consignment_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shipment with its status, tracking, invoice and open ERP error."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+
+    statuses = current_records(links, "status_of", CONSIGNMENT_STATUS)
+    parcels = (
+        scan_children(responses, "order_key", CONSIGNMENTS)
+        .withColumn("erp_message", _open_error(F.struct("tracking_id", "erp_message")))
+        # A null-safe join gets shuffles of its own, so adaptive execution can split a placeholder code.
+        .join(statuses, F.col("consignment_code").eqNullSafe(F.col("status_of")), "left")
+    )
+    return unpack(parcels.drop("status_of"), CONSIGNMENT_STATUS)
+
+
+def consignment_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's shipments as aligned pipe-joined lists, once per distinct pair of dates."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+
+    records = with_links(current_records(responses, "order_key", CONSIGNMENTS), links, [CONSIGNMENT_STATUS])
+    lists = _shipment_lists()
+    return (
+        listed_orders(pages)
+        .join(records, "order_key", "left")
+        .withColumns({**lists, "date_pairs": _shipment_dates()})
+        .select("order_key", F.inline_outer("date_pairs"), *lists)
+    )
+
+
+def _open_error(parcel: Column) -> Column:
+    """An ERP error is history once there is a tracking id."""
+    return F.when(parcel["tracking_id"].isNull(), parcel["erp_message"])
+
+
+@cache
+def _shipment_dates() -> Column:
+    return F.array_distinct(F.arrays_zip("consignments.consignment_created_at", "consignments.shipped_at"))
+
+
+@cache
+def _shipment_lists() -> dict[str, Column]:
+    """A value per parcel, joined with ``|``. Nulls are written ``na`` so that the lists stay aligned."""
+    parcels, statuses = F.col("consignments"), F.col("consignmentStatus")
+    lists = {
+        "consignment_codes": parcels["consignment_code"],
+        "erp_codes": parcels["erp_code"],
+        "tracking_ids": parcels["tracking_id"],
+        "invoice_numbers": parcels["invoice_number"],
+        "invoice_series": parcels["invoice_series"],
+        "erp_messages": F.transform(parcels, _open_error),
+        "consignment_status": F.transform(parcels, lambda parcel: statuses[parcel["consignment_code"]]["status"]),
+    }
+    shipped = F.array_size(parcels) > 0
+    return {name: F.when(shipped, F.array_join(values, "|", "na")).otherwise("na") for name, values in lists.items()}

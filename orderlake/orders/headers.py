@@ -1,14 +1,35 @@
-"""Order headers. Listings overlap, so an order has many *sightings*, of which the last counts."""
+"""Order headers, and what an order has one of: customer, payment plan, status codes, coupons and region.
+
+Listings overlap, so an order has many *sightings*, of which the last counts.
+
+Many orders share an address or a region. Joins on those keys are null-safe, which gives them shuffles
+of their own in which adaptive execution can split a hot key.
+"""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.functions.keys import order_key, shop_or_null
+from orderlake import demo
 from orderlake.functions.times import SHOP_ZONE, business_day
+from orderlake.functions.values import order_key, segment, shop_or_null
 from orderlake.operators.groups import newest
-from orderlake.sources.entities import LISTED_ORDER
+from orderlake.sources.entities import (
+    CODE_ENTITIES,
+    COUNTRY,
+    COUPON_CODES,
+    DELIVERY_ADDRESS,
+    DISCOUNTS,
+    LISTED_ORDER,
+    PAYMENT_INFO,
+    REGION,
+    USER,
+)
 from orderlake.sources.listings import listed_elements
+from orderlake.sources.responses import current_records, scan_entities, unpack
+from orderlake.sources.tables import PAGES_DDL, RESPONSES_DDL
 
 HEADER_COLUMNS = (
     "order_number",
@@ -29,23 +50,25 @@ HEADER_COLUMNS = (
 SIGHTING_ORDER = ("fetched_at", "page", "response_id", "pos")
 
 
-def sightings(
-    pages: DataFrame, columns: Sequence[str] = HEADER_COLUMNS, zone: str = SHOP_ZONE
-) -> DataFrame:
+def order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed header per order, from the last listing page that shows it."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    return current_headers(pages)
+
+
+def sightings(pages: DataFrame, columns: Sequence[str] = HEADER_COLUMNS, zone: str = SHOP_ZONE) -> DataFrame:
     """Every appearance of a numbered order on a page: its key, ``columns`` and where it was seen."""
     derived = {"shop_code": shop_or_null("shop_code"), "business_date": business_day("created_utc", zone)}
     fields = ["created_utc" if name == "business_date" else name for name in columns]
     elements = listed_elements(pages, LISTED_ORDER.only("order_number", "shop_code", *fields))
-    return elements.where("order_number is not null").selectExpr(
-        f"{order_key()} as order_key",
-        *(f"{derived.get(name, name)} as {name}" for name in columns),
+    return elements.where(F.col("order_number").isNotNull()).select(
+        order_key().alias("order_key"),
+        *(derived[name].alias(name) if name in derived else name for name in columns),
         *SIGHTING_ORDER,
     )
 
 
-def order_headers(
-    pages: DataFrame, columns: Sequence[str] = HEADER_COLUMNS, zone: str = SHOP_ZONE
-) -> DataFrame:
+def current_headers(pages: DataFrame, columns: Sequence[str] = HEADER_COLUMNS, zone: str = SHOP_ZONE) -> DataFrame:
     """One row per order key with ``columns`` from its last sighting. Only those are decoded."""
     return newest(sightings(pages, columns, zone), ["order_key"], SIGHTING_ORDER, columns)
 
@@ -53,3 +76,96 @@ def order_headers(
 def listed_orders(pages: DataFrame) -> DataFrame:
     """Just the keys of all listed orders."""
     return sightings(pages, ()).select("order_key").distinct()
+
+
+def order_customers(spark: SparkSession, folder: str, salt: str = demo.SALT) -> DataFrame:
+    """Each order's customer, with tax id, mobile, e-mail and phone replaced by salted hashes."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    users = current_records(responses, "order_key", USER)
+    orders = current_headers(pages, ["email", "phone"]).join(users, "order_key", "left")
+    return hash_identifiers(unpack(orders, USER), ["tax_id", "mobile", "email", "phone"], salt)
+
+
+def hash_identifiers(rows: DataFrame, columns: Sequence[str], salt: str) -> DataFrame:
+    """Replace each column ``x`` by ``x_hash``: the hex SHA-256 of its exact value followed by the salt.
+
+    Null stays null. The salt enters as a row of data, because a literal would show in query plans
+    and so in Spark's event log.
+    """
+    secret = rows.sparkSession.sql("values (?)", args=[salt]).scalar()
+    return rows.withColumns({f"{name}_hash": F.sha2(F.concat(name, secret), 256) for name in columns}).drop(*columns)
+
+
+def order_payment_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's payment code, instalments and card brand."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    plans = current_records(responses, "order_key", PAYMENT_INFO)
+    return unpack(listed_orders(pages).join(plans, "order_key", "left"), PAYMENT_INFO)
+
+
+def order_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's status, channel, delivery status, type, seller and promised delivery days."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    codes = current_records(responses, "order_key", *CODE_ENTITIES)
+    return unpack(listed_orders(pages).join(codes, "order_key", "left"), *CODE_ENTITIES)
+
+
+def coupon_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's internal coupon and cart coupon."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    orders = listed_orders(pages).join(current_records(responses, "order_key", COUPON_CODES), "order_key", "left")
+    return orders.withColumns(coupon_columns()).drop("appliedCouponCodes")
+
+
+@cache
+def coupon_columns() -> dict[str, Column]:
+    """The list of applied coupons as two slots: the internal coupon, then the cart's.
+
+    An empty list leaves the first slot blank. A missing list, or one with a null code, gives ``na``.
+    """
+    codes = F.col("appliedCouponCodes.coupon_code")
+    joined = F.when(F.forall(codes, lambda code: code.isNotNull()), F.array_join(codes, "|"))
+    return {
+        "internal_coupon": F.coalesce(segment(joined, 0), F.lit("na")),
+        "cart_coupon": F.coalesce(segment(joined, 1), F.lit("na")),
+    }
+
+
+def order_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per discount applied to an order."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    return current_records(responses, "order_key", DISCOUNTS).select("order_key", F.inline("discounts"))
+
+
+def order_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """The region that each order is delivered to. The street is never decoded."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+
+    address, region = DELIVERY_ADDRESS.only("address_id", "address_key"), REGION.only("region_code")
+    addresses = current_records(responses, "order_key", address)
+    regions = current_records(links, "region_of", region)
+    located = addresses.join(regions, F.col("deliveryAddress.address_id").eqNullSafe(F.col("region_of")), "left")
+    return unpack(listed_orders(pages).join(located.drop("region_of"), "order_key", "left"), address, region)
+
+
+def order_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each known delivery address in full, with its region and country as far as they resolve."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
+    lookups = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/lookup_responses.parquet")
+
+    address = DELIVERY_ADDRESS.only("address_id", "street", "street_number", "complement", "postal_code", "town")
+    regions = current_records(links, "region_of", REGION.only("region_key", "region_iso", "region_name"))
+    countries = current_records(lookups, "country_of", COUNTRY)
+    return (
+        scan_entities(responses, "order_key", address)
+        .join(regions, F.col("address_id").eqNullSafe(F.col("region_of")), "left")
+        .join(countries, F.col("region.region_key").eqNullSafe(F.col("country_of")), "left")
+        .select("order_key", *address.fields, "region.*", "country.*")
+    )

@@ -1,22 +1,79 @@
-"""Order status over time. The loads keep only the current status; the landed responses keep all."""
+"""Order status over time. The loads keep only the current status; the landed responses keep all.
 
-from pyspark.sql import DataFrame
+A plain window would sort all fetches of one order in one task. So they are cut into buckets, each bucket
+is solved by itself, and only a row or two per bucket pass through the step that spans the order.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from orderlake.operators.sequences import value_runs
 from orderlake.sinks.scratch import Scratch
-from orderlake.sources.bodies import decode_bodies, payload
+from orderlake.sources.bodies import decode_bodies
 from orderlake.sources.entities import STATUS
 from orderlake.sources.responses import FETCH_ORDER, is_about
+from orderlake.sources.tables import RESPONSES_DDL
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods that each order spent in each status, rebuilt from repeated fetches."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    with Scratch(spark) as scratch:
+        periods = value_runs(status_readings(responses).distinct(), "order_key", *FETCH_ORDER, "order_status", scratch)
+        return Scratch(spark).keep(periods.withColumnRenamed("length", "fetches"))
 
 
 def status_readings(responses: DataFrame) -> DataFrame:
     """Every response that states a status, repeats included. Serves streams as well."""
-    bodies = responses.where(is_about(STATUS)).selectExpr("parent_key as order_key", *FETCH_ORDER, "body")
-    readings = decode_bodies(bodies, {"body": STATUS.shape}, order_status=f"{STATUS.typed(payload())}.order_status")
-    return readings.where("order_status is not null")
+    bodies = responses.where(is_about(STATUS)).select(F.col("parent_key").alias("order_key"), *FETCH_ORDER, "body")
+    readings = decode_bodies(bodies, {"body": STATUS.shape}, order_status=STATUS.typed()["order_status"])
+    return readings.where(F.col("order_status").isNotNull())
+
+
+def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, value: str, scratch: Scratch) -> DataFrame:
+    """Each key's runs of one non-null value, in the order of ``time`` and then ``tiebreak``.
+
+    A run has its number ``seq``, ``valid_from``, ``valid_to`` (the next run's start) and ``length``.
+    The buckets are ranges of equal size, so it does not matter how a key's rows are spread in time.
+    Reads from ``scratch``.
+    """
+    by_bucket = Window.partitionBy(key, "bucket").orderBy(time, tiebreak)
+    whole_bucket = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bucketed = rows.repartitionByRange(key, time, tiebreak).withColumn("bucket", F.spark_partition_id())
+    numbered = bucketed.select(
+        "*",
+        F.row_number().over(by_bucket).alias("position"),
+        F.lag(value).over(by_bucket).alias("previous"),
+        F.count("*").over(whole_bucket).alias("bucket_length"),
+    )
+    next_start = F.coalesce(F.lead("position").over(by_bucket), F.col("bucket_length") + 1)
+    pieces = scratch.keep(
+        numbered.where(~F.col("previous").eqNullSafe(F.col(value))).select(
+            key,
+            value,
+            "bucket",
+            F.row_number().over(by_bucket).alias("piece"),
+            F.col(time).alias("valid_from"),
+            F.lead(time).over(by_bucket).alias("valid_to"),
+            (next_start - F.col("position")).alias("length"),
+        )
+    )
 
+    # Only the first and last piece of a bucket can belong to a run that reaches beyond it.
+    by_key, piece = Window.partitionBy(key).orderBy("bucket", "piece"), F.col("piece")
+    at_edge = (piece == 1) | F.col("valid_to").isNull()
+    runs_begun = F.when(piece > 1, piece - 1).when(F.col(value) == F.lag(value).over(by_key), 0).otherwise(1)
+    edges = (
+        pieces.where(at_edge)
+        .withColumns({"valid_to": F.coalesce("valid_to", F.lead("valid_from").over(by_key)), "begun": runs_begun})
+        .withColumn("seq", F.sum("begun").over(by_key).cast("int"))
+    )
+    stitched = edges.groupBy(key, "seq", value).agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "bucket").alias("valid_to"),
+        F.sum("length").alias("length"),
+    )
 
-def status_history(responses: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per period in which consecutive fetches of an order gave one status. Reads from ``scratch``."""
-    periods = value_runs(status_readings(responses).distinct(), "order_key", *FETCH_ORDER, "order_status", scratch)
-    return periods.withColumnRenamed("length", "fetches")
+    firsts = edges.where(piece == 1).select(key, "bucket", "seq").toDF("first_key", "first_bucket", "first_seq")
+    same_bucket = F.col(key).eqNullSafe(F.col("first_key")) & (F.col("bucket") == F.col("first_bucket"))
+    inner = pieces.where(~at_edge).join(firsts, same_bucket, "left").withColumn("seq", F.col("first_seq") + piece - 1)
+    return stitched.unionByName(inner.select(stitched.columns))

@@ -7,25 +7,27 @@ orders share is requested once.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.functions.keys import ONLINE_VERSION, segment
 from orderlake.functions.times import SHOP_ZONE, DayRange
-from orderlake.functions.values import literal
-from orderlake.operators.columns import derive, stack
-from orderlake.operators.groups import aggregate, newest
-from orderlake.orders.attributes import with_entities
-from orderlake.orders.completeness import count_answers, link_refetch_list, refetch_list
-from orderlake.orders.dossier import REQUIRED_ENTITIES
-from orderlake.orders.headers import listed_orders, order_headers, sightings
-from orderlake.orders.links import order_links
+from orderlake.functions.values import ONLINE_VERSION, segment
+from orderlake.operators.groups import newest
+from orderlake.orders.dossier import (
+    REQUIRED_ENTITIES,
+    count_answers,
+    order_links,
+    unanswered_entities,
+    unanswered_links,
+)
+from orderlake.orders.headers import current_headers, listed_orders, sightings
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities, tables
-from orderlake.sources.collections import COLLECTIONS, collection_records, land_records, with_completeness
 from orderlake.sources.fetch import Fetcher
-from orderlake.sources.listings import ANNOUNCED_COUNT, PAGE_SIZE, expected_pages, page_summaries
-from orderlake.sources.responses import FETCH_ORDER, scan_children, scan_entities
+from orderlake.sources.listings import PAGE_SIZE, announced_count, expected_pages, listed_elements, page_summaries
+from orderlake.sources.responses import FETCH_ORDER, current_records, is_about, scan_children, scan_entities, unpack
 from orderlake.sources.routes import ROUTES, entity_path, listing_path
 from orderlake.sources.tables import SourceTable
 
@@ -41,23 +43,31 @@ PRODUCT_ENTITIES = (
     entities.PRICES,
 )
 
+# Each collection, the table that its records land in, and the columns that they must have there.
+COLLECTIONS = (
+    (entities.LISTED_PRODUCT, tables.PRODUCT_RECORDS, ["integration_key", "product_code"]),
+    (entities.LISTED_STOCK_LEVEL, tables.STOCK_LEVELS, ["integration_key", "product_code"]),
+    (entities.LISTED_PROMOTION_RULE, tables.PROMOTION_RULES, ["rule_code"]),
+)
+
 # An order fetched by key lands as a page with this number, which no listing has.
 BY_KEY_PAGE = 0
 
 _LISTING = ["entity", "listing_id", "window_start", "window_end"]
-_COUNT = {"page": "int(null)", "expected_size": "bigint(null)"}
 
 
 def day_windows(spark: SparkSession, days: DayRange, zone: str = SHOP_ZONE) -> DataFrame:
     """One listing window per business day, in UTC, with the end excluded."""
-    numbers = spark.range(len(days.days()), numPartitions=1)
-    start, end = _midnight(days, "id", zone), _midnight(days, "id + 1", zone)
-    return numbers.selectExpr(f"{start} as window_start", f"{end} as window_end")
+    return spark.range(len(days.days()), numPartitions=1).select(
+        _midnight(days, F.col("id"), zone).alias("window_start"),
+        _midnight(days, F.col("id") + 1, zone).alias("window_end"),
+    )
 
 
-def _midnight(days: DayRange, offset: str, zone: str) -> str:
-    day = f"date_add({literal(days.first)}, int({offset}))"
-    return f"convert_timezone({literal(zone)}, 'UTC', cast({day} as timestamp_ntz))"
+def _midnight(days: DayRange, offset: Column, zone: str) -> Column:
+    """The UTC time at which the day begins that lies ``offset`` days into the range."""
+    day = F.date_add(F.lit(days.first), offset.cast("int"))
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
 
 
 @dataclass(frozen=True)
@@ -80,7 +90,7 @@ class Extraction:
         Orders whose key is among the ``known`` are only listed, which keeps frequent polls cheap.
         """
         with Scratch(self.spark) as scratch:
-            listed = self._list(derive(windows, entity="'orders'"), scratch, whole_pages=True)
+            listed = self._list(windows.withColumn("entity", F.lit("orders")), scratch, whole_pages=True)
             keys = listed_orders(_every_reply(listed))
             if known is not None:
                 keys = keys.join(known, "order_key", "left_anti")
@@ -97,17 +107,21 @@ class Extraction:
         """
         with Scratch(self.spark) as scratch:
             asked = self._fetch(_requests(order_keys, ["order"]).union(_requests(skus, ["sku"])), scratch)
-            pages = _as_pages(asked.where("entity = 'order'"))
+            pages = _as_pages(asked.where(F.col("entity") == "order"))
             orders = scratch.keep(sightings(pages, ["order_guid", "order_total"]))
             responses, links, lookups = self._land_entities(orders.select("order_key"), scratch)
-            products = _online_products(asked.where("entity = 'sku'"))
+            products = _online_products(asked.where(F.col("entity") == "sku"))
             tables.ORDER_PAGES.append(pages, self.folder)
             tables.PRODUCT_RECORDS.append(products, self.folder)
 
-            orders = with_entities(orders, responses, entities.STATUS)
-            orders = orders.join(count_answers(responses, links), "order_key")
-            found = stack([derive(orders, record_key="order_key"), derive(products, record_key="integration_key")])
-            keys = asked.selectExpr("entity as kind", "parent_key as request_key", "response_id")
+            statuses = current_records(responses, "order_key", entities.STATUS)
+            found = (
+                unpack(orders.join(statuses, "order_key", "left"), entities.STATUS)
+                .join(count_answers(responses, links), "order_key")
+                .withColumnRenamed("order_key", "record_key")
+                .unionByName(products.withColumnRenamed("integration_key", "record_key"), allowMissingColumns=True)
+            )
+            keys = asked.select(F.col("entity").alias("kind"), F.col("parent_key").alias("request_key"), "response_id")
             details = ["product_name", "commercial_name", "order_guid", "order_total", "order_status", "answers"]
             report = keys.join(found, "response_id", "left").select("kind", "request_key", "record_key", *details)
             return self._tally(asked, responses, links, lookups), Scratch(self.spark).keep(report)
@@ -123,21 +137,21 @@ class Extraction:
         with Scratch(self.spark) as scratch:
             checked = self._repair(before, days, zone, scratch)
             report = Scratch(self.spark).keep(_repair_report(checked, listed_orders(before)))
-            return self._tally(checked.where("not intact")), report
+            return self._tally(checked.where(~F.col("intact"))), report
 
     def refetch(self, days: DayRange, zone: str = SHOP_ZONE) -> DataFrame:
         """Mend some days' listings, and then repeat only the absent and corrupt requests of their orders."""
         with Scratch(self.spark) as scratch:
             checked = self._repair(self._landed(tables.ORDER_PAGES), days, zone, scratch)
-            headers = order_headers(self._landed(tables.ORDER_PAGES), ["business_date"], zone)
+            headers = current_headers(self._landed(tables.ORDER_PAGES), ["business_date"], zone)
             orders = scratch.keep(headers.where(days.contains()))
-            gaps = refetch_list(orders, self._landed(tables.ORDER_RESPONSES))
-            responses = self._fetch(gaps.selectExpr("entity", "order_key as parent_key"), scratch)
+            gaps = unanswered_entities(orders, self._landed(tables.ORDER_RESPONSES))
+            responses = self._fetch(gaps.select("entity", F.col("order_key").alias("parent_key")), scratch)
             tables.ORDER_RESPONSES.append(responses, self.folder)
-            gaps = link_refetch_list(orders, self._landed(tables.ORDER_RESPONSES), self._landed(tables.LINK_RESPONSES))
+            gaps = unanswered_links(orders, self._landed(tables.ORDER_RESPONSES), self._landed(tables.LINK_RESPONSES))
             links = self._fetch(gaps.select("entity", "parent_key"), scratch)
             tables.LINK_RESPONSES.append(links, self.folder)
-            return self._tally(checked.where("not intact"), responses, links)
+            return self._tally(checked.where(~F.col("intact")), responses, links)
 
     def collections(self, keep_in: Scratch, listings: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Land the records of the collections named in ``entity``, by default products, stock and promotions.
@@ -146,23 +160,29 @@ class Extraction:
         The count of one that is not, say because records moved between its pages, is tallied as unanswered.
         """
         if listings is None:
-            names = ", ".join(literal(entity.name) for entity, *_ in COLLECTIONS)
-            listings = self.spark.sql(f"select explode(array({names})) as entity")
-        unbounded = dict.fromkeys(["window_start", "window_end"], "cast(null as timestamp_ntz)")
+            names = F.lit([entity.name for entity, *_ in COLLECTIONS])
+            listings = self.spark.range(1, numPartitions=1).select(F.explode(names).alias("entity"))
+        unbounded = F.lit(None).cast("timestamp_ntz")
+        listings = listings.withColumns({"window_start": unbounded, "window_end": unbounded})
         with Scratch(self.spark) as scratch:
-            listed = self._list(derive(listings, **unbounded), scratch, whole_pages=False)
-            records = scratch.keep(collection_records(listed, self.page_size))
-            land_records(records, self.folder)
-            flagged = keep_in.keep(with_completeness(records, listed))
+            listed = self._list(listings, scratch, whole_pages=False)
+            records = scratch.keep(_collection_records(listed, self.page_size))
+            # Only records that have their keys land. Those of one listing all get the time of its count.
+            for entity, table, required in COLLECTIONS:
+                keyed = records.where(is_about(entity)).dropna(subset=required)
+                table.append(keyed.withColumn("fetched_at", F.col("counted_at")), self.folder)
+
+            flagged = keep_in.keep(_with_completeness(records, listed))
             verdicts = flagged.select("entity", "listing_id", "complete").distinct()
-            judged = listed.join(verdicts, ["entity", "listing_id"])
-            return self._tally(derive(judged, answered="if(page is null, complete, answered)")), flagged
+            answered = F.when(F.col("page").isNull(), F.col("complete")).otherwise(F.col("answered"))
+            judged = listed.join(verdicts, ["entity", "listing_id"]).withColumn("answered", answered)
+            return self._tally(judged), flagged
 
     def catalog(self) -> DataFrame:
         """Land all ``collections``, and then the entities of every product."""
         with Scratch(self.spark) as scratch:
             listings, records = self.collections(scratch)
-            keys = records.where("entity = 'products'").select("record_key")
+            keys = records.where(F.col("entity") == "products").select("record_key")
             responses = self._fetch(_requests(keys, [entity.name for entity in PRODUCT_ENTITIES]), scratch)
             versions = scan_entities(responses, "product_key", entities.CATALOG_VERSION).select("version_key")
             categories = scan_children(responses, "product_key", entities.CATEGORIES).select("category_key")
@@ -188,89 +208,156 @@ class Extraction:
 
     def _list(self, listings: DataFrame, scratch: Scratch, whole_pages: bool) -> DataFrame:
         """Fetch each listing's count, and then its pages. Without a ``listing_id`` it is named after its count."""
-        counts = self._fetch(derive(listings, **_COUNT), scratch)
+        counts = self._fetch(_count_requests(listings), scratch)
         if "listing_id" not in listings.columns:
-            counts = derive(counts, listing_id="response_id")
+            counts = counts.withColumn("listing_id", F.col("response_id"))
         pages = self._pages_of(counts)
         if not whole_pages:
-            pages = derive(pages, expected_size="bigint(null)")
-        return stack([counts, self._fetch(pages, scratch)])
+            pages = pages.withColumn("expected_size", F.lit(None).cast("bigint"))
+        return counts.unionByName(self._fetch(pages, scratch), allowMissingColumns=True)
 
     def _pages_of(self, counts: DataFrame) -> DataFrame:
-        announced = counts.where("answered").selectExpr(*_LISTING, f"{ANNOUNCED_COUNT} as announced")
+        announced = counts.where(F.col("answered")).select(*_LISTING, announced_count().alias("announced"))
         return expected_pages(announced, self.page_size)
 
     def _repair(self, landed: DataFrame, days: DayRange | None, zone: str, scratch: Scratch) -> DataFrame:
         """Check every count, and then every page that it calls for. Land the replies to those not ``intact``."""
-        pages = landed.where(f"not page <=> {BY_KEY_PAGE}")
+        pages = landed.where(~F.col("page").eqNullSafe(BY_KEY_PAGE))
         if days:
-            start, end = (_midnight(days, str(offset), zone) for offset in (0, len(days.days())))
-            pages = pages.where(f"window_end > {start} and window_start < {end}")
-        listings = aggregate(pages, ["listing_id"], window_start="min(window_start)", window_end="max(window_end)")
-        current = newest(pages.where("page is null"), ["listing_id"], FETCH_ORDER, ["response_id", "body"])
-        counts = derive(listings.join(current, "listing_id", "left"), entity="'orders'", **_COUNT)
-        counts = self._mend(derive(counts, intact=f"{ANNOUNCED_COUNT} is not null"), scratch)
-        expected = self._pages_of(counts).join(page_summaries(pages), ["listing_id", "page"], "left")
-        checked = stack([counts, self._mend(derive(expected, intact="listed <=> expected_size"), scratch)])
-        tables.ORDER_PAGES.append(_every_reply(checked.where("replies > 0")), self.folder)
+            start, end = _midnight(days, F.lit(0), zone), _midnight(days, F.lit(len(days.days())), zone)
+            pages = pages.where((F.col("window_end") > start) & (F.col("window_start") < end))
+        current = newest(pages.where(F.col("page").isNull()), ["listing_id"], FETCH_ORDER, ["response_id", "body"])
+        listings = (
+            pages.groupBy("listing_id")
+            .agg(F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"))
+            .join(current, "listing_id", "left")
+            .withColumns({"entity": F.lit("orders"), "intact": announced_count().isNotNull()})
+        )
+        counts = self._mend(_count_requests(listings), scratch)
+        expected = (
+            self._pages_of(counts)
+            .join(page_summaries(pages), ["listing_id", "page"], "left")
+            .withColumn("intact", F.col("listed").eqNullSafe(F.col("expected_size")))
+        )
+        checked = counts.unionByName(self._mend(expected, scratch), allowMissingColumns=True)
+        tables.ORDER_PAGES.append(_every_reply(checked.where(F.col("replies") > 0)), self.folder)
         return checked
 
     def _mend(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
         """Keep the ``intact`` counts or pages, and fetch the others again."""
         requests = scratch.keep(requests)
-        repeated = self._fetch(requests.where("not intact").select(*_LISTING, *_COUNT, "intact"), scratch)
-        return stack([derive(requests.where("intact"), answered="true", replies="0"), repeated])
+        intact = requests.where(F.col("intact")).withColumns({"answered": F.lit(True), "replies": F.lit(0)})
+        broken = requests.where(~F.col("intact")).select(*_LISTING, "page", "expected_size", "intact")
+        return intact.unionByName(self._fetch(broken, scratch), allowMissingColumns=True)
 
     def _fetch(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
         path = listing_path(self.routes, self.page_size) if "page" in requests.columns else entity_path(self.routes)
-        return scratch.keep(self.fetcher.fetch(derive(requests, path=path)))
+        return scratch.keep(self.fetcher.fetch(requests.withColumn("path", path)))
 
     def _tally(self, *waves: DataFrame) -> DataFrame:
-        fetched = stack(wave.select("entity", "attempts", "answered") for wave in waves)
-        tally = aggregate(
-            fetched, ["entity"], requests="count(*)", attempts="sum(attempts)", unanswered="count_if(not answered)"
+        fetched = reduce(DataFrame.unionByName, [wave.select("entity", "attempts", "answered") for wave in waves])
+        tally = fetched.groupBy("entity").agg(
+            F.count("*").alias("requests"),
+            F.sum("attempts").alias("attempts"),
+            F.count_if(~F.col("answered")).alias("unanswered"),
         )
         return Scratch(self.spark).keep(tally)
 
 
 def _requests(keys: DataFrame, entity_names: Sequence[str]) -> DataFrame:
     """A request for each entity and each distinct value in the only column of ``keys``."""
-    parents = keys.toDF("parent_key").where("parent_key is not null").distinct()
-    return parents.selectExpr(f"explode(array({', '.join(map(literal, entity_names))})) as entity", "parent_key")
+    parents = keys.toDF("parent_key").where(F.col("parent_key").isNotNull()).distinct()
+    return parents.select(F.explode(F.lit(list(entity_names))).alias("entity"), "parent_key")
+
+
+def _count_requests(listings: DataFrame) -> DataFrame:
+    """A listing's count is asked for like a page that has no number and no size."""
+    return listings.withColumns({"page": F.lit(None).cast("int"), "expected_size": F.lit(None).cast("bigint")})
 
 
 def _every_reply(listed: DataFrame) -> DataFrame:
-    return listed.selectExpr(*_LISTING, "page", "inline(array_append(earlier, struct(response_id, fetched_at, body)))")
+    replies = F.array_append("earlier", F.struct("response_id", "fetched_at", "body"))
+    return listed.select(*_LISTING, "page", F.inline(replies))
 
 
 def _as_pages(orders: DataFrame) -> DataFrame:
     """Each order that was found by key, as a page that lists only it."""
-    found = derive(orders, record="to_json(try_variant_get(try_parse_json(body), '$.d', 'variant'))")
-    return derive(
-        found.where("startswith(record, '{')"),
-        body="""'{"d":{"results":[' || record || ']}}'""",
-        page=str(BY_KEY_PAGE),
-        listing_id="response_id",
-        window_start="fetched_at",
-        window_end="fetched_at",
+    record = F.to_json(F.try_variant_get(F.try_parse_json("body"), "$.d", "variant"))
+    found = orders.withColumn("record", record).where(F.col("record").startswith("{"))
+    return found.select(
+        "response_id",
+        F.col("response_id").alias("listing_id"),
+        F.col("fetched_at").alias("window_start"),
+        F.col("fetched_at").alias("window_end"),
+        F.lit(BY_KEY_PAGE).alias("page"),
+        "fetched_at",
+        F.concat(F.lit('{"d":{"results":['), "record", F.lit("]}}")).alias("body"),
     )
 
 
 def _online_products(answers: DataFrame) -> DataFrame:
-    listed = scan_children(derive(answers, entity="'products'"), "parent_key", entities.LISTED_PRODUCT)
-    online = listed.where(f"{segment('integration_key', 0)} = '{ONLINE_VERSION}' and product_code is not null")
-    stamped = online.join(answers.select("parent_key", *FETCH_ORDER), "parent_key")
-    return derive(stamped, record_id="xxhash64(response_id, pos)")
+    return (
+        scan_children(answers.withColumn("entity", F.lit("products")), "parent_key", entities.LISTED_PRODUCT)
+        .where((segment("integration_key", 0) == ONLINE_VERSION) & F.col("product_code").isNotNull())
+        .join(answers.select("parent_key", *FETCH_ORDER), "parent_key")
+        .withColumn("record_id", F.xxhash64("response_id", "pos"))
+    )
 
 
 def _repair_report(checked: DataFrame, known_orders: DataFrame) -> DataFrame:
-    unknown = sightings(checked.where("answered and not intact"), ()).join(known_orders, "order_key", "left_anti")
-    recovered = aggregate(unknown, ["response_id"], recovered_orders="count(distinct order_key)")
-    return checked.join(recovered, "response_id", "left").selectExpr(
+    intact, answered = F.col("intact"), F.col("answered")
+    recovered = (
+        sightings(checked.where(answered & ~intact), ())
+        .join(known_orders, "order_key", "left_anti")
+        .groupBy("response_id")
+        .agg(F.count_distinct("order_key").alias("recovered_orders"))
+    )
+    return checked.join(recovered, "response_id", "left").select(
         "listing_id",
         "page",
-        "case when intact then 'intact' when answered then 'mended' else 'lost' end as state",
-        "if(answered, response_id, null) as response_id",
-        "bigint(replies) as new_responses",
-        "coalesce(recovered_orders, 0) as recovered_orders",
+        F.when(intact, "intact").when(answered, "mended").otherwise("lost").alias("state"),
+        F.when(answered, F.col("response_id")).alias("response_id"),
+        F.col("replies").cast("bigint").alias("new_responses"),
+        F.coalesce("recovered_orders", F.lit(0)).alias("recovered_orders"),
+    )
+
+
+def _collection_records(fetched: DataFrame, page_size: int) -> DataFrame:
+    """One row per element of the answered pages, with a ``record_id`` that follows the source's order."""
+    answered = fetched.where(F.col("answered"))
+    products, stock, promotions = (
+        listed_elements(answered.where(is_about(entity)), entity).withColumns(
+            {"entity": F.lit(entity.name), "record_key": F.col(key)}
+        )
+        for entity, _, (key, *_) in COLLECTIONS
+    )
+    counts = answered.where(F.col("page").isNull()).select(
+        "entity", "listing_id", F.col("response_id").alias("count_id"), F.col("fetched_at").alias("counted_at")
+    )
+    return (
+        products.unionByName(stock, allowMissingColumns=True)
+        .unionByName(promotions, allowMissingColumns=True)
+        .join(counts, ["entity", "listing_id"], "left")
+        .withColumn("record_id", F.col("count_id") + (F.col("page").cast("bigint") - 1) * page_size + F.col("pos"))
+    )
+
+
+def _with_completeness(records: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Add whether a record's listing is ``complete``: it lost no request and has the announced number of distinct keys.
+
+    A listing without records gives one row that says only that.
+    """
+    listings = fetched.groupBy("entity", "listing_id").agg(
+        F.bool_and("answered").alias("answered"),
+        F.max(F.when(F.col("page").isNull(), announced_count())).alias("announced"),
+    )
+    delivered = records.groupBy("entity", "listing_id").agg(F.count_distinct("record_key").alias("keys"))
+    verdicts = listings.join(delivered, ["entity", "listing_id"], "left").withColumn(
+        "complete", F.col("answered") & F.col("announced").eqNullSafe(F.coalesce("keys", F.lit(0)))
     )
+    empty = verdicts.where(F.col("keys").isNull()).select("entity", "listing_id", "complete")
+    # A null-safe join gets shuffles of its own, so adaptive execution can split a large listing.
+    judged = verdicts.select(F.col("entity").alias("collection"), F.col("listing_id").alias("listing"), "complete")
+    same_listing = (F.col("entity") == F.col("collection")) & F.col("listing_id").eqNullSafe(F.col("listing"))
+    flagged = records.join(judged, same_listing, "left").drop("collection", "listing")
+    return flagged.unionByName(empty, allowMissingColumns=True)

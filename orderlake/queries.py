@@ -6,14 +6,37 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("sources", "orders", "catalog", "warehouse", "plans", "streaming", "monitoring", "reports", "models")
+JOB_MODULES = (
+    "sources.listings",
+    "sources.audits",
+    "orders.headers",
+    "orders.fact",
+    "orders.history",
+    "orders.dossier",
+    "catalog.products",
+    "catalog.offers",
+    "warehouse.stored",
+    "warehouse.upkeep",
+    "plans.loads",
+    "streaming.listings",
+    "streaming.responses",
+    "monitoring.runs",
+    "monitoring.audits",
+    "reports.sales",
+    "reports.fulfilment",
+    "reports.customers",
+    "reports.sketches",
+    "models.baskets",
+    "models.predictions",
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    return {
-        name: function
-        for module in (import_module(f"orderlake.{package}.queries") for package in PACKAGES)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    """The functions of the job modules that take ``(spark, folder)`` and return a DataFrame."""
+    queries = {}
+    for module in JOB_MODULES:
+        for name, function in inspect.getmembers(import_module(f"orderlake.{module}"), inspect.isfunction):
+            signature = inspect.signature(function)
+            if list(signature.parameters)[:2] == ["spark", "folder"] and signature.return_annotation is DataFrame:
+                queries[name] = function
+    return queries

@@ -1,42 +1,129 @@
-"""Customers, who are known only by the hashes on their orders.
+"""Customers and households, who are known only by the hashes on their orders.
 
-All orders without a user share one hash, so every report here has to expect a very hot customer.
+All orders without a user share one hash, so every report here has to expect a very hot customer. Joins
+on a hash are null-safe, which gives them shuffles of their own in which adaptive execution can split it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from datetime import timedelta
 
-from orderlake.functions.values import MONEY_TOTAL, total
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
-from orderlake.operators.sequences import trailing_day_totals
-from orderlake.warehouse.stored import stored_orders
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from orderlake.functions.values import MONEY_TOTAL
+from orderlake.operators.components import connected_components
+from orderlake.sinks.scratch import Scratch
+from orderlake.warehouse.schema import LOADED_LINES
+from orderlake.warehouse.stored import distinct_orders
 
-def cohorts(lines: DataFrame) -> DataFrame:
-    """Customers, orders and revenue by the month of the first order and the months since."""
-    orders = stored_orders(lines, ["tax_id_hash", "business_date", "order_total"])
+IDENTIFIERS = ("tax_id_hash", "mobile_hash", "email_hash")
+MAX_EMAILS = 20
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, orders and revenue by the month of each customer's first order and the months since."""
+    lines = LOADED_LINES.read(spark, folder)
     # One row per customer and month, so neither window below sees more rows than there are months.
-    months = aggregate(
-        orders.where("tax_id_hash is not null and business_date is not null"),
-        ["tax_id_hash", "trunc(business_date, 'month') as month"],
-        orders="count(*)",
-        revenue=total("order_total"),
+    months = (
+        distinct_orders(lines, ["tax_id_hash", "business_date", "order_total"])
+        .dropna(subset=["tax_id_hash", "business_date"])
+        .groupBy("tax_id_hash", F.trunc("business_date", "month").alias("month"))
+        .agg(F.count("*").alias("orders"), F.coalesce(F.sum("order_total"), F.lit(0)).alias("revenue"))
+    )
+    return (
+        months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("tax_id_hash")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+        )
+        .withColumn("retention", F.col("customers") / F.max("customers").over(Window.partitionBy("cohort_month")))
     )
-    cells = aggregate(
-        derive(months, cohort_month="min(month) over (partition by tax_id_hash)"),
-        ["cohort_month", "cast(months_between(month, cohort_month) as int) as months_since"],
-        customers="count(*)",
-        orders="sum(orders)",
-        revenue=f"cast(sum(revenue) as {MONEY_TOTAL})",
+
+
+def order_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with its customer's orders and spend over the 24 hours up to it, for fraud checks."""
+    lines = LOADED_LINES.read(spark, folder)
+    orders = distinct_orders(lines, ["tax_id_hash", "created_at", "order_total"])
+    known = orders.dropna(subset=["tax_id_hash", "created_at"])
+    amounts = {"orders_24h": F.lit(1), "spend_24h": F.coalesce("order_total", F.lit(0))}
+    return trailing_day_totals(known, "tax_id_hash", "created_at", amounts).select(
+        "order_key", "tax_id_hash", "created_at", "orders_24h", F.col("spend_24h").cast(MONEY_TOTAL)
     )
-    return derive(cells, retention="customers / max(customers) over (partition by cohort_month)")
 
 
-def order_velocity(lines: DataFrame) -> DataFrame:
-    """Each order with its customer's orders and spend over the 24 hours up to it, itself included."""
-    orders = stored_orders(lines, ["tax_id_hash", "created_at", "order_total"])
-    known = orders.where("tax_id_hash is not null and created_at is not null")
-    amounts = {"orders_24h": "1L", "spend_24h": "coalesce(order_total, 0)"}
-    return trailing_day_totals(known, "tax_id_hash", "created_at", amounts).selectExpr(
-        "order_key", "tax_id_hash", "created_at", "orders_24h", f"cast(spend_24h as {MONEY_TOTAL}) as spend_24h"
+def trailing_day_totals(rows: DataFrame, key: str, time: str, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add to each row the sums of ``amounts`` over its key's rows in ``(time - 24 hours, time]``.
+
+    An amount enters at its own time, is carried over at the next midnight and leaves a day after it
+    entered. A running sum per key and day then gives the totals in linear time, where a sliding
+    frame would add up every window anew and hold a whole key in one task.
+    """
+    tomorrow = F.col(time) + timedelta(hours=24)
+    midnight = tomorrow.cast("date").cast("timestamp_ntz")
+    events = [
+        F.struct(moment.alias("moment"), F.lit(enters).alias("enters"))
+        for moment, enters in ((F.col(time), True), (midnight, True), (tomorrow, False))
+    ]
+    signed = {name: F.when(F.col("enters"), amount).otherwise(-amount) for name, amount in amounts.items()}
+    so_far = (
+        Window.partitionBy("owner", F.col("moment").cast("date"))
+        .orderBy("moment")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    totals = (
+        rows.select("*", F.inline(F.array(*events)))
+        .groupBy(F.col(key).alias("owner"), "moment")
+        .agg(*(F.sum(change).alias(name) for name, change in signed.items()))
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    )
+    at_own_time = F.col(key).eqNullSafe(F.col("owner")) & F.col(time).eqNullSafe(F.col("moment"))
+    return rows.join(totals, at_own_time, "left").drop("owner", "moment")
+
+
+def customer_identity_groups(spark: SparkSession, folder: str, max_emails: int = MAX_EMAILS) -> DataFrame:
+    """Orders grouped into customers or households by chains of shared tax id, mobile and e-mail hashes.
+
+    Each order gets its group's least order key and number of orders. A tax or mobile hash seen with more
+    than ``max_emails`` addresses is a placeholder and links nothing. Orders with the same three hashes
+    form one *profile*, and only profiles enter the graph.
+    """
+    lines = LOADED_LINES.read(spark, folder)
+    with Scratch(spark) as scratch:
+        orders = scratch.keep(distinct_orders(lines, IDENTIFIERS))
+        profiles = scratch.keep(
+            orders.dropna(how="all", subset=IDENTIFIERS)
+            .groupBy(*IDENTIFIERS)
+            .agg(F.min("order_key").alias("profile"), F.count("*").alias("orders"))
+        )
+
+        # An edge from each profile to the least one that shares an identifier: a star, not all pairs.
+        identifiers = F.posexplode(F.array(*IDENTIFIERS)).alias("kind", "identifier")
+        held = profiles.select("profile", "email_hash", identifiers).where(F.col("identifier").isNotNull())
+        hubs = (
+            held.groupBy(F.col("kind").alias("hub_kind"), F.col("identifier").alias("hub_identifier"))
+            .agg(F.min("profile").alias("hub"), F.count_distinct("email_hash").alias("emails"))
+            .where(F.col("emails") <= max_emails)
+        )
+        shared = (F.col("kind") == F.col("hub_kind")) & F.col("identifier").eqNullSafe(F.col("hub_identifier"))
+        links = scratch.keep(held.join(hubs, shared).select(F.col("profile").alias("a"), F.col("hub").alias("b")))
+        components = connected_components(links, scratch).withColumnRenamed("node", "profile")
+
+        # A profile without any link has only placeholders, so even its own orders stay apart.
+        members = scratch.keep(
+            profiles.join(links, F.col("profile") == F.col("a"), "left_semi")
+            .join(components, "profile", "left")
+            .withColumn("component", F.coalesce("component", "profile"))
+        )
+        groups = members.groupBy(F.col("component").alias("group")).agg(
+            F.min("profile").alias("group_key"), F.sum("orders").alias("group_orders")
+        )
+        grouped = members.join(groups, F.col("component").eqNullSafe(F.col("group")), "left")
+        same_profile = [orders[name].eqNullSafe(F.col(f"member.{name}")) for name in IDENTIFIERS]
+        result = orders.join(grouped.alias("member"), same_profile, "left").select(
+            "order_key",
+            F.coalesce("group_key", "order_key").alias("group_key"),
+            F.coalesce("group_orders", F.lit(1)).alias("group_orders"),
+        )
+        return Scratch(spark).keep(result)

@@ -1,46 +1,113 @@
-"""How far orders have come on their way to the customer, and what holds them up."""
-
-from pyspark.sql import DataFrame
-
-from orderlake.functions.values import total
-from orderlake.operators.groups import aggregate
-from orderlake.orders.payments import paid_orders
-from orderlake.orders.shipments import consignment_status, consignments
-
-
-def funnel(headers: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
-    """Per day, the orders that were paid, consigned, invoiced and delivered, each tested by itself."""
-    shipping = aggregate(
-        consignment_status(responses, links),
-        ["order_key"],
-        invoiced="bool_or(invoice_number is not null)",
-        delivered="bool_and(status <=> 'DELIVERED')",
-    )
-    paid = paid_orders(responses, links).selectExpr("order_key", "true as paid")
-    return aggregate(
-        headers.join(paid, "order_key", "left").join(shipping, "order_key", "left"),
-        ["business_date"],
-        orders="count(*)",
-        paid="count(paid)",
-        consigned="count(invoiced)",
-        invoiced="count_if(invoiced)",
-        delivered="count_if(delivered)",
-    )
-
-
-def erp_backlog(headers: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ERP errors of consignments that have no tracking id yet, and the order value behind each."""
-    held_up = aggregate(
-        consignments(responses).where("tracking_id is null"),
-        ["order_key", "coalesce(substring_index(erp_message, ';', 1), 'na') as error_text"],
-        consignments="count(*)",
-        oldest_created_at="min(consignment_created_at)",
-    )
-    return aggregate(
-        held_up.join(headers, "order_key"),
-        ["error_text"],
-        consignments="sum(consignments)",
-        orders="count(*)",
-        order_value=total("order_total"),
-        oldest_created_at="min(oldest_created_at)",
+"""How far orders come on their way from payment to the customer, and what holds them up."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.orders.dossier import deciding_code
+from orderlake.orders.fact import consignment_status, latest_payment_entries
+from orderlake.orders.headers import current_headers
+from orderlake.sources.entities import CONSIGNMENTS, PAYMENT_TRANSACTIONS
+from orderlake.sources.responses import current_records, scan_children
+from orderlake.sources.tables import PAGES_DDL, RESPONSES_DDL
+from orderlake.warehouse.schema import LOADED_LINES
+from orderlake.warehouse.stored import ACCEPTED, REJECTED, distinct_orders
+
+
+def payment_approval_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment approval by provider, card brand and instalments, over the orders whose outcome is known."""
+    lines = LOADED_LINES.read(spark, folder)
+    groups, status = ["payment_provider", "card_brand", "installments"], F.col("payment_status")
+    return (
+        distinct_orders(lines, [*groups, "payment_status", "order_total"])
+        .where(status != "na")
+        .groupBy(groups)
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(status == ACCEPTED).alias("accepted"),
+            F.count_if(status == REJECTED).alias("rejected"),
+            (F.count_if(status == ACCEPTED) / F.count("*")).alias("approval_rate"),
+            F.coalesce(F.sum(F.when(status == REJECTED, F.col("order_total"))), F.lit(0)).alias("rejected_value"),
+        )
+    )
+
+
+def payment_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """How often an order whose first payment was declined is recovered, by that attempt's provider and code."""
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+    fields = PAYMENT_TRANSACTIONS.only("payment_at", "issuer_status", "issuer_code", "payment_provider")
+    attempts = scan_children(responses, "order_key", fields).where(F.col("payment_at").isNotNull())
+    orders = attempts.groupBy("order_key").agg(
+        F.min(F.struct("payment_at", "pos", "issuer_status", "issuer_code", "payment_provider")).alias("opening"),
+        F.count("*").alias("attempts"),
+        F.min(F.when(F.col("issuer_status") == "APPROVED", F.col("payment_at"))).alias("approved_at"),
+    )
+    recovery_seconds = (F.col("approved_at") - F.col("payment_at")).cast("decimal(20,6)").cast("double")
+    return (
+        orders.select("opening.*", "attempts", "approved_at")
+        .where(F.col("issuer_status") == "DECLINED")
+        .groupBy("payment_provider", "issuer_code")
+        .agg(
+            F.count("*").alias("declined_orders"),
+            F.count_if(F.col("attempts") > 1).alias("retried_orders"),
+            F.count("approved_at").alias("recovered_orders"),
+            F.avg(recovery_seconds).alias("mean_recovery_seconds"),
+        )
+    )
+
+
+def fulfilment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many orders were paid, handed to shipping, invoiced and delivered, each tested by itself."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+
+    # An order is paid if its deciding transaction has an accepted entry among its final ones.
+    accepted = latest_payment_entries(spark, folder).where(F.col("payment_status") == ACCEPTED)
+    paid = (
+        current_records(responses, "order_key", PAYMENT_TRANSACTIONS.only("transaction_code", "payment_at"))
+        .select("order_key", deciding_code().alias("deciding_code"))
+        # A null-safe join gets shuffles of its own, so adaptive execution can split a placeholder code.
+        .join(accepted, F.col("deciding_code").eqNullSafe(F.col("transaction_code")), "left_semi")
+        .select("order_key", F.lit(True).alias("paid"))
+    )
+    parcels = consignment_status(spark, folder)
+    shipping = parcels.groupBy("order_key").agg(
+        F.bool_or(F.col("invoice_number").isNotNull()).alias("invoiced"),
+        F.bool_and(F.col("status").eqNullSafe("DELIVERED")).alias("delivered"),
+    )
+    return (
+        current_headers(pages, ["business_date"])
+        .join(paid, "order_key", "left")
+        .join(shipping, "order_key", "left")
+        .groupBy("business_date")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count("paid").alias("paid"),
+            F.count("invoiced").alias("consigned"),
+            F.count_if("invoiced").alias("invoiced"),
+            F.count_if("delivered").alias("delivered"),
+        )
+    )
+
+
+def erp_error_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The ERP errors of consignments that have no tracking id yet, and the order value that waits behind each."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
+
+    error_text = F.coalesce(F.substring_index("erp_message", ";", 1), F.lit("na"))
+    held_up = (
+        scan_children(responses, "order_key", CONSIGNMENTS.only("tracking_id", "consignment_created_at", "erp_message"))
+        .where(F.col("tracking_id").isNull())
+        .groupBy("order_key", error_text.alias("error_text"))
+        .agg(F.count("*").alias("consignments"), F.min("consignment_created_at").alias("oldest_created_at"))
+    )
+    return (
+        held_up.join(current_headers(pages, ["order_total"]), "order_key")
+        .groupBy("error_text")
+        .agg(
+            F.sum("consignments").alias("consignments"),
+            F.count("*").alias("orders"),
+            F.coalesce(F.sum("order_total"), F.lit(0)).alias("order_value"),
+            F.min("oldest_created_at").alias("oldest_created_at"),
+        )
     )

@@ -1,110 +1,197 @@
-"""What was sold, where and by whom. ``lines`` is always the stored order-line table."""
+"""What was sold, where, by whom and at what price.
 
-from pyspark.sql import DataFrame
+One SKU may be on a large share of all lines. Joins on such keys are null-safe, which gives them shuffles
+of their own in which adaptive execution can split a hot key.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.catalog.categories import CATEGORY_NAMES_ONLY, level_columns
-from orderlake.catalog.datasheets import read_datasheet
-from orderlake.catalog.products import online_products, with_records
-from orderlake.catalog.stock import sellable_by_sku
-from orderlake.functions.keys import online_product_key
+from orderlake import demo
+from orderlake.catalog.offers import read_actions, read_conditions, stock_availability, winning_price
+from orderlake.catalog.products import CATEGORY_NAMES_ONLY, online_products, read_datasheet
 from orderlake.functions.times import DayRange
-from orderlake.functions.values import total
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
-from orderlake.operators.sequences import rank_descending
-from orderlake.sources.entities import FEATURES
-from orderlake.warehouse.stored import IS_PAID, stored_lines, stored_orders
+from orderlake.functions.values import MONEY, online_product_key
+from orderlake.operators.groups import newest
+from orderlake.sources.entities import FEATURES, PRICES
+from orderlake.sources.responses import current_records
+from orderlake.sources.tables import PROMOTIONS_DDL, RECORD_ORDER, RESPONSES_DDL
+from orderlake.warehouse.schema import LOADED_LINES
+from orderlake.warehouse.stored import ACCEPTED, distinct_lines, distinct_orders
+
+
+def daily_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue by day, channel and region, with subtotals. ``depth`` counts the columns grouped by."""
+    lines = LOADED_LINES.read(spark, folder)
+    groups = ["business_date", "sales_application", "region_code"]
+    paid = F.col("payment_status") == ACCEPTED
+    return (
+        distinct_orders(lines, [*groups, "payment_status", "order_total", "order_discount"])
+        .rollup(*groups)
+        .agg(
+            (len(groups) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.count("*").alias("orders"),
+            F.count_if(paid).alias("paid_orders"),
+            F.coalesce(F.sum("order_total"), F.lit(0)).alias("revenue"),
+            F.coalesce(F.sum(F.when(paid, F.col("order_total"))), F.lit(0)).alias("paid_revenue"),
+            F.coalesce(F.sum("order_discount"), F.lit(0)).alias("discount"),
+        )
+        .select("depth", *groups, "orders", "paid_orders", "revenue", "paid_revenue", "discount")
+    )
 
-_LINE_SALES = {"revenue": total("line_total"), "units": total("quantity"), "orders": "count(distinct order_key)"}
-_MONTH = "trunc(business_date, 'month') as month_start"
 
+def top_skus(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+    """Each day's ten best-selling SKUs by revenue. Spark cuts each task to the top before it shuffles."""
+    lines = LOADED_LINES.read(spark, folder)
+    best_first = Window.partitionBy("business_date").orderBy(F.desc("revenue"), "sku")
+    return (
+        distinct_lines(lines, ["business_date"])
+        .where(F.col("business_date").isNotNull())
+        .groupBy("business_date", "sku")
+        .agg(
+            F.coalesce(F.sum("line_total"), F.lit(0)).alias("revenue"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+            F.count_distinct("order_key").alias("orders"),
+        )
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select("business_date", "place", "sku", "revenue", "units", "orders")
+    )
 
-def _dated_lines(lines: DataFrame) -> DataFrame:
-    return stored_lines(lines, ["business_date"]).where("business_date is not null")
 
+def category_revenue(spark: SparkSession, folder: str, catalog: str = demo.CATALOG) -> DataFrame:
+    """Monthly sales by top category and brand, with each one's share of the month."""
+    lines = LOADED_LINES.read(spark, folder)
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
 
-def daily_rollup(lines: DataFrame) -> DataFrame:
-    """Orders and revenue by day, channel and region. ``depth`` counts the columns grouped by."""
-    groups = ["business_date", "sales_application", "region_code"]
-    orders = stored_orders(lines, [*groups, "payment_status", "order_total", "order_discount"])
-    measures = {
-        "orders": "count(*)",
-        "paid_orders": f"count_if({IS_PAID})",
-        "revenue": total("order_total"),
-        "paid_revenue": total("order_total", where=IS_PAID),
-        "discount": total("order_discount"),
-    }
-    rollup = orders.rollup(*groups).agg(
-        F.expr(f"{len(groups)} - bit_count(grouping_id()) as depth"),
-        *(F.expr(f"{sql} as {name}") for name, sql in measures.items()),
+    records = current_records(responses, "product_key", CATEGORY_NAMES_ONLY, FEATURES)
+    labels = read_datasheet(online_products(spark, folder).join(records, "product_key", "left")).select(
+        "product_key", F.get("supercategories", 0)["category_name"].alias("category"), "brand"
+    )
+    month_revenue = F.sum("revenue").over(Window.partitionBy("month_start"))
+    return (
+        distinct_lines(lines, ["business_date"])
+        .where(F.col("business_date").isNotNull())
+        .join(labels, online_product_key("sku", catalog).eqNullSafe(F.col("product_key")), "left")
+        .replace("", "na", ["category", "brand"])
+        .fillna("na", ["category", "brand"])
+        .groupBy(F.trunc("business_date", "month").alias("month_start"), "category", "brand")
+        .agg(
+            F.coalesce(F.sum("line_total"), F.lit(0)).alias("revenue"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+            F.count_distinct("order_key").alias("orders"),
+        )
+        .withColumn("revenue_share", F.try_divide(F.col("revenue").cast("double"), month_revenue.cast("double")))
     )
-    return rollup.select("depth", *groups, *measures)
-
-
-def top_skus(lines: DataFrame, places: int = 10) -> DataFrame:
-    """Each day's best-selling SKUs by revenue. Spark cuts each task to the top before it shuffles."""
-    sales = aggregate(_dated_lines(lines), ["business_date", "sku"], **_LINE_SALES)
-    ranked = derive(sales, place="row_number() over (partition by business_date order by revenue desc, sku)")
-    return ranked.where(f"place <= {places}").select("business_date", "place", "sku", *_LINE_SALES)
 
 
-def category_revenue(lines: DataFrame, records: DataFrame, responses: DataFrame, catalog: str) -> DataFrame:
-    """Monthly sales by top category and brand, with each one's share of the month."""
-    products = with_records(online_products(records), responses, CATEGORY_NAMES_ONLY, FEATURES)
-    labels = derive(read_datasheet(products), **level_columns(1)).select("product_key", "level_1", "brand")
-    sold = derive(_dated_lines(lines), product_key=online_product_key("sku", catalog))
-    groups = [_MONTH, "coalesce(nullif(level_1, ''), 'na') as category", "coalesce(nullif(brand, ''), 'na') as brand"]
-    sales = aggregate(lookup(sold, labels, "product_key"), groups, **_LINE_SALES)
-    month_revenue = "sum(revenue) over (partition by month_start)"
-    return derive(sales, revenue_share=f"try_divide(double(revenue), double({month_revenue}))")
-
-
-def seller_ranking(lines: DataFrame) -> DataFrame:
-    """Each month's sellers by paid revenue. The login ``0`` stands for "no seller"."""
-    orders = stored_orders(lines, ["business_date", "vendor_login", "payment_status", "order_total"])
-    sellers = aggregate(
-        orders.where("business_date is not null and vendor_login <> '0'"),
-        [_MONTH, "vendor_login"],
-        orders="count(*)",
-        paid_orders=f"count_if({IS_PAID})",
-        paid_revenue=total("order_total", where=IS_PAID),
+def seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The assisted-sales sellers of each month, ranked by paid revenue. The login ``0`` stands for "no seller"."""
+    lines = LOADED_LINES.read(spark, folder)
+    paid = F.col("payment_status") == ACCEPTED
+    sellers = (
+        distinct_orders(lines, ["business_date", "vendor_login", "payment_status", "order_total"])
+        .where(F.col("business_date").isNotNull() & (F.col("vendor_login") != "0"))
+        .groupBy(F.trunc("business_date", "month").alias("month_start"), "vendor_login")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(paid).alias("paid_orders"),
+            F.coalesce(F.sum(F.when(paid, F.col("order_total"))), F.lit(0)).alias("paid_revenue"),
+        )
     )
     return rank_descending(sellers, "month_start", "paid_revenue")
 
 
-def coupon_performance(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each used coupon's orders and revenue, next to the first of the ``rules`` that define it."""
-    orders = stored_orders(lines, ["internal_coupon", "cart_coupon", "tax_id_hash", "order_total", "order_discount"])
-    uses = orders.selectExpr("*", "explode(array_distinct(array(internal_coupon, cart_coupon))) as coupon_code")
-    usage = aggregate(
-        uses.where("coupon_code not in ('', 'na')"),
-        ["coupon_code"],
-        orders="count(*)",
-        buyers="count(distinct tax_id_hash)",
-        revenue=total("order_total"),
-        discount=total("order_discount"),
+def rank_descending(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Add ``place``: 1 plus the number of the group's rows with a greater ``value``. Neither may be null.
+
+    A plain window would sort a whole group in one task. So rows are ranked within bands of similar
+    values, and each band is offset by the bands above it.
+    """
+    banded = rows.withColumn("band", (F.signum(value) * F.log1p(F.abs(value)) * 16).cast("int"))
+    in_band = F.sum("count").over(Window.partitionBy(group, "band").orderBy(F.desc(value))) - F.col("count")
+    above_band = F.sum("count").over(Window.partitionBy(group).orderBy(F.desc("band"))) - F.col("count")
+    ties = banded.groupBy(group, "band", value).count().select(group, "band", value, in_band.alias("ahead"))
+    bands = banded.groupBy(group, "band").count().select(group, "band", above_band.alias("above"))
+    places = ties.join(bands, [group, "band"], "left").select(
+        F.col(group).alias("ranked_group"),
+        F.col(value).alias("ranked_value"),
+        (F.col("above") + F.col("ahead") + 1).cast("int").alias("place"),
+    )
+    same_value = F.col(group).eqNullSafe(F.col("ranked_group")) & F.col(value).eqNullSafe(F.col("ranked_value"))
+    return rows.join(places, same_value, "left").drop("ranked_group", "ranked_value")
+
+
+def coupon_performance(
+    spark: SparkSession, folder: str, catalog: str = demo.CATALOG, currency: str = demo.CURRENCY
+) -> DataFrame:
+    """Each coupon's use, revenue and discount, next to the first promotion rule that defines it."""
+    lines = LOADED_LINES.read(spark, folder)
+    records = spark.read.schema(PROMOTIONS_DDL).parquet(f"{folder}/promotion_rules.parquet")
+
+    usage = (
+        distinct_orders(lines, ["internal_coupon", "cart_coupon", "tax_id_hash", "order_total", "order_discount"])
+        .withColumn("coupon_code", F.explode(F.array_distinct(F.array("internal_coupon", "cart_coupon"))))
+        .where(~F.col("coupon_code").isin("", "na"))
+        .groupBy("coupon_code")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_distinct("tax_id_hash").alias("buyers"),
+            F.coalesce(F.sum("order_total"), F.lit(0)).alias("revenue"),
+            F.coalesce(F.sum("order_discount"), F.lit(0)).alias("discount"),
+        )
     )
-    definitions = aggregate(
-        rules.where("coupon_flag = 'S'"),
-        ["coupon_code"],
-        rules="count(*)",
-        first_rule="min(struct(rule_code, discount_amount, discount_kind))",
+    rules = newest(records, ["rule_code"], RECORD_ORDER, ["conditions", "actions"])
+    definitions = (
+        read_actions(read_conditions(rules, catalog), currency)
+        .where(F.col("coupon_flag") == "S")
+        .groupBy("coupon_code")
+        .agg(
+            F.count("*").alias("rules"),
+            F.min(F.struct("rule_code", "discount_amount", "discount_kind")).alias("first_rule"),
+        )
     )
-    return usage.join(definitions, "coupon_code", "left").selectExpr(
-        *usage.columns, "coalesce(rules, 0) as rules", "first_rule.*"
+    return usage.join(definitions, "coupon_code", "left").select(
+        *usage.columns, F.coalesce("rules", F.lit(0)).alias("rules"), "first_rule.*"
     )
 
 
-def stock_cover(lines: DataFrame, stock: DataFrame, days: DayRange) -> DataFrame:
-    """For how many days each SKU's sellable stock lasts, at the rate it sold over ``days``."""
-    sold = aggregate(_dated_lines(lines).where(days.contains()), ["sku"], units_sold="sum(quantity)")
-    skus = sellable_by_sku(stock).join(sold, "sku", "full").selectExpr(
-        "sku",
-        "sellable is not null as stocked",
-        "coalesce(sellable, 0) as sellable",
-        "coalesce(units_sold, 0) as units_sold",
+def stock_cover(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, days: int = 30) -> DataFrame:
+    """For how many days each SKU's stock lasts at the sales rate of the last 30 days."""
+    lines = LOADED_LINES.read(spark, folder)
+    recent = distinct_lines(lines, ["business_date"]).where(DayRange.lookback(clock.date(), days).contains())
+    sold = recent.groupBy("sku").agg(F.sum("quantity").alias("units_sold"))
+    cover = float(days) * F.greatest("sellable", F.lit(0)) / F.col("units_sold")
+    return (
+        stock_availability(spark, folder)
+        .groupBy("sku")
+        .agg(F.lit(True).alias("stocked"), F.sum("sellable").alias("sellable"))
+        .join(sold, "sku", "full")
+        .fillna({"stocked": False, "sellable": 0, "units_sold": 0})
+        .withColumn("cover_days", F.when(F.col("units_sold") > 0, cover))
+    )
+
+
+def price_at_order_time(spark: SparkSession, folder: str, catalog: str = demo.CATALOG) -> DataFrame:
+    """Each sold line's unit price against the catalog price in force when it was ordered.
+
+    A product's prices stay one list, so this as-of lookup is an equi-join that multiplies no rows.
+    """
+    lines = LOADED_LINES.read(spark, folder)
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/catalog_responses.parquet")
+
+    def in_force(offer: Column) -> Column:
+        start, end = F.coalesce(offer["valid_from"], "created_at"), F.coalesce(offer["valid_to"], "created_at")
+        return offer["price"].isNotNull() & F.col("created_at").between(start, end)
+
+    prices = current_records(responses, "product_key", PRICES.only("priority", "price", "valid_from", "valid_to"))
+    return (
+        distinct_lines(lines, ["created_at"])
+        .join(prices, online_product_key("sku", catalog).eqNullSafe(F.col("product_key")), "left")
+        .withColumn("prices", F.filter("prices", in_force))
+        .withColumn("list_price", winning_price(F.col("prices")))
+        .withColumn("price_gap", (F.col("base_price") - F.col("list_price")).try_cast(MONEY))
+        .drop("created_at", "product_key", "prices")
     )
-    cover = f"{len(days.days())}D * greatest(sellable, 0) / units_sold"
-    return derive(skus, cover_days=f"if(units_sold > 0, {cover}, null)")

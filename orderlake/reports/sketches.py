@@ -1,10 +1,10 @@
 """Estimates from mergeable sketches, whose size does not grow with the table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.functions.times import whole_seconds
-from orderlake.operators.groups import aggregate
-from orderlake.warehouse.stored import stored_orders
+from orderlake.warehouse.schema import LOADED_LINES
+from orderlake.warehouse.stored import distinct_orders
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -16,51 +16,61 @@ _TRACKED_SKUS = 4096
 _MERGE_GROUPS = 256
 
 
-def distinct_buyers(lines: DataFrame, trailing_days: int = 30) -> DataFrame:
-    """Distinct buyers of each day, and of the trailing days, from one sketch per day."""
-    days = aggregate(
-        lines.where("business_date is not null and tax_id_hash is not null"),
-        ["business_date as day"],
+def approx_distinct_buyers(spark: SparkSession, folder: str, trailing_days: int = 30) -> DataFrame:
+    """Estimated distinct buyers per day and over the trailing 30 days, from one sketch per day."""
+    lines = LOADED_LINES.read(spark, folder)
+    days = (
+        lines.where(F.col("business_date").isNotNull() & F.col("tax_id_hash").isNotNull())
+        .groupBy(F.col("business_date").alias("day"))
         # Hashed first because the sketch skips empty strings.
-        sketch=f"hll_sketch_agg(xxhash64(tax_id_hash), {_HLL_BITS})",
+        .agg(F.hll_sketch_agg(F.xxhash64("tax_id_hash"), _HLL_BITS).alias("sketch"))
+    )
+    return (
+        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(trailing_days - 1))))
+        .groupBy(F.date_add("day", "age").alias("business_date"))
+        .agg(
+            F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))).alias("buyers"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"buyers_{trailing_days}_days"),
+        )
+        .where(F.col("buyers").isNotNull())
     )
-    spread = days.selectExpr("day", "sketch", f"explode(sequence(0, {trailing_days - 1})) as age")
-    return aggregate(
-        spread,
-        ["date_add(day, age) as business_date"],
-        buyers="max(hll_sketch_estimate(sketch)) filter (where age = 0)",
-        **{f"buyers_{trailing_days}_days": "hll_sketch_estimate(hll_union_agg(sketch))"},
-    ).where("buyers is not null")
 
 
-def load_lag(lines: DataFrame) -> DataFrame:
-    """Per day, quantiles of the seconds from an order's creation to its first load."""
-    orders = stored_orders(lines, ["business_date", "created_at"], first_loaded_at="min(loaded_at)")
-    lag = whole_seconds("created_at", "first_loaded_at")
-    days = aggregate(
-        orders.where("business_date is not null and created_at is not null"),
-        ["business_date"],
-        orders="count(*)",
-        lags=f"approx_percentile({lag}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
-    )
-    return days.selectExpr(
-        "business_date", "orders", "lags[0] as p50_seconds", "lags[1] as p90_seconds", "lags[2] as p99_seconds"
+def approx_load_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quantiles, per day, of the seconds from an order's creation to its first load."""
+    lines = LOADED_LINES.read(spark, folder)
+    lag = (F.col("first_loaded_at") - F.col("created_at")).cast("bigint")
+    return (
+        distinct_orders(lines, ["business_date", "created_at"], first_loaded_at=F.min("loaded_at"))
+        .dropna(subset=["business_date", "created_at"])
+        .groupBy("business_date")
+        .agg(F.count("*").alias("orders"), F.percentile_approx(lag, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("lags"))
+        .withColumns({f"p{percent}_seconds": F.col("lags")[place] for place, percent in enumerate((50, 90, 99))})
+        .drop("lags")
     )
 
 
+def approx_heavy_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """The SKUs that dominate the order-line table, with estimated row counts."""
+    return heavy_skus(LOADED_LINES.read(spark, folder))
+
+
 def heavy_skus(lines: DataFrame) -> DataFrame:
     """The SKUs on at least 1% of the rows, in one pass. The cut lies at 0.9% to allow for the error."""
-    partial = aggregate(
-        lines.where("sku is not null").selectExpr("sku", f"spark_partition_id() % {_MERGE_GROUPS} as merge_group"),
-        ["merge_group"],
-        sketch=f"approx_top_k_accumulate(sku, {_TRACKED_SKUS})",
-        all_rows="count(*)",
+    tracked = F.lit(_TRACKED_SKUS)
+    sold = lines.where(F.col("sku").isNotNull()).withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    groups = sold.groupBy("merge_group").agg(
+        F.call_function("approx_top_k_accumulate", F.col("sku"), tracked).alias("sketch"),
+        F.count("*").alias("all_rows"),
     )
     # The constant key spares tasks without input from combining nothing, which Spark cannot do.
-    merged = aggregate(
-        partial, ["'all' as scope"], sketch=f"approx_top_k_combine(sketch, {_TRACKED_SKUS})", all_rows="sum(all_rows)"
+    merged = groups.groupBy(F.lit("all").alias("scope")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("all_rows").alias("all_rows"),
     )
-    skus = merged.selectExpr(
-        "all_rows", f"inline(approx_top_k_estimate(sketch, {_TRACKED_SKUS})) as (sku, estimated_rows)"
+    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    return (
+        merged.select("all_rows", F.inline(estimates).alias("sku", "estimated_rows"))
+        .where(1000 * F.col("estimated_rows") >= 9 * F.col("all_rows"))
+        .drop("all_rows")
     )
-    return skus.where("estimated_rows >= 0.009 * all_rows").drop("all_rows")

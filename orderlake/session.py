@@ -17,7 +17,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The plans here are large, and adaptive execution describes them anew after every stage.
     "spark.sql.ui.explainMode": "simple",
-    # operators.joins.lookup leaves the splitting of hot keys to adaptive execution.
+    # Joins leave the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Estimates from file sizes miss how far JSON expands, so larger broadcasts wait for a measured size.

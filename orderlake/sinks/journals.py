@@ -3,9 +3,10 @@
 from collections.abc import Collection, Sequence
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.operators.columns import Schema, conform, derive
+from orderlake.operators.columns import Schema, conform
 from orderlake.operators.groups import newest
 from orderlake.sinks.table import ConcurrentChange, Partition, Table
 
@@ -34,7 +35,7 @@ class LogTable:
 
 
 class KeyedTable:
-    """A table with one row per key, partitioned by ``bucket``: SQL that names a bucket from the key's columns.
+    """A table with one row per key, partitioned by ``bucket``, an expression over the key's columns.
 
     An upsert writes only the changed rows, reading keeps each key's last revision, and only a bucket
     that has taken many upserts is folded. So a micro-batch costs what it changes, not what the table holds.
@@ -46,13 +47,13 @@ class KeyedTable:
         path: str,
         schema: Schema,
         key: Sequence[str],
-        bucket: str,
+        bucket: Column,
         fold_after: int = FOLD_AFTER,
     ):
         self._table = Table(spark, path, {**schema, "revision": "bigint", "bucket": "string"}, "bucket")
         self._schema = schema
         self._key = list(key)
-        self._bucket = f"string({bucket})"
+        self._bucket = bucket.cast("string")
         self._fold_after = fold_after
 
     def buckets(self) -> set[Partition]:
@@ -60,7 +61,7 @@ class KeyedTable:
 
     def buckets_of(self, keys: DataFrame) -> dict[Partition, int]:
         """The buckets that some keys belong in, with the number of keys for each."""
-        return dict(keys.selectExpr(f"{self._bucket} as bucket").groupBy("bucket").count().collect())
+        return dict(keys.groupBy(self._bucket).count().collect())
 
     def revisions(self, buckets: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows without any shuffle, so including those that later upserts have replaced."""
@@ -84,4 +85,4 @@ class KeyedTable:
             self._table.replace(crowded, self._as_next_revision(self.read(crowded)))
 
     def _as_next_revision(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, revision=f"{self._table.version + 1}L", bucket=self._bucket)
+        return rows.withColumns({"revision": F.lit(self._table.version + 1), "bucket": self._bucket})

@@ -1,7 +1,6 @@
 """Intermediate results that survive the loss of executors."""
 
 import tempfile
-from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +50,3 @@ class Scratch(SharedPath):
         with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
             rows.write.parquet(path, partitionBy=partition_by)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def with_scratch(spark: SparkSession, compute: Callable[[Scratch], DataFrame]) -> DataFrame:
-    """Store the result of a computation that needs scratch space, and release all else that it stored."""
-    with Scratch(spark) as working:
-        return Scratch(spark).keep(compute(working))

@@ -105,8 +105,8 @@ class Table:
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._data}/{folder}" for folder in sorted(folders)]
         if not paths:
-            columns = (f"cast(null as {kind}) as `{name}`" for name, kind in self.schema.items())
-            return self.spark.sql(f"select {', '.join(columns)} where false")
+            # The limit tells the planner that there are no rows, so it drops whatever they would be joined to.
+            return self.spark.createDataFrame([], ddl(self.schema)).limit(0)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", str(self._data))
         return conform(reader.parquet(*paths), self.schema)
 
@@ -117,7 +117,7 @@ class Table:
             # Gathers each partition into few files, and still splits a partition that is too large for one task.
             rows = rows.hint("rebalance", self.partition_column)
         written = Observation()
-        rows.observe(written, F.expr("count(*) as count")).write.parquet(
+        rows.observe(written, F.count("*").alias("count")).write.parquet(
             f"{self._data}/{name}", partitionBy=self.partition_column
         )
         count = written.get["count"]

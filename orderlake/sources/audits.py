@@ -1,14 +1,16 @@
 """Compaction and audits of the landed responses as a whole."""
 
-from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from orderlake.functions.values import literal
-from orderlake.operators.columns import derive, stack
-from orderlake.operators.groups import aggregate, newest
+from orderlake.operators.groups import newest
+from orderlake.sinks.scratch import Scratch
+from orderlake.sinks.table import Table
 from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, outcome, payload
 from orderlake.sources.responses import FETCH_ORDER, of_current
+from orderlake.sources.tables import RESPONSES_DDL
 
 OUTCOMES = ("ok", "empty", "error", "corrupt")
 
@@ -22,97 +24,114 @@ COMPACTED_SCHEMA = {
     "fetches": "bigint",
 }
 
-_REQUEST = ("parent_key", "entity", "source")
+_REQUEST = ["parent_key", "entity", "source"]
 
 
-def tag_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Several response tables as one, with each table's name in ``source``."""
-    return stack(derive(rows, source=literal(name)) for name, rows in tables.items())
+def current_responses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the newest response per entity and parent in a table, and return it."""
+    sources = [
+        spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/{name}.parquet").withColumn("source", F.lit(name))
+        for name in ("order_responses", "link_responses")
+    ]
+    responses = reduce(DataFrame.unionByName, sources)
 
-
-def compact(responses: DataFrame) -> DataFrame:
-    """The current response of every request, and how often that request was fetched."""
     current = newest(responses, _REQUEST, FETCH_ORDER, ["response_id", "fetched_at", "body"])
     # Counted apart: next to a distinct count, every superseded body would enter the shuffle.
-    fetches = aggregate(responses, _REQUEST, fetches="count(distinct response_id)")
-    return current.join(fetches, list(_REQUEST)).select(*COMPACTED_SCHEMA)
+    fetches = responses.groupBy(_REQUEST).agg(F.count_distinct("response_id").alias("fetches"))
 
+    table = Table(spark, target or Scratch(spark).path("current_responses"), COMPACTED_SCHEMA)
+    table.overwrite(current.join(fetches, _REQUEST))
+    return table.read()
 
-def classify(responses: DataFrame) -> DataFrame:
-    """Each distinct response with its ``outcome`` and ``records``. Only corrupt ones keep their body."""
-    decoded = decode_bodies(
-        derive(responses, json="body"),
-        {"json": ANY_PAYLOAD},
-        outcome=outcome("json"),
-        records=f"if({payload('json')} is null, 0, coalesce(array_size({payload('json')}.results), 1))",
-    )
-    return derive(decoded, body="if(outcome = 'corrupt', body, null)").distinct()
 
+def response_outcomes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Count all entity responses by outcome, and quarantine the corrupt ones.
 
-def count_outcomes(classified: DataFrame) -> DataFrame:
-    """Responses, current responses and records per source, entity and outcome."""
-    requests = aggregate(
-        classified,
-        _REQUEST,
-        current_outcome=of_current("outcome"),
-        records="sum(records)",
-        **{f"n_{name}": f"count_if(outcome = '{name}')" for name in OUTCOMES},
+    A verdict on every distinct response is stored in the new folder ``target``. Only the corrupt ones
+    keep their body, so ``<target>/outcome=corrupt`` is the quarantine.
+    """
+    sources = [
+        spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/{name}.parquet").withColumn("source", F.lit(name))
+        for name in ("order_responses", "link_responses", "catalog_responses")
+    ]
+    responses = reduce(DataFrame.unionByName, sources).drop("fetch_month").withColumn("json", F.col("body"))
+
+    content, verdict = payload("json"), F.col("outcome")
+    records = F.when(content.isNull(), 0).otherwise(F.coalesce(F.array_size(content["results"]), F.lit(1)))
+    classified = (
+        decode_bodies(responses, {"json": ANY_PAYLOAD}, outcome=outcome("json"), records=records)
+        .withColumn("body", F.when(verdict == "corrupt", F.col("body")))
+        .distinct()
     )
-    tallies = ", ".join(f"struct('{name}' as outcome, n_{name} as responses)" for name in OUTCOMES)
-    return aggregate(
-        requests.selectExpr("*", f"inline(array({tallies}))").where("responses > 0"),
-        ["source", "entity", "outcome"],
-        responses="sum(responses)",
-        current_responses="count_if(outcome = current_outcome)",
-        records="sum(if(outcome = 'ok', records, 0))",
+    target = target or Scratch(spark).path("verdicts")
+    classified.write.partitionBy("outcome").parquet(target)
+
+    verdicts = spark.read.schema(classified.schema).parquet(target)
+    tallies = [
+        F.struct(F.lit(name).alias("outcome"), F.count_if(verdict == name).alias("responses")) for name in OUTCOMES
+    ]
+    requests = verdicts.groupBy(_REQUEST).agg(
+        of_current("outcome").alias("current_outcome"),
+        F.sum("records").alias("records"),
+        F.array(*tallies).alias("tallies"),
+    )
+    return (
+        requests.select("source", "entity", "current_outcome", "records", F.inline("tallies"))
+        .where(F.col("responses") > 0)
+        .groupBy("source", "entity", "outcome")
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.count_if(verdict == F.col("current_outcome")).alias("current_responses"),
+            F.sum(F.when(verdict == "ok", F.col("records")).otherwise(0)).alias("records"),
+        )
     )
 
 
-def validate(responses: DataFrame, path: str) -> DataFrame:
-    """Store a verdict on every response in the new folder ``path``, and return the counts.
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields each entity has carried and when, so that changes to the API are noticed.
 
-    ``<path>/outcome=corrupt`` is the quarantine: the keys and bodies of the corrupt responses.
+    Per entity and top-level field: how many records have it, hold null in it or lack it.
     """
-    classified = classify(responses)
-    classified.write.parquet(path, partitionBy="outcome")
-    return count_outcomes(responses.sparkSession.read.schema(classified.schema).parquet(path))
+    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
 
+    def layout(record: Column) -> Column:
+        nulls = F.map_filter(record, lambda _, content: content.isNull() | F.is_variant_null(content))
+        return F.struct(F.map_keys(record).alias("fields"), F.map_keys(nulls).alias("null_fields"))
 
-def schema_drift(responses: DataFrame) -> DataFrame:
-    """Per entity and top-level field: how many records have it, hold null or lack it, and when."""
-    elements = f"try_variant_get({payload()}['results'], '$', 'array<map<string, variant>>')"
-    records = f"if({payload()} is null, null, coalesce({elements}, array({payload()})))"
-    null_fields = "map_keys(map_filter(record, (name, content) -> content is null or is_variant_null(content)))"
+    elements = F.try_variant_get(payload()["results"], "$", "array<map<string, variant>>")
+    records = F.when(payload().isNotNull(), F.coalesce(elements, F.array(payload())))
     # Bodies are reduced to their field names before repeated responses are dropped, so no body is shuffled.
     named = decode_bodies(
         responses.select("response_id", "entity", "fetched_at", "body"),
         {"body": "map<string, variant>"},
-        layouts=f"transform({records}, record -> struct(map_keys(record) as fields, {null_fields} as null_fields))",
+        layouts=F.transform(records, layout),
     )
     # Records come in few layouts, so they are counted per layout before fields are taken apart.
-    layouts = aggregate(
-        named.where("size(layouts) > 0").distinct().selectExpr("entity", "fetched_at", "inline(layouts)"),
-        ["entity", "fields", "null_fields"],
-        records="count(*)",
-        first_seen="min(fetched_at)",
-        last_seen="max(fetched_at)",
+    layouts = (
+        named.where(F.size("layouts") > 0)
+        .distinct()
+        .select("entity", "fetched_at", F.inline("layouts"))
+        .groupBy("entity", "fields", "null_fields")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )
+
     # A null field, added to every layout, counts all of the entity's records.
-    marked = "array_union(coalesce(fields, array()), array(cast(null as string)))"
-    fields = aggregate(
-        layouts.selectExpr("*", f"explode({marked}) as field"),
-        ["entity", "field"],
-        records="sum(records)",
-        null_records="sum(if(array_contains(null_fields, field), records, 0))",
-        first_seen="min(first_seen)",
-        last_seen="max(last_seen)",
+    marked = F.array_union(F.coalesce("fields", F.array()), F.array(F.lit(None).cast("string")))
+    holds_null = F.array_contains("null_fields", F.col("field"))
+    return (
+        layouts.withColumn("field", F.explode(marked))
+        .groupBy("entity", "field")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum(F.when(holds_null, F.col("records")).otherwise(0)).alias("null_records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .withColumn("absent_records", F.max("records").over(Window.partitionBy("entity")) - F.col("records"))
+        .where(F.col("field").isNotNull())
+        .select("entity", "field", "records", "null_records", "absent_records", "first_seen", "last_seen")
     )
-    return fields.selectExpr(
-        "entity",
-        "field",
-        "records",
-        "null_records",
-        "max(records) over (partition by entity) - records as absent_records",
-        "first_seen",
-        "last_seen",
-    ).where("field is not null")

@@ -6,64 +6,63 @@ A body's *outcome* is
 * ``error`` if it is valid JSON without an object ``d``,
 * ``empty`` if ``d.results`` is an empty list, and
 * ``ok`` otherwise.
+
+A decoder takes hundreds of calls into the JVM to build, so each is cached and every later job or
+micro-batch reuses it.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
-
-from orderlake.functions.values import let
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ANY_PAYLOAD = "struct<results: array<struct<>>>"
 """A shape that decodes no field, for when only the outcome and the length of a list matter."""
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'unread')"
-)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 
-def is_corrupt(column: str = "body") -> str:
-    return f"(`{column}`.is_valid is not true)"
+def is_corrupt(column: str = "body") -> Column:
+    return ~F.col(f"{column}.is_valid").eqNullSafe(True)
 
 
-def is_damaged(column: str = "body") -> str:
+@cache
+def is_damaged(column: str = "body") -> Column:
     """Whether there is a text that is not valid JSON. Unlike ``is_corrupt``, false for a null."""
-    return f"(`{column}`.is_valid is false)"
-
-
-def value(column: str = "body") -> str:
-    """The decoded value; null if the text is not valid JSON or not of the declared type."""
-    return f"`{column}`.value"
+    return F.col(f"{column}.is_valid").eqNullSafe(False)
 
 
-def payload(column: str = "body") -> str:
+def payload(column: str = "body") -> Column:
     """The object ``d`` of a response; null for an error or a corrupt body."""
-    return f"{value(column)}.d"
+    return F.col(f"{column}.value.d")
 
 
-def outcome(column: str = "body") -> str:
-    return f"""case when {is_corrupt(column)} then 'corrupt'
-                    when {payload(column)} is null then 'error'
-                    when array_size({payload(column)}.results) = 0 then 'empty'
-                    else 'ok' end"""
+@cache
+def outcome(column: str = "body") -> Column:
+    return (
+        F.when(is_corrupt(column), "corrupt")
+        .when(payload(column).isNull(), "error")
+        .when(F.array_size(payload(column)["results"]) == 0, "empty")
+        .otherwise("ok")
+    )
 
 
-def decode_json(rows: DataFrame, types: Mapping[str, str], /, **results: str) -> DataFrame:
+def decode_json(rows: DataFrame, types: Mapping[str, str], /, **results: Column) -> DataFrame:
     """Replace JSON text columns, declared by ``types``, with ``results`` computed from them.
 
-    The results reach a decoded column through ``value``, ``payload``, ``outcome`` and the like.
+    The results see a decoded column as a struct of ``is_valid`` and ``value``, which is null if the text is
+    not valid JSON or not of the declared type. ``payload``, ``outcome`` and the like read that struct.
     """
-    others = [f"`{name}`" for name in rows.columns if name not in types]
-    for step in (_read_in_frame, _take_from_frame):
-        rows = rows.selectExpr(*others, *(f"{step(f'`{name}`', kind)} as `{name}`" for name, kind in types.items()))
-    computed = ", ".join(f"{sql} as `{name}`" for name, sql in results.items())
+    parsed = rows.withColumns({name: _read_in_frame(name, kind) for name, kind in types.items()})
+    checked = parsed.withColumns({name: _take_from_frame(name, kind) for name, kind in types.items()})
+    computed = F.struct(*(result.alias(name) for name, result in results.items()))
     # Filters do not move below a generator. Through a plain projection each filter on a result
     # would be pushed down with a copy of the parser inside it.
-    return rows.selectExpr(*others, f"inline(array(struct({computed})))")
+    return checked.select(*(name for name in rows.columns if name not in types), F.inline(F.array(computed)))
 
 
-def decode_bodies(rows: DataFrame, shapes: Mapping[str, str], /, **results: str) -> DataFrame:
+def decode_bodies(rows: DataFrame, shapes: Mapping[str, str], /, **results: Column) -> DataFrame:
     """``decode_json`` for response bodies, given the type of each one's ``d``."""
     return decode_json(rows, {name: f"struct<d: {shape}>" for name, shape in shapes.items()}, **results)
 
@@ -74,32 +73,35 @@ def mark_corrupt(responses: DataFrame) -> DataFrame:
 
 
 def _frame_type(sql_type: str) -> str:
-    return f"'struct<frame: map<string, array<{sql_type}>>, unread: string>'"
+    return f"struct<frame: map<string, array<{sql_type}>>, unread: string>"
 
 
-def _read_in_frame(text: str, sql_type: str) -> str:
+@cache
+def _read_in_frame(column: str, sql_type: str) -> Column:
     """Parse ``{"text":[<text>],"end of text":[]}``, leaving it in ``unread`` if anything is amiss.
 
     Spark's parsers stop after the first complete value and would read ``502 Bad Gateway`` as a
     number. A text is valid as a whole if this frame comes back intact, with one value in it.
     """
-    framed = f"""concat('{{"frame":{{"text":[', {text}, '],"end of text":[]}}}}')"""
-    return f"from_json({framed}, {_frame_type(sql_type)}, {_STRICT_JSON})"
+    framed = F.concat(F.lit('{"frame":{"text":['), column, F.lit('],"end of text":[]}}'))
+    return F.from_json(framed, _frame_type(sql_type), _STRICT_JSON)
 
 
-def _take_from_frame(reading: str, sql_type: str) -> str:
+@cache
+def _take_from_frame(column: str, sql_type: str) -> Column:
     """A struct of the text's ``value`` and whether it ``is_valid``; null for a null text.
 
     ``from_json`` is the fastest parser, but cannot tell bad syntax from an unexpected type. The few
     texts that it objects to are read again by the variant parser, which can.
     """
 
-    def verdict(frame: str) -> str:
-        intact = f"size({frame}) = 2 and size({frame}['text']) = 1 and size({frame}['end of text']) = 0"
-        return f"""if({intact},
-                      struct({frame}['text'][0] as value, true as is_valid),
-                      struct(null as value, false as is_valid))"""
+    def verdict(frame: Column) -> Column:
+        values = frame["text"]
+        intact = (F.size(frame) == 2) & (F.size(values) == 1) & (F.size(frame["end of text"]) == 0)
+        return F.struct(F.when(intact, values[0]).alias("value"), intact.eqNullSafe(True).alias("is_valid"))
 
-    again = f"try_variant_get(try_parse_json({reading}.unread), '$', {_frame_type(sql_type)})"
-    return f"""case when {reading}.unread is not null then {let("again", again, verdict("again.frame"))}
-                    when {reading} is not null then {verdict(f"{reading}.frame")} end"""
+    reading, unread = F.col(column), F.col(f"{column}.unread")
+    again = F.try_variant_get(F.try_parse_json(unread), "$", _frame_type(sql_type))
+    # Passed through an array of one, the text is parsed once and not for every use of the frame.
+    second_verdict = F.transform(F.array(again["frame"]), verdict)[0]
+    return F.when(unread.isNotNull(), second_verdict).when(reading.isNotNull(), verdict(reading["frame"]))

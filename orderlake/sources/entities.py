@@ -6,9 +6,12 @@ takes when the whole entity is missing. Metadata, links and unknown fields are n
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from orderlake.functions.values import (
-    literal,
     read_first_discount,
     read_flag,
     read_json_money,
@@ -16,12 +19,13 @@ from orderlake.functions.values import (
     read_time,
     read_whole,
 )
+from orderlake.sources.bodies import payload
 
 
 @dataclass(frozen=True)
 class Field:
     source: str
-    read: Callable[[str], str] = str
+    read: Callable[[Column], Column] | None = None
     missing: str | int | None = None
     decoded_as: str = "string"
 
@@ -38,6 +42,9 @@ class Entity:
     fields: Mapping[str, Field]
     many: bool = False
 
+    def __hash__(self) -> int:
+        return hash((self.name, *self.fields))
+
     def only(self, *columns: str) -> "Entity":
         """The same entity with fewer fields. Spark cannot prune inside a JSON body by itself."""
         return replace(self, fields={column: self.fields[column] for column in columns})
@@ -48,28 +55,31 @@ class Entity:
         record = f"struct<{', '.join(f'`{field.source}`: {field.decoded_as}' for field in self.fields.values())}>"
         return f"struct<results: array<{record}>>" if self.many else record
 
-    def typed(self, payload: str) -> str:
-        """``d`` as a typed struct, or as an array of them that also hold their position ``pos``."""
+    @cache
+    def typed(self, column: str = "body") -> Column:
+        """A decoded body's ``d`` as a typed struct, or as an array of them that also hold their position ``pos``."""
+        content = payload(column)
         if self.many:
-            return f"transform({payload}.results, (raw, i) -> {self._struct('raw', 'i as pos')})"
-        return f"if({payload} is null, null, {self._struct(payload)})"
+            return F.transform(content["results"], lambda raw, pos: F.struct(pos.alias("pos"), *self._columns(raw)))
+        return F.when(content.isNotNull(), F.struct(*self._columns(content)))
 
-    def or_placeholders(self, is_missing: str, record: str | None = None) -> dict[str, str]:
-        """Each column's value, or its placeholder if the entity is missing.
+    @cache
+    def or_placeholders(self, column: str) -> dict[str, Column]:
+        """Each field of the typed record in ``column``, or its placeholder if the record is missing.
 
         A present entity keeps its nulls, which is why this is not a ``fillna``.
         """
-        columns = {}
-        for column, field in self.fields.items():
-            value = f"{record}.{column}" if record else column
-            if field.missing is not None:
-                value = f"if({is_missing}, {literal(field.missing)}, {value})"
-            columns[column] = value
-        return columns
+        record, is_missing = F.col(column), F.isnull(column)
+        return {
+            name: record[name] if field.missing is None else F.when(is_missing, field.missing).otherwise(record[name])
+            for name, field in self.fields.items()
+        }
 
-    def _struct(self, record: str, *leading: str) -> str:
-        columns = [field.read(f"{record}.`{field.source}`") + f" as {name}" for name, field in self.fields.items()]
-        return f"struct({', '.join([*leading, *columns])})"
+    def _columns(self, raw: Column) -> list[Column]:
+        return [
+            (field.read(raw[field.source]) if field.read else raw[field.source]).alias(name)
+            for name, field in self.fields.items()
+        ]
 
 
 LISTED_ORDER = Entity(
@@ -99,6 +109,8 @@ DELIVERY_STATUS = Entity("deliveryStatus", {"delivery_status": Field("code", mis
 ORDER_TYPE = Entity("orderType", {"order_type": Field("code", missing="na")})
 VENDOR = Entity("vendor", {"vendor_login": Field("uid", missing="0")})
 DELIVERY_INFO = Entity("deliveryInfo", {"delivery_days": Field("deliveryTimeInDays", read_whole, missing=0)})
+CODE_ENTITIES = (STATUS, SALES_APPLICATION, DELIVERY_STATUS, ORDER_TYPE, VENDOR, DELIVERY_INFO)
+
 USER = Entity(
     "user",
     {

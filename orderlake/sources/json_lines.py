@@ -1,12 +1,11 @@
 """Responses that landed as JSON Lines files, under ``entity=<name>/fetch_date=<day>/``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
 from orderlake.sinks.files import SharedPath
 from orderlake.sinks.scratch import Scratch
-from orderlake.sources.bodies import decode_json, value
+from orderlake.sources.bodies import decode_json
 from orderlake.sources.tables import SourceTable
 
 FOLDER_COLUMNS = ("entity", "fetch_date")
@@ -25,16 +24,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     It is ``damaged`` if it is not a JSON object, and ``incomplete`` if it lacks an id, key or time.
     The files are read as text because Spark's JSON source skips blank lines and unrolls arrays.
     """
-    text = derive(spark.read.schema(FILE_SCHEMA).text(folder), fetch_date="cast(fetch_date as date)")
+    text = spark.read.schema(FILE_SCHEMA).text(folder)
     if not SharedPath(spark, folder).holds("[!_.]*"):
         # With nothing landed, Spark would look for the folder columns inside the files.
-        text = text.where("false")
-    decoded = decode_json(derive(text, line="value"), {"value": LINE_SCHEMA}, response=value("value"))
-    problem = """case when response is null then 'damaged'
-                      when response.response_id is null or response.parent_key is null
-                           or response.fetched_at is null then 'incomplete' end"""
-    return derive(decoded, problem=problem).selectExpr(
-        *FOLDER_COLUMNS, "response.*", "problem", "if(problem is null, null, line) as line"
+        text = text.limit(0)
+    lines = text.withColumns({"fetch_date": F.col("fetch_date").cast("date"), "line": F.col("value")})
+    response = F.col("response")
+    incomplete = response["response_id"].isNull() | response["parent_key"].isNull() | response["fetched_at"].isNull()
+    return (
+        decode_json(lines, {"value": LINE_SCHEMA}, response=F.col("value.value"))
+        .withColumn("problem", F.when(response.isNull(), "damaged").when(incomplete, "incomplete"))
+        .withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
+        .select(*FOLDER_COLUMNS, "response.*", "problem", "line")
     )
 
 
@@ -44,21 +45,16 @@ def ingest(spark: SparkSession, files: str, table: SourceTable, folder: str) ->
     Returns counts per entity and day. Ingesting the same files again is harmless: every reader
     treats rows with one response id as copies.
     """
-    lines = read_lines(spark, files)
+    lines, problem = read_lines(spark, files), F.col("problem")
     with Scratch(spark) as scratch:
         # All three results come from this one, so the files are read and decoded once.
-        distinct = scratch.keep(aggregate(lines, lines.columns, copies="count(*)"))
-        table.append(distinct.where("problem is null"), folder)
-        QUARANTINE.append(distinct.where("problem is not null").hint("rebalance", "entity"), folder)
-        return Scratch(spark).keep(_count_lines(distinct))
-
-
-def _count_lines(distinct: DataFrame) -> DataFrame:
-    return aggregate(
-        distinct,
-        FOLDER_COLUMNS,
-        lines="sum(copies)",
-        damaged_lines="sum(if(problem = 'damaged', copies, 0))",
-        responses="count_if(problem is null)",
-        body_chars="coalesce(sum(length(body)) filter (where problem is null), 0)",
-    )
+        distinct = scratch.keep(lines.groupBy(lines.columns).agg(F.count("*").alias("copies")))
+        table.append(distinct.where(problem.isNull()), folder)
+        QUARANTINE.append(distinct.where(problem.isNotNull()).hint("rebalance", "entity"), folder)
+        counts = distinct.groupBy(*FOLDER_COLUMNS).agg(
+            F.sum("copies").alias("lines"),
+            F.sum(F.when(problem == "damaged", F.col("copies")).otherwise(0)).alias("damaged_lines"),
+            F.count_if(problem.isNull()).alias("responses"),
+            F.coalesce(F.sum(F.when(problem.isNull(), F.length("body"))), F.lit(0)).alias("body_chars"),
+        )
+        return Scratch(spark).keep(counts)

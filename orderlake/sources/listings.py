@@ -1,18 +1,46 @@
 """Order listings: a count request (``page`` is null), then the pages that hold the orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.functions.lists import length_or_zero
 from orderlake.functions.values import read_as
-from orderlake.operators.columns import derive
 from orderlake.operators.groups import newest
 from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, outcome, payload
 from orderlake.sources.entities import LISTED_ORDER, Entity
 from orderlake.sources.responses import FETCH_ORDER
+from orderlake.sources.tables import PAGES_DDL
 
 PAGE_SIZE = 1000
 
-ANNOUNCED_COUNT = read_as("body", "[0-9]+", "bigint")
+
+def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order on every listing page, typed and tagged with its page. A page that landed twice counts once."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    fields = ["order_number", "shop_code", "order_guid", "created_utc", "order_total"]
+    elements = listed_elements(pages, LISTED_ORDER.only(*fields))
+    return elements.select("response_id", "pos", "listing_id", "page", "fetched_at", *fields).distinct()
+
+
+def page_manifest(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The pages each listing should have, to find those that were lost, failed or came short."""
+    pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
+    counts = pages.where(F.col("page").isNull()).withColumn("announced", announced_count())
+    expected = expected_pages(newest(counts, ["listing_id"], FETCH_ORDER, ["announced"]), page_size)
+    listed = F.coalesce("listed", F.lit(0)).cast("bigint")
+    return expected.join(page_summaries(pages), ["listing_id", "page"], "left").select(
+        "listing_id",
+        "page",
+        "page_offset",
+        F.col("expected_size").alias("expected_orders"),
+        F.coalesce("outcome", F.lit("absent")).alias("outcome"),
+        listed.alias("listed_orders"),
+        (listed == F.col("expected_size")).alias("complete"),
+    )
+
+
+def announced_count() -> Column:
+    """The number in the body of a count request; null unless that is bare digits."""
+    return read_as(F.col("body"), "[0-9]+", "bigint")
 
 
 def listed_elements(pages: DataFrame, entity: Entity = LISTED_ORDER) -> DataFrame:
@@ -21,16 +49,9 @@ def listed_elements(pages: DataFrame, entity: Entity = LISTED_ORDER) -> DataFram
     There is no shuffle, so this serves streams as well.
     """
     tags = ["response_id", "listing_id", "page", "fetched_at"]
-    bodies = pages.where("page is not null").selectExpr(*tags, "body")
-    decoded = decode_bodies(bodies, {"body": entity.shape}, elements=entity.typed(payload()))
-    return decoded.selectExpr(*tags, "inline(elements)")
-
-
-def scan_pages(pages: DataFrame) -> DataFrame:
-    """Every listed order with the page that it is on. A page that landed twice counts once."""
-    fields = ["order_number", "shop_code", "order_guid", "created_utc", "order_total"]
-    elements = listed_elements(pages, LISTED_ORDER.only(*fields))
-    return elements.selectExpr("response_id", "pos", "listing_id", "page", "fetched_at", *fields).distinct()
+    bodies = pages.where(F.col("page").isNotNull()).select(*tags, "body")
+    decoded = decode_bodies(bodies, {"body": entity.shape}, elements=entity.typed())
+    return decoded.select(*tags, F.inline("elements"))
 
 
 def expected_pages(counts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -38,39 +59,26 @@ def expected_pages(counts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     A count so absurd that its pages cannot be numbered is an error.
     """
-    absurd = "raise_error(concat('a listing announces ', announced, ' records'))"
-    last = f"coalesce(try_cast((announced - 1) div {page_size} + 1 as int), {absurd})"
-    # Pages are numbered in blocks, so that no array is as long as the API says.
-    sized = derive(counts.where("announced > 0"), last=last)
-    blocks = sized.selectExpr("*", "explode(sequence(1, last, 50000)) as first")
-    pages = blocks.selectExpr(*counts.columns, "explode(sequence(first, first + least(last - first, 49999))) as page")
-    offset = f"(page - 1L) * {page_size}"
-    return derive(pages, page_offset=offset, expected_size=f"least({page_size}, announced - {offset})")
+    announced, first, last = F.col("announced"), F.col("first"), F.col("last")
+    absurd = F.raise_error(F.format_string("a listing announces %d records", announced))
+    return (
+        counts.where(announced > 0)
+        .withColumn("last", F.coalesce(F.ceil(announced / page_size).try_cast("int"), absurd))
+        # Pages are numbered in blocks, so that no array is as long as the API says.
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(50_000))))
+        .withColumn("page", F.explode(F.sequence(first, first + F.least(last - first, F.lit(49_999)))))
+        .withColumn("page_offset", (F.col("page").cast("bigint") - 1) * page_size)
+        .withColumn("expected_size", F.least(F.lit(page_size), announced - F.col("page_offset")))
+        .drop("first", "last")
+    )
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
     """For each listing's current pages: ``response_id``, ``outcome`` and the number of elements ``listed``."""
     summaries = decode_bodies(
-        pages.selectExpr("listing_id", "page", *FETCH_ORDER, "body").where("page is not null"),
+        pages.select("listing_id", "page", *FETCH_ORDER, "body").where(F.col("page").isNotNull()),
         {"body": ANY_PAYLOAD},
         outcome=outcome(),
-        listed=length_or_zero(f"{payload()}.results"),
+        listed=F.coalesce(F.array_size(payload()["results"]), F.lit(0)),
     )
     return newest(summaries, ["listing_id", "page"], FETCH_ORDER, ["response_id", "outcome", "listed"])
-
-
-def page_manifest(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The pages that each listing's count calls for, flagged where lost, failed or short."""
-    counts = pages.where("page is null").selectExpr(
-        "listing_id", *FETCH_ORDER, f"{ANNOUNCED_COUNT} as announced"
-    )
-    expected = expected_pages(newest(counts, ["listing_id"], FETCH_ORDER, ["announced"]), page_size)
-    manifest = expected.join(page_summaries(pages), ["listing_id", "page"], "left").selectExpr(
-        "listing_id",
-        "page",
-        "page_offset",
-        "expected_size as expected_orders",
-        "coalesce(outcome, 'absent') as outcome",
-        "coalesce(listed, 0L) as listed_orders",
-    )
-    return derive(manifest, complete="listed_orders = expected_orders")

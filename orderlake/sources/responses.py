@@ -5,27 +5,27 @@ the greatest id), whatever its outcome. An entity is *missing* if it has no resp
 one is an error or corrupt: an older good answer never stands in.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.functions.values import literal
-from orderlake.operators.columns import derive
-from orderlake.operators.groups import aggregate
-from orderlake.operators.joins import lookup
-from orderlake.sources.bodies import decode_bodies, is_damaged, payload
+from orderlake.sources.bodies import decode_bodies, is_damaged
 from orderlake.sources.entities import Entity
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
 
-def of_current(column: str, among: str = "true") -> str:
-    """An aggregate that takes ``column`` from the current one of the responses ``among`` selects."""
-    return f"(max(struct({', '.join(FETCH_ORDER)}, {column})) filter (where {among})).{column}"
+@cache
+def of_current(column: str, entity: Entity | None = None) -> Column:
+    """An aggregate that takes ``column`` from the current one of a group's responses, or of those about ``entity``."""
+    response = F.struct(*FETCH_ORDER, column)
+    return F.max(F.when(F.col("entity") == entity.name, response) if entity else response)[column]
 
 
-def is_about(*entities: Entity) -> str:
-    return f"entity in ({', '.join(literal(entity.name) for entity in entities)})"
+def is_about(*entities: Entity) -> Column:
+    return F.col("entity").isin([entity.name for entity in entities])
 
 
 def decode_current(responses: DataFrame, entities: Sequence[Entity], list_corrupt: bool = False) -> DataFrame:
@@ -37,15 +37,17 @@ def decode_current(responses: DataFrame, entities: Sequence[Entity], list_corrup
     However many entities are asked for, this is one scan and one shuffle, which superseded
     responses barely reach, and only current bodies are decoded.
     """
-    # An empty body is as corrupt as a null one, and leaves null to mean that there is no response.
-    landed = derive(responses.where(is_about(*entities)), body="coalesce(body, '')")
-    bodies = aggregate(
-        landed, ["parent_key"], **{entity.name: of_current("body", is_about(entity)) for entity in entities}
+    bodies = (
+        responses.where(is_about(*entities))
+        # An empty body is as corrupt as a null one, and leaves null to mean that there is no response.
+        .withColumn("body", F.coalesce("body", F.lit("")))
+        .groupBy("parent_key")
+        .agg(*(of_current("body", entity).alias(entity.name) for entity in entities))
     )
-    results = {entity.name: entity.typed(payload(entity.name)) for entity in entities}
+    results = {entity.name: entity.typed(entity.name) for entity in entities}
     if list_corrupt:
-        names = (f"if({is_damaged(entity.name)}, {literal(entity.name)}, null)" for entity in entities)
-        results["corrupt"] = f"array_compact(array({', '.join(names)}))"
+        names = [F.when(is_damaged(entity.name), entity.name) for entity in entities]
+        results["corrupt"] = F.array_compact(F.array(*names))
     return decode_bodies(bodies, {entity.name: entity.shape for entity in entities}, **results)
 
 
@@ -56,59 +58,18 @@ def current_records(responses: DataFrame, key: str, *entities: Entity) -> DataFr
 
 def scan_entities(responses: DataFrame, key: str, entity: Entity) -> DataFrame:
     """The fields of a single-record entity, for each parent whose record is not missing."""
-    present = current_records(responses, key, entity).where(f"`{entity.name}` is not null")
-    return present.selectExpr(key, *(f"`{entity.name}`.{column}" for column in entity.fields))
+    present = current_records(responses, key, entity).where(F.col(entity.name).isNotNull())
+    return present.select(key, f"{entity.name}.*")
 
 
 def scan_children(responses: DataFrame, key: str, entity: Entity) -> DataFrame:
     """One row per element of each parent's current list, with its position ``pos``."""
-    return current_records(responses, key, entity).selectExpr(key, f"inline(`{entity.name}`)")
-
-
-def follow(rows: DataFrame, responses: DataFrame, key: str, *entities: Entity) -> DataFrame:
-    """Add the records that were requested for ``key``, a column that many rows may share."""
-    return lookup(rows, current_records(responses, key, *entities), key)
-
-
-def link_requests(keys: Mapping[str, str]) -> str:
-    """An array of the distinct (``entity``, ``parent_key``) to ask for, given an array of keys per entity."""
-    lists = (
-        f"transform(array_distinct(array_compact({array})), key -> struct('{entity}' as entity, key as parent_key))"
-        for entity, array in keys.items()
-    )
-    return f"flatten(array_compact(array({', '.join(lists)})))"
-
-
-def follow_lists(
-    rows: DataFrame, key: str, responses: DataFrame, entities: Sequence[Entity], keys: Mapping[str, str]
-) -> DataFrame:
-    """Add a column per entity that maps each of a row's ``keys`` for it to its record, unless that is missing.
-
-    ``corrupt_link`` tells whether any of those responses is corrupt. The rows must be unique by ``key``.
-    They travel beside their own requests, so however many entities there are, both sides are read once
-    and joined once, and a key that many rows ask for is split like any other hot key.
-    """
-    carried = [name for name in rows.columns if name != key]
-    itself = f"struct(string(null) as entity, {key} as parent_key)"
-    wanted = link_requests({entity.name: keys[entity.name] for entity in entities})
-    packed = rows.selectExpr(key, f"struct({', '.join(carried)}) as row", f"array_append({wanted}, {itself}) as wanted")
-    requests = packed.selectExpr(key, "row", "inline_outer(wanted)").selectExpr(
-        key, "entity", "parent_key", "if(entity is null, row, null) as carried"
-    )
-    maps = {
-        entity.name: f"""map_from_entries(collect_list(struct(parent_key, {entity.name}))
-                         filter (where {is_about(entity)} and {entity.name} is not null))"""
-        for entity in entities
-    }
-    answered = lookup(requests, decode_current(responses, entities, list_corrupt=True), "parent_key")
-    corrupt = "count_if(array_contains(corrupt, entity)) > 0"
-    gathered = aggregate(answered, [key], carried="any_value(carried, true)", corrupt_link=corrupt, **maps)
-    return gathered.select(key, "carried.*", *maps, "corrupt_link")
+    return current_records(responses, key, entity).select(key, F.inline(entity.name))
 
 
 def unpack(rows: DataFrame, *entities: Entity) -> DataFrame:
     """Replace single-record columns by their fields, with placeholders for missing entities."""
     columns = {}
     for entity in entities:
-        columns |= entity.or_placeholders(f"`{entity.name}` is null", f"`{entity.name}`")
-    return derive(rows, **columns).drop(*(entity.name for entity in entities))
+        columns |= entity.or_placeholders(entity.name)
+    return rows.withColumns(columns).drop(*(entity.name for entity in entities))

@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from orderlake.functions.times import to_second_text
-from orderlake.functions.values import literal
 
 _OF_ORDER = (
     "status salesApplication deliveryStatus orderType vendor deliveryInfo user paymentInfo deliveryAddress entries "
@@ -32,26 +34,26 @@ ROUTES = {
 }
 
 
-def entity_path(routes: Mapping[str, str]) -> str:
+def entity_path(routes: Mapping[str, str]) -> Column:
     """The path for a row's ``entity`` and ``parent_key``."""
-    quote = literal("'")
-    return f"replace({_route(routes)}, '%s', {_url_encoded(f'replace(parent_key, {quote}, repeat({quote}, 2))')})"
+    quoted_key = F.replace("parent_key", F.lit("'"), F.lit("''"))
+    return F.replace(_route(routes), F.lit("%s"), _url_encoded(quoted_key))
 
 
-def listing_path(routes: Mapping[str, str], page_size: int) -> str:
+def listing_path(routes: Mapping[str, str], page_size: int) -> Column:
     """The path for the count or a ``page`` of the collection ``entity``, within the row's window if it has one."""
-    start, end = (f"replace({to_second_text(bound)}, ' ', 'T')" for bound in ("window_start", "window_end"))
-    created = literal("creationtime ge datetime'%s' and creationtime lt datetime'%s'")
-    selection = _url_encoded(f"format_string({created}, {start}, {end})")
-    window = f"if(window_start is null, null, '$filter=' || {selection})"
-    paging = f"'$top={page_size}&$skiptoken=' || ((page - 1L) * {page_size})"
-    options = f"nullif(concat_ws('&', {window}, {paging}), '')"
-    return f"concat_ws('?', {_route(routes)} || if(page is null, '/$count', ''), {options})"
+    start, end = (F.translate(to_second_text(bound), " ", "T") for bound in ("window_start", "window_end"))
+    created = F.format_string("creationtime ge datetime'%s' and creationtime lt datetime'%s'", start, end)
+    window = F.when(F.col("window_start").isNotNull(), F.concat(F.lit("$filter="), _url_encoded(created)))
+    skipped = (F.col("page").cast("bigint") - 1) * page_size
+    paging = F.concat(F.lit(f"$top={page_size}&$skiptoken="), skipped.cast("string"))
+    resource = F.concat(_route(routes), F.when(F.col("page").isNull(), "/$count").otherwise(""))
+    return F.concat_ws("?", resource, F.nullif(F.concat_ws("&", window, paging), F.lit("")))
 
 
-def _route(routes: Mapping[str, str]) -> str:
-    return f"map({', '.join(f'{literal(name)}, {literal(route)}' for name, route in routes.items())})[entity]"
+def _route(routes: Mapping[str, str]) -> Column:
+    return F.map_from_arrays(F.lit(list(routes)), F.lit(list(routes.values())))[F.col("entity")]
 
 
-def _url_encoded(text: str) -> str:
-    return f"replace(url_encode({text}), '+', '%20')"
+def _url_encoded(text: Column) -> Column:
+    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))

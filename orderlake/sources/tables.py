@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.operators.columns import Schema, conform, ddl, derive
+from orderlake.operators.columns import Schema, conform, ddl
 from orderlake.sinks.files import SharedPath
 
 
@@ -23,11 +24,11 @@ class SourceTable:
         return f"{folder}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return self._declared(spark.read.schema(self._stored_schema).parquet(self.path(folder)))
+        return self._declared(spark.read.schema(self.stored_ddl).parquet(self.path(folder)))
 
     def read_files(self, spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
         """The rows of some of the table's files, named as ``DataFrame.inputFiles`` names them."""
-        reader, path = spark.read.schema(self._stored_schema), self.path(folder)
+        reader, path = spark.read.schema(self.stored_ddl), self.path(folder)
         if not SharedPath(spark, path).is_file():
             reader = reader.option("basePath", path)
         return self._declared(reader.parquet(*map(unquote, files)))
@@ -38,7 +39,7 @@ class SourceTable:
         if SharedPath(spark, path).is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{folder}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(self._stored_schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.stored_ddl).option("maxFilesPerTrigger", files_per_batch)
         return self._declared(reader.parquet(path))
 
     def append(self, rows: DataFrame, folder: str) -> None:
@@ -46,7 +47,7 @@ class SourceTable:
         path, rows = self.path(folder), conform(rows, self.schema)
         partitions = [] if SharedPath(rows.sparkSession, path).holds("*.parquet") else list(self._partitions)
         if "fetch_month" in partitions:
-            rows = derive(rows, fetch_month="trunc(cast(fetched_at as date), 'month')")
+            rows = rows.withColumn("fetch_month", F.trunc(F.col("fetched_at").cast("date"), "month"))
         rows.write.parquet(path, "append", partitions)
 
     @property
@@ -55,12 +56,13 @@ class SourceTable:
         return entity | ({"fetch_month": "date"} if "fetched_at" in self.schema else {})
 
     @property
-    def _stored_schema(self) -> str:
+    def stored_ddl(self) -> str:
+        """The schema to read the table's folder with, partition columns last."""
         in_files = {name: sql_type for name, sql_type in self.schema.items() if name not in self._partitions}
         return ddl(in_files | self._partitions)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema) if self._partitions else rows
+        return rows.select(*self.schema) if self._partitions else rows
 
 
 RESPONSE_SCHEMA = {
@@ -127,3 +129,12 @@ PROMOTION_RULES = SourceTable(
         "actions": "string",
     },
 )
+
+RESPONSES_DDL = ORDER_RESPONSES.stored_ddl
+PAGES_DDL = ORDER_PAGES.stored_ddl
+PRODUCTS_DDL = PRODUCT_RECORDS.stored_ddl
+STOCK_DDL = STOCK_LEVELS.stored_ddl
+PROMOTIONS_DDL = PROMOTION_RULES.stored_ddl
+
+RECORD_ORDER = ("fetched_at", "record_id")
+"""Of a collection's records for one key, the last in this order is current."""

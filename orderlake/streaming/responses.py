@@ -2,53 +2,69 @@
 
 A micro-batch is reduced to a row per key, merged with what the table holds for just those keys, and
 upserted. So a response may be arbitrarily late, and nothing is kept in Spark's state store.
+
+With ``every`` (say ``"1 minute"``) a stream keeps running. Without it, it works off what has landed and
+stops, which is how the ``stream_*`` functions drain a data folder into scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.keys import key_bucket
-from orderlake.operators.columns import derive, stack
-from orderlake.operators.groups import aggregate, newest
+from orderlake.functions.values import key_bucket
+from orderlake.operators.groups import newest
 from orderlake.orders.dossier import REQUIRED_ENTITIES
 from orderlake.orders.headers import sightings
 from orderlake.orders.history import status_readings
 from orderlake.sinks.journals import KeyedTable
 from orderlake.sinks.scratch import Scratch
-from orderlake.sinks.table import Table
+from orderlake.sinks.table import Table, days_of
 from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, mark_corrupt, outcome
 from orderlake.sources.responses import FETCH_ORDER, is_about
-from orderlake.streaming.runner import append_unseen, start
+from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES
 
 _TIME = "timestamp_ntz"
 
 
-def _by_order(spark: SparkSession, path: str, **columns: str) -> KeyedTable:
-    return KeyedTable(spark, path, {"order_key": "string", **columns}, ["order_key"], key_bucket("order_key"))
+def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's last known status."""
+    path = Scratch(spark).path("order_status")
+    start_order_status(ORDER_RESPONSES.stream(spark, folder), path).awaitTermination()
+    return order_status_table(spark, path).read()
 
 
 def order_status_table(spark: SparkSession, path: str) -> KeyedTable:
-    return _by_order(spark, path, order_status="string", fetched_at=_TIME, response_id="bigint")
+    schema = {"order_key": "string", "order_status": "string", "fetched_at": _TIME, "response_id": "bigint"}
+    return KeyedTable(spark, path, schema, ["order_key"], key_bucket("order_key"))
 
 
 def start_order_status(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep each order's last known status. An old answer that lands late does not overwrite it."""
+    columns = ["order_status", *FETCH_ORDER]
 
-    def last(readings: DataFrame) -> DataFrame:
-        return newest(readings, ["order_key"], FETCH_ORDER, ["order_status", *FETCH_ORDER])
-
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = order_status_table(batch.sparkSession, path)
         with Scratch(batch.sparkSession) as scratch:
-            table, arrived = order_status_table(batch.sparkSession, path), scratch.keep(last(status_readings(batch)))
-            table.upsert(last(stack([arrived, table.matching(arrived)])))
+            arrived = scratch.keep(newest(status_readings(batch), ["order_key"], FETCH_ORDER, columns))
+            known = arrived.unionByName(table.matching(arrived))
+            table.upsert(newest(known, ["order_key"], FETCH_ORDER, columns))
+
+    writer = responses.writeStream.foreachBatch(merge).option("checkpointLocation", f"{path}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    return start(responses, merge, f"{path}/checkpoint", every)
+
+def stream_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The API's health: error and corrupt responses per entity and quarter of an hour."""
+    path = Scratch(spark).path("error_rates")
+    start_error_rates(ORDER_RESPONSES.stream(spark, folder), path).awaitTermination()
+    return error_rates_table(spark, path).read()
 
 
 def error_rates_table(spark: SparkSession, path: str) -> KeyedTable:
     counts = dict.fromkeys(["responses", "errors", "corrupt"], "bigint")
     schema = {"entity": "string", "window_start": _TIME, **counts, "corrupt_rate": "double"}
-    return KeyedTable(spark, path, schema, ["entity", "window_start"], bucket="trunc(date(window_start), 'month')")
+    month = F.trunc(F.col("window_start").cast("date"), "month")
+    return KeyedTable(spark, path, schema, ["entity", "window_start"], bucket=month)
 
 
 def start_error_rates(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -57,27 +73,46 @@ def start_error_rates(responses: DataFrame, path: str, every: str | None = None)
     The ids seen are kept in a table partitioned by fetch day, and a micro-batch recounts only its own days.
     """
     schema = {"response_id": "bigint", "entity": "string", "window_start": _TIME, "outcome": "string", "day": "date"}
-    quarters = "4 * hour(fetched_at) + minute(fetched_at) div 15"
-    window_start = f"cast(date(fetched_at) as {_TIME}) + ({quarters}) * interval 15 minutes"
+    day, minute = F.col("fetched_at").cast("date"), F.minute("fetched_at")
+    window_start = day.cast(_TIME) + F.make_dt_interval(hours=F.hour("fetched_at"), mins=minute - minute % 15)
 
-    def recount(batch: DataFrame) -> None:
+    def recount(batch: DataFrame, batch_id: int) -> None:
         seen = Table(batch.sparkSession, f"{path}/seen_responses", schema, "day")
-        outcomes = decode_bodies(batch, {"body": ANY_PAYLOAD}, outcome=outcome())
-        arrived = derive(outcomes, window_start=window_start, day="date(fetched_at)").select(*schema).distinct()
-        windows = aggregate(
-            seen.read(append_unseen(seen, arrived, ["response_id"])),
-            ["entity", "window_start"],
-            responses="count(*)",
-            errors="count_if(outcome = 'error')",
-            corrupt="count_if(outcome = 'corrupt')",
+        with Scratch(batch.sparkSession) as scratch:
+            arrived = scratch.keep(
+                decode_bodies(batch, {"body": ANY_PAYLOAD}, outcome=outcome())
+                .select("response_id", "entity", window_start.alias("window_start"), "outcome", day.alias("day"))
+                .distinct()
+            )
+            days = days_of(arrived, "day")
+            seen.append(arrived.join(seen.read(days), "response_id", "left_anti"), based_on=days)
+        windows = (
+            seen.read(days)
+            .groupBy("entity", "window_start")
+            .agg(
+                F.count("*").alias("responses"),
+                F.count_if(F.col("outcome") == "error").alias("errors"),
+                F.count_if(F.col("outcome") == "corrupt").alias("corrupt"),
+            )
+            .withColumn("corrupt_rate", F.col("corrupt") / F.col("responses"))
         )
-        error_rates_table(batch.sparkSession, path).upsert(derive(windows, corrupt_rate="corrupt / responses"))
+        error_rates_table(batch.sparkSession, path).upsert(windows)
+
+    writer = responses.writeStream.foreachBatch(recount).option("checkpointLocation", f"{path}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    return start(responses, recount, f"{path}/checkpoint", every)
+
+def stream_order_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """When each listed order could first be loaded without gaps."""
+    path = Scratch(spark).path("readiness")
+    pages, answers = ORDER_PAGES.stream(spark, folder), ORDER_RESPONSES.stream(spark, folder)
+    start_readiness(pages, answers, path).awaitTermination()
+    return readiness_table(spark, path).read()
 
 
 def readiness_table(spark: SparkSession, path: str) -> KeyedTable:
-    return _by_order(spark, path, listed_at=_TIME, answered="int", ready_at=_TIME)
+    schema = {"order_key": "string", "listed_at": _TIME, "answered": "int", "ready_at": _TIME}
+    return KeyedTable(spark, path, schema, ["order_key"], key_bucket("order_key"))
 
 
 def start_readiness(pages: DataFrame, responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -86,24 +121,29 @@ def start_readiness(pages: DataFrame, responses: DataFrame, path: str, every: st
     The two streams are united and aggregated rather than joined, so either may come first and no
     row is buffered while it waits for the other side.
     """
-    answers = mark_corrupt(responses.where(is_about(*REQUIRED_ENTITIES))).where("not corrupt")
-    events = answers.selectExpr("parent_key as order_key", "entity", "fetched_at").unionByName(
-        sightings(pages, ()).selectExpr("order_key", "'listed_at' as entity", "fetched_at")
-    )
+    answers = mark_corrupt(responses.where(is_about(*REQUIRED_ENTITIES))).where(~F.col("corrupt"))
+    listed = sightings(pages, ()).select("order_key", F.lit("listed_at").alias("entity"), "fetched_at")
+    events = answers.select(F.col("parent_key").alias("order_key"), "entity", "fetched_at").unionByName(listed)
+
     required = [entity.name for entity in REQUIRED_ENTITIES]
     kinds = ["listed_at", *required]
-
-    def merge(batch: DataFrame) -> None:
-        first_times = _by_order(batch.sparkSession, f"{path}/first_times", **dict.fromkeys(kinds, _TIME))
-        with Scratch(batch.sparkSession) as scratch:
-            firsts = {kind: f"min(fetched_at) filter (where entity = '{kind}')" for kind in kinds}
-            arrived = scratch.keep(aggregate(batch, ["order_key"], **firsts))
-            known = stack([arrived, first_times.matching(arrived)])
-            merged = scratch.keep(aggregate(known, ["order_key"], **{kind: f"min({kind})" for kind in kinds}))
+    schema = {"order_key": "string", **dict.fromkeys(kinds, _TIME)}
+    firsts = [F.min(F.when(F.col("entity") == kind, F.col("fetched_at"))).alias(kind) for kind in kinds]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first_times = KeyedTable(spark, f"{path}/first_times", schema, ["order_key"], key_bucket("order_key"))
+        with Scratch(spark) as scratch:
+            arrived = scratch.keep(batch.groupBy("order_key").agg(*firsts))
+            known = arrived.unionByName(first_times.matching(arrived))
+            merged = scratch.keep(known.groupBy("order_key").agg(*(F.min(kind).alias(kind) for kind in kinds)))
             first_times.upsert(merged)
-            answered = f"size(array_compact(array({', '.join(required)})))"
-            listed = derive(merged.where("listed_at is not null"), answered=answered)
-            ready_at = f"if(answered = {len(required)}, greatest({', '.join(kinds)}), null)"
-            readiness_table(batch.sparkSession, path).upsert(derive(listed, ready_at=ready_at))
-
-    return start(events, merge, f"{path}/checkpoint", every)
+            readiness = (
+                merged.where(F.col("listed_at").isNotNull())
+                .withColumn("answered", F.size(F.array_compact(F.array(*required))))
+                .withColumn("ready_at", F.when(F.col("answered") == len(required), F.greatest(*kinds)))
+            )
+            readiness_table(spark, path).upsert(readiness)
+
+    writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", f"{path}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

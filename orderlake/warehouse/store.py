@@ -8,9 +8,8 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.functions.values import literal
-from orderlake.operators.columns import derive
 from orderlake.sinks.journals import LogTable
 from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import Day, Table
@@ -60,7 +59,7 @@ class Warehouse:
     def record_failed_batches(self, batches: DataFrame, clock: datetime) -> None:
         """Append the batches that a run found failed, except those it recorded before a restart."""
         log = self.failed_batches()
-        stamped = derive(batches, checked_at=literal(clock))
+        stamped = batches.withColumn("checked_at", F.lit(clock.isoformat()).cast("timestamp_ntz"))
         log.append(stamped.join(log.read(), ["batch_start", "batch_end", "checked_at"], "left_anti"))
 
     @contextmanager
@@ -74,6 +73,6 @@ class Warehouse:
             run.records, run.error = 0, traceback.format_exc()
             raise
         finally:
-            values = (clock, run.report, run.records, run.failed, run.error, time.monotonic() - started)
-            columns = (f"{literal(value)} as {name}" for name, value in zip(RUN_SCHEMA, values, strict=True))
-            self.runs().append(self.spark.sql(f"select {', '.join(columns)}"))
+            values = (clock.isoformat(), run.report, run.records, run.failed, run.error, time.monotonic() - started)
+            columns = [F.lit(value).alias(name) for name, value in zip(RUN_SCHEMA, values, strict=True)]
+            self.runs().append(self.spark.range(1, numPartitions=1).select(columns))

@@ -6,12 +6,12 @@ every row. Reports start from these two views instead.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.functions.keys import order_key
-from orderlake.operators.columns import derive
+from orderlake.functions.values import order_key
 from orderlake.operators.groups import newest
-from orderlake.operators.joins import lookup
+from orderlake.warehouse.schema import LOADED_LINES
 
 ORDER_COLUMNS = (
     "order_number",
@@ -38,39 +38,46 @@ ORDER_COLUMNS = (
 )
 
 LOAD_ORDER = ("loaded_at", "row_id")
-IS_PAID = "payment_status = 'ACCEPTED'"
-IS_REJECTED = "payment_status = 'REJECTED'"
 
+# The two values of ``payment_status`` that decide an order.
+ACCEPTED = "ACCEPTED"
+REJECTED = "REJECTED"
 
-def with_order_key(lines: DataFrame) -> DataFrame:
-    return derive(lines, order_key=order_key())
+
+def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stored order, from its newest load, so that order amounts count once."""
+    lines = LOADED_LINES.read(spark, folder).withColumn("order_key", order_key())
+    carried = [name for name in ORDER_COLUMNS if name != "loaded_at"]
+    loads = newest(lines, ["order_key", "loaded_at"], ["row_id"], carried, rows=F.count("*"))
+    return newest(loads, ["order_key"], ["loaded_at"], ORDER_COLUMNS, loads=F.count("*"), stored_rows=F.sum("rows"))
+
+
+def stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The real order lines, without the copies made by reloads, tied payments and shipments."""
+    return distinct_lines(LOADED_LINES.read(spark, folder))
 
 
 def loaded_keys(lines: DataFrame) -> DataFrame:
     """Which orders are stored under which day."""
-    return with_order_key(lines).select("business_date", "order_key").distinct()
+    return lines.select("business_date", order_key().alias("order_key")).distinct()
 
 
-def stored_orders(lines: DataFrame, columns: Sequence[str], /, **measures: str) -> DataFrame:
+def distinct_orders(lines: DataFrame, columns: Sequence[str], /, **measures: Column) -> DataFrame:
     """One row per order, with ``columns`` from its newest row and ``measures`` over all its rows."""
-    return newest(with_order_key(lines), ["order_key"], LOAD_ORDER, columns, **measures)
-
-
-def order_summary(lines: DataFrame) -> DataFrame:
-    """Every order-level column, with the number of ``loads`` and ``stored_rows`` of each order."""
-    carried = [name for name in ORDER_COLUMNS if name != "loaded_at"]
-    loads = newest(with_order_key(lines), ["order_key", "loaded_at"], ["row_id"], carried, load_rows="count(*)")
-    return newest(loads, ["order_key"], ["loaded_at"], ORDER_COLUMNS, loads="count(*)", stored_rows="sum(load_rows)")
+    return newest(lines.withColumn("order_key", order_key()), ["order_key"], LOAD_ORDER, columns, **measures)
 
 
-def stored_lines(
+def distinct_lines(
     lines: DataFrame, order_columns: Sequence[str] = ("order_number", "business_date", "created_at")
 ) -> DataFrame:
     """The distinct lines of each order's newest load, with some of the order's columns."""
-    orders = stored_orders(lines, ["loaded_at", *order_columns])
-    distinct = (
-        with_order_key(lines.where("sku is not null"))
-        .select("order_key", "loaded_at", "sku", "quantity", "line_total", "base_price")
+    orders = distinct_orders(lines, ["loaded_at", *order_columns]).toDF("order", "newest_load", *order_columns)
+    # A null-safe join gets shuffles of its own, so adaptive execution can split a huge order.
+    in_newest_load = F.col("order_key").eqNullSafe(F.col("order")) & F.col("loaded_at").eqNullSafe(F.col("newest_load"))
+    return (
+        lines.where(F.col("sku").isNotNull())
+        .select(order_key().alias("order_key"), "loaded_at", "sku", "quantity", "line_total", "base_price")
         .distinct()
+        .join(orders, in_newest_load)
+        .drop("loaded_at", "order", "newest_load")
     )
-    return lookup(distinct, orders, ["order_key", "loaded_at"], "inner").drop("loaded_at")

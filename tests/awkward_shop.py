@@ -1,6 +1,6 @@
 """A shop in which every order and product is a special case. All of it is made up for the tests."""
 
-from orderlake.warehouse.text import LEGACY_NAMES
+from orderlake.warehouse.upkeep import LEGACY_NAMES
 from tests.shop import ERROR, HTML, Shop, entry, listed, many, one
 
 EARLY, LATE = "2024-07-01 10:00:00", "2024-07-01 14:00:00"

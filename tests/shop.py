@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from orderlake.sources import tables
 from orderlake.warehouse.schema import LOAD_RUNS, LOADED_LINES
-from orderlake.warehouse.text import LEGACY_NAMES
+from orderlake.warehouse.upkeep import LEGACY_NAMES
 
 ERROR = '{"error":{"code":"not_found"}}'
 HTML = "<html>502</html>"

@@ -4,7 +4,7 @@ import json
 import random
 from decimal import Decimal
 
-from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, outcome, payload
+from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, outcome
 from orderlake.sources.entities import ENTRIES
 
 GOOD = '{"d": {"results": [{"quantity": 12, "link": {"uri": "a\\"]}\\u00e9"}}, {"giveAway": true, "x": [null]}]}}'
@@ -62,7 +62,7 @@ def test_random_damage(spark):
 
 def test_an_element_of_the_wrong_type_spoils_only_itself(spark):
     body = '{"d":{"results":[{"quantity":1},"stray",{"quantity":{"nested":2},"totalPrice":2.50}]}}'
-    (row,) = decode(spark, [body], ENTRIES.shape, entries=ENTRIES.typed(payload()))
+    (row,) = decode(spark, [body], ENTRIES.shape, entries=ENTRIES.typed())
     assert [(item.pos, item.quantity, item.line_total) for item in row.entries] == [
         (0, 1, None),
         (1, None, None),
@@ -78,6 +78,6 @@ def test_amounts_of_every_size_are_read_by_one_rule(spark):
     # A stray element sends the body through the second parser.
     for stray in ("", ',"stray"'):
         body = f'{{"d":{{"results":[{amounts}{stray}]}}}}'
-        (row,) = decode(spark, [body], ENTRIES.shape, entries=ENTRIES.typed(payload()))
+        (row,) = decode(spark, [body], ENTRIES.shape, entries=ENTRIES.typed())
         expected = [Decimal(amount.strip('"')) for amount in exact] + [None] * (len(unreadable) + bool(stray))
         assert [item.line_total for item in row.entries] == expected

@@ -1,20 +1,23 @@
 """The rules for the catalog, with results worked out by hand for the awkward shop."""
 
-from orderlake.catalog import queries
-from orderlake.reports.queries import price_at_order_time
+from pyspark.sql import functions as F
+
+from orderlake.catalog.offers import promotion_conditions, promotion_discounts, stock_availability, top_priority_prices
+from orderlake.catalog.products import capped_scan, product_datasheet, product_master
+from orderlake.reports.sales import price_at_order_time
 from tests.comparison import rows_of
 from tests.shop import Shop
 
 
 def test_datasheet_takes_the_first_value_of_the_last_qualifier(spark, awkward):
-    assert rows_of(queries.product_datasheet(spark, awkward))[:2] == [
+    assert rows_of(product_datasheet(spark, awkward))[:2] == [
         ("Online|demoCatalog|A", "A", "Z", "", None, "first", "case"),
         ("Online|demoCatalog|B", "B", "", "", "", "", "NA"),
     ]
 
 
 def test_priorities_compare_as_numbers_and_tie(spark, awkward):
-    prices = queries.top_priority_prices(spark, awkward)
+    prices = top_priority_prices(spark, awkward)
     assert rows_of(prices, "sku", "pos") == [("A", 1), ("A", 2), ("B", 0), ("B", 1)]
 
 
@@ -24,7 +27,7 @@ def test_the_price_in_force_includes_its_last_moment(spark, awkward):
 
 
 def test_promotion_conditions(spark, awkward):
-    assert rows_of(queries.promotion_conditions(spark, awkward), "rule_code", "coupon_flag", "coupon_code", "sku") == [
+    assert rows_of(promotion_conditions(spark, awkward), "rule_code", "coupon_flag", "coupon_code", "sku") == [
         ("accents", "S", "VERÃO25", None),
         ("blank", "N", None, None),
         ("digits", "S", "SAVE10", None),
@@ -36,7 +39,7 @@ def test_promotion_conditions(spark, awkward):
 
 
 def test_promotion_discounts(spark, awkward):
-    assert rows_of(queries.promotion_discounts(spark, awkward).where("discount_kind <> 'na'")) == [
+    assert rows_of(promotion_discounts(spark, awkward).where(F.col("discount_kind") != "na")) == [
         ("accents", 200, "Percentil"),
         ("digits", 12, "Percentil"),
         ("underscore", 200, "Real"),
@@ -44,21 +47,21 @@ def test_promotion_discounts(spark, awkward):
 
 
 def test_catalog_and_currency_are_parameters(spark, awkward):
-    assert ("X1::other",) in rows_of(queries.promotion_conditions(spark, awkward, catalog="other"), "product_ref")
-    assert ("letters", 5, "Real") in rows_of(queries.promotion_discounts(spark, awkward, currency="USD"))
+    assert ("X1::other",) in rows_of(promotion_conditions(spark, awkward, catalog="other"), "product_ref")
+    assert ("letters", 5, "Real") in rows_of(promotion_discounts(spark, awkward, currency="USD"))
 
 
 def test_sellable_stock_may_be_negative_or_unknown(spark, awkward):
-    stock = queries.stock_availability(spark, awkward)
+    stock = stock_availability(spark, awkward)
     assert rows_of(stock, "sku", "warehouse", "sellable") == [("A", "W1", -2), ("B", None, None)]
 
 
 def test_a_capped_scan_counts_a_repeated_record_once(spark, awkward):
-    assert rows_of(queries.capped_scan(spark, awkward, limit=2), "seq", "sku") == [(1, "A"), (2, "B")]
+    assert rows_of(capped_scan(spark, awkward, limit=2), "seq", "sku") == [(1, "A"), (2, "B")]
 
 
 def test_the_product_table_replaces_the_previous_one(spark, awkward, tmp_path):
     shop, target = Shop(), str(tmp_path / "products")
     shop.product("N")
-    assert queries.product_master(spark, awkward, target).count() == 3
-    assert rows_of(queries.product_master(spark, shop.land(tmp_path), target), "sku") == [("N",)]
+    assert product_master(spark, awkward, target).count() == 3
+    assert rows_of(product_master(spark, shop.land(tmp_path), target), "sku") == [("N",)]

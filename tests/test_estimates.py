@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlake.reports import queries, sketches
+from orderlake.reports.sketches import approx_distinct_buyers, approx_heavy_skus, approx_load_lag, heavy_skus
 from tests.comparison import stated_rows
 
 
@@ -20,7 +21,7 @@ def test_distinct_buyers(spark, folder):
     for line in stated_rows(folder, "keyed_lines"):
         if line["business_date"] and line["tax_id_hash"] is not None:
             buyers[line["business_date"]].add(line["tax_id_hash"])
-    estimates = queries.approx_distinct_buyers(spark, folder).collect()
+    estimates = approx_distinct_buyers(spark, folder).collect()
     assert sorted(row.business_date for row in estimates) == sorted(buyers)
     for day, on_day, trailing in estimates:
         month = set().union(*(buyers.get(day - timedelta(age), ()) for age in range(30)))
@@ -36,7 +37,7 @@ def test_load_lag(spark, folder):
         if order["business_date"] and order["created_at"]:
             lag = min(loads[order["order_key"]]) - order["created_at"]
             lags[order["business_date"]].append(int(lag.total_seconds()))
-    estimates = queries.approx_load_lag(spark, folder).collect()
+    estimates = approx_load_lag(spark, folder).collect()
     assert {row.business_date: row.orders for row in estimates} == {day: len(found) for day, found in lags.items()}
     for day, n, *quantiles in estimates:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
@@ -53,12 +54,12 @@ def assert_heavy(estimates, counts):
 
 def test_heavy_skus(spark, folder):
     counts = Counter(line["sku"] for line in stated_rows(folder, "keyed_lines") if line["sku"] is not None)
-    assert_heavy(dict(queries.approx_heavy_skus(spark, folder).collect()), counts)
+    assert_heavy(dict(approx_heavy_skus(spark, folder).collect()), counts)
 
 
 def test_heavy_skus_among_far_more_skus_than_counters(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "50"})
-    sku = """case when id % 100 = 0 then 'heavy' when id % 127 = 1 then 'light' when id % 3 = 0 then ''
-                  else string(id) end"""
-    lines = spark.range(300_000, numPartitions=12).selectExpr(f"{sku} as sku")
-    assert_heavy(dict(sketches.heavy_skus(lines).collect()), Counter(lines.toArrow()["sku"].to_pylist()))
+    row = F.col("id")
+    sku = F.when(row % 100 == 0, "heavy").when(row % 127 == 1, "light").when(row % 3 == 0, "")
+    lines = spark.range(300_000, numPartitions=12).select(sku.otherwise(row.cast("string")).alias("sku"))
+    assert_heavy(dict(heavy_skus(lines).collect()), Counter(lines.toArrow()["sku"].to_pylist()))

@@ -7,18 +7,21 @@ from urllib.parse import unquote
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlake.catalog import queries as catalog
+from orderlake.catalog.offers import promotion_discounts
+from orderlake.catalog.products import capped_scan, localized_names, product_master
 from orderlake.functions.times import DayRange
-from orderlake.orders import queries as orders
-from orderlake.orders.dossier import REQUIRED_ENTITIES
+from orderlake.orders.dossier import REQUIRED_ENTITIES, refetch_list
+from orderlake.orders.fact import order_fact
+from orderlake.orders.headers import order_codes, order_countries, order_regions
 from orderlake.plans.extract import Extraction, day_windows
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import fetch
 from orderlake.sources.fetch import Fetcher, HttpApi
 from orderlake.sources.listings import expected_pages, page_manifest
 from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES
-from orderlake.streaming.queries import stream_order_status
+from orderlake.streaming.responses import stream_order_status
 from tests.comparison import rows_of
 from tests.shop import ERROR, HTML, Shop, entry, listed, many, one
 
@@ -59,14 +62,14 @@ def test_orders_are_paged_retried_followed_and_landed(spark, tmp_path):
     tally = {row[0]: row[1:] for row in rows_of(Extraction(spark, folder, fetcher, page_size=2).orders(windows))}
 
     assert (tally["orders"], tally["status"], tally["region"]) == ((3, 5, 0), (3, 6, 1), (1, 1, 0))
-    assert rows_of(page_manifest(ORDER_PAGES.read(spark, folder), 2), "page", "complete") == [(1, True), (2, True)]
-    assert rows_of(orders.order_fact(spark, folder), "order_number", "order_status", "commercial_name") == [
+    assert rows_of(page_manifest(spark, folder, 2), "page", "complete") == [(1, True), (2, True)]
+    assert rows_of(order_fact(spark, folder), "order_number", "order_status", "commercial_name") == [
         ("1", "PAID", "Phone"),
         ("2", "na", None),
         ("3", "na", None),
     ]
-    assert rows_of(orders.order_countries(spark, folder), "country_iso") == [("XA",), ("XA",)]
-    assert rows_of(orders.refetch_list(spark, folder), "order_key", "entity") == [("3|null", "status")]
+    assert rows_of(order_countries(spark, folder), "country_iso") == [("XA",), ("XA",)]
+    assert rows_of(refetch_list(spark, folder), "order_key", "entity") == [("3|null", "status")]
     assert rows_of(stream_order_status(spark, folder), "order_key", "order_status") == [("1|null", "PAID")]
     assert ORDER_RESPONSES.read(spark, folder).select("response_id").distinct().count() == 3 * 14
 
@@ -95,7 +98,7 @@ def test_refetching_asks_only_for_the_gaps_and_what_they_lead_to(spark, tmp_path
     for landing in (folder, flat):
         tally = Extraction(spark, landing, fetcher).refetch(DayRange.single(date(2024, 7, 1)))
         assert rows_of(tally, "entity", "requests") == [("deliveryAddress", 1), ("region", 1)]
-        assert ("1|null", "QA") in rows_of(orders.order_regions(spark, landing), "order_key", "region_code")
+        assert ("1|null", "QA") in rows_of(order_regions(spark, landing), "order_key", "region_code")
 
 
 def test_the_catalog_is_landed_in_source_order(spark, tmp_path):
@@ -121,11 +124,11 @@ def test_the_catalog_is_landed_in_source_order(spark, tmp_path):
     folder = str(tmp_path)
     Extraction(spark, folder, fetcher, page_size=2).catalog()
 
-    assert rows_of(catalog.capped_scan(spark, folder), "seq", "sku") == [(1, "C"), (2, "A"), (3, "B")]
-    master = rows_of(catalog.product_master(spark, folder), "sku", "catalog_id", "level_1", "sellable")
+    assert rows_of(capped_scan(spark, folder), "seq", "sku") == [(1, "C"), (2, "A"), (3, "B")]
+    master = rows_of(product_master(spark, folder), "sku", "catalog_id", "level_1", "sellable")
     assert master[0] == ("A", "demoCatalog", "Phones", 4)
-    assert rows_of(catalog.localized_names(spark, folder)) == [("category", "c1", 0, "pt", "Celulares")]
-    assert rows_of(catalog.promotion_discounts(spark, folder)) == [("r", 10, "Percentil")]
+    assert rows_of(localized_names(spark, folder)) == [("category", "c1", 0, "pt", "Celulares")]
+    assert rows_of(promotion_discounts(spark, folder)) == [("r", 10, "Percentil")]
 
 
 def test_requests_after_a_long_outage_still_get_all_their_attempts(spark):
@@ -133,7 +136,7 @@ def test_requests_after_a_long_outage_still_get_all_their_attempts(spark):
         return (200, ERROR) if int(request["path"]) >= 20 and request["attempt"] == 2 else (503, ERROR)
 
     fetcher = Fetcher(lambda: send, tasks=1, threads=1, attempts=4, backoff_seconds=0)
-    fetched = fetcher.fetch(spark.range(100, numPartitions=1).selectExpr("string(id) as path"))
+    fetched = fetcher.fetch(spark.range(100, numPartitions=1).select(F.col("id").cast("string").alias("path")))
     assert rows_of(fetched, "attempts", "answered", "body") == [(2, True, ERROR)] * 80 + [(4, False, None)] * 20
 
 
@@ -148,12 +151,12 @@ def test_an_incomplete_listing_is_a_failure_that_refetching_mends(spark, tmp_pat
         return Extraction(spark, str(tmp_path), scripted(script | {"Orders('2|null')/status": one(code="PAID")}))
 
     def listing_tally(tally):
-        return rows_of(tally.where("entity = 'orders'"), "attempts - requests", "unanswered")
+        return rows_of(tally.where(F.col("entity") == "orders"), "attempts - requests", "unanswered")
 
     today = DayRange.single(date(2024, 7, 1))
     assert listing_tally(extraction(count, page).orders(day_windows(spark, today))) == [(29, 1)]
     assert listing_tally(extraction("2", many(listed("1"), listed("2"))).refetch(today)) == [(0, 0)]
-    assert rows_of(orders.order_codes(spark, str(tmp_path)), "order_status") == [("PAID",), ("na",)]
+    assert rows_of(order_codes(spark, str(tmp_path)), "order_status") == [("PAID",), ("na",)]
 
 
 def test_a_collection_that_lists_a_record_twice_is_landed_but_fails(spark, tmp_path):
@@ -166,7 +169,7 @@ def test_a_collection_that_lists_a_record_twice_is_landed_but_fails(spark, tmp_p
         *[("promotions", "r", False)] * 2,
         ("stock", None, False),
     ]
-    assert catalog.promotion_discounts(spark, str(tmp_path)).count() == 1
+    assert promotion_discounts(spark, str(tmp_path)).count() == 1
 
 
 def test_a_count_too_large_to_page_is_an_error(spark):

@@ -2,14 +2,20 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlake.functions import keys, lists, times, values
+from orderlake.functions import times, values
 from orderlake.functions.times import DayRange
-from orderlake.functions.values import literal
 
 
-def evaluate(spark, sql):
-    return spark.sql(f"select {sql} as result").toArrow()["result"][0].as_py()
+def literal(value):
+    if isinstance(value, datetime):
+        return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value).cast("string") if value is None else F.lit(value)
+
+
+def evaluate(spark, column):
+    return spark.range(1, numPartitions=1).select(column.alias("result")).toArrow()["result"][0].as_py()
 
 
 @pytest.mark.parametrize(
@@ -34,27 +40,25 @@ def test_readers(spark, read, text, expected):
     assert evaluate(spark, read(literal(text))) == expected
 
 
-@pytest.mark.parametrize(
-    "value",
-    ["it's", "back\\slash\\n", "${spark.app.name}", "100%_\n\t\"é🙂", date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)],
-)
-def test_literals_come_back_unchanged(spark, value):
-    assert evaluate(spark, literal(value)) == value
+@pytest.mark.parametrize("catalog", ["it's", "back\\slash\\n", "${spark.app.name}", '100%_\n\t"é🙂'])
+def test_a_catalog_name_enters_its_key_unchanged(spark, catalog):
+    assert evaluate(spark, values.online_product_key(literal("A"), catalog)) == f"Online|{catalog}|A"
 
 
 @pytest.mark.parametrize(("shop", "key"), [(None, "042|null"), ("None", "042|null"), ("", "042|"), ("s", "042|s")])
 def test_order_key(spark, shop, key):
-    assert evaluate(spark, keys.order_key("'042'", literal(shop))) == key
+    assert evaluate(spark, values.order_key(literal("042"), literal(shop))) == key
 
 
 def test_a_blank_segment_differs_from_an_absent_one(spark):
-    assert [evaluate(spark, keys.segment("'a|'", index)) for index in range(3)] == ["a", "", None]
+    assert [evaluate(spark, values.segment(literal("a|"), index)) for index in range(3)] == ["a", "", None]
 
 
-@pytest.mark.parametrize(("ranks", "kept"), [("2, null, 1, 2", [0, 3]), ("int(null), null", [0, 1])])
+@pytest.mark.parametrize(("ranks", "kept"), [([2, None, 1, 2], [0, 3]), ([None, None], [0, 1])])
 def test_ties_for_the_greatest_are_kept(spark, ranks, kept):
-    records = f"transform(array({ranks}), (rank, i) -> struct(rank as rank, i as pos))"
-    assert evaluate(spark, f"{lists.at_greatest(records, 'rank')}.pos") == kept
+    listed = F.lit(ranks).cast("array<int>")
+    records = F.transform(listed, lambda rank, pos: F.struct(rank.alias("rank"), pos.alias("pos")))
+    assert evaluate(spark, values.at_greatest(records, "rank")["pos"]) == kept
 
 
 def test_the_business_day_turns_at_local_midnight(spark):
@@ -74,7 +78,7 @@ def test_local_now(zone, hours):
 
 def test_the_last_batch_is_clipped(spark):
     week = DayRange.lookback(date(2024, 1, 8), 7)
-    bounds = [tuple(evaluate(spark, sql).day for sql in week.batch_bounds(3, literal(day))) for day in week.days()]
+    bounds = [tuple(evaluate(spark, end).day for end in week.batch_bounds(3, literal(day))) for day in week.days()]
     assert bounds == [(1, 3)] * 3 + [(4, 6)] * 3 + [(7, 7)]
 
 

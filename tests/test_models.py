@@ -6,10 +6,11 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.demo import TRAINING_CUTOFF
-from orderlake.models import predictions, queries
-from orderlake.operators.columns import derive
+from orderlake.models.baskets import frequent_baskets, sku_recommendations
+from orderlake.models.predictions import delivery_days_model, payment_decline_model, payment_declines
 from orderlake.warehouse.schema import LOADED_LINES
 from tests.comparison import rows_of, stated_rows
 from tests.shop import Shop
@@ -46,7 +47,7 @@ def expected_sets(baskets):
 
 
 def test_frequent_baskets(spark, folder):
-    baskets, found = baskets_of(folder), queries.frequent_baskets(spark, folder).collect()
+    baskets, found = baskets_of(folder), frequent_baskets(spark, folder).collect()
     assert rows_of(row[:3] for row in found) == expected_sets(baskets)
     assert all(row.support == row.baskets / len(baskets) for row in found)
 
@@ -57,7 +58,7 @@ def test_a_huge_basket_tips_a_set_over_the_threshold(spark, tmp_path):
     for number, basket in enumerate(baskets):
         for quantity, sku in enumerate(basket):
             shop.line(str(number), sku=sku, quantity=quantity)
-    found = queries.frequent_baskets(spark, shop.land(tmp_path))
+    found = frequent_baskets(spark, shop.land(tmp_path))
     assert dict(rows_of(found, "skus", "baskets")) == dict.fromkeys(["A|B", "A|C", "B|C", "A|B|C"], 5)
 
 
@@ -67,7 +68,7 @@ def test_recommendations_beat_the_best_sellers(spark, folder):
     sales = Counter(sku for basket in training for sku in basket)
     best = sorted(sales, key=lambda sku: (-sales[sku], sku))[:6]
     suggestions = defaultdict(dict)
-    for sku, place, suggested in queries.sku_recommendations(spark, folder).collect():
+    for sku, place, suggested in sku_recommendations(spark, folder).collect():
         suggestions[sku][place] = suggested
 
     def hits(suggest):
@@ -84,11 +85,11 @@ def test_recommendations_know_nothing_of_later_orders(spark, tmp_path):
     shop = Shop()
     for number, day, sku in [("1", BEFORE, "it's"), ("2", BEFORE, "B"), ("3", AFTER, "B"), ("3", AFTER, "later")]:
         shop.line(number, day, sku)
-    assert set(rows_of(queries.sku_recommendations(spark, shop.land(tmp_path)))) == {("it's", 1, "B"), ("B", 1, "it's")}
+    assert set(rows_of(sku_recommendations(spark, shop.land(tmp_path)))) == {("it's", 1, "B"), ("B", 1, "it's")}
 
 
 def test_declines_are_ranked_well_on_later_orders(spark, folder):
-    scored = queries.payment_decline_model(spark, folder).collect()
+    scored = payment_decline_model(spark, folder).collect()
     assert rows_of(row[:2] for row in scored) == rows_of(
         (order["order_key"], order["payment_status"] == "REJECTED")
         for order in stated_rows(folder, "stored_orders")
@@ -103,10 +104,11 @@ def test_declines_are_ranked_well_on_later_orders(spark, folder):
 
 def test_later_labels_do_not_affect_the_scores(spark, tiny, tmp_path):
     lines = LOADED_LINES.read(spark, tiny)
-    accepted_later = f"payment_status = 'ACCEPTED' and business_date >= '{TRAINING_CUTOFF}'"
-    relabelled = derive(lines, payment_status=f"if({accepted_later}, 'REJECTED', payment_status)")
+    status = F.col("payment_status")
+    accepted_later = (status == "ACCEPTED") & (F.col("business_date") >= TRAINING_CUTOFF)
+    relabelled = lines.withColumn("payment_status", F.when(accepted_later, "REJECTED").otherwise(status))
     original, changed = (
-        dict(predictions.payment_declines(rows, TRAINING_CUTOFF, str(tmp_path / name)).drop("rejected").collect())
+        dict(payment_declines(rows, TRAINING_CUTOFF, str(tmp_path / name)).drop("rejected").collect())
         for name, rows in {"original": lines, "changed": relabelled}.items()
     )
     assert changed == pytest.approx(original)
@@ -116,7 +118,7 @@ def test_delivery_days_beat_the_training_mean(spark, folder):
     orders = [order for order in stated_rows(folder, "stored_orders") if order["business_date"]]
     earlier = [order["delivery_days"] for order in orders if order["business_date"] < TRAINING_CUTOFF]
     usual = mean(days for days in earlier if days and days > 0)
-    predicted = queries.delivery_days_model(spark, folder).collect()
+    predicted = delivery_days_model(spark, folder).collect()
     assert len(predicted) == len(orders) - len(earlier)
     assert all(0 <= row.predicted_days < math.inf for row in predicted)
     known = [row for row in predicted if row.known_days]
@@ -132,5 +134,5 @@ def test_models_score_odd_orders_with_next_to_no_training(spark, tmp_path, train
     shop.line("blank", AFTER, payment_status="REJECTED", created_at=None)
     shop.line("unseen", AFTER, payment_status="ACCEPTED", order_total="-5", installments=2**62, region_code="new")
     folder = shop.land(tmp_path)
-    assert queries.payment_decline_model(spark, folder).where("score between 0 and 1").count() == 2
-    assert queries.delivery_days_model(spark, folder).where("predicted_days between 0 and 4").count() == 2
+    assert payment_decline_model(spark, folder).where(F.col("score").between(0, 1)).count() == 2
+    assert delivery_days_model(spark, folder).where(F.col("predicted_days").between(0, 4)).count() == 2

@@ -5,9 +5,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlake.orders import queries
-from orderlake.sources import queries as source_queries
+from orderlake.orders.fact import consignment_rollup, line_products, order_fact, payment_outcome
+from orderlake.orders.headers import coupon_slots, order_codes, order_customers, order_headers, order_regions
+from orderlake.orders.history import order_status_history
+from orderlake.sources.audits import response_outcomes
+from orderlake.sources.listings import page_manifest
 from tests.comparison import rows_of
 
 
@@ -27,7 +31,7 @@ def by_order(spark, awkward):
 
 
 def test_the_last_sighting_is_the_header(by_order):
-    headers = by_order(queries.order_headers, "order_guid", "business_date", "order_total", "cart_discount")
+    headers = by_order(order_headers, "order_guid", "business_date", "order_total", "cart_discount")
     assert headers["01|null"] == [("second page", date(2024, 7, 1), 10, 12.5)]
     assert headers["02|null"] == [(None, date(2024, 7, 1), Decimal("12345678.90"), None)]
     assert headers["03|null"] == [(None, date(2024, 6, 30), None, 0)]
@@ -35,7 +39,7 @@ def test_the_last_sighting_is_the_header(by_order):
 
 
 def test_lines_are_distinct_but_the_gift_mask_counts_repeats(by_order):
-    lines = by_order(queries.line_products, "pos", "sku", "quantity", "gift_mask", "commercial_name")
+    lines = by_order(line_products, "pos", "sku", "quantity", "gift_mask", "commercial_name")
     assert lines["01|null"] == [(0, "A", 1, "0|1|0", "Phone"), (1, "A", 2, "0|1|0", "Phone")]
     assert lines["01|shop1"] == [(0, "B", 1, "0", None)]
     assert lines["02|null"] == [(None, None, 0, "na", None)]
@@ -43,52 +47,52 @@ def test_lines_are_distinct_but_the_gift_mask_counts_repeats(by_order):
 
 
 def test_placeholders_are_for_missing_entities_not_for_null_fields(by_order):
-    codes = by_order(queries.order_codes, "order_status", "vendor_login", "delivery_days")
+    codes = by_order(order_codes, "order_status", "vendor_login", "delivery_days")
     assert codes["01|null"] == [("PAID", "0", 0)]
     assert codes["01|shop1"] == codes["06|null"] == [("na", "0", 0)]
     assert codes["02|null"] == [(None, "seller", None)]
 
 
 def test_identifiers_are_hashed_as_sent(by_order):
-    customers = by_order(queries.order_customers, "tax_id_hash", "mobile_hash", "email_hash")
+    customers = by_order(order_customers, "tax_id_hash", "mobile_hash", "email_hash")
     assert customers["01|null"] == [(digest("123"), None, None)]
     assert customers["01|shop1"] == [(digest("na"), digest("na"), digest(" Ann@Example.com "))]
 
 
 def test_coupon_slots(by_order):
-    slots = by_order(queries.coupon_slots, "internal_coupon", "cart_coupon")
+    slots = by_order(coupon_slots, "internal_coupon", "cart_coupon")
     found = [slots[key][0] for key in ("01|null", "01|shop1", "02|null", "03|null", "04|null", "05|null")]
     assert found == [("A", "B"), ("A", "na"), ("", "na"), ("na", "na"), ("X", "Y"), ("na", "na")]
 
 
 def test_a_placeholder_is_never_followed_as_a_key(by_order):
-    regions = by_order(queries.order_regions, "address_id", "region_code")
+    regions = by_order(order_regions, "address_id", "region_code")
     found = [regions[key][0] for key in ("01|null", "01|shop1", "02|null", "03|null")]
     assert found == [("home", "QA"), ("nowhere", None), (None, "na"), ("na", "na")]
 
 
 def test_tied_transactions_share_the_entries_of_the_first(by_order):
-    payments = by_order(queries.payment_outcome, "transaction_pos", "transaction_code", "issuer_code", "payment_status")
+    payments = by_order(payment_outcome, "transaction_pos", "transaction_code", "issuer_code", "payment_status")
     assert payments["01|null"] == [(0, "t2", None, "ACCEPTED"), (2, "t3", None, "ACCEPTED")]
     assert payments["01|shop1"] == [(0, None, None, "na"), (1, "t4", None, "na")]
     assert payments["02|null"] == [(None, "na", "", "na")]
 
 
 def test_shipment_lists_stay_aligned(by_order):
-    lists = by_order(queries.consignment_rollup, "tracking_ids", "erp_messages", "consignment_status")
+    lists = by_order(consignment_rollup, "tracking_ids", "erp_messages", "consignment_status")
     assert lists["01|null"] == [("T1|na", "na|no price;\nitem|10", "DELIVERED|na")]
     assert lists["01|shop1"] == [("T1|T1", "na|na", "DELIVERED|DELIVERED")] * 2
     assert lists["02|null"] == [("na", "na", "na")]
 
 
 def test_a_corrupt_fetch_does_not_break_a_status_period(by_order):
-    history = by_order(queries.order_status_history, "seq", "order_status", "hour(valid_to)", "fetches")
+    history = by_order(order_status_history, "seq", "order_status", "hour(valid_to)", "fetches")
     assert history["01|null"] == [(1, "NEW", 14, 2), (2, "PAID", None, 1)]
 
 
 def test_the_table_has_a_row_per_combination_and_follows_its_parameters(spark, awkward):
     clock = datetime(2025, 1, 2, 3, 4, 5)
-    rows = queries.order_fact(spark, awkward, salt="pepper", clock=clock, zone="UTC").collect()
+    rows = order_fact(spark, awkward, salt="pepper", clock=clock, zone="UTC").collect()
 
     def of(number, shop=None):
         return [row for row in rows if (row.order_number, row.shop_code) == (number, shop)]
@@ -101,7 +105,7 @@ def test_the_table_has_a_row_per_combination_and_follows_its_parameters(spark, a
 
 
 def test_page_manifest(spark, awkward):
-    assert rows_of(source_queries.page_manifest(spark, awkward)) == [
+    assert rows_of(page_manifest(spark, awkward)) == [
         (1, 1, 0, 1000, "ok", 4, False),
         (1, 2, 1000, 1000, "ok", 1, False),
         (1, 3, 2000, 1, "absent", 0, False),
@@ -111,8 +115,9 @@ def test_page_manifest(spark, awkward):
 
 
 def test_corrupt_responses_are_quarantined_with_their_bodies(spark, awkward, tmp_path):
-    source_queries.response_outcomes(spark, awkward, target=str(tmp_path / "verdicts"))
-    quarantine = spark.read.parquet(str(tmp_path / "verdicts/outcome=corrupt")).where("source = 'link_responses'")
+    response_outcomes(spark, awkward, target=str(tmp_path / "verdicts"))
+    corrupt = spark.read.parquet(str(tmp_path / "verdicts/outcome=corrupt"))
+    quarantine = corrupt.where(F.col("source") == "link_responses")
     assert rows_of(quarantine, "entity", "parent_key", "body") == [
         ("consignmentStatus", "na", "<html>502</html>"),
         ("paymentEntries", "t3", "<html>502</html>"),

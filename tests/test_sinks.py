@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.queries import all_queries
 from orderlake.sinks.files import SharedPath
@@ -44,7 +45,7 @@ def test_reading_some_days_touches_only_their_files(open_table):
 
 def test_a_day_can_be_replaced_from_itself_or_by_nothing(open_table):
     table = open_table()
-    table.replace([MONDAY, TUESDAY], table.read([MONDAY]).selectExpr("day", "upper(name) as name"))
+    table.replace([MONDAY, TUESDAY], table.read([MONDAY]).withColumn("name", F.upper("name")))
     assert names(open_table().read()) == "Ac"
     assert names(open_table().read_since(1)) == "A"
     assert names(open_table(version=1).read()) == "abc"
@@ -57,7 +58,8 @@ def test_deleting_a_day_twice_makes_one_version(open_table):
 
 
 def test_a_failed_write_changes_nothing(open_table, rows):
-    failing = rows((MONDAY, "x"), (TUESDAY, "y")).selectExpr("day", "if(name = 'y', raise_error('stop'), name) as name")
+    stops_at_y = F.when(F.col("name") == "y", F.raise_error("stop")).otherwise(F.col("name"))
+    failing = rows((MONDAY, "x"), (TUESDAY, "y")).withColumn("name", stops_at_y)
     with pytest.raises(Exception, match="stop"):
         open_table().replace([MONDAY, TUESDAY], failing)
     assert names(open_table().read()) == "abc"
@@ -107,14 +109,14 @@ def test_a_log_keeps_every_row_of_overlapping_writers_through_folding(spark, tmp
 def test_upserts_keep_the_last_row_per_key_through_folding(spark, tmp_path, rows):
     expected = {}
     for day, name in [(MONDAY, "z"), (TUESDAY, "y"), (MONDAY, "b"), (MONDAY, "a"), (TUESDAY, None)]:
-        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], bucket="day", fold_after=2)
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], bucket=F.col("day"), fold_after=2)
         table.upsert(rows((day, name)))
         expected[day] = name
         assert rows_of(table.read()) == rows_of(expected.items())
 
 
 def test_folding_rewrites_only_the_bucket_that_changed(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], bucket="day", fold_after=1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], bucket=F.col("day"), fold_after=1)
     table.upsert(rows((MONDAY, "a"), (TUESDAY, "b")))
     quiet = table.read(["2024-07-02"]).inputFiles()
     table.upsert(rows((MONDAY, "c")))

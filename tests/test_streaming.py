@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake import demo
-from orderlake.plans.trial import trial
+from orderlake.plans.loads import trial
 from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES
 from orderlake.statements import statement
 from orderlake.streaming import listings, responses
@@ -91,7 +91,7 @@ def test_streaming_load_appends_each_unseen_order_once(spark, sample, tmp_path):
 def test_a_running_stream_picks_up_the_first_responses_ever_landed(spark, tiny, tmp_path):
     landing, path = str(tmp_path), str(tmp_path / "out")
     answers = ORDER_RESPONSES.read(spark, tiny)
-    ORDER_RESPONSES.append(answers.where("false"), landing)
+    ORDER_RESPONSES.append(answers.limit(0), landing)
     stream = responses.start_order_status(ORDER_RESPONSES.stream(spark, landing), path, every="200 milliseconds")
     try:
         ORDER_RESPONSES.append(answers, landing)

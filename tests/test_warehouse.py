@@ -1,12 +1,21 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.functions.times import DayRange
-from orderlake.warehouse import queries, text
-from orderlake.warehouse.duplicates import LINE_KEY, remove_duplicates
 from orderlake.warehouse.schema import LOADED_LINES
 from orderlake.warehouse.store import Warehouse
+from orderlake.warehouse.stored import stored_orders
+from orderlake.warehouse.upkeep import (
+    LEGACY_NAMES,
+    LINE_KEY,
+    delete_days,
+    export_legacy,
+    export_strings,
+    import_legacy,
+    remove_duplicates,
+)
 from tests.comparison import assert_same, rows_of
 from tests.shop import Shop
 
@@ -36,12 +45,12 @@ def test_a_wider_key_keeps_shops_apart(warehouse):
 
 def test_queries_read_a_live_warehouse_and_leave_it_alone(spark, warehouse):
     warehouse.lines().delete([date(2024, 6, 1)])
-    assert queries.delete_days(spark, warehouse.path, [DayRange.single(date(2024, 6, 2))]).count() == 1
-    assert rows_of(queries.stored_orders(spark, warehouse.path), "order_key") == [("1|shop1",), ("2|null",)]
+    assert delete_days(spark, warehouse.path, [DayRange.single(date(2024, 6, 2))]).count() == 1
+    assert rows_of(stored_orders(spark, warehouse.path), "order_key") == [("1|shop1",), ("2|null",)]
 
 
 def test_export_formats(spark, awkward):
-    export = queries.export_strings(spark, awkward).where("order_number = 'spring'")
+    export = export_strings(spark, awkward).where(F.col("order_number") == "spring")
     assert rows_of(export, "created_at", "order_total", "quantity", "tax_id_hash", "shop_code") == [
         ("2024-03-10 02:30:00", "10000000.50", "1", "", "None")
     ]
@@ -49,13 +58,13 @@ def test_export_formats(spark, awkward):
 
 def test_an_export_imports_back(spark, tiny):
     lines = LOADED_LINES.read(spark, tiny).replace("None", None)
-    imported = text.import_legacy(text.export_legacy(lines).withColumnRenamed("cpf", "CPF"))
-    shared = list(text.LEGACY_NAMES.values())
+    imported = import_legacy(export_legacy(lines).withColumnRenamed("cpf", "CPF"))
+    shared = list(LEGACY_NAMES.values())
     assert_same(imported.select(shared), lines.select(shared))
 
 
 def test_a_bad_legacy_value_nulls_only_its_own_field(spark, awkward):
-    imported = text.import_legacy(spark.read.parquet(f"{awkward}/legacy_lines.parquet"))
+    imported = import_legacy(spark.read.parquet(f"{awkward}/legacy_lines.parquet"))
     typed = {row[0]: row[1:] for row in rows_of(imported, "sku", "quantity", "line_total", "created_at")}
     assert typed.pop("2.0") == (2, 2, None)
     assert typed.pop("-1.5") == (None, -1.5, None)
@@ -65,4 +74,4 @@ def test_a_bad_legacy_value_nulls_only_its_own_field(spark, awkward):
 
 def test_an_absent_legacy_column_is_refused(spark, awkward):
     with pytest.raises(ValueError, match="cpf"):
-        text.import_legacy(spark.read.parquet(f"{awkward}/legacy_lines.parquet").drop("cpf"))
+        import_legacy(spark.read.parquet(f"{awkward}/legacy_lines.parquet").drop("cpf"))
