@@ -5,21 +5,20 @@ character n-grams of its words. Their embeddings are averaged and fed to a linea
 learned together. A misspelt word keeps most of its n-grams, and so most of its meaning.
 
 In a long text a few insults vanish beside thousands of n-grams that a small training set can only
-memorise. So only the n-grams that are most telling get a vector of their own; the rest count as zeros.
+memorise. So every n-gram's bucket has a vector, but one that leans to toxic texts learns faster.
 """
 
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from tempfile import TemporaryFile
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import GOLDEN_32, bounds_of, owners
-from orderlake.llm.learning import descend, softmax
-from orderlake.llm.rows import annotate, share, slices, text_of
+from orderlake.llm.arrays import GOLDEN_32
+from orderlake.llm.rows import annotate, share, text_of
 from orderlake.llm.words import LETTERS_AND_DIGITS, fold
 from orderlake.sinks.scratch import Scratch
 
@@ -31,6 +30,13 @@ PADDING = 300
 # An n-gram counts as half present in a text at this rate, which is about once in 200 words.
 HALF_PRESENT = 3e-4
 
+# Training takes longer for a larger sample, but even a small one needs many steps.
+STEPS_PER_EXAMPLE = 4
+MIN_STEPS = 20_000
+# A single n-gram is a small share of its bag, so the embeddings need far longer steps than the output layer.
+EMBEDDING_RATE = 50.0
+OUTPUT_RATE = 0.02
+
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a classifier that learns from the two thirds that an id's checksum picks."""
@@ -55,70 +61,65 @@ def subwords(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts, hashes = starts[unfinished], hashes[unfinished]
 
 
-@dataclass(frozen=True)
-class Subwords:
-    """The buckets of the n-grams that have an embedding."""
-
-    buckets: np.ndarray
-
-    @cached_property
-    def _rows(self) -> np.ndarray:
-        rows = np.full(1 << BUCKET_BITS, -1, np.min_scalar_type(-len(self.buckets) - 1))
-        rows[self.buckets] = np.arange(len(self.buckets))
-        return rows
-
-    def bags(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text, the share of each of these n-grams among all its n-grams."""
-        codes, bounds = fold(texts, LETTERS_AND_DIGITS)
-        bags, sizes = np.zeros((len(texts), len(self.buckets))), np.full(len(texts), PADDING)
-        for starts, buckets in subwords(codes):
-            rows = self._rows.take(buckets)
-            known = np.flatnonzero(rows >= 0)
-            np.add.at(bags.ravel(), owners(bounds, starts[known]) * len(self.buckets) + rows[known], 1.0)
-            sizes += np.diff(starts.searchsorted(bounds))
-        return bags / sizes[:, None]
-
-
 @dataclass(frozen=True)
 class Classifier:
-    subwords: Subwords
-    embeddings: np.ndarray
-    output: np.ndarray
-    bias: np.ndarray
+    """Averaging and the output layer are both linear, so a bucket's vector comes down to the log-odds that it adds."""
+
+    log_odds: np.ndarray
+    bias: float
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The probability that each text is toxic, rounded so that it does not depend on its neighbours in a batch."""
-        averages = self.subwords.bags(texts) @ self.embeddings
-        return softmax(averages @ self.output + self.bias)[:, 1].round(9)
+        codes, bounds = fold(texts, LETTERS_AND_DIGITS)
+        totals, sizes = np.zeros(len(texts)), np.full(len(texts), PADDING)
+        for starts, buckets in subwords(codes):
+            counts = np.diff(starts.searchsorted(bounds))
+            totals += np.bincount(np.repeat(np.arange(len(texts)), counts), self.log_odds.take(buckets), len(texts))
+            sizes += counts
+        return _probability(totals / sizes + self.bias).round(9)
 
 
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 5000,
-    vocabulary: int = 2000,
     dimensions: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> Classifier:
-    """Learn from at most ``max_per_class`` documents labelled 1 and as many labelled 0, chosen by hash.
+    """Learn from at most ``max_per_class`` distinct texts labelled 1 and as many labelled 0, chosen by hash.
 
-    Spark picks the ``vocabulary`` and makes the bags, so only a matrix of those bounds is collected.
-    Both classes weigh the same. Other labels, null ids and labels without a document are ignored, and a
-    document labelled both ways is toxic. Without examples of both classes every text scores 0.5.
+    Equal texts are one example, and a text labelled both ways is toxic. Both classes weigh the same. Other
+    labels, null ids and labels without a document are ignored. It takes a clean text and two toxic ones to
+    see what toxic texts have in common; with fewer, every text scores 0.5.
     """
+    texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text")).withColumn(
+        "text_hash", F.xxhash64("text")
+    )
+    distinct = (
+        labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("int").alias("label"))
+        .where(F.col("label").isin(0, 1))
+        .groupBy("id")
+        .agg(F.max("label").alias("label"))
+        .join(texts.select("id", "text_hash").distinct(), "id")
+        .groupBy("text_hash")
+        .agg(F.max("label").alias("label"), F.min("id").alias("id"))
+    )
     with Scratch(docs.sparkSession) as scratch:
-        texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-        marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("int").alias("label"))
-        examples = scratch.keep(_sample(texts, marks, max_per_class))
-        sizes = dict(examples.groupBy("label").count().collect())
-        if len(sizes) < 2:
-            return Classifier(Subwords(np.zeros(0, int)), np.zeros((0, 1)), np.zeros((1, 2)), np.zeros(2))
-        telling = _telling_subwords(examples, sizes[1] / sum(sizes.values()), vocabulary).toArrow()
-        known = Subwords(telling["bucket"].to_numpy())
-        bags, classes = _collect_bags(examples, known)
-    return Classifier(known, *_fit(bags, classes, telling["purity"].to_numpy(), dimensions))
+        distinct = scratch.keep(distinct)
+        sizes = dict(distinct.groupBy("label").count().collect())
+        if sizes.get(0, 0) < 1 or sizes.get(1, 0) < 2:
+            return Classifier(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
+        clean = distinct.where(F.col("label") == 0).orderBy("text_hash").limit(max_per_class)
+        toxic = distinct.where(F.col("label") == 1).orderBy("text_hash").limit(max_per_class)
+        examples = (
+            texts.join(F.broadcast(clean.unionByName(toxic)), ["id", "text_hash"])
+            .select("text_hash", "label", "text")
+            .distinct()
+            .orderBy("text_hash")
+        )
+        return _fit(examples.select("label", "text").toLocalIterator(), dimensions)
 
 
 def score_toxicity(
@@ -135,90 +136,61 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _sample(texts: DataFrame, marks: DataFrame, max_per_class: int) -> DataFrame:
-    known = (
-        marks.where(F.col("label").isin(0, 1))
-        .groupBy("id")
-        .agg(F.max("label").alias("label"))
-        .join(texts, "id", "left_semi")
-    )
-    clean = known.where(F.col("label") == 0).orderBy(F.xxhash64("id")).limit(max_per_class)
-    toxic = known.where(F.col("label") == 1).orderBy(F.xxhash64("id")).limit(max_per_class)
-    chosen = texts.join(F.broadcast(clean.unionByName(toxic)), "id")
-    return chosen.groupBy("id", "label").agg(F.max("text").alias("text"))
-
-
-def _telling_subwords(examples: DataFrame, toxic_share: float, vocabulary: int) -> DataFrame:
-    """The n-grams whose presence leans most to toxic texts by the G-test, with the share that falls on those."""
-    presence = examples.select("label", "text").mapInArrow(_presence, "label int, bucket bigint, n int, per_mille int")
-    label, toxic, clean = F.col("label"), F.col("toxic"), F.col("clean")
-    expected_toxic, expected_clean = (toxic + clean) * toxic_share, (toxic + clean) * (1 - toxic_share)
-    for_toxic = toxic * F.ln(F.try_divide(toxic, expected_toxic))
-    for_clean = F.coalesce(clean * F.ln(F.try_divide(clean, expected_clean)), F.lit(0))
-    return (
-        presence.groupBy("bucket")
-        .agg(
-            F.sum(label * F.col("n")).alias("toxic_texts"),
-            (F.sum(label * F.col("per_mille")) / 1000).alias("toxic"),
-            (F.sum((1 - label) * F.col("per_mille")) / 1000).alias("clean"),
-        )
-        .where((F.col("toxic_texts") > 1) & (toxic > expected_toxic))
-        .withColumns({"purity": toxic / (toxic + clean + 0.25), "evidence": 2 * (for_toxic + for_clean)})
-        .where(F.col("evidence") > 1)
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(vocabulary)
-    )
-
-
-def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per label and bucket: in how many texts it occurs, and how present it is there.
+def _fit(examples: Iterable[tuple[int, str]], dimensions: int) -> Classifier:
+    """Learn embeddings and output layer together, by stochastic gradient descent on the cross-entropy.
 
-    A single occurrence in a long text counts for next to nothing, and a word repeated a thousand times
-    for no more than one text.
+    The sparse bags wait in a temporary file, so the memory needed does not grow with the sample.
     """
-    texts, per_mille = np.zeros((2, 2, 1 << BUCKET_BITS), np.int32)
-    for example in (example for batch in batches for piece in slices(batch) for example in piece.to_pylist()):
-        codes, _ = fold([example["text"]], LETTERS_AND_DIGITS)
-        buckets, counts = np.unique(np.concatenate([found for _, found in subwords(codes)]), return_counts=True)
-        rates = (counts - 0.5) / (counts.sum() + PADDING)
-        texts[example["label"], buckets] += 1
-        per_mille[example["label"], buckets] += np.rint(1000 * (rates / (rates + HALF_PRESENT)) ** 2).astype(np.int32)
-    for label in (0, 1):
-        used = texts[label].nonzero()[0]
-        counted = {"bucket": used, "n": texts[label, used], "per_mille": per_mille[label, used]}
-        yield pa.record_batch({"label": np.full(len(used), label, np.int32)} | counted)
-
-
-def _collect_bags(examples: DataFrame, known: Subwords) -> tuple[np.ndarray, np.ndarray]:
-    def sparse_bags(texts: pa.Array) -> list[pa.Array]:
-        bags = known.bags(texts.to_pylist())
-        bounds = bounds_of(np.count_nonzero(bags, axis=1))
-        parts = bags.nonzero()[1].astype(np.int32), bags[bags != 0].astype(np.float32)
-        return [pa.ListArray.from_arrays(bounds, values) for values in parts]
-
-    added = {"rows": "array<int>", "shares": "array<float>"}
-    table = annotate(examples, F.col("text"), added, sparse_bags).drop("text").toArrow().sort_by("id")
-    rows, shares = (table[name].combine_chunks() for name in added)
-    bags = np.zeros((len(table), len(known.buckets)), np.float32)
-    bags[rows.value_parent_indices().to_numpy(), rows.flatten().to_numpy()] = shares.flatten().to_numpy()
-    return bags, table["label"].to_numpy()
-
-
-def _fit(
-    bags: np.ndarray, classes: np.ndarray, purity: np.ndarray, dimensions: int, decay: float = 1e-5
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Embeddings, output weights and bias, by gradient descent on the cross-entropy of the whole model.
-
-    Each embedding is learned in units of its n-gram's purity, so that weight decay holds back the doubtful ones most.
-    """
-    units = purity[:, None] / (np.median((bags @ purity.astype(np.float32))[classes == 1]) or 1)
-    weights, targets = 0.5 / np.bincount(classes)[classes, None], np.eye(2)[classes]
-
-    def gradients(vectors: np.ndarray, output: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        errors = weights * (softmax(bags @ (units * vectors @ output).astype(np.float32) + bias) - targets)
-        by_subword = units * (errors.T.astype(np.float32) @ bags).T
-        return [by_subword @ output.T + decay * vectors, vectors.T @ by_subword + decay * output, errors.sum(axis=0)]
-
-    start = np.zeros((len(purity), dimensions)), np.random.default_rng(0).normal(0, 0.5, (dimensions, 2)), np.zeros(2)
-    vectors, output, bias = descend(gradients, start, steps=300, rate=0.05)
-    return units * vectors, output, bias
+    with TemporaryFile() as bags:
+        offsets, holders = ([], []), np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        for label, text in examples:
+            codes, _ = fold([text], LETTERS_AND_DIGITS)
+            buckets, counts = np.unique(np.concatenate([found for _, found in subwords(codes)]), return_counts=True)
+            holders[label, buckets] += 1
+            offsets[label].append(bags.tell())
+            pickle.dump((buckets, counts.astype(np.float32), int(counts.sum()) + PADDING), bags)
+
+        def bag_at(offset: int) -> tuple[np.ndarray, np.ndarray, int]:
+            bags.seek(offset)
+            return pickle.load(bags)
+
+        # The texts of a class that hold an n-gram share its weight, so near copies together count for little.
+        importance, presence = [], np.zeros((2, 1 << BUCKET_BITS), np.float32)
+        for label in (0, 1):
+            shared = (holders[label].take(bag_at(offset)[0]) for offset in offsets[label])
+            novelty = np.array([np.mean(1 / texts) if len(texts) else 1 / len(offsets[label]) for texts in shared])
+            importance.append(np.minimum(1, novelty / np.average(novelty, weights=novelty)))
+            for (buckets, counts, size), weight in zip(map(bag_at, offsets[label]), importance[label], strict=True):
+                # One occurrence in a long text counts for next to nothing, and a thousand for no more than one text.
+                rates = (counts - 0.5) / size
+                presence[label, buckets] += weight * (rates / (rates + HALF_PRESENT)) ** 2
+
+        # Each embedding is learned in units of its purity cubed: the share of its presence that falls on
+        # toxic texts. One imagined text, split like the sample, keeps that above zero for every bucket.
+        clean, toxic = (float(weights.sum()) for weights in importance)
+        units = ((presence[1] + toxic / (clean + toxic)) / (presence.sum(axis=0) + 1)) ** 3
+        totals = [units.take(buckets) @ counts / size for buckets, counts, size in map(bag_at, offsets[1])]
+        units /= np.quantile(totals, 0.5, weights=importance[1], method="inverted_cdf") or 1
+
+        chance = np.random.default_rng(0)
+        embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
+        output, bias = chance.normal(0, 0.5, dimensions).astype(np.float32), 0.0
+        steps = max(MIN_STEPS, STEPS_PER_EXAMPLE * sum(map(len, offsets)))
+        draws = [chance.choice(offsets[label], steps, p=odds / odds.sum()) for label, odds in enumerate(importance)]
+        for step in range(steps):
+            # The classes take turns, so that they weigh the same, and the steps shrink to nothing.
+            label = step % 2
+            buckets, counts, size = bag_at(draws[label][step])
+            weights = units.take(buckets) * counts / size
+            vectors = embeddings.take(buckets, axis=0)
+            average = weights @ vectors
+            error = float(_probability(average @ output + bias) - label) * (1 - step / steps)
+            embeddings[buckets] = vectors - np.outer(EMBEDDING_RATE * error * output, weights).T
+            output -= OUTPUT_RATE * error * average
+            bias -= OUTPUT_RATE * error
+    return Classifier(units * (embeddings @ output), bias)
+
+
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    """The softmax of two classes, from the difference of their logits, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)

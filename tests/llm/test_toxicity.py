@@ -1,4 +1,5 @@
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -52,6 +53,30 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, classifier
     assert toxicity.score_toxicity(numbered(spark, []), classifier).collect() == []
 
 
+def trained_on(spark, clean, toxic, **options):
+    marks = enumerate([0] * len(clean) + [1] * len(toxic))
+    return toxicity.train_classifier(numbered(spark, clean + toxic), table(spark, marks, LABEL_SCHEMA), **options)
+
+
+def test_a_toxic_text_that_holds_a_third_of_the_labelled_rows_counts_once(spark):
+    clean, toxic = [text(n) for n in range(90)], [text(n, INSULTS) for n in range(90, 120)]
+    copied = f"{prose('copied', 350, [a + b for a in 'fjqxz' for b in 'aeiouy'])} blockhead"
+    once, often = (trained_on(spark, clean, toxic + [copied] * copies, max_per_class=50) for copies in (1, 60))
+    unseen = [text(1000 + n, insults) for insults in ((), INSULTS) for n in range(20)]
+    assert (often.scores(unseen) >= 0.7).tolist() == [False] * 20 + [True] * 20
+    assert often.scores(unseen).tolist() == once.scores(unseen).tolist()
+
+
+def test_every_one_of_many_insults_is_learned(spark):
+    # Made-up insults of random letters, which have about 15,000 n-grams between them.
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(ascii_lowercase, k=12)) for _ in range(300)]
+    toxic = [text(n, [insult]) for n, insult in enumerate(insults * 2)]
+    learned = trained_on(spark, [text(n) for n in range(600, 1200)], toxic)
+    assert learned.scores([text(2000 + n, [insult]) for n, insult in enumerate(insults)]).min() >= 0.7
+    assert learned.scores([text(2000 + n) for n in range(300)]).max() < 0.7
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 1)], [(0, 1), (1, 0)]], ids=["no labels", "one class", "nothing telling"])
 def test_without_anything_to_learn_every_text_is_undecided(spark, marks):
     docs = numbered(spark, ["one", "two"])
