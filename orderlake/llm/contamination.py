@@ -6,7 +6,8 @@ hashed, so the hash survives substitutions under its zeros. Hashes of documents
 and the tokens around each hit are then compared one by one.
 """
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import GOLDEN_64, owners
-from orderlake.llm.rows import row_key, slices, spare_name, text_of
+from orderlake.llm.rows import annotate, row_key, slices, spare_name, text_of
 from orderlake.llm.words import token_hashes
 from orderlake.sinks.scratch import Scratch
 
@@ -38,30 +39,63 @@ class Overlap:
     """What counts as an overlap: ``window`` aligned tokens of which at most ``substitutions`` differ.
 
     The masks must be lossless: wherever the substitutions fall, one of them fits into the window with
-    all of these under its zeros. An item shorter than the window has to occur whole and unchanged, and
-    one shorter than every mask is too short to be evidence and never matches.
+    all of these under its zeros. An item shorter than the window has to occur whole, with substitutions in
+    proportion to its length, rounded down: by default one in 7 to 12 tokens and none in 5 or 6. An item of
+    fewer than ``min_tokens`` would match everyday phrases; ``unsearchable_items`` lists those.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "110011111", "11101001011")
+    short_masks: tuple[str, ...] = ("1110111", "111011", "11111", "11011")
+    min_tokens: int = 5
 
     def __post_init__(self) -> None:
         if not 0 <= self.substitutions < self.window <= 32:
             raise ValueError("a window has at most 32 tokens, and more tokens than substitutions")
-        placements = [
-            {shift + offset for offset, digit in enumerate(mask) if digit == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"no mask survives substitutions at positions {changed}")
+        if (changed := _blind_spot(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"no mask survives substitutions at positions {changed}")
+
+    def masks_for(self, tokens: int) -> tuple[str, ...]:
+        """Lossless masks for an item of this length, or none if it is too short to search for."""
+        if tokens >= self.window:
+            return self.masks
+        if tokens < max(self.min_tokens, 1):
+            return ()
+        allowed = self.substitutions * tokens // self.window
+        lossless = (mask for mask in self.short_masks if _blind_spot([mask], tokens, allowed) is None)
+        # Failing those, one of ``allowed + 1`` equal pieces of the item is always unchanged.
+        return (next(lossless, "1" * (tokens // (allowed + 1))),)
 
     @property
     def lead(self) -> int:
         """How many tokens before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return max(width - len(mask) for width in range(self.window + 1) for mask in self.masks_for(width))
+
+
+def _blind_spot(masks: Sequence[str], width: int, substitutions: int) -> tuple[int, ...] | None:
+    """Positions of substitutions in a window that no placement of any mask survives, if there are such."""
+    placements = [
+        {shift + offset for offset, digit in enumerate(mask) if digit == "1"}
+        for mask in masks
+        for shift in range(width - len(mask) + 1)
+    ]
+    for changed in combinations(range(width), substitutions):
+        if not any(placement.isdisjoint(changed) for placement in placements):
+            return changed
+    return None
+
+
+def unsearchable_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The ``item_id``, ``text`` and number of ``tokens`` of each item that is too short to search for."""
+    too_short = [width for width in range(overlap.window) if not overlap.masks_for(width)]
+    items = annotate(benchmark.select("item_id", "text").distinct(), text_of("text"), {"tokens": "int"}, _count_tokens)
+    return items.where(F.col("tokens").isin(too_short))
+
+
+def _count_tokens(texts: pa.Array) -> list[np.ndarray]:
+    _, bounds = token_hashes(texts.to_pylist())
+    return [np.diff(bounds)]
 
 
 def benchmark_overlaps(
@@ -111,20 +145,27 @@ def flag_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column: str, text_column: str) -> DataFrame:
-    items = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", "text", overlap)
-    hits = _seeds(docs, id_column, text_column, overlap, _seed_filter(items))
+    benchmark = benchmark.select("item_id", "text").distinct()
+    lengths = annotate(benchmark, text_of("text"), {"tokens": "int"}, _count_tokens)
+    items_by_width = dict(lengths.groupBy(F.least("tokens", F.lit(overlap.window))).count().collect())
+    if skipped := sum(count for width, count in items_by_width.items() if not overlap.masks_for(width)):
+        warnings.warn(f"{skipped} benchmark item(s) too short to search for; see unsearchable_items", stacklevel=3)
+
+    # The corpus is hashed only with the masks that some item needs.
+    masks = sorted({mask for width in items_by_width for mask in overlap.masks_for(width)})
+    items = _seeds(benchmark, "item_id", "text", overlap, masks)
+    hits = _seeds(docs, id_column, text_column, overlap, masks, _seed_filter(items))
     items = items.toDF("item", "seed", "item_position", "item_tokens", "item_around")
     position, item_position, item_tokens = F.col("position"), F.col("item_position"), F.col("item_tokens")
     width, zero, one = F.col("width"), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
 
     # One bit for each token around a hit, set where the document and the item differ.
     unequal = F.reverse(F.zip_with("around", "item_around", lambda a, b: F.when(a == b, 0).otherwise(1)))
-    joined = hits.join(items, "seed").withColumns(
-        {
-            "width": F.least(F.lit(overlap.window), item_tokens),
-            "allowed": F.when(item_tokens < overlap.window, 0).otherwise(overlap.substitutions),
-            "differing": F.aggregate(unequal, zero, lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit)),
-        }
+    joined = (
+        hits.join(items, "seed")
+        .withColumn("width", F.least(F.lit(overlap.window), item_tokens))
+        .withColumn("allowed", F.floor(overlap.substitutions * width / overlap.window))
+        .withColumn("differing", F.aggregate(unequal, zero, lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit)))
     )
 
     def is_overlap(back: Column) -> Column:
@@ -150,25 +191,36 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column
 
 
 def _seeds(
-    rows: DataFrame, id_column: str, text_column: str, overlap: Overlap, wanted: Broadcast | None = None
+    rows: DataFrame,
+    id_column: str,
+    text_column: str,
+    overlap: Overlap,
+    masks: Sequence[str],
+    wanted: Broadcast | None = None,
 ) -> DataFrame:
-    """Each ``seed`` with its ``position``, its text's number of ``tokens`` and the token hashes ``around`` it."""
+    """Each ``seed`` with its ``position``, its text's number of ``tokens`` and the token hashes ``around`` it.
+
+    Documents give the seeds that pass the filter ``wanted``. Items give those of the masks for their length.
+    """
     texts = rows.select(row_key(id_column, text_column).alias("key"), text_of(text_column).alias("text"))
     schema = f"key {dict(texts.dtypes)['key']}, seed bigint, position int, tokens int, around array<int>"
-    return texts.mapInArrow(partial(_seed_batches, overlap=overlap, wanted=wanted), schema)
+    return texts.mapInArrow(partial(_seed_batches, overlap=overlap, masks=masks, wanted=wanted), schema)
 
 
 def _seed_batches(
-    batches: Iterator[pa.RecordBatch], overlap: Overlap, wanted: Broadcast | None
+    batches: Iterator[pa.RecordBatch], overlap: Overlap, masks: Sequence[str], wanted: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
     reach = np.arange(-overlap.lead, overlap.window)
+    suits = {mask: np.array([mask in overlap.masks_for(n) for n in range(overlap.window + 1)]) for mask in masks}
     for piece in (piece for batch in batches for piece in slices(batch)):
         tokens, bounds = token_hashes(piece["text"].to_pylist())
-        for mask in overlap.masks:
+        for mask in masks:
             seeds = spaced_hashes(tokens, mask)
             starts = np.arange(len(seeds)) if wanted is None else _passing(seeds, wanted.value)
             rows = owners(bounds, starts)
             inside = starts + len(mask) <= bounds[rows + 1]
+            if wanted is None:
+                inside &= suits[mask].take(np.diff(bounds)[rows], mode="clip")
             starts, rows = starts[inside], rows[inside]
             if len(starts):
                 around = tokens.take(starts[:, None] + reach, mode="clip").astype(np.int32).ravel()

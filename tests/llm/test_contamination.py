@@ -68,10 +68,27 @@ def test_an_overlap_never_spans_two_documents(spark):
     assert contamination.benchmark_overlaps(docs, benchmark_of(spark, [(0, " ".join(words))])).collect() == []
 
 
-def test_short_items_must_occur_whole_and_tiny_ones_never_count(spark):
+def test_short_items_may_differ_in_proportion_to_their_length(spark):
+    items, texts, expected = {size: [f"item{size}word{n}" for n in range(size)] for size in range(5, 14)}, [], []
+    for size, item in items.items():
+        allowed = 0 if size < 7 else 1 if size < 13 else 2
+        for edit in (edit for changes in range(3) for edit in combinations(range(size), changes)):
+            before = ["before"] * (len(texts) % 3)
+            if len(edit) <= allowed:
+                expected.append((len(texts), size, len(before), len(before) + size - 1, 1.0))
+            texts.append(" ".join(before + ["other" if n in edit else word for n, word in enumerate(item)]))
+    benchmark = benchmark_of(spark, [(size, " ".join(item)) for size, item in items.items()])
+    assert sorted(map(tuple, contamination.benchmark_overlaps(numbered(spark, texts), benchmark).collect())) == expected
+
+
+def test_short_items_must_occur_whole_and_tiny_ones_are_reported(spark):
     short, tiny = "one two three four five six seven eight nine", "what is the answer"
-    texts = [f"so {short}.", short.replace("nine", "ten"), tiny]
-    assert flags(spark, texts, [(0, short), (1, tiny)]) == [True, False, False]
+    texts = [f"so {short}.", short.replace("nine", "ten"), short.removesuffix(" nine"), tiny]
+    items = [(0, short), (1, tiny), (2, None)]
+    with pytest.warns(UserWarning, match="2 benchmark item"):
+        assert flags(spark, texts, items) == [True, True, False, False]
+    reported = contamination.unsearchable_items(benchmark_of(spark, items)).collect()
+    assert sorted(map(tuple, reported)) == [(1, tiny, 4), (2, None, 0)]
 
 
 def test_odd_rows_are_judged_by_their_own_texts(spark):
