@@ -3,6 +3,7 @@
 After Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text features" (2010).
 A page is a flat list of text blocks. A decision tree tells content from boilerplate by the number of
 words and the link density of a block and its two neighbours, and by what the markup says of its place.
+A class or id that sounds like furniture is one more feature, which the counts can overrule.
 """
 
 import re
@@ -37,6 +38,7 @@ def block_features(blocks: Mapping[str, Sequence]) -> dict[str, np.ndarray]:
     first, heading = changes(np.asarray(blocks["page"])), np.asarray(blocks["heading"])
     return (
         {zone: zones == zone for zone in ZONES}
+        | {"furniture_name": np.asarray(blocks["furniture_name"], float)}
         | own
         | {f"previous_{name}": np.where(first, 0, np.roll(values, 1)) for name, values in own.items()}
         | {f"next_{name}": np.where(np.roll(first, -1), 0, np.roll(values, -1)) for name, values in own.items()}
@@ -52,7 +54,7 @@ def train_tree(
     A table of one's own has that file's columns and a ``position`` within the ``page``; the blocks come
     from ``text_blocks``. Rows with nulls are ignored, and over ``max_blocks`` is an error.
     """
-    columns = ["page", "zone", "heading", "words", "linked_words", "content"]
+    columns = ["page", "zone", "heading", "words", "linked_words", "furniture_name", "content"]
     if labelled is None:
         table = csv.read_csv(Path(__file__).with_name("labelled_blocks.csv"))
     else:
@@ -62,10 +64,17 @@ def train_tree(
         raise ValueError(f"a tree is trained on at most {max_blocks} blocks")
     blocks = table.to_pydict()
     features, content, tree = block_features(blocks), np.array(blocks["content"], bool), False
-    # The same counts mean different things in different zones, so the tree asks for the zone first.
-    for zone in (zone for zone in reversed(ZONES) if features[zone].any()):
-        inside = {name: values[features[zone]] for name, values in features.items()}
-        tree = Split(zone, 0.5, tree, grow_tree(inside, content[features[zone]], depth, min_leaf))
+    named = (features["furniture_name"] > 0) & ~features["furniture"]
+
+    def grown_on(rows: np.ndarray) -> Split | bool:
+        return grow_tree({name: values[rows] for name, values in features.items()}, content[rows], depth, min_leaf)
+
+    # The same counts mean different things in different zones, so each zone has a branch of its own.
+    for zone in (zone for zone in reversed(ZONES) if (features[zone] & ~named).any()):
+        tree = Split(zone, 0.5, tree, grown_on(features[zone] & ~named))
+    # Blocks named like furniture are few. They share one branch, which weighs name, zone and counts alike.
+    if named.any():
+        tree = Split("furniture_name", 0.0, tree, Split("furniture", 0.5, grown_on(named), tree))
     return tree
 
 
@@ -91,7 +100,7 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None, html_c
 # Cutting a web page, however badly formed, into a flat list of text blocks.
 
 # Where a block lies: in the article, in a region marked only as the main one, on a page that marks
-# neither, outside the region that the page marks, or in furniture such as menus, adverts and comments.
+# neither, outside the region that the page marks, or in what a tag or role declares to be furniture.
 ZONES = ("article", "main", "unmarked", "outside", "furniture")
 
 _INLINE = frozenset(
@@ -110,6 +119,12 @@ _FURNITURE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
     "search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
+# Words for a box's shape, place or owner, which do not change what the rest of its name says.
+_LAYOUT_NAMES = frozenset(
+    "area article author bar block body bottom box button buttons col column container content entry form global "
+    "inline inner is item items js left link links list main outer page panel post posts primary reader right row "
+    "secondary section site slot story text thread title top unit user wrap wrapper".split()
+)
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
@@ -134,6 +149,7 @@ class Block(NamedTuple):
     linked_words: int
     heading: int
     zone: str
+    furniture_name: float
 
 
 @dataclass(slots=True)
@@ -146,6 +162,13 @@ class _Element:
     furniture: bool
     holds_title: bool
     words: int = 0
+    furniture_name: float = 0.0
+
+
+def _furniture_share(name: str) -> float:
+    """How much of a class or id speaks of furniture: all of ``comment-list``, but half of ``binary-search``."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_NAMES
+    return len(words & _FURNITURE_NAMES) / max(len(words), 1)
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -195,17 +218,21 @@ class _Page:
             return
         labels = "" if tag in ("html", "body") else " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
         names, parent = {tag, *map(str.lower, _NAME_WORD.findall(labels))}, self._stack[-1]
+        roles = {tag, *attributes.get("role", "").lower().split()} & names
         element = _Element(
             tag,
             parent,
             mark=max(parent.mark, 2 if names & _ARTICLE_NAMES else 1 if names & _MAIN_NAMES else 0),
             heading=int(tag[1]) if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else 0,
             unseen=unseen or parent.unseen,
-            furniture=tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES),
+            furniture=tag in _FURNITURE_TAGS or bool(roles & _FURNITURE_NAMES),
             holds_title=tag in ("h1", "main"),
         )
         # The header of an article holds its title, unlike that of the page.
-        element.furniture &= not (names & _FURNITURE_NAMES == {"header"} and element.mark == 2)
+        if names & _FURNITURE_NAMES == {"header"} and element.mark == 2:
+            element.furniture = False
+        elif names & _FURNITURE_NAMES:
+            element.furniture_name = max(map(_furniture_share, labels.split()), default=0.0)
         self._elements.append(element)
         self._stack.append(element)
         self._open[tag] += 1
@@ -238,14 +265,20 @@ class _Page:
             # A form or a "with-sidebar" box around the title and most of the text is only a wrapper.
             wrapper = element.holds_title and 2 * element.words > root.words
             element.furniture = element.parent.furniture or (element.furniture and not wrapper)
+            element.furniture_name = max(element.parent.furniture_name, 0.0 if wrapper else element.furniture_name)
 
         # A page's marks are trusted only if they cover a fair part of its text, which teasers do not.
         words_by_mark = [0, 0, 0]
         for _, words, linked, element in self._found:
-            words_by_mark[element.mark] += 0 if element.furniture else words - linked
+            words_by_mark[element.mark] += 0 if element.furniture or element.furniture_name == 1 else words - linked
         trusted = next((mark for mark in (2, 1) if 5 * sum(words_by_mark[mark:]) > sum(words_by_mark)), 0)
         zone_by_mark = ["outside" if mark < trusted else ("unmarked", "main", "article")[trusted] for mark in range(3)]
         return [
-            Block(*block, element.heading, "furniture" if element.furniture else zone_by_mark[element.mark])
+            Block(
+                *block,
+                element.heading,
+                "furniture" if element.furniture else zone_by_mark[element.mark],
+                element.furniture_name,
+            )
             for *block, element in self._found
         ]

@@ -42,6 +42,15 @@ def test_the_article_is_found_in_layouts_that_the_tree_has_not_seen(tree, layout
     assert main_text.main_texts([LAYOUTS[layout]], tree) == [EXPECTED]
 
 
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+@pytest.mark.parametrize("name", ["binary-search", "side-effects", "related-work", "code-comments"])
+def test_words_and_links_decide_in_a_section_whose_name_sounds_like_furniture(tree, container, name):
+    start = f'<{container}><h1>The title</h1><p>{FIRST}<p>Yes.</p><section id="{name}">'
+    teaser = f"<p><a href=x>{prose(4, 10)}</a> {prose(5, 10)}</p>"
+    page = f"{start}<h2>More</h2><p>{SECOND}</p>{teaser * 2}</section><div class=user-comments><p>{ASIDE}</div>"
+    assert main_text.main_texts([page], tree) == [EXPECTED]
+
+
 @pytest.mark.parametrize(
     ("markup", "texts"),
     [
