@@ -15,8 +15,10 @@ from orderlake.sinks.scratch import Scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# Text in a learned language scores well above this even if it is a few words; other scripts and gibberish do not.
-MIN_LANGUAGE_SCORE = 0.2
+# Random letters, base64 and unlearned languages in the same script share letters and pairs with the profiles,
+# which takes them to just under 0.3. Nearly all held-out documents in a learned language score over 0.45.
+# A text of very few words, or one that mixes languages in a line or two, can fall on either side.
+MIN_LANGUAGE_SCORE = 0.3
 
 Space = Scratch | None
 """Where a stage stores what its result reads from, so that the caller can release it. By default a new folder."""

@@ -1,3 +1,7 @@
+import random
+from base64 import b64encode
+from string import ascii_lowercase
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,6 +46,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert "mary" not in row.text.lower()
 
 
+def test_gibberish_and_unlearned_languages_go_and_unseen_texts_in_learned_ones_stay(spark, sample):
+    # Made up for the test: random letters, encoded random bytes, and a Finnish and an Italian passage.
+    chance = random.Random(0)
+    foreign = [
+        *(" ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(words)) for words in (100, 3000)),
+        b64encode(chance.randbytes(2000)).decode(),
+        "Aamulla satoi lunta ja lapset lähtivät kouluun hiihtäen. Järven rannalla seisoi vanha punainen talo, "
+        "jonka piipusta nousi savua. Illalla koko perhe istui saunassa ja puhui tulevasta kesästä.",
+        "La mattina il mercato della piazza era pieno di gente che comprava frutta e verdura. Mia nonna preparava "
+        "il pranzo per tutta la famiglia, mentre i bambini giocavano nel giardino dietro la chiesa.",
+    ]
+    rows = [(-number, text, None, None, len(text)) for number, text in enumerate(foreign, 1)]
+    known = spark.read.parquet(f"{sample}/documents.parquet")
+    partly_labelled = known.withColumn("lang", F.when(F.col("doc_id") % 4 != 0, F.col("lang")))
+    docs = partly_labelled.unionByName(table(spark, rows, ddl(DOCUMENT_SCHEMA)))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample)
+    assert sorted(kept.select("doc_id").collect()) == sorted(known.select("doc_id").collect())
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, land(spark, tmp_path, [])).collect() == []
 
