@@ -1,7 +1,7 @@
 """Live tables over the entity responses.
 
-A micro-batch is reduced to a row per key, merged with what the table holds for just those keys, and
-upserted. So a response may be arbitrarily late, and nothing is kept in Spark's state store.
+Per-order state lives in Spark's update-mode aggregations, whose changed rows are upserted. Error rates are
+recounted from a table of the responses seen. There is no watermark, so a response may be arbitrarily late.
 
 With ``every`` (say ``"1 minute"``) a stream keeps running. Without it, it works off what has landed and
 stops, which is how the ``stream_*`` functions drain a data folder into scratch space.
@@ -40,16 +40,12 @@ def order_status_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_order_status(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep each order's last known status. An old answer that lands late does not overwrite it."""
-    columns = ["order_status", *FETCH_ORDER]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table = order_status_table(batch.sparkSession, path)
-        with Scratch(batch.sparkSession) as scratch:
-            arrived = scratch.keep(newest(status_readings(batch), ["order_key"], FETCH_ORDER, columns))
-            known = arrived.unionByName(table.matching(arrived))
-            table.upsert(newest(known, ["order_key"], FETCH_ORDER, columns))
-
-    writer = responses.writeStream.foreachBatch(merge).option("checkpointLocation", f"{path}/checkpoint")
+    statuses = newest(status_readings(responses), ["order_key"], FETCH_ORDER, ["order_status", *FETCH_ORDER])
+    writer = (
+        statuses.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, _: order_status_table(changed.sparkSession, path).upsert(changed))
+        .option("checkpointLocation", f"{path}/checkpoint")
+    )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -127,23 +123,17 @@ def start_readiness(pages: DataFrame, responses: DataFrame, path: str, every: st
 
     required = [entity.name for entity in REQUIRED_ENTITIES]
     kinds = ["listed_at", *required]
-    schema = {"order_key": "string", **dict.fromkeys(kinds, _TIME)}
     firsts = [F.min(F.when(F.col("entity") == kind, F.col("fetched_at"))).alias(kind) for kind in kinds]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first_times = KeyedTable(spark, f"{path}/first_times", schema, ["order_key"], key_bucket("order_key"))
-        with Scratch(spark) as scratch:
-            arrived = scratch.keep(batch.groupBy("order_key").agg(*firsts))
-            known = arrived.unionByName(first_times.matching(arrived))
-            merged = scratch.keep(known.groupBy("order_key").agg(*(F.min(kind).alias(kind) for kind in kinds)))
-            first_times.upsert(merged)
-            readiness = (
-                merged.where(F.col("listed_at").isNotNull())
-                .withColumn("answered", F.size(F.array_compact(F.array(*required))))
-                .withColumn("ready_at", F.when(F.col("answered") == len(required), F.greatest(*kinds)))
-            )
-            readiness_table(spark, path).upsert(readiness)
-
-    writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", f"{path}/checkpoint")
+    readiness = (
+        events.groupBy("order_key")
+        .agg(*firsts)
+        .where(F.col("listed_at").isNotNull())
+        .withColumn("answered", F.size(F.array_compact(F.array(*required))))
+        .withColumn("ready_at", F.when(F.col("answered") == len(required), F.greatest(*kinds)))
+    )
+    writer = (
+        readiness.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, _: readiness_table(changed.sparkSession, path).upsert(changed))
+        .option("checkpointLocation", f"{path}/checkpoint")
+    )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -59,6 +59,16 @@ def test_aggregating_streams(spark, tiny, tmp_path, name, inputs, start, open_ta
     assert_same(open_table(spark, path).read(), duck_table(tiny, statement(name)))
 
 
+@pytest.mark.parametrize(
+    ("inputs", "start"),
+    [([ORDER_RESPONSES], responses.start_order_status), ([ORDER_PAGES, ORDER_RESPONSES], responses.start_readiness)],
+)
+def test_spark_keeps_the_state_of_each_order(spark, tiny, tmp_path, inputs, start):
+    stream = start(*(table.stream(spark, tiny) for table in inputs), str(tmp_path / "out"))
+    stream.awaitTermination()
+    assert [state.numRowsTotal > 0 for state in stream.lastProgress.stateOperators] == [True]
+
+
 def test_first_seen_emits_each_order_once(spark, tiny, tmp_path):
     path, key = str(tmp_path / "out"), ["order_key", "business_date"]
     run_in_pieces(tiny, tmp_path, lambda: listings.start_first_seen(ORDER_PAGES.stream(spark, tmp_path), path), "out")
