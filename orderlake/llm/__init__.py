@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 The code that runs inside tasks travels with each job, so the library need not be installed on the
-executors. They do need NumPy, PyArrow, ``regex`` and ``xxhash``.
+executors. They do need NumPy, pandas, PyArrow, ``regex`` and ``xxhash``.
 """
 
 import sys

@@ -39,16 +39,18 @@ def spare_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def slices[T: (pa.Array, pa.RecordBatch)](values: T) -> Iterator[T]:
-    """``values`` in order, in pieces that hold a single row, or at most ``SLICE_ROWS`` and ``SLICE_BYTES``."""
-    if len(values) > SLICE_ROWS or (len(values) > 1 and values.nbytes > SLICE_BYTES):
-        yield from slices(values[: len(values) // 2])
-        yield from slices(values[len(values) // 2 :])
+def slices[T: (pa.Array, pa.RecordBatch)](values: T, scale: int = 1) -> Iterator[T]:
+    """``values`` in order, in pieces of one row, or of at most ``scale`` times ``SLICE_ROWS`` and ``SLICE_BYTES``."""
+    if len(values) > scale * SLICE_ROWS or (len(values) > 1 and values.nbytes > scale * SLICE_BYTES):
+        yield from slices(values[: len(values) // 2], scale)
+        yield from slices(values[len(values) // 2 :], scale)
     elif len(values):
         yield values
 
 
-def annotate(rows: DataFrame, source: Column, added: Schema, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
+def annotate(
+    rows: DataFrame, source: Column, added: Schema, compute: Callable[[pa.Array], Sequence], scale: int = 1
+) -> DataFrame:
     """Add the columns that ``compute`` returns for each slice of ``source``, replacing any of their names.
 
     No other column passes through Python.
@@ -58,7 +60,7 @@ def annotate(rows: DataFrame, source: Column, added: Schema, compute: Callable[[
 
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, scale):
                 columns = [pa.array(values, field.type) for values, field in zip(compute(piece), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 
