@@ -3,7 +3,21 @@
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from orderlake.llm import bpe, contamination, digests, language, licenses, main_text, pii, repeats, simhash, toxicity
+from orderlake.llm import (
+    alignment,
+    bpe,
+    contamination,
+    digests,
+    language,
+    licenses,
+    main_text,
+    pieces,
+    pii,
+    repeats,
+    search,
+    simhash,
+    toxicity,
+)
 from orderlake.session import build_session
 
 QUERIES = (
@@ -17,6 +31,9 @@ QUERIES = (
     contamination.benchmark_contamination,
     pii.pseudonymised_texts,
     bpe.byte_pair_tokens,
+    pieces.sentence_piece_tokens,
+    alignment.token_alignments,
+    search.benchmark_rankings,
 )
 
 
