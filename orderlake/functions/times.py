@@ -6,6 +6,7 @@ All times are ``timestamp_ntz``, and nothing here depends on the session's time
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import batched
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -20,6 +21,21 @@ def local_now(zone: str = SHOP_ZONE) -> datetime:
     return datetime.now(offset).replace(tzinfo=None, microsecond=0)
 
 
+def time_literal(time: datetime) -> Column:
+    """A time as it is written. Unlike ``lit``, this never passes through a time zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def to_utc(local_time: Column, zone: str = SHOP_ZONE) -> Column:
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), local_time)
+
+
+def created_between(start: datetime, end: datetime, zone: str = SHOP_ZONE) -> Column:
+    """Whether ``created_utc`` lies from ``start`` until just before ``end``, which are the shop's local times."""
+    first, limit = (to_utc(time_literal(time), zone) for time in (start, end))
+    return (F.col("created_utc") >= first) & (F.col("created_utc") < limit)
+
+
 def business_day(utc_time: Column | str, zone: str = SHOP_ZONE) -> Column:
     """The shop's calendar day at a UTC time. ``zone`` is an offset or a region name."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time).cast("date")
@@ -65,6 +81,10 @@ class DayRange:
     def contains(self, day: str = "business_date") -> Column:
         return F.col(day).between(self.first, self.last)
 
+    def batches(self, batch_days: int) -> list["DayRange"]:
+        """The range cut into runs of so many days. The last may be shorter."""
+        return [DayRange(batch[0], batch[-1]) for batch in batched(self.days(), batch_days)]
+
     def batch_bounds(self, batch_days: int, day: Column | str = "business_date") -> tuple[Column, Column]:
         """First and last day of the batch that holds ``day``. The last batch may be shorter."""
         if batch_days < 1:

@@ -1,7 +1,7 @@
 """Sending a table of API requests from the executors.
 
-This is the one place where order data passes through Python. The module travels to the executors with
-the job, so the library need not be installed there.
+Calls to the API are the one place where order data passes through Python. The module travels to the executors
+with the job, so the library need not be installed there.
 """
 
 import json
@@ -46,6 +46,7 @@ ANSWER_SCHEMA = pa.schema(
         **_RESPONSE,
         "attempts": pa.int32(),
         "replies": pa.int32(),
+        "served": pa.bool_(),
         "answered": pa.bool_(),
         "earlier": pa.list_(pa.struct(_RESPONSE)),
     }
@@ -127,6 +128,8 @@ class Fetcher:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add the columns of ``ANSWER_SCHEMA`` to each request: its last reply, and how it came about.
 
+        A request was ``served`` if the API ever took it up, even if what it sent was of no use.
+
         Requests with the columns ``page`` (null for the count) and ``expected_size`` (null for any) are
         for a listing. These also keep their ``earlier`` replies, since even a short page lists real records.
 
@@ -136,6 +139,13 @@ class Fetcher:
         spread = requests.repartition(self.tasks, "path")
         return spread.mapInArrow(self._fetch_all, StructType([*requests.schema, *added]))
 
+    def answer(self, send: Send, request: dict) -> str:
+        """The body that answers a single request, for code that already runs in a task."""
+        outcome = self._ask(send, request, Reply._asdict)
+        if not outcome["answered"]:
+            raise ConnectionError(f"no answer to {request['path']} in {outcome['attempts']} attempts")
+        return outcome["body"]
+
     def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         send, task, lock, micros = self.connect(), TaskContext.get().partitionId(), Lock(), 0
 
@@ -162,7 +172,7 @@ class Fetcher:
         A request that never gets one lands as corrupt, so that it is asked for again later instead
         of passing for a missing entity.
         """
-        is_listing, received, answered = "page" in request, [], False
+        is_listing, received, served, answered = "page" in request, [], False, False
         for attempt in range(1, 1 + (self.listing_attempts if is_listing else self.attempts)):
             if attempt > 1:
                 time.sleep(min(self.backoff_seconds * 2 ** (attempt - 2), LONGEST_PAUSE_SECONDS))
@@ -170,11 +180,13 @@ class Fetcher:
                 reply = Reply(*send({**request, "attempt": attempt}))
                 if reply.status >= 500 or reply.status in _NO_ANSWER:
                     reply = reply._replace(body=None)
+                else:
+                    served = True
                 received.append(stamp(reply))
                 if answered := _answers(reply, request):
                     break
         *earlier, last = received or [stamp(Reply(0, None))]
-        outcome = {"attempts": attempt, "replies": len(received), "answered": answered}
+        outcome = {"attempts": attempt, "replies": len(received), "served": served, "answered": answered}
         return last | outcome | {"earlier": earlier if is_listing else []}
 
 

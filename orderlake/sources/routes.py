@@ -33,6 +33,8 @@ ROUTES = {
     "categoryNames": "Categories('%s')/localizedAttributes",
 }
 
+CREATED_WITHIN = "creationtime ge datetime'%s' and creationtime lt datetime'%s'"
+
 
 def entity_path(routes: Mapping[str, str]) -> Column:
     """The path for a row's ``entity`` and ``parent_key``."""
@@ -43,7 +45,7 @@ def entity_path(routes: Mapping[str, str]) -> Column:
 def listing_path(routes: Mapping[str, str], page_size: int) -> Column:
     """The path for the count or a ``page`` of the collection ``entity``, within the row's window if it has one."""
     start, end = (F.translate(to_second_text(bound), " ", "T") for bound in ("window_start", "window_end"))
-    created = F.format_string("creationtime ge datetime'%s' and creationtime lt datetime'%s'", start, end)
+    created = F.format_string(CREATED_WITHIN, start, end)
     window = F.when(F.col("window_start").isNotNull(), F.concat(F.lit("$filter="), _url_encoded(created)))
     skipped = (F.col("page").cast("bigint") - 1) * page_size
     paging = F.concat(F.lit(f"$top={page_size}&$skiptoken="), skipped.cast("string"))
