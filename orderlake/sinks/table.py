@@ -16,7 +16,7 @@ from collections.abc import Collection, Iterable
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.columns import Schema, conform, ddl
@@ -52,6 +52,7 @@ class Table:
         version: int | None = None,
     ):
         self.spark = spark
+        self.path = path
         self.schema = schema
         self.partition_column = partition_column
         self._data = SharedPath(spark, f"{path}/data")
@@ -73,6 +74,10 @@ class Table:
         """The rows that were written after an earlier version."""
         return self._scan(self.folders - self._folders_at(version))
 
+    def read_until(self, version: int) -> DataFrame:
+        """The rows that an earlier version already had."""
+        return self._scan(self.folders & self._folders_at(version))
+
     def append(self, rows: DataFrame, based_on: Collection[Partition] | None = ()) -> int:
         """Add rows and return how many, unless another job changed a partition they are ``based_on`` (None: any)."""
         written, count = self._write(rows)
@@ -98,7 +103,7 @@ class Table:
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last versions needs, for the owner to expire between runs."""
-        used = set().union(*map(self._folders_at, self._listed_versions()[-max(keep_versions, 1) :]))
+        used = set().union(*map(self._folders_at, self.versions()[-max(keep_versions, 1) :]))
         found = set().union(*map(self._folders_in, self._data.names()))
         return [f"{self._data}/{folder}" for folder in sorted(found - used)]
 
@@ -111,18 +116,19 @@ class Table:
         return conform(reader.parquet(*paths), self.schema)
 
     def _write(self, rows: DataFrame) -> tuple[set[str], int]:
-        name = f"write={uuid4()}"
-        rows = conform(rows, self.schema)
-        if self.partition_column:
-            # Gathers each partition into few files, and still splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", self.partition_column)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("count")).write.parquet(
-            f"{self._data}/{name}", partitionBy=self.partition_column
-        )
+        name, written = f"write={uuid4()}", Observation()
+        counted = self._distributed(conform(rows, self.schema)).observe(written, F.count("*").alias("count"))
+        self._writer(counted).parquet(f"{self._data}/{name}", partitionBy=self.partition_column)
         count = written.get["count"]
         return (self._folders_in(name) if count else set()), count
 
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """Gathers each partition into few files, and still splits a partition that is too large for one task."""
+        return rows.hint("rebalance", self.partition_column) if self.partition_column else rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _publish(self, added: set[str], removed: set[str], based_on: Collection[Partition] | None) -> None:
         """Apply a change on top of the latest version, which may be newer than this one."""
         while True:
@@ -157,9 +163,9 @@ class Table:
             return None
         return date.fromisoformat(value) if self.schema[self.partition_column] == "date" else value
 
-    def _listed_versions(self) -> list[int]:
+    def versions(self) -> list[int]:
         """In order. Old ones may have been expired, so there can be gaps."""
         return sorted(int(name.removesuffix(".txt")) for name in self._versions.names() if name[0].isdigit())
 
     def _latest_version(self) -> int:
-        return max(self._listed_versions(), default=0)
+        return max(self.versions(), default=0)

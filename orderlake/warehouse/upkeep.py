@@ -11,6 +11,8 @@ from orderlake import demo
 from orderlake.functions.times import DayRange, on_days, to_second_text
 from orderlake.functions.values import MONEY, MONEY_FORMAT, WHOLE_FORMAT, order_key, read_as
 from orderlake.operators.columns import require_columns
+from orderlake.operators.narrowing import key_condition, might_match
+from orderlake.sinks.files import SharedPath
 from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import Day, Table, days_of
 from orderlake.warehouse.schema import LINE_SCHEMA, LINE_VALUES, LOADED_LINES
@@ -90,24 +92,47 @@ def replace_days_and_deduplicate(
 ) -> None:
     """Put ``rebuilt`` in place of ``days`` and leave one row per key, as a single change.
 
-    A rebuilt row beats a stored one, and among rebuilt rows the greatest order key wins. Of the
-    whole table only the key columns are read; days without a duplicate are not rewritten.
+    A rebuilt row beats a stored one, and among rebuilt rows the greatest order key wins. Days without a
+    duplicate are not rewritten. The result is noted as a *clean version*, whose rows the next run need not
+    compare with each other again.
     """
-    days = set(days)
-    stored = table.read(table.partitions() - days)
-    contenders = stored.unionByName(rebuilt.withColumn("rebuilt_order", order_key()), allowMissingColumns=True)
+    days, checked_version = set(days), table.version
+    clean_versions = SharedPath(table.spark, f"{table.path}/clean/{'+'.join(key)}")
+    clean = max({0, *table.versions()} & {0, *map(int, filter(str.isdigit, clean_versions.names()))})
     # Only a hash of the key is shuffled. A collision could at worst add a day that needs no change.
     thinned_days = days_of(
-        contenders.groupBy(F.xxhash64(*key).alias("key_hash"), "business_date")
+        possible_duplicates(table, clean, days, rebuilt, key)
+        .groupBy(F.xxhash64(*key).alias("key_hash"), "business_date")
         .count()
         .withColumn("copies", F.sum("count").over(Window.partitionBy("key_hash")))
         .where(F.col("copies") > 1)
     )
     if days or thinned_days:
+        rebuilt = rebuilt.withColumn("rebuilt_order", order_key())
+        contenders = table.read(thinned_days - days).unionByName(rebuilt, allowMissingColumns=True)
         # Spark applies this limit within each task first, so a key with many copies skews nothing.
         place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("rebuilt_order"), F.desc("row_id")))
-        ranked = contenders.where(on_days(days | thinned_days)).withColumn("place", place)
-        table.replace(days, ranked.where(F.col("place") == 1), tidied=thinned_days)
+        survivors = contenders.withColumn("place", place).where(F.col("place") == 1)
+        # Rows that another job appended meanwhile were not compared, so then only the older ones count as clean.
+        if table.replace(days, survivors, tidied=thinned_days) and table.version == checked_version + 1:
+            checked_version = table.version
+    clean_versions.add_file(str(checked_version), "")
+
+
+def possible_duplicates(table: Table, clean: int, days: set[Day], rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key and day of each row that could have a duplicate, with ``rebuilt`` in place of ``days``.
+
+    Those are the rows written since the ``clean`` version, and the older ones that pass a Bloom filter of their
+    keys. Files of other order numbers are not read at all. So the shuffle follows what changed, not the table.
+    """
+    stays, columns = ~on_days(days).eqNullSafe(True), list(dict.fromkeys([*key, "business_date"]))
+    unchecked = table.read_since(clean).where(stays).select(columns).union(rebuilt.select(columns))
+    if not clean:
+        return unchecked
+    checked = table.read_until(clean).where(stays).select(columns)
+    if "order_number" in key:
+        checked = checked.where(key_condition(unchecked.select("order_number"))[0] | F.col("order_number").isNull())
+    return unchecked.union(might_match(checked, unchecked.select(*key)))
 
 
 def delete_days(spark: SparkSession, folder: str, ranges: Sequence[DayRange] = demo.DAYS_TO_DELETE) -> DataFrame:

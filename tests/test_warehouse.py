@@ -14,7 +14,9 @@ from orderlake.warehouse.upkeep import (
     export_legacy,
     export_strings,
     import_legacy,
+    possible_duplicates,
     remove_duplicates,
+    replace_days_and_deduplicate,
 )
 from tests.comparison import assert_same, rows_of
 from tests.shop import Shop
@@ -38,9 +40,41 @@ def test_days_without_duplicates_are_not_rewritten(warehouse):
     assert warehouse.lines().version == 2
 
 
+def test_after_a_clean_version_only_rows_that_could_match_new_ones_are_compared(spark, tmp_path):
+    def lines(name, rows):
+        shop = Shop()
+        for number, day, sku in rows:
+            shop.line(number, day, sku, row_id=name)
+        return LOADED_LINES.read(spark, shop.land(tmp_path / name))
+
+    table, june = Warehouse(spark, str(tmp_path)).lines(), {date(2024, 6, 1)}
+    table.append(lines("old", [(f"{n // 100:03}", f"2024-05-{n % 9 + 1:02}", f"S{n % 100}") for n in range(9000)]))
+    table.append(lines("odd", [(None, None, None)]))
+    remove_duplicates(table)
+    clean = table.version
+    table.append(lines("polled", [("007", "2024-07-01", "S1"), (None, "2024-07-01", None)]))
+    rebuilt = lines("anew", [("042", "2024-06-01", "S5"), ("999", "2024-06-01", "S5")])
+
+    assert possible_duplicates(table, clean, june, rebuilt, LINE_KEY).count() == 4 + 3
+    replace_days_and_deduplicate(table, june, rebuilt)
+    assert rows_of(table.read().groupBy("row_id").count()) == [("anew", 2), ("old", 8998), ("polled", 2)]
+    assert len(table.read_until(clean).select("business_date").distinct().collect()) == 7
+
+
+def test_rows_appended_during_a_clean_up_are_compared_by_the_next(warehouse):
+    slow = warehouse.lines()
+    warehouse.lines().append(warehouse.lines().read([date(2024, 6, 3)]))
+    remove_duplicates(slow)
+    assert rows_of(warehouse.lines().read(), "row_id") == [("b",), ("c",), ("c",)]
+    remove_duplicates(warehouse.lines())
+    assert rows_of(warehouse.lines().read(), "row_id") == [("b",), ("c",)]
+
+
 def test_a_wider_key_keeps_shops_apart(warehouse):
     remove_duplicates(warehouse.lines(), [*LINE_KEY, "shop_code"])
     assert warehouse.lines().read().count() == 3
+    remove_duplicates(warehouse.lines())
+    assert warehouse.lines().read().count() == 2
 
 
 def test_queries_read_a_live_warehouse_and_leave_it_alone(spark, warehouse):
