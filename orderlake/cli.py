@@ -13,19 +13,24 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.times import SHOP_ZONE, DayRange, local_now
-from orderlake.monitoring.runs import STALE_SECONDS, freshness
-from orderlake.plans import extract, loads
+from orderlake.functions.times import SHOP_ZONE, DayRange, created_between, local_now
+from orderlake.functions.values import SKU_SEGMENTS, order_key
+from orderlake.monitoring.runs import STALE_SECONDS, watchdog
+from orderlake.plans import extract, loads, polling, recovery
 from orderlake.plans.fold import FoldedLanding
 from orderlake.plans.loads import OrderSource
+from orderlake.plans.lookups import find_orders
 from orderlake.queries import all_queries
 from orderlake.session import build_session
 from orderlake.sinks.table import Table
 from orderlake.sources import json_lines, tables
 from orderlake.sources.fetch import Fetcher, HttpApi
+from orderlake.sources.live_listings import live_orders
 from orderlake.sources.routes import ROUTES
 from orderlake.streaming import listings, responses
+from orderlake.streaming.supervision import run_logged
 from orderlake.warehouse import upkeep
 from orderlake.warehouse.store import Run, Warehouse
 from orderlake.warehouse.stored import loaded_keys
@@ -45,34 +50,86 @@ def extract_orders(spark: SparkSession, args: Namespace) -> bool:
     first = args.first or _clock(args).date()
     days = DayRange.lookback(first, args.days) if args.days else DayRange(first, args.last or first)
     known = loaded_keys(_lines(spark, args).read(days.days())) if args.only_new else None
-    return _report_requests(_extraction(spark, args).orders(extract.day_windows(spark, days, args.zone), known))
+    job = polling.TODAY_JOB if days == DayRange.single(_clock(args).date()) else "Range"
+    return _extract(spark, args, job, lambda api: api.orders(extract.day_windows(spark, days, args.zone), known))
 
 
 def extract_keys(spark: SparkSession, args: Namespace) -> bool:
     """Land the given orders, with all their entities, and the products of the given SKUs."""
-    keys = (spark.createDataFrame([(key,) for key in given], "key string") for given in (args.orders, args.skus))
-    tally, found = _extraction(spark, args).by_key(*keys)
-    unknown = found.where(F.col("record_key").isNull()).select("kind", "request_key").collect()
+    unknown = []
+
+    def fetch(api: extract.Extraction) -> DataFrame:
+        tally, found = api.by_key(_keys(spark, args.orders), _keys(spark, args.skus))
+        unknown.extend(found.where(F.col("record_key").isNull()).select("kind", "request_key").collect())
+        return tally
+
+    failed = _extract(spark, args, "Keys", fetch)
     for kind, key in unknown:
         print(f"not found: {kind} {key}")
-    return _report_requests(tally) or bool(unknown)
+    return failed or bool(unknown)
 
 
 def repair_listings(spark: SparkSession, args: Namespace) -> bool:
     """Fetch the lost, failed and short listing pages of today and the days before again."""
-    tally, pages = _extraction(spark, args).repair_listings(_recent_days(args), args.zone)
-    _show(pages.where(F.col("state") != "intact"))
-    return _report_requests(tally)
+
+    def repair(api: extract.Extraction) -> DataFrame:
+        tally, pages = api.repair_listings(_recent_days(args), args.zone)
+        _show(pages.where(F.col("state") != "intact"))
+        return tally
+
+    return _extract(spark, args, "Repair", repair)
 
 
 def refetch(spark: SparkSession, args: Namespace) -> bool:
     """Repair the listings of today and the days before, and repeat their orders' absent and corrupt requests."""
-    return _report_requests(_extraction(spark, args).refetch(_recent_days(args), args.zone))
+    return _extract(spark, args, "Refetch", lambda api: api.refetch(_recent_days(args), args.zone))
 
 
 def extract_catalog(spark: SparkSession, args: Namespace) -> bool:
     """Land all products, stock levels and promotion rules."""
-    return _report_requests(_extraction(spark, args).catalog())
+    return _extract(spark, args, "Catalog", lambda api: api.catalog())
+
+
+def extract_dimensions(spark: SparkSession, args: Namespace) -> bool:
+    """Land the details of every known product again, and the catalog, category and region lookups."""
+    return _extract(spark, args, "Dimensions", lambda api: api.dimensions()[0])
+
+
+def list_orders(spark: SparkSession, args: Namespace) -> None:
+    """Ask the API for the orders created between two local times, without landing them."""
+    api = _extraction(spark, args)
+    listed = live_orders(spark, api.fetcher, api.routes["orders"], api.page_size)
+    wanted = listed.where(created_between(args.start, args.end or _clock(args), args.zone))
+    _deliver(wanted.drop("order_name", "email", "phone"), args.out)
+
+
+def poll(spark: SparkSession, args: Namespace) -> bool:
+    """Fetch today's new orders and append them as one logged run, and then ask the watchdog."""
+    failed = _report(polling.poll(_extraction(spark, args), *_load_arguments(spark, args)))
+    check_freshness(spark, args)
+    return failed
+
+
+def recover(spark: SparkSession, args: Namespace) -> bool:
+    """Backfill, but fetch a failing batch's corrupt responses again and retry it within the run."""
+    days = _given_days(args) or DayRange.lookback(_clock(args).date(), args.days)
+    run, attempts = recovery.backfill_with_retries(
+        _extraction(spark, args), *_load_arguments(spark, args), days, args.batch_days, args.batch_attempts
+    )
+    for batch in (batch for batch, taken in attempts.items() if taken > 1):
+        print(f"{batch}: {'mended' if batch.first in run.replaced_days else 'failed'} after {attempts[batch]} attempts")
+    return _report(run)
+
+
+def lookup(spark: SparkSession, args: Namespace) -> bool:
+    """Show the rows that some orders would get from what has been folded. Fails if one is unknown."""
+    source, _, clock = _load_arguments(spark, args)
+    rows = find_orders(source, _keys(spark, args.orders).toDF("order_key"), clock)
+    _deliver(rows, args.out)
+    unknown = set(args.orders) - {key for (key,) in rows.select(order_key()).distinct().collect()}
+    for key in sorted(unknown):
+        print(f"not found: order {key}")
+    return bool(unknown)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -82,7 +139,10 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def fold(spark: SparkSession, args: Namespace) -> None:
     """Take newly landed files into the table of current headers and responses. Every load does this first."""
-    print(f"{FoldedLanding(spark, args.folder).update()} new files")
+    folded = FoldedLanding(spark, args.folder)
+    print(f"{folded.update()} new records")
+    if args.compact:
+        print(f"{folded.compact()} current records")
 
 
 def load(spark: SparkSession, args: Namespace) -> bool:
@@ -92,11 +152,8 @@ def load(spark: SparkSession, args: Namespace) -> bool:
 
 def backfill_days(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild and replace the last days, or any range of days, and remove duplicates."""
-    if args.first:
-        days = DayRange(args.first, args.last or args.first)
+    if days := _given_days(args):
         return _report(loads.backfill_range(*_load_arguments(spark, args), days, args.batch_days))
-    if args.last:
-        raise SystemExit("--last needs --first")
     return _report(loads.backfill(*_load_arguments(spark, args), args.days, args.batch_days))
 
 
@@ -139,17 +196,20 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
 
 
 def check_freshness(spark: SparkSession, args: Namespace) -> bool:
-    """Fail if the newest incremental run started too long ago, or if there is none."""
-    verdict = freshness(Warehouse(spark, args.folder).runs().read(), _clock(args), args.limit).first()
-    if verdict is None:
+    """Fail if no incremental run has succeeded lately, or if its extraction or a stream has died."""
+    jobs = watchdog(Warehouse(spark, args.folder).runs().read(), _clock(args), args.limit).orderBy("job").collect()
+    for row in jobs:
+        verdict = "stale" if row.stale else "failing" if row.failing else "fresh"
+        print(f"{verdict}: {row.job}, last success {row.last_success or 'never'}")
+    if not any(loads.INCREMENTAL_JOB in row.job for row in jobs):
         print("no incremental run has been logged")
         return True
-    print(f"{'blocked' if verdict.blocked else 'fresh'}: the last run started {verdict.age_seconds} s ago")
-    return verdict.blocked
+    return any(row.stale for row in jobs)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Follow the landed responses as a stream. Its table is kept in the data folder, under its name."""
+    """Follow the landed responses as a logged stream. Its table is kept in the data folder, under its name."""
+    path, every = f"{args.folder}/{args.name}", args.every
 
     def pages() -> DataFrame:
         return tables.ORDER_PAGES.stream(spark, args.folder)
@@ -157,22 +217,23 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     def answers() -> DataFrame:
         return tables.ORDER_RESPONSES.stream(spark, args.folder)
 
-    path, every = f"{args.folder}/{args.name}", args.every
-    match args.name:
-        case "load":
-            source, warehouse, _ = _load_arguments(spark, args)
-            running = listings.start_incremental_load(pages(), source, warehouse, lambda: _clock(args), every)
-        case "first_seen":
-            running = listings.start_first_seen(pages(), path, every, args.zone)
-        case "daily_counts":
-            running = listings.start_daily_counts(pages(), path, every, args.zone)
-        case "order_status":
-            running = responses.start_order_status(answers(), path, every)
-        case "error_rates":
-            running = responses.start_error_rates(answers(), path, every)
-        case _:
-            running = responses.start_readiness(pages(), answers(), path, every)
-    running.awaitTermination()
+    def start() -> StreamingQuery:
+        match args.name:
+            case "load":
+                source, warehouse, _ = _load_arguments(spark, args)
+                return listings.start_incremental_load(pages(), source, warehouse, lambda: _clock(args), every)
+            case "first_seen":
+                return listings.start_first_seen(pages(), path, every, args.zone)
+            case "daily_counts":
+                return listings.start_daily_counts(pages(), path, every, args.zone)
+            case "order_status":
+                return responses.start_order_status(answers(), path, every)
+            case "error_rates":
+                return responses.start_error_rates(answers(), path, every)
+            case _:
+                return responses.start_readiness(pages(), answers(), path, every)
+
+    run_logged(start, args.name, Warehouse(spark, args.folder), lambda: _clock(args))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -180,11 +241,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     function = all_queries()[args.name]
     parameters = inspect.signature(function).parameters
     given = {**vars(args), "clock": _clock(args), "salt": "salt" in parameters and _secret("ORDERLAKE_SALT")}
-    result = function(spark, **{name: given[name] for name in parameters if given.get(name)})
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
+    _deliver(function(spark, **{name: given[name] for name in parameters if given.get(name)}), args.out)
 
 
 def _secret(name: str) -> str:
@@ -202,12 +259,23 @@ def _recent_days(args: Namespace) -> DayRange:
     return DayRange(today - timedelta(args.days), today)
 
 
+def _given_days(args: Namespace) -> DayRange | None:
+    if args.last and not args.first:
+        raise SystemExit("--last needs --first")
+    return args.first and DayRange(args.first, args.last or args.first)
+
+
+def _keys(spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame([(key,) for key in keys], "key string")
+
+
 def _lines(spark: SparkSession, args: Namespace) -> Table:
     return Warehouse(spark, args.folder).lines()
 
 
 def _load_arguments(spark: SparkSession, args: Namespace) -> tuple[OrderSource, Warehouse, datetime]:
-    source = OrderSource(spark, args.folder, _secret("ORDERLAKE_SALT"), args.zone)
+    rules = {"sku_segments": args.sku_segments, "hash_nulls": args.hash_nulls}
+    source = OrderSource(spark, args.folder, _secret("ORDERLAKE_SALT"), args.zone, **rules)
     return source, Warehouse(spark, args.folder), _clock(args)
 
 
@@ -215,19 +283,26 @@ def _extraction(spark: SparkSession, args: Namespace) -> extract.Extraction:
     headers = dict(args.header) | {name: _secret(variable) for name, variable in args.header_from}
     credentials = _secret("ORDERLAKE_CLIENT_ID"), _secret("ORDERLAKE_CLIENT_SECRET")
     api = HttpApi(args.api_url, args.token_url, *credentials, headers)
-    fetcher = Fetcher(api.connect, args.tasks, args.threads, args.attempts, backoff_seconds=args.backoff)
+    fetcher = Fetcher(api.connect, args.tasks, args.threads, args.attempts, args.listing_attempts, args.backoff)
     return extract.Extraction(spark, args.folder, fetcher, ROUTES | dict(args.route))
 
 
+def _extract(spark: SparkSession, args: Namespace, name: str, job: Callable[[extract.Extraction], DataFrame]) -> bool:
+    api = _extraction(spark, args)
+    return _report(polling.logged_extraction(Warehouse(spark, args.folder), name, _clock(args), lambda: job(api)))
+
+
 def _report(run: Run) -> bool:
     counts = ", ".join(f"{name} {count}" for name, count in {"records": run.records, **run.counts}.items())
     print(f"{run.report}: {counts}" + (f"; failed: {run.error}" if run.failed else ""))
     return run.failed
 
 
-def _report_requests(tally: DataFrame) -> bool:
-    _show(tally)
-    return not tally.where(F.col("unanswered") > 0).isEmpty()
+def _deliver(rows: DataFrame, out: str | None) -> None:
+    if out:
+        rows.write.parquet(out)
+    else:
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:
@@ -243,12 +318,28 @@ def build_parser() -> ArgumentParser:
     common.add_argument("folder", help="the data folder, on any file system that Spark reaches")
     common.add_argument("--clock", type=time, help="the local time to run at (default: now)")
     common.add_argument("--zone", default=SHOP_ZONE, help="the shop's time zone, as in --zone=%(default)s")
+    building = ArgumentParser(add_help=False)
+    building.add_argument(
+        "--sku-segments", type=int, nargs="+", default=SKU_SEGMENTS, help="where an entry key has its SKU: 4, 3 or both"
+    )
+    building.add_argument("--hash-nulls", action="store_true", help="hash an absent identifier as the text None")
+    restating = ArgumentParser(add_help=False)
+    start = restating.add_mutually_exclusive_group()
+    start.add_argument("--days", type=int, default=15, help="this many days before today")
+    start.add_argument("--first", type=day)
+    restating.add_argument("--last", type=day)
+    restating.add_argument("--batch-days", type=int, default=loads.BATCH_DAYS)
+    watching = ArgumentParser(add_help=False)
+    watching.add_argument("--limit", type=int, default=STALE_SECONDS, help="seconds without a success that are stale")
+    showing = ArgumentParser(add_help=False)
+    showing.add_argument("--out", help="a new folder to write the result to, as Parquet")
     calling = ArgumentParser(add_help=False)
     calling.add_argument("--api-url", required=True)
     calling.add_argument("--token-url", required=True)
     calling.add_argument("--tasks", type=int, default=Fetcher.tasks)
     calling.add_argument("--threads", type=int, default=Fetcher.threads, help="requests in flight per task")
-    calling.add_argument("--attempts", type=int, default=Fetcher.attempts, help="per entity; a listing gets 30")
+    calling.add_argument("--attempts", type=int, default=Fetcher.attempts, help="for each entity")
+    calling.add_argument("--listing-attempts", type=int, default=Fetcher.listing_attempts, help="for a count or page")
     calling.add_argument("--backoff", type=float, default=Fetcher.backoff_seconds, help="the first pause, in seconds")
     calling.add_argument("--header", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     calling.add_argument("--header-from", nargs=2, action="append", default=[], metavar=("NAME", "VARIABLE"))
@@ -272,21 +363,24 @@ def build_parser() -> ArgumentParser:
     add("repair-listings", repair_listings, calling).add_argument("--days", type=int, default=30)
     add("refetch", refetch, calling).add_argument("--days", type=int, default=30)
     add("extract-catalog", extract_catalog, calling)
+    add("extract-dimensions", extract_dimensions, calling)
+    options = add("list-orders", list_orders, calling, showing)
+    options.add_argument("start", type=time)
+    options.add_argument("end", type=time, nargs="?")
     options = add("ingest", ingest)
     options.add_argument("files", help="a folder of entity=<name>/fetch_date=<day>/ folders")
     options.add_argument("--table", choices=_RESPONSE_TABLES, default=tables.ORDER_RESPONSES.name)
 
-    add("fold", fold)
-    add("load", load)
-    options = add("backfill", backfill_days)
-    start = options.add_mutually_exclusive_group()
-    start.add_argument("--days", type=int, default=15, help="this many days before today")
-    start.add_argument("--first", type=day)
-    options.add_argument("--last", type=day)
-    options.add_argument("--batch-days", type=int, default=loads.BATCH_DAYS)
-    add("reload", reload_day).add_argument("--day", type=day)
-    add("merge", merge_orders)
-    options = add("stream", stream)
+    add("fold", fold).add_argument("--compact", action="store_true", help="then drop all superseded records")
+    add("poll", poll, calling, building, watching)
+    add("load", load, building)
+    add("backfill", backfill_days, building, restating)
+    options = add("recover", recover, calling, building, restating)
+    options.add_argument("--batch-attempts", type=int, default=recovery.ATTEMPTS)
+    add("reload", reload_day, building).add_argument("--day", type=day)
+    add("merge", merge_orders, building)
+    add("lookup", lookup, building, showing).add_argument("orders", nargs="+", metavar="NUMBER|SHOP")
+    options = add("stream", stream, building)
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
@@ -302,12 +396,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--legacy", action="store_true", help="only the old table's columns, by their old names")
     add("unused-folders", unused_folders).add_argument("--keep-versions", type=int, default=1)
 
-    add("check-freshness", check_freshness).add_argument("--limit", type=int, default=STALE_SECONDS)
-    options = add("query", query)
+    add("check-freshness", check_freshness, watching)
+    options = add("query", query, building, showing)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     options.formatter_class = RawDescriptionHelpFormatter
     options.epilog = "\n".join(f"{name:26}{ready.__doc__.splitlines()[0]}" for name, ready in all_queries().items())
-    options.add_argument("--out", help="a new folder to write the result to, as Parquet")
     options.add_argument("--catalog", help="the name of the shop's product catalog")
     options.add_argument("--currency")
     options.add_argument("--cutoff", type=day, help="for models: the first day that is not trained on")

@@ -4,6 +4,8 @@ Spark's casts accept far more than the shop's formats (``" 12"``, ``"1e3"``, a b
 so each reader checks the format first. An unreadable value becomes null and never stops a job.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ TIME_FORMAT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?
 
 ONLINE_VERSION = "Online"
 
+# An entry key is version|catalog|number|shop|SKU. Where the API leaves the shop out, the SKU is segment 3.
+SKU_SEGMENTS = (4,)
+
 
 def read_as(text: Column, pattern: str, sql_type: str) -> Column:
     """``text`` cast to ``sql_type`` if all of it matches ``pattern``, else null."""
@@ -93,11 +98,6 @@ def segment(key: Column | str, index: int) -> Column:
     return F.get(F.split(key, "[|]"), index)
 
 
-def key_bucket(key: Column | str, buckets: int = 1024) -> Column:
-    """One of so many buckets, the same for 100,000 consecutive values of the first number in a key.
-
-    The shop numbers its orders, payments and addresses serially, so the keys that one load touches lie
-    in few buckets. Keys without a number are spread by their hash.
-    """
-    leading_digits = F.regexp_replace(F.regexp_substr(key, F.lit("[0-9]+")), "[0-9]{1,5}$", "")
-    return F.pmod(F.xxhash64(F.coalesce(leading_digits, key)), F.lit(buckets))
+def entry_sku(entry_key: Column | str, segments: Sequence[int] = SKU_SEGMENTS) -> Column:
+    """The SKU in the key of an order line: the first of ``segments`` that it has. So ``(4, 3)`` reads both layouts."""
+    return F.coalesce(*(segment(entry_key, index) for index in segments))

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import demo
+from orderlake.functions.times import time_literal
+from orderlake.operators.groups import newest
 from orderlake.plans.loads import INCREMENTAL_JOB
+from orderlake.plans.polling import TODAY_JOB
 from orderlake.warehouse.schema import LOAD_RUNS
+from orderlake.warehouse.store import EXTRACT, STOPPED, STREAM
 
 STALE_SECONDS = 900
 
@@ -22,16 +26,45 @@ def freshness(runs: DataFrame, clock: datetime, limit: int = STALE_SECONDS) -> D
 
     There is no row if no such run was ever logged.
     """
-    now = F.lit(clock.isoformat()).cast("timestamp_ntz")
     return (
         runs.where(F.col("report").contains(INCREMENTAL_JOB))
         .agg(F.max("start_time").alias("start_time"))
         .where(F.col("start_time").isNotNull())
-        .withColumn("age_seconds", (now - F.col("start_time")).cast("bigint"))
+        .withColumn("age_seconds", (time_literal(clock) - F.col("start_time")).cast("bigint"))
         .withColumn("blocked", F.col("age_seconds") > limit)
     )
 
 
+def watchdog_verdicts(spark: SparkSession, folder: str, clock: datetime = demo.CLOCK) -> DataFrame:
+    """Each logged job's last run and last success, and whether the warehouse is going stale because of it."""
+    return watchdog(LOAD_RUNS.read(spark, folder), clock)
+
+
+def watchdog(runs: DataFrame, clock: datetime, limit: int = STALE_SECONDS) -> DataFrame:
+    """Per ``job``: its ``last_start``, if that run was ``failing`` and why, its ``last_success``, and if ``stale``.
+
+    Unlike ``freshness``, this is not content with runs that keep starting and failing. A job is *overdue* if no
+    successful run started in the last ``limit`` seconds, and it is stale if it is
+
+    * the incremental load, and overdue;
+    * the extraction of today's orders, and both overdue and failing; or
+    * a stream that has died, or that is overdue without having been stopped.
+    """
+    job, failing, last_success = F.col("job"), F.col("failing"), F.col("last_success")
+    named = runs.withColumnsRenamed({"start_time": "last_start", "failed": "failing"}).withColumns(
+        {"job": F.substring_index("report", " - ", 1), "stopped": F.col("report").endswith(STOPPED)}
+    )
+    last = ["last_start", "failing", "stopped", "error_message"]
+    jobs = newest(named, ["job"], last, last, last_success=F.max(F.when(~failing, F.col("last_start"))))
+    overdue = last_success.isNull() | ((time_literal(clock) - last_success).cast("bigint") > limit)
+    stale = (
+        F.when(job.startswith(STREAM), failing | (overdue & ~F.col("stopped")))
+        .when(job == f"{EXTRACT} {TODAY_JOB}", failing & overdue)
+        .otherwise(job.contains(INCREMENTAL_JOB) & overdue)
+    )
+    return jobs.select("job", "last_start", "failing", "error_message", "last_success", stale.alias("stale"))
+
+
 def load_gaps(spark: SparkSession, folder: str, limit: int = STALE_SECONDS) -> DataFrame:
     """Every period of more than ``limit`` seconds in which no incremental run started."""
     runs = LOAD_RUNS.read(spark, folder)

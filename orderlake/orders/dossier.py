@@ -49,15 +49,8 @@ LINKING_ENTITIES = (
     entities.DELIVERY_ADDRESS.only("address_id"),
 )
 
-# No more fields than it takes to tell whether a dossier is corrupt. Parquet needs one per record.
-_LINKING = {entity.name: entity for entity in LINKING_ENTITIES}
-OUTLINE = {
-    "own": [_LINKING.get(entity.name, entity.only(min(entity.fields))) for entity in REQUIRED_ENTITIES],
-    "linked": [entity.only() for entity in LINKED_ENTITIES],
-}
-
 Finder = Callable[[DataFrame], DataFrame]
-"""Takes a table of ``parent_key`` and returns at least all responses for those keys."""
+"""Takes a table of ``parent_key``, perhaps after an ``entity``, and returns at least all responses to those."""
 
 
 def deciding_code() -> Column:
@@ -130,7 +123,7 @@ def gather_dossiers(
     """
     responses = find_responses(orders.select(F.col("order_key").alias("parent_key")))
     records = scratch.keep(decode_current(responses, own, list_corrupt=True))
-    links = find_links(records.select(F.explode(link_requests(*linked)["parent_key"]).alias("parent_key")))
+    links = find_links(records.select(F.inline(link_requests(*linked))))
     dossiers = (
         with_links(records.withColumnRenamed("parent_key", "order_key"), links, linked)
         .withColumn("corrupt", (F.size("corrupt") > 0) | F.col("corrupt_link"))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from orderlake import demo
 from orderlake.catalog.products import with_category_levels
-from orderlake.functions.times import SHOP_ZONE
-from orderlake.functions.values import at_greatest, segment
+from orderlake.functions.times import SHOP_ZONE, time_literal
+from orderlake.functions.values import SKU_SEGMENTS, at_greatest, entry_sku
 from orderlake.orders.dossier import LINKED_ENTITIES, REQUIRED_ENTITIES, with_links
 from orderlake.orders.headers import coupon_columns, current_headers, hash_identifiers, listed_orders
 from orderlake.sources.entities import (
@@ -54,7 +54,13 @@ PRODUCT_DETAILS = tuple(name for name in LINE_PRODUCT.fields if name != "sku")
 
 
 def order_fact(
-    spark: SparkSession, folder: str, salt: str = demo.SALT, clock: datetime = demo.CLOCK, zone: str = SHOP_ZONE
+    spark: SparkSession,
+    folder: str,
+    salt: str = demo.SALT,
+    clock: datetime = demo.CLOCK,
+    zone: str = SHOP_ZONE,
+    sku_segments: Sequence[int] = SKU_SEGMENTS,
+    hash_nulls: bool = False,
 ) -> DataFrame:
     """The 48-column order-line table for every listed order, with personal identifiers hashed."""
     pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
@@ -63,10 +69,18 @@ def order_fact(
 
     headers = current_headers(pages, FACT_HEADER_COLUMNS, zone)
     dossiers = with_links(current_records(responses, "order_key", *REQUIRED_ENTITIES), links, LINKED_ENTITIES)
-    return fact_rows(headers.join(dossiers, "order_key", "left"), salt=salt, clock=clock)
+    orders = headers.join(dossiers, "order_key", "left")
+    return fact_rows(orders, salt=salt, clock=clock, sku_segments=sku_segments, hash_nulls=hash_nulls)
 
 
-def fact_rows(orders: DataFrame, *, salt: str, clock: datetime) -> DataFrame:
+def fact_rows(
+    orders: DataFrame,
+    *,
+    salt: str,
+    clock: datetime,
+    sku_segments: Sequence[int] = SKU_SEGMENTS,
+    hash_nulls: bool = False,
+) -> DataFrame:
     """The rows of some headers that are joined to their dossiers, stamped with ``clock``.
 
     Every order gets at least one. Each is fanned out where it lies, with no further join or shuffle.
@@ -74,14 +88,14 @@ def fact_rows(orders: DataFrame, *, salt: str, clock: datetime) -> DataFrame:
     customer = USER.only("tax_id", "mobile")
     located = orders.withColumn("region", F.col("region")[F.col("deliveryAddress.address_id")])
     unpacked = unpack(located, customer, PAYMENT_INFO, REGION.only("region_code"), *CODE_ENTITIES)
-    hashed = hash_identifiers(unpacked, [*customer.fields, "email"], salt)
+    hashed = hash_identifiers(unpacked, [*customer.fields, "email"], salt, hash_nulls)
     # All lists are built in one step, so that the generators below compile into one loop that copies none.
     prepared = hashed.withColumns(
         {
             **coupon_columns(),
             **_shipment_lists(),
             "gift_mask": _gift_mask(),
-            "loaded_at": F.lit(clock.isoformat()).cast("timestamp_ntz"),
+            "loaded_at": time_literal(clock),
             "date_pairs": _shipment_dates(),
             "attempts": _latest_attempts(),
             "finals": _deciding_entries(),
@@ -106,7 +120,7 @@ def fact_rows(orders: DataFrame, *, salt: str, clock: datetime) -> DataFrame:
         {
             **PAYMENT_TRANSACTIONS.or_placeholders("attempt"),
             **PAYMENT_ENTRIES.or_placeholders("final"),
-            **_line_columns(["commercial_name"]),
+            **_line_columns("line.sent", F.col("line.product"), ["commercial_name"], sku_segments),
             "consignment_created_at": created_at,
             "row_id": F.substring(F.sha2(identity, 256), 1, 32),
         }
@@ -126,32 +140,40 @@ def row_count() -> Column:
 # Lines and their products.
 
 
-def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def order_lines(spark: SparkSession, folder: str, sku_segments: Sequence[int] = SKU_SEGMENTS) -> DataFrame:
     """Each order's distinct lines with SKU, amounts, discounts and the order's gift mask."""
     responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
     return (
         current_records(responses, "order_key", ENTRIES)
         .withColumn("gift_mask", _gift_mask())
         .select("order_key", "gift_mask", F.inline(_distinct_entries()))
-        .withColumn("sku", segment("entry_key", 4))
+        .withColumn("sku", entry_sku("entry_key", sku_segments))
         .select("order_key", "pos", "entry_key", "sku", *LINE_AMOUNTS, *LINE_DISCOUNTS, "gift_mask")
     )
 
 
-def line_products(spark: SparkSession, folder: str, details: Sequence[str] = PRODUCT_DETAILS) -> DataFrame:
+def line_products(
+    spark: SparkSession,
+    folder: str,
+    details: Sequence[str] = PRODUCT_DETAILS,
+    sku_segments: Sequence[int] = SKU_SEGMENTS,
+) -> DataFrame:
     """The lines of each listed order with their products' details, or one line of zeros."""
     pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
     responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
     links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
 
-    records = with_links(current_records(responses, "order_key", ENTRIES), links, [LINE_PRODUCT.only("sku", *details)])
+    products = current_records(links, "product_of", LINE_PRODUCT.only("sku", *details))
+    columns = _line_columns("sent", F.col("product"), details, sku_segments)
     return (
         listed_orders(pages)
-        .join(records, "order_key", "left")
-        .select("order_key", _gift_mask().alias("gift_mask"), _lines_with_products().alias("lines"))
-        .withColumn("line", F.explode_outer("lines"))
-        .withColumns(_line_columns(details))
-        .select("order_key", "line.sent.pos", "sku", *LINE_AMOUNTS, "gift_mask", *details)
+        .join(current_records(responses, "order_key", ENTRIES), "order_key", "left")
+        .select("order_key", _gift_mask().alias("gift_mask"), _distinct_entries().alias("lines"))
+        .select("order_key", "gift_mask", F.explode_outer("lines").alias("sent"))
+        # A null-safe join gets shuffles of its own, so adaptive execution can split the lines without a key.
+        .join(products, F.col("sent.entry_key").eqNullSafe(F.col("product_of")), "left")
+        .withColumns(columns)
+        .select("order_key", "sent.pos", "sku", *LINE_AMOUNTS, "gift_mask", *details)
     )
 
 
@@ -190,12 +212,12 @@ def _gift_mask() -> Column:
     return F.when(F.array_size("entries") > 0, F.array_join(flags, "|")).otherwise("na")
 
 
-def _line_columns(details: Sequence[str]) -> dict[str, Column]:
-    """The columns of an exploded ``line``, with zeros if there is none. A product counts if its code is the SKU."""
-    sku, product = segment("line.sent.entry_key", 4), F.col("line.product")
+def _line_columns(sent: str, product: Column, details: Sequence[str], sku_segments: Sequence[int]) -> dict[str, Column]:
+    """The columns of the line in ``sent``, with zeros if there is none. A product counts if its code is the SKU."""
+    sku = entry_sku(f"{sent}.entry_key", sku_segments)
     return {
         "sku": sku,
-        **ENTRIES.only(*LINE_AMOUNTS).or_placeholders("line.sent"),
+        **ENTRIES.only(*LINE_AMOUNTS).or_placeholders(sent),
         **{name: F.when(product["sku"] == sku, product[name]) for name in details},
     }
 
@@ -214,7 +236,7 @@ def latest_payment_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment transaction's most recent entries, ties included."""
     links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
     entries = current_records(links, "transaction_code", PAYMENT_ENTRIES)
-    return entries.select("transaction_code", F.inline(at_greatest(F.col("paymentEntries"), "payment_entry_at")))
+    return entries.select("transaction_code", F.inline(_final_entries()))
 
 
 def payment_outcome(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,19 +248,27 @@ def payment_outcome(spark: SparkSession, folder: str) -> DataFrame:
     responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
     links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
 
-    records = with_links(current_records(responses, "order_key", PAYMENT_TRANSACTIONS), links, [PAYMENT_ENTRIES])
+    transactions = current_records(responses, "order_key", PAYMENT_TRANSACTIONS)
+    entries = current_records(links, "entries_of", PAYMENT_ENTRIES)
+    # A null-safe join gets shuffles of its own, so adaptive execution can split the orders without a payment.
+    decides = F.get("attempts", 0)["transaction_code"].eqNullSafe(F.col("entries_of"))
+    positions = {"transaction_pos": F.col("attempt.pos"), "entry_pos": F.col("final.pos")}
+    columns = positions | PAYMENT_TRANSACTIONS.or_placeholders("attempt") | PAYMENT_ENTRIES.or_placeholders("final")
     return (
         listed_orders(pages)
-        .join(records, "order_key", "left")
-        .select("order_key", _latest_attempts().alias("attempts"), _deciding_entries().alias("finals"))
+        .join(transactions.select("order_key", _latest_attempts().alias("attempts")), "order_key", "left")
+        .join(entries.select("entries_of", _final_entries().alias("finals")), decides, "left")
         .select("order_key", F.explode_outer("attempts").alias("attempt"), F.explode_outer("finals").alias("final"))
-        .withColumns({"transaction_pos": F.col("attempt.pos"), "entry_pos": F.col("final.pos")})
-        .withColumns(PAYMENT_TRANSACTIONS.or_placeholders("attempt"))
-        .withColumns(PAYMENT_ENTRIES.or_placeholders("final"))
+        .withColumns(columns)
         .drop("attempt", "final")
     )
 
 
+@cache
+def _final_entries() -> Column:
+    return at_greatest(F.col("paymentEntries"), "payment_entry_at")
+
+
 @cache
 def _latest_attempts() -> Column:
     return at_greatest(F.col("paymentTransactions"), "payment_at")

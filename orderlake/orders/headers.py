@@ -78,23 +78,25 @@ def listed_orders(pages: DataFrame) -> DataFrame:
     return sightings(pages, ()).select("order_key").distinct()
 
 
-def order_customers(spark: SparkSession, folder: str, salt: str = demo.SALT) -> DataFrame:
+def order_customers(spark: SparkSession, folder: str, salt: str = demo.SALT, hash_nulls: bool = False) -> DataFrame:
     """Each order's customer, with tax id, mobile, e-mail and phone replaced by salted hashes."""
     pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
     responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
     users = current_records(responses, "order_key", USER)
     orders = current_headers(pages, ["email", "phone"]).join(users, "order_key", "left")
-    return hash_identifiers(unpack(orders, USER), ["tax_id", "mobile", "email", "phone"], salt)
+    return hash_identifiers(unpack(orders, USER), ["tax_id", "mobile", "email", "phone"], salt, hash_nulls)
 
 
-def hash_identifiers(rows: DataFrame, columns: Sequence[str], salt: str) -> DataFrame:
+def hash_identifiers(rows: DataFrame, columns: Sequence[str], salt: str, hash_nulls: bool = False) -> DataFrame:
     """Replace each column ``x`` by ``x_hash``: the hex SHA-256 of its exact value followed by the salt.
 
-    Null stays null. The salt enters as a row of data, because a literal would show in query plans
-    and so in Spark's event log.
+    Null stays null. With ``hash_nulls`` it is hashed as the text ``None``, to match tables that were loaded that
+    way. The salt enters as a row of data, because a literal would show in query plans and so in Spark's event log.
     """
     secret = rows.sparkSession.sql("values (?)", args=[salt]).scalar()
-    return rows.withColumns({f"{name}_hash": F.sha2(F.concat(name, secret), 256) for name in columns}).drop(*columns)
+    values = {name: F.coalesce(name, F.lit("None")) if hash_nulls else F.col(name) for name in columns}
+    hashes = {f"{name}_hash": F.sha2(F.concat(value, secret), 256) for name, value in values.items()}
+    return rows.withColumns(hashes).drop(*columns)
 
 
 def order_payment_info(spark: SparkSession, folder: str) -> DataFrame:

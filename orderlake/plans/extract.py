@@ -7,12 +7,13 @@ orders share is requested once.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import SHOP_ZONE, DayRange
+from orderlake.functions.times import SHOP_ZONE, DayRange, time_literal, to_utc
 from orderlake.functions.values import ONLINE_VERSION, segment
 from orderlake.operators.groups import newest
 from orderlake.orders.dossier import (
@@ -25,6 +26,7 @@ from orderlake.orders.dossier import (
 from orderlake.orders.headers import current_headers, listed_orders, sightings
 from orderlake.sinks.scratch import Scratch
 from orderlake.sources import entities, tables
+from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, outcome, payload
 from orderlake.sources.fetch import Fetcher
 from orderlake.sources.listings import PAGE_SIZE, announced_count, expected_pages, listed_elements, page_summaries
 from orderlake.sources.responses import FETCH_ORDER, current_records, is_about, scan_children, scan_entities, unpack
@@ -36,12 +38,11 @@ PRODUCT_ENTITIES = (
     entities.CATALOG_VERSION,
     entities.APPROVAL_STATUS,
     entities.CATEGORIES,
-    entities.CLASSES,
     entities.BARCODES,
     entities.VIDEOS,
-    entities.FEATURES,
     entities.PRICES,
 )
+ONLINE_PRODUCT_ENTITIES = (entities.CLASSES, entities.FEATURES)
 
 # Each collection, the table that its records land in, and the columns that they must have there.
 COLLECTIONS = (
@@ -56,6 +57,10 @@ BY_KEY_PAGE = 0
 _LISTING = ["entity", "listing_id", "window_start", "window_end"]
 
 
+class IncompleteListing(RuntimeError):
+    """The API did not deliver a listing's count or one of its pages."""
+
+
 def day_windows(spark: SparkSession, days: DayRange, zone: str = SHOP_ZONE) -> DataFrame:
     """One listing window per business day, in UTC, with the end excluded."""
     return spark.range(len(days.days()), numPartitions=1).select(
@@ -64,17 +69,22 @@ def day_windows(spark: SparkSession, days: DayRange, zone: str = SHOP_ZONE) -> D
     )
 
 
+def window_until(spark: SparkSession, clock: datetime, zone: str = SHOP_ZONE) -> DataFrame:
+    """The business day of ``clock`` so far. Orders that arrive while it is listed cannot then disturb its pages."""
+    today = day_windows(spark, DayRange.single(clock.date()), zone)
+    return today.withColumn("window_end", to_utc(time_literal(clock), zone))
+
+
 def _midnight(days: DayRange, offset: Column, zone: str) -> Column:
     """The UTC time at which the day begins that lies ``offset`` days into the range."""
-    day = F.date_add(F.lit(days.first), offset.cast("int"))
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
+    return to_utc(F.date_add(F.lit(days.first), offset.cast("int")).cast("timestamp_ntz"), zone)
 
 
 @dataclass(frozen=True)
 class Extraction:
     """Appends to the tables of a landing ``folder``. Running it again only adds newer responses.
 
-    Every job returns a *tally* of ``requests``, ``attempts`` and ``unanswered`` per entity, and has failed
+    Each whole job returns a *tally* of ``requests``, ``attempts`` and ``unanswered`` per entity, and has failed
     if anything is unanswered. That includes a count or page that was an error or short.
     """
 
@@ -99,6 +109,34 @@ class Extraction:
             tables.ORDER_PAGES.append(_every_reply(listed), self.folder)
             return self._tally(listed, *related)
 
+    def unknown_orders(self, windows: DataFrame, known: DataFrame, keep_in: Scratch) -> DataFrame:
+        """As ``orders``, for a caller that loads them at once: each new ``order_key``, and if it was fully ``served``.
+
+        An incomplete listing raises ``IncompleteListing``, and nothing lands.
+        """
+        with Scratch(self.spark) as scratch:
+            listed = self._list(windows.withColumn("entity", F.lit("orders")), scratch, whole_pages=True)
+            if lost := listed.where(~F.col("answered")).select("path", "attempts").first():
+                raise IncompleteListing(f"The API gave no answer to {lost.path} in {lost.attempts} attempts")
+            keys = listed_orders(_every_reply(listed)).join(known, "order_key", "left_anti")
+            responses, links, _ = self._land_entities(keys, scratch)
+            tables.ORDER_PAGES.append(_every_reply(listed), self.folder)
+
+            own = responses.select(F.col("parent_key").alias("order_key"), "served")
+            linked = order_links(responses).join(links.where(~F.col("served")), ["entity", "parent_key"])
+            requests = own.union(linked.select(own.columns))
+            return keep_in.keep(requests.groupBy("order_key").agg(F.bool_and("served").alias("served")))
+
+    def repeat(self, requests: DataFrame, keep_in: Scratch) -> DataFrame:
+        """Send some distinct requests (``entity``, ``parent_key``) of orders or links, and return how each fared.
+
+        Whatever the API served lands beside the earlier responses.
+        """
+        replies, is_own = self._fetch(requests, keep_in), is_about(*ORDER_ENTITIES)
+        tables.LINK_RESPONSES.append(replies.where(F.col("served") & ~is_own), self.folder)
+        tables.ORDER_RESPONSES.append(replies.where(F.col("served") & is_own), self.folder)
+        return replies
+
     def by_key(self, order_keys: DataFrame, skus: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Land the given orders with all their entities, and the online products of the given SKUs.
 
@@ -183,14 +221,34 @@ class Extraction:
         with Scratch(self.spark) as scratch:
             listings, records = self.collections(scratch)
             keys = records.where(F.col("entity") == "products").select("record_key")
-            responses = self._fetch(_requests(keys, [entity.name for entity in PRODUCT_ENTITIES]), scratch)
-            versions = scan_entities(responses, "product_key", entities.CATALOG_VERSION).select("version_key")
-            categories = scan_children(responses, "product_key", entities.CATEGORIES).select("category_key")
-            requests = _requests(versions, ["catalog"]).union(_requests(categories, ["categoryNames"]))
-            lookups = self._fetch(requests, scratch)
-            tables.LOOKUP_RESPONSES.append(lookups, self.folder)
-            tables.CATALOG_RESPONSES.append(responses, self.folder)
-            return listings.union(self._tally(responses, lookups))
+            return listings.union(self._tally(self._land_dimensions(keys, keys.limit(0), scratch)))
+
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """Land the entities of every landed product, and the lookups for their catalogs and categories and all regions.
+
+        Besides the tally this returns each request's ``outcome``, which is ``lost`` if it got no answer, how many
+        responses it ``received``, the number of ``records`` in its answer, and that answer's ``body``.
+        """
+        products = self._landed(tables.PRODUCT_RECORDS).select("integration_key")
+        regions = scan_entities(self._landed(tables.LINK_RESPONSES), "address_id", entities.REGION.only("region_key"))
+        with Scratch(self.spark) as scratch:
+            fetched = self._land_dimensions(products, regions.select("region_key"), scratch)
+            return self._tally(fetched), Scratch(self.spark).keep(_answer_report(fetched))
+
+    def _land_dimensions(self, product_keys: DataFrame, region_keys: DataFrame, scratch: Scratch) -> DataFrame:
+        """Only answers land, so that a lost request leaves the last good answer current."""
+        online_keys = product_keys.where(segment(product_keys[0], 0) == ONLINE_VERSION)
+        requests = _requests(product_keys, [entity.name for entity in PRODUCT_ENTITIES]).union(
+            _requests(online_keys, [entity.name for entity in ONLINE_PRODUCT_ENTITIES])
+        )
+        responses = self._fetch(requests, scratch)
+        versions = scan_entities(responses, "product_key", entities.CATALOG_VERSION).select("version_key")
+        categories = scan_children(responses, "product_key", entities.CATEGORIES).select("category_key")
+        requests = _requests(versions, ["catalog"]).union(_requests(categories, ["categoryNames"]))
+        lookups = self._fetch(requests.union(_requests(region_keys, ["country", "regionNames"])), scratch)
+        tables.LOOKUP_RESPONSES.append(lookups.where(F.col("answered")), self.folder)
+        tables.CATALOG_RESPONSES.append(responses.where(F.col("answered")), self.folder)
+        return responses.union(lookups)
 
     def _landed(self, table: SourceTable) -> DataFrame:
         return table.read(self.spark, self.folder)
@@ -304,6 +362,19 @@ def _online_products(answers: DataFrame) -> DataFrame:
     )
 
 
+def _answer_report(fetched: DataFrame) -> DataFrame:
+    body, received = F.when(F.col("answered"), F.col("body")), F.col("replies").cast("bigint")
+    answers = fetched.select("entity", "parent_key", received.alias("received"), body.alias("sent"), body.alias("body"))
+    records = F.when(outcome() == "ok", F.coalesce(F.array_size(payload()["results"]), F.lit(1))).otherwise(0)
+    judged = decode_bodies(
+        answers,
+        {"body": ANY_PAYLOAD},
+        outcome=F.when(F.col("sent").isNull(), "lost").otherwise(outcome()),
+        records=records.cast("bigint"),
+    )
+    return judged.select("entity", "parent_key", "outcome", "received", "records", F.col("sent").alias("body"))
+
+
 def _repair_report(checked: DataFrame, known_orders: DataFrame) -> DataFrame:
     intact, answered = F.col("intact"), F.col("answered")
     recovered = (

@@ -12,25 +12,26 @@ table and shows the result.
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import demo
 from orderlake.functions.times import SHOP_ZONE, DayRange, on_days, to_second_text
-from orderlake.functions.values import order_key
+from orderlake.functions.values import SKU_SEGMENTS, order_key
 from orderlake.operators.groups import newest
-from orderlake.orders.dossier import OUTLINE, gather_dossiers
+from orderlake.operators.narrowing import narrow
+from orderlake.orders.dossier import Finder, gather_dossiers
 from orderlake.orders.fact import fact_rows, row_count
 from orderlake.orders.headers import current_headers
-from orderlake.plans.fold import FoldedLanding, narrow
+from orderlake.plans.corruption import CorruptIndex
+from orderlake.plans.fold import FoldedLanding
+from orderlake.session import meanwhile
 from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import days_of
 from orderlake.sources.entities import CONSIGNMENTS, ENTRIES, PAYMENT_ENTRIES, PAYMENT_TRANSACTIONS, STATUS
@@ -39,7 +40,7 @@ from orderlake.sources.tables import LINK_RESPONSES, ORDER_RESPONSES, PAGES_DDL,
 from orderlake.warehouse.schema import LOAD_RUNS, LOADED_LINES
 from orderlake.warehouse.store import Run, Warehouse
 from orderlake.warehouse.stored import LOAD_ORDER, distinct_orders, loaded_keys
-from orderlake.warehouse.upkeep import ADDED_COLUMNS, LINE_KEY, replace_days_and_deduplicate
+from orderlake.warehouse.upkeep import ADDED_COLUMNS, LINE_KEY, remove_duplicates, replace_days_and_deduplicate
 
 INCREMENTAL_JOB = "Realtime"
 BATCH_DAYS = 3
@@ -63,6 +64,7 @@ class OrderSource:
     """A landing folder, with the salt for personal identifiers and the shop's time zone.
 
     A load first folds what has newly landed into the table at ``folded_path``, and then reads only that.
+    For ``sku_segments`` see ``entry_sku``, and for ``hash_nulls`` see ``hash_identifiers``.
     """
 
     spark: SparkSession
@@ -70,6 +72,8 @@ class OrderSource:
     salt: str = field(repr=False)
     zone: str = SHOP_ZONE
     folded_path: str | None = None
+    sku_segments: Sequence[int] = SKU_SEGMENTS
+    hash_nulls: bool = False
 
     @property
     def folded(self) -> FoldedLanding:
@@ -79,40 +83,57 @@ class OrderSource:
         return self.folded.headers(days, self.zone)
 
     def with_dossiers(self, orders: DataFrame, scratch: Scratch) -> DataFrame:
-        finders = (partial(self.folded.responses, table) for table in (ORDER_RESPONSES, LINK_RESPONSES))
-        return gather_dossiers(orders, *finders, scratch)
+        return gather_dossiers(orders, *self._finders(), scratch)
+
+    def corrupt_needs(self, orders: DataFrame, scratch: Scratch) -> DataFrame:
+        """``CorruptIndex.needs``, from an index beside the fold that is brought up to date first."""
+        index = CorruptIndex(self.spark, self.folder, f"{self.folded.path}/corrupt")
+        index.update()
+        return index.needs(orders, *self._finders(), scratch)
 
     def rows(self, dossiers: DataFrame, clock: datetime) -> DataFrame:
-        return fact_rows(dossiers, salt=self.salt, clock=clock)
+        rules = {"sku_segments": self.sku_segments, "hash_nulls": self.hash_nulls}
+        return fact_rows(dossiers, salt=self.salt, clock=clock, **rules)
+
+    def _finders(self) -> list[Finder]:
+        return [partial(self.folded.responses, table) for table in (ORDER_RESPONSES, LINK_RESPONSES)]
 
 
 def trial(spark: SparkSession, folder: str, salt: str) -> tuple[OrderSource, Warehouse]:
     """The folder's responses folded, and its order lines copied, into scratch space. The two run side by side."""
     source = OrderSource(spark, folder, salt, folded_path=Scratch(spark).path("folded"))
-    with ThreadPoolExecutor(1) as background:
-        copy = background.submit(inheritable_thread_target(spark)(Warehouse.trial_copy), spark, folder)
-        source.folded.update()
-        return source, copy.result()
+    with meanwhile(spark, source.folded.update):
+        return source, Warehouse.trial_copy(spark, folder)
 
 
 def load_new_orders(source: OrderSource, warehouse: Warehouse, clock: datetime) -> Run:
     """The incremental load for the day of ``clock`` (local time). Finding no new order is a success."""
+    with warehouse.logged_run(INCREMENTAL_JOB, clock) as run:
+        append_new_orders(source, warehouse, clock, run)
+    return run
+
+
+def append_new_orders(
+    source: OrderSource, warehouse: Warehouse, clock: datetime, run: Run, among: DataFrame | None = None
+) -> None:
+    """The work of an incremental ``run``: for all landed orders, or only ``among`` those with some ``order_key``."""
     today = clock.date()
-    with warehouse.logged_run(INCREMENTAL_JOB, clock) as run, Scratch(warehouse.spark) as scratch:
-        source.folded.update()
-        table = warehouse.lines()
-        orders = scratch.keep(match_day(source.headers(DayRange.single(today)), table.read([today]), today))
-        counts = orders.agg(
+    source.folded.update()
+    table, headers = warehouse.lines(), source.headers(DayRange.single(today))
+    with Scratch(warehouse.spark) as scratch:
+        counts = Observation()
+        orders = match_day(headers, table.read([today]), today).observe(
+            counts,
             F.count_if("listed").alias("source_orders"),
             F.count_if("stored").alias("stored_orders"),
             F.count_if(~F.col("stored")).alias("new_orders"),
         )
-        run.counts = counts.first().asDict()
+        new = scratch.keep(orders).where(~F.col("stored"))
+        run.counts |= counts.get
         log.info("orders of %s: %s", today, run.counts)
         if run.counts["new_orders"]:
-            new = source.with_dossiers(orders.where(~F.col("stored")), scratch)
-            run.records = table.append(source.rows(new, clock), based_on=[today])
-    return run
+            new = new if among is None else new.join(among, "order_key", "left_semi")
+            run.records = table.append(source.rows(source.with_dossiers(new, scratch), clock), based_on=[today])
 
 
 def match_day(headers: DataFrame, lines: DataFrame, day: date) -> DataFrame:
@@ -165,20 +186,29 @@ def backfill_range(
     """
     with warehouse.logged_run(job, clock) as run, Scratch(warehouse.spark) as scratch:
         source.folded.update()
-        headers = scratch.keep(in_batches(source.headers(days), days, batch_days))
-        orders = scratch.keep(source.with_dossiers(headers, scratch))
+        restate(source, warehouse, clock, run, days, scratch.keep(in_batches(source.headers(days), days, batch_days)))
+    return run
+
 
-        failed = corrupt_batches(orders)
+def restate(
+    source: OrderSource, warehouse: Warehouse, clock: datetime, run: Run, days: DayRange, headers: DataFrame
+) -> None:
+    """The work of a backfill ``run``, given the stored ``headers`` of its days ``in_batches``."""
+    with Scratch(warehouse.spark) as scratch:
+        orders = scratch.keep(source.with_dossiers(headers, scratch))
+        failed = batches_of(orders.where(F.col("corrupt")))
         good_days = set(days.days()).difference(*(batch.days() for batch in failed))
-        if failed:
-            warehouse.record_failed_batches(describe_batches(orders, failed), clock)
-            run.error = f"Corrupt responses in the batches {', '.join(map(str, failed))}"
 
-        rebuilt = scratch.keep(source.rows(orders.where(on_days(good_days)), clock))
+        def record_failures() -> None:
+            if failed:
+                warehouse.record_failed_batches(describe_failures(orders.where(~on_days(good_days))), clock)
+                run.error = f"Corrupt responses in the batches {', '.join(map(str, failed))}"
+
+        with meanwhile(warehouse.spark, record_failures):
+            rebuilt = scratch.keep(source.rows(orders.where(on_days(good_days)), clock))
         run.records = rebuilt.count()
         replace_days_and_deduplicate(warehouse.lines(), good_days, rebuilt)
         run.replaced_days = good_days
-    return run
 
 
 def in_batches(orders: DataFrame, days: DayRange, batch_days: int) -> DataFrame:
@@ -187,28 +217,26 @@ def in_batches(orders: DataFrame, days: DayRange, batch_days: int) -> DataFrame:
     return orders.where(days.contains()).withColumns({"batch_start": start, "batch_end": end})
 
 
-def corrupt_batches(batched_dossiers: DataFrame) -> list[DayRange]:
-    """The batches that hold a ``corrupt`` order."""
-    bounds = batched_dossiers.where(F.col("corrupt")).select("batch_start", "batch_end").distinct()
-    return [DayRange(*batch) for batch in sorted(bounds.collect())]
+def batches_of(orders: DataFrame) -> list[DayRange]:
+    """The batches that some orders fall in. The calendar bounds their number, not the data."""
+    return [DayRange(*batch) for batch in sorted(orders.select("batch_start", "batch_end").distinct().collect())]
 
 
-def describe_batches(batched_dossiers: DataFrame, batches: Sequence[DayRange]) -> DataFrame:
-    """One row for each of the batches, with its counts and the creation times of all its orders.
+def describe_failures(orders: DataFrame) -> DataFrame:
+    """One row for each batch that holds a ``corrupt`` order, with its counts and the creation times of all its orders.
 
     The times are distinct seconds, so the batch's length bounds the list however many orders it has.
     """
     created = F.translate(to_second_text("created_at"), " ", "T")
-    seconds = (
-        batched_dossiers.where(F.col("batch_start").isin([batch.first for batch in batches]))
-        .groupBy("batch_start", "batch_end", created.alias("created"))
-        .agg(F.count("*").alias("orders"), F.count_if("corrupt").alias("corrupt_orders"))
+    seconds = orders.groupBy("batch_start", "batch_end", created.alias("created")).agg(
+        F.count("*").alias("orders"), F.count_if("corrupt").alias("corrupt_orders")
     )
-    return seconds.groupBy("batch_start", "batch_end").agg(
+    batches = seconds.groupBy("batch_start", "batch_end").agg(
         F.sum("orders").alias("orders"),
         F.sum("corrupt_orders").alias("corrupt_orders"),
         F.array_join(F.sort_array(F.collect_list("created")), ",").alias("failed_dates"),
     )
+    return batches.where(F.col("corrupt_orders") > 0)
 
 
 def backfill_15_days(
@@ -220,6 +248,17 @@ def backfill_15_days(
     return warehouse.lines().read()
 
 
+def nightly_backfill(
+    spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
+) -> DataFrame:
+    """The whole table after an ordinary day: it starts clean, takes today's orders, and has 15 days restated."""
+    source, warehouse = trial(spark, folder, salt)
+    remove_duplicates(warehouse.lines())
+    load_new_orders(source, warehouse, clock)
+    backfill(source, warehouse, clock, lookback_days=15)
+    return warehouse.lines().read()
+
+
 def backfill_30_days(
     spark: SparkSession, folder: str, clock: datetime = demo.CLOCK, salt: str = demo.SALT
 ) -> DataFrame:
@@ -300,10 +339,12 @@ def failed_batches(
     headers = current_headers(pages, ["business_date", "created_at"])
     warehouse = Warehouse(spark, Scratch(spark).path("warehouse"))
     with Scratch(spark) as scratch:
-        orders = scratch.keep(in_batches(headers, DayRange.lookback(clock.date(), lookback_days), BATCH_DAYS))
-        dossiers = gather_dossiers(orders, partial(narrow, responses), partial(narrow, links), scratch, **OUTLINE)
-        flagged = scratch.keep(dossiers.select(*orders.columns, "corrupt"))
-        warehouse.record_failed_batches(describe_batches(flagged, corrupt_batches(flagged)), clock)
+        index = CorruptIndex(spark, folder, scratch.path("corrupt"))
+        with meanwhile(spark, index.update):
+            orders = scratch.keep(in_batches(headers, DayRange.lookback(clock.date(), lookback_days), BATCH_DAYS))
+        needs = index.needs(orders.select("order_key"), partial(narrow, responses), partial(narrow, links), scratch)
+        corrupt = needs.select("order_key", F.lit(True).alias("corrupt")).distinct()
+        warehouse.record_failed_batches(describe_failures(orders.join(corrupt, "order_key", "left")), clock)
     return warehouse.failed_batches().read().drop("checked_at")
 
 

@@ -18,6 +18,7 @@ JOB_MODULES = (
     "warehouse.stored",
     "warehouse.upkeep",
     "plans.loads",
+    "plans.lookups",
     "streaming.listings",
     "streaming.responses",
     "monitoring.runs",

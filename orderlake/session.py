@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit this library's jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 AT_START = {
@@ -47,9 +49,21 @@ def build_session(
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one setting of the session for the length of a ``with`` block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+    """Run a job beside a ``with`` block, whose end waits for it and raises its error."""
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(inheritable_thread_target(spark)(job))
+        yield
+        running.result()

@@ -35,10 +35,11 @@ class LogTable:
 
 
 class KeyedTable:
-    """A table with one row per key, partitioned by ``bucket``, an expression over the key's columns.
+    """The sink of a stream that updates its results: one row per key.
 
-    An upsert writes only the changed rows, reading keeps each key's last revision, and only a bucket
-    that has taken many upserts is folded. So a micro-batch costs what it changes, not what the table holds.
+    An upsert appends the changed rows, each to its ``bucket``, and reading keeps each key's last revision. A
+    bucket that has taken many upserts is rewritten. So with buckets that follow time, a micro-batch costs
+    what it changes and old rows are left alone.
     """
 
     def __init__(
@@ -50,39 +51,23 @@ class KeyedTable:
         bucket: Column,
         fold_after: int = FOLD_AFTER,
     ):
+        self.path = path
         self._table = Table(spark, path, {**schema, "revision": "bigint", "bucket": "string"}, "bucket")
         self._schema = schema
         self._key = list(key)
         self._bucket = bucket.cast("string")
         self._fold_after = fold_after
 
-    def buckets(self) -> set[Partition]:
-        return self._table.partitions()
-
-    def buckets_of(self, keys: DataFrame) -> dict[Partition, int]:
-        """The buckets that some keys belong in, with the number of keys for each."""
-        return dict(keys.groupBy(self._bucket).count().collect())
-
-    def revisions(self, buckets: Collection[Partition] | None = None) -> DataFrame:
-        """The stored rows without any shuffle, so including those that later upserts have replaced."""
-        return self._table.read(buckets)
-
     def read(self, buckets: Collection[Partition] | None = None) -> DataFrame:
-        rows, writes = self.revisions(buckets), self._table.writes_per_partition()
-        if any(writes[bucket] > 1 for bucket in (writes if buckets is None else buckets)):
-            rows = newest(rows, self._key, ["revision"], [name for name in self._schema if name not in self._key])
-        return conform(rows, self._schema)
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of ``keys``, which should be cheap to compute twice."""
-        buckets = self.buckets_of(keys) if self.buckets() else ()
-        return self.read(buckets).join(keys, self._key, "left_semi")
+        return conform(self._last_revisions(buckets), self._schema)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once, unless another job was quicker."""
-        self._table.append(self._as_next_revision(rows), based_on=None)
+        revised = rows.withColumns({"revision": F.lit(self._table.version + 1), "bucket": self._bucket})
+        self._table.append(revised, based_on=None)
         if crowded := [bucket for bucket, n in self._table.writes_per_partition().items() if n > self._fold_after]:
-            self._table.replace(crowded, self._as_next_revision(self.read(crowded)))
+            self._table.replace(crowded, self._last_revisions(crowded))
 
-    def _as_next_revision(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"revision": F.lit(self._table.version + 1), "bucket": self._bucket})
+    def _last_revisions(self, buckets: Collection[Partition] | None) -> DataFrame:
+        values = [name for name in self._table.schema if name not in self._key]
+        return newest(self._table.read(buckets), self._key, ["revision"], values)

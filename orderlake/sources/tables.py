@@ -4,9 +4,7 @@ Rows are landed under ``entity=<name>/fetch_month=<day>/``, so that a job opens
 needs, and old months can be archived. A single file, or a folder of loose files, can be read just as well.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +24,16 @@ class SourceTable:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return self._declared(spark.read.schema(self.stored_ddl).parquet(self.path(folder)))
 
-    def read_files(self, spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
-        """The rows of some of the table's files, named as ``DataFrame.inputFiles`` names them."""
-        reader, path = spark.read.schema(self.stored_ddl), self.path(folder)
-        if not SharedPath(spark, path).is_file():
-            reader = reader.option("basePath", path)
-        return self._declared(reader.parquet(*map(unquote, files)))
-
-    def stream(self, spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream that picks up files as they land."""
+    def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = 1000) -> DataFrame:
+        """The table as a stream that picks up files as they land, by default a bounded number at a time."""
         path = self.path(folder)
         if SharedPath(spark, path).is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{folder}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(self.stored_ddl).option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark ignores a new file whose own date is over a week old, such as one restored from a backup.
+        reader = spark.readStream.schema(self.stored_ddl).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._declared(reader.parquet(path))
 
     def append(self, rows: DataFrame, folder: str) -> None:

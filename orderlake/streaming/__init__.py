@@ -1,5 +1,5 @@
 """Jobs that follow the landing folder as a stream.
 
-None drops a row for being late or keeps state in Spark, and each may be stopped and resumed from its
-checkpoint. A micro-batch can then be delivered again, so every sink here is idempotent.
+None drops a row for being late, and each may be stopped and resumed from its checkpoint. A micro-batch
+can then be delivered again, so every sink here is idempotent.
 """

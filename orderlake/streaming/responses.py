@@ -1,6 +1,6 @@
 """Live tables over the entity responses.
 
-Per-order state lives in Spark's update-mode aggregations, whose changed rows are upserted. Error rates are
+Per-order state lives in Spark's aggregations, on RocksDB, and their changed rows are upserted. Error rates are
 recounted from a table of the responses seen. There is no watermark, so a response may be arbitrarily late.
 
 With ``every`` (say ``"1 minute"``) a stream keeps running. Without it, it works off what has landed and
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.values import key_bucket
 from orderlake.operators.groups import newest
 from orderlake.orders.dossier import REQUIRED_ENTITIES
 from orderlake.orders.headers import sightings
@@ -22,6 +21,7 @@ from orderlake.sinks.table import Table, days_of
 from orderlake.sources.bodies import ANY_PAYLOAD, decode_bodies, mark_corrupt, outcome
 from orderlake.sources.responses import FETCH_ORDER, is_about
 from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES
+from orderlake.streaming.runner import start, start_aggregation
 
 _TIME = "timestamp_ntz"
 
@@ -35,18 +35,13 @@ def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = {"order_key": "string", "order_status": "string", "fetched_at": _TIME, "response_id": "bigint"}
-    return KeyedTable(spark, path, schema, ["order_key"], key_bucket("order_key"))
+    return KeyedTable(spark, path, schema, ["order_key"], bucket=F.col("fetched_at").cast("date"))
 
 
 def start_order_status(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep each order's last known status. An old answer that lands late does not overwrite it."""
     statuses = newest(status_readings(responses), ["order_key"], FETCH_ORDER, ["order_status", *FETCH_ORDER])
-    writer = (
-        statuses.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: order_status_table(changed.sparkSession, path).upsert(changed))
-        .option("checkpointLocation", f"{path}/checkpoint")
-    )
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return start_aggregation(statuses, order_status_table(responses.sparkSession, path), every)
 
 
 def stream_error_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +89,7 @@ def start_error_rates(responses: DataFrame, path: str, every: str | None = None)
         )
         error_rates_table(batch.sparkSession, path).upsert(windows)
 
-    writer = responses.writeStream.foreachBatch(recount).option("checkpointLocation", f"{path}/checkpoint")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return start(responses.writeStream.foreachBatch(recount), f"{path}/checkpoint", every)
 
 
 def stream_order_readiness(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +102,7 @@ def stream_order_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 def readiness_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = {"order_key": "string", "listed_at": _TIME, "answered": "int", "ready_at": _TIME}
-    return KeyedTable(spark, path, schema, ["order_key"], key_bucket("order_key"))
+    return KeyedTable(spark, path, schema, ["order_key"], bucket=F.col("listed_at").cast("date"))
 
 
 def start_readiness(pages: DataFrame, responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -131,9 +125,4 @@ def start_readiness(pages: DataFrame, responses: DataFrame, path: str, every: st
         .withColumn("answered", F.size(F.array_compact(F.array(*required))))
         .withColumn("ready_at", F.when(F.col("answered") == len(required), F.greatest(*kinds)))
     )
-    writer = (
-        readiness.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: readiness_table(changed.sparkSession, path).upsert(changed))
-        .option("checkpointLocation", f"{path}/checkpoint")
-    )
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return start_aggregation(readiness, readiness_table(pages.sparkSession, path), every)

@@ -10,11 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.times import time_literal
 from orderlake.sinks.journals import LogTable
 from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import Day, Table
 from orderlake.warehouse.schema import FAILED_BATCH_SCHEMA, LOAD_RUNS, LOADED_LINES, RUN_SCHEMA
 
+# A run's report begins with one of these kinds of job. That of a stream which ended without an error says so.
+LOAD, EXTRACT, STREAM = "Order load", "Order extract", "Order stream"
+STOPPED = " stopped"
+
 
 @dataclass
 class Run:
@@ -26,6 +31,10 @@ class Run:
     counts: dict[str, int] = field(default_factory=dict)
     replaced_days: set[Day] = field(default_factory=set)
 
+    @classmethod
+    def named(cls, kind: str, job: str, clock: datetime) -> "Run":
+        return cls(f"{kind} {job} - {clock:%H:%M}")
+
     @property
     def failed(self) -> bool:
         return self.error is not None
@@ -59,13 +68,13 @@ class Warehouse:
     def record_failed_batches(self, batches: DataFrame, clock: datetime) -> None:
         """Append the batches that a run found failed, except those it recorded before a restart."""
         log = self.failed_batches()
-        stamped = batches.withColumn("checked_at", F.lit(clock.isoformat()).cast("timestamp_ntz"))
+        stamped = batches.withColumn("checked_at", time_literal(clock))
         log.append(stamped.join(log.read(), ["batch_start", "batch_end", "checked_at"], "left_anti"))
 
     @contextmanager
-    def logged_run(self, job: str, clock: datetime) -> Iterator[Run]:
+    def logged_run(self, job: str, clock: datetime, kind: str = LOAD) -> Iterator[Run]:
         """Log one row when the block ends. An exception is logged with 0 records and raised again."""
-        run = Run(f"Order load {job} - {clock:%H:%M}")
+        run = Run.named(kind, job, clock)
         started = time.monotonic()
         try:
             yield run
@@ -73,6 +82,9 @@ class Warehouse:
             run.records, run.error = 0, traceback.format_exc()
             raise
         finally:
-            values = (clock.isoformat(), run.report, run.records, run.failed, run.error, time.monotonic() - started)
-            columns = [F.lit(value).alias(name) for name, value in zip(RUN_SCHEMA, values, strict=True)]
-            self.runs().append(self.spark.range(1, numPartitions=1).select(columns))
+            self.log_run(run, clock, time.monotonic() - started)
+
+    def log_run(self, run: Run, clock: datetime, seconds: float) -> None:
+        values = (clock.isoformat(), run.report, run.records, run.failed, run.error, seconds)
+        columns = [F.lit(value).alias(name) for name, value in zip(RUN_SCHEMA, values, strict=True)]
+        self.runs().append(self.spark.range(1, numPartitions=1).select(columns))

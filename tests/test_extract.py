@@ -3,14 +3,13 @@
 import io
 from datetime import date
 from urllib.error import HTTPError
-from urllib.parse import unquote
 from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.catalog.offers import promotion_discounts
-from orderlake.catalog.products import capped_scan, localized_names, product_master
+from orderlake.catalog.products import capped_scan, localized_names, product_approval, product_master
 from orderlake.functions.times import DayRange
 from orderlake.orders.dossier import REQUIRED_ENTITIES, refetch_list
 from orderlake.orders.fact import order_fact
@@ -23,23 +22,10 @@ from orderlake.sources.listings import expected_pages, page_manifest
 from orderlake.sources.tables import LINK_RESPONSES, ORDER_PAGES, ORDER_RESPONSES
 from orderlake.streaming.responses import stream_order_status
 from tests.comparison import rows_of
+from tests.scripted_api import scripted, window
 from tests.shop import ERROR, HTML, Shop, entry, listed, many, one
 
-TODAY = "$filter=creationtime ge datetime'2024-07-01T03:00:00' and creationtime lt datetime'2024-07-02T03:00:00'"
-
-
-def scripted(script):
-    """A fetcher whose API answers each path with a body, or with one reply after the other."""
-
-    def send(request):
-        assert not set(request["path"]) & set(" |#")
-        replies = script.get(unquote(request["path"]), [(404, ERROR)])
-        reply = (200, replies) if isinstance(replies, str) else replies[min(request["attempt"], len(replies)) - 1]
-        if reply is None:
-            raise ConnectionResetError
-        return reply
-
-    return Fetcher(lambda: send, tasks=2, threads=3, attempts=3, backoff_seconds=0)
+TODAY = window("2024-07-01T03:00:00", "2024-07-02T03:00:00")
 
 
 def test_orders_are_paged_retried_followed_and_landed(spark, tmp_path):
@@ -131,6 +117,29 @@ def test_the_catalog_is_landed_in_source_order(spark, tmp_path):
     assert rows_of(promotion_discounts(spark, folder)) == [("r", 10, "Percentil")]
 
 
+def test_shared_lookups_are_asked_once_and_a_lost_request_keeps_the_last_answer(spark, tmp_path):
+    shop, script = Shop(), {"Categories('c1')/localizedAttributes": many({"name": "Fones"}, {"name": "Phones"})}
+    for version in ("Online", "Staged"):
+        shop.product("A", version, approvalStatus=one(code="old"))
+        shop.link(version, region=one(integrationKey="XA|QA"))
+        script[f"Products('{version}|demoCatalog|A')/supercategories"] = many({"integrationKey": "c1"})
+    script["Products('Online|demoCatalog|A')/approvalStatus"] = [(200, HTML), None, (200, one(code="new"))]
+    script["Products('Staged|demoCatalog|A')/approvalStatus"] = HTML
+    folder = shop.land(tmp_path)
+    tally, answers = Extraction(spark, folder, scripted(script)).dimensions()
+
+    requests = dict(rows_of(tally, "entity", "requests"))
+    assert [requests[name] for name in ("prices", "features", "categoryNames", "country")] == [2, 1, 1, 1]
+    assert rows_of(tally.where("unanswered > 0"), "entity") == [("approvalStatus",)]
+    assert rows_of(answers.where("outcome != 'error'"), "entity", "outcome", "received", "records") == [
+        ("approvalStatus", "lost", 3, 0),
+        ("approvalStatus", "ok", 2, 1),
+        ("categoryNames", "ok", 1, 2),
+        *[("supercategories", "ok", 1, 1)] * 2,
+    ]
+    assert rows_of(product_approval(spark, folder), "approval_status") == [("new",), ("old",)]
+
+
 def test_requests_after_a_long_outage_still_get_all_their_attempts(spark):
     def send(request):
         return (200, ERROR) if int(request["path"]) >= 20 and request["attempt"] == 2 else (503, ERROR)

@@ -13,6 +13,7 @@ from orderlake.orders.history import order_status_history
 from orderlake.sources.audits import response_outcomes
 from orderlake.sources.listings import page_manifest
 from tests.comparison import rows_of
+from tests.shop import Shop, entry, listed, many, one
 
 
 def digest(text, salt="demo-salt"):
@@ -122,3 +123,21 @@ def test_corrupt_responses_are_quarantined_with_their_bodies(spark, awkward, tmp
         ("consignmentStatus", "na", "<html>502</html>"),
         ("paymentEntries", "t3", "<html>502</html>"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("segments", "expected"),
+    [
+        ((4,), [(0, "A", "Long"), (1, None, None)]),
+        ((3,), [(0, "null", None), (1, "B", "Short")]),
+        ((4, 3), [(0, "A", "Long"), (1, "B", "Short")]),
+    ],
+)
+def test_the_sku_is_read_from_either_layout_of_the_entry_key(spark, tmp_path, segments, expected):
+    shop = Shop()
+    shop.page(listed("1"))
+    shop.answer("1|null", entries=many(entry("1|null", "A"), entry("1", "B")))
+    shop.link("Online|demoCatalog|1|null|A", product=one(code="A", name="Long"))
+    shop.link("Online|demoCatalog|1|B", product=one(code="B", name="Short"))
+    lines = line_products(spark, shop.land(tmp_path), sku_segments=segments)
+    assert rows_of(lines, "pos", "sku", "product_name") == expected

@@ -9,10 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake import demo
+from orderlake.monitoring.runs import watchdog
 from orderlake.plans.loads import trial
 from orderlake.sources.tables import ORDER_PAGES, ORDER_RESPONSES
 from orderlake.statements import statement
 from orderlake.streaming import listings, responses
+from orderlake.streaming.supervision import run_logged
+from orderlake.warehouse.store import Warehouse
 from tests.comparison import assert_same, duck_table, rows_of
 from tests.faults import stop_on_publish
 from tests.shop import ERROR, Shop, listed
@@ -41,7 +44,7 @@ def run_in_pieces(source, landing, start, table):
 @pytest.mark.parametrize(
     ("name", "inputs", "start", "open_table", "stopped_at"),
     [
-        ("stream_daily_counts", [ORDER_PAGES], listings.start_daily_counts, listings.daily_counts_table, "seen_orders"),
+        ("stream_daily_counts", [ORDER_PAGES], listings.start_daily_counts, listings.daily_counts_table, "out"),
         ("stream_order_status", [ORDER_RESPONSES], responses.start_order_status, responses.order_status_table, "out"),
         ("stream_error_rates", [ORDER_RESPONSES], responses.start_error_rates, responses.error_rates_table, "out"),
         (
@@ -67,6 +70,54 @@ def test_spark_keeps_the_state_of_each_order(spark, tiny, tmp_path, inputs, star
     stream = start(*(table.stream(spark, tiny) for table in inputs), str(tmp_path / "out"))
     stream.awaitTermination()
     assert [state.numRowsTotal > 0 for state in stream.lastProgress.stateOperators] == [True]
+    assert any(tmp_path.glob("out/checkpoint/state/**/*.changelog"))
+
+
+def test_a_count_costs_only_new_sightings_and_drops_none_for_being_late(spark, tmp_path):
+    shop, path = Shop(), str(tmp_path / "out")
+
+    def changed_state():
+        stream = listings.start_daily_counts(ORDER_PAGES.stream(spark, shop.land(tmp_path)), path)
+        stream.awaitTermination()
+        return sorted(state.numRowsUpdated for state in stream.lastProgress.stateOperators)
+
+    shop.page(*(listed(str(number)) for number in range(500)), at="2024-07-02 03:00:00")
+    assert changed_state() == [1, 500]
+    shop.page(*[listed("7")] * 100, listed("7", "2021-03-04"), listed(None), at="2024-07-02 02:59:59")
+    assert changed_state() == [2, 2]
+    counts = rows_of(listings.daily_counts_table(spark, path).read(), "string(business_date)", "orders", "same_day_orders")
+    assert counts == [("2021-03-04", 1, 0), ("2024-07-01", 500, 1)]
+    assert any(tmp_path.glob("out/checkpoint/state/**/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_streams_life_and_death_show_in_the_run_log(spark, tmp_path):
+    shop, warehouse = Shop(), Warehouse(spark, str(tmp_path))
+
+    def run_at(minute):
+        def start():
+            return listings.start_first_seen(ORDER_PAGES.stream(spark, str(tmp_path)), str(tmp_path / "out"))
+
+        run_logged(start, "first_seen", warehouse, lambda: demo.CLOCK.replace(minute=minute))
+
+    def verdict():
+        return rows_of(watchdog(warehouse.runs().read(), demo.CLOCK.replace(hour=23)), "job", "stale")
+
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run_at(1)
+    shop.page(listed("1"))
+    shop.land(tmp_path)
+    with stop_on_publish("out"), pytest.raises(StreamingQueryException):
+        run_at(2)
+    assert verdict() == [("Order stream first_seen", True)]
+    run_at(3)
+    assert verdict() == [("Order stream first_seen", False)]
+    assert rows_of(warehouse.runs().read(), "report", "records", "failed", "error_message like '%Stopped%'") == [
+        ("Order stream first_seen - 18:01", 0, True, False),
+        ("Order stream first_seen - 18:02", 0, True, True),
+        ("Order stream first_seen - 18:03 stopped", 0, False, None),
+        ("Order stream first_seen - 18:03", 1, False, None),
+    ]
 
 
 def test_first_seen_emits_each_order_once(spark, tiny, tmp_path):
