@@ -4,9 +4,13 @@ Spaced seeds come from homology search (Ma, Tromp and Li, "PatternHunter", 2002)
 ``1110100111`` is laid over the tokens at every position, and only the tokens under its ones are
 hashed, so the hash survives substitutions under its zeros. Hashes of documents and items are joined,
 and the tokens around each hit are then compared one by one.
+
+Many items may share wording, such as an instruction, and comparing each hit with each of them would be
+quadratic. Around such a *crowded* seed, every window is instead hashed once for each choice of tokens that
+may differ. Two windows overlap exactly if they have one of these *patterns* in common. All the items that
+have a pattern form a *class*, which a document meets once.
 """
 
-import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,19 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import GOLDEN_64, owners
-from orderlake.llm.rows import annotate, row_key, slices, spare_name, text_of
+from orderlake.llm.bloom import build_filter, passing
+from orderlake.llm.rows import constant, row_key, slices, spare_name, text_of
 from orderlake.llm.words import token_hashes
 from orderlake.sinks.scratch import Scratch
 
-# At most 32 MB. A benchmark that overfills the filter lets more seeds into the join, and loses none.
-MAX_FILTER_WORDS = 1 << 22
+_WINDOWS = ["key", "item", "item_class", "item_tokens", "width", "first_start", "last_start", "item_start"]
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document shares 13 words, at most two of them changed, with benchmark items, and with which."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return flag_contaminated(docs, benchmark, Scratch(spark)).select("doc_id", "contaminated", "item_ids", "coverage")
+    flagged = flag_contaminated(docs, benchmark, Scratch(spark))
+    return flagged.select("doc_id", "contaminated", "item_ids", "coverage", "short_item_ids", "item_classes")
 
 
 @dataclass(frozen=True)
@@ -40,8 +45,10 @@ class Overlap:
 
     The masks must be lossless: wherever the substitutions fall, one of them fits into the window with
     all of these under its zeros. An item shorter than the window has to occur whole, with substitutions in
-    proportion to its length, rounded down: by default one in 7 to 12 tokens and none in 5 or 6. An item of
-    fewer than ``min_tokens`` would match everyday phrases; ``unsearchable_items`` lists those.
+    proportion to its length, rounded down: by default one in 7 to 12 tokens and none in fewer.
+
+    An item of fewer than ``min_tokens`` matches everyday phrases, so its overlaps are reported apart. A seed or
+    pattern is crowded beyond ``crowd`` uses in the benchmark. Neither limit hides an overlap.
     """
 
     window: int = 13
@@ -49,6 +56,7 @@ class Overlap:
     masks: tuple[str, ...] = ("11110111", "110011111", "11101001011")
     short_masks: tuple[str, ...] = ("1110111", "111011", "11111", "11011")
     min_tokens: int = 5
+    crowd: int = 16
 
     def __post_init__(self) -> None:
         if not 0 <= self.substitutions < self.window <= 32:
@@ -57,10 +65,10 @@ class Overlap:
             raise ValueError(f"no mask survives substitutions at positions {changed}")
 
     def masks_for(self, tokens: int) -> tuple[str, ...]:
-        """Lossless masks for an item of this length, or none if it is too short to search for."""
+        """Lossless masks for an item of this length, or none if it has no token."""
         if tokens >= self.window:
             return self.masks
-        if tokens < max(self.min_tokens, 1):
+        if not tokens:
             return ()
         allowed = self.substitutions * tokens // self.window
         lossless = (mask for mask in self.short_masks if _blind_spot([mask], tokens, allowed) is None)
@@ -86,33 +94,33 @@ def _blind_spot(masks: Sequence[str], width: int, substitutions: int) -> tuple[i
     return None
 
 
-def unsearchable_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The ``item_id``, ``text`` and number of ``tokens`` of each item that is too short to search for."""
-    too_short = [width for width in range(overlap.window) if not overlap.masks_for(width)]
-    items = annotate(benchmark.select("item_id", "text").distinct(), text_of("text"), {"tokens": "int"}, _count_tokens)
-    return items.where(F.col("tokens").isin(too_short))
-
-
-def _count_tokens(texts: pa.Array) -> list[np.ndarray]:
-    _, bounds = token_hashes(texts.to_pylist())
-    return [np.diff(bounds)]
-
-
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
+    scratch: Scratch,
     overlap: Overlap = Overlap(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """A row for each document and item of ``benchmark`` (``item_id``, ``text``) that overlap.
 
-    ``first_token`` and ``last_token`` locate the overlaps in the document, counting from 0, and
-    ``coverage`` is the share of the item's tokens that they span. Case, punctuation and spacing are
-    ignored. Null and empty texts overlap nothing, null ids are kept, and repeated rows count once.
+    ``first_token`` and ``last_token`` locate the overlaps in the document, counting from 0, and ``coverage`` is
+    the share of the item's tokens that they span. Wording that a crowd of items shares gives one row with an
+    ``item_class`` in place of item and coverage; ``item_classes`` lists the members. ``short`` marks items
+    of fewer than ``overlap.min_tokens``.
+
+    Case, punctuation and spacing are ignored, and texts of any length are searched whole. Null and empty texts
+    overlap nothing, null ids are kept, and repeated rows count once.
     """
-    pairs = _overlaps(docs, benchmark, overlap, id_column, text_column)
-    return pairs.select(F.col("key.id").alias(id_column), "item_id", "first_token", "last_token", "coverage")
+    found = _overlaps(docs, benchmark, scratch, overlap, id_column, text_column)
+    columns = ["item_id", "first_token", "last_token", "coverage", "item_class", "short"]
+    return found.select(F.col("key.id").alias(id_column), *columns)
+
+
+def item_classes(benchmark: DataFrame, scratch: Scratch, overlap: Overlap = Overlap()) -> DataFrame:
+    """Each ``item_class`` with every ``item_id`` in it. A document that overlaps a class overlaps all of these."""
+    members = _item_patterns(_item_seeds(benchmark, scratch, overlap), overlap).dropna(subset="item_class")
+    return members.select("item_class", F.col("item.id").alias("item_id")).distinct()
 
 
 def flag_contaminated(
@@ -123,47 +131,79 @@ def flag_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` of the ``benchmark_overlaps`` and their greatest ``coverage``.
+    """Add a summary of each row's ``benchmark_overlaps``, replacing columns of the same names.
 
-    Columns of those names are replaced. Every row gives one row and is judged by its own text, also if
-    its id is null or repeated. A null or empty text is clean, and so is every text if the benchmark is
-    empty. An item without an id flags a document but is not listed.
+    * ``contaminated`` tells whether it overlaps an item or class that is not short.
+    * ``item_ids`` are those items, sorted, and ``coverage`` is the greatest of theirs.
+    * ``short_item_ids`` and ``item_classes`` list the rest, sorted, for the caller to judge.
+
+    Every row gives one row and is judged by its own whole text, also if its id is null or repeated. A null or
+    empty text is clean, and so is every text if the benchmark is empty. An empty table stays empty. An item
+    without an id flags a document but is not listed.
     """
-    pairs = _overlaps(docs, benchmark, overlap, id_column, text_column)
-    key, items, coverage = spare_name(), spare_name(), spare_name()
-    found = pairs.groupBy(F.col("key").alias(key)).agg(
-        F.array_sort(F.collect_set("item_id")).alias(items), F.max("coverage").alias(coverage)
-    )
+    found = _overlaps(docs, benchmark, scratch, overlap, id_column, text_column)
+    key, summary, short = spare_name(), spare_name(), F.col("short")
+    # How each column is summed up, and what it is for a clean row.
+    columns = {
+        "contaminated": (F.bool_or(~short), F.lit(False)),
+        "item_ids": (F.array_sort(F.collect_set(F.when(~short, F.col("item_id")))), F.array()),
+        "coverage": (F.max(F.when(~short, F.col("coverage"))), F.lit(0.0)),
+        "short_item_ids": (F.array_sort(F.collect_set(F.when(short, F.col("item_id")))), F.array()),
+        "item_classes": (F.array_sort(F.collect_set("item_class")), F.array()),
+    }
+    fields = F.struct(*(value.alias(name) for name, (value, _) in columns.items()))
     return (
         docs.withColumn(key, row_key(id_column, text_column))
-        .join(scratch.keep(found), key, "left")
-        .withColumn("contaminated", F.col(items).isNotNull())
-        .withColumn("item_ids", F.coalesce(items, F.array()))
-        .withColumn("coverage", F.coalesce(coverage, F.lit(0.0)))
-        .drop(key, items, coverage)
+        .join(scratch.keep(found.groupBy(F.col("key").alias(key)).agg(fields.alias(summary))), key, "left")
+        .withColumns({name: F.coalesce(F.col(summary)[name], clean) for name, (_, clean) in columns.items()})
+        .drop(key, summary)
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column: str, text_column: str) -> DataFrame:
-    benchmark = benchmark.select("item_id", "text").distinct()
-    lengths = annotate(benchmark, text_of("text"), {"tokens": "int"}, _count_tokens)
-    items_by_width = dict(lengths.groupBy(F.least("tokens", F.lit(overlap.window))).count().collect())
-    if skipped := sum(count for width, count in items_by_width.items() if not overlap.masks_for(width)):
-        warnings.warn(f"{skipped} benchmark item(s) too short to search for; see unsearchable_items", stacklevel=3)
-
+def _overlaps(
+    docs: DataFrame, benchmark: DataFrame, scratch: Scratch, overlap: Overlap, id_column: str, text_column: str
+) -> DataFrame:
+    items, width = _item_seeds(benchmark, scratch, overlap), F.col("width")
+    uses = items.select("width", "crowded").distinct().collect()
     # The corpus is hashed only with the masks that some item needs.
-    masks = sorted({mask for width in items_by_width for mask in overlap.masks_for(width)})
-    items = _seeds(benchmark, "item_id", "text", overlap, masks)
-    hits = _seeds(docs, id_column, text_column, overlap, masks, _seed_filter(items))
-    items = items.toDF("item", "seed", "item_position", "item_tokens", "item_around")
+    masks = sorted({mask for use in uses for mask in overlap.masks_for(use.width)})
+    hits = scratch.keep(_seeds(docs, id_column, text_column, overlap, masks, build_filter(items.select("seed"))))
+    windows = _compared_windows(hits, items.where(~F.col("crowded")), overlap)
+    if any(use.crowded for use in uses):
+        windows = windows.union(_pattern_windows(hits, items, overlap))
+
+    spans = windows.groupBy("key", "item", "item_class", "item_tokens", "width").agg(
+        F.min("first_start").alias("first_token"),
+        (F.max("last_start") + width - 1).alias("last_token"),
+        F.array_sort(F.collect_set("item_start")).alias("starts"),
+    )
+    newly_covered = F.transform("starts", lambda start, place: F.least(width, start - F.get("starts", place - 1)))
+    coverage = F.aggregate(newly_covered, F.lit(0), lambda total, tokens: total + tokens) / F.col("item_tokens")
+    short = width < min(overlap.min_tokens, overlap.window)
+    return spans.withColumns({"item_id": F.col("item.id"), "coverage": coverage, "short": short})
+
+
+def _item_seeds(benchmark: DataFrame, scratch: Scratch, overlap: Overlap) -> DataFrame:
+    """The benchmark's ``_seeds``, each with the ``width`` of its item's windows and whether it is ``crowded``."""
+    masks = sorted({mask for width in range(overlap.window + 1) for mask in overlap.masks_for(width)})
+    seeds = scratch.keep(_seeds(benchmark.select("item_id", "text").distinct(), "item_id", "text", overlap, masks))
+    crowded = seeds.groupBy(F.col("seed").alias("crowded_seed")).count().where(F.col("count") > overlap.crowd)
+    added = {"width": F.least("tokens", F.lit(overlap.window)), "crowded": F.col("count").isNotNull()}
+    # A null-safe join gets shuffles of its own, so adaptive execution can split a hot seed.
+    marked = seeds.join(crowded, F.col("seed").eqNullSafe(F.col("crowded_seed")), "left").withColumns(added)
+    return scratch.keep(marked.drop(*crowded.columns))
+
+
+def _compared_windows(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The overlapping windows around seeds that few items have, compared token by token."""
+    renamed = {"key": "item", **{name: f"item_{name}" for name in ("position", "tokens", "around")}}
     position, item_position, item_tokens = F.col("position"), F.col("item_position"), F.col("item_tokens")
     width, zero, one = F.col("width"), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
 
     # One bit for each token around a hit, set where the document and the item differ.
     unequal = F.reverse(F.zip_with("around", "item_around", lambda a, b: F.when(a == b, 0).otherwise(1)))
     joined = (
-        hits.join(items, "seed")
-        .withColumn("width", F.least(F.lit(overlap.window), item_tokens))
+        hits.join(items.withColumnsRenamed(renamed), "seed")
         .withColumn("allowed", F.floor(overlap.substitutions * width / overlap.window))
         .withColumn("differing", F.aggregate(unequal, zero, lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit)))
     )
@@ -175,19 +215,55 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column
         in_window = from_start.bitwiseAND(F.call_function("shiftleft", one, width) - 1)
         return fits & (F.bit_count(in_window) <= F.col("allowed"))
 
-    backs = F.sequence(F.lit(0), F.least(F.lit(overlap.lead), position, item_position))
-    spans = (
-        joined.withColumn("back", F.explode(F.filter(backs, is_overlap)))
-        .groupBy("key", "item", "item_tokens", "width")
-        .agg(
-            F.min(position - F.col("back")).alias("first_token"),
-            (F.max(position - F.col("back")) + width - 1).alias("last_token"),
-            F.array_sort(F.collect_set(item_position - F.col("back"))).alias("starts"),
-        )
+    backs, back = F.sequence(F.lit(0), F.least(F.lit(overlap.lead), position, item_position)), F.col("back")
+    starts = {"first_start": position - back, "last_start": position - back, "item_start": item_position - back}
+    windows = joined.withColumn("back", F.explode(F.filter(backs, is_overlap))).withColumns(starts)
+    return windows.withColumn("item_class", F.lit(None).cast("bigint")).select(_WINDOWS)
+
+
+def _pattern_windows(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The overlapping windows around crowded seeds. A document's pattern meets a few items, or one class."""
+    crowded = items.where(F.col("crowded")).select("seed", "width").distinct()
+    held = _patterns(hits.join(crowded, "seed"), overlap).groupBy("key", "pattern")
+    held = held.agg(F.min("start").alias("first_start"), F.max("start").alias("last_start"))
+    apart = {name: F.when(F.isnull("item_class"), F.col(name)) for name in ("item", "item_tokens", "starts")}
+    wanted = _item_patterns(items, overlap).withColumns(apart).distinct()
+    return held.join(wanted, "pattern").withColumn("item_start", F.explode_outer("starts")).select(_WINDOWS)
+
+
+def _item_patterns(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Where each ``item`` has each ``pattern``. The ``item_class`` of a crowded one is a hash of all its items."""
+    patterns = _patterns(items.where(F.col("crowded")), overlap)
+    held = patterns.groupBy("pattern", "width", F.col("key").alias("item"), F.col("tokens").alias("item_tokens"))
+    held = held.agg(F.collect_set("start").alias("starts"))
+    members = F.when(F.count("*") > overlap.crowd, F.bit_xor(F.xxhash64("item")))
+    classes = held.groupBy(F.col("pattern").alias("shared")).agg(members.alias("item_class"))
+    return held.join(classes, F.col("pattern").eqNullSafe(F.col("shared"))).drop("shared")
+
+
+def _patterns(seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """The ``start`` of every window that holds one of the seeds, with each ``pattern`` of that window."""
+    position, width, back = F.col("position"), F.col("width"), F.col("back")
+    windows = (
+        seeds.withColumn("back", F.explode(F.sequence(F.lit(0), F.least(F.lit(overlap.lead), position))))
+        .where(position - back + width <= F.col("tokens"))
+        .withColumns({"start": position - back, "window": F.slice("around", overlap.lead - back + 1, width)})
+        .select("key", "tokens", "width", "start", "window")
+        .distinct()
+    )
+    choices = [
+        list(combinations(range(size), overlap.substitutions * size // overlap.window))
+        for size in range(overlap.window + 1)
+    ]
+    # A window's hash combines a term for each token, so combining a term again takes its token out.
+    whole = F.aggregate("terms", F.lit(0).cast("bigint"), lambda hashed, term: hashed.bitwiseXOR(term))
+    pattern = F.aggregate("ignored", "whole", lambda hashed, place: hashed.bitwiseXOR(F.col("terms")[place]))
+    return (
+        windows.withColumn("terms", F.transform("window", lambda token, place: F.xxhash64(width, place, token)))
+        .withColumn("whole", whole)
+        .withColumn("ignored", F.explode(constant(choices, "array<array<array<int>>>")[width]))
+        .select("key", "tokens", "width", "start", pattern.alias("pattern"))
     )
-    newly_covered = F.transform("starts", lambda start, place: F.least(width, start - F.get("starts", place - 1)))
-    covered = F.aggregate(newly_covered, F.lit(0), lambda total, tokens: total + tokens)
-    return spans.withColumns({"item_id": F.col("item.id"), "coverage": covered / item_tokens})
 
 
 def _seeds(
@@ -216,7 +292,7 @@ def _seed_batches(
         tokens, bounds = token_hashes(piece["text"].to_pylist())
         for mask in masks:
             seeds = spaced_hashes(tokens, mask)
-            starts = np.arange(len(seeds)) if wanted is None else _passing(seeds, wanted.value)
+            starts = np.arange(len(seeds)) if wanted is None else passing(seeds, wanted.value)
             rows = owners(bounds, starts)
             inside = starts + len(mask) <= bounds[rows + 1]
             if wanted is None:
@@ -242,26 +318,3 @@ def spaced_hashes(tokens: np.ndarray, mask: str) -> np.ndarray:
         seeds *= GOLDEN_64
         seeds += tokens[offset : offset + len(seeds)]
     return seeds
-
-
-def _seed_filter(items: DataFrame) -> Broadcast:
-    """A Bloom filter of the benchmark's seeds, which keeps nearly all the corpus's seeds out of the shuffle.
-
-    A seed's low bits choose a word, and three groups of its high bits each set one bit there.
-    """
-    size = min(MAX_FILTER_WORDS, 4 << items.count().bit_length())
-    places = [F.shiftrightunsigned("seed", shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    used = (
-        items.groupBy(F.col("seed").bitwiseAND(size - 1).alias("word"))
-        .agg(F.bit_or(first.bitwiseOR(second).bitwiseOR(third)).alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(size, np.int64)
-    words[used["word"].to_numpy()] = used["bits"].to_numpy()
-    return items.sparkSession.sparkContext.broadcast(words.view(np.uint64))
-
-
-def _passing(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
-    word = words.take((seeds & len(words) - 1).view(np.int64))
-    return (word >> (seeds >> 46 & 63) & word >> (seeds >> 52 & 63) & word >> (seeds >> 58) & 1).nonzero()[0]

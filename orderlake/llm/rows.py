@@ -1,5 +1,6 @@
 """How the operators read a table of texts and hand it to NumPy, a bounded slice at a time."""
 
+import json
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from uuid import uuid4
@@ -34,6 +35,11 @@ def row_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def constant(value: list, sql_type: str) -> Column:
+    """A large literal, sent as one string and parsed once while the query is planned."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), sql_type)
+
+
 def spare_name() -> str:
     """A name for a working column that no column of the caller has."""
     return f"_{uuid4().hex}"

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 import regex
 
-from orderlake.llm import contamination
+from orderlake.llm import bloom, contamination
+from orderlake.llm.contamination import Overlap
 from orderlake.sinks.scratch import Scratch
 from tests.llm.corpus import column, numbered, prose, table, with_clashes
 
@@ -37,6 +38,11 @@ def flags(spark, texts, items):
     return column(result, "contaminated")
 
 
+def overlaps(docs, benchmark, **options):
+    found = contamination.benchmark_overlaps(docs, benchmark, Scratch(docs.sparkSession), Overlap(**options))
+    return sorted(row[:5] for row in found.collect())
+
+
 def test_two_substitutions_are_caught_wherever_they_fall_and_three_are_not(spark):
     item = [f"word{n}" for n in range(13)]
     edits = [*combinations(range(13), 2), *combinations(range(13), 3)]
@@ -44,16 +50,58 @@ def test_two_substitutions_are_caught_wherever_they_fall_and_three_are_not(spark
     assert flags(spark, texts, [(0, " ".join(item))]) == [len(edit) == 2 for edit in edits]
 
 
-@pytest.mark.parametrize("filter_words", [1, contamination.MAX_FILTER_WORDS], ids=["overfull filter", "roomy filter"])
+@pytest.mark.parametrize("filter_words", [1, bloom.MAX_FILTER_WORDS], ids=["overfull filter", "roomy filter"])
 def test_overlaps_equal_those_of_every_alignment(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(contamination, "MAX_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(bloom, "MAX_FILTER_WORDS", filter_words)
     chance, items, texts = random.Random(0), [prose(("item", n), 13 + 6 * n) for n in range(6)] + ["la " * 20], []
     for n in range(150):
         copied = chance.choice(items).split()[chance.randint(0, 4) : chance.randint(10, 45)]
         edited = [word if chance.random() < 0.85 else "changed" for word in copied]
         texts.append(" ".join([prose(n, chance.choice([0, 9])), *edited, prose(-n, chance.choice([0, 9]))]))
-    found = contamination.benchmark_overlaps(numbered(spark, texts), benchmark_of(spark, enumerate(items))).collect()
-    assert 40 < len(found) < 140 and sorted(map(tuple, found)) == brute_force(texts, items)
+    found = overlaps(numbered(spark, texts), benchmark_of(spark, enumerate(items)))
+    assert 40 < len(found) < 140 and found == brute_force(texts, items)
+
+
+def test_classes_and_their_members_give_every_overlap_with_shared_wording(spark):
+    chance, lines, texts = random.Random(1), [prose("long line", 16), prose("short line", 9), ""], []
+    items = [f"{lines[n % 3]} {prose(n, 14)}" for n in range(12)] + ["la " * 30]
+    for n in range(120):
+        copied = chance.choice(items).split()[chance.randint(0, 8) : chance.randint(12, 30)]
+        texts.append(" ".join([*(word if chance.random() < 0.9 else "changed" for word in copied), prose(-n, 3)]))
+    docs, benchmark = numbered(spark, texts), benchmark_of(spark, enumerate(items))
+    found = contamination.benchmark_overlaps(docs, benchmark, Scratch(spark), Overlap(crowd=2)).collect()
+    members = contamination.item_classes(benchmark, Scratch(spark), Overlap(crowd=2)).collect()
+    listed = {(row.doc_id, row.item_id) for row in found if row.item_class is None}
+    classed = {(row.doc_id, item) for row in found for item_class, item in members if item_class == row.item_class}
+    expected = brute_force(texts, items)
+    assert classed - listed and listed - classed and listed | classed == {overlap[:2] for overlap in expected}
+    # The repetitive item crowds its own seeds, and still gets exact positions and coverage.
+    assert sorted(row[:5] for row in found if row.item_id == 12) == [row for row in expected if row[1] == 12] != []
+
+
+def test_a_line_that_all_items_and_documents_share_gives_one_row_per_document(spark):
+    line = prose("instruction", 20)
+    items = [(n, f"{line} " + " ".join(f"item{n}word{place}" for place in range(6))) for n in range(1000)]
+    docs = numbered(spark, [f"{line} {prose(n, 6)}" for n in range(1000)])
+    found = contamination.benchmark_overlaps(docs, benchmark_of(spark, items), Scratch(spark))
+    rows = found.collect()
+    assert len(rows) == 1000 and len({row.item_class for row in rows} - {None}) == 1
+    assert most_joined_rows(found) < 2000 * 13 * 78
+
+
+def most_joined_rows(result):
+    """The greatest number of rows that any join of an executed query gave."""
+    store = result.sparkSession._jsparkSession.sharedState().statusStore()
+    result.sparkSession.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    execution = store.executionsList().last().executionId()
+    values, nodes, most = store.executionMetrics(execution), store.planGraph(execution).allNodes(), 0
+    counts = dict(regex.findall(r"(\d+) -> ([\d,]+)\|", values.mkString("|") + "|"))
+    for node in (nodes.apply(place) for place in range(nodes.size())):
+        if "Join" in node.name():
+            (metric,) = regex.findall(r"number of output rows,(\d+)", node.metrics().toString())
+            most = max(most, int(counts.get(metric, "0").replace(",", "")))
+    assert most
+    return most
 
 
 def test_case_and_punctuation_do_not_hide_an_item_at_the_end_of_a_long_text(spark):
@@ -65,11 +113,11 @@ def test_case_and_punctuation_do_not_hide_an_item_at_the_end_of_a_long_text(spar
 def test_an_overlap_never_spans_two_documents(spark):
     words = prose(4, 20).split()
     docs = numbered(spark, [" ".join(words[:10]), " ".join(words[10:])]).coalesce(1)
-    assert contamination.benchmark_overlaps(docs, benchmark_of(spark, [(0, " ".join(words))])).collect() == []
+    assert overlaps(docs, benchmark_of(spark, [(0, " ".join(words))])) == []
 
 
 def test_short_items_may_differ_in_proportion_to_their_length(spark):
-    items, texts, expected = {size: [f"item{size}word{n}" for n in range(size)] for size in range(5, 14)}, [], []
+    items, texts, expected = {size: [f"item{size}word{n}" for n in range(size)] for size in range(1, 14)}, [], []
     for size, item in items.items():
         allowed = 0 if size < 7 else 1 if size < 13 else 2
         for edit in (edit for changes in range(3) for edit in combinations(range(size), changes)):
@@ -78,17 +126,16 @@ def test_short_items_may_differ_in_proportion_to_their_length(spark):
                 expected.append((len(texts), size, len(before), len(before) + size - 1, 1.0))
             texts.append(" ".join(before + ["other" if n in edit else word for n, word in enumerate(item)]))
     benchmark = benchmark_of(spark, [(size, " ".join(item)) for size, item in items.items()])
-    assert sorted(map(tuple, contamination.benchmark_overlaps(numbered(spark, texts), benchmark).collect())) == expected
+    assert overlaps(numbered(spark, texts), benchmark) == expected
 
 
-def test_short_items_must_occur_whole_and_tiny_ones_are_reported(spark):
+def test_short_items_must_occur_whole_and_tiny_ones_are_listed_apart(spark):
     short, tiny = "one two three four five six seven eight nine", "what is the answer"
-    texts = [f"so {short}.", short.replace("nine", "ten"), short.removesuffix(" nine"), tiny]
-    items = [(0, short), (1, tiny), (2, None)]
-    with pytest.warns(UserWarning, match="2 benchmark item"):
-        assert flags(spark, texts, items) == [True, True, False, False]
-    reported = contamination.unsearchable_items(benchmark_of(spark, items)).collect()
-    assert sorted(map(tuple, reported)) == [(1, tiny, 4), (2, None, 0)]
+    texts = [f"so {short}.", short.replace("nine", "ten"), short.removesuffix(" nine"), f"{tiny}? Paris!", "what is"]
+    items = benchmark_of(spark, [(0, short), (1, tiny), (2, None), (3, "paris")])
+    result = contamination.flag_contaminated(numbered(spark, texts), items, Scratch(spark))
+    assert column(result, "contaminated") == [True, True, False, False, False]
+    assert column(result, "short_item_ids") == [[], [], [], [1, 3], []]
 
 
 def test_odd_rows_are_judged_by_their_own_texts(spark):
@@ -110,7 +157,7 @@ def test_empty_tables(spark):
 
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask survives"):
-        contamination.Overlap(masks=("1111111",))
+        Overlap(masks=("1111111",))
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample):
