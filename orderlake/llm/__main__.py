@@ -46,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.add_argument("out", help="a new folder for the result")
         options.set_defaults(query=query)
     args = parser.parse_args(argv)
+    if args.query is pii.pseudonymised_texts:
+        pii.require_secret_key()
     args.query(build_session(), args.folder).write.parquet(args.out)
 
 

@@ -49,16 +49,27 @@ SCRIPTS = {
     ),
 }
 
-# The most common Chinese surnames, and the forms of address that follow one.
+# The most common Chinese surnames, the forms of address that follow a name, and characters of given names.
 HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑"
-HAN_TITLES = ("先生", "女士", "小姐")
+HAN_TITLES = {"先生": "male_name", "女士": "female_name", "小姐": "female_name"}
+HAN_GIVEN = {"female_name": "芳娜敏静丽艳娟霞秀英兰婷玲梅萍", "male_name": "伟强磊军勇杰涛超刚辉鹏峰斌浩宇"}
 
 # Forms of address before a name, by the kind of given name they imply.
 TITLES = {
     "female_name": ("Mrs", "Ms", "Mme", "Mlle", "Madame", "Frau", "Sra", "Srta", "Señora", "г-жа", "κυρία"),
     "male_name": ("Mr", "Sir", "Monsieur", "Herr", "Herrn", "Sr", "Señor", "г-н", "κύριος"),
-    "surname": ("Dr", "Dra", "Prof"),
+    "given_name": ("Dr", "Dra", "Prof"),
 }
 
+# Words that make a run of capitalised words the name of a place or an organisation.
+PLACE_WORDS = frozenset(
+    "airport avenue bank church city college company corporation county fort foundation hospital hotel inc "
+    "institute island lake las los ltd mount museum new north port republic river road saint san santa school "
+    "south square street são united university".split()
+)
+
+# Words that come before the name of a thing, as in "the Apache License", but not before that of a person.
+DETERMINERS = "a an the this our your der die das ein eine le la les un une el los las una".split()
+
 # Endings by which Russian and Greek surnames show gender and case.
 SURNAME_ENDING = r"(?:[оеё]в|ин)(?:а|у|ой|ым|е)?|ск(?:ий|ая|ого|ой|ому|ую|им)|ο[ςυ]|[ηα]ς?"

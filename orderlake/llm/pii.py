@@ -16,23 +16,29 @@ from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.names import HAN_SURNAMES, HAN_TITLES, SCRIPTS, SURNAME_ENDING, TITLES, Script
+from orderlake.llm.names import HAN_GIVEN, HAN_SURNAMES, SCRIPTS, Script
+from orderlake.llm.people import find_uses, known_names, name_filter
 from orderlake.llm.rows import annotate, spare_name, text_of
 from orderlake.sinks.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+KEY_VARIABLE = "ORDERLAKE_SURROGATE_KEY"
 DEMO_KEY = b"demo-key"
 MAX_ATTEMPTS = 64
 
+# The kind of a mention that may be a name. The corpus decides whether it is one, and of which kind.
+NAME = "name"
+
 _ENTITY = ["kind", "value"]
-_MENTIONS = "array<struct<start: int, stop: int, kind: string, value: string>>"
+_MENTIONS = "array<struct<start: int, stop: int, kind: string, value: string, certain: boolean>>"
 _SPANS = "array<struct<start: int, stop: int, kind: string>>"
 
 
@@ -44,48 +50,68 @@ def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key() -> bytes:
-    """The key in ``ORDERLAKE_SURROGATE_KEY``, or else, with a warning, one that is no secret."""
-    if key := os.environ.get("ORDERLAKE_SURROGATE_KEY"):
+    """The key in ``ORDERLAKE_SURROGATE_KEY``, or else, with a warning, one that is no secret and only fit for trials."""
+    if key := os.environ.get(KEY_VARIABLE):
         return key.encode()
-    log.warning("ORDERLAKE_SURROGATE_KEY is not set, so anyone can recompute the surrogates")
+    log.warning("%s is not set, so anyone can recompute the surrogates", KEY_VARIABLE)
     return DEMO_KEY
 
 
+def require_secret_key() -> None:
+    """Stop a command that would otherwise write surrogates which anyone can recompute."""
+    if surrogate_key() == DEMO_KEY:
+        raise SystemExit(f"set the environment variable {KEY_VARIABLE} to a secret")
+
+
 def replace_personal_data(docs: DataFrame, key: bytes, scratch: Scratch, text_column: str = "text") -> DataFrame:
     """Rewrite the text column, and add ``surrogates``: the ``start``, ``stop`` and ``kind`` of each in the new text.
 
     A column of that name is replaced. Every row gives one row, and repeated rows give equal ones; no id
-    is needed. A text without personal data, also a null or empty one, is returned as it is, and an empty
-    table stays empty. The same key and corpus always give the same result.
+    is needed. A text of any length is scanned whole. One without personal data, also a null or empty one, is
+    returned as it is, and an empty table stays empty. The same key and corpus always give the same result.
 
-    ``docs`` is read twice, so that only the rows with personal data are stored and shuffled. Their
-    originals are gone from scratch space when this returns.
+    A name that any text introduces is replaced in all of them. One that is also an everyday word, as in
+    "Mr. Brown", is replaced only in the texts that introduce it.
+
+    ``docs`` is read twice to learn the names and twice to rewrite, so that only the rows with personal data
+    are stored and shuffled. Their originals are gone from scratch space when this returns.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
     # Numbered names let any columns pass through Parquet and past the working columns.
     numbered = [f"column_{place}" for place in range(len(docs.columns))]
     text = numbered[[name.lower() for name in docs.columns].index(text_column.lower())]
-    added = {"mentions": _MENTIONS}
-    scanned = annotate(docs.toDF(*numbered), text_of(text), added, lambda texts: [find_mentions(texts)])
     with Scratch(docs.sparkSession) as private:
+        rows = docs.toDF(*numbered)
+        names = known_names(rows.select(text_of(text).alias("text")), private)
+        wanted, added = name_filter(names), {"mentions": _MENTIONS}
+        scanned = annotate(rows, text_of(text), added, lambda texts: [find_mentions(texts, wanted.value)])
         affected = scanned.where(F.size("mentions") > 0)
         affected = private.keep(affected.withColumn("row", F.monotonically_increasing_id()))
-        mentions = affected.select("row", F.inline("mentions"))
-        assigned = assign_surrogates(mentions.select(*_ENTITY), key, private)
-        edits = (
-            mentions.join(assigned, _ENTITY, "left")
-            .groupBy("row")
-            .agg(F.array_sort(F.collect_list(F.struct("start", "stop", "kind", "surrogate"))).alias("edits"))
-        )
+        edited = affected.join(_edits(affected.select("row", F.inline("mentions")), names, key, private), "row", "left")
         source = F.struct(text_of(text).alias("text"), "edits")
-        rewritten = annotate(affected.join(edits, "row"), source, {text: "string", "spans": _SPANS}, _rewrite)
+        rewritten = annotate(edited, source, {text: "string", "spans": _SPANS}, _rewrite)
         changed = scratch.keep(rewritten.select(*numbered, "spans"))
     unchanged = scanned.where(F.size("mentions") == 0).select(*numbered, F.array().cast(_SPANS))
     spans = spare_name()
     return changed.union(unchanged).toDF(*docs.columns, spans).withColumn("surrogates", F.col(spans)).drop(spans)
 
 
+def _edits(mentions: DataFrame, names: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
+    """For each ``row``, the spans of the mentions that the corpus bears out, with their kinds and surrogates."""
+    entities = mentions.where(F.col("kind") != NAME).select(*_ENTITY).unionByName(names.select(*_ENTITY))
+    assigned = assign_surrogates(entities, key, scratch).join(names, _ENTITY, "left")
+    found_as = F.when(F.col("everyday").isNotNull(), NAME).otherwise(F.col("kind"))
+    edit = F.struct("start", "stop", "kind", F.col("surrogate").alias("value"))
+    return (
+        mentions.withColumnRenamed("kind", "found_as")
+        .join(assigned.withColumn("found_as", found_as), ["found_as", "value"])
+        .where(F.col("certain") | ~F.col("everyday"))
+        .groupBy("row")
+        .agg(F.array_sort(F.collect_list(edit)).alias("edits"))
+    )
+
+
 def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``value``.
 
@@ -100,13 +126,14 @@ def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Data
         proposals = annotate(waiting, F.struct(*_ENTITY), added, partial(_propose_all, key=key, attempt=attempt))
         # The lowest claim wins: a surrogate already given, a common name, a real value, any other proposal.
         proposed = proposals.withColumn("precedence", F.when(F.col("common"), 1).otherwise(3)).drop("common")
-        taken = real.select("kind", F.col("value").alias("surrogate"), F.lit(2).alias("precedence"))
+        taken = real.select(F.col("value").alias("surrogate"), F.lit(2).alias("precedence"))
         for given in settled:
-            taken = taken.unionByName(given.select("kind", "surrogate", F.lit(0).alias("precedence")))
+            taken = taken.unionByName(given.select("surrogate", F.lit(0).alias("precedence")))
         winners = (
             proposed.unionByName(taken, allowMissingColumns=True)
-            .groupBy("kind", "surrogate")
-            .agg(F.min(F.struct("precedence", "value"))["value"].alias("value"))
+            .groupBy("surrogate")
+            .agg(F.min(F.struct("precedence", *_ENTITY)).alias("claim"))
+            .select("claim.kind", "claim.value", "surrogate")
             .where(F.col("value").isNotNull())
         )
         settled.append(scratch.keep(winners))
@@ -124,7 +151,7 @@ def _rewrite(rows: pa.StructArray) -> tuple[list[str], list[list]]:
     texts, spans = [], []
     for row in rows.to_pylist():
         old, pieces, placed, position, growth = row["text"], [], [], 0, 0
-        for start, stop, kind, surrogate in map(dict.values, row["edits"]):
+        for start, stop, kind, surrogate, _ in _without_overlaps([Mention(**edit) for edit in row["edits"] or ()]):
             new = written_like(old[start:stop], kind, surrogate)
             pieces += [old[position:start], new]
             placed.append((start + growth, start + growth + len(new), kind))
@@ -144,15 +171,22 @@ class Mention(NamedTuple):
     stop: int
     kind: str
     value: str
+    certain: bool = True
 
 
 NUMBER_KINDS = ("card", "national_id", "phone")
 
+# A run of mailbox characters is tried once, from its start, so it may have any length.
+_EMAIL = regex.compile(
+    r"""(?: \G | (?<![\w.+%'-]) ) [\p{Han}.+%'-]*+
+        (?P<email> [\w.+%'-]++ @ (?:[\w-]++\.)+ [^\W\d_\p{Han}]{2,}+ )""",
+    regex.VERBOSE,
+)
+
 # Each alternative names the part to replace. Country codes and the names of secrets lie outside it.
 _STRUCTURED = regex.compile(
     r"""(?<![A-Za-z0-9]) (?:
-        (?<![^\W\p{Han}]) (?P<email> [^\W\p{Han}][\w.+%'-]{0,127}+ @ (?:[\w-]{1,63}+\.){1,8} [^\W\d_\p{Han}]{2,24}+ )
-      | (?i: token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key ) \w{0,20}+ ["']? [ ]?[:=][ ]? ["']?
+        (?i: token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key ) \w{0,20}+ ["']? [ ]?[:=][ ]? ["']?
         (?P<secret> (?=[A-Za-z_+/=-]{0,256}+[0-9]) [A-Za-z0-9_+/=-]{8,}+ (?:\.[A-Za-z0-9_-]{8,}+)*+ )
       | (?: AKIA|gh[pousr]_|sk-|sk_live_|xox[abp]-|Bearer[ ] )
         (?P<secret> (?=[A-Za-z_-]{0,256}+[0-9]) [A-Za-z0-9_-]{16,}+ (?:\.[A-Za-z0-9_-]{8,}+)*+ )
@@ -163,6 +197,7 @@ _STRUCTURED = regex.compile(
           | (?P<card> [0-9]{13,19}+ | [0-9]{4} (?:[ -][0-9]{4}){3} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5} )
           | (?P<national_id> [0-9]{3}-[0-9]{2}-[0-9]{4} | [0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2} )
           | (?:\+?1[ .-]?)? (?P<phone> (?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-]) [0-9]{3}[.-][0-9]{4} )
+          | (?<![0-9][ ]) (?P<phone> [2-9][0-9]{2}[ ][2-9][0-9]{2}[ ][0-9]{4} ) (?![ ][0-9])
           | \+ (?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2}) [ .-]?
             (?P<phone> \(?[0-9] (?:\)?[ .-]?\(?[0-9]){6,11} )
           | (?P<phone> \([0-9]{2,4}\)[ ]?[0-9]{3,5}[ -][0-9]{4} | 0[1-9] (?:[ .][0-9]{2}){4} )
@@ -170,38 +205,20 @@ _STRUCTURED = regex.compile(
     regex.VERBOSE,
 )
 
-_GIVEN_NAMES = {
-    name: kind
-    for script in SCRIPTS.values()
-    for kind in ("female_name", "male_name")
-    for name in getattr(script, kind).split()
-}
-_KIND_BY_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles}
-_ANY_GIVEN, _ANY_TITLE = "|".join(map(str.title, _GIVEN_NAMES)), "|".join(_KIND_BY_TITLE)
-_WORD = rf"(?!(?:{_ANY_TITLE})\b)" + r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?\b"
-_PERSON = regex.compile(
-    rf"""\b(?: (?:(?P<title>{_ANY_TITLE})\.?[ ]){{1,3}} (?P<part>{_WORD}) (?:[ ](?P<part>{_WORD}))?
-             | (?:(?P<part>{_ANY_GIVEN})[ ]){{1,2}} (?:\p{{Lu}}\.[ ])? (?:(?:van|von|da|dos)[ ])?
-               (?P<part>{_WORD}) )""",
-    regex.VERBOSE,
-)
-_CAPITALISED = regex.compile(rf"\b(?:{_WORD}|\p{{Lu}}{{2,30}}+\b)")
-_HAN_PERSON = regex.compile(f"[{HAN_SURNAMES}](?={'|'.join(HAN_TITLES)})")
-_STEM = regex.compile(f"(.{{2,}}?)(?:{SURNAME_ENDING})?")
-
 # Cheap conditions that every match above meets, for an engine that scans at the speed of memory.
 _STRUCTURED_HINT = r"[0-9@]|:[A-Fa-f]*:"
-_PERSON_HINT = rf"(?:{_ANY_GIVEN}) |(?:{_ANY_TITLE})\.? |{'|'.join(HAN_TITLES)}"
 _HINTED_LINE = regex.compile(r"^[^\n0-9@:]*+[0-9@:].*+", regex.MULTILINE)
 
 
-def find_mentions(texts: pa.Array) -> list[list[Mention]]:
-    """The mentions in each text, in order and without overlaps."""
+def find_mentions(texts: pa.Array, names: np.ndarray | None = None) -> list[list[Mention]]:
+    """The mentions in each text: all that a pattern finds, and the words that pass a ``name_filter``."""
     found = [[] for _ in range(len(texts))]
-    for finder, hint in ((_structured, _STRUCTURED_HINT), (_people, _PERSON_HINT)):
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
-            found[row] += finder(texts[row].as_py())
-    return [_without_overlaps(mentions) for mentions in found]
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _STRUCTURED_HINT)).to_pylist():
+        found[row] = _without_overlaps(list(_structured(texts[row].as_py())))
+    if names is not None and names.any():
+        for mentions, uses in zip(found, find_uses(texts, names), strict=True):
+            mentions += (Mention(kind=NAME, **use._asdict()) for use in uses)
+    return found
 
 
 def _without_overlaps(mentions: list[Mention]) -> list[Mention]:
@@ -225,7 +242,8 @@ def iban_remainder(account: str) -> int:
 
 def _structured(text: str) -> Iterator[Mention]:
     for line in _HINTED_LINE.finditer(text):
-        for match in _STRUCTURED.finditer(text, *line.span()):
+        patterns = (_EMAIL, _STRUCTURED) if "@" in line[0] else (_STRUCTURED,)
+        for match in (match for pattern in patterns for match in pattern.finditer(text, *line.span())):
             kind = match.lastgroup
             if value := _canonical(kind, match[kind]):
                 yield Mention(*match.span(kind), kind, value)
@@ -252,29 +270,6 @@ def _canonical(kind: str, written: str) -> str | None:
     return written.lower() if kind == "email" else written
 
 
-def _people(text: str) -> Iterator[Mention]:
-    """Names are learned from full or titled mentions, and then found wherever the text uses them alone."""
-    kinds = {}
-    for person in _PERSON.finditer(text):
-        parts = [part.lower() for part in person.captures("part")]
-        implied = [_KIND_BY_TITLE[title] for title in person.captures("title")[:1] if len(parts) > 1]
-        for part, kind in zip(parts, implied + ["surname"] * len(parts), strict=False):
-            kinds.setdefault(part, _GIVEN_NAMES.get(part, kind))
-    stems = {_stem(part) for part, kind in kinds.items() if kind == "surname"}
-    for word in _CAPITALISED.finditer(text) if kinds else ():
-        name = word[0].lower()
-        if kinds.get(name, "surname") != "surname":
-            yield Mention(*word.span(), kinds[name], name)
-        elif (stem := _stem(name)) in stems:
-            yield Mention(word.start(), word.end() - len(name) + len(stem), "surname", stem)
-    for surname in _HAN_PERSON.finditer(text):
-        yield Mention(*surname.span(), "surname", surname[0])
-
-
-def _stem(surname: str) -> str:
-    return _STEM.fullmatch(surname)[1]
-
-
 # Inventing a stand-in for one entity, and writing it the way the original was written.
 
 # After this many collisions a format is taken to be crowded, and each further attempt adds a character.
@@ -332,6 +327,9 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> tuple[str, bool]
         return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}", False
     if kind == "secret":
         return dice.scramble(value + "0" * extra), False
+    if value[0] in HAN_SURNAMES:
+        given = "".join(dice.pick(HAN_GIVEN[kind]) for _ in range(len(value) - 1 + extra))
+        return propose(key, "surname", value[0], attempt)[0] + given, False
     return _name(dice, kind, value, attempt), False
 
 
