@@ -3,7 +3,7 @@
 After Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text features" (2010).
 A page is a flat list of text blocks. A decision tree tells content from boilerplate by the number of
 words and the link density of a block and its two neighbours, and by what the markup says of its place.
-A class or id that sounds like furniture is one more feature, which the counts can overrule.
+How surely a class or id names furniture is one more feature. One tree is grown over all of them.
 """
 
 import re
@@ -37,7 +37,7 @@ def block_features(blocks: Mapping[str, Sequence]) -> dict[str, np.ndarray]:
     own = {"words": words, "link_density": np.asarray(blocks["linked_words"]) / np.maximum(words, 1)}
     first, heading = changes(np.asarray(blocks["page"])), np.asarray(blocks["heading"])
     return (
-        {zone: zones == zone for zone in ZONES}
+        {zone: zones == zone for zone in ZONES if zone not in ("article", "main")}
         | {"furniture_name": np.asarray(blocks["furniture_name"], float)}
         | own
         | {f"previous_{name}": np.where(first, 0, np.roll(values, 1)) for name, values in own.items()}
@@ -47,7 +47,7 @@ def block_features(blocks: Mapping[str, Sequence]) -> dict[str, np.ndarray]:
 
 
 def train_tree(
-    labelled: DataFrame | None = None, depth: int = 6, min_leaf: int = 2, max_blocks: int = 100_000
+    labelled: DataFrame | None = None, depth: int = 12, min_leaf: int = 2, max_blocks: int = 100_000
 ) -> Split | bool:
     """Learn from labelled blocks, by default the hand-labelled page layouts in ``labelled_blocks.csv``.
 
@@ -63,19 +63,7 @@ def train_tree(
     if len(table) > max_blocks:
         raise ValueError(f"a tree is trained on at most {max_blocks} blocks")
     blocks = table.to_pydict()
-    features, content, tree = block_features(blocks), np.array(blocks["content"], bool), False
-    named = (features["furniture_name"] > 0) & ~features["furniture"]
-
-    def grown_on(rows: np.ndarray) -> Split | bool:
-        return grow_tree({name: values[rows] for name, values in features.items()}, content[rows], depth, min_leaf)
-
-    # The same counts mean different things in different zones, so each zone has a branch of its own.
-    for zone in (zone for zone in reversed(ZONES) if (features[zone] & ~named).any()):
-        tree = Split(zone, 0.5, tree, grown_on(features[zone] & ~named))
-    # Blocks named like furniture are few. They share one branch, which weighs name, zone and counts alike.
-    if named.any():
-        tree = Split("furniture_name", 0.0, tree, Split("furniture", 0.5, grown_on(named), tree))
-    return tree
+    return grow_tree(block_features(blocks), np.array(blocks["content"], bool), depth, min_leaf)
 
 
 def main_texts(pages: Sequence[str], tree: Split | bool) -> list[str]:
@@ -113,11 +101,15 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
 # The attributes that say what an element is for, and the words in them that matter.
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
+# Adverts, notices and reader comments are inserted into articles, and read like prose.
+_INSERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising comment comments consent cookie cookies disqus gdpr modal "
+    "newsletter notice popup promo replies reply signup sponsor sponsored subscribe".split()
+)
+_FURNITURE_NAMES = _INSERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs byline complementary contentinfo copyright dialog foot footer header masthead "
+    "menu nav navbar navigation pager pagination recommended related search share sharing side sidebar social tags "
+    "toolbar widget".split()
 )
 # Words for a box's shape, place or owner, which do not change what the rest of its name says.
 _LAYOUT_NAMES = frozenset(
@@ -128,6 +120,9 @@ _LAYOUT_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
+# With fewer words outside its furniture than this, a page has its article somewhere inside.
+_FEW_WORDS = 20
+
 # Comments, declarations, and elements whose content is neither markup nor shown; or else a tag.
 # Whatever is never closed runs to the end of the page, so no part is scanned twice.
 _MARKUP = re.compile(
@@ -161,13 +156,22 @@ class _Element:
     unseen: bool
     furniture: bool
     holds_title: bool
+    holds_story: bool = False
     words: int = 0
+    free_words: int = 0
     furniture_name: float = 0.0
+    insert: bool = False
+    anchor: frozenset[str] = frozenset()
+    first_block: int = 0
+
+
+def _name_words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(name)))
 
 
 def _furniture_share(name: str) -> float:
     """How much of a class or id speaks of furniture: all of ``comment-list``, but half of ``binary-search``."""
-    words = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_NAMES
+    words = _name_words(name) - _LAYOUT_NAMES
     return len(words & _FURNITURE_NAMES) / max(len(words), 1)
 
 
@@ -217,7 +221,7 @@ class _Page:
         if tag in _WITHOUT_END or (tag in _INLINE and not (unseen or self._open[tag])) or source.endswith("/"):
             return
         labels = "" if tag in ("html", "body") else " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
-        names, parent = {tag, *map(str.lower, _NAME_WORD.findall(labels))}, self._stack[-1]
+        names, parent = {tag, *_name_words(labels)}, self._stack[-1]
         roles = {tag, *attributes.get("role", "").lower().split()} & names
         element = _Element(
             tag,
@@ -227,12 +231,17 @@ class _Page:
             unseen=unseen or parent.unseen,
             furniture=tag in _FURNITURE_TAGS or bool(roles & _FURNITURE_NAMES),
             holds_title=tag in ("h1", "main"),
+            holds_story=tag in ("article", "h2", "h3"),
+            first_block=len(self._found),
         )
         # The header of an article holds its title, unlike that of the page.
         if names & _FURNITURE_NAMES == {"header"} and element.mark == 2:
             element.furniture = False
         elif names & _FURNITURE_NAMES:
             element.furniture_name = max(map(_furniture_share, labels.split()), default=0.0)
+            element.insert = bool(names & _INSERT_NAMES)
+            if not _name_words(attributes.get("class", "")) & _FURNITURE_NAMES:
+                element.anchor = _name_words(attributes.get("id", ""))
         self._elements.append(element)
         self._stack.append(element)
         self._open[tag] += 1
@@ -255,17 +264,41 @@ class _Page:
             self._in_link = False
         self._pieces, self._linked_words, self._after_break = [], 0, False
 
-    def blocks(self) -> list[Block]:
-        self._end_block()
+    def _name_strength(self, element: _Element) -> float:
+        """How surely an element's name says furniture. The id of a chapter only tells what the chapter is about."""
+        text, _, _, opener = self._found[element.first_block]
+        titled = bool(opener.heading)
+        is_chapter = element.anchor and (element.tag == "section" or (titled and element.anchor <= _name_words(text)))
+        if element.insert and not (is_chapter and titled and element.furniture_name < 1):
+            return 1.0
+        return min(element.furniture_name, 0.5) if is_chapter else element.furniture_name
+
+    def _mark_furniture(self) -> None:
+        """Hand furniture marks down to what lies inside, except from the boxes that only wrap the article."""
         root, *elements = self._elements
+        for element in self._elements:
+            element.free_words = element.words
+            if element.furniture_name and element.first_block < len(self._found):
+                element.furniture_name = self._name_strength(element)
         for element in reversed(elements):
-            element.parent.words += element.words
-            element.parent.holds_title |= element.holds_title
+            parent = element.parent
+            parent.words += element.words
+            parent.free_words += 0 if element.furniture or element.furniture_name == 1 else element.free_words
+            parent.holds_title |= element.holds_title
+            parent.holds_story |= element.holds_story
         for element in elements:
-            # A form or a "with-sidebar" box around the title and most of the text is only a wrapper.
-            wrapper = element.holds_title and 2 * element.words > root.words
-            element.furniture = element.parent.furniture or (element.furniture and not wrapper)
-            element.furniture_name = max(element.parent.furniture_name, 0.0 if wrapper else element.furniture_name)
+            # A page-wide form or a "with-sidebar" box has most of the text, and the title or the only story.
+            may_wrap = not element.insert and (element.tag == "form" or not element.furniture)
+            has_only_story = may_wrap and element.holds_story and root.free_words < _FEW_WORDS
+            if (element.holds_title or has_only_story) and 2 * element.words > root.words:
+                root.free_words += element.free_words if element.furniture or element.furniture_name == 1 else 0
+                element.furniture, element.furniture_name = False, 0.0
+            element.furniture |= element.parent.furniture
+            element.furniture_name = max(element.parent.furniture_name, element.furniture_name)
+
+    def blocks(self) -> list[Block]:
+        self._end_block()
+        self._mark_furniture()
 
         # A page's marks are trusted only if they cover a fair part of its text, which teasers do not.
         words_by_mark = [0, 0, 0]

@@ -51,6 +51,46 @@ def test_words_and_links_decide_in_a_section_whose_name_sounds_like_furniture(tr
     assert main_text.main_texts([page], tree) == [EXPECTED]
 
 
+@pytest.mark.parametrize("attribute", ["class", "id"])
+@pytest.mark.parametrize(
+    "name", "ad-leaderboard newsletter-cta cookie-law-info comment-respond fb-comments sponsored-message".split()
+)
+def test_an_insert_in_the_article_goes_whatever_else_its_name_says(tree, attribute, name):
+    insert = f'<div {attribute}="{name}"><h3>Look</h3><p>{ASIDE}</p></div>'
+    assert main_text.main_texts([f"<article>{STORY.replace('<h2>', f'{insert}<h2>')}{insert}"], tree) == [EXPECTED]
+
+
+@pytest.mark.parametrize("name", ["search", "navigation", "social", "copyright"])
+def test_a_chapter_may_be_about_furniture(tree, name):
+    pages = [
+        f"<article>{STORY.replace('<h2>', f'<section id={name}><h2>')}</section><div id={name}>{ASIDE}</div>",
+        f"<main>{STORY.replace('<h2>More', f'<div id={name}><h2>{name.title()}')}</div><p class={name}>{ASIDE}",
+    ]
+    assert main_text.main_texts(pages, tree) == [EXPECTED, EXPECTED.replace("More", name.title())]
+
+
+@pytest.mark.parametrize("inner", ["<article>", "<div>"])
+@pytest.mark.parametrize("wrapper", ["<div class=content-sidebar-wrap>", "<form>", "<form><div class=sidebar-wrap>"])
+def test_a_wrapper_needs_no_top_heading(tree, wrapper, inner):
+    page = f"<header><h1>Site</h1></header>{wrapper}{inner}{STORY.replace('h1', 'h2')}<aside>{ASIDE}</aside>"
+    assert main_text.main_texts([page], tree) == [EXPECTED]
+
+
+def test_word_counts_and_neighbours_decide_among_nameless_blocks_of_an_article(tree):
+    link = "<p><a href=x>Another story to read</a></p>"
+    page = f"<article>{STORY}{link}<p>{ASIDE}</p>{link}<p>3 May</p>{link}</article>"
+    assert main_text.main_texts([page, f"<article>{STORY}<h2>More</h2>{link}"], tree) == [
+        f"{EXPECTED}\n\n{ASIDE}",
+        EXPECTED,
+    ]
+
+    labelled = csv.read_csv(Path(main_text.__file__).with_name("labelled_blocks.csv")).to_pydict()
+    for unused in ("words", "previous|next"):
+        features = {name: v for name, v in main_text.block_features(labelled).items() if not re.search(unused, name)}
+        poorer = grow_tree(features, np.array(labelled["content"], bool), 12, 2)
+        assert main_text.main_texts([page], poorer) != main_text.main_texts([page], tree)
+
+
 @pytest.mark.parametrize(
     ("markup", "texts"),
     [
