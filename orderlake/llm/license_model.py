@@ -5,7 +5,6 @@ import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +14,7 @@ from orderlake.llm.learning import descend, softmax
 
 UNKNOWN = "unknown"
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+LONGEST_GRAM = 3
 
 # An n-gram made only of these says nothing, and would make every paragraph of English a candidate.
 _STOP_WORDS = frozenset(
@@ -28,10 +28,10 @@ Labelled = Sequence[tuple[str, str]]
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A multinomial logistic regression on the presence of words and word pairs. The first class is ``UNKNOWN``.
+    """A multinomial logistic regression on the presence of word n-grams. The first class is ``UNKNOWN``.
 
     ``weights`` has a row for each of ``grams``. A family is predicted from ``threshold`` on, and
-    ``templates`` lists for each class the sets of gram numbers that can confirm it.
+    ``templates`` lists for each class the ``shingles`` of each text that can confirm it, as gram numbers.
     """
 
     classes: list[str]
@@ -44,7 +44,15 @@ class LicenseModel:
 
 def word_grams(paragraph: str) -> set[str]:
     words = [word for word in regex.split(BETWEEN_WORDS, paragraph.lower()) if word]
-    return {" ".join(gram) for gram in [*zip(words), *pairwise(words)] if not _STOP_WORDS.issuperset(gram)}
+    grams = (words[start : start + size] for size in range(1, LONGEST_GRAM + 1) for start in range(len(words)))
+    return {" ".join(gram) for gram in grams if not _STOP_WORDS.issuperset(gram)}
+
+
+def shingles(template: str) -> set[str]:
+    """The longest n-grams of a template. A paragraph has them only where it has the words in the same order."""
+    grams = word_grams(template)
+    spaces = max((gram.count(" ") for gram in grams), default=0)
+    return {gram for gram in grams if gram.count(" ") == spaces}
 
 
 def train_model(
@@ -60,17 +68,13 @@ def train_model(
     classes = [UNKNOWN, *sorted({family for _, family in examples} - {UNKNOWN})]
     grams = sorted(set().union(*(word_grams(text) for text, _ in [*examples, *templates])))
     numbers = {gram: number for number, gram in enumerate(grams)}
-
-    def numbered(text: str) -> list[int]:
-        return sorted(numbers[gram] for gram in word_grams(text))
-
-    features = [numbered(text) for text, _ in examples]
+    features = [sorted(map(numbers.get, word_grams(text))) for text, _ in examples]
     labels = np.array([classes.index(family) for _, family in examples])
     fitted = np.flatnonzero(np.arange(len(examples)) % 5)
     trial = _fit(_SparseRows([features[row] for row in fitted], len(grams)), labels[fitted], len(classes))
     temperature, threshold = _calibrate(_SparseRows(features[::5], len(grams)).times(trial), labels[::5], false_alarms)
     weights = _fit(_SparseRows(features, len(grams)), labels, len(classes)) / temperature
-    usable = [(numbered(text), family) for text, family in templates if word_grams(text)]
+    usable = [(sorted(map(numbers.get, shingles(text))), family) for text, family in templates if shingles(text)]
     by_class = [[template for template, family in usable if family == name] for name in classes]
     return LicenseModel(classes, grams, weights[:-1].round(3), weights[-1], threshold, by_class)
 
@@ -96,12 +100,12 @@ def standard_examples() -> tuple[Labelled, Labelled]:
     stray = sorted(words - {name.lower() for name, _ in names})
     examples += [(" ".join(chance.sample(stray, size % 8)), UNKNOWN) for size in range(400)]
     chance.shuffle(examples)
-    return examples, names + sentences
+    return examples, sentences + [(cue.format(name), family) for cue in material["cues"] for name, family in names]
 
 
 @cache
 def standard_model() -> LicenseModel:
-    """The classifier for the common software and content licences. Training takes about a second."""
+    """The classifier for the common software and content licences. Training takes a few seconds."""
     return train_model(*standard_examples())
 
 

@@ -1,18 +1,17 @@
 """Finding licence notices in documents, with Spark's built-in functions only.
 
-Each paragraph's words and word pairs are joined to the classifier's small vocabulary. The paragraphs
-that have any are scored, and a predicted family is confirmed by comparing the paragraph with that
-family's templates.
+Each paragraph's word n-grams are joined to the classifier's small vocabulary. The paragraphs that have any
+are scored, and a predicted family is confirmed if the paragraph has the ordered shingles of one of that
+family's templates. A licence text also speaks of other licences, so the evidence is added up per document.
 """
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.license_model import BETWEEN_WORDS, UNKNOWN, LicenseModel, standard_model
-from orderlake.llm.rows import row_key, spare_name, text_of
+from orderlake.llm.license_model import BETWEEN_WORDS, LONGEST_GRAM, UNKNOWN, LicenseModel, standard_model
+from orderlake.llm.rows import constant, row_key, spare_name, text_of
 
 # A line break ends a paragraph unless it only wraps a sentence: before an empty line, after the end of
 # a sentence, or after a line too long to have been wrapped.
@@ -20,6 +19,12 @@ PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n)|(?<=[^\n]{100}\n))"
 
 MAX_BROADCAST_GRAMS = 100_000
 
+# A template of fewer shingles is little more than a name, and confirms only if it occurs whole.
+LONG_TEMPLATE = 13
+
+# "All rights reserved" opens many notices that go on to grant some, so this family yields to every other.
+RESERVED = "proprietary"
+
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence family, and the paragraphs that show it."""
@@ -36,27 +41,34 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``license``, ``licenses`` and ``notices``, replacing columns of those names.
 
-    ``notices`` lists each prediction: the ``paragraph`` from 0, the ``family``, its calibrated
-    ``probability``, the ``similarity`` (the greatest share of a template's n-grams that the paragraph
-    holds) and whether that is enough to be ``confirmed``. ``licenses`` are the confirmed families in
-    order, and ``license`` is the most probable of them, ties going to the first by name.
+    ``notices`` lists each prediction: the ``paragraph`` from 0, the ``family``, its calibrated ``probability``,
+    the ``similarity`` (the greatest share of a template's shingles that the paragraph holds) and whether it is
+    ``confirmed``. That takes a whole template, or for the most probable family ``min_similarity`` of a long one.
+
+    ``licenses`` are the confirmed families in order. ``license`` is the one with the most confirming shingles in
+    the whole text, however long it is. Ties go to the first by name.
 
     Without a confirmed notice, as for a null or empty text, ``license`` is ``unknown``. Every row gives
     one row and is judged by its own text, also if its id is null or repeated. An empty table stays empty.
     """
     texts = docs.select(row_key(id_column, text_column).alias("key"), text_of(text_column).alias("text"))
-    predicted = _predictions(texts, model or standard_model())
-    notices = predicted.withColumn("confirmed", F.col("similarity") >= min_similarity)
+    predicted = _predictions(texts, model or standard_model(), min_similarity)
 
-    notice = F.struct("paragraph", "family", "probability", "similarity", "confirmed")
-    most_probable_first = F.struct((-F.col("probability")).alias("doubt"), "family")
+    family, confirmed = F.col("family"), F.col("evidence") > 0
+    notice = F.struct("paragraph", "family", "probability", "similarity", confirmed.alias("confirmed"))
+    families = predicted.groupBy("key", "family").agg(
+        F.sum("evidence").alias("evidence"), F.collect_list(notice).alias("notices")
+    )
+    strongest_first = F.struct((family == RESERVED).alias("yields"), (-F.col("evidence")).alias("doubt"), "family")
+    strongest = F.min(F.when(confirmed, strongest_first))["family"]
+    granted = F.collect_set(F.when(confirmed & (family != RESERVED), family))
     summary = F.struct(
-        F.min(F.when(F.col("confirmed"), most_probable_first))["family"].alias("license"),
-        F.array_sort(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("licenses"),
-        F.array_sort(F.collect_list(notice)).alias("notices"),
+        strongest.alias("license"),
+        F.when(strongest == RESERVED, F.array(strongest)).otherwise(F.array_sort(granted)).alias("licenses"),
+        F.array_sort(F.flatten(F.collect_list("notices"))).alias("notices"),
     )
     key, found = spare_name(), spare_name()
-    summaries = notices.groupBy(F.col("key").alias(key)).agg(summary.alias(found))
+    summaries = families.groupBy(F.col("key").alias(key)).agg(summary.alias(found))
     return (
         docs.withColumn(key, row_key(id_column, text_column))
         .join(summaries, key, "left")
@@ -67,15 +79,23 @@ def scan_licenses(
     )
 
 
-def _predictions(texts: DataFrame, model: LicenseModel) -> DataFrame:
-    weights = _constant(model.weights.tolist(), "array<array<double>>")
-    templates = _constant(model.templates, "array<array<array<int>>>")
+def _predictions(texts: DataFrame, model: LicenseModel, min_similarity: float) -> DataFrame:
+    weights = constant(model.weights.tolist(), "array<array<double>>")
+    templates = constant(model.templates, "array<array<array<int>>>")[F.col("class")]
 
     def add_weights(logits: Column, gram: Column) -> Column:
         return F.zip_with(logits, weights[gram], lambda logit, weight: logit + weight)
 
-    def share_held(template: Column) -> Column:
-        return F.size(F.array_intersect(template, "grams")) / F.size(template)
+    def compare(template: Column) -> Column:
+        return F.struct(F.size(F.array_intersect(template, "grams")).alias("held"), F.size(template).alias("size"))
+
+    def similarity(match: Column) -> Column:
+        return match["held"] / match["size"]
+
+    def evidence(match: Column) -> Column:
+        # Sister licences differ by a word, so a partial match speaks only for the most probable class.
+        needed = F.when((match["size"] >= LONG_TEMPLATE) & (F.col("power") == 1), min_similarity).otherwise(1.0)
+        return F.when(similarity(match) >= needed, match["held"])
 
     logits = F.aggregate("grams", F.lit(model.bias.tolist()), add_weights)
     scored = _known_grams(texts, model).where(_could_be_predicted(model)).withColumn("logits", logits)
@@ -86,12 +106,13 @@ def _predictions(texts: DataFrame, model: LicenseModel) -> DataFrame:
         .select("key", "paragraph", "grams", "total", F.posexplode("powers").alias("class", "power"))
         .where((F.col("class") > 0) & (probability > float(model.threshold)))
     )
-    return predicted.select(
+    return predicted.withColumn("matches", F.transform(templates, compare)).select(
         "key",
         "paragraph",
         F.lit(model.classes)[F.col("class")].alias("family"),
         F.round(probability, 6).alias("probability"),
-        F.coalesce(F.array_max(F.transform(templates[F.col("class")], share_held)), F.lit(0.0)).alias("similarity"),
+        F.coalesce(F.array_max(F.transform("matches", similarity)), F.lit(0.0)).alias("similarity"),
+        F.coalesce(F.array_max(F.transform("matches", evidence)), F.lit(0)).alias("evidence"),
     )
 
 
@@ -101,7 +122,7 @@ def _could_be_predicted(model: LicenseModel) -> Column:
     A family's probability is below its odds against the unknown class, and no n-gram raises those odds by
     more than it does for the family that it suits best.
     """
-    gains = _constant((model.weights.max(axis=1) - model.weights[:, 0]).round(3).tolist(), "array<double>")
+    gains = constant((model.weights.max(axis=1) - model.weights[:, 0]).round(3).tolist(), "array<double>")
     start = float(model.bias[1:].max(initial=-math.inf) - model.bias[0])
     return F.exp(F.aggregate("grams", F.lit(start), lambda total, gram: total + gains[gram])) > model.threshold
 
@@ -110,21 +131,20 @@ def _known_grams(texts: DataFrame, model: LicenseModel) -> DataFrame:
     """The sparse feature vector of each paragraph that has one: the numbers of its distinct known ``grams``."""
     if len(model.grams) > MAX_BROADCAST_GRAMS:
         raise ValueError(f"a licence model has at most {MAX_BROADCAST_GRAMS} n-grams")
-    numbered = F.posexplode(_constant(model.grams, "array<string>")).alias("number", "gram")
+    numbered = F.posexplode(constant(model.grams, "array<string>")).alias("number", "gram")
     vocabulary = texts.sparkSession.range(1).select(numbered)
     paragraphs = texts.select("key", F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph", "text"))
     split = paragraphs.select("key", "paragraph", F.split(F.lower("text"), BETWEEN_WORDS).alias("words"))
     # Unlike a plain explode, an outer one does not make Spark split each paragraph again to see if it is empty.
     words = split.select("*", F.posexplode_outer("words").alias("place", "word"))
-    word_pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
+    following = [F.get("words", F.col("place") + ahead) for ahead in range(1, LONGEST_GRAM)]
+    grams = F.array(*(F.concat_ws(" ", "word", *following[:size]) for size in range(LONGEST_GRAM)))
+    # Most words begin no known n-gram, and are dropped before any is built.
+    first_words = vocabulary.select(F.substring_index("gram", " ", 1).alias("word"))
     return (
-        words.select("key", "paragraph", F.explode(F.array("word", word_pair)).alias("gram"))
+        words.join(F.broadcast(first_words), "word", "left_semi")
+        .select("key", "paragraph", F.explode(grams).alias("gram"))
         .join(F.broadcast(vocabulary), "gram")
         .groupBy("key", "paragraph")
         .agg(F.array_sort(F.collect_set("number")).alias("grams"))
     )
-
-
-def _constant(value: list, sql_type: str) -> Column:
-    """A large literal, sent as one string and parsed once while the query is planned."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), sql_type)

@@ -1,5 +1,10 @@
+from bisect import bisect_left
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
 import pytest
+import regex
 
 from orderlake.llm import license_model, licenses
 from orderlake.llm.learning import softmax
@@ -18,8 +23,33 @@ UNSEEN = {
 }
 
 
+# The whole licence texts that Debian and its relatives install, and their families.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name.partition("-")[0] for name in ("Apache-2.0", "BSD", "GFDL-1.2", "GFDL-1.3", "MPL-1.1", "MPL-2.0")},
+    **{name: name.partition("-")[0] for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-2.1", "LGPL-3")},
+    "CC0-1.0": "public-domain",
+    "Artistic": "unknown",
+}
+
+
+def plain_scan(model, text):
+    """A text's ``license`` and ``licenses``, paragraph by paragraph and template by template."""
+    evidence = Counter()
+    for paragraph in regex.split(licenses.PARAGRAPH_BREAK, text):
+        grams, chances = license_model.word_grams(paragraph), probabilities(model, paragraph)
+        for number in np.flatnonzero(chances[1:] > model.threshold) + 1:
+            matches = [(sum(model.grams[gram] in grams for gram in own), len(own)) for own in model.templates[number]]
+            share = 0.8 if number == chances.argmax() else 1
+            enough = [held for held, size in matches if held / size >= (share if size >= licenses.LONG_TEMPLATE else 1)]
+            evidence += Counter({model.classes[number]: max(enough, default=0)})
+    families = sorted(evidence.keys() - {licenses.RESERVED} or evidence)
+    return max(families, key=evidence.get, default="unknown"), families
+
+
 def probabilities(model, paragraph):
-    numbers = [model.grams.index(gram) for gram in license_model.word_grams(paragraph) if gram in model.grams]
+    places = {gram: bisect_left(model.grams, gram) for gram in license_model.word_grams(paragraph)}
+    numbers = [place for gram, place in places.items() if model.grams[place : place + 1] == [gram]]
     return softmax((model.bias + model.weights[numbers].sum(axis=0))[None])[0]
 
 
@@ -40,6 +70,35 @@ def test_a_prediction_that_no_template_bears_out_is_not_confirmed(spark):
     assert ("MPL", False) in [(notice.family, notice.confirmed) for notice in row.notices] and row.licenses == []
 
 
+def test_names_that_are_only_mentioned_or_out_of_order_confirm_nothing(spark):
+    texts = [
+        "MIT License",
+        "I have read the GNU General Public License, version 3.",
+        "Das Paket ist mit der Lizenz versehen: licensed under our own terms.",
+    ]
+    assert column(licenses.scan_licenses(numbered(spark, texts)), "licenses") == [[], [], []]
+
+
+def test_evidence_adds_up_ties_go_by_name_and_reserved_rights_yield(spark):
+    mit, isc, reserved = "Released under the MIT License.", "Released under the ISC License.", "All rights reserved."
+    texts = ["\n".join(lines) for lines in ([mit, isc], [mit, isc, mit], [reserved] * 9 + [mit])]
+    result = licenses.scan_licenses(numbered(spark, texts))
+    assert [(row.license, row.licenses) for row in sorted(result.collect())] == [
+        ("ISC", ["ISC", "MIT"]),
+        ("MIT", ["ISC", "MIT"]),
+        ("MIT", ["MIT"]),
+    ]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no folder of licence texts")
+def test_whole_licence_texts_get_their_own_family_as_in_a_plain_scan(spark):
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in WHOLE_TEXTS]
+    found = [(row.license, row.licenses) for row in sorted(licenses.scan_licenses(numbered(spark, texts)).collect())]
+    assert dict(zip(WHOLE_TEXTS, (family for family, _ in found))) == WHOLE_TEXTS
+    assert dict(zip(WHOLE_TEXTS, found))["GPL-3"] == ("GPL", ["GPL"])
+    assert found == [plain_scan(license_model.standard_model(), text) for text in texts]
+
+
 def test_held_out_paragraphs_are_classified_and_the_unknown_class_is_calibrated():
     examples, templates = license_model.standard_examples()
     model = license_model.train_model(examples[500:], templates)
@@ -65,5 +124,6 @@ def test_the_query_finds_the_notices_of_the_sample_without_python_workers(spark,
     texts = column(spark.read.parquet(f"{sample}/documents.parquet"), "text")
     result = licenses.license_notices(spark, sample)
     assert column(result, "licenses") == [[family for family in phrases if phrases[family] in text] for text in texts]
+    assert column(result, "license") == [plain_scan(license_model.standard_model(), text)[0] for text in texts]
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "RDD"))
