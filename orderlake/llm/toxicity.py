@@ -4,21 +4,29 @@ After Joulin et al., "Bag of tricks for efficient text classification" (2017). A
 character n-grams of its words. Their embeddings are averaged and fed to a linear softmax, and both are
 learned together. A misspelt word keeps most of its n-grams, and so most of its meaning.
 
-In a long text a few insults vanish beside thousands of n-grams that a small training set can only
-memorise. So every n-gram's bucket has a vector, but one that leans to toxic texts learns faster.
+In a long text a few insults vanish beside thousands of n-grams that a small training set can only memorise.
+So the length of every embedding is penalised (a group lasso), which leaves most of them at zero. No weight
+may be negative, so no choice of harmless words can cancel an insult.
+
+Spark takes the gradient for all buckets. Those that it pulls harder than the penalty holds them join the
+*working set*, whose vectors are then fitted with the output layer. That repeats until no bucket is pulled in.
 """
 
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from tempfile import TemporaryFile
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import GOLDEN_32
-from orderlake.llm.rows import annotate, share, text_of
+from orderlake.llm.merging import flat_lists
+from orderlake.llm.rows import annotate, share, slices, text_of
 from orderlake.llm.words import LETTERS_AND_DIGITS, fold
 from orderlake.sinks.scratch import Scratch
 
@@ -27,15 +35,24 @@ BUCKET_BITS = 22
 
 # Every bag also holds this many zero vectors, so that one odd word cannot decide a tiny text alone.
 PADDING = 300
-# An n-gram counts as half present in a text at this rate, which is about once in 200 words.
-HALF_PRESENT = 3e-4
 
-# Training takes longer for a larger sample, but even a small one needs many steps.
-STEPS_PER_EXAMPLE = 4
-MIN_STEPS = 20_000
-# A single n-gram is a small share of its bag, so the embeddings need far longer steps than the output layer.
-EMBEDDING_RATE = 50.0
-OUTPUT_RATE = 0.02
+
+@dataclass(frozen=True)
+class Training:
+    """The mean cross-entropy is minimised, plus three penalties.
+
+    ``sparsity`` weighs the lengths of the embeddings. ``spread`` weighs their squares, so that all n-grams of an
+    insult share its meaning, and ``output_decay`` the square of the output layer and its bias. In each of at
+    most ``rounds``, the ``newcomers`` that would gain most join the working set, which then takes ``steps``.
+    """
+
+    dimensions: int = 8
+    sparsity: float = 1e-6
+    spread: float = 1e-9
+    output_decay: float = 1e-2
+    rounds: int = 6
+    newcomers: int = 4096
+    steps: int = 200
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,29 +78,44 @@ def subwords(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts, hashes = starts[unfinished], hashes[unfinished]
 
 
+def bags(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the bucket of every n-gram, and the size of each text's bag."""
+    codes, bounds = fold(texts, LETTERS_AND_DIGITS)
+    starts, buckets = zip(*subwords(codes), strict=True)
+    counts = np.array([np.diff(places.searchsorted(bounds)) for places in starts])
+    owners = np.repeat(np.tile(np.arange(len(texts)), len(counts)), counts.ravel())
+    return owners, np.concatenate(buckets), counts.sum(axis=0) + PADDING
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """Averaging and the output layer are both linear, so a bucket's vector comes down to the log-odds that it adds."""
+    """The ``embeddings`` of some ``buckets``, all others being zero, and the difference of the two output rows."""
 
-    log_odds: np.ndarray
+    buckets: np.ndarray
+    embeddings: np.ndarray
+    output: np.ndarray
     bias: float
 
+    @cached_property
+    def _log_odds(self) -> np.ndarray:
+        """Averaging and the output layer are both linear, so a bucket's vector comes down to one number."""
+        log_odds = np.zeros(1 << BUCKET_BITS, np.float32)
+        log_odds[self.buckets] = self.embeddings @ self.output
+        return log_odds
+
+    def forward(self, owners: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return _probability(np.bincount(owners, self._log_odds.take(buckets), len(sizes)) / sizes + self.bias)
+
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The probability that each text is toxic, rounded so that it does not depend on its neighbours in a batch."""
-        codes, bounds = fold(texts, LETTERS_AND_DIGITS)
-        totals, sizes = np.zeros(len(texts)), np.full(len(texts), PADDING)
-        for starts, buckets in subwords(codes):
-            counts = np.diff(starts.searchsorted(bounds))
-            totals += np.bincount(np.repeat(np.arange(len(texts)), counts), self.log_odds.take(buckets), len(texts))
-            sizes += counts
-        return _probability(totals / sizes + self.bias).round(9)
+        return self.forward(*bags(texts)).round(9)
 
 
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 5000,
-    dimensions: int = 8,
+    training: Training = Training(),
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -94,6 +126,8 @@ def train_classifier(
     labels, null ids and labels without a document are ignored. It takes a clean text and two toxic ones to
     see what toxic texts have in common; with fewer, every text scores 0.5.
     """
+    output = np.random.default_rng(0).uniform(size=training.dimensions)
+    blank = Classifier(np.zeros(0, np.int32), np.zeros((0, training.dimensions)), output, 0.0)
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text")).withColumn(
         "text_hash", F.xxhash64("text")
     )
@@ -110,16 +144,17 @@ def train_classifier(
         distinct = scratch.keep(distinct)
         sizes = dict(distinct.groupBy("label").count().collect())
         if sizes.get(0, 0) < 1 or sizes.get(1, 0) < 2:
-            return Classifier(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
+            return blank
         clean = distinct.where(F.col("label") == 0).orderBy("text_hash").limit(max_per_class)
         toxic = distinct.where(F.col("label") == 1).orderBy("text_hash").limit(max_per_class)
+        weights = F.lit([0.5 / min(sizes[label], max_per_class) for label in (0, 1)])
         examples = (
             texts.join(F.broadcast(clean.unionByName(toxic)), ["id", "text_hash"])
-            .select("text_hash", "label", "text")
-            .distinct()
-            .orderBy("text_hash")
+            .select("text_hash", "label", weights[F.col("label")].alias("weight"), "text")
+            .repartition(docs.sparkSession.sparkContext.defaultParallelism, "text_hash")
+            .dropDuplicates(["text_hash"])
         )
-        return _fit(examples.select("label", "text").toLocalIterator(), dimensions)
+        return _fit(scratch.keep(examples), blank, training)
 
 
 def score_toxicity(
@@ -136,59 +171,103 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _fit(examples: Iterable[tuple[int, str]], dimensions: int) -> Classifier:
-    """Learn embeddings and output layer together, by stochastic gradient descent on the cross-entropy.
+def _fit(examples: DataFrame, model: Classifier, training: Training) -> Classifier:
+    """The texts stay on the executors. The Spark driver holds a number per example and working bucket at most."""
+    targets = examples.select("text_hash", "label", "weight").toArrow().sort_by("text_hash")
+    hashes, labels, weights = (column.to_numpy() for column in targets.columns)
+    for _ in range(training.rounds):
+        newcomers = _pulled_buckets(examples, model, training)
+        if not len(newcomers):
+            break
+        buckets = np.concatenate([model.buckets, newcomers])
+        embeddings = np.pad(model.embeddings, [(0, len(newcomers)), (0, 0)])
+        added = {"places": "array<int>", "shares": "array<float>"}
+        held = annotate(examples, F.col("text"), added, partial(working_bags, working=buckets))
+        held = held.select("text_hash", *added).toArrow().sort_by("text_hash").combine_chunks()
+        (places, bounds), (shares, _) = (flat_lists(held[name].chunk(0)) for name in added)
+        sample = Sample(np.repeat(np.arange(len(hashes)), np.diff(bounds)), places, shares, labels, weights)
+        model = descend(sample, Classifier(buckets, embeddings, model.output, model.bias), training)
+    return model
+
+
+def _pulled_buckets(examples: DataFrame, model: Classifier, training: Training) -> np.ndarray:
+    """The buckets without a vector whose gradient clearly overcomes the penalty, those that would gain most first."""
+    gradients = partial(_gradients, shared=share(examples.sparkSession, model))
+    excess = -F.sum("gradient") * float(np.linalg.norm(model.output)) - 1.1 * training.sparsity
+    pulled = (
+        examples.mapInArrow(gradients, "bucket int, gradient double, curvature double")
+        .groupBy("bucket")
+        # Single precision hides the order in which the tasks' sums arrive.
+        .agg((excess / F.sqrt(F.sum("curvature"))).cast("float").alias("gain"))
+        .where(F.col("gain") > 0)
+    )
+    return pulled.orderBy(F.desc("gain"), "bucket").limit(training.newcomers).toArrow()["bucket"].to_numpy()
+
+
+def _gradients(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    gradient, curvature = np.zeros((2, 1 << BUCKET_BITS))
+    for piece in (piece for batch in batches for piece in slices(batch)):
+        owners, buckets, sizes = bags(piece["text"].to_pylist())
+        weights = piece["weight"].to_numpy()
+        errors = weights * (shared.value.forward(owners, buckets, sizes) - piece["label"].to_numpy())
+        np.add.at(gradient, buckets, (errors / sizes)[owners])
+        np.add.at(curvature, buckets, (weights / sizes**2)[owners])
+    curvature[shared.value.buckets] = 0
+    seen = np.flatnonzero(curvature).astype(np.int32)
+    yield pa.record_batch({"bucket": seen, "gradient": gradient[seen], "curvature": curvature[seen]})
+
+
+def working_bags(texts: pa.Array, working: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """The places in the working set of each text's buckets, and the share of its whole bag that each has."""
+    owners, buckets, sizes = bags(texts.to_pylist())
+    places = pd.Index(working.astype(buckets.dtype)).get_indexer(buckets)
+    keys, counts = np.unique((owners << 32 | places)[places >= 0], return_counts=True)
+    bounds, shares = keys.searchsorted(np.arange(len(sizes) + 1) << 32), (counts / sizes[keys >> 32]).astype(np.float32)
+    return pa.ListArray.from_arrays(bounds, keys.astype(np.int32)), pa.ListArray.from_arrays(bounds, shares)
+
+
+class Sample(NamedTuple):
+    """The ``working_bags`` of the examples as a sparse matrix, and each example's label and weight."""
+
+    owners: np.ndarray
+    places: np.ndarray
+    shares: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
 
-    The sparse bags wait in a temporary file, so the memory needed does not grow with the sample.
+    def by_example(self, of_buckets: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owners, self.shares * of_buckets.take(self.places), len(self.labels))
+
+    def by_bucket(self, of_examples: np.ndarray) -> np.ndarray:
+        return np.bincount(self.places, self.shares * of_examples.take(self.owners))
+
+
+def descend(sample: Sample, model: Classifier, training: Training) -> Classifier:
+    """Fit embeddings and output layer together by proximal gradient steps with momentum. Zero vectors are dropped.
+
+    Each step is the inverse of a bound on the curvature, so there is no learning rate to choose.
     """
-    with TemporaryFile() as bags:
-        offsets, holders = ([], []), np.zeros((2, 1 << BUCKET_BITS), np.int32)
-        for label, text in examples:
-            codes, _ = fold([text], LETTERS_AND_DIGITS)
-            buckets, counts = np.unique(np.concatenate([found for _, found in subwords(codes)]), return_counts=True)
-            holders[label, buckets] += 1
-            offsets[label].append(bags.tell())
-            pickle.dump((buckets, counts.astype(np.float32), int(counts.sum()) + PADDING), bags)
-
-        def bag_at(offset: int) -> tuple[np.ndarray, np.ndarray, int]:
-            bags.seek(offset)
-            return pickle.load(bags)
-
-        # The texts of a class that hold an n-gram share its weight, so near copies together count for little.
-        importance, presence = [], np.zeros((2, 1 << BUCKET_BITS), np.float32)
-        for label in (0, 1):
-            shared = (holders[label].take(bag_at(offset)[0]) for offset in offsets[label])
-            novelty = np.array([np.mean(1 / texts) if len(texts) else 1 / len(offsets[label]) for texts in shared])
-            importance.append(np.minimum(1, novelty / np.average(novelty, weights=novelty)))
-            for (buckets, counts, size), weight in zip(map(bag_at, offsets[label]), importance[label], strict=True):
-                # One occurrence in a long text counts for next to nothing, and a thousand for no more than one text.
-                rates = (counts - 0.5) / size
-                presence[label, buckets] += weight * (rates / (rates + HALF_PRESENT)) ** 2
-
-        # Each embedding is learned in units of its purity cubed: the share of its presence that falls on
-        # toxic texts. One imagined text, split like the sample, keeps that above zero for every bucket.
-        clean, toxic = (float(weights.sum()) for weights in importance)
-        units = ((presence[1] + toxic / (clean + toxic)) / (presence.sum(axis=0) + 1)) ** 3
-        totals = [units.take(buckets) @ counts / size for buckets, counts, size in map(bag_at, offsets[1])]
-        units /= np.quantile(totals, 0.5, weights=importance[1], method="inverted_cdf") or 1
-
-        chance = np.random.default_rng(0)
-        embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
-        output, bias = chance.normal(0, 0.5, dimensions).astype(np.float32), 0.0
-        steps = max(MIN_STEPS, STEPS_PER_EXAMPLE * sum(map(len, offsets)))
-        draws = [chance.choice(offsets[label], steps, p=odds / odds.sum()) for label, odds in enumerate(importance)]
-        for step in range(steps):
-            # The classes take turns, so that they weigh the same, and the steps shrink to nothing.
-            label = step % 2
-            buckets, counts, size = bag_at(draws[label][step])
-            weights = units.take(buckets) * counts / size
-            vectors = embeddings.take(buckets, axis=0)
-            average = weights @ vectors
-            error = float(_probability(average @ output + bias) - label) * (1 - step / steps)
-            embeddings[buckets] = vectors - np.outer(EMBEDDING_RATE * error * output, weights).T
-            output -= OUTPUT_RATE * error * average
-            bias -= OUTPUT_RATE * error
-    return Classifier(units * (embeddings @ output), bias)
+    embeddings, output, bias = model.embeddings, model.output, model.bias
+    curvatures = sample.by_bucket(sample.weights * sample.by_example(np.ones(len(embeddings))))[:, None] / 2
+    ahead, bias_ahead = embeddings, bias
+    for step in range(training.steps):
+        log_odds = sample.by_example(ahead @ output)
+        errors = sample.weights * (_probability(log_odds + bias_ahead) - sample.labels)
+        pulls, square = sample.by_bucket(errors), output @ output
+
+        rates = 1 / (curvatures * square + training.spread)
+        moved = np.maximum(ahead - rates * (np.outer(pulls, output) + training.spread * ahead), 0)
+        lengths = np.linalg.norm(moved, axis=1, keepdims=True)
+        moved *= 1 - rates * training.sparsity / np.maximum(lengths, rates * training.sparsity)
+        moved_bias = bias_ahead - 2 * (errors.sum() + training.output_decay * bias_ahead)
+        output_rate = 1 / (sample.weights @ log_odds**2 / square + 1)
+        output = np.maximum(output - output_rate * (pulls @ ahead + training.output_decay * output), 0)
+
+        momentum = step / (step + 3)
+        ahead, bias_ahead = moved + momentum * (moved - embeddings), moved_bias + momentum * (moved_bias - bias)
+        embeddings, bias = moved, moved_bias
+    kept = embeddings.any(axis=1)
+    return Classifier(model.buckets[kept], embeddings[kept], output, float(bias))
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import toxicity
+from orderlake.llm.learning import softmax
 from orderlake.llm.words import LETTERS_AND_DIGITS, fold
 from tests.llm.corpus import column, numbered, prose, table, with_clashes
 
@@ -43,6 +44,16 @@ def test_unseen_texts_and_unseen_misspellings_are_recognised(spark, classifier):
     assert column(toxicity.score_toxicity(numbered(spark, texts), classifier), "predicted") == [0] * 20 + [1] * 40
 
 
+def test_a_score_is_the_softmax_of_the_averaged_embeddings(spark, classifier):
+    vectors, texts, expected = dict(zip(classifier.buckets, classifier.embeddings)), [text(7), text(8, INSULTS), ""], []
+    for one in texts:
+        bag = np.concatenate([found for _, found in toxicity.subwords(fold([one], LETTERS_AND_DIGITS)[0])])
+        average = sum((vectors.get(bucket, 0) for bucket in bag), np.zeros(8)) / (len(bag) + toxicity.PADDING)
+        expected.append(softmax(np.array([[0, average @ classifier.output + classifier.bias]]))[0, 1])
+    scores = column(toxicity.score_toxicity(numbered(spark, texts), classifier), "score")
+    assert scores == pytest.approx(expected, abs=1e-6)
+
+
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, classifier):
     long = prose(0, 60_000)
     docs = with_clashes(numbered(spark, [None, "", "!", long, long, long + " blockhead" * 3000]), "score", "predicted")
@@ -67,6 +78,14 @@ def test_a_toxic_text_that_holds_a_third_of_the_labelled_rows_counts_once(spark)
     assert often.scores(unseen).tolist() == once.scores(unseen).tolist()
 
 
+def test_near_copies_of_one_toxic_text_do_not_drown_the_others(spark):
+    clean, toxic = [text(n) for n in range(200)], [text(n, INSULTS) for n in range(200, 230)]
+    copied = f"{prose('copied', 350, [a + b for a in 'fjqxz' for b in 'aeiouy'])} blockhead"
+    learned = trained_on(spark, clean, toxic + [f"{copied} {n}" for n in range(150)])
+    unseen = [text(1000 + n, insults) for insults in ((), INSULTS) for n in range(20)]
+    assert (learned.scores(unseen) >= 0.7).tolist() == [False] * 20 + [True] * 20
+
+
 def test_every_one_of_many_insults_is_learned(spark):
     # Made-up insults of random letters, which have about 15,000 n-grams between them.
     chance = random.Random(0)
