@@ -73,6 +73,7 @@ def add_digests(docs: DataFrame, /, **text_columns: str) -> DataFrame:
 
     Columns of the new names are replaced. Every text has a digest, however short; a null text is empty.
     There is no shuffle: each row, repeated or not, gives one row, and equal texts give equal digests.
+    An empty table stays empty.
     """
 
     def compute(rows: pa.StructArray) -> list[list[str]]:

@@ -6,6 +6,7 @@ own n-grams are least out of place.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import runs
-from orderlake.llm.rows import annotate, slices, text_of
+from orderlake.llm.rows import annotate, slices, spare_name, text_of
 from orderlake.llm.words import LETTERS, fold
 
 UNDETERMINED = "und"
@@ -40,15 +41,17 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def count_grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of one to four characters and their counts, shortest first, then alphabetically.
 
-    Case is ignored, and whatever lies between two words counts as one space.
+    Case is ignored, and whatever lies between two words counts as one space. No n-gram spans two texts.
     """
-    codes, _ = fold(texts, LETTERS)
-    codes = codes[1:][(codes[1:] | codes[:-1]) != 0]
+    codes, bounds = fold(texts, LETTERS, padding=LONGEST_GRAM)
+    kept = (codes[1:] | codes[:-1]) != 0
+    kept[bounds[1:, None] - np.arange(2, LONGEST_GRAM + 1)] = True
+    codes = codes[1:][kept]
     padded = np.zeros(len(codes) + LONGEST_GRAM, np.uint64)
     # The rare letters beyond 16 bits share the codes of the surrogates, which no text holds.
     padded[1 : len(codes) + 1] = np.where(codes > 0xFFFF, 0xD800 | codes & 0x7FF, codes)
     pairs = padded[:-1] << 16 | padded[1:]
-    longest = np.sort((pairs[:-2] << 32 | pairs[2:])[: len(codes)])
+    longest = np.sort((pairs[:-2] << 32 | pairs[2:])[pairs[:-2] != 0])
     starts, counts = runs(longest)
     # In sorted order the prefixes of each length lie together too, so one sort counts them all.
     grams = (longest[starts] | _FILLINGS).ravel()
@@ -69,17 +72,44 @@ class Profiles:
             self._ranks[self._grams.searchsorted(ranked[language]), column] = np.arange(len(ranked[language]))
 
     def closest(self, text: str, text_grams: int) -> tuple[str, float]:
-        """The nearest language, and 1 minus its out-of-place distance as a share of the greatest possible."""
+        """The nearest language and its score."""
+        scores, compared = self.scores(text, text_grams)
+        return (self.languages[scores.argmax()], float(scores.max())) if compared else (UNDETERMINED, 0.0)
+
+    def scores(self, text: str, text_grams: int) -> tuple[np.ndarray, int]:
+        """1 minus each language's out-of-place distance as a share of the greatest, and the n-grams compared."""
         if not self.languages or not _LETTER.search(text):
-            return UNDETERMINED, 0.0
+            return np.zeros(len(self.languages)), 0
         grams, counts = count_grams([text])
         top = grams[np.argsort(-counts, kind="stable")[: min(text_grams, self.size)]]
         rows = self._grams.searchsorted(top)
         rows[self._grams[rows] != top] = -1
         displacements = np.abs(self._ranks[rows] - np.arange(len(top), dtype=np.int32)[:, None])
-        distances = np.minimum(displacements, self.size).sum(axis=0)
-        best = distances.argmin()
-        return self.languages[best], 1 - int(distances[best]) / (len(top) * self.size)
+        return 1 - np.minimum(displacements, self.size).sum(axis=0) / (len(top) * self.size), len(top)
+
+
+@dataclass(frozen=True)
+class Recognition:
+    """When a text counts as written in a learned language.
+
+    Random letters and base64 share letters and pairs with any profile of their script, which takes them to just
+    under ``min_score``. A related language gets further, but resembles its two nearest languages about equally.
+    So below ``sure_score`` the nearest must lead by ``margin``, or by less for a text with few n-grams.
+
+    Close relatives of a learned language lie near these limits. Profiles from a wide range of texts raise all
+    scores, so ``sure_score`` is best set from held-out texts of one's own.
+    """
+
+    min_score: float = 0.3
+    sure_score: float = 0.5
+    margin: float = 0.075
+    text_grams: int = 300
+
+    def accepts(self, profiles: Profiles, text: str) -> bool:
+        scores, compared = profiles.scores(text, self.text_grams)
+        *_, runner_up, best = sorted([0.0, 0.0, *scores.tolist()])
+        leads = best - runner_up >= self.margin * compared / self.text_grams
+        return best >= (self.min_score if leads else self.sure_score)
 
 
 def learn_profiles(
@@ -129,10 +159,29 @@ def identify_language(
     N-grams are counted over the whole text, and its ``text_grams`` most frequent are compared. The
     score runs from 0, if the language has none of them, to 1 for the same ranks. Equally near languages
     go to the first by name. A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if no language was learned. There is no shuffle: every row, repeated or not, gives one row.
+    text if no language was learned. There is no shuffle: every row, repeated or not, gives one row, and an
+    empty table stays empty.
     """
 
     def predict(texts: pa.Array) -> list[tuple]:
         return list(zip(*(profiles.closest(text, text_grams) for text in texts.to_pylist()), strict=True))
 
     return annotate(docs, text_of(text_column), {"lang_pred": "string", "score": "double"}, predict)
+
+
+def keep_recognised(
+    docs: DataFrame, profiles: Profiles, recognition: Recognition = Recognition(), text_column: str = "text"
+) -> DataFrame:
+    """The rows, unchanged, whose whole text is in a learned language. Texts that are null or have no letter go.
+
+    If no language was learned there is nothing to resemble, and all others stay. There is no shuffle, so
+    repeated rows stay repeated and an empty table stays empty.
+    """
+    if not profiles.languages:
+        return docs.where(text_of(text_column).rlike(_LETTER.pattern))
+
+    def judge(texts: pa.Array) -> list[list[bool]]:
+        return [[recognition.accepts(profiles, text) for text in texts.to_pylist()]]
+
+    accepted = spare_name()
+    return annotate(docs, text_of(text_column), {accepted: "boolean"}, judge).where(F.col(accepted)).drop(accepted)

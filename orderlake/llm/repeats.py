@@ -70,7 +70,7 @@ def remove_repeats(
 
     A null text is empty, an empty table stays empty, and other columns are ignored. Null ids come
     last, different texts under one id are ordered by their hash, and rows that repeat both id and text
-    are one document with one result.
+    are one document with one result. A text of any length is searched whole.
 
     The limits say from how many uses on an anchor is hot. They bound a task's memory and never change
     the result.

@@ -1,4 +1,5 @@
 from collections import Counter
+from zlib import crc32
 
 import pytest
 import regex
@@ -68,6 +69,25 @@ def test_too_many_languages_are_an_error(spark):
         language.learn_profiles(table(spark, EXAMPLES, "text string, lang string"), max_languages=2)
 
 
+def test_the_query_equals_a_plain_count_and_comparison(spark, tmp_path):
+    rows = [(doc, f"{text}.", name) for doc, (text, name) in enumerate(EXAMPLES * 2)]
+    table(spark, rows, "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    held_out, ranks = {doc for doc, _, _ in rows if crc32(str(doc).encode()) % 4 == 2}, {}
+    for name in SYLLABLES:
+        learned = (text for doc, text, lang in rows if lang == name and doc not in held_out)
+        counts = ranked_grams(learned, 0)[1]
+        ranked = sorted(counts, key=lambda gram: (-counts[gram], gram.ljust(4, "\uffff")))
+        ranks[name] = {gram: rank for rank, gram in enumerate(ranked[:1000])}
+
+    def score(text, name):
+        own = ranked_grams([text], 300)[0]
+        distance = sum(min(abs(ranks[name].get(gram, 2000) - rank), 1000) for rank, gram in enumerate(own))
+        return 1 - distance / (1000 * len(own))
+
+    expected = [(doc, doc in held_out, name, pytest.approx(score(text, name))) for doc, text, name in rows]
+    assert sorted(map(tuple, language.languages(spark, str(tmp_path)).collect())) == expected
+
+
 def test_held_out_documents_of_the_sample_are_identified(spark, sample):
     documents = spark.read.parquet(f"{sample}/documents.parquet")
     rows = language.languages(spark, sample).join(documents, "doc_id").collect()
