@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, pseudonymise, encode.
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All but
-the last return the columns of ``documents``; other columns are dropped. An empty table stays empty.
+the last return the columns of ``documents``; other columns are dropped. Every stage reads texts of any length
+whole, and leaves an empty table empty.
 """
 
 from argparse import ArgumentParser
@@ -15,11 +16,6 @@ from orderlake.sinks.scratch import Scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# Random letters, base64 and unlearned languages in the same script share letters and pairs with the profiles,
-# which takes them to just under 0.3. Nearly all held-out documents in a learned language score over 0.45.
-# A text of very few words, or one that mixes languages in a line or two, can fall on either side.
-MIN_LANGUAGE_SCORE = 0.3
-
 Space = Scratch | None
 """Where a stage stores what its result reads from, so that the caller can release it. By default a new folder."""
 
@@ -27,32 +23,37 @@ Space = Scratch | None
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble no language that ``lang`` teaches.
 
-    A document with a null ``lang`` is judged like any other. If no document has one there is nothing to
-    resemble, and only the texts without a letter go.
+    A document with a null ``lang`` is judged like any other, and repeated rows alike. If no document has
+    one there is nothing to resemble, and only the texts without a letter go.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    profiles = language.learn_profiles(docs)
-    if not profiles.languages:
-        return docs.where(docs.text.rlike(r"\p{L}"))
-    identified = language.identify_language(docs, profiles)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(DOCUMENT_COLUMNS)
+    return language.keep_recognised(docs, language.learn_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of texts whose SimHashes are linked within four bits."""
+    """Keep one row, that of the smallest id, of each group of texts whose SimHashes are linked within four bits.
+
+    Null and empty texts form one group. Null ids sort last, and of repeated rows one stays.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     return simhash.drop_near_duplicates(docs, scratch or Scratch(spark), shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
-    """Drop each row whose text overlaps an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop each row whose text overlaps an item of the folder's benchmark. Repeated rows are judged alike.
+
+    Null and empty texts stay. So do texts that only hold an item of under five words, such as the answer "yes".
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     flagged = contamination.flag_contaminated(docs.select(DOCUMENT_COLUMNS), benchmark, scratch or Scratch(spark))
     return flagged.where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Space = None) -> DataFrame:
-    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changed. Every row stays."""
+    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changed.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows stay equal.
+    """
     replaced = pii.replace_personal_data(docs.select(DOCUMENT_COLUMNS), pii.surrogate_key(), scratch or Scratch(spark))
     n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
@@ -92,4 +93,5 @@ if __name__ == "__main__":
     parser.add_argument("folder", help="the corpus folder, on any file system that Spark reaches")
     parser.add_argument("out", help="a new folder for the result")
     args = parser.parse_args()
+    pii.require_secret_key()
     run(build_session("corpus pipeline"), args.folder).write.parquet(args.out)
