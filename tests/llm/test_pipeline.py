@@ -2,6 +2,7 @@ import random
 from base64 import b64encode
 from string import ascii_lowercase
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -46,8 +47,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert "mary" not in row.text.lower()
 
 
+@pytest.mark.parametrize("number", range(5), ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_takes_null_empty_and_repeated_rows(spark, tmp_path, number):
+    text, other = prose(1, 50), prose(2, 50)
+    rows = [(1, None, None), (2, "", "aa"), (3, text, "aa"), (3, text, "aa"), (None, other, None)]
+    folder = land(spark, tmp_path, rows)
+    result = corpus_pipeline.STAGES[number][1](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    kept = {0: rows[2:], 1: rows[::2]}.get(number, rows)
+    assert sorted((row[:3] for row in result.collect()), key=str) == kept
+
+
 def test_gibberish_and_unlearned_languages_go_and_unseen_texts_in_learned_ones_stay(spark, sample):
-    # Made up for the test: random letters, encoded random bytes, and a Finnish and an Italian passage.
+    # Made up for the test: random letters, encoded random bytes, and passages in four unlearned languages.
     chance = random.Random(0)
     foreign = [
         *(" ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(words)) for words in (100, 3000)),
@@ -56,13 +67,18 @@ def test_gibberish_and_unlearned_languages_go_and_unseen_texts_in_learned_ones_s
         "jonka piipusta nousi savua. Illalla koko perhe istui saunassa ja puhui tulevasta kesästä.",
         "La mattina il mercato della piazza era pieno di gente che comprava frutta e verdura. Mia nonna preparava "
         "il pranzo per tutta la famiglia, mentre i bambini giocavano nel giardino dietro la chiesa.",
+        "In de ochtend was de markt op het plein vol met mensen die fruit en groenten kochten. Mijn grootmoeder "
+        "maakte de lunch voor de hele familie, terwijl de kinderen in de tuin achter de kerk speelden.",
+        "De manhã o mercado da praça estava cheio de gente que comprava fruta e legumes. A minha avó preparava "
+        "o almoço para toda a família, enquanto as crianças brincavam no jardim atrás da igreja.",
     ]
-    rows = [(-number, text, None, None, len(text)) for number, text in enumerate(foreign, 1)]
+    english = "The committee will meet on Thursday to discuss the budget for the coming year, and the survey."
+    rows = [(-number, text, None, None, len(text)) for number, text in enumerate([english, *foreign], 1)]
     known = spark.read.parquet(f"{sample}/documents.parquet")
     partly_labelled = known.withColumn("lang", F.when(F.col("doc_id") % 4 != 0, F.col("lang")))
     docs = partly_labelled.unionByName(table(spark, rows, ddl(DOCUMENT_SCHEMA)))
     kept = corpus_pipeline.keep_known_languages(spark, docs, sample)
-    assert sorted(kept.select("doc_id").collect()) == sorted(known.select("doc_id").collect())
+    assert sorted(kept.select("doc_id").collect()) == [(-1,), *sorted(known.select("doc_id").collect())]
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
