@@ -63,6 +63,11 @@ class Entity:
             return F.transform(content["results"], lambda raw, pos: F.struct(pos.alias("pos"), *self._columns(raw)))
         return F.when(content.isNotNull(), F.struct(*self._columns(content)))
 
+    @cache
+    def typed_fields(self, column: str) -> list[Column]:
+        """The typed fields of one record as it was sent. Outside an array function, Spark can compile their readers."""
+        return self._columns(F.col(column))
+
     @cache
     def or_placeholders(self, column: str) -> dict[str, Column]:
         """Each field of the typed record in ``column``, or its placeholder if the record is missing.

@@ -50,8 +50,9 @@ def listed_elements(pages: DataFrame, entity: Entity = LISTED_ORDER) -> DataFram
     """
     tags = ["response_id", "listing_id", "page", "fetched_at"]
     bodies = pages.where(F.col("page").isNotNull()).select(*tags, "body")
-    decoded = decode_bodies(bodies, {"body": entity.shape}, elements=entity.typed())
-    return decoded.select(*tags, F.inline("elements"))
+    decoded = decode_bodies(bodies, {"body": entity.shape}, elements=payload()["results"])
+    elements = decoded.select("*", F.posexplode("elements").alias("pos", "sent"))
+    return elements.select(*tags, "pos", *entity.typed_fields("sent"))
 
 
 def expected_pages(counts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
