@@ -93,7 +93,7 @@ def fact_rows(
     prepared = hashed.withColumns(
         {
             **coupon_columns(),
-            **_shipment_lists(),
+            **_dossier_shipment_lists(),
             "gift_mask": _gift_mask(),
             "loaded_at": time_literal(clock),
             "date_pairs": _shipment_dates(),
@@ -302,14 +302,13 @@ def consignment_status(spark: SparkSession, folder: str) -> DataFrame:
 def consignment_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's shipments as aligned pipe-joined lists, once per distinct pair of dates."""
     pages = spark.read.schema(PAGES_DDL).parquet(f"{folder}/order_pages.parquet")
-    responses = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/order_responses.parquet")
-    links = spark.read.schema(RESPONSES_DDL).parquet(f"{folder}/link_responses.parquet")
 
-    records = with_links(current_records(responses, "order_key", CONSIGNMENTS), links, [CONSIGNMENT_STATUS])
-    lists = _shipment_lists()
+    in_order = F.sort_array(F.collect_list(F.struct("pos", *CONSIGNMENTS.fields, "status")))
+    shipments = consignment_status(spark, folder).groupBy("order_key").agg(in_order.alias("consignments"))
+    lists = _shipment_lists(F.col("consignments.erp_message"), F.col("consignments.status"))
     return (
         listed_orders(pages)
-        .join(records, "order_key", "left")
+        .join(shipments, "order_key", "left")
         .withColumns({**lists, "date_pairs": _shipment_dates()})
         .select("order_key", F.inline_outer("date_pairs"), *lists)
     )
@@ -326,17 +325,24 @@ def _shipment_dates() -> Column:
 
 
 @cache
-def _shipment_lists() -> dict[str, Column]:
+def _dossier_shipment_lists() -> dict[str, Column]:
+    def status(parcel: Column) -> Column:
+        return F.col("consignmentStatus")[parcel["consignment_code"]]["status"]
+
+    return _shipment_lists(F.transform("consignments", _open_error), F.transform("consignments", status))
+
+
+def _shipment_lists(open_errors: Column, statuses: Column) -> dict[str, Column]:
     """A value per parcel, joined with ``|``. Nulls are written ``na`` so that the lists stay aligned."""
-    parcels, statuses = F.col("consignments"), F.col("consignmentStatus")
+    parcels = F.col("consignments")
     lists = {
         "consignment_codes": parcels["consignment_code"],
         "erp_codes": parcels["erp_code"],
         "tracking_ids": parcels["tracking_id"],
         "invoice_numbers": parcels["invoice_number"],
         "invoice_series": parcels["invoice_series"],
-        "erp_messages": F.transform(parcels, _open_error),
-        "consignment_status": F.transform(parcels, lambda parcel: statuses[parcel["consignment_code"]]["status"]),
+        "erp_messages": open_errors,
+        "consignment_status": statuses,
     }
     shipped = F.array_size(parcels) > 0
     return {name: F.when(shipped, F.array_join(values, "|", "na")).otherwise("na") for name, values in lists.items()}
