@@ -29,7 +29,7 @@ from orderlake.operators.narrowing import narrow
 from orderlake.orders.dossier import Finder, gather_dossiers
 from orderlake.orders.fact import fact_rows, row_count
 from orderlake.orders.headers import current_headers
-from orderlake.plans.corruption import CorruptIndex
+from orderlake.plans.corruption import CorruptIndex, links_of, needed_by, still_current
 from orderlake.plans.fold import FoldedLanding
 from orderlake.session import meanwhile
 from orderlake.sinks.scratch import Scratch
@@ -340,10 +340,16 @@ def failed_batches(
     warehouse = Warehouse(spark, Scratch(spark).path("warehouse"))
     with Scratch(spark) as scratch:
         index = CorruptIndex(spark, folder, scratch.path("corrupt"))
-        with meanwhile(spark, index.update):
+        find_responses, find_links = partial(narrow, responses), partial(narrow, links)
+
+        def corrupt_now() -> DataFrame:
+            index.update()
+            return scratch.keep(still_current(index.read(), find_responses, find_links))
+
+        with meanwhile(spark, corrupt_now) as found:
             orders = scratch.keep(in_batches(headers, DayRange.lookback(clock.date(), lookback_days), BATCH_DAYS))
-        needs = index.needs(orders.select("order_key"), partial(narrow, responses), partial(narrow, links), scratch)
-        corrupt = needs.select("order_key", F.lit(True).alias("corrupt")).distinct()
+            requests = scratch.keep(links_of(orders, find_responses))
+        corrupt = needed_by(found.result(), requests).select("order_key", F.lit(True).alias("corrupt")).distinct()
         warehouse.record_failed_batches(describe_failures(orders.join(corrupt, "order_key", "left")), clock)
     return warehouse.failed_batches().read().drop("checked_at")
 

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit this library's jobs."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -56,14 +56,15 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(key)
-        else:
+        # An equal value may be that of a block in another thread, which restores it itself.
+        elif before != value:
             spark.conf.set(key, before)
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+def meanwhile[T](spark: SparkSession, job: Callable[[], T]) -> Iterator[Future[T]]:
     """Run a job beside a ``with`` block, whose end waits for it and raises its error."""
     with ThreadPoolExecutor(1) as background:
         running = background.submit(inheritable_thread_target(spark)(job))
-        yield
+        yield running
         running.result()
