@@ -27,9 +27,9 @@ from orderlake.session import build_session
 from orderlake.sinks.table import Table
 from orderlake.sources import json_lines, tables
 from orderlake.sources.fetch import Fetcher, HttpApi
-from orderlake.sources.live_listings import live_orders
+from orderlake.sources.live_listings import SETTLE, live_order_stream, live_orders
 from orderlake.sources.routes import ROUTES
-from orderlake.streaming import listings, responses
+from orderlake.streaming import feed, listings, responses
 from orderlake.streaming.supervision import run_logged
 from orderlake.warehouse import upkeep
 from orderlake.warehouse.store import Run, Warehouse
@@ -103,6 +103,17 @@ def list_orders(spark: SparkSession, args: Namespace) -> None:
     _deliver(wanted.drop("order_name", "email", "phone"), args.out)
 
 
+def follow_orders(spark: SparkSession, args: Namespace) -> None:
+    """Follow the API's new orders into the folder order_feed, as a logged stream that resumes where it stopped."""
+    api, settle = _extraction(spark, args), timedelta(seconds=args.settle)
+
+    def start() -> StreamingQuery:
+        orders = live_order_stream(spark, api.fetcher, args.start, settle=settle, route=api.routes["orders"])
+        return feed.start_order_feed(orders, f"{args.folder}/order_feed", args.every, args.zone)
+
+    run_logged(start, "order_feed", Warehouse(spark, args.folder), lambda: _clock(args))
+
+
 def poll(spark: SparkSession, args: Namespace) -> bool:
     """Fetch today's new orders and append them as one logged run, and then ask the watchdog."""
     failed = _report(polling.poll(_extraction(spark, args), *_load_arguments(spark, args)))
@@ -333,6 +344,8 @@ def build_parser() -> ArgumentParser:
     watching.add_argument("--limit", type=int, default=STALE_SECONDS, help="seconds without a success that are stale")
     showing = ArgumentParser(add_help=False)
     showing.add_argument("--out", help="a new folder to write the result to, as Parquet")
+    following = ArgumentParser(add_help=False)
+    following.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     calling = ArgumentParser(add_help=False)
     calling.add_argument("--api-url", required=True)
     calling.add_argument("--token-url", required=True)
@@ -367,6 +380,9 @@ def build_parser() -> ArgumentParser:
     options = add("list-orders", list_orders, calling, showing)
     options.add_argument("start", type=time)
     options.add_argument("end", type=time, nargs="?")
+    options = add("follow-orders", follow_orders, calling, following)
+    options.add_argument("start", type=time, help="the UTC time at which a new feed begins")
+    options.add_argument("--settle", type=int, default=SETTLE.seconds, help="seconds to stay behind the clock")
     options = add("ingest", ingest)
     options.add_argument("files", help="a folder of entity=<name>/fetch_date=<day>/ folders")
     options.add_argument("--table", choices=_RESPONSE_TABLES, default=tables.ORDER_RESPONSES.name)
@@ -380,9 +396,7 @@ def build_parser() -> ArgumentParser:
     add("reload", reload_day, building).add_argument("--day", type=day)
     add("merge", merge_orders, building)
     add("lookup", lookup, building, showing).add_argument("orders", nargs="+", metavar="NUMBER|SHOP")
-    options = add("stream", stream, building)
-    options.add_argument("name", choices=_STREAMS)
-    options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    add("stream", stream, building, following).add_argument("name", choices=_STREAMS)
 
     add("dedup", dedup).add_argument("--key", nargs="+", default=upkeep.LINE_KEY)
     options = add("delete-days", delete_days)

@@ -6,6 +6,10 @@
 
 Conditions on ``created_utc`` become the time window of the requests. Its count is asked for when the query
 is planned, and each page is then a partition, which an executor fetches and Spark retries like any other.
+
+It is also a stream, whose offsets are creation times. A poll lists the whole day again and again, but a
+micro-batch asks only for the minutes since the last one.
+
 The module travels to the executors with the job, so the library need not be installed there.
 """
 
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     EqualTo,
     Filter,
     GreaterThan,
@@ -46,6 +51,9 @@ from orderlake.sources.routes import CREATED_WITHIN, ROUTES
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How long the API may take to list a new order.
+SETTLE = timedelta(minutes=2)
+
 _SCHEMA = pa.schema(
     {
         "window_start": pa.timestamp("us"),
@@ -118,13 +126,39 @@ class ListingReader(DataSourceReader):
 
     def _windows(self) -> list[tuple[datetime, datetime]]:
         """A day at a time, because the API is slow to skip far. Never beyond now, or pages would outgrow the count."""
-        end = min(self.end, datetime.now(UTC).replace(tzinfo=None, microsecond=0))
+        end = min(self.end, _now())
         if self.start == _EPOCH < end:
             return [(self.start, end)]
         starts = (self.start + days * _DAY for days in range((end - _SECOND - self.start) // _DAY + 1))
         return [(start, min(start + _DAY, end)) for start in starts]
 
 
+@dataclass
+class ListingFeed(DataSourceStreamReader):
+    """Follows the window of a ``listing``, always ``settle`` behind the clock."""
+
+    listing: ListingReader
+    settle: timedelta
+
+    def initialOffset(self) -> dict:
+        return {"until": self.listing.start.isoformat()}
+
+    def latestOffset(self) -> dict:
+        until = max(self.listing.start, min(self.listing.end, _now() - self.settle))
+        return {"until": until.isoformat(timespec="seconds")}
+
+    def partitions(self, start: dict, end: dict) -> list[Page]:
+        first, last = (datetime.fromisoformat(offset["until"]) for offset in (start, end))
+        return replace(self.listing, start=first, end=last).partitions()
+
+    def read(self, page: Page | None) -> Iterator[pa.RecordBatch]:
+        return self.listing.read(page)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def _within(start: datetime, end: datetime) -> str:
     return f"$filter={quote(CREATED_WITHIN % (start.isoformat(), end.isoformat()))}"
 
@@ -147,19 +181,48 @@ def live_orders(
 
     This turns on the session's filter pushdown for Python sources, without which Spark refuses this one.
     """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    source = _register(spark, ListingReader(fetcher, route, page_size))
+    return _typed(spark.read.format(source).load().coalesce(fetcher.tasks))
+
+
+def live_order_stream(
+    spark: SparkSession,
+    fetcher: Fetcher,
+    start: datetime,
+    end: datetime = datetime.max,
+    settle: timedelta = SETTLE,
+    route: str = ROUTES["orders"],
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """``live_orders`` as a stream of the orders created from ``start`` until just before ``end``, both in UTC.
+
+    Windows never overlap, and one that fails is asked for again after a restart. An order that the API first
+    lists more than ``settle`` after its creation is not seen, which is why the loads list whole days.
+    """
+    listing = ListingReader(fetcher, route, page_size, start.replace(microsecond=0), end)
+    return _typed(spark.readStream.format(_register(spark, listing, settle)).load().coalesce(fetcher.tasks))
+
+
+def _register(spark: SparkSession, listing: ListingReader, settle: timedelta = SETTLE) -> str:
+    """The fetcher is part of the source's class, because options would show its credentials in query plans."""
 
-    # The fetcher is part of the class, because options would show its credentials in query plans.
     class ShopOrders(DataSource):
         def schema(self) -> StructType:
             return from_arrow_schema(_SCHEMA, prefer_timestamp_ntz=True)
 
         def reader(self, schema: StructType) -> ListingReader:
-            return ListingReader(fetcher, route, page_size)
+            return replace(listing)
+
+        def streamReader(self, schema: StructType) -> ListingFeed:
+            return ListingFeed(listing, settle)
 
     ShopOrders.__name__ = f"shop_orders_{uuid4().hex}"
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(ShopOrders)
-    listed = spark.read.format(ShopOrders.name()).load().coalesce(fetcher.tasks)
+    return ShopOrders.name()
+
+
+def _typed(listed: DataFrame) -> DataFrame:
     record = replace(LISTED_ORDER.only(*(name for name in LISTED_ORDER.fields if name != "created_utc")), many=False)
     decoded = decode_bodies(listed, {"body": record.shape}, order=record.typed())
     return decoded.select("*", F.col("order.*")).drop("order").withColumn("order_key", order_key())

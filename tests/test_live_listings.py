@@ -1,14 +1,16 @@
 """The order listing as a data source, against a scripted API that notes what it is asked."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo, GreaterThan, IsNotNull, LessThan, LessThanOrEqual, Not
 
 from orderlake.functions.times import created_between
-from orderlake.sources.live_listings import ListingReader, live_orders
+from orderlake.sources.live_listings import ListingFeed, ListingReader, live_order_stream, live_orders
+from orderlake.streaming.feed import read_order_feed, start_order_feed
 from tests.comparison import rows_of
 from tests.scripted_api import scripted, window
 from tests.shop import HTML, listed, many
@@ -56,11 +58,44 @@ def test_a_page_is_retried_and_one_that_stays_short_fails_the_query(spark):
 def test_windows_are_rounded_outwards_and_spark_keeps_every_filter(condition, microsecond, seconds):
     minute = datetime(2024, 7, 1)
     reader = ListingReader(scripted({}), "Orders", 1000, minute, minute.replace(second=59))
-    filters = [IsNotNull(("created_utc",)), condition(("created_utc",), minute.replace(second=30, microsecond=microsecond))]
+    bound = minute.replace(second=30, microsecond=microsecond)
+    filters = [IsNotNull(("created_utc",)), condition(("created_utc",), bound)]
     assert list(reader.pushFilters(filters)) == filters
     assert (reader.start.second, reader.end.second) == seconds
 
 
+def test_the_feed_asks_only_for_new_minutes_and_repeats_a_window_that_failed(spark, tmp_path):
+    path, first, second, third = str(tmp_path / "feed"), *(f"2024-07-01T{at}:00" for at in ("12:30", "12:35", "12:40"))
+    script = {
+        f"Orders/$count?{MORNING}": "2",
+        f"Orders?{MORNING}&$top=1000&$skiptoken=0": many(listed("1"), listed(None)),
+        f"Orders/$count?{window(first, second)}": "0",
+        f"Orders/$count?{window(second, third)}": "1",
+    }
+    last_page = f"Orders?{window(second, third)}&$top=1000&$skiptoken=0"
+
+    def follow(end, journal=None):
+        span = datetime(2024, 7, 1, 3), datetime.fromisoformat(end)
+        start_order_feed(live_order_stream(spark, scripted(script, journal), *span), path).awaitTermination()
+        return rows_of(read_order_feed(spark, path), "order_key", "string(business_date)")
+
+    assert follow(first) == follow(second) == [("1|null", "2024-07-01")]
+    with pytest.raises(StreamingQueryException, match="no answer to Orders"):
+        follow(third)
+    script[last_page] = many(listed("2"))
+    assert follow(third, tmp_path / "asked") == [("1|null", "2024-07-01"), ("2|null", "2024-07-01")]
+    assert set((tmp_path / "asked").read_text().splitlines()) == {f"Orders/$count?{window(second, third)}", last_page}
+
+
+def test_the_feed_stays_behind_the_clock_but_never_before_its_start():
+    def reach(start):
+        feed = ListingFeed(ListingReader(scripted({}), "Orders", 1000, start), settle=timedelta(hours=1))
+        return datetime.fromisoformat(feed.latestOffset()["until"])
+
+    behind = datetime.now(UTC).replace(tzinfo=None) - reach(datetime(2024, 7, 1))
+    assert abs(behind - timedelta(hours=1)) < timedelta(minutes=1) and reach(datetime(9000, 1, 1)).year == 9000
+
+
 def test_every_page_is_a_partition():
     fetcher = scripted({f"Orders/$count?{SUNDAY}": "2500", f"Orders/$count?{MORNING}": "0"})
     reader = ListingReader(fetcher, "Orders", 1000, datetime(2024, 6, 30, 3), datetime(2024, 7, 1, 12, 30))
