@@ -168,6 +168,41 @@ def test_an_incomplete_listing_is_a_failure_that_refetching_mends(spark, tmp_pat
     assert rows_of(order_codes(spark, str(tmp_path)), "order_status") == [("PAID",), ("na",)]
 
 
+def test_a_repair_reports_each_page_and_the_orders_that_it_recovered(spark, tmp_path):
+    shop, today = Shop(), {"window_start": "2024-07-01 03:00:00", "window_end": "2024-07-02 03:00:00"}
+    shop.page(page=None, body="5", **today)
+    shop.page(listed("1"), listed("2"), **today)
+    shop.page(listed("3"), page=2, **today)
+    script = {f"Orders?{TODAY}&$top=2&$skiptoken=2": [(200, HTML), (200, many(listed("3"), listed("4")))]}
+    _, report = Extraction(spark, shop.land(tmp_path), scripted(script), page_size=2).repair_listings()
+    assert set(rows_of(report, "page", "state", "new_responses", "recovered_orders")) == {
+        (None, "intact", 0, 0),
+        (1, "intact", 0, 0),
+        (2, "mended", 2, 1),
+        (3, "lost", 30, 0),
+    }
+
+
+def test_fetching_by_key_reports_what_was_found_for_each(spark, tmp_path):
+    products = ({"integrationKey": f"{version}|c|A", "code": "A", "name": version} for version in ("Staged", "Online"))
+    answers = {
+        ("order", "1|null"): one(**listed("1")),
+        ("status", "1|null"): one(code="PAID"),
+        ("deliveryAddress", "1|null"): one(id="home"),
+        ("region", "home"): one(),
+        ("sku", "A"): many(*products),
+    }
+    fetcher = Fetcher(lambda: lambda request: (200, answers.get((request["entity"], request["parent_key"]), ERROR)))
+    orders, skus = (spark.createDataFrame(keys, "string") for keys in (["1|null", "1|null", "2|null"], ["A", "B"]))
+    _, report = Extraction(spark, str(tmp_path), fetcher).by_key(orders, skus)
+    assert set(rows_of(report, "request_key", "record_key", "product_name", "order_status", "answers")) == {
+        ("1|null", "1|null", None, "PAID", 3),
+        ("2|null", None, None, None, None),
+        ("A", "Online|c|A", "Online", None, None),
+        ("B", None, None, None, None),
+    }
+
+
 def test_a_collection_that_lists_a_record_twice_is_landed_but_fails(spark, tmp_path):
     rules = many({"code": "r"}, {"code": "r"})
     script = {"PromotionRules/$count": "2", "PromotionRules?$top=1000&$skiptoken=0": rules, "Products/$count": "0"}
