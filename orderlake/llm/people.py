@@ -5,8 +5,6 @@ A text *introduces* a name by its context (a title, a common given name) or by i
 are often written in lower case, and which kind of name each is. Known names are looked for in every text.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -20,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from orderlake.llm.arrays import changes
 from orderlake.llm.bloom import build_filter, passing
-from orderlake.llm.merging import WORD_SLICES
 from orderlake.llm.names import DETERMINERS, HAN_SURNAMES, HAN_TITLES, PLACE_WORDS, SCRIPTS, SURNAME_ENDING, TITLES
 from orderlake.llm.rows import annotate, slices
+from orderlake.llm.words import written_words
 from orderlake.sinks.scratch import Scratch
 
 # A word is an everyday word if at least this share of its uses, counted once per text, is in lower case.
@@ -31,6 +30,8 @@ EVERYDAY_SHARE = 0.2
 
 GENDERED_KINDS = ("female_name", "male_name")
 
+# Words are counted in slices of up to 1 MB: large enough for most to repeat, small enough to need little memory.
+_COUNTING_SLICES = 8
 _SPARK_SEED = 42
 _INTRODUCTIONS = "array<struct<parts: array<struct<value: string, kind: string>>, certain: boolean>>"
 
@@ -47,8 +48,8 @@ _PHRASE = regex.compile(
     regex.VERBOSE,
 )
 _AFTER_DETERMINER = regex.compile(rf"(?<=\b(?i:{'|'.join(DETERMINERS)})[ ](?:\p{{Lu}}+[ ])?)")
+_FROM_CAPITAL = regex.compile(r"\p{Lu}[\w'-]*+")
 _CAPITALISED = regex.compile(rf"\b(?:{_WORD}|(?:O')?\p{{Lu}}{{2,}}+(?:-\p{{Lu}}{{2,}}+)?\b)")
-_LETTERS = re.compile(r"[^\W\d_]+")
 _HAN_TITLED = regex.compile(rf"(?P<name>[{HAN_SURNAMES}]\p{{Han}}{{0,2}}?)(?P<title>{_ANY_HAN_TITLE})")
 _HAN_NAME = regex.compile(rf"[{HAN_SURNAMES}]\p{{Han}}{{1,2}}")
 _STEM = regex.compile(f"(.{{2,}}?)(?:{SURNAME_ENDING})?")
@@ -112,13 +113,27 @@ def _may_be_known(values: Sequence[str], wanted: np.ndarray) -> list[int]:
 
 
 def _count_cases(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    for piece in (piece for batch in batches for piece in slices(batch["text"], WORD_SLICES)):
-        holders = Counter()
-        for text in piece.to_pylist():
-            holders.update(set(_LETTERS.findall(text)))
-        rows = [(value, word[0].islower(), texts) for word, texts in holders.items() for value in _values(word)]
-        if kept := [rows[place] for place in _may_be_known([row[0] for row in rows], wanted.value)]:
-            yield pa.record_batch(list(map(list, zip(*kept, strict=True))), ["value", "lower", "texts"])
+    for piece in (piece for batch in batches for piece in slices(batch["text"], _COUNTING_SLICES)):
+        if counted := count_cases(piece, wanted.value):
+            yield pa.record_batch(list(map(list, zip(*counted, strict=True))), ["value", "lower", "texts"])
+
+
+def count_cases(texts: pa.Array, wanted: np.ndarray) -> list[tuple[str, bool, int]]:
+    """For each spelling of a value that passes the ``name_filter``: is it in lower case, and how many texts hold it?"""
+    words, rows = written_words(texts.to_pylist())
+    spellings, numbers = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+    known = _known_values(spellings, wanted)
+    held = np.sort((rows * len(spellings) + numbers)[np.isin(numbers, [place for place, _ in known])])
+    holders = np.bincount(held[changes(held)] % len(spellings))
+    return [(value, spellings[place][0].islower(), int(holders[place])) for place, value in known]
+
+
+def _known_values(words: Sequence[str], wanted: np.ndarray) -> list[tuple[int, str]]:
+    """The place of a word with each of its ``_values`` that passes the filter. Only words beyond ASCII have stems."""
+    stems = [(place, stem) for place, word in enumerate(words) if not word.isascii() for stem in _values(word)[1:]]
+    values = [*map(str.lower, words), *(stem for _, stem in stems)]
+    passed = _may_be_known(values, wanted)
+    return [(place, values[place]) if place < len(words) else stems[place - len(words)] for place in passed]
 
 
 def find_introductions(texts: pa.Array) -> list[list[Introduction]]:
@@ -164,15 +179,30 @@ def _values(word: str) -> tuple[str, ...]:
 
 def find_uses(texts: pa.Array, wanted: np.ndarray) -> list[list[Use]]:
     """In each text, the capitalised words and Chinese names that pass the ``name_filter``. They may overlap."""
-    found = []
-    for text, introductions in zip(texts.to_pylist(), find_introductions(texts), strict=True):
+    plain = texts.to_pylist()
+    found, rows = [[] for _ in plain], _may_use_names(plain, wanted)
+    for row, introductions in zip(rows, find_introductions(texts.take(pa.array(rows, pa.int64()))), strict=True):
         own = {value for parts, certain in introductions if certain for value, _ in parts}
-        spans = list(_spans(text))
+        spans = list(_spans(plain[row]))
         known = (spans[place] for place in _may_be_known([value for *_, value in spans], wanted))
-        found.append([Use(start, stop, value, value in own) for start, stop, value in known])
+        found[row] = [Use(start, stop, value, value in own) for start, stop, value in known]
     return found
 
 
+def _may_use_names(texts: Sequence[str], wanted: np.ndarray) -> list[int]:
+    """The texts that are worth a close look. Each distinct capitalised word is asked about once for all of them."""
+    capitalised = [set(_FROM_CAPITAL.findall(text)) for text in texts]
+    words = list(set().union(*capitalised))
+    suspects = {words[place] for place, _ in _known_values(words, wanted)}
+    # A name may be any part of a word with a hyphen or an apostrophe.
+    suspects.update(word for word in words if "-" in word or "'" in word)
+    return [
+        row
+        for row, text in enumerate(texts)
+        if not suspects.isdisjoint(capitalised[row]) or (not text.isascii() and _HAN_NAME.search(text))
+    ]
+
+
 def _spans(text: str) -> Iterator[tuple[int, int, str]]:
     for word in _CAPITALISED.finditer(text):
         values = _values(word[0])

@@ -1,8 +1,11 @@
 """Texts as arrays of lower-case code points, with 0 for whatever lies between words."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from orderlake.llm.arrays import GOLDEN_64, bounds_of, mix
@@ -27,6 +30,7 @@ def _alphabet(character_class: str) -> np.ndarray:
 
 LETTERS = _alphabet(r"[\p{L}\p{M}]")
 LETTERS_AND_DIGITS = _alphabet(r"[\p{L}\p{M}\p{N}]")
+_LETTERS_AS_WRITTEN = np.where(_matching(r"\p{L}"), np.arange(len(_CHARACTERS)), ord(" ")).astype(np.uint32)
 _WRITTEN_WITHOUT_SPACES = _matching(r"[\p{Han}\p{Hiragana}\p{Katakana}]")
 
 
@@ -38,6 +42,16 @@ def fold(texts: Sequence[str], alphabet: np.ndarray, padding: int = 1) -> tuple[
     return codes, bounds_of([len(text) + 1 + padding for text in texts])
 
 
+def written_words(texts: Sequence[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Every run of letters in the texts, with its case kept, and the number of the text that it stands in."""
+    codes, bounds = fold(texts, _LETTERS_AS_WRITTEN)
+    spaced = str(codes.data, "utf-32-le")
+    lists = pc.ascii_split_whitespace(pa.array([spaced[start:stop] for start, stop in pairwise(bounds)], pa.string()))
+    words = lists.flatten()
+    real = pc.not_equal(words, "")
+    return words.filter(real).dictionary_encode(), pc.list_parent_indices(lists).filter(real).to_numpy()
+
+
 def token_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every token of the texts, and the bounds of each text's tokens.
 
