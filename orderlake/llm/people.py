@@ -5,7 +5,8 @@ A text *introduces* a name by its context (a title, a common given name) or by i
 are often written in lower case, and which kind of name each is. Known names are looked for in every text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -32,6 +33,8 @@ GENDERED_KINDS = ("female_name", "male_name")
 
 # Words are counted in slices of up to 1 MB: large enough for most to repeat, small enough to need little memory.
 _COUNTING_SLICES = 8
+# A task hands its totals on early when it holds so many values, about 50 MB.
+_TALLIED_VALUES = 250_000
 _SPARK_SEED = 42
 _INTRODUCTIONS = "array<struct<parts: array<struct<value: string, kind: string>>, certain: boolean>>"
 
@@ -88,9 +91,9 @@ def known_names(texts: DataFrame, scratch: Scratch) -> DataFrame:
 
     counting = partial(_count_cases, wanted=name_filter(parts.select("value").distinct()))
     usage = (
-        texts.mapInArrow(counting, "value string, lower boolean, texts bigint")
+        texts.mapInArrow(counting, "value string, lower_uses bigint, uses bigint")
         .groupBy("value")
-        .agg((F.sum(F.col("lower").cast("int") * F.col("texts")) >= EVERYDAY_SHARE * F.sum("texts")).alias("everyday"))
+        .agg((F.sum("lower_uses") >= EVERYDAY_SHARE * F.sum("uses")).alias("everyday"))
         .withColumnRenamed("value", "counted")
     )
     # A null-safe join gets shuffles of its own, so adaptive execution can split a very common name.
@@ -113,9 +116,30 @@ def _may_be_known(values: Sequence[str], wanted: np.ndarray) -> list[int]:
 
 
 def _count_cases(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    for piece in (piece for batch in batches for piece in slices(batch["text"], _COUNTING_SLICES)):
-        if counted := count_cases(piece, wanted.value):
-            yield pa.record_batch(list(map(list, zip(*counted, strict=True))), ["value", "lower", "texts"])
+    pieces = (piece for batch in batches for piece in slices(batch["text"], _COUNTING_SLICES))
+    for lower_uses, uses in tally_cases(pieces, wanted.value):
+        columns = [list(uses), [lower_uses[value] for value in uses], list(uses.values())]
+        yield pa.record_batch(columns, ["value", "lower_uses", "uses"])
+
+
+def tally_cases(
+    pieces: Iterable[pa.Array], wanted: np.ndarray, max_values: int = _TALLIED_VALUES
+) -> Iterator[tuple[Counter[str], Counter[str]]]:
+    """Each value's uses in lower case and all its uses, added up over many pieces of a column of texts.
+
+    A common word is in every piece, so counts per piece would number pieces times names. The totals come
+    in several parts only if they reach ``max_values``, and those parts add up to the same.
+    """
+    lower_uses, uses = Counter(), Counter()
+    for piece in pieces:
+        for value, lower, texts in count_cases(piece, wanted):
+            uses[value] += texts
+            lower_uses[value] += texts if lower else 0
+        if len(uses) >= max_values:
+            yield lower_uses, uses
+            lower_uses, uses = Counter(), Counter()
+    if uses:
+        yield lower_uses, uses
 
 
 def count_cases(texts: pa.Array, wanted: np.ndarray) -> list[tuple[str, bool, int]]:
