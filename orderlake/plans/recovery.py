@@ -50,10 +50,13 @@ def backfill_with_retries(
             replies = extraction.repeat(needs.select(REQUEST).distinct(), scratch)
             if fetch_new_links:
                 extraction.repeat(_unasked_links(replies, source, scratch), scratch)
-            source.folded.update()
+            landed = source.folded.update()
             run.counts["repeated_requests"] += replies.count()
             taken |= dict.fromkeys(batches, attempt)
             failing = orders.where(F.col("batch_start").isin([batch.first for batch in batches]))
+            # If only the replies have landed, nothing has changed for an order that did not wait for one.
+            if attempt < attempts and landed == replies.where(F.col("served")).count():
+                failing = scratch.keep(needs.select(orders.columns).distinct())
         restate(source, warehouse, clock, run, days, orders)
     return run, taken
 

@@ -4,7 +4,7 @@ from uuid import UUID
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators.narrowing import MAX_GROUPS, key_condition, might_match
+from orderlake.operators.narrowing import MAX_GROUPS, key_condition, matching, might_match, split_by_keys
 from tests.comparison import rows_of
 
 LAYOUTS = {"serial": "{:010}|null", "dated": "2024-{:07}", "prefixed": "Online|demoCatalog|S1-{:07}|shop|é"}
@@ -36,3 +36,18 @@ def test_a_bloom_filter_keeps_every_match_however_full_it_is(spark, words, at_mo
     keys = rows.where(F.col("id") % 100 == 0)
     passed = set(rows_of(might_match(rows, keys)))
     assert set(rows_of(keys)) <= passed and len(passed) <= at_most
+
+
+def test_rows_are_not_shuffled_for_keys_that_are_too_many_to_broadcast(spark, capsys):
+    rows = spark.range(5000).select(F.md5(F.col("id").cast("string")).alias("key"))
+    keys = rows.where(F.col("key").endswith("0"))
+    found = matching(rows, keys, broadcast_keys=10)
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out and rows_of(found) == rows_of(keys)
+
+
+def test_a_split_loses_no_row_and_keeps_equal_keys_together(spark):
+    rows = spark.range(3000).select("id", F.nullif(F.col("id") % 1000, F.lit(0)).alias("key"))
+    passed, others = map(rows_of, split_by_keys(rows, rows.where("id < 50").select("key"), words=4))
+    assert sorted(number for number, _ in passed + others) == list(range(3000))
+    assert others and {key for _, key in others}.isdisjoint({None, *range(50), *(key for _, key in passed)})
