@@ -104,7 +104,7 @@ class Extraction:
             keys = listed_orders(_every_reply(listed))
             if known is not None:
                 keys = keys.join(known, "order_key", "left_anti")
-            related = self._land_entities(keys, scratch)
+            _, *related = self._land_entities(keys, scratch)
             # The pages land last, so that no load sees an order before its responses.
             tables.ORDER_PAGES.append(_every_reply(listed), self.folder)
             return self._tally(listed, *related)
@@ -119,11 +119,11 @@ class Extraction:
             if lost := listed.where(~F.col("answered")).select("path", "attempts").first():
                 raise IncompleteListing(f"The API gave no answer to {lost.path} in {lost.attempts} attempts")
             keys = listed_orders(_every_reply(listed)).join(known, "order_key", "left_anti")
-            responses, links, _ = self._land_entities(keys, scratch)
+            needed, responses, links, _ = self._land_entities(keys, scratch)
             tables.ORDER_PAGES.append(_every_reply(listed), self.folder)
 
             own = responses.select(F.col("parent_key").alias("order_key"), "served")
-            linked = order_links(responses).join(links.where(~F.col("served")), ["entity", "parent_key"])
+            linked = needed.join(links.where(~F.col("served")), ["entity", "parent_key"])
             requests = own.union(linked.select(own.columns))
             return keep_in.keep(requests.groupBy("order_key").agg(F.bool_and("served").alias("served")))
 
@@ -147,7 +147,7 @@ class Extraction:
             asked = self._fetch(_requests(order_keys, ["order"]).union(_requests(skus, ["sku"])), scratch)
             pages = _as_pages(asked.where(F.col("entity") == "order"))
             orders = scratch.keep(sightings(pages, ["order_guid", "order_total"]))
-            responses, links, lookups = self._land_entities(orders.select("order_key"), scratch)
+            needed, responses, links, lookups = self._land_entities(orders.select("order_key"), scratch)
             products = _online_products(asked.where(F.col("entity") == "sku"))
             tables.ORDER_PAGES.append(pages, self.folder)
             tables.PRODUCT_RECORDS.append(products, self.folder)
@@ -155,7 +155,7 @@ class Extraction:
             statuses = current_records(responses, "order_key", entities.STATUS)
             found = (
                 unpack(orders.join(statuses, "order_key", "left"), entities.STATUS)
-                .join(count_answers(responses, links), "order_key")
+                .join(count_answers(responses, needed, links), "order_key")
                 .withColumnRenamed("order_key", "record_key")
                 .unionByName(products.withColumnRenamed("integration_key", "record_key"), allowMissingColumns=True)
             )
@@ -253,16 +253,20 @@ class Extraction:
     def _landed(self, table: SourceTable) -> DataFrame:
         return table.read(self.spark, self.folder)
 
-    def _land_entities(self, order_keys: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Fetch and land the orders' own entities, those they link to, and the lookups for their regions."""
+    def _land_entities(self, order_keys: DataFrame, scratch: Scratch) -> tuple[DataFrame, ...]:
+        """Fetch and land the orders' own entities, those they link to, and the lookups for their regions.
+
+        Returns the ``order_links``, which are decoded only once, and then the replies of the three waves.
+        """
         responses = self._fetch(_requests(order_keys, [entity.name for entity in ORDER_ENTITIES]), scratch)
-        links = self._fetch(order_links(responses).drop("order_key").distinct(), scratch)
+        needed = scratch.keep(order_links(responses))
+        links = self._fetch(needed.drop("order_key").distinct(), scratch)
         regions = scan_entities(links, "address_id", entities.REGION.only("region_key")).select("region_key")
         lookups = self._fetch(_requests(regions, ["country", "regionNames"]), scratch)
         tables.LOOKUP_RESPONSES.append(lookups, self.folder)
         tables.LINK_RESPONSES.append(links, self.folder)
         tables.ORDER_RESPONSES.append(responses, self.folder)
-        return responses, links, lookups
+        return needed, responses, links, lookups
 
     def _list(self, listings: DataFrame, scratch: Scratch, whole_pages: bool) -> DataFrame:
         """Fetch each listing's count, and then its pages. Without a ``listing_id`` it is named after its count."""

@@ -1,14 +1,16 @@
 """How much the jobs decode, shuffle and write. All orders and bodies are made up for the tests."""
 
 from datetime import date
+from unittest.mock import patch
 
 from orderlake import demo
 from orderlake.functions.times import DayRange
 from orderlake.plans import extract, loads
 from orderlake.plans.recovery import backfill_with_retries
 from orderlake.warehouse.store import Warehouse
+from tests.comparison import rows_of
 from tests.scripted_api import scripted
-from tests.shop import HTML, Shop, listed
+from tests.shop import HTML, Shop, listed, one
 
 DAY = date(2024, 6, 1)
 
@@ -28,3 +30,15 @@ def test_a_later_attempt_looks_only_at_the_orders_that_were_corrupt(spark, tmp_p
     warehouse = Warehouse(spark, source.folder)
     run, _ = backfill_with_retries(extraction, source, warehouse, demo.CLOCK, DayRange.single(DAY))
     assert examined == [20, 1] and run.failed
+
+
+def test_fetching_by_key_decodes_the_links_once(spark, tmp_path):
+    script = {
+        "Orders('1|null')": one(**listed("1")),
+        "Orders('1|null')/deliveryAddress": one(id="home"),
+        "Addresses('home')/region": one(),
+    }
+    keys, extraction = spark.sql("select '1|null'"), extract.Extraction(spark, str(tmp_path), scripted(script))
+    with patch("orderlake.orders.dossier.current_records", wraps=extract.current_records) as decoded:
+        _, report = extraction.by_key(keys, keys.limit(0))
+    assert decoded.call_count == 1 and rows_of(report, "answers") == [(2,)]
