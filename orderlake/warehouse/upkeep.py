@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderlake import demo
 from orderlake.functions.times import DayRange, on_days, to_second_text
 from orderlake.functions.values import MONEY, MONEY_FORMAT, WHOLE_FORMAT, order_key, read_as
-from orderlake.operators.columns import require_columns
-from orderlake.operators.narrowing import key_condition, might_match
+from orderlake.operators.columns import conform, require_columns
+from orderlake.operators.narrowing import key_condition, might_match, split_by_keys
 from orderlake.sinks.files import SharedPath
 from orderlake.sinks.scratch import Scratch
 from orderlake.sinks.table import Day, Table, days_of
@@ -94,31 +94,42 @@ def replace_days_and_deduplicate(
 
     A rebuilt row beats a stored one, and among rebuilt rows the greatest order key wins. Days without a
     duplicate are not rewritten. The result is noted as a *clean version*, whose rows the next run need not
-    compare with each other again.
+    compare with each other again. Only the rows whose key may repeat are shuffled by it.
     """
     days, checked_version = set(days), table.version
     clean_versions = SharedPath(table.spark, f"{table.path}/clean/{'+'.join(key)}")
     clean = max({0, *table.versions()} & {0, *map(int, filter(str.isdigit, clean_versions.names()))})
-    # Only a hash of the key is shuffled. A collision could at worst add a day that needs no change.
-    thinned_days = days_of(
-        possible_duplicates(table, clean, days, rebuilt, key)
-        .groupBy(F.xxhash64(*key).alias("key_hash"), "business_date")
-        .count()
-        .withColumn("copies", F.sum("count").over(Window.partitionBy("key_hash")))
-        .where(F.col("copies") > 1)
-    )
-    if days or thinned_days:
-        rebuilt = rebuilt.withColumn("rebuilt_order", order_key())
-        contenders = table.read(thinned_days - days).unionByName(rebuilt, allowMissingColumns=True)
-        # Spark applies this limit within each task first, so a key with many copies skews nothing.
-        place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("rebuilt_order"), F.desc("row_id")))
-        survivors = contenders.withColumn("place", place).where(F.col("place") == 1)
-        # Rows that another job appended meanwhile were not compared, so then only the older ones count as clean.
-        if table.replace(days, survivors, tidied=thinned_days) and table.version == checked_version + 1:
-            checked_version = table.version
+    rebuilt, key_hash = conform(rebuilt, table.schema), F.xxhash64(*key).alias("key_hash")
+    with Scratch(table.spark) as scratch:
+        # Only a hash of the key is shuffled. A collision could at worst add a day that needs no change.
+        contested = scratch.keep(
+            possible_duplicates(table, clean, days, rebuilt, key)
+            .groupBy(key_hash, "business_date")
+            .count()
+            .withColumn("copies", F.sum("count").over(Window.partitionBy("key_hash")))
+            .where(F.col("copies") > 1)
+            .select("key_hash", "business_date")
+        )
+        thinned_days = days_of(contested)
+        if days or thinned_days:
+            (old_rivals, old), (new_rivals, new) = (
+                split_by_keys(rows.select("*", key_hash), contested.select("key_hash"))
+                for rows in (table.read(thinned_days - days), rebuilt)
+            )
+            moved = new.union(_survivors(old_rivals, new_rivals, key))
+            # Rows that another job appended meanwhile were not compared, so then only the older ones count as clean.
+            if table.replace(days, moved, tidied=thinned_days, carried=old) and table.version == checked_version + 1:
+                checked_version = table.version
     clean_versions.add_file(str(checked_version), "")
 
 
+def _survivors(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
+    contenders = stored.unionByName(rebuilt.withColumn("rebuilt_order", order_key()), allowMissingColumns=True)
+    # Spark applies this limit within each task first, so a key with many copies skews nothing.
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("rebuilt_order"), F.desc("row_id")))
+    return contenders.withColumn("place", place).where(F.col("place") == 1).select(stored.columns)
+
+
 def possible_duplicates(table: Table, clean: int, days: set[Day], rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key and day of each row that could have a duplicate, with ``rebuilt`` in place of ``days``.
 

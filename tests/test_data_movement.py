@@ -1,18 +1,73 @@
 """How much the jobs decode, shuffle and write. All orders and bodies are made up for the tests."""
 
+from contextlib import contextmanager, suppress
 from datetime import date
+from random import Random
 from unittest.mock import patch
 
+import pytest
+from pyspark.errors import ArrayIndexOutOfBoundsException
+from pyspark.sql import DataFrameWriter
+
 from orderlake import demo
 from orderlake.functions.times import DayRange
 from orderlake.plans import extract, loads
 from orderlake.plans.recovery import backfill_with_retries
+from orderlake.session import setting
 from orderlake.warehouse.store import Warehouse
+from orderlake.warehouse.upkeep import remove_duplicates
 from tests.comparison import rows_of
 from tests.scripted_api import scripted
 from tests.shop import HTML, Shop, listed, one
 
 DAY = date(2024, 6, 1)
+ROWS, ROW_BYTES = 200, 20_000
+BULK = ROWS * ROW_BYTES
+
+
+def noise(seed):
+    """A text that a shuffle cannot compress."""
+    return Random(seed).randbytes(ROW_BYTES // 2).hex()
+
+
+def bulky_shop():
+    shop = Shop()
+    for number in range(ROWS):
+        shop.line(str(number), str(DAY), erp_messages=noise(number))
+    return shop
+
+
+@pytest.fixture
+def shuffling_under(spark):
+    """Asserts that a ``with`` block shuffles fewer than so many bytes."""
+    context = spark.sparkContext._jsc.sc()
+    outputs = context.env().mapOutputTracker().shuffleStatuses()
+
+    @contextmanager
+    def limited(limit):
+        first, sizes, write = context.newShuffleId(), {}, DataFrameWriter.parquet
+
+        def measured(*arguments, **options):
+            with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false"):
+                write(*arguments, **options)
+            for shuffle in range(first, context.newShuffleId()):
+                if shuffle not in sizes and (found := outputs.get(shuffle)).isDefined():
+                    tasks = [task for task in found.get().mapStatuses() if task]
+                    sizes[shuffle] = sum(block_sizes(task) for task in tasks)
+
+        with patch.object(DataFrameWriter, "parquet", measured):
+            yield
+        assert sum(sizes.values()) < limit, sizes
+
+    def block_sizes(task):
+        total = 0
+        # A shuffle may have fewer partitions than the session's number.
+        with suppress(ArrayIndexOutOfBoundsException):
+            for block in range(int(spark.conf.get("spark.sql.shuffle.partitions"))):
+                total += task.getSizeForBlock(block)
+        return total
+
+    return limited
 
 
 def test_a_later_attempt_looks_only_at_the_orders_that_were_corrupt(spark, tmp_path, monkeypatch):
@@ -42,3 +97,13 @@ def test_fetching_by_key_decodes_the_links_once(spark, tmp_path):
     with patch("orderlake.orders.dossier.current_records", wraps=extract.current_records) as decoded:
         _, report = extraction.by_key(keys, keys.limit(0))
     assert decoded.call_count == 1 and rows_of(report, "answers") == [(2,)]
+
+
+def test_removing_duplicates_shuffles_only_the_rows_that_have_one(spark, tmp_path, shuffling_under):
+    shop = bulky_shop()
+    shop.line("7", str(DAY), row_id="the greatest")
+    table = Warehouse.trial_copy(spark, shop.land(tmp_path)).lines()
+    with shuffling_under(BULK / 10):
+        remove_duplicates(table)
+    kept = rows_of(table.read(), "order_number", "row_id")
+    assert len(kept) == ROWS and dict(kept)["7"] == "the greatest"
