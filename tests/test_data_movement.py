@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from orderlake import demo
 from orderlake.functions.times import DayRange
+from orderlake.operators import groups
 from orderlake.plans import extract, loads
 from orderlake.plans.recovery import backfill_with_retries
 from orderlake.session import setting
@@ -107,3 +108,18 @@ def test_removing_duplicates_shuffles_only_the_rows_that_have_one(spark, tmp_pat
         remove_duplicates(table)
     kept = rows_of(table.read(), "order_number", "row_id")
     assert len(kept) == ROWS and dict(kept)["7"] == "the greatest"
+
+
+def test_a_fold_shuffles_each_body_once(spark, tmp_path, shuffling_under):
+    shop = Shop()
+    for number in range(ROWS):
+        shop.answer(f"{number}|null", status=noise(number))
+    with shuffling_under(1.5 * BULK):
+        assert loads.FoldedLanding(spark, shop.land(tmp_path)).update() == ROWS
+
+
+def test_thinning_out_leaves_little_of_a_crowded_key_and_every_newest_row(spark):
+    rows = spark.range(100_000).selectExpr("if(id % 50 = 0, id, -1) as key", "hash(id) as at", "id")
+    thinned = groups.thin_out(rows, ["key"], ["at"], fraction=0.01)
+    before, after = (rows_of(groups.newest(some, ["key"], ["at"], ["id"])) for some in (rows, thinned))
+    assert after == before and thinned.where("key = -1").count() < 2000
