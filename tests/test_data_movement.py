@@ -123,3 +123,13 @@ def test_thinning_out_leaves_little_of_a_crowded_key_and_every_newest_row(spark)
     thinned = groups.thin_out(rows, ["key"], ["at"], fraction=0.01)
     before, after = (rows_of(groups.newest(some, ["key"], ["at"], ["id"])) for some in (rows, thinned))
     assert after == before and thinned.where("key = -1").count() < 2000
+
+
+def test_a_merge_does_not_shuffle_the_orders_that_it_keeps(spark, tmp_path, shuffling_under):
+    shop = bulky_shop()
+    shop.page(listed("7", str(DAY)))
+    shop.answer("7|null", status=one(code="PAID"))
+    source, warehouse = loads.trial(spark, shop.land(tmp_path), demo.SALT)
+    with shuffling_under(BULK / 10):
+        loads.merge_changed_orders(source, warehouse, demo.CLOCK)
+    assert rows_of(warehouse.lines().read(), "order_status") == [("OLD",)] * (ROWS - 1) + [("PAID",)]
