@@ -313,7 +313,11 @@ class Extraction:
         return intact.unionByName(self._fetch(broken, scratch), allowMissingColumns=True)
 
     def _fetch(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
-        path = listing_path(self.routes, self.page_size) if "page" in requests.columns else entity_path(self.routes)
+        if "page" in requests.columns:
+            path = listing_path(self.routes, self.page_size)
+        else:
+            # These are decoded from earlier replies. Once stored, a fetcher can look through them at little cost.
+            requests, path = scratch.keep(requests), entity_path(self.routes)
         return scratch.keep(self.fetcher.fetch(requests.withColumn("path", path)))
 
     def _tally(self, *waves: DataFrame) -> DataFrame:
