@@ -15,6 +15,7 @@ from orderlake.operators import groups
 from orderlake.plans import extract, loads
 from orderlake.plans.recovery import backfill_with_retries
 from orderlake.session import setting
+from orderlake.sinks.scratch import Scratch
 from orderlake.warehouse.store import Warehouse
 from orderlake.warehouse.upkeep import remove_duplicates
 from tests.comparison import rows_of
@@ -133,3 +134,17 @@ def test_a_merge_does_not_shuffle_the_orders_that_it_keeps(spark, tmp_path, shuf
     with shuffling_under(BULK / 10):
         loads.merge_changed_orders(source, warehouse, demo.CLOCK)
     assert rows_of(warehouse.lines().read(), "order_status") == [("OLD",)] * (ROWS - 1) + [("PAID",)]
+
+
+def test_an_orders_records_do_not_travel_to_its_links(spark, tmp_path, configure, shuffling_under):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    shop = Shop()
+    shop.link("home", region=one(isocodeShort="QA"))
+    for number in range(ROWS):
+        shop.page(listed(str(number)))
+        shop.answer(f"{number}|null", status=one(code=noise(number)), deliveryAddress=one(id="home"))
+    source = loads.OrderSource(spark, shop.land(tmp_path), demo.SALT)
+    source.folded.update()
+    with Scratch(spark) as scratch, shuffling_under(2.6 * BULK):
+        dossiers = scratch.keep(source.with_dossiers(source.headers(), scratch))
+        assert rows_of(dossiers, "region['home'].region_code", "corrupt") == [("QA", False)] * ROWS
