@@ -13,6 +13,7 @@ from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 from http.client import HTTPException
+from itertools import islice
 from threading import Lock
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -158,11 +159,14 @@ class Fetcher:
             return {"response_id": response_id, "fetched_at": reply.fetched_at or now, "body": reply.body}
 
         with ThreadPoolExecutor(self.threads) as pool:
+            # Handing requests to a single other thread gains nothing, and costs more than a quick answer does.
+            each = pool.map if self.threads > 1 else map
             for batch in batches:
                 # Small slices, because a request is a few bytes but a page may be a megabyte.
-                size = 2 * self.threads if "page" in batch.column_names else max(256, 4 * self.threads)
+                size = 2 * self.threads if "page" in batch.column_names else max(1024, 4 * self.threads)
                 for requests in (batch.slice(start, size) for start in range(0, len(batch), size)):
-                    answers = pool.map(lambda request: self._ask(send, request, stamp), requests.to_pylist())
+                    rows = _values(requests.to_struct_array())
+                    answers = each(lambda request: self._ask(send, request, stamp), rows)
                     added = pa.RecordBatch.from_pylist(list(answers), ANSWER_SCHEMA)
                     yield pa.record_batch(requests.columns + added.columns, requests.column_names + added.column_names)
 
@@ -190,17 +194,36 @@ class Fetcher:
         return last | outcome | {"earlier": earlier if is_listing else []}
 
 
+def _values(column: pa.Array) -> list:
+    """``to_pylist``, a column at a time. That wraps every single value first, which is slower than a quick answer."""
+    kind = column.type
+    if pa.types.is_string(kind) or (pa.types.is_integer(kind) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_struct(kind) and (names := [part.name for part in kind]):
+        values = [dict(zip(names, row, strict=True)) for row in zip(*map(_values, column.flatten()), strict=True)]
+    elif pa.types.is_list(kind):
+        elements = iter(_values(column.flatten()))
+        values = [list(islice(elements, length)) for length in _values(column.value_lengths().fill_null(0))]
+    else:
+        return column.to_pylist()
+    for position in column.is_null().to_numpy(zero_copy_only=False).nonzero()[0]:
+        values[position] = None
+    return values
+
+
 def _answers(reply: Reply, request: dict) -> bool:
     """Any JSON answers for an entity, even "no such entity". A listing needs its count, or a page of the right size."""
     body = reply.body or ""
     if "page" in request and request["page"] is None:
         return reply.status == 200 and body.isascii() and body.isdigit()
     try:
-        # NaN and Infinity are not JSON, and no whole numbers either.
-        document = json.loads(body, parse_constant=int)
+        # NaN and Infinity are not JSON, and no whole numbers either. Saying so builds a new decoder each time.
+        document = json.loads(body, parse_constant=int if "NaN" in body or "Infinity" in body else None)
     except ValueError:
         return False
+    if "page" not in request:
+        return True
     match document:
-        case {"d": {"results": list(records)}} if "page" in request:
+        case {"d": {"results": list(records)}}:
             return reply.status == 200 and request["expected_size"] in (None, len(records))
-    return "page" not in request
+    return False

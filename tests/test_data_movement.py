@@ -3,8 +3,10 @@
 from contextlib import contextmanager, suppress
 from datetime import date
 from random import Random
+from threading import get_ident
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import ArrayIndexOutOfBoundsException
 from pyspark.sql import DataFrameWriter
@@ -16,6 +18,7 @@ from orderlake.plans import extract, loads
 from orderlake.plans.recovery import backfill_with_retries
 from orderlake.session import setting
 from orderlake.sinks.scratch import Scratch
+from orderlake.sources import fetch
 from orderlake.warehouse.store import Warehouse
 from orderlake.warehouse.upkeep import remove_duplicates
 from tests.comparison import rows_of
@@ -148,3 +151,20 @@ def test_an_orders_records_do_not_travel_to_its_links(spark, tmp_path, configure
     with Scratch(spark) as scratch, shuffling_under(2.6 * BULK):
         dossiers = scratch.keep(source.with_dossiers(source.headers(), scratch))
         assert rows_of(dossiers, "region['home'].region_code", "corrupt") == [("QA", False)] * ROWS
+
+
+def test_with_one_thread_a_task_sends_its_requests_itself(spark):
+    def connect():
+        own = get_ident()
+        return lambda request: (200, request["path"] if get_ident() == own else HTML)
+
+    requests = spark.sql("""select explode(array('"NaN"', 'NaN', '[-Infinity]', '{}')) as path""")
+    fetched = fetch.Fetcher(connect, tasks=1, threads=1, attempts=1).fetch(requests)
+    assert dict(rows_of(fetched, "path", "answered")) == {'"NaN"': True, "NaN": False, "[-Infinity]": False, "{}": True}
+
+
+@pytest.mark.parametrize("start", range(4))
+def test_requests_reach_the_sender_as_they_are(start):
+    nested = [[{"n": 1, "text": "é"}, None], None, [], [{"n": None, "text": None}, {"n": 2**62 + 1, "text": ""}]]
+    batch = pa.record_batch({"path": ["a", None, "", "d"], "page": [1, None, 3, 4], "day": [DAY] * 4, "more": nested})
+    assert repr(fetch._values(batch.slice(start, 3).to_struct_array())) == repr(batch.slice(start, 3).to_pylist())
