@@ -2,9 +2,11 @@
 
 from contextlib import contextmanager, suppress
 from datetime import date
+from pathlib import Path
 from random import Random
 from threading import get_ident
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -168,3 +170,9 @@ def test_requests_reach_the_sender_as_they_are(start):
     nested = [[{"n": 1, "text": "é"}, None], None, [], [{"n": None, "text": None}, {"n": 2**62 + 1, "text": ""}]]
     batch = pa.record_batch({"path": ["a", None, "", "d"], "page": [1, None, 3, 4], "day": [DAY] * 4, "more": nested})
     assert repr(fetch._values(batch.slice(start, 3).to_struct_array())) == repr(batch.slice(start, 3).to_pylist())
+
+
+def test_hexadecimal_text_is_stored_in_about_half_its_size(spark, tmp_path):
+    lines = Warehouse.trial_copy(spark, bulky_shop().land(tmp_path)).lines().read()
+    for stored in (lines, Scratch(spark).keep(lines)):
+        assert sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles()) < 0.7 * BULK
