@@ -25,7 +25,7 @@ from orderlake.warehouse.store import Warehouse
 from orderlake.warehouse.upkeep import remove_duplicates
 from tests.comparison import rows_of
 from tests.scripted_api import scripted
-from tests.shop import HTML, Shop, listed, one
+from tests.shop import HTML, Shop, listed, many, one
 
 DAY = date(2024, 6, 1)
 ROWS, ROW_BYTES = 200, 20_000
@@ -176,3 +176,14 @@ def test_hexadecimal_text_is_stored_in_about_half_its_size(spark, tmp_path):
     lines = Warehouse.trial_copy(spark, bulky_shop().land(tmp_path)).lines().read()
     for stored in (lines, Scratch(spark).keep(lines)):
         assert sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles()) < 0.7 * BULK
+
+
+@pytest.mark.parametrize(("listings", "limit"), [(3, BULK / 10), (2, 3 * BULK)], ids=["few", "too many"])
+def test_records_are_not_gathered_by_listing(spark, tmp_path, configure, monkeypatch, shuffling_under, listings, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(extract, "BROADCAST_LISTINGS", listings, raising=False)
+    rules = many(*({"code": str(number), "actions": noise(number)} for number in range(ROWS)))
+    script = {"PromotionRules/$count": str(ROWS), "PromotionRules?$top=1000&$skiptoken=0": rules}
+    with shuffling_under(limit):
+        _, records = extract.Extraction(spark, str(tmp_path), scripted(script)).collections(Scratch(spark))
+    assert rows_of(records.where("entity = 'promotions'"), "complete") == [(True,)] * ROWS
