@@ -198,3 +198,12 @@ def test_more_responses_are_judged_by_more_tasks_and_not_by_larger_ones(spark, t
     outcomes = audits.response_outcomes(spark, shop.land(tmp_path), target)
     assert rows_of(outcomes) == [("link_responses", "region", "ok", 1000, 1, 1000)]
     assert max(rows_of(spark.read.parquet(target).groupBy("_metadata.file_path").count(), "count")) <= (50,)
+
+
+def test_a_trial_copy_shuffles_nothing(spark, tmp_path, shuffling_under):
+    shop = bulky_shop()
+    for day in [None, *(f"2024-05-{day:02}" for day in range(1, 21))] * 2:
+        shop.line("other", day)
+    with shuffling_under(1):
+        table = Warehouse.trial_copy(spark, shop.land(tmp_path)).lines()
+    assert (table.read().count(), table.read([DAY]).count(), len(table.partitions())) == (ROWS + 42, ROWS, 22)
