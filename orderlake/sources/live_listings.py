@@ -5,7 +5,7 @@
     live_orders(spark, fetcher).where(created_between(start, end)).groupBy("shop_code").count()
 
 Conditions on ``created_utc`` become the time window of the requests. Its count is asked for when the query
-is planned, and each page is then a partition, which an executor fetches and Spark retries like any other.
+is planned, and its pages then become partitions, which executors fetch and Spark retries like any other.
 
 It is also a stream, whose offsets are creation times. A poll lists the whole day again and again, but a
 micro-batch asks only for the minutes since the last one.
@@ -45,7 +45,7 @@ from pyspark.sql.types import StructType
 from orderlake.functions.values import TIME_FORMAT, order_key
 from orderlake.sources.bodies import decode_bodies
 from orderlake.sources.entities import LISTED_ORDER
-from orderlake.sources.fetch import Fetcher
+from orderlake.sources.fetch import Fetcher, Send
 from orderlake.sources.listings import PAGE_SIZE
 from orderlake.sources.routes import CREATED_WITHIN, ROUTES
 
@@ -54,6 +54,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How long the API may take to list a new order.
 SETTLE = timedelta(minutes=2)
 
+# Each partition costs a call into Python and a new connection, so a long listing is cut into runs of pages.
+# About so many for each task keep the tasks even.
+RUNS_PER_TASK = 16
+
 _SCHEMA = pa.schema(
     {
         "window_start": pa.timestamp("us"),
@@ -67,7 +71,9 @@ _SECOND, _DAY, _EPOCH = timedelta(seconds=1), timedelta(days=1), datetime(1970,
 
 
 @dataclass
-class Page(InputPartition):
+class Pages(InputPartition):
+    """A run of one window's pages: ``size`` orders, from the top of page ``number`` on."""
+
     start: datetime
     end: datetime
     number: int
@@ -95,34 +101,42 @@ class ListingReader(DataSourceReader):
                     self.end = min(self.end - _SECOND, last.replace(microsecond=0)) + _SECOND
             yield condition
 
-    def partitions(self) -> list[Page]:
+    def partitions(self) -> list[Pages]:
         send, windows = self.fetcher.connect(), self._windows()
 
         def count(window: tuple[datetime, datetime]) -> int:
             return int(self.fetcher.answer(send, {"path": f"{self.route}/$count?{_within(*window)}", "page": None}))
 
         with ThreadPoolExecutor(self.fetcher.threads) as pool:
-            return [
-                Page(*window, number, size=min(self.page_size, announced - skipped))
-                for window, announced in zip(windows, pool.map(count, windows), strict=True)
-                for number, skipped in enumerate(range(0, announced, self.page_size), 1)
-            ]
+            counts = list(pool.map(count, windows))
+        run = self.page_size * max(1, sum(counts) // (self.page_size * self.fetcher.tasks * RUNS_PER_TASK))
+        return [
+            Pages(*window, number=skipped // self.page_size + 1, size=min(run, announced - skipped))
+            for window, announced in zip(windows, counts, strict=True)
+            for skipped in range(0, announced, run)
+        ]
 
-    def read(self, page: Page | None) -> Iterator[pa.RecordBatch]:
+    def read(self, pages: Pages | None) -> Iterator[pa.RecordBatch]:
         # Spark makes up one partition for a source that has none.
-        if page is None:
+        if pages is None:
             return
-        paging = f"$top={self.page_size}&$skiptoken={(page.number - 1) * self.page_size}"
-        path = f"{self.route}?{_within(page.start, page.end)}&{paging}"
-        request = {"path": path, "page": page.number, "expected_size": page.size}
+        send = self.fetcher.connect()
+        for number, done in enumerate(range(0, pages.size, self.page_size), pages.number):
+            yield self._page(send, pages.start, pages.end, number, size=min(self.page_size, pages.size - done))
+
+    def _page(self, send: Send, start: datetime, end: datetime, number: int, size: int) -> pa.RecordBatch:
+        paging = f"$top={self.page_size}&$skiptoken={(number - 1) * self.page_size}"
+        request = {"path": f"{self.route}?{_within(start, end)}&{paging}", "page": number, "expected_size": size}
         # Amounts may be quoted, and as text they lose no digit.
-        orders = json.loads(self.fetcher.answer(self.fetcher.connect(), request), parse_float=str)["d"]["results"]
-        tags = {"window_start": page.start, "page": page.number}
-        rows = [
-            tags | {"pos": pos, "created_utc": _creation_time(order), "body": json.dumps({"d": order})}
-            for pos, order in enumerate(orders)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+        orders = json.loads(self.fetcher.answer(send, request), parse_float=str)["d"]["results"]
+        columns = {
+            "window_start": [start] * size,
+            "page": [number] * size,
+            "pos": range(size),
+            "created_utc": [_creation_time(order) for order in orders],
+            "body": [json.dumps({"d": order}) for order in orders],
+        }
+        return pa.RecordBatch.from_pydict(columns, _SCHEMA)
 
     def _windows(self) -> list[tuple[datetime, datetime]]:
         """A day at a time, because the API is slow to skip far. Never beyond now, or pages would outgrow the count."""
@@ -147,12 +161,12 @@ class ListingFeed(DataSourceStreamReader):
         until = max(self.listing.start, min(self.listing.end, _now() - self.settle))
         return {"until": until.isoformat(timespec="seconds")}
 
-    def partitions(self, start: dict, end: dict) -> list[Page]:
+    def partitions(self, start: dict, end: dict) -> list[Pages]:
         first, last = (datetime.fromisoformat(offset["until"]) for offset in (start, end))
         return replace(self.listing, start=first, end=last).partitions()
 
-    def read(self, page: Page | None) -> Iterator[pa.RecordBatch]:
-        return self.listing.read(page)
+    def read(self, pages: Pages | None) -> Iterator[pa.RecordBatch]:
+        return self.listing.read(pages)
 
 
 def _now() -> datetime:

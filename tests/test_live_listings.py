@@ -1,5 +1,6 @@
 """The order listing as a data source, against a scripted API that notes what it is asked."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -20,6 +21,17 @@ MORNING = window("2024-07-01T03:00:00", "2024-07-01T12:30:00")
 UNTIL_MORNING = datetime(2024, 7, 1, 9, 30)
 
 
+def long_listing(sunday, morning):
+    """A script for so many orders in each window, two to a page, and the ``(key, page, pos)`` of them all."""
+    script, places = {}, []
+    for within, day, count in [(SUNDAY, "2024-06-30", sunday), (MORNING, "2024-07-01", morning)]:
+        orders = [listed(f"{day}-{n}", day) for n in range(count)]
+        script[f"Orders/$count?{within}"] = str(count)
+        script |= {f"Orders?{within}&$top=2&$skiptoken={n}": many(*orders[n : n + 2]) for n in range(0, count, 2)}
+        places += [(f"{day}-{n}|null", n // 2 + 1, n % 2) for n in range(count)]
+    return script, sorted(places)
+
+
 def test_only_the_pages_of_the_filtered_window_are_asked_for(spark, tmp_path):
     exact = many(listed("3", "2024-06-30", totalPrice="TOTAL")).replace('"TOTAL"', "1234567890123456.78")
     script = {
@@ -100,3 +112,29 @@ def test_every_page_is_a_partition():
     fetcher = scripted({f"Orders/$count?{SUNDAY}": "2500", f"Orders/$count?{MORNING}": "0"})
     reader = ListingReader(fetcher, "Orders", 1000, datetime(2024, 6, 30, 3), datetime(2024, 7, 1, 12, 30))
     assert [(page.number, page.size) for page in reader.partitions()] == [(1, 1000), (2, 1000), (3, 500)]
+
+
+@pytest.mark.parametrize("orders", [1001, 10_001])
+def test_a_longer_listing_takes_no_more_partitions_or_connections(orders):
+    script, places = long_listing(orders, 3)
+    api, connections = scripted(script), []
+
+    def connect():
+        connections.append(api.connect())
+        return connections[-1]
+
+    span = datetime(2024, 6, 30, 3), datetime(2024, 7, 1, 12, 30)
+    reader = ListingReader(replace(api, connect=connect), "Orders", 2, *span)
+    partitions = reader.partitions()
+    pages = [page for partition in partitions for page in reader.read(partition)]
+    assert len(partitions) == len(connections) - 1 < 40 and max(map(len, pages)) == 2
+    read = [(row["page"], row["pos"]) for page in pages for row in page.to_pylist()]
+    assert sorted(read) == sorted(place[1:] for place in places)
+
+
+def test_a_long_listing_is_read_whole_and_each_page_asked_for_once(spark, tmp_path):
+    script, places = long_listing(301, 7)
+    orders = live_orders(spark, scripted(script, tmp_path / "asked"), page_size=2)
+    wanted = orders.where(created_between(datetime(2024, 6, 30), UNTIL_MORNING))
+    assert sorted(rows_of(wanted, "order_key", "page", "pos")) == places
+    assert sorted((tmp_path / "asked").read_text().splitlines()) == sorted(script)
