@@ -138,3 +138,14 @@ def test_a_long_listing_is_read_whole_and_each_page_asked_for_once(spark, tmp_pa
     wanted = orders.where(created_between(datetime(2024, 6, 30), UNTIL_MORNING))
     assert sorted(rows_of(wanted, "order_key", "page", "pos")) == places
     assert sorted((tmp_path / "asked").read_text().splitlines()) == sorted(script)
+
+
+def test_a_long_backlog_of_the_feed_is_read_in_runs_and_stored_whole(spark, tmp_path):
+    script, places = long_listing(301, 7)
+    fetcher, path = scripted(script, tmp_path / "asked"), str(tmp_path / "feed")
+    span = datetime(2024, 6, 30, 3), datetime(2024, 7, 1, 12, 30)
+    feed = ListingFeed(ListingReader(scripted(script), "Orders", 2, *span), settle=timedelta())
+    assert len(feed.partitions(feed.initialOffset(), feed.latestOffset())) < 50
+    start_order_feed(live_order_stream(spark, fetcher, *span, page_size=2), path).awaitTermination()
+    assert sorted(rows_of(read_order_feed(spark, path), "order_key")) == [place[:1] for place in places]
+    assert set((tmp_path / "asked").read_text().splitlines()) == set(script)
