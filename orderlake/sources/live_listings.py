@@ -8,7 +8,8 @@ Conditions on ``created_utc`` become the time window of the requests. Its count
 is planned, and its pages then become partitions, which executors fetch and Spark retries like any other.
 
 It is also a stream, whose offsets are creation times. A poll lists the whole day again and again, but a
-micro-batch asks only for the minutes since the last one.
+micro-batch asks only for the minutes since the last one. After a pause that may be weeks, so the few tasks
+that may call the API only fetch its pages, and the whole cluster unpacks them.
 
 The module travels to the executors with the job, so the library need not be installed there.
 """
@@ -45,7 +46,7 @@ from pyspark.sql.types import StructType
 from orderlake.functions.values import TIME_FORMAT, order_key
 from orderlake.sources.bodies import decode_bodies
 from orderlake.sources.entities import LISTED_ORDER
-from orderlake.sources.fetch import Fetcher, Send
+from orderlake.sources.fetch import Fetcher
 from orderlake.sources.listings import PAGE_SIZE
 from orderlake.sources.routes import CREATED_WITHIN, ROUTES
 
@@ -58,6 +59,10 @@ SETTLE = timedelta(minutes=2)
 # About so many for each task keep the tasks even.
 RUNS_PER_TASK = 16
 
+# So many neighbouring pages of a stream are unpacked in the same task, or a sink would write a file for each.
+PAGES_TOGETHER = 20
+
+_PAGE_SCHEMA = pa.schema({"window_start": pa.timestamp("us"), "page": pa.int32(), "body": pa.string()})
 _SCHEMA = pa.schema(
     {
         "window_start": pa.timestamp("us"),
@@ -117,26 +122,18 @@ class ListingReader(DataSourceReader):
         ]
 
     def read(self, pages: Pages | None) -> Iterator[pa.RecordBatch]:
+        return _unpack(self.fetch(pages))
+
+    def fetch(self, pages: Pages | None) -> Iterator[pa.RecordBatch]:
+        """A row for each page, with its body as the API sent it."""
         # Spark makes up one partition for a source that has none.
         if pages is None:
             return
-        send = self.fetcher.connect()
+        send, within = self.fetcher.connect(), _within(pages.start, pages.end)
         for number, done in enumerate(range(0, pages.size, self.page_size), pages.number):
-            yield self._page(send, pages.start, pages.end, number, size=min(self.page_size, pages.size - done))
-
-    def _page(self, send: Send, start: datetime, end: datetime, number: int, size: int) -> pa.RecordBatch:
-        paging = f"$top={self.page_size}&$skiptoken={(number - 1) * self.page_size}"
-        request = {"path": f"{self.route}?{_within(start, end)}&{paging}", "page": number, "expected_size": size}
-        # Amounts may be quoted, and as text they lose no digit.
-        orders = json.loads(self.fetcher.answer(send, request), parse_float=str)["d"]["results"]
-        columns = {
-            "window_start": [start] * size,
-            "page": [number] * size,
-            "pos": range(size),
-            "created_utc": [_creation_time(order) for order in orders],
-            "body": [json.dumps({"d": order}) for order in orders],
-        }
-        return pa.RecordBatch.from_pydict(columns, _SCHEMA)
+            path = f"{self.route}?{within}&$top={self.page_size}&$skiptoken={(number - 1) * self.page_size}"
+            request = {"path": path, "page": number, "expected_size": min(self.page_size, pages.size - done)}
+            yield pa.record_batch([[pages.start], [number], [self.fetcher.answer(send, request)]], schema=_PAGE_SCHEMA)
 
     def _windows(self) -> list[tuple[datetime, datetime]]:
         """A day at a time, because the API is slow to skip far. Never beyond now, or pages would outgrow the count."""
@@ -149,7 +146,7 @@ class ListingReader(DataSourceReader):
 
 @dataclass
 class ListingFeed(DataSourceStreamReader):
-    """Follows the window of a ``listing``, always ``settle`` behind the clock."""
+    """Follows the window of a ``listing`` in whole pages, always ``settle`` behind the clock."""
 
     listing: ListingReader
     settle: timedelta
@@ -166,7 +163,7 @@ class ListingFeed(DataSourceStreamReader):
         return replace(self.listing, start=first, end=last).partitions()
 
     def read(self, pages: Pages | None) -> Iterator[pa.RecordBatch]:
-        return self.listing.read(pages)
+        return self.listing.fetch(pages)
 
 
 def _now() -> datetime:
@@ -177,6 +174,22 @@ def _within(start: datetime, end: datetime) -> str:
     return f"$filter={quote(CREATED_WITHIN % (start.isoformat(), end.isoformat()))}"
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each order of the fetched pages."""
+    for batch in batches:
+        for start, number, body in zip(*batch.columns, strict=True):
+            # Amounts may be quoted, and as text they lose no digit.
+            orders = json.loads(body.as_py(), parse_float=str)["d"]["results"]
+            columns = {
+                "window_start": pa.repeat(start, len(orders)),
+                "page": pa.repeat(number, len(orders)),
+                "pos": range(len(orders)),
+                "created_utc": [_creation_time(order) for order in orders],
+                "body": [json.dumps({"d": order}) for order in orders],
+            }
+            yield pa.RecordBatch.from_pydict(columns, _SCHEMA)
+
+
 def _creation_time(order: object) -> datetime | None:
     try:
         return datetime.fromisoformat(re.fullmatch(TIME_FORMAT, order["creationtime"])[0])
@@ -215,7 +228,15 @@ def live_order_stream(
     lists more than ``settle`` after its creation is not seen, which is why the loads list whole days.
     """
     listing = ListingReader(fetcher, route, page_size, start.replace(microsecond=0), end)
-    return _typed(spark.readStream.format(_register(spark, listing, settle)).load().coalesce(fetcher.tasks))
+    source = spark.readStream.format(_register(spark, listing, settle)).schema(_spark_schema(_PAGE_SCHEMA))
+    # Spark drops a coalesce right below a repartition, and with it the limit on requests. A new column parts the two.
+    pages = source.load().coalesce(fetcher.tasks).withColumn("stretch", F.floor(F.col("page") / PAGES_TOGETHER))
+    spread = pages.repartition("window_start", "stretch").drop("stretch")
+    return _typed(spread.mapInArrow(_unpack, _spark_schema(_SCHEMA)))
+
+
+def _spark_schema(schema: pa.Schema) -> StructType:
+    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
 
 
 def _register(spark: SparkSession, listing: ListingReader, settle: timedelta = SETTLE) -> str:
@@ -223,7 +244,7 @@ def _register(spark: SparkSession, listing: ListingReader, settle: timedelta = S
 
     class ShopOrders(DataSource):
         def schema(self) -> StructType:
-            return from_arrow_schema(_SCHEMA, prefer_timestamp_ntz=True)
+            return _spark_schema(_SCHEMA)
 
         def reader(self, schema: StructType) -> ListingReader:
             return replace(listing)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo, GreaterThan, IsNotNull, LessThan, LessThanOrEqual, Not
@@ -12,6 +13,7 @@ from pyspark.sql.datasource import EqualTo, GreaterThan, IsNotNull, LessThan, Le
 from orderlake.functions.times import created_between
 from orderlake.sources.live_listings import ListingFeed, ListingReader, live_order_stream, live_orders
 from orderlake.streaming.feed import read_order_feed, start_order_feed
+from orderlake.streaming.runner import drain
 from tests.comparison import rows_of
 from tests.scripted_api import scripted, window
 from tests.shop import HTML, listed, many
@@ -32,6 +34,12 @@ def long_listing(sunday, morning):
     return script, sorted(places)
 
 
+def streamed(orders, folder):
+    """All columns of a stream that has ended."""
+    drain(orders.writeStream.format("parquet").option("path", str(folder / "orders")), str(folder / "checkpoint"))
+    return orders.sparkSession.read.parquet(str(folder / "orders"))
+
+
 def test_only_the_pages_of_the_filtered_window_are_asked_for(spark, tmp_path):
     exact = many(listed("3", "2024-06-30", totalPrice="TOTAL")).replace('"TOTAL"', "1234567890123456.78")
     script = {
@@ -149,3 +157,40 @@ def test_a_long_backlog_of_the_feed_is_read_in_runs_and_stored_whole(spark, tmp_
     start_order_feed(live_order_stream(spark, fetcher, *span, page_size=2), path).awaitTermination()
     assert sorted(rows_of(read_order_feed(spark, path), "order_key")) == [place[:1] for place in places]
     assert set((tmp_path / "asked").read_text().splitlines()) == set(script)
+
+
+def test_a_backlog_is_decoded_in_more_tasks_than_may_call_the_api(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    script, places = long_listing(601, 7)
+    fetcher, span = scripted(script), (datetime(2024, 6, 30, 3), datetime(2024, 7, 1, 12, 30))
+    send, callers = fetcher.connect(), tmp_path / "callers"
+
+    def noting(request):
+        if request["page"]:
+            with callers.open("a") as lines:
+                lines.write(f"{TaskContext.get().taskAttemptId()}\n")
+        return send(request)
+
+    orders = live_order_stream(spark, replace(fetcher, connect=lambda: noting), *span, page_size=2)
+    stored = streamed(orders.withColumn("task", F.spark_partition_id()), tmp_path)
+    assert sorted(rows_of(stored, "order_key", "page", "pos")) == places
+    assert max(orders for _, orders in stored.groupBy("task").count().collect()) < len(places) / 3
+    pages = callers.read_text().splitlines()
+    assert len(pages) == 305 and len(set(pages)) == fetcher.tasks
+
+
+def test_the_stream_reads_odd_orders_as_the_scan_does(spark, tmp_path):
+    # The damaged orders are made up for the test.
+    odd = listed("1", shop="é", totalPrice="EXACT"), listed("2", totalPrice="LONG", creationtime="soon"), None, "text"
+    page = many(*odd).replace('"EXACT"', "1234567890123456.78").replace('"LONG"', "12.340")
+    script = {f"Orders/$count?{MORNING}": "4", f"Orders?{MORNING}&$top=1000&$skiptoken=0": page}
+    start, end = datetime(2024, 7, 1, 3), datetime(2024, 7, 1, 12, 30)
+    stored = streamed(live_order_stream(spark, scripted(script), start, end), tmp_path)
+    assert sorted(rows_of(stored, "pos", "order_key", "day(created_utc)", "order_total")) == [
+        (0, "1|é", 1, Decimal("1234567890123456.78")),
+        (1, "2|null", None, None),
+        (2, None, None, None),
+        (3, None, None, None),
+    ]
+    scanned = live_orders(spark, scripted(script)).where(created_between(datetime(2024, 7, 1), UNTIL_MORNING))
+    assert stored.dtypes == scanned.dtypes and stored.dropna(subset="created_utc").collect() == scanned.collect()
